@@ -1,0 +1,119 @@
+"""Folders on whichever file system the cluster uses, and scratch space within them."""
+
+import tempfile
+import threading
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder reached through Hadoop, so it may be local, HDFS or an object store."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute form with a scheme, as Spark reports the paths of the files it reads."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder, sorted; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._file_system.rename(draft._path, self._path):
+            raise FileExistsError(self.uri)
+
+
+_checkpoint_lock = threading.Lock()
+
+
+def checkpoint_folder(spark: SparkSession) -> Location:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on a single machine may leave it unset and get a temporary folder.
+    """
+    context = spark.sparkContext
+    with _checkpoint_lock:
+        uri = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not uri:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="lastro-"))
+            uri = context.getCheckpointDir()
+    return Location(spark, uri)
+
+
+class Scratch:
+    """A new folder in the shared checkpoint folder.
+
+    It is removed at the end of a ``with`` block, and otherwise when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._root = checkpoint_folder(spark) / f"lastro-{uuid.uuid4().hex}"
+        self._root.create_folder()
+        self._root._file_system.deleteOnExit(self._root._path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._root._file_system.cancelDeleteOnExit(self._root._path)
+        self._root._file_system.delete(self._root._path, True)
+
+    def path(self, name: str) -> str:
+        return (self._root / name).uri
+
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute rows once and read them back from Parquet.
+
+        The copy survives the loss of executors, is pruned by column and has a known size, so
+        Spark can tell before a join whether it is small enough to broadcast.
+        """
+        folder = self.path(uuid.uuid4().hex)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.keep`` for rows that a lazy result still needs after its function has returned."""
+    return Scratch(rows.sparkSession).keep(rows)
