@@ -58,13 +58,3 @@ def clean_description(text: ColumnOrName) -> Column:
     """Free text on one line: runs of spaces and control characters become one space. Never null."""
     one_line = F.regexp_replace(text, r"[\x00-\x20\x7f-\xa0]{2,}|[\x00-\x1f\x7f-\xa0]", " ")
     return F.coalesce(F.trim(one_line), F.lit(""))
-
-
-def is_uuid(text: Column) -> Column:
-    """Whether the text is hex digits, of either case, in groups of 8-4-4-4-12."""
-    return text.rlike(r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z")
-
-
-def exceeds_width(text: ColumnOrName, width: int) -> Column:
-    """Whether a fixed-width column would refuse the text. Only trailing spaces are forgiven."""
-    return F.length(F.rtrim(text)) > width

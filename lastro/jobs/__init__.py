@@ -6,9 +6,12 @@ its warehouse; without one it works in a new folder that lasts as long as the ap
 
 from pyspark.sql import SparkSession
 
-from lastro.sources.folders import Scratch
+from lastro.sources.folders import Location, Scratch
+from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 
 
-def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
-    return Warehouse(spark, root or Scratch(spark).path("warehouse"))
+def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``. A new one is laid out to suit the size of the input folder."""
+    layout = Layout.for_input(Location(spark, folder).size())
+    return Warehouse(spark, root or Scratch(spark).path("warehouse"), layout)

@@ -1,5 +1,6 @@
 """Jobs that load the warehouse, or one table with its parents, and return what was stored."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -13,6 +14,7 @@ from lastro.model.run import Calendar, Run
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
 from lastro.model.support import QUARANTINE
 from lastro.model.table import Table
+from lastro.operators.balances import daily_flows
 from lastro.operators.history import START
 from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
@@ -24,6 +26,7 @@ from lastro.plans.quarantine import count_rules, quarantine
 from lastro.plans.strict import load_strictly
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
+from lastro.sources.folders import Scratch
 from lastro.sources.warehouse import Warehouse
 
 _VALIDITY = ("vigencia_inicio", "vigencia_fim", "is_current")
@@ -44,7 +47,7 @@ def raw_to_trusted(
     spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Load all eight trusted tables and return their control totals."""
-    warehouse, feeds = open_warehouse(spark, root), Feeds.from_folder(spark, folder)
+    warehouse, feeds = open_warehouse(spark, folder, root), Feeds.from_folder(spark, folder)
     layers.load_trusted(warehouse, feeds, run or Run())
     return layers.trusted_totals(warehouse, feeds)
 
@@ -53,10 +56,7 @@ def trusted_to_refined(
     spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Load the trusted layer, build the star schema from it and return its control totals."""
-    run = run or Run()
-    warehouse = _loaded(layers.load_trusted, spark, folder, root, run)
-    layers.load_refined(warehouse, run)
-    return layers.refined_totals(warehouse)
+    return layers.refined_totals(_loaded(layers.load_both_layers, spark, folder, root, run))
 
 
 def trusted_currencies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def _trusted_settlements(spark: SparkSession, folder: str, root: str | None, sid
 
 def transaction_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine the ledger deliveries that break a rule, without loading the others."""
-    warehouse, ledger = open_warehouse(spark, root), RawLedger.from_folder(spark, folder)
+    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
     feed, rejected = raw.TRANSACTIONS, ledger.screen_transactions().rejected()
     warehouse.publish(quarantine(warehouse, feed, ledger.feeds[feed], rejected, Run()))
     count_rules(warehouse)
@@ -144,7 +144,7 @@ def transaction_rejects(spark: SparkSession, folder: str, root: str | None = Non
 
 def settlement_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine the payments and receipts that break a rule, without loading the others."""
-    warehouse, ledger = open_warehouse(spark, root), RawLedger.from_folder(spark, folder)
+    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
     delivered_entries = masters.ids_in(ledger.feeds[raw.TRANSACTIONS], raw.TRANSACTIONS)
     run = Run()
 
@@ -170,7 +170,7 @@ def settlement_rejects(spark: SparkSession, folder: str, root: str | None = None
 def strict_batch_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stage each source's daily batch of entries all or nothing, and report on every batch."""
     screening = RawLedger.from_folder(spark, folder).screen_transactions()
-    return load_strictly(open_warehouse(spark, root), screening, Run())
+    return load_strictly(open_warehouse(spark, folder, root), screening, Run())
 
 
 def publish_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -232,10 +232,26 @@ def fact_daily_balances(
     end: date = Calendar().end,
     openings: DataFrame | None = None,
 ) -> DataFrame:
-    """Build the daily snapshot: opening balance, inflows, outflows and closing balance."""
+    """Build the daily snapshot: opening balance, inflows, outflows and closing balance.
+
+    Only its three dimensions are stored on the way; the flows come straight from the raw tables.
+    """
+    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
     run = Run()
-    warehouse = with_facts(spark, folder, root, SIDES, run)
-    star.load_balances(warehouse, run, end, openings)
+
+    def publish(load_master, master: Table) -> None:
+        load_master(warehouse, ledger.feeds, run)
+        star.load_dimension(warehouse, run, master)
+
+    with Scratch(spark) as scratch:
+        flows, *_ = concurrently(
+            spark,
+            lambda: scratch.keep(daily_flows(ledger.cash_movements())),
+            partial(star.load_calendar, warehouse, run),
+            partial(publish, masters.load_areas, trusted.AREAS),
+            partial(publish, masters.load_currencies, trusted.CURRENCIES),
+        )
+        warehouse.publish(star.draft_balances(warehouse, run, flows, end, openings))
     return with_version_starts(warehouse, refined.FACT_BALANCES).select(
         *("saldo_sk", "data", "id_area_natural", "area_inicio", "codigo_iso"),
         *("saldo_inicial", "entradas", "saidas", "saldo_final"),
@@ -257,17 +273,14 @@ def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_facts(
-    spark: SparkSession, folder: str, root: str | None, sides, run: Run | None = None
+    spark: SparkSession, folder: str, root: str | None, sides: Sequence[Side]
 ) -> Warehouse:
     """A warehouse loaded up to the transaction fact and the facts of the given settlement sides."""
-    run = run or Run()
-    warehouse = _loaded(partial(layers.load_trusted, sides=sides), spark, folder, root, run)
-    layers.load_facts(warehouse, run, sides=sides)
-    return warehouse
+    return _loaded(partial(layers.load_through_facts, sides=sides), spark, folder, root)
 
 
 def _loaded(load, spark: SparkSession, folder: str, root: str | None, run: Run | None = None):
-    warehouse = open_warehouse(spark, root)
+    warehouse = open_warehouse(spark, folder, root)
     load(warehouse, Feeds.from_folder(spark, folder), run or Run())
     return warehouse
 

@@ -132,7 +132,7 @@ def group_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_average_term(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each partner's mean days from entry to settlement, stored on its current version."""
-    warehouse, ledger = open_warehouse(spark, root), RawLedger.from_folder(spark, folder)
+    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
     run = Run()
     terms, _ = concurrently(
         spark,
@@ -149,5 +149,5 @@ def partner_average_term(spark: SparkSession, folder: str, root: str | None = No
 
 def approx_active_partners(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Distinct active partners per area and period, estimated from stored monthly sketches."""
-    warehouse, ledger = open_warehouse(spark, root), RawLedger.from_folder(spark, folder)
+    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
     return activity.active_partners(activity.store_partner_sketches(warehouse, ledger))

@@ -40,8 +40,9 @@ def _dimension(name: str, master: Table, parent: Table | None = None, **changes)
     fields = tuple(
         replace(field, name=RENAMED.get(field.name, field.name), parent=field.parent and parent)
         for field in master.fields
+        if field.name not in master.unaudited
     )
-    return replace(master, layer="refined", name=name, fields=fields, **changes)
+    return replace(master, layer="refined", name=name, fields=fields, unaudited=(), **changes)
 
 
 DIM_CURRENCY = _dimension(

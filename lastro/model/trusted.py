@@ -32,6 +32,9 @@ _DELIVERY = (
 )
 DELIVERY_COLUMNS = tuple(field.name for field in _DELIVERY)
 
+# A member's first version also answers for the days before it was loaded.
+_IS_FIRST = required("is_first", "boolean", default=True)
+
 
 def _master(name: str, comment: str, entity: str, *fields: Field, placeholder=None) -> Table:
     key, natural_id = f"{entity}_sk", f"id_{entity}_natural"
@@ -41,10 +44,11 @@ def _master(name: str, comment: str, entity: str, *fields: Field, placeholder=No
         "trusted",
         name,
         comment,
-        (required(key, "bigint"), required(natural_id), *fields, *VALIDITY, *AUDIT),
+        (required(key, "bigint"), required(natural_id), *fields, *VALIDITY, *AUDIT, _IS_FIRST),
         key=key,
         grain=(natural_id, "vigencia_inicio"),
         order=(natural_id, "vigencia_inicio"),
+        unaudited=(_IS_FIRST.name,),
         placeholder=placeholder,
     )
 
@@ -61,9 +65,11 @@ CURRENCIES = Table(
         Field("pais_referencia"),
         *VALIDITY,
         *AUDIT,
+        _IS_FIRST,
     ),
     key="moeda_sk",
     grain=("codigo_iso",),
+    unaudited=(_IS_FIRST.name,),
 )
 
 AREAS = _master(

@@ -10,7 +10,7 @@ from lastro.operators.shaping import apply_defaults, conform
 ACTION, BEFORE = "action", "before"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # Only unaudited columns differ: the row is stored again, but it does not count as changed.
-REDELIVERED = "redelivered"
+REWRITTEN = "rewritten"
 
 
 def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run) -> DataFrame:
@@ -46,7 +46,7 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
         F.when(F.isnull(BEFORE), INSERTED)
         .when(F.isnull("_new"), DELETED)
         .when(differ(audited), UPDATED)
-        .when(differ(unaudited), REDELIVERED)
+        .when(differ(unaudited), REWRITTEN)
     )
     complete = conform(apply_defaults(incoming, table, run), table)
     return (

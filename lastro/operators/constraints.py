@@ -2,10 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.text import exceeds_width, is_uuid
 from lastro.model.table import Table
 from lastro.operators.joins import lookup, mark_known
 from lastro.operators.shaping import stack
@@ -13,6 +12,7 @@ from lastro.operators.shaping import stack
 ParentRows = Callable[[Table], DataFrame]
 
 _UNLIMITED = 2**63 - 1
+_UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
 class ConstraintError(ValueError):
@@ -24,20 +24,22 @@ class ConstraintError(ValueError):
         super().__init__(f"{table.full_name} would break: {broken}")
 
 
-def row_rules(table: Table) -> dict[str, Column]:
-    """For each rule that concerns a single row, the condition under which it is broken."""
+def row_rules(table: Table) -> dict[str, str]:
+    """For each rule that concerns a single row, the SQL condition under which it is broken."""
     rules = {}
     for field in table.fields:
+        name = field.name
         if field.required:
-            rules[f"{field.name}:not_null"] = F.isnull(field.name)
+            rules[f"{name}:not_null"] = f"{name} IS NULL"
         if field.allowed:
-            rules[f"{field.name}:domain"] = ~F.col(field.name).isin(*field.allowed)
+            rules[f"{name}:domain"] = f"{name} NOT IN ({', '.join(map(repr, field.allowed))})"
         if field.between:
-            rules[f"{field.name}:range"] = ~F.col(field.name).between(*field.between)
+            rules[f"{name}:range"] = "{} NOT BETWEEN {} AND {}".format(name, *field.between)
         if field.width:
-            rules[f"{field.name}:too_long"] = exceeds_width(field.name, field.width)
+            # A fixed-width column forgives trailing spaces, and nothing else.
+            rules[f"{name}:too_long"] = f"length(rtrim({name})) > {field.width}"
         if field.uuid:
-            rules[f"{field.name}:bad_uuid"] = ~is_uuid(F.col(field.name))
+            rules[f"{name}:bad_uuid"] = f"{name} NOT RLIKE r'{_UUID}'"
     return rules
 
 
@@ -64,14 +66,14 @@ def with_violations(
         holders = stack(part.select(*key) for part in (rows, stored) if part is not None)
         repeated = holders.groupBy(*key).agg(F.count("*").alias(flag)).where(f"{flag} > 1")
         checked = lookup(checked, repeated, key)
-        broken[rule] = F.isnotnull(flag)
+        broken[rule] = f"{flag} IS NOT NULL"
     for field in table.foreign_keys:
         flag = f"_check{len(broken)}"
         known = parents(field.parent).select(field.parent.key)
         checked = mark_known(checked, field.name, known, flag)
-        broken[f"{field.name}:foreign_key"] = F.expr(f"{field.name} IS NOT NULL AND NOT {flag}")
-    names = F.array(*(F.when(broken[rule], rule) for rule in sorted(broken)))
-    return checked.select(*columns, F.array_compact(names).alias("violations"))
+        broken[f"{field.name}:foreign_key"] = f"{field.name} IS NOT NULL AND NOT {flag}"
+    names = ", ".join(f"IF({broken[rule]}, '{rule}', NULL)" for rule in sorted(broken))
+    return checked.selectExpr(*columns, f"array_compact(array({names})) AS violations")
 
 
 def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> DataFrame:
@@ -79,35 +81,32 @@ def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> Data
 
     All rules share one scan and one aggregation. Each row claims the key values it uses, and each
     claim states how many rows may make it: none for a broken row rule, one for a unique value,
-    and for a foreign key none unless the parent table lifts the limit.
+    and for a foreign key none unless the parent table lifts the limit. A row that breaks several
+    row rules counts for the first.
     """
 
     def claim(rule: str, limit: int, number: str = "NULL", text: str = "NULL") -> str:
-        return (
-            f"struct('{rule}' AS rule, CAST({number} AS bigint) AS number,"
-            f" CAST({text} AS string) AS text, {limit}L AS allowed)"
-        )
+        value = f"bigint({number}) AS number, string({text}) AS text"
+        return f"struct({rule} AS rule, {value}, {limit}L AS allowed)"
 
-    claims = [F.when(fails, F.expr(claim(rule, 0))) for rule, fails in row_rules(table).items()]
+    cases = " ".join(f"WHEN {fails} THEN '{rule}'" for rule, fails in row_rules(table).items())
+    claims = [claim(f"CASE {cases} END", 0)] if cases else []
     for rule, key in key_rules(table).items():
-        if key == (table.key,):
-            unique = claim(rule, 1, number=table.key)
-        else:
-            text = key[0] if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
-            unique = claim(rule, 1, text=text)
         filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
-        claims.append(F.expr(f"IF({filled}, {unique}, NULL)"))
+        parts = ", ".join(f"string({name})" for name in key)
+        value = {"number": key[0]} if key == (table.key,) else {"text": f"concat_ws('\\0', {parts})"}
+        claims.append(claim(f"IF({filled}, '{rule}', NULL)", 1, **value))
 
     permits = []
     for field in table.foreign_keys:
-        rule = f"{field.name}:foreign_key"
-        claims.append(F.expr(f"IF({field.name} IS NULL, NULL, {claim(rule, 0, field.name)})"))
+        rule = f"'{field.name}:foreign_key'"
+        claims.append(claim(f"IF({field.name} IS NULL, NULL, {rule})", 0, field.name))
         permit = claim(rule, _UNLIMITED, field.parent.key)
         permits.append(parents(field.parent).selectExpr(f"{permit} AS claim", "0 AS n_rows"))
 
-    made = rows.select(F.explode(F.array(*claims)).alias("claim"), F.lit(1).alias("n_rows"))
+    made = rows.selectExpr(f"explode(array({', '.join(claims)})) AS claim", "1 AS n_rows")
     return (
-        stack([made.where("claim IS NOT NULL"), *permits])
+        stack([made.where("claim.rule IS NOT NULL"), *permits])
         .groupBy("claim.rule", "claim.number", "claim.text")
         .agg(F.sum("n_rows").alias("n_rows"), F.max("claim.allowed").alias("allowed"))
         .groupBy("rule")

@@ -45,7 +45,8 @@ def build_history(member: str, *sources: tuple[DataFrame, Sequence[str]]) -> Dat
         states.withColumn("_before", F.lag("_state").over(by_day))
         .where("NOT _state <=> _before")
         .withColumn(END, F.lead(START).over(by_day))
-        .selectExpr(member, "_state.*", START, END, f"{END} IS NULL AS is_current", "source_system")
+        .withColumns({"is_current": F.isnull(END), "is_first": F.isnull("_before")})
+        .selectExpr(member, "_state.*", START, END, "is_current", "is_first", "source_system")
     )
 
 
@@ -71,13 +72,8 @@ def with_version(
     History starts when a member is first loaded, which may be after its first business. Earlier
     days, and rows without a day, therefore get the first version. No row is lost or multiplied.
     """
-    has_earlier = F.isnotnull(F.lag(START).over(Window.partitionBy(member).orderBy(START)))
-    spans = history.select(
-        member,
-        F.when(has_earlier, F.col(START)).alias("_from"),
-        F.col(END).alias("_until"),
-        *columns,
-    )
+    span = F.expr(f"IF(is_first, NULL, {START}) AS _from"), F.expr(f"{END} AS _until")
+    spans = history.select(member, *span, *columns)
     within = f"(_from IS NULL OR {day} >= _from) AND ({day} < _until) IS NOT FALSE"
     return lookup(rows, spans, member, where=F.expr(within)).drop("_from", "_until")
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lastro.functions.lineage import load_day
 from lastro.functions.parties import split_address, split_contact
-from lastro.functions.text import fold
+from lastro.functions.text import clean_description, fold
 from lastro.model import domains, raw, trusted
 from lastro.model.sides import Side
 from lastro.model.table import Table
 from lastro.operators.deliveries import latest
-from lastro.operators.history import build_history
+from lastro.operators.history import END, START, build_history
 from lastro.operators.joins import lookup, mark_known
 from lastro.operators.screening import Rule, Screening, screen
 
@@ -57,9 +57,9 @@ def screen_currencies(deliveries: DataFrame) -> Screening:
 
 def currency_list(accepted: DataFrame) -> DataFrame:
     """One row per code. A code is unique, so a change overwrites it instead of adding a version."""
-    newest = latest(accepted, ["codigo_iso"], F.min(load_day()).alias("vigencia_inicio"))
+    newest = latest(accepted, ["codigo_iso"], F.min(load_day()).alias(START))
     return newest.drop(*trusted.DELIVERY_COLUMNS).withColumns(
-        {"vigencia_fim": F.lit(None).cast("date"), "is_current": F.lit(True)}
+        {END: F.lit(None).cast("date"), "is_current": F.lit(True), "is_first": F.lit(True)}
     )
 
 
@@ -153,6 +153,14 @@ def screen_transactions(
     return screening
 
 
+def tidy_entries(entries: DataFrame) -> DataFrame:
+    """Standardize the free text of entries. No rule depends on it, so it can wait for the winners."""
+    tidied = {"forma_pagamento": fold("forma_pagamento"), "moeda_informada": fold("moeda")}
+    if "descricao" in entries.columns:
+        tidied["descricao_limpa"] = clean_description("descricao")
+    return entries.withColumns(tidied).drop("moeda", "descricao")
+
+
 def with_bookkeeping(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add rate, accounting status, invoice number and the named employee, where they were sent."""
     details = latest(

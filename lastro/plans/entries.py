@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.text import clean_description, fold
+from lastro.functions.text import fold
 from lastro.functions.values import value_of
 from lastro.model import raw, trusted
 from lastro.model.run import Run
@@ -66,18 +66,11 @@ def load_transactions(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     )
 
     def draft_table() -> Draft:
-        accepted = screening.accepted().withColumns(
-            {
-                "forma_pagamento": fold("forma_pagamento"),
-                "moeda_informada": fold("moeda"),
-                "descricao_limpa": clean_description("descricao"),
-            }
-        )
         draft = _merge_latest(
             warehouse,
             table,
             run,
-            accepted.drop("moeda", "descricao"),
+            entities.tidy_entries(latest(screening.accepted(), [TRANSACTION_ID])),
             also_affected=lambda: _outdated_entries(warehouse, batch, upstream),
             relink=partial(_repoint_to_parents, warehouse),
             complete=partial(_complete_entries, warehouse, batch),
@@ -119,11 +112,12 @@ def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -
     screening = entities.screen_settlements(judged, side, parents)
 
     def draft_table() -> Draft:
+        newest = latest(screening.accepted().drop("has_transaction"), [side.id])
         draft = _merge_latest(
             warehouse,
             side.table,
             run,
-            screening.accepted().withColumn(side.method, fold(side.method)).drop("has_transaction"),
+            newest.withColumn(side.method, fold(side.method)),
             also_affected=lambda: _outdated_settlements(warehouse, side, upstream),
             relink=partial(_follow_currency, upstream),
         )
@@ -141,19 +135,19 @@ def _merge_latest(
     warehouse: Warehouse,
     table: Table,
     run: Run,
-    accepted: DataFrame,
+    arrived: DataFrame,
     also_affected: Callable[[], Sequence[DataFrame]],
     relink: Callable[[DataFrame], DataFrame],
     complete: Callable[[DataFrame, DataFrame | None], DataFrame] = lambda rows, ids: rows,
 ) -> Draft:
     """Draft a table with the latest delivery, stored or newly accepted, of each affected id.
 
+    arrived: the latest accepted delivery of each id in the batch.
     also_affected: the ids of stored rows that are out of date even without a new delivery.
     relink: brings the parent keys of stored rows up to date.
     complete: adds the remaining columns to the winners, given the affected ids (None for all).
     """
     key = table.natural_id
-    arrived = latest(accepted, [key])
     if not warehouse.exists(table):
         return create(warehouse, table, complete(arrived, None), run)
     with Scratch(warehouse.spark) as scratch:

@@ -81,24 +81,59 @@ def load_dimensions(warehouse: Warehouse, run: Run, calendar: Calendar = Calenda
     )
 
 
-def load_facts(
-    warehouse: Warehouse, run: Run, calendar: Calendar = Calendar(), sides: Sequence[Side] = SIDES
+def load_refined(
+    warehouse: Warehouse,
+    run: Run,
+    calendar: Calendar = Calendar(),
+    openings: DataFrame | None = None,
 ) -> None:
-    """Bring dimensions, the transaction fact and settlement facts up to the trusted layer."""
+    """Bring the star schema up to the stored trusted layer, with balances to the calendar's end."""
     load_dimensions(warehouse, run, calendar)
     star.load_transaction_fact(warehouse, run, calendar)
     load_side = partial(star.load_settlement_fact, warehouse, run)
-    concurrently(warehouse.spark, *(partial(load_side, side, calendar) for side in sides))
+    concurrently(warehouse.spark, *(partial(load_side, side, calendar) for side in SIDES))
+    star.load_balances(warehouse, run, calendar.end, openings)
 
 
-def load_refined(
+def load_through_facts(
     warehouse: Warehouse,
+    batch: Feeds,
+    run: Run,
+    calendar: Calendar = Calendar(),
+    sides: Sequence[Side] = SIDES,
+) -> None:
+    """Take a batch to the transaction and settlement facts.
+
+    The layers overlap: a table is published to the star while its children are being loaded.
+    """
+    spark = warehouse.spark
+    load_masters(warehouse, batch, run, calendar)
+    concurrently(
+        spark,
+        partial(entries.load_transactions, warehouse, batch, run),
+        partial(load_dimensions, warehouse, run, calendar),
+    )
+    concurrently(
+        spark,
+        *(partial(entries.load_settlements, warehouse, batch, run, side) for side in sides),
+        partial(star.load_transaction_fact, warehouse, run, calendar),
+    )
+    concurrently(
+        spark,
+        *(partial(star.load_settlement_fact, warehouse, run, side, calendar) for side in sides),
+        partial(count_rules, warehouse),
+    )
+
+
+def load_both_layers(
+    warehouse: Warehouse,
+    batch: Feeds,
     run: Run,
     calendar: Calendar = Calendar(),
     openings: DataFrame | None = None,
 ) -> None:
-    """Bring the whole star schema up to the trusted layer, with balances to the calendar's end."""
-    load_facts(warehouse, run, calendar)
+    """The result of ``load_trusted`` followed by ``load_refined``, in less time."""
+    load_through_facts(warehouse, batch, run, calendar)
     star.load_balances(warehouse, run, calendar.end, openings)
 
 
@@ -130,8 +165,7 @@ def load_increment(
             # Several steps read the increment; they should not each search the raw tables for it.
             slices = concurrently(warehouse.spark, *(partial(scratch.keep, s) for s in slices))
         batch = Feeds.of(warehouse.spark, dict(zip(newest, slices)))
-        load_trusted(warehouse, batch, run, calendar)
-    load_refined(warehouse, run, calendar, openings)
+        load_both_layers(warehouse, batch, run, calendar, openings)
     if newest:
         log, mark = _marks(warehouse), until or max(newest.values())
         log.add(log.latest() + 1, {"mark": mark.isoformat(), "batch_id": run.batch_id})

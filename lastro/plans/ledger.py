@@ -6,7 +6,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.text import clean_description, fold
 from lastro.model import domains, raw, refined, trusted
 from lastro.model.run import Calendar
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
@@ -195,12 +194,10 @@ class RawLedger(Ledger):
         if not descriptions:
             payload.remove("descricao")
         accepted = self.screen_transactions().accepted()
-        rows = latest(accepted, [TRANSACTION_ID], columns=payload)
-        if descriptions:
-            rows = rows.withColumn("descricao_limpa", clean_description("descricao"))
+        rows = entities.tidy_entries(latest(accepted, [TRANSACTION_ID], columns=payload))
         codes = self._accepted(trusted.CURRENCIES).select("codigo_iso").distinct()
-        known = codes.withColumn("moeda", F.col("codigo_iso"))
-        return lookup(rows.withColumn("moeda", fold("moeda")), known, "moeda").drop("moeda")
+        known = codes.withColumn("moeda_informada", F.col("codigo_iso"))
+        return lookup(rows, known, "moeda_informada")
 
     def settlements(self, side: Side) -> DataFrame:
         accepted = self.screen_settlements(side).accepted()

@@ -20,7 +20,7 @@ from lastro.model.table import Table
 from lastro.operators.history import START, with_version
 from lastro.operators.joins import among
 from lastro.operators.screening import Screening, screen
-from lastro.operators.shaping import stack
+from lastro.operators.shaping import no_rows, stack
 from lastro.plans import entities
 from lastro.plans.merging import Upstream, append_new, members, merge, not_yet_in, stored_rows
 from lastro.plans.quarantine import quarantine
@@ -119,6 +119,11 @@ def _load(
     if not (everyone or delivered):
         return
 
+    notes = upstream.notes if upstream else {}
+    if not delivered and not warehouse.exists(JOURNAL[master.feed]):
+        nobody = merge(warehouse, master.table, no_rows(warehouse.spark, master.table), run)
+        return warehouse.publish(nobody.amend(notes=notes))
+
     ids = None if everyone else stack(ids_in(batch[feed], feed) for feed in delivered)
     main, *sides = (deliveries_of(warehouse, batch, feed, ids) for feed in feeds)
     screening = master.screen(main)
@@ -126,8 +131,7 @@ def _load(
     def draft_history():
         replacing = None if everyone else stored_rows(warehouse, master.table, ids)
         rows = master.build(screening.accepted(), *sides)
-        draft = merge(warehouse, master.table, rows, run, replacing)
-        return draft.amend(notes=upstream.notes) if upstream else draft
+        return merge(warehouse, master.table, rows, run, replacing).amend(notes=notes)
 
     def draft_quarantine():
         if everyone:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from lastro.model.run import Run
 from lastro.model.table import PLACEHOLDER_KEY, Table
-from lastro.operators.changes import ACTION, BEFORE, DELETED, INSERTED, REDELIVERED, find_changes
+from lastro.operators.changes import ACTION, BEFORE, DELETED, INSERTED, REWRITTEN, find_changes
 from lastro.operators.constraints import enforce
 from lastro.operators.deliveries import latest
 from lastro.operators.joins import among, lookup
 from lastro.operators.keys import fresh_key
 from lastro.operators.shaping import apply_defaults, conform, stack
 from lastro.session import concurrently
-from lastro.sources.warehouse import Draft, Warehouse, period_column
+from lastro.sources.warehouse import Draft, Warehouse
 
 
 def members(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -29,10 +29,10 @@ def members(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given keys. Months without any are read for the key column only."""
+    """The stored rows with the given keys. Periods without any are read for the key column only."""
     if table.period_of is None:
         return among(members(warehouse, table), keys)
-    periods = periods_of(among(warehouse.read(table), keys), table)
+    periods = warehouse.layout.periods_in(among(warehouse.read(table), keys), table)
     return among(warehouse.read(table, periods), keys)
 
 
@@ -61,7 +61,8 @@ def merge(
     changes.write.parquet((warehouse.folder(table) / "changes" / name).uri)
 
     changes = _read_changes(warehouse, table, name)
-    periods = periods_of(changes, table)
+    can_move = table.period_of and table.period_of not in table.grain
+    periods = warehouse.layout.periods_in(changes, table, *([BEFORE] if can_move else []))
     if not periods:
         return warehouse.unchanged(table)
     changed = conform(changes.where(F.col(ACTION) != DELETED), table)
@@ -111,7 +112,7 @@ def changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame
         return members(warehouse, table).withColumn(ACTION, F.lit(INSERTED)) if now else None
     sets = [
         _read_changes(warehouse, table, later.changes)
-        .where(F.col(ACTION) != REDELIVERED)
+        .where(F.col(ACTION) != REWRITTEN)
         .withColumn("_version", F.lit(later.number))
         .drop(BEFORE)
         for later in (warehouse.version(table, number) for number in range(version + 1, now + 1))
@@ -156,14 +157,6 @@ def _read_changes(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
     return reader.parquet((warehouse.folder(table) / "changes" / name).uri)
 
 
-def periods_of(rows: DataFrame, table: Table) -> set[int]:
-    """The periods that rows lie in, or lay in before they changed. There are some 600 at most."""
-    periods = [period_column(table)]
-    if BEFORE in rows.columns and table.period_of not in table.grain:
-        periods.append(F.when(F.isnotnull(BEFORE), period_column(table, f"{BEFORE}.")))
-    return {period for found in rows.agg(*map(F.collect_set, periods)).first() for period in found}
-
-
 def _verify(warehouse: Warehouse, table: Table, rows: DataFrame, few_rows: bool = False) -> int:
     """Enforce the table's constraints on new and changed rows; return its last key with them."""
     if table.key is None:

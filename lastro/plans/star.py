@@ -27,7 +27,7 @@ from lastro.plans.ledger import as_movements
 from lastro.plans.merging import Upstream, members, merge, stored_rows
 from lastro.session import concurrently
 from lastro.sources.folders import Scratch
-from lastro.sources.warehouse import Draft, Warehouse, period_column
+from lastro.sources.warehouse import Draft, Warehouse
 
 _STAMP_COLUMNS = [stamp.name for stamp in STAMPS]
 
@@ -95,7 +95,7 @@ def load_balances(
 ) -> None:
     """Keep a balance per day, area and currency through ``end``.
 
-    Only the months in which settlements changed are summed again; the other days' flows are read
+    Only the periods in which settlements changed are summed again; the other days' flows are read
     from the stored snapshot. The merge then alters just the affected series, from their earliest
     affected day. See ``running_balances`` for ``openings``, which must be given on every load.
     """
@@ -105,19 +105,27 @@ def load_balances(
     if upstream.unchanged and openings is None:
         return
 
-    flows, months = [], None
+    flows, periods = [], None
     if not upstream.from_scratch:
-        months = set().union(*(upstream.changed_periods(side.fact) for side in SIDES))
-        settled = warehouse.read(table).where(~period_column(table).isin(list(months)))
+        periods = set().union(*(upstream.changed_periods(side.fact) for side in SIDES))
+        is_stale = warehouse.layout.period_column(table).isin(list(periods))
+        settled = warehouse.read(table).where(~is_stale)
         flows.append(settled.where("n_movements > 0").select("data", *SERIES, *FLOWS))
-    movements = stack(as_movements(warehouse.read(side.fact, months), side) for side in SIDES)
-    balances = running_balances(stack([*flows, daily_flows(movements)]), end, openings)
+    movements = stack(as_movements(warehouse.read(side.fact, periods), side) for side in SIDES)
+    draft = draft_balances(warehouse, run, stack([*flows, daily_flows(movements)]), end, openings)
+    warehouse.publish(draft.amend(notes=upstream.notes))
+
 
-    areas = members(warehouse, refined.DIM_AREA)
+def draft_balances(
+    warehouse: Warehouse, run: Run, flows: DataFrame, end: date, openings: DataFrame | None = None
+) -> Draft:
+    """Draft the snapshot for these daily flows. It needs the calendar, areas and currencies."""
+    balances = running_balances(flows, end, openings).withColumn("tempo_sk", date_key("data"))
+    areas = members(warehouse, trusted.AREAS)
     currencies = warehouse.read(refined.DIM_CURRENCY).select("codigo_iso", "moeda_sk")
     keyed = with_version(balances, areas, "id_area_natural", "data", "area_sk")
-    keyed = lookup(keyed, currencies, "codigo_iso").withColumn("tempo_sk", date_key("data"))
-    warehouse.publish(merge(warehouse, table, keyed, run).amend(notes=upstream.notes))
+    keyed = lookup(keyed, currencies, "codigo_iso")
+    return merge(warehouse, refined.FACT_BALANCES, keyed, run).amend(notes={})
 
 
 def _load_fact(

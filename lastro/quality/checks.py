@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lastro.functions.lineage import load_day, row_hash
 from lastro.functions.money import overflows
-from lastro.functions.text import exceeds_width, is_uuid
 from lastro.functions.values import value_of
 from lastro.model import raw
 from lastro.model.raw import Feed, Meaning
+from lastro.operators.constraints import row_rules
 from lastro.operators.joins import lookup
 from lastro.operators.shaping import named_struct, stack
 from lastro.sources.feeds import Feeds
@@ -55,11 +55,10 @@ def check_type_limits(feeds: Feeds) -> DataFrame:
         def finding(name: str, rule: str, fails: Column) -> Finding:
             return name, fails, {"rule": F.lit(rule), "stored_value": F.col(name)}
 
-        for field in feed.fields:
-            if field.uuid:
-                yield finding(field.name, "bad_uuid", ~is_uuid(F.col(field.name)))
-            if field.width:
-                yield finding(field.name, "too_long", exceeds_width(field.name, field.width))
+        for name, fails in row_rules(feed).items():
+            column, rule = name.split(":")
+            if rule in ("bad_uuid", "too_long"):
+                yield finding(column, rule, F.expr(fails))
         for field in feed.payload:
             if field.meaning is Meaning.AMOUNT:
                 yield finding(field.name, "overflow", overflows(field.name))

@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

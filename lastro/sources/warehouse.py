@@ -1,44 +1,27 @@
 """Warehouse tables as Parquet folders that are written first, checked, and then published.
 
 Rows live in ``<root>/<layer>/<table>/data/write=<id>/period=<yyyyMM>``. A version of a table is a
-list of such folders, so a load rewrites only the months it touches and carries the others over.
+list of such folders, so a load rewrites only the periods it touches and carries the others over.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import cache, lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows
 from lastro.session import configure
 from lastro.sources.folders import Location
+from lastro.sources.layout import Layout
 from lastro.sources.versions import VersionLog
 
 WRITE, PERIOD = "write", "period"
-WHOLE_TABLE = 0
-
-# Mistyped years would each get a folder of their own, so they share the two outer periods.
-FIRST_PERIOD, LAST_PERIOD = 199912, 205001
-
-
-def period_column(table: Table, prefix: str = "") -> Column:
-    """The period in which a row of the table is stored."""
-    if table.period_of is None:
-        return F.lit(WHOLE_TABLE)
-    day = prefix + table.period_of
-    month = F.year(day) * 100 + F.month(day)
-    return F.least(F.greatest(month, F.lit(FIRST_PERIOD)), F.lit(LAST_PERIOD))
-
-
-def period_of(moment: date) -> int:
-    if isinstance(moment, datetime):
-        moment = moment.astimezone(UTC)
-    return min(max(moment.year * 100 + moment.month, FIRST_PERIOD), LAST_PERIOD)
 
 
 @dataclass(frozen=True)
@@ -70,11 +53,18 @@ class Draft:
 
 
 class Warehouse:
-    """The stored tables under one root folder. Each table has a single writer at a time."""
+    """The stored tables under one root folder. Each table has a single writer at a time.
+
+    ``layout`` applies to a new warehouse; an existing one keeps the layout that it was given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()):
         self.spark = configure(spark)
         self.root = Location(spark, root)
+        settings = self.root / "_layout.json"
+        if not settings.exists():
+            settings.create_text(json.dumps(asdict(layout)))
+        self.layout = Layout(**json.loads(settings.read_text()))
         self.on_publish: list[Callable[[Table], None]] = []
         self._log = cache(lambda table: VersionLog(self.folder(table)))
         self._scan = lru_cache(maxsize=128)(self._scan_parts)
@@ -100,9 +90,7 @@ class Warehouse:
 
     def read_around(self, table: Table, start: date | None, end: date | None) -> DataFrame:
         """The stored periods that overlap a range of the table's layout column."""
-        first = period_of(start) if start else FIRST_PERIOD
-        last = period_of(end) if end else LAST_PERIOD
-        return self.read(table, range(first, last + 1))
+        return self.read(table, self.layout.periods_between(start, end))
 
     def read_between(self, table: Table, column: str, start: date, end: date) -> DataFrame:
         """The rows with a date in a range, ends included. The layout column skips other months."""
@@ -121,12 +109,12 @@ class Warehouse:
     ) -> Draft:
         """Write rows that will replace the given periods, by default all of them.
 
-        Rebalancing gives a large month many tasks and lets small months share one.
+        Rebalancing gives a large period many tasks and lets small periods share one.
         """
         current = self.version(table)
         write = f"w{uuid.uuid4().hex}"
         folder = self.folder(table) / "data" / f"{WRITE}={write}"
-        laid_out = conform(rows, table).withColumn(PERIOD, period_column(table))
+        laid_out = conform(rows, table).withColumn(PERIOD, self.layout.period_column(table))
         if table.period_of:
             laid_out = laid_out.hint("rebalance", PERIOD)
         laid_out.sortWithinPartitions(PERIOD, *table.order).write.partitionBy(PERIOD).parquet(

@@ -53,10 +53,10 @@ def follow_daily_flows(
 
 
 def update_daily_flows(warehouse: Warehouse, calendar: Calendar = Calendar()) -> None:
-    """Sum again the months in which settlements have changed.
+    """Sum again the periods in which settlements have changed.
 
     Summing anew instead of adding differences lets a correction leave its old day, and makes a
-    repeated batch harmless. A changed entry may move cash in any month, so then all are summed.
+    repeated batch harmless. A changed entry may move cash in any period, so then all are summed.
     """
     upstream = Upstream(
         warehouse,
@@ -67,15 +67,15 @@ def update_daily_flows(warehouse: Warehouse, calendar: Calendar = Calendar()) ->
     )
     if upstream.unchanged:
         return
-    months = None
+    periods = None
     if not upstream.from_scratch:
-        months = set().union(*(upstream.changed_periods(side.table) for side in SIDES))
+        periods = set().union(*(upstream.changed_periods(side.table) for side in SIDES))
     entries = facts.inherited_by_settlements(warehouse.read(trusted.TRANSACTIONS))
 
     def movements(side: Side) -> DataFrame:
-        settlements = warehouse.read(side.table, months).drop("codigo_iso")
+        settlements = warehouse.read(side.table, periods).drop("codigo_iso")
         linked = lookup(settlements, entries, TRANSACTION_ID)
         return as_movements(facts.admitted(facts.judge_settlements(linked, side, calendar)), side)
 
     flows = daily_flows(stack(map(movements, SIDES)))
-    warehouse.publish(warehouse.stage(DAILY_FLOWS, flows, months).amend(notes=upstream.notes))
+    warehouse.publish(warehouse.stage(DAILY_FLOWS, flows, periods).amend(notes=upstream.notes))

@@ -12,7 +12,6 @@ from lastro.model import raw
 from lastro.model.run import Run
 from lastro.model.table import Table, required
 from lastro.operators.shaping import stack
-from lastro.plans.merging import periods_of
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.folders import Scratch
@@ -59,8 +58,9 @@ def count_batch(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     left alone, and only its deliveries are recorded in case that had not happened yet.
     """
     rows = batch[raw.TRANSACTIONS]
-    # Copies share their load time, so only the batch's own months can hold any.
-    counted = warehouse.read(COUNTED_DELIVERIES, periods_of(rows, COUNTED_DELIVERIES))
+    # Copies share their load time, so only the batch's own periods can hold any.
+    periods = warehouse.layout.periods_in(rows, COUNTED_DELIVERIES)
+    counted = warehouse.read(COUNTED_DELIVERIES, periods)
     earlier = counted.select("ingestion_id", F.lit(True).alias("counted"))
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(_deliveries(rows).join(earlier, "ingestion_id", "left"))
