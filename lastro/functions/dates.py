@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.text import ColumnOrName, clean
+from lastro.functions.text import ColumnOrName, trim
 from lastro.model import domains
 from lastro.model.run import Calendar
 
@@ -15,11 +15,11 @@ DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 
 def parse_date(text: ColumnOrName) -> Column:
     """The day written exactly as ``yyyy-MM-dd`` or ``dd/MM/yyyy``; null for anything else."""
-    cleaned = clean(text)
+    trimmed = trim(text)
     reordered = F.concat_ws(
-        "-", F.substring(cleaned, 7, 4), F.substring(cleaned, 4, 2), F.substring(cleaned, 1, 2)
+        "-", F.substring(trimmed, 7, 4), F.substring(trimmed, 4, 2), F.substring(trimmed, 1, 2)
     )
-    iso = F.when(cleaned.rlike(ISO), cleaned).when(cleaned.rlike(DAY_FIRST), reordered)
+    iso = F.when(trimmed.rlike(ISO), trimmed).when(trimmed.rlike(DAY_FIRST), reordered)
     return iso.try_cast("date")
 
 

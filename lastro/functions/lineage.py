@@ -1,4 +1,4 @@
-"""Expressions over the lineage of a delivery: its order, day, fingerprint and id."""
+"""Expressions over the lineage of a delivery: its day, fingerprint and id."""
 
 from functools import cache
 
@@ -11,11 +11,6 @@ from lastro.model.raw import Feed
 NULL_MARK = r"\N"
 
 
-def recency() -> Column:
-    """Orders deliveries from oldest to latest. ``row_seq`` is not time, so it only breaks ties."""
-    return F.struct("ingestion_ts", "row_seq", "ingestion_id")
-
-
 def load_day() -> Column:
     return F.to_date("ingestion_ts")
 

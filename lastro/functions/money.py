@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.text import ColumnOrName, clean
+from lastro.functions.text import ColumnOrName, trim
 from lastro.model.domains import BASE_CURRENCY
 from lastro.model.table import MONEY, MONEY_TOTAL, RATE
 
@@ -29,12 +29,12 @@ ENGLISH = MoneyStyle(decimal_mark=".", thousands_mark=",")
 
 def looks_like_amount(text: ColumnOrName, style: MoneyStyle = BRAZILIAN) -> Column:
     """Whether the text has the form of an amount, however large."""
-    return clean(text).rlike(style.pattern)
+    return trim(text).rlike(style.pattern)
 
 
 def parse_amount(text: ColumnOrName, style: MoneyStyle = BRAZILIAN) -> Column:
     """Text like ``-R$ 1.234,56`` in cents, half away from zero; null if unreadable or too large."""
-    plain = F.translate(clean(text), f"{style.decimal_mark}{style.thousands_mark}R$ ", ".")
+    plain = F.translate(trim(text), f"{style.decimal_mark}{style.thousands_mark}R$ ", ".")
     return F.when(looks_like_amount(text, style), plain).try_cast(MONEY)
 
 

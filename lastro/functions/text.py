@@ -13,29 +13,38 @@ WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 # Accented capitals and the plain letters that they fold to.
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
 UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCN"
-COMBINING_ACCENTS = r"[\x{300}-\x{36f}]"
+COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def trim(text: ColumnOrName) -> Column:
+    """The text without white space at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def clean(text: ColumnOrName) -> Column:
-    """The text without white space at either end; null if nothing is left."""
-    return null_if_empty(F.btrim(text, F.lit(WHITE_SPACE)))
+    """The trimmed text; null if nothing is left."""
+    return null_if_empty(trim(text))
 
 
 def fold(text: ColumnOrName) -> Column:
     """Clean text in a form where case, accents and spacing no longer matter."""
-    spaced = F.regexp_replace(F.upper(clean(text)), f"[{WHITE_SPACE}]+", " ")
-    return F.regexp_replace(F.translate(spaced, ACCENTED, UNACCENTED), COMBINING_ACCENTS, "")
+    return _plain_capitals(null_if_empty(F.regexp_replace(trim(text), f"[{WHITE_SPACE}]+", " ")))
+
+
+def _plain_capitals(text: Column) -> Column:
+    # The combining accents have no counterpart among the plain letters, so they are dropped.
+    return F.translate(F.upper(text), ACCENTED + COMBINING_ACCENTS, UNACCENTED)
 
 
 def natural_id(text: ColumnOrName) -> Column:
     """An id that compares equal to its integer form: ``" 007 "`` becomes ``"7"``."""
-    cleaned = clean(text)
-    unpadded = F.regexp_replace(cleaned, r"\A0+(?=[0-9]++\z)", "")
-    return F.when(cleaned.startswith("0"), unpadded).otherwise(cleaned)
+    trimmed = trim(text)
+    unpadded = F.regexp_replace(trimmed, r"\A0+(?=[0-9]++\z)", "")
+    return null_if_empty(F.when(trimmed.startswith("0"), unpadded).otherwise(trimmed))
 
 
 def digits(text: ColumnOrName) -> Column:
@@ -44,9 +53,10 @@ def digits(text: ColumnOrName) -> Column:
 
 
 def standard_spelling(text: Column, words: Sequence[str]) -> Column:
-    """The one of ``words`` that folds like the text, or null. Exact spellings skip the folding."""
+    """The one of the single ``words`` that folds like the text, or null."""
     spellings = F.create_map(*(F.lit(form) for word in words for form in (_fold_word(word), word)))
-    return F.when(text.isin(*words), text).otherwise(F.try_element_at(spellings, fold(text)))
+    respelled = F.try_element_at(spellings, _plain_capitals(trim(text)))
+    return F.when(text.isin(*words), text).otherwise(respelled)
 
 
 def _fold_word(word: str) -> str:
@@ -56,5 +66,5 @@ def _fold_word(word: str) -> str:
 
 def clean_description(text: ColumnOrName) -> Column:
     """Free text on one line: runs of spaces and control characters become one space. Never null."""
-    one_line = F.regexp_replace(text, r"[\x00-\x20\x7f-\xa0]{2,}|[\x00-\x1f\x7f-\xa0]", " ")
+    one_line = F.regexp_replace(text, r"[\x00-\x20\x7f-\xa0]++", " ")
     return F.coalesce(F.trim(one_line), F.lit(""))

@@ -55,11 +55,21 @@ def employee_area_totals(spark: SparkSession, folder: str) -> DataFrame:
     return results.employee_area_totals(RawLedger.from_folder(spark, folder))
 
 
+def calendar_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day of the time dimension with the entries and partners booked on it."""
+    return results.calendar_activity(RawLedger.from_folder(spark, folder))
+
+
 def cash_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts and payments as one cash ledger."""
     return RawLedger.from_folder(spark, folder).cash_movements()
 
 
+def daily_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash in and out per day, area and currency."""
+    return cash.daily_flows(RawLedger.from_folder(spark, folder))
+
+
 def period_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Balances and flows per week, month, quarter and year."""
     return cash.period_balances(RawLedger.from_folder(spark, folder))

@@ -1,13 +1,9 @@
-SELECT id_transacao_natural, data, year(data)::INT AS ano, quarter(data)::INT AS trimestre,
-       ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
-        'Outubro', 'Novembro', 'Dezembro'][month(data)] AS nome_mes,
-       ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado',
-        'Domingo'][isodow(data)] AS nome_dia_semana,
-       strftime(data, '%m-%d')
-           IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25') AS eh_feriado,
+SELECT id_transacao_natural, data, ano, trimestre, nome_mes, nome_dia_semana, eh_feriado,
        area.nome_area, area.gestor_responsavel,
        partner.nome_fornecedor AS nome_parceiro, partner.estado, partner.rating_credito,
        category.nome_categoria, category.codigo_contabil,
        employee.nome AS nome_funcionario, employee.cargo,
        codigo_iso, nome_moeda, tipo_transacao, status_pagamento, valor_bruto, valor_liquido
-FROM described_entries LEFT JOIN trusted_currencies USING (codigo_iso)
+FROM described_entries
+JOIN calendar_days USING (data)
+LEFT JOIN trusted_currencies USING (codigo_iso)

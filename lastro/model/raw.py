@@ -69,6 +69,8 @@ LINEAGE = (
     Field("row_seq", "bigint"),
     Field("raw_row_hash"),
 )
+# Orders deliveries from oldest to latest. row_seq is not time, so it only breaks ties.
+RECENCY = ("ingestion_ts", "row_seq", "ingestion_id")
 SIDE_LINEAGE = tuple(f for f in LINEAGE if f.name not in ("source_entity", "raw_row_hash"))
 
 

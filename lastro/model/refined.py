@@ -127,6 +127,7 @@ def _settlement_fact(name: str, comment: str, kind: str, amount: str) -> Table:
         required(f"id_{kind}_natural"),
         required("id_transacao_natural"),
         required("data_transacao", "date"),
+        required("tipo_transacao"),
         required("transacao_cancelada", "boolean"),
         required("id_area_natural"),
         required("id_parceiro_natural"),

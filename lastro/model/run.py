@@ -1,7 +1,8 @@
 """The parameters of a load: which batch it is, when it runs and which days the books cover."""
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, timedelta
 
 
@@ -53,3 +54,16 @@ class Calendar:
     def month_ends(self) -> list[date]:
         days = (self.start + timedelta(n) for n in range((self.end - self.start).days + 1))
         return [day for day in days if (day + timedelta(1)).day == 1]
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Calendar":
+        saved = json.loads(text)
+        return cls(
+            date.fromisoformat(saved["start"]),
+            date.fromisoformat(saved["end"]),
+            tuple(saved["yearly_holidays"]),
+            tuple(map(date.fromisoformat, saved["other_holidays"])),
+        )

@@ -51,6 +51,11 @@ def key_rules(table: Table) -> dict[str, tuple[str, ...]]:
     return rules
 
 
+def rule_names(table: Table) -> list[str]:
+    foreign_keys = (f"{field.name}:foreign_key" for field in table.foreign_keys)
+    return [*row_rules(table), *key_rules(table), *foreign_keys]
+
+
 def with_violations(
     rows: DataFrame, table: Table, parents: ParentRows, stored: DataFrame | None = None
 ) -> DataFrame:

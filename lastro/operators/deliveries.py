@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.lineage import recency
+from lastro.model.raw import RECENCY
 
 
 def latest(
@@ -13,14 +13,17 @@ def latest(
     keys: Sequence[str],
     *aggregates: Column,
     columns: Sequence[str] | None = None,
-    order: Column | None = None,
+    order: Sequence[str] = RECENCY,
 ) -> DataFrame:
     """The latest row per key, with any further aggregates over all rows of that key.
 
     It is an aggregation rather than a window, so each task sends at most one row per key.
     Spark cannot prune columns through it; name the ``columns`` to keep if not all are needed.
     """
-    values = ", ".join(name for name in columns or rows.columns if name not in keys)
-    newest = F.max_by(F.expr(f"struct({values})"), recency() if order is None else order)
-    grouped = rows.groupBy(*keys).agg(newest.alias("_latest"), *aggregates)
-    return grouped.selectExpr("*", "_latest.*").drop("_latest")
+    values = [name for name in columns or rows.columns if name not in keys]
+    # Structs compare field by field, so the greatest is that of the latest row.
+    fields = dict.fromkeys([*order, *values])
+    grouped = rows.groupBy(*keys).agg(
+        F.expr(f"max(struct({', '.join(fields)})) AS _latest"), *aggregates
+    )
+    return grouped.selectExpr("* EXCEPT (_latest)", *(f"_latest.{name}" for name in values))

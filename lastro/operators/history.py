@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.lineage import load_day, recency
+from lastro.functions.lineage import load_day
+from lastro.model.raw import RECENCY
 from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 
@@ -29,7 +30,7 @@ def build_history(member: str, *sources: tuple[DataFrame, Sequence[str]]) -> Dat
         rows.select(
             member,
             load_day().alias(START),
-            F.struct(recency().alias("_recency"), "source_system", *columns).alias(part),
+            F.expr(f"struct({', '.join([*RECENCY, 'source_system', *columns])}) AS {part}"),
         )
         for part, (rows, columns) in zip(parts, sources)
     )
@@ -75,7 +76,7 @@ def with_version(
     span = F.expr(f"IF(is_first, NULL, {START}) AS _from"), F.expr(f"{END} AS _until")
     spans = history.select(member, *span, *columns)
     within = f"(_from IS NULL OR {day} >= _from) AND ({day} < _until) IS NOT FALSE"
-    return lookup(rows, spans, member, where=F.expr(within)).drop("_from", "_until")
+    return lookup(rows, spans, member, where=within).drop("_from", "_until")
 
 
 def with_current_version(

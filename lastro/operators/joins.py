@@ -5,10 +5,9 @@ otherwise shuffles both sides and splits the partitions that turn out too large.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,7 +16,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    where: Column | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table that has few rows per key.
 
@@ -26,11 +25,14 @@ def lookup(
     a computed copy of its key hides that partitioning.
     """
     copies = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    keyed = table.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()})
-    conditions = [F.expr(f"{key} = {copy}") for key, copy in copies.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(keyed.drop(*copies), reduce(and_, conditions), how).drop(*copies.values())
+
+    def column(name: str, type: str) -> str:
+        unchanged = f"repeat({name}, 1)" if type == "string" else f"{name} + 0"
+        return f"{unchanged} AS {copies[name]}" if name in copies else name
+
+    keyed = table.selectExpr(*starmap(column, table.dtypes))
+    conditions = [f"{key} = {copy}" for key, copy in copies.items()] + [f"({where})"]
+    return rows.join(keyed, F.expr(" AND ".join(conditions)), how).drop(*copies.values())
 
 
 def mark_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
@@ -49,4 +51,4 @@ def among_any(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     flags = [f"_among_{column}" for column in keys]
     for (column, values), flag in zip(keys.items(), flags):
         rows = mark_known(rows, column, values, flag)
-    return rows.where(reduce(or_, map(F.col, flags), F.lit(False))).drop(*flags)
+    return rows.where(" OR ".join(flags) or "false").drop(*flags)

@@ -1,15 +1,18 @@
 """Judging raw deliveries: typed values for those that pass, every reason for those that fail."""
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.text import clean
+from lastro.functions.text import WHITE_SPACE
 from lastro.functions.values import value_of
 from lastro.model.raw import SIDE_LINEAGE, Feed, Meaning
+from lastro.operators.deliveries import latest
 from lastro.operators.shaping import evaluate_once
+from lastro.sources.folders import Scratch
 
 _DELIVERY = "_delivery"
 
@@ -56,35 +59,56 @@ class Screening:
         """Each failing delivery once, untouched, with its ``reasons`` and ``n_copies``."""
         return (
             self.rows.where(f"({self._passes}) IS NOT TRUE")
-            .select(f"{_DELIVERY}.*", self._reasons().alias("reasons"))
+            .selectExpr(f"{_DELIVERY}.*", f"{self._reasons()} AS reasons")
             .groupBy(*self.feed.columns, "reasons")
             .agg(F.sum("n_copies").alias("n_copies"))
         )
 
+    def sort_out(self, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The latest accepted delivery of each id, and ``rejected``, from one pass over the rows."""
+        key = self.feed.natural_id
+        values = [name for name in self.rows.columns if name != _DELIVERY]
+        judged = self._with_reasons().selectExpr(
+            f"* EXCEPT ({_DELIVERY})",
+            f"IF(reasons IS NULL, {key}, ingestion_id) AS _group",
+            f"IF(reasons IS NULL, NULL, {_DELIVERY}) AS {_DELIVERY}",
+            "reasons IS NULL AS accepted",
+        )
+        copies = F.sum(f"{_DELIVERY}.n_copies").alias("n_copies")
+        kept = scratch.keep(latest(judged, ["_group", "accepted"], copies), "accepted")
+        untouched = (f"{_DELIVERY}.{name}" for name in self.feed.columns)
+        return (
+            kept.where("accepted").selectExpr(*values),
+            kept.where("NOT accepted").selectExpr(*untouched, "reasons", "n_copies"),
+        )
+
     def judged(self) -> DataFrame:
         """Typed values of all deliveries, with ``reasons`` null for those that pass."""
-        failing = F.expr(f"({self._passes}) IS NOT TRUE")
-        return self.rows.withColumn("reasons", F.when(failing, self._reasons())).drop(_DELIVERY)
+        return self._with_reasons().drop(_DELIVERY)
+
+    def _with_reasons(self) -> DataFrame:
+        reasons = f"IF({self._passes}, NULL, {self._reasons()}) AS reasons"
+        return self.rows.selectExpr("*", reasons)
 
-    def _reasons(self):
+    def _reasons(self) -> str:
         """``column:problem`` for the first problem of each failing column, sorted by column."""
-        failures = []
-        for field in self.feed.payload:
-            if field.needed:
-                stored = F.col(f"{_DELIVERY}.{field.name}").cast("string")
-                failures.append((field.name, F.isnull(clean(stored)), "missing"))
-                if field.meaning in _PROBLEMS:
-                    unread = F.isnull(field.read_name)
-                    failures.append((field.name, unread, _PROBLEMS[field.meaning]))
-        for rule in self.rules:
-            failures.append((rule.column, F.expr(f"({rule.holds}) IS NOT TRUE"), rule.problem))
-
-        failures.sort(key=lambda failure: failure[0] + ":")
-        first_problems = (
-            F.coalesce(*(F.when(fails, f"{column}:{problem}") for _, fails, problem in of_column))
-            for column, of_column in groupby(failures, key=lambda failure: failure[0])
-        )
-        return F.concat_ws(",", *first_problems)
+        cases = defaultdict(str)
+        for rule in (*_readability(self.feed), *self.rules):
+            reason = f"{rule.column}:{rule.problem}"
+            cases[f"{rule.column}:"] += f"WHEN ({rule.holds}) IS NOT TRUE THEN '{reason}' "
+        return f"concat_ws(',', {', '.join(f'CASE {cases[c]}END' for c in sorted(cases))})"
+
+
+def _readability(feed: Feed) -> Iterator[Rule]:
+    """The rules that explain why a needed value is null."""
+    for field in feed.payload:
+        is_read = f"{field.read_name} IS NOT NULL"
+        if field.needed and field.meaning in _PROBLEMS:
+            has_text = f"btrim({_DELIVERY}.{field.name}, '{WHITE_SPACE}') != ''"
+            yield Rule(field.name, has_text, "missing")
+            yield Rule(field.name, is_read, _PROBLEMS[field.meaning])
+        elif field.needed:
+            yield Rule(field.name, is_read, "missing")
 
 
 def screen(deliveries: DataFrame, feed: Feed) -> Screening:

@@ -65,28 +65,29 @@ def load_transactions(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
         judged, lambda rows, master: (_point(warehouse, rows, master), f"{master.key} IS NOT NULL")
     )
 
-    def draft_table() -> Draft:
+    def draft_table(newest: DataFrame) -> Draft:
         draft = _merge_latest(
             warehouse,
             table,
             run,
-            entities.tidy_entries(latest(screening.accepted(), [TRANSACTION_ID])),
+            entities.tidy_entries(newest),
             also_affected=lambda: _outdated_entries(warehouse, batch, upstream),
-            relink=partial(_repoint_to_parents, warehouse),
+            relink=partial(_repoint_to_parents, warehouse, upstream),
             complete=partial(_complete_entries, warehouse, batch),
         )
         return draft.amend(notes=upstream.notes)
 
-    def draft_quarantine() -> Draft:
-        draft = quarantine(warehouse, feed, judged, screening.rejected(), run)
-        return draft.amend(notes=awaited.notes)
+    def draft_quarantine(rejected: DataFrame) -> Draft:
+        return quarantine(warehouse, feed, judged, rejected, run).amend(notes=awaited.notes)
 
-    jobs = [draft_table, draft_quarantine]
-    if raw.BOOKKEEPING in batch:
-        journal, details = JOURNAL[raw.BOOKKEEPING], batch[raw.BOOKKEEPING]
-        jobs.insert(0, partial(append_new, warehouse, journal, details, "ingestion_id"))
-    # The quarantine lets go of a delivery only after the table has taken it.
-    warehouse.publish(*concurrently(warehouse.spark, *jobs))
+    with Scratch(warehouse.spark) as scratch:
+        newest, rejected = screening.sort_out(scratch)
+        jobs = [partial(draft_table, newest), partial(draft_quarantine, rejected)]
+        if raw.BOOKKEEPING in batch:
+            journal, details = JOURNAL[raw.BOOKKEEPING], batch[raw.BOOKKEEPING]
+            jobs.insert(0, partial(append_new, warehouse, journal, details, "ingestion_id"))
+        # The quarantine lets go of a delivery only after the table has taken it.
+        warehouse.publish(*concurrently(warehouse.spark, *jobs))
 
 
 def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -> None:
@@ -111,24 +112,26 @@ def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -
         parents = among(entries, named)
     screening = entities.screen_settlements(judged, side, parents)
 
-    def draft_table() -> Draft:
-        newest = latest(screening.accepted().drop("has_transaction"), [side.id])
+    def draft_table(newest: DataFrame) -> Draft:
         draft = _merge_latest(
             warehouse,
             side.table,
             run,
-            newest.withColumn(side.method, fold(side.method)),
+            newest.withColumn(side.method, fold(side.method)).drop("has_transaction"),
             also_affected=lambda: _outdated_settlements(warehouse, side, upstream),
             relink=partial(_follow_currency, upstream),
         )
         return draft.amend(notes=upstream.notes)
 
-    def draft_quarantine() -> Draft:
+    def draft_quarantine(rejected: DataFrame) -> Draft:
         refused_ids = ids_in(warehouse.read(refused), raw.TRANSACTIONS)
-        rejected = entities.explain_orphans(screening.rejected(), refused_ids)
-        return quarantine(warehouse, side.feed, judged, rejected, run).amend(notes=awaited.notes)
+        explained = entities.explain_orphans(rejected, refused_ids)
+        return quarantine(warehouse, side.feed, judged, explained, run).amend(notes=awaited.notes)
 
-    warehouse.publish(*concurrently(warehouse.spark, draft_table, draft_quarantine))
+    with Scratch(warehouse.spark) as scratch:
+        newest, rejected = screening.sort_out(scratch)
+        jobs = partial(draft_table, newest), partial(draft_quarantine, rejected)
+        warehouse.publish(*concurrently(warehouse.spark, *jobs))
 
 
 def _merge_latest(
@@ -151,10 +154,9 @@ def _merge_latest(
     if not warehouse.exists(table):
         return create(warehouse, table, complete(arrived, None), run)
     with Scratch(warehouse.spark) as scratch:
-        arrived, *outdated = concurrently(
-            warehouse.spark, *(partial(scratch.keep, rows) for rows in (arrived, *also_affected()))
-        )
-        ids = stack([arrived.select(key), *outdated])
+        ids = arrived.select(key)
+        if outdated := also_affected():
+            ids = scratch.keep(stack([ids, *outdated]).distinct())
         stored = stored_rows(warehouse, table, ids)
         winners = latest(arrived.unionByName(relink(stored).select(arrived.columns)), [key])
         return merge(warehouse, table, complete(winners, ids), run, replacing=stored)
@@ -166,8 +168,8 @@ def _point(warehouse: Warehouse, entries: DataFrame, master: Table) -> DataFrame
     return with_version(entries, history, _NAMED_IN[master], "data_transacao", master.key)
 
 
-def _repoint_to_parents(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    for master in ENTRY_PARENTS.values():
+def _repoint_to_parents(warehouse: Warehouse, upstream: Upstream, entries: DataFrame) -> DataFrame:
+    for master in filter(upstream.has_changed, ENTRY_PARENTS.values()):
         entries = _point(warehouse, entries.drop(master.key), master)
     return entries
 

@@ -1,6 +1,6 @@
 """The rules by which trusted rows become facts, as plain transformations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import calendar_attributes, date_key, in_calendar
@@ -12,7 +12,7 @@ from lastro.model.table import Table
 OUTSIDE_CALENDAR, PARENT_REJECTED = "outside_calendar", "parent_rejected"
 
 
-def calendar_days(spark, calendar: Calendar) -> DataFrame:
+def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """The time dimension: one row per day of the calendar."""
     days = spark.range((calendar.end - calendar.start).days + 1, numPartitions=1).select(
         F.date_add(F.lit(calendar.start), F.col("id").cast("int")).alias("data")
@@ -27,6 +27,7 @@ def inherited_by_settlements(transactions: DataFrame, *more: str) -> DataFrame:
     return transactions.selectExpr(
         "id_transacao_natural",
         "data_transacao",
+        "tipo_transacao",
         f"status_pagamento = '{domains.CANCELLED}' AS transacao_cancelada",
         "id_area_natural",
         "id_parceiro_natural",
@@ -59,6 +60,6 @@ def refused(judged: DataFrame, fact: Table) -> DataFrame:
     )
 
 
-def _as_facts(rows: DataFrame, day: str, reason) -> DataFrame:
+def _as_facts(rows: DataFrame, day: str, reason: Column) -> DataFrame:
     currency = F.coalesce("codigo_iso", F.lit(domains.UNKNOWN_CURRENCY))
     return rows.withColumns({"data": F.col(day), "codigo_iso": currency, "reason": reason})

@@ -1,0 +1,46 @@
+"""Inserting ready-made rows into a table, with the guarantees of a constrained database.
+
+This is the way in for rows that do not come from raw feeds, such as the tables of a relational
+warehouse that is being moved here.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lastro.model.run import Run
+from lastro.model.table import Table
+from lastro.operators.constraints import ConstraintError, with_violations
+from lastro.operators.keys import fresh_key
+from lastro.operators.shaping import apply_defaults, no_rows, try_conform
+from lastro.plans.merging import merge
+from lastro.sources.folders import materialize
+from lastro.sources.warehouse import Warehouse
+
+
+def insert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, run: Run, strict: bool = True
+) -> DataFrame:
+    """Add rows to a trusted or refined table and return those refused, with their ``violations``.
+
+    Omitted columns take their defaults, and an omitted surrogate key is generated. If ``strict``,
+    one bad row raises ``ConstraintError`` and nothing is stored.
+    """
+    if table.key not in rows.columns:
+        rows = apply_defaults(rows, table, run)
+        rows = rows.withColumn(table.key, fresh_key(table.grain, warehouse.version(table).last_key))
+    typed = materialize(try_conform(apply_defaults(rows, table, run), table))
+    # A value that did not convert was not null, so it is reported for its type alone.
+    violations = F.expr(
+        "array_sort(transform(unconverted, name -> name || ':type')"
+        " || array_except(violations, transform(unconverted, name -> name || ':not_null')))"
+    )
+    checked = with_violations(typed, table, warehouse.read, stored=warehouse.read(table))
+    judged = materialize(checked.withColumn("violations", violations).drop("unconverted"))
+    refused = judged.where("size(violations) > 0")
+    if strict:
+        counts = refused.select(F.explode("violations").alias("rule")).groupBy("rule").count()
+        if broken := dict(counts.collect()):
+            raise ConstraintError(table, broken)
+    valid = judged.where("size(violations) = 0").drop("violations")
+    warehouse.publish(merge(warehouse, table, valid, run, no_rows(warehouse.spark, table)))
+    return refused

@@ -171,6 +171,29 @@ def load_increment(
         log.add(log.latest() + 1, {"mark": mark.isoformat(), "batch_id": run.batch_id})
 
 
+def load_new_deliveries(
+    warehouse: Warehouse,
+    run: Run,
+    calendar: Calendar = Calendar(),
+    openings: DataFrame | None = None,
+) -> None:
+    """Take what has been appended to the warehouse's own raw layer through the other two.
+
+    It goes by what was appended, not by load time: an export may bring rows stamped long ago.
+    """
+    log = VersionLog(warehouse.root / "control" / "raw_versions")
+    number = log.latest()
+    versions = {feed.name: warehouse.version(raw.STORED[feed]).number for feed in raw.FEEDS}
+    appended = {
+        feed: rows.select(feed.columns)
+        for feed, table in raw.STORED.items()
+        if (rows := warehouse.read_appended(table, log[number].get(feed.name, 0))) is not None
+    }
+    load_both_layers(warehouse, Feeds.of(warehouse.spark, appended), run, calendar, openings)
+    if appended:
+        log.add(number + 1, versions)
+
+
 def _marks(warehouse: Warehouse) -> VersionLog:
     return VersionLog(warehouse.root / "control" / "load_mark")
 

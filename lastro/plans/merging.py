@@ -42,15 +42,18 @@ def merge(
     rows: DataFrame,
     run: Run,
     replacing: DataFrame | None = None,
+    clustered: bool = False,
 ) -> Draft:
     """Draft the table with ``rows`` in place of the stored rows ``replacing``, by default all.
 
     Rows are matched on the table's grain, so ``replacing`` must hold every stored row that
     ``rows`` names. Survivors keep their key and creation time, and new rows get keys above all
     that were ever used. Tables with a surrogate key have their constraints enforced.
+
+    ``clustered`` says that the rows are read from a table with the same periods.
     """
     if not warehouse.exists(table):
-        return create(warehouse, table, rows, run)
+        return create(warehouse, table, rows, run, clustered)
 
     stored = members(warehouse, table) if replacing is None else replacing
     changes = find_changes(stored, rows, table, run)
@@ -69,13 +72,15 @@ def merge(
     untouched = warehouse.read(table, periods).join(changes, list(table.grain), "left_anti")
     draft, last_key = concurrently(
         warehouse.spark,
-        lambda: warehouse.stage(table, untouched.unionByName(changed), replacing=periods),
+        lambda: warehouse.stage(table, changed, replacing=periods, clustered=untouched),
         lambda: _verify(warehouse, table, changed, few_rows=True),
     )
     return draft.amend(changes=name, last_key=last_key)
 
 
-def create(warehouse: Warehouse, table: Table, rows: DataFrame, run: Run) -> Draft:
+def create(
+    warehouse: Warehouse, table: Table, rows: DataFrame, run: Run, clustered: bool = False
+) -> Draft:
     """Draft the table from scratch, with keys, defaults and its placeholder, and verify it."""
     if table.key and table.key not in rows.columns:
         rows = rows.withColumn(table.key, fresh_key(table.grain, warehouse.version(table).last_key))
@@ -84,7 +89,11 @@ def create(warehouse: Warehouse, table: Table, rows: DataFrame, run: Run) -> Dra
         values = {table.key: PLACEHOLDER_KEY, **table.placeholder}
         literals = (F.lit(value).alias(name) for name, value in values.items())
         parts.append(warehouse.spark.sql("SELECT 1").select(*literals))
-    draft = warehouse.stage(table, stack(apply_defaults(part, table, run) for part in parts))
+    complete = stack(apply_defaults(part, table, run) for part in parts)
+    if clustered:
+        draft = warehouse.stage(table, clustered=complete)
+    else:
+        draft = warehouse.stage(table, complete)
     written = warehouse.read(table, version=draft.version)
     return draft.amend(last_key=_verify(warehouse, table, written))
 
@@ -120,7 +129,7 @@ def changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame
     ]
     if not sets:
         return None
-    rows = sets[0] if len(sets) == 1 else latest(stack(sets), table.grain, order=F.col("_version"))
+    rows = sets[0] if len(sets) == 1 else latest(stack(sets), table.grain, order=["_version"])
     return rows.drop("_version")
 
 
@@ -144,6 +153,9 @@ class Upstream:
     def _seen(self, source: Table) -> int:
         return self._recorded.get("sources", {}).get(source.full_name, 0)
 
+    def has_changed(self, source: Table) -> bool:
+        return self._seen(source) != self.notes["sources"][source.full_name]
+
     def changes(self, source: Table) -> DataFrame | None:
         return changes_since(self._warehouse, source, self._seen(source))
 

@@ -34,7 +34,7 @@ _STAMP_COLUMNS = [stamp.name for stamp in STAMPS]
 
 def load_calendar(warehouse: Warehouse, run: Run, calendar: Calendar = Calendar()) -> None:
     """Store one row for each day of the calendar."""
-    upstream = Upstream(warehouse, refined.DIM_TIME, [], calendar=calendar)
+    upstream = Upstream(warehouse, refined.DIM_TIME, [], calendar=calendar.to_json())
     if not upstream.unchanged:
         days = facts.calendar_days(warehouse.spark, calendar)
         warehouse.publish(merge(warehouse, refined.DIM_TIME, days, run).amend(notes=upstream.notes))
@@ -151,4 +151,5 @@ def _replace(
 ) -> Draft:
     """Draft a table with ``rows`` in place of those with the given keys, or of all rows."""
     replacing = None if keys is None else stored_rows(warehouse, table, keys.toDF(*table.grain))
-    return merge(warehouse, table, rows, run, replacing)
+    # The main fact is a projection of trusted transactions, which are laid out by the same date.
+    return merge(warehouse, table, rows, run, replacing, table is refined.FACT_TRANSACTIONS)

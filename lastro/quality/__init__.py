@@ -1 +1 @@
-"""Checks and profiles of the raw layer, for finding out what a source system sends."""
+"""Checks and profiles: what the source systems send, and whether the warehouse is sound."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastro.functions.money import total
 from lastro.model.sides import PAYMENTS
 from lastro.model.table import MONEY
-from lastro.operators.balances import SERIES
+from lastro.operators import balances
 from lastro.operators.ordered import with_predecessor
 from lastro.operators.shaping import row_per
 from lastro.plans.ledger import Ledger
@@ -16,6 +16,11 @@ from lastro.plans.ledger import Ledger
 GRAINS = ("week", "month", "quarter", "year")
 
 
+def daily_flows(ledger: Ledger) -> DataFrame:
+    """Cash in and out per day, area and currency that has movements."""
+    return balances.daily_flows(ledger.cash_movements())
+
+
 def period_balances(ledger: Ledger, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The daily snapshot rolled up in time: first opening, last closing, and summed flows.
 
@@ -25,7 +30,7 @@ def period_balances(ledger: Ledger, grains: Sequence[str] = GRAINS) -> DataFrame
     return (
         ledger.daily_balances()
         .select("*", periods)
-        .groupBy(*SERIES, "grain", "period_start")
+        .groupBy(*balances.SERIES, "grain", "period_start")
         .agg(
             F.count("*").alias("n_days"),
             F.min_by("saldo_inicial", "data").cast(MONEY).alias("saldo_inicial"),

@@ -30,26 +30,15 @@ def age_band(age_in_days: Column, labels: Sequence[str]) -> Column:
 
 
 def settlement_lines(ledger: Ledger, sides: Sequence[Side] = SIDES) -> DataFrame:
-    """Settlement facts under common names, each with the type of entry that it can settle."""
+    """The receipts of revenue and the payments of expenses. Refunds on the other side are ignored."""
     return stack(
-        ledger.settlement_facts(side).selectExpr(
-            TRANSACTION_ID,
-            f"'{side.settles}' AS settles",
-            "data",
-            "data_transacao",
-            f"{side.amount} AS valor",
-        )
+        ledger.settlement_facts(side)
+        .where(f"tipo_transacao = '{side.settles}'")
+        .selectExpr(TRANSACTION_ID, "data", "data_transacao", f"{side.amount} AS valor")
         for side in sides
     )
 
 
-def with_settled(entries: DataFrame, per_entry: DataFrame) -> DataFrame:
-    """Join what was aggregated per entry and ``settles``. Refunds on the other side are ignored."""
-    summed = per_entry.withColumnRenamed(TRANSACTION_ID, "_entry")
-    matches = F.expr(f"{TRANSACTION_ID} = _entry AND tipo_transacao = settles")
-    return entries.join(summed, matches, "left").drop("_entry", "settles")
-
-
 def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> DataFrame:
     """Each entry at every month end from its own until it is settled for good, up to ``last``.
 
@@ -57,13 +46,13 @@ def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> Da
     days of the settlements in that month. Advances count in the entry's own month.
     """
     month = month_number(F.greatest("data", "data_transacao")).alias("month")
-    monthly = settlements.groupBy(TRANSACTION_ID, "settles", month).agg(
+    monthly = settlements.groupBy(TRANSACTION_ID, month).agg(
         total("valor").alias("amount"),
         F.count("*").alias("n_settlements"),
         F.sum(F.datediff("data", "data_transacao")).alias("term_days"),
     )
     # The list has one item per month of the calendar at most.
-    per_entry = monthly.groupBy(TRANSACTION_ID, "settles").agg(
+    per_entry = monthly.groupBy(TRANSACTION_ID).agg(
         F.collect_list(F.struct("month", "amount", "n_settlements", "term_days")).alias("_months"),
         F.sum("amount").alias("_settled"),
         F.max("month").alias("_last_month"),
@@ -78,7 +67,8 @@ def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> Da
     net = F.col("valor_liquido").cast(MONEY_TOTAL)
     this_month = F.get(F.filter("_months", lambda item: item.month == F.col("month")), 0)
     return (
-        with_settled(entries.where(F.col("data") <= F.last_day(F.lit(last))), per_entry)
+        entries.where(F.col("data") <= last)
+        .join(per_entry, TRANSACTION_ID, "left")
         .withColumn("month", F.explode(F.sequence(first, final)))
         .select(
             *entries.columns,
@@ -94,7 +84,7 @@ def reconcile(ledger: Ledger) -> DataFrame:
     """Every entry with what was settled, its situation, and whether its status contradicts that."""
     per_entry = (
         settlement_lines(ledger)
-        .groupBy(TRANSACTION_ID, "settles")
+        .groupBy(TRANSACTION_ID)
         .agg(
             F.count("*").alias("n_settlements"),
             F.sum("valor").alias("settled"),
@@ -115,7 +105,8 @@ def reconcile(ledger: Ledger) -> DataFrame:
         .when(status == domains.PENDING, ~still_owed)
         .otherwise(settled != 0)
     )
-    return with_settled(ledger.entries(), per_entry).withColumns(
+    entries = ledger.entries().join(per_entry, TRANSACTION_ID, "left")
+    return entries.withColumns(
         {
             "n_settlements": F.coalesce("n_settlements", F.lit(0)),
             "settled": settled,

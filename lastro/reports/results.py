@@ -10,6 +10,7 @@ from lastro.model import domains, trusted
 from lastro.model.sides import RECEIPTS, SIDES
 from lastro.model.table import PLACEHOLDER_ID
 from lastro.operators.shaping import row_per, stack
+from lastro.plans.facts import calendar_days
 from lastro.plans.ledger import Ledger
 
 
@@ -205,3 +206,14 @@ def employee_area_totals(ledger: Ledger) -> DataFrame:
             *revenue_and_expense(),
         )
     )
+
+
+def calendar_activity(ledger: Ledger) -> DataFrame:
+    """Every day of the time dimension with its entries, which shows postings on days off."""
+    per_day = ledger.live_entries().groupBy("data")
+    counts = per_day.agg(
+        F.count("*").alias("n_transactions"),
+        F.count_distinct("id_parceiro_natural").alias("n_partners"),
+    )
+    days = calendar_days(ledger.spark, ledger.calendar)
+    return days.join(counts, "data", "left").fillna(0, ["n_transactions", "n_partners"])

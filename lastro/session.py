@@ -15,11 +15,28 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }
 
+# A load is many short queries, so an own session cuts what each costs before it starts.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session for warehouse work: days are UTC days and skewed joins get split."""
+    """Prepare a session for warehouse work: days are UTC days and skewed joins get split.
+
+    A single machine gets a shuffle partition per core unless the session says otherwise.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in SKEW_SETTINGS.items():
+    defaults = dict(SKEW_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -27,15 +44,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("lastro").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("lastro")
+    builder = builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

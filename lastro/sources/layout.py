@@ -50,6 +50,14 @@ class Layout:
         clamped = f"least(greatest({period}, {FIRST_PERIOD}), {LAST_PERIOD})"
         return F.expr(f"IF({day} IS NULL, NULL, {clamped})")
 
+    def cluster(self, rows: DataFrame, period: str) -> DataFrame:
+        """Group rows by period, so that each task does not write a small file into every one.
+
+        Rebalancing gives a large period many tasks and lets small ones share a task. Years are
+        too few to be worth that shuffle.
+        """
+        return rows if self.months == 12 else rows.hint("rebalance", period)
+
     def periods_in(self, rows: DataFrame, table: Table, *structs: str) -> set[int]:
         """The periods of the rows and of those in their struct columns: some 600 at most."""
         periods = (self.period_column(table, struct) for struct in (None, *structs))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.model.table import Table
-from lastro.operators.shaping import conform, no_rows
+from lastro.operators.shaping import conform, no_rows, stack
 from lastro.session import configure
 from lastro.sources.folders import Location
 from lastro.sources.layout import Layout
@@ -97,6 +97,12 @@ class Warehouse:
         rows = self.read_around(table, start, end) if column == table.period_of else self.read(table)
         return rows.where(F.col(column).between(start, end))
 
+    def read_appended(self, table: Table, since: int) -> DataFrame | None:
+        """The rows that an append-only table has gained after a version; None without any."""
+        known = set(self.version(table, since).parts)
+        added = tuple(part for part in self.version(table).parts if part not in known)
+        return self._scan(table, added) if added else None
+
     def _scan_parts(self, table: Table, parts: tuple[tuple[str, int], ...]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table)
@@ -105,21 +111,29 @@ class Warehouse:
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
     def stage(
-        self, table: Table, rows: DataFrame, replacing: Collection[int] | None = None
+        self,
+        table: Table,
+        rows: DataFrame | None = None,
+        replacing: Collection[int] | None = None,
+        clustered: DataFrame | None = None,
     ) -> Draft:
         """Write rows that will replace the given periods, by default all of them.
 
-        Rebalancing gives a large period many tasks and lets small periods share one.
+        ``clustered`` rows come from folders of the same periods, and are written without a shuffle.
         """
         current = self.version(table)
         write = f"w{uuid.uuid4().hex}"
         folder = self.folder(table) / "data" / f"{WRITE}={write}"
-        laid_out = conform(rows, table).withColumn(PERIOD, self.layout.period_column(table))
-        if table.period_of:
-            laid_out = laid_out.hint("rebalance", PERIOD)
-        laid_out.sortWithinPartitions(PERIOD, *table.order).write.partitionBy(PERIOD).parquet(
-            folder.uri
-        )
+
+        period = self.layout.period_column(table)
+        parts = []
+        if clustered is not None:
+            parts.append(conform(clustered, table).withColumn(PERIOD, period))
+        if rows is not None:
+            placed = conform(rows, table).withColumn(PERIOD, period)
+            parts.append(self.layout.cluster(placed, PERIOD) if table.period_of else placed)
+        in_order = stack(parts).sortWithinPartitions(PERIOD, *table.order)
+        in_order.write.partitionBy(PERIOD).parquet(folder.uri)
         prefix = f"{PERIOD}="
         written = [
             (write, int(name.removeprefix(prefix)))
