@@ -36,9 +36,14 @@ _SHORTHANDS = {
 }
 
 
+def names() -> set[str]:
+    return {path.stem for path in _FOLDER.glob("*.sql")}
+
+
 def statement(name: str, *other_folders: Path) -> str:
     """The named query as one statement, with the files that it selects from as common tables."""
-    files = {path.stem: path for folder in (_FOLDER, *other_folders) for path in folder.glob("*.sql")}
+    folders = (_FOLDER, *other_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     texts: dict[str, str] = {}
 
     def include(part: str) -> None:

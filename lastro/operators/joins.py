@@ -27,7 +27,7 @@ def lookup(
     copies = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
 
     def column(name: str, type: str) -> str:
-        unchanged = f"repeat({name}, 1)" if type == "string" else f"{name} + 0"
+        unchanged = f"repeat({name}, 1)" if type == "string" else f"{name} - 0"
         return f"{unchanged} AS {copies[name]}" if name in copies else name
 
     keyed = table.selectExpr(*starmap(column, table.dtypes))

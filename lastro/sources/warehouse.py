@@ -12,7 +12,6 @@ from datetime import date
 from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows, stack
@@ -94,8 +93,8 @@ class Warehouse:
 
     def read_between(self, table: Table, column: str, start: date, end: date) -> DataFrame:
         """The rows with a date in a range, ends included. The layout column skips other months."""
-        rows = self.read_around(table, start, end) if column == table.period_of else self.read(table)
-        return rows.where(F.col(column).between(start, end))
+        periods = self.layout.periods_between(start, end) if column == table.period_of else None
+        return self.read(table, periods).where(f"{column} BETWEEN DATE '{start}' AND DATE '{end}'")
 
     def read_appended(self, table: Table, since: int) -> DataFrame | None:
         """The rows that an append-only table has gained after a version; None without any."""
