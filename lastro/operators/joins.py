@@ -22,17 +22,12 @@ def lookup(
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A table that was
     just grouped by the key would be joined as it lies, leaving the hot key in one task. Joining on
-    a computed copy of its key hides that partitioning.
+    an expression equal to its key hides that partitioning.
     """
     copies = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-
-    def column(name: str, type: str) -> str:
-        unchanged = f"repeat({name}, 1)" if type == "string" else f"{name} - 0"
-        return f"{unchanged} AS {copies[name]}" if name in copies else name
-
-    keyed = table.selectExpr(*starmap(column, table.dtypes))
-    conditions = [f"{key} = {copy}" for key, copy in copies.items()] + [f"({where})"]
-    return rows.join(keyed, F.expr(" AND ".join(conditions)), how).drop(*copies.values())
+    conditions = [f"{key} = greatest({copy}, {copy})" for key, copy in copies.items()]
+    matches = F.expr(" AND ".join([*conditions, f"({where})"]))
+    return rows.join(table.withColumnsRenamed(copies), matches, how).drop(*copies.values())
 
 
 def mark_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
