@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from lastro.folders import materialize
 from lastro.model.run import Calendar, Run
 from lastro.plans import layers
 from lastro.plans.ingestion import LANDED_FILES, ingest_files
@@ -19,7 +20,6 @@ from lastro.sources.catalog import SqlCatalog
 from lastro.sources.envelopes import write_envelopes
 from lastro.sources.exports import FORMATS, export
 from lastro.sources.feeds import Feeds
-from lastro.sources.folders import materialize
 from lastro.sources.landing import describe_folder, read_landing
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse

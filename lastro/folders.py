@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,6 +39,15 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def row_group_sizes(self) -> list[int] | None:
+        """The rows in each row group of a Parquet file; None for a folder."""
+        if not self._file_system.getFileStatus(self._path).isFile():
+            return None
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups().toArray()]
+
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -48,20 +58,14 @@ class Location:
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft._path, False)
-        try:
+        with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 

@@ -6,7 +6,7 @@ its warehouse; without one it works in a new folder that lasts as long as the ap
 
 from pyspark.sql import SparkSession
 
-from lastro.sources.folders import Location, Scratch
+from lastro.folders import Location, Scratch
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 

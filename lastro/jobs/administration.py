@@ -69,7 +69,7 @@ def master_rejects(spark: SparkSession, folder: str, root: str | None = None) ->
             F.lit(feed.name).alias("tabela"),
             "ingestion_id",
             value_of(feed.id_field).alias("natural_id"),
-            *("source_system", "reasons", "n_copies"),
+            "source_system", "reasons", "n_copies",
         )
         for feed in (raw.FEED_NAMED[master.name] for master in trusted.MASTERS)
     )

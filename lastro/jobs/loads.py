@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.functions.values import value_of
 from lastro.jobs import open_warehouse
 from lastro.model import raw, refined, trusted
@@ -26,20 +27,19 @@ from lastro.plans.quarantine import count_rules, quarantine
 from lastro.plans.strict import load_strictly
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
-from lastro.sources.folders import Scratch
 from lastro.sources.warehouse import Warehouse
 
 _VALIDITY = ("vigencia_inicio", "vigencia_fim", "is_current")
 _ENTRY_MEMBERS = (
-    *("id_area_natural", "area_inicio"),
-    *("id_parceiro_natural", "parceiro_inicio"),
-    *("id_categoria_natural", "categoria_inicio"),
-    *("id_funcionario_natural", "funcionario_inicio"),
+    "id_area_natural", "area_inicio",
+    "id_parceiro_natural", "parceiro_inicio",
+    "id_categoria_natural", "categoria_inicio",
+    "id_funcionario_natural", "funcionario_inicio",
     "codigo_iso",
 )
 _ENTRY_VALUES = (
-    *("valor_bruto", "valor_liquido", "taxa_cambio"),
-    *("tipo_transacao", "forma_pagamento", "status_pagamento"),
+    "valor_bruto", "valor_liquido", "taxa_cambio",
+    "tipo_transacao", "forma_pagamento", "status_pagamento",
 )
 
 
@@ -79,8 +79,8 @@ def trusted_categories(spark: SparkSession, folder: str, root: str | None = None
     """Every version of every account."""
     warehouse = _loaded(masters.load_categories, spark, folder, root)
     return members(warehouse, trusted.CATEGORIES).select(
-        *("categoria_sk", "id_categoria_natural", *entities.CATEGORY_STATE),
-        *(*_VALIDITY, "source_system"),
+        "categoria_sk", "id_categoria_natural", *entities.CATEGORY_STATE,
+        *_VALIDITY, "source_system",
     )
 
 
@@ -96,9 +96,9 @@ def trusted_employees(spark: SparkSession, folder: str, root: str | None = None)
     """Every version of every employee, with the version of the department that it points to."""
     warehouse = _loaded(layers.load_areas_and_employees, spark, folder, root)
     return with_version_starts(warehouse, trusted.EMPLOYEES).select(
-        *("funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo"),
-        *("id_area_natural", "area_inicio", "data_admissao", "data_demissao"),
-        *("status_funcionario", "tipo_contrato", *_VALIDITY),
+        "funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo",
+        "id_area_natural", "area_inicio", "data_admissao", "data_demissao",
+        "status_funcionario", "tipo_contrato", *_VALIDITY,
     )
 
 
@@ -106,9 +106,9 @@ def trusted_transactions(spark: SparkSession, folder: str, root: str | None = No
     """Each ledger entry once, typed, with the master versions that were valid on its date."""
     warehouse = _loaded(partial(layers.load_trusted, sides=()), spark, folder, root)
     return with_version_starts(warehouse, trusted.TRANSACTIONS).select(
-        *("transacao_sk", TRANSACTION_ID, *_ENTRY_MEMBERS, "data_transacao", "data_competencia"),
+        "transacao_sk", TRANSACTION_ID, *_ENTRY_MEMBERS, "data_transacao", "data_competencia",
         *_ENTRY_VALUES,
-        *("status_contabil", "numero_documento", "descricao_limpa", "source_system"),
+        "status_contabil", "numero_documento", "descricao_limpa", "source_system",
     )
 
 
@@ -125,8 +125,8 @@ def trusted_receipts(spark: SparkSession, folder: str, root: str | None = None)
 def _trusted_settlements(spark: SparkSession, folder: str, root: str | None, side: Side):
     warehouse = _loaded(partial(layers.load_trusted, sides=[side]), spark, folder, root)
     return warehouse.read(side.table).select(
-        *(side.table.key, side.id, TRANSACTION_ID, side.date, side.amount, side.method),
-        *("codigo_iso", "comprovante", "source_system"),
+        side.table.key, side.id, TRANSACTION_ID, side.date, side.amount, side.method,
+        "codigo_iso", "comprovante", "source_system",
     )
 
 
@@ -219,9 +219,9 @@ def fact_receipts(spark: SparkSession, folder: str, root: str | None = None) ->
 def _settlement_fact(spark: SparkSession, folder: str, root: str | None, side: Side) -> DataFrame:
     warehouse = with_facts(spark, folder, root, sides=[side])
     return with_version_starts(warehouse, side.fact).select(
-        *(side.fact.key, side.id, "data", TRANSACTION_ID, "id_parceiro_natural", "parceiro_inicio"),
-        *("id_funcionario_natural", "funcionario_inicio", "codigo_iso"),
-        *(side.amount, side.method, "comprovante"),
+        side.fact.key, side.id, "data", TRANSACTION_ID, "id_parceiro_natural", "parceiro_inicio",
+        "id_funcionario_natural", "funcionario_inicio", "codigo_iso",
+        side.amount, side.method, "comprovante",
     )
 
 
@@ -253,8 +253,8 @@ def fact_daily_balances(
         )
         warehouse.publish(star.draft_balances(warehouse, run, flows, end, openings))
     return with_version_starts(warehouse, refined.FACT_BALANCES).select(
-        *("saldo_sk", "data", "id_area_natural", "area_inicio", "codigo_iso"),
-        *("saldo_inicial", "entradas", "saidas", "saldo_final"),
+        "saldo_sk", "data", "id_area_natural", "area_inicio", "codigo_iso",
+        "saldo_inicial", "entradas", "saidas", "saldo_final",
     )
 
 

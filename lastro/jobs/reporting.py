@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.folders import materialize
 from lastro.jobs import open_warehouse
 from lastro.model import trusted
 from lastro.model.run import Run
@@ -12,7 +13,6 @@ from lastro.plans.ledger import RawLedger
 from lastro.plans.masters import load_partners
 from lastro.reports import activity, cash, groups, open_items, partners, results
 from lastro.session import concurrently
-from lastro.sources.folders import materialize
 
 
 def star_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT tabela, ingestion_id, 'ingestion_id' AS column_name, 'bad_uuid' AS rule,
        ingestion_id AS stored_value
-FROM (SELECT tabela, ingestion_id FROM raw_deliveries UNION SELECT 'moedas', ingestion_id FROM moedas)
+FROM (SELECT tabela, ingestion_id FROM raw_deliveries
+      UNION SELECT 'moedas', ingestion_id FROM moedas)
 WHERE NOT regexp_full_match(ingestion_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
 UNION
 SELECT 'moedas', ingestion_id, 'codigo_iso', 'too_long', codigo_iso

@@ -5,7 +5,8 @@ WITH RECURSIVE identifiers AS (
                       'd' || documento, NULL)]) AS identifier
     FROM trusted_partners
 ), links AS (
-    SELECT DISTINCT a.id AS here, b.id AS there FROM identifiers a JOIN identifiers b USING (identifier)
+    SELECT DISTINCT a.id AS here, b.id AS there
+    FROM identifiers a JOIN identifiers b USING (identifier)
 ), reach(origin, id) AS (
     -- Only a partner without a lower neighbour can be the lowest of its group.
     SELECT id, id FROM identifiers WHERE id NOT IN (SELECT here FROM links WHERE there < here)

@@ -12,6 +12,7 @@ def _unchecked(feed: raw.Feed) -> tuple[Field, ...]:
     return tuple(Field(field.name, field.type) for field in feed.fields)
 
 
+# n_copies counts the exact copies within the batch that last brought the delivery.
 QUARANTINE = {
     feed: Table(
         "quarantine",

@@ -7,7 +7,7 @@ from lastro.model.run import Run
 from lastro.model.table import STAMPS, Table
 from lastro.operators.shaping import apply_defaults, conform
 
-ACTION, BEFORE = "action", "before"
+ACTION, FORMER_DAY = "action", "former_day"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # Only unaudited columns differ: the row is stored again, but it does not count as changed.
 REWRITTEN = "rewritten"
@@ -17,9 +17,9 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
     """The rows by which ``incoming`` differs from the ``stored`` rows that it replaces.
 
     Each has the table's columns as they should be stored (as they were, if deleted), its
-    ``action`` and the struct ``before``. Columns that ``incoming`` omits keep their stored value,
-    among them the surrogate key and ``criado_em``; in new rows they take their default. Only
-    inserted and updated rows get the run's batch id and time.
+    ``action``, and the ``former_day`` by which it was laid out. Columns that ``incoming`` omits
+    keep their stored value, among them the surrogate key and ``criado_em``; in new rows they take
+    their default. Only inserted and updated rows get the run's batch id and time.
     """
     values = [name for name in table.columns if name not in table.grain]
     given = set(incoming.columns) - {stamp.name for stamp in STAMPS}
@@ -30,7 +30,7 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
         return rows.selectExpr(*table.grain, f"struct({', '.join(values)}) AS {name}")
 
     def differ(columns: list[str]):
-        same = " AND ".join(f"{BEFORE}.{name} <=> _new.{name}" for name in columns)
+        same = " AND ".join(f"_old.{name} <=> _new.{name}" for name in columns)
         return F.expr(f"NOT ({same or 'true'})")
 
     def merged(name: str) -> str:
@@ -40,19 +40,21 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
             takes_new = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
         else:
             takes_new = f"{ACTION} = '{INSERTED}'"
-        return f"IF({takes_new}, _new.{name}, {BEFORE}.{name}) AS {name}"
+        return f"IF({takes_new}, _new.{name}, _old.{name}) AS {name}"
 
     action = (
-        F.when(F.isnull(BEFORE), INSERTED)
+        F.when(F.isnull("_old"), INSERTED)
         .when(F.isnull("_new"), DELETED)
         .when(differ(audited), UPDATED)
         .when(differ(unaudited), REWRITTEN)
     )
+    former_day = f"_old.{table.period_of}" if table.period_of in values else "NULL"
     complete = conform(apply_defaults(incoming, table, run), table)
     return (
-        packed(stored, BEFORE)
+        packed(stored, "_old")
         .join(packed(complete, "_new"), list(table.grain), "full")
         .withColumn(ACTION, action)
         .where(F.isnotnull(ACTION))
-        .selectExpr(*table.grain, *map(merged, values), ACTION, BEFORE)
+        .withColumn(FORMER_DAY, F.expr(f"date({former_day})"))
+        .selectExpr(*table.grain, *map(merged, values), ACTION, FORMER_DAY)
     )

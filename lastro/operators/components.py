@@ -8,8 +8,8 @@ a join, so the neighbours of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch, materialize
 from lastro.operators.joins import lookup
-from lastro.sources.folders import Scratch, materialize
 
 
 def link_by_shared_value(holders: DataFrame) -> DataFrame:

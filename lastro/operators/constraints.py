@@ -99,7 +99,8 @@ def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> Data
     for rule, key in key_rules(table).items():
         filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
         parts = ", ".join(f"string({name})" for name in key)
-        value = {"number": key[0]} if key == (table.key,) else {"text": f"concat_ws('\\0', {parts})"}
+        joined = f"concat_ws(char(31), {parts})"
+        value = {"number": table.key} if key == (table.key,) else {"text": joined}
         claims.append(claim(f"IF({filled}, '{rule}', NULL)", 1, **value))
 
     permits = []

@@ -5,7 +5,6 @@ otherwise shuffles both sides and splits the partitions that turn out too large.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

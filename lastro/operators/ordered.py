@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.sources.folders import materialize
+from lastro.folders import materialize
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"

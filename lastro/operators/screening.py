@@ -7,12 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.functions.text import WHITE_SPACE
 from lastro.functions.values import value_of
 from lastro.model.raw import SIDE_LINEAGE, Feed, Meaning
 from lastro.operators.deliveries import latest
 from lastro.operators.shaping import evaluate_once
-from lastro.sources.folders import Scratch
 
 _DELIVERY = "_delivery"
 
@@ -65,7 +65,7 @@ class Screening:
         )
 
     def sort_out(self, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The latest accepted delivery of each id, and ``rejected``, from one pass over the rows."""
+        """The latest accepted delivery of each id, and ``rejected``, from a single pass."""
         key = self.feed.natural_id
         values = [name for name in self.rows.columns if name != _DELIVERY]
         judged = self._with_reasons().selectExpr(

@@ -154,7 +154,7 @@ def screen_transactions(
 
 
 def tidy_entries(entries: DataFrame) -> DataFrame:
-    """Standardize the free text of entries. No rule depends on it, so it can wait for the winners."""
+    """Standardize the free text of entries. No rule needs it, so it can wait for the winners."""
     tidied = {"forma_pagamento": fold("forma_pagamento"), "moeda_informada": fold("moeda")}
     if "descricao" in entries.columns:
         tidied["descricao_limpa"] = clean_description("descricao")

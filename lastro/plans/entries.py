@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.functions.text import fold
 from lastro.functions.values import value_of
 from lastro.model import raw, trusted
@@ -28,7 +29,6 @@ from lastro.plans.merging import Upstream, append_new, create, members, merge, s
 from lastro.plans.quarantine import quarantine, with_retries
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
-from lastro.sources.folders import Scratch
 from lastro.sources.warehouse import Draft, Warehouse
 
 # The column in which an entry names its member of each master.
@@ -60,7 +60,7 @@ def load_transactions(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
         for column, master in ENTRY_PARENTS.items()
         if (changes := awaited.changes(master)) is not None
     }
-    judged = with_retries(warehouse, feed, batch[feed], arrivals)
+    judged = with_retries(warehouse, feed, batch.spread(feed), arrivals)
     screening = entities.screen_transactions(
         judged, lambda rows, master: (_point(warehouse, rows, master), f"{master.key} IS NOT NULL")
     )
@@ -104,7 +104,7 @@ def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -
     if (changes := awaited.changes(refused)) is not None:
         arrived.append(ids_in(changes, raw.TRANSACTIONS))
     arrivals = {"id_transacao_raw": stack(arrived)} if arrived else {}
-    judged = with_retries(warehouse, side.feed, batch[side.feed], arrivals)
+    judged = with_retries(warehouse, side.feed, batch.spread(side.feed), arrivals)
 
     entries = parents = warehouse.read(trusted.TRANSACTIONS).select(TRANSACTION_ID, *_INHERITED)
     if warehouse.exists(side.table):

@@ -1,19 +1,18 @@
 """Inserting ready-made rows into a table, with the guarantees of a constrained database.
 
-This is the way in for rows that do not come from raw feeds, such as the tables of a relational
-warehouse that is being moved here.
+This is the way in for rows that no feed delivers, such as a currency list kept by hand.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import materialize
 from lastro.model.run import Run
 from lastro.model.table import Table
 from lastro.operators.constraints import ConstraintError, with_violations
 from lastro.operators.keys import fresh_key
 from lastro.operators.shaping import apply_defaults, no_rows, try_conform
 from lastro.plans.merging import merge
-from lastro.sources.folders import materialize
 from lastro.sources.warehouse import Warehouse
 
 

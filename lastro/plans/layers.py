@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.functions.money import or_zero
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Calendar, Run
@@ -19,7 +20,6 @@ from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds, loaded_between
-from lastro.sources.folders import Scratch
 from lastro.sources.versions import VersionLog
 from lastro.sources.warehouse import Warehouse
 

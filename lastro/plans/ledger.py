@@ -181,7 +181,7 @@ class RawLedger(Ledger):
             ids, found = self._accepted(master).select(master.natural_id), f"in_{master.name}"
             return mark_known(rows, master.natural_id, ids, found), found
 
-        return entities.screen_transactions(self.feeds[raw.TRANSACTIONS], find_member)
+        return entities.screen_transactions(self.feeds.spread(raw.TRANSACTIONS), find_member)
 
     def winning_deliveries(self) -> DataFrame:
         """The raw rows that trusted transactions are made of: each entry's latest accepted one."""
@@ -192,7 +192,7 @@ class RawLedger(Ledger):
     def screen_settlements(self, side: Side) -> Screening:
         """All deliveries of payments or receipts, judged."""
         inherited = facts.inherited_by_settlements(self.transactions())
-        return entities.screen_settlements(self.feeds[side.feed], side, inherited)
+        return entities.screen_settlements(self.feeds.spread(side.feed), side, inherited)
 
     def transactions(self, descriptions: bool = False) -> DataFrame:
         return self._transactions(descriptions)
@@ -223,5 +223,6 @@ class RawLedger(Ledger):
             return with_version(entries, history, member, "data", *columns)
         named = "funcionario_informado"
         history = history.withColumn(named, F.col(member))
-        rows = with_version(self.with_bookkeeping(entries), history, named, "data", member, *columns)
+        booked = self.with_bookkeeping(entries)
+        rows = with_version(booked, history, named, "data", member, *columns)
         return rows.withColumn(member, F.coalesce(member, F.lit(PLACEHOLDER_ID)))

@@ -22,11 +22,19 @@ from lastro.operators.joins import among
 from lastro.operators.screening import Screening, screen
 from lastro.operators.shaping import no_rows, stack
 from lastro.plans import entities
-from lastro.plans.merging import Upstream, append_new, members, merge, not_yet_in, stored_rows
+from lastro.plans.merging import (
+    Upstream,
+    append_new,
+    create,
+    members,
+    merge,
+    not_yet_in,
+    stored_rows,
+)
 from lastro.plans.quarantine import quarantine
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
-from lastro.sources.warehouse import Warehouse
+from lastro.sources.warehouse import Draft, Warehouse
 
 
 @dataclass(frozen=True)
@@ -101,8 +109,12 @@ def ids_in(deliveries: DataFrame, feed: Feed) -> DataFrame:
     return deliveries.select(value_of(feed.id_field).alias(feed.natural_id))
 
 
-def deliveries_of(warehouse: Warehouse, batch: Feeds, feed: Feed, ids: DataFrame | None):
+def deliveries_of(
+    warehouse: Warehouse, batch: Feeds, feed: Feed, ids: DataFrame | None
+) -> DataFrame:
     """Everything delivered so far, the batch included, for the given natural ids or for all."""
+    if not warehouse.exists(JOURNAL[feed]):
+        return batch[feed]
     journal = warehouse.read(JOURNAL[feed])
     if ids is None:
         return stack([journal, not_yet_in(warehouse, JOURNAL[feed], batch[feed], "ingestion_id")])
@@ -116,24 +128,26 @@ def _load(
     feeds = [master.feed, *master.side_feeds]
     delivered = [feed for feed in feeds if feed in batch]
     everyone = not warehouse.exists(master.table) or bool(upstream and not upstream.unchanged)
+    notes = upstream.notes if upstream else {}
     if not (everyone or delivered):
         return
-
-    notes = upstream.notes if upstream else {}
-    if not delivered and not warehouse.exists(JOURNAL[master.feed]):
-        nobody = merge(warehouse, master.table, no_rows(warehouse.spark, master.table), run)
-        return warehouse.publish(nobody.amend(notes=notes))
+    if not (delivered or warehouse.exists(master.table) or warehouse.exists(JOURNAL[master.feed])):
+        empty = create(warehouse, master.table, no_rows(warehouse.spark, master.table), run)
+        warehouse.publish(empty.amend(notes=notes))
+        return
 
     ids = None if everyone else stack(ids_in(batch[feed], feed) for feed in delivered)
     main, *sides = (deliveries_of(warehouse, batch, feed, ids) for feed in feeds)
     screening = master.screen(main)
 
-    def draft_history():
-        replacing = None if everyone else stored_rows(warehouse, master.table, ids)
+    def draft_history() -> Draft:
+        # Members that no feed has ever named were inserted by hand, and stay.
+        named = ids_in(main, master.feed) if everyone else ids
+        replacing = stored_rows(warehouse, master.table, named.distinct())
         rows = master.build(screening.accepted(), *sides)
         return merge(warehouse, master.table, rows, run, replacing).amend(notes=notes)
 
-    def draft_quarantine():
+    def draft_quarantine() -> Draft:
         if everyone:
             return merge(warehouse, QUARANTINE[master.feed], screening.rejected(), run)
         judged = batch[master.feed]

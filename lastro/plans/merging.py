@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lastro.model.run import Run
 from lastro.model.table import PLACEHOLDER_KEY, Table
-from lastro.operators.changes import ACTION, BEFORE, DELETED, INSERTED, REWRITTEN, find_changes
+from lastro.operators.changes import ACTION, DELETED, FORMER_DAY, INSERTED, REWRITTEN, find_changes
 from lastro.operators.constraints import enforce
 from lastro.operators.deliveries import latest
 from lastro.operators.joins import among, lookup
@@ -29,11 +29,14 @@ def members(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given keys. Periods without any are read for the key column only."""
-    if table.period_of is None:
-        return among(members(warehouse, table), keys)
-    periods = warehouse.layout.periods_in(among(warehouse.read(table), keys), table)
-    return among(warehouse.read(table, periods), keys)
+    """The stored rows with the given distinct keys. Other periods are read for the key alone."""
+    if not warehouse.exists(table):
+        return warehouse.read(table)
+    found = lookup(members(warehouse, table), keys, keys.columns, "left_semi")
+    if table.period_of is None or warehouse.layout.is_coarse:
+        return found
+    periods = warehouse.layout.periods_in(found, table)
+    return lookup(warehouse.read(table, periods), keys, keys.columns, "left_semi")
 
 
 def merge(
@@ -64,8 +67,7 @@ def merge(
     changes.write.parquet((warehouse.folder(table) / "changes" / name).uri)
 
     changes = _read_changes(warehouse, table, name)
-    can_move = table.period_of and table.period_of not in table.grain
-    periods = warehouse.layout.periods_in(changes, table, *([BEFORE] if can_move else []))
+    periods = warehouse.layout.periods_in(changes, table, FORMER_DAY)
     if not periods:
         return warehouse.unchanged(table)
     changed = conform(changes.where(F.col(ACTION) != DELETED), table)
@@ -102,7 +104,11 @@ def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) ->
     """The rows whose key the table does not hold."""
     if not warehouse.exists(table):
         return rows
-    held = among(warehouse.read(table).select(key), rows.select(key)).distinct()
+    periods = None
+    if table.period_of and key == "ingestion_id":
+        # Copies of a delivery are equal in every column, so they lie in the same period.
+        periods = warehouse.layout.periods_in(rows, table)
+    held = among(warehouse.read(table, periods).select(key), rows.select(key)).distinct()
     return lookup(rows, held, key, "left_anti")
 
 
@@ -123,14 +129,13 @@ def changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame
         _read_changes(warehouse, table, later.changes)
         .where(F.col(ACTION) != REWRITTEN)
         .withColumn("_version", F.lit(later.number))
-        .drop(BEFORE)
         for later in (warehouse.version(table, number) for number in range(version + 1, now + 1))
         if later.changes
     ]
     if not sets:
         return None
     rows = sets[0] if len(sets) == 1 else latest(stack(sets), table.grain, order=["_version"])
-    return rows.drop("_version")
+    return rows.drop("_version", FORMER_DAY)
 
 
 class Upstream:
@@ -164,8 +169,7 @@ class Upstream:
 
 
 def _read_changes(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
-    values = ", ".join(f"{f.name}: {f.type}" for f in table.fields if f.name not in table.grain)
-    reader = warehouse.spark.read.schema(f"{table.ddl}, {ACTION} string, {BEFORE} struct<{values}>")
+    reader = warehouse.spark.read.schema(f"{table.ddl}, {ACTION} string, {FORMER_DAY} date")
     return reader.parquet((warehouse.folder(table) / "changes" / name).uri)
 
 

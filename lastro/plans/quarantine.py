@@ -11,15 +11,17 @@ from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.joins import among, among_any
 from lastro.operators.shaping import stack
-from lastro.plans.merging import Upstream, merge
+from lastro.plans.merging import Upstream, create, merge
 from lastro.sources.warehouse import Draft, Warehouse
 
 
 def quarantine(
     warehouse: Warehouse, feed: Feed, judged: DataFrame, rejected: DataFrame, run: Run
 ) -> Draft:
-    """Draft a feed's quarantine so that of the ``judged`` deliveries just the rejected are in it."""
+    """Draft a feed's quarantine so that it holds just the rejected of the ``judged`` deliveries."""
     table = QUARANTINE[feed]
+    if not warehouse.exists(table):
+        return create(warehouse, table, rejected, run)
     replacing = among(warehouse.read(table), judged.select("ingestion_id"))
     return merge(warehouse, table, rejected, run, replacing)
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.functions.dates import date_key
 from lastro.model import refined, trusted
 from lastro.model.run import Calendar, Run
@@ -26,7 +27,6 @@ from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import as_movements
 from lastro.plans.merging import Upstream, members, merge, stored_rows
 from lastro.session import concurrently
-from lastro.sources.folders import Scratch
 from lastro.sources.warehouse import Draft, Warehouse
 
 _STAMP_COLUMNS = [stamp.name for stamp in STAMPS]

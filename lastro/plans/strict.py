@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import materialize
 from lastro.functions.lineage import load_day
 from lastro.model import raw
 from lastro.model.run import Run
@@ -14,7 +15,6 @@ from lastro.operators.screening import Screening
 from lastro.operators.shaping import apply_defaults
 from lastro.plans.merging import append_new, merge
 from lastro.session import concurrently
-from lastro.sources.folders import materialize
 from lastro.sources.warehouse import Warehouse
 
 BATCH = ("source_system", "load_day")

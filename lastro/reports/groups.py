@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import materialize
 from lastro.functions.money import or_zero, total
 from lastro.functions.parties import identifies_someone
 from lastro.model import domains, trusted
@@ -12,7 +13,6 @@ from lastro.operators.components import connected_components, link_by_shared_val
 from lastro.operators.joins import lookup
 from lastro.plans.ledger import Ledger
 from lastro.reports.open_items import reconcile
-from lastro.sources.folders import materialize
 
 PARTNER = trusted.PARTNERS.natural_id
 

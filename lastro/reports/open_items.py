@@ -30,7 +30,7 @@ def age_band(age_in_days: Column, labels: Sequence[str]) -> Column:
 
 
 def settlement_lines(ledger: Ledger, sides: Sequence[Side] = SIDES) -> DataFrame:
-    """The receipts of revenue and the payments of expenses. Refunds on the other side are ignored."""
+    """Receipts of revenue and payments of expenses. Refunds on the other side are ignored."""
     return stack(
         ledger.settlement_facts(side)
         .where(f"tipo_transacao = '{side.settles}'")
@@ -120,9 +120,9 @@ def reconcile(ledger: Ledger) -> DataFrame:
 def reconcile_settlements(ledger: Ledger) -> DataFrame:
     """The reconciliation as a report, as of the calendar's end."""
     return reconcile(ledger).select(
-        *(TRANSACTION_ID, "id_parceiro_natural", "tipo_transacao", "codigo_iso"),
-        *("status_pagamento", "valor_liquido", "n_settlements", "settled", "outstanding"),
-        *("last_settlement", "situation", "status_conflict"),
+        TRANSACTION_ID, "id_parceiro_natural", "tipo_transacao", "codigo_iso",
+        "status_pagamento", "valor_liquido", "n_settlements", "settled", "outstanding",
+        "last_settlement", "situation", "status_conflict",
     )
 
 
@@ -169,7 +169,7 @@ def vintage_collections(ledger: Ledger) -> DataFrame:
         .join(received, [*cohort, "months_after"], "left")
         .select(
             month_start(F.col("cohort")).alias("cohort_month"),
-            *("codigo_iso", "months_after", "n_receivables", "billed"),
+            "codigo_iso", "months_after", "n_receivables", "billed",
             collected.alias("collected"),
             (collected.cast("double") / F.col("billed").cast("double")).alias("collected_share"),
         )

@@ -34,8 +34,8 @@ def partners_as_of(ledger: Ledger, day: date) -> DataFrame:
         return F.max_by(column, history.START).over(everything)
 
     beside_current = partners.select(
-        *(PARTNER, history.START, history.END),
-        *("nome_fornecedor", "tipo_fornecedor", "estado", "rating_credito"),
+        PARTNER, history.START, history.END,
+        "nome_fornecedor", "tipo_fornecedor", "estado", "rating_credito",
         currently(history.START).alias("inicio_current"),
         currently("nome_fornecedor").alias("nome_current"),
         currently("rating_credito").alias("rating_current"),
@@ -44,14 +44,14 @@ def partners_as_of(ledger: Ledger, day: date) -> DataFrame:
 
 
 def member_history(ledger: Ledger, partner_ids: DataFrame | None = None) -> DataFrame:
-    """Every version of some partners with what changed in it; by default those with pending entries."""
+    """Every version of some partners, by default those with pending entries, and what changed."""
     if partner_ids is None:
         pending = ledger.transactions().where(F.col("status_pagamento") == domains.PENDING)
         partner_ids = pending.select(PARTNER)
     versions = history.describe_changes(ledger.master(trusted.PARTNERS), PARTNER, PARTNER_STATE)
     return among(versions, partner_ids).select(
-        *(PARTNER, "version_number", history.START, history.END, "is_current"),
-        *("nome_fornecedor", "rating_credito", "changed"),
+        PARTNER, "version_number", history.START, history.END, "is_current",
+        "nome_fornecedor", "rating_credito", "changed",
     )
 
 
@@ -115,7 +115,7 @@ def top_partners(ledger: Ledger, places: int = 10) -> DataFrame:
     name = F.col("nome_fornecedor").alias("nome_parceiro")
     named = history.with_current_version(leaders, ledger.master(trusted.PARTNERS), PARTNER, name)
     return named.select(
-        *(*group, "position", PARTNER, "nome_parceiro", "n_transactions", "valor_liquido"),
+        *group, "position", PARTNER, "nome_parceiro", "n_transactions", "valor_liquido",
         F.try_divide(F.col("valor_liquido").cast("double"), "whole").alias("share"),
     )
 

@@ -1,5 +1,7 @@
 """Revenue, expense and result along the dimensions of the star. Currencies are never mixed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,18 @@ from lastro.functions.dates import calendar_attributes, semester
 from lastro.functions.money import convert, or_zero, rate_to_base, total
 from lastro.model import domains, trusted
 from lastro.model.sides import RECEIPTS, SIDES
-from lastro.model.table import PLACEHOLDER_ID
+from lastro.model.table import PLACEHOLDER_ID, Table
 from lastro.operators.shaping import row_per, stack
 from lastro.plans.facts import calendar_days
 from lastro.plans.ledger import Ledger
 
+CUBE = {
+    "codigo_area": trusted.AREAS,
+    "setor_atuacao": trusted.PARTNERS,
+    "tipo_categoria": trusted.CATEGORIES,
+    "tipo_contrato": trusted.EMPLOYEES,
+}
+
 
 def revenue_and_expense() -> list[Column]:
     """The aggregates ``receita`` and ``despesa``: net amounts by entry type."""
@@ -34,13 +43,13 @@ def star_transactions(ledger: Ledger) -> DataFrame:
     rows = ledger.describe(rows, trusted.CURRENCIES, "nome_moeda")
     return rows.withColumns(calendar_attributes(F.col("data"), ledger.calendar)).select(
         "id_transacao_natural",
-        *("data", "ano", "trimestre", "nome_mes", "nome_dia_semana", "eh_feriado"),
-        *("nome_area", "gestor_responsavel"),
-        *("nome_parceiro", "estado", "rating_credito"),
-        *("nome_categoria", "codigo_contabil"),
-        *("nome_funcionario", "cargo"),
-        *("codigo_iso", "nome_moeda"),
-        *("tipo_transacao", "status_pagamento", "valor_bruto", "valor_liquido"),
+        "data", "ano", "trimestre", "nome_mes", "nome_dia_semana", "eh_feriado",
+        "nome_area", "gestor_responsavel",
+        "nome_parceiro", "estado", "rating_credito",
+        "nome_categoria", "codigo_contabil",
+        "nome_funcionario", "cargo",
+        "codigo_iso", "nome_moeda",
+        "tipo_transacao", "status_pagamento", "valor_bruto", "valor_liquido",
     )
 
 
@@ -103,22 +112,16 @@ def result_by_account(ledger: Ledger) -> DataFrame:
     )
 
 
-def result_by_dimensions(ledger: Ledger) -> DataFrame:
-    """Totals for every combination of area, partner sector, account type and employment type.
+def result_by_dimensions(ledger: Ledger, attributes: Mapping[str, Table] = CUBE) -> DataFrame:
+    """Totals for every combination of some attributes, each given with its master.
 
     ``rolled_up`` has a bit for each attribute that a row totals over, which tells such a null
     from an attribute that is null itself.
     """
-    attributes = {
-        "codigo_area": trusted.AREAS,
-        "setor_atuacao": trusted.PARTNERS,
-        "tipo_categoria": trusted.CATEGORIES,
-        "tipo_contrato": trusted.EMPLOYEES,
-    }
     rows = ledger.with_bookkeeping(ledger.live_entries())
-    for attribute, master in attributes.items():
-        rows = ledger.describe(rows, master, attribute)
-    # The cube copies its input sixteen times, so it gets one row per partner and combination.
+    for master in dict.fromkeys(attributes.values()):
+        rows = ledger.describe(rows, master, *(a for a in attributes if attributes[a] is master))
+    # The cube copies its input for every subset, so it gets one row per partner and combination.
     per_partner = rows.groupBy("codigo_iso", *attributes, "id_parceiro_natural").agg(
         F.count("*").alias("n_transactions"), *revenue_and_expense()
     )
@@ -135,8 +138,8 @@ def result_by_dimensions(ledger: Ledger) -> DataFrame:
             total("despesa").alias("despesa"),
         )
         .select(
-            *("codigo_iso", "rolled_up", *attributes),
-            *("n_transactions", "n_partners", "receita", "despesa"),
+            "codigo_iso", "rolled_up", *attributes,
+            "n_transactions", "n_partners", "receita", "despesa",
         )
     )
 

@@ -31,6 +31,11 @@ class Layout:
     def for_input(cls, n_bytes: int) -> "Layout":
         return cls(months=1 if n_bytes >= MONTHLY_FROM_BYTES else 12)
 
+    @property
+    def is_coarse(self) -> bool:
+        """Years are too few for a shuffle or a scan that sorts them out to pay."""
+        return self.months == 12
+
     def period_of(self, moment: date) -> int:
         if isinstance(moment, datetime):
             moment = moment.astimezone(UTC)
@@ -41,11 +46,11 @@ class Layout:
         first = self.period_of(start) if start else FIRST_PERIOD
         return range(first, (self.period_of(end) if end else LAST_PERIOD) + 1)
 
-    def period_column(self, table: Table, struct: str | None = None) -> Column:
-        """The period of each row of a table, or of the row in a struct column; null without one."""
+    def period_column(self, table: Table, day: str | None = None) -> Column:
+        """The period of each row of a table, or the one that it would have on another day."""
         if table.period_of is None:
             return F.lit(WHOLE_TABLE)
-        day = f"{struct}.{table.period_of}" if struct else table.period_of
+        day = day or table.period_of
         period = f"year({day}) * 100 + month({day}) - (month({day}) - 1) % {self.months}"
         clamped = f"least(greatest({period}, {FIRST_PERIOD}), {LAST_PERIOD})"
         return F.expr(f"IF({day} IS NULL, NULL, {clamped})")
@@ -53,12 +58,11 @@ class Layout:
     def cluster(self, rows: DataFrame, period: str) -> DataFrame:
         """Group rows by period, so that each task does not write a small file into every one.
 
-        Rebalancing gives a large period many tasks and lets small ones share a task. Years are
-        too few to be worth that shuffle.
+        Rebalancing gives a large period many tasks and lets small ones share a task.
         """
-        return rows if self.months == 12 else rows.hint("rebalance", period)
+        return rows if self.is_coarse else rows.hint("rebalance", period)
 
-    def periods_in(self, rows: DataFrame, table: Table, *structs: str) -> set[int]:
-        """The periods of the rows and of those in their struct columns: some 600 at most."""
-        periods = (self.period_column(table, struct) for struct in (None, *structs))
+    def periods_in(self, rows: DataFrame, table: Table, *other_days: str) -> set[int]:
+        """The periods of the rows, and of further date columns in them: some 600 at most."""
+        periods = (self.period_column(table, day) for day in (table.period_of, *other_days))
         return set().union(*rows.agg(*map(F.collect_set, periods)).collect()[0])

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from lastro.sources.folders import Location
+from lastro.folders import Location
 
 
 class VersionLog:

@@ -13,10 +13,10 @@ from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.folders import Location
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows, stack
 from lastro.session import configure
-from lastro.sources.folders import Location
 from lastro.sources.layout import Layout
 from lastro.sources.versions import VersionLog
 
@@ -83,7 +83,7 @@ class Warehouse:
     def read(
         self, table: Table, periods: Collection[int] | None = None, version: Version | None = None
     ) -> DataFrame:
-        """The table as it is now; later loads do not alter the result. Other periods stay unread."""
+        """The table, or some of its periods, as it is now. Later loads do not alter the result."""
         parts = (version or self.version(table)).parts
         return self._scan(table, tuple(p for p in parts if periods is None or p[1] in periods))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lastro.folders import Scratch
 from lastro.functions.lineage import load_day
 from lastro.functions.values import value_of
 from lastro.model import raw
@@ -14,7 +15,6 @@ from lastro.model.table import Table, required
 from lastro.operators.shaping import stack
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
-from lastro.sources.folders import Scratch
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.watching import Watch, start_on_feeds
 
@@ -79,7 +79,7 @@ def _deliveries(rows: DataFrame) -> DataFrame:
     values = [value_of(field) for field in feed.payload if field.meaning in (raw.DATE, raw.AMOUNT)]
     age = F.datediff(load_day(), value_of(feed["data_transacao"]))
     return rows.groupBy(
-        *("ingestion_id", "ingestion_ts", "source_system"),
+        "ingestion_id", "ingestion_ts", "source_system",
         F.greatest(*map(F.isnull, values)).alias("unreadable"),
         (age > BACKDATED_AFTER_DAYS).alias("backdated"),
     ).agg(F.count("*").alias("n_rows"))

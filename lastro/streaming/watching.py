@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lastro.folders import Location, Scratch
 from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.operators.shaping import stack
 from lastro.sources.feeds import Feeds
-from lastro.sources.folders import Location, Scratch
 from lastro.sources.warehouse import Warehouse
 
 

@@ -33,8 +33,8 @@ VALID_PAYLOADS = {
     raw.EMPLOYEES: (1, "Rui", "000.111.222-33", "Analista", "FIN", "2020-01-02", "10,00", "CLT"),
     raw.CURRENCIES: ("BRL", "Real", "R$", "Brasil"),
     raw.TRANSACTIONS: (
-        *("1", "2024-03-04", "2024-03-01", "1", "1", "RECEITA", "110,00", "100,00", "BRL"),
-        *("Venda", "1", "Pix", "Pendente"),
+        "1", "2024-03-04", "2024-03-01", "1", "1", "RECEITA", "110,00", "100,00", "BRL",
+        "Venda", "1", "Pix", "Pendente",
     ),
     raw.PAYMENTS: (1, 1, "2024-03-04", "100,00", "Pix", None),
     raw.RECEIPTS: (1, 1, "2024-03-04", "100,00", "Pix", None),
@@ -72,7 +72,8 @@ def arrow_table(feed: raw.Feed, deliveries: Iterable[Delivery]) -> pa.Table:
 
 def feeds_of(spark: SparkSession, *deliveries: Delivery) -> Feeds:
     delivered = {feed for feed, _ in deliveries}
-    return Feeds.of(spark, {f: spark.createDataFrame(arrow_table(f, deliveries)) for f in delivered})
+    frames = {feed: spark.createDataFrame(arrow_table(feed, deliveries)) for feed in delivered}
+    return Feeds.of(spark, frames)
 
 
 def write_folder(folder: Path, deliveries: list[Delivery]) -> str:

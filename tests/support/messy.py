@@ -14,20 +14,20 @@ from tests.support.deliveries import Delivery, delivery
 NBSP = "\N{NO-BREAK SPACE}"
 BLANKS = (None, "", " ", f"\t{NBSP}")
 ODD_DATES = (
-    *("31/02/2024", "12/25/2024", "5/3/24", "2025", "2024-01-01 10:00", "0000-01-01"),
-    *("2022-12-31", "01/01/2026", "0224-05-06", "31/12/9999", "2024-02-29\n", "2023-02-29"),
+    "31/02/2024", "12/25/2024", "5/3/24", "2025", "2024-01-01 10:00", "0000-01-01",
+    "2022-12-31", "01/01/2026", "0224-05-06", "31/12/9999", "2024-02-29\n", "2023-02-29",
 )
 ODD_AMOUNTS = (
-    *("12.34", "(250,00)", "abc", "1.23,4", "R$  5", "10000000000000000", "0", "-0,004"),
-    *("-2,345", "R$1.234", "-R$ 7,005", "١٢٣", "9999999999999999,995"),
+    "12.34", "(250,00)", "abc", "1.23,4", "R$  5", "10000000000000000", "0", "-0,004",
+    "-2,345", "R$1.234", "-R$ 7,005", "١٢٣", "9999999999999999,995",
 )
 CONTACTS = (
-    *("a@x.example", " A@X.example ;nota", "b@x.example; (20) 5550-0100", "20 5550 0100"),
-    *("+55 20 95550-0101;c@x.example", "a b@x.example", "@x;d@@x", "123; 12345678901234"),
+    "a@x.example", " A@X.example ;nota", "b@x.example; (20) 5550-0100", "20 5550 0100",
+    "+55 20 95550-0101;c@x.example", "a b@x.example", "@x;d@@x", "123; 12345678901234",
 )
 ADDRESSES = (
-    *("Rua Um, 10, Vila Zor - pe, Brasil", "Rua Dois, Alto-Sul - RJ", "Vila Zor - PE"),
-    *("Rua Três, A - B - SP , ", "Rua, X - MG, Y - BA", "Rua,  - PE", "Rua, Z - PE, Brasil, Terra"),
+    "Rua Um, 10, Vila Zor - pe, Brasil", "Rua Dois, Alto-Sul - RJ", "Vila Zor - PE",
+    "Rua Três, A - B - SP , ", "Rua, X - MG, Y - BA", "Rua,  - PE", "Rua, Z - PE, Brasil, Terra",
 )
 DEPARTMENTS = ("FIN", " fin", "Finanças", "FINANCAS", "Vendas", "VEN", "Pós  Venda", "TI", "Nada")
 DESCRIPTIONS = ('Nota "1", lote; 2\\3', "a\x00b\x1f\x85c", f" dupla  {NBSP} folga ", "🙂 ação", "#x")
@@ -76,7 +76,8 @@ def messy_deliveries(seed: int) -> list[Delivery]:
         send(raw.AREAS, area, code, name, choice(("Ana", "Bia", None)), None)
     for _ in range(14):
         code = choice(("4.1.01", "4.10.120", "2.3.150", "2.3", "x.1.1"))
-        send(raw.CATEGORIES, between(0, 3), "Conta", choice(("RECEITA", "Despesa", "DESPESA")), code)
+        kind = choice(("RECEITA", "Despesa", "DESPESA"))
+        send(raw.CATEGORIES, between(0, 3), "Conta", kind, code)
     for _ in range(90):
         kind = choice(("CLIENTE",) * 6 + ("FORNECEDOR", "AMBOS"))
         document = choice((f"{between(1, 300):011d}", "000.000.000-00", "isento", "12.345"))
@@ -109,7 +110,8 @@ def messy_deliveries(seed: int) -> list[Delivery]:
         for _ in range(600):
             entry = choice((7, between(0, 410), between(0, 410)))
             own_id = choice((0, 3_000_000_000)) + between(0, 200)
-            send(feed, own_id, entry, day(), amount(), choice(("Pix", "Débito")), choice(("C", None)))
+            details = (choice(("Pix", "Débito")), choice(("C", None)))
+            send(feed, own_id, entry, day(), amount(), *details)
 
     random_source.shuffle(deliveries)
     return deliveries

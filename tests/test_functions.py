@@ -84,7 +84,8 @@ def test_amounts_are_rounded_half_away_from_zero(check):
 
 
 def test_overflow_is_told_from_a_wrong_form(check):
-    check(money.overflows, {"9999999999999999,995": True, "9" * 50: True, "12.34": False, "1": False})
+    cases = {"9999999999999999,995": True, "9" * 50: True, "12.34": False, "1": False}
+    check(money.overflows, cases)
 
 
 def test_the_money_style_is_a_parameter(check):

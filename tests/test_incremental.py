@@ -41,8 +41,8 @@ STATEMENT_OF = {
     RULE_COUNTS: "rejection_counts",
 }
 EVERY_TABLE = (
-    *(*trusted.TABLES, *refined.TABLES, RULE_COUNTS),
-    *(*QUARANTINE.values(), *FACT_QUARANTINE.values(), *JOURNAL.values()),
+    *trusted.TABLES, *refined.TABLES, RULE_COUNTS,
+    *QUARANTINE.values(), *FACT_QUARANTINE.values(), *JOURNAL.values(),
 )
 RENAMED_REPORTS = {
     "settlement_days": "settlement_day_quantiles",

@@ -29,9 +29,9 @@ def test_latest_goes_by_time_then_sequence_then_id(spark):
 
     feeds = feeds_of(
         spark,
-        *(sent(1, "wins", "2024-01-02", 1, "a"), sent(1, "loses", "2024-01-01", 9, "b")),
-        *(sent(2, "wins", "2024-01-01", -5, "c"), sent(2, "loses", "2024-01-01", None, "d")),
-        *(sent(3, "wins", "2024-01-01", None, "f"), sent(3, "zloses", "2024-01-01", None, "F")),
+        sent(1, "wins", "2024-01-02", 1, "a"), sent(1, "loses", "2024-01-01", 9, "b"),
+        sent(2, "wins", "2024-01-01", -5, "c"), sent(2, "loses", "2024-01-01", None, "d"),
+        sent(3, "wins", "2024-01-01", None, "f"), sent(3, "zloses", "2024-01-01", None, "F"),
     )
     assert values(latest(feeds[raw.AREAS], ["id_area_raw"]), "nome_area") == ["wins"] * 3
 
@@ -125,7 +125,7 @@ def test_balances_fill_quiet_days_and_stop_at_the_end(flows):
 
 
 def test_opening_balances_seed_series_with_and_without_movements(spark, flows):
-    seeds = [(date(2024, 3, 3), "1", "BRL", Decimal(1000)), (date(2024, 3, 4), "2", "USD", Decimal(7))]
+    seeds = [(date(2024, 3, 3), "1", "BRL", 1000), (date(2024, 3, 4), "2", "USD", 7)]
     openings = frame(spark, f"{SERIES}, saldo_inicial decimal(18,2)", seeds)
     balances = running_balances(flows, date(2024, 3, 4), openings)
     assert values(balances, "id_area_natural", "data", *AMOUNTS) == [

@@ -68,5 +68,6 @@ def test_a_report_parses_the_ledger_once_and_skips_its_descriptions(
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     report = month_end_aging(RawLedger.from_folder(spark, sample_folder))
     report.collect()
-    [scan] = [line for line in plan_of(report, capsys).splitlines() if "financeiras.parquet" in line]
+    plan = plan_of(report, capsys).splitlines()
+    [scan] = [line for line in plan if "financeiras.parquet" in line]
     assert "descricao" not in scan

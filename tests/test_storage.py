@@ -3,12 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from lastro.folders import Scratch
 from lastro.model.run import Run, utc
 from lastro.model.table import STAMPS, Field, Table, required
 from lastro.plans.merging import append_new, changes_since, merge, stored_rows
 from lastro.session import concurrently
 from lastro.sources.catalog import SqlCatalog
-from lastro.sources.folders import Scratch
 from lastro.sources.layout import Layout
 from lastro.sources.versions import Publication
 from lastro.sources.warehouse import Warehouse

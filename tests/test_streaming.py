@@ -88,9 +88,9 @@ def test_receipts_wait_for_their_entry_and_follow_its_redeliveries(warehouse, st
     def entry(own_id: str, at: str, partner: str | None):
         return delivery(raw.TRANSACTIONS, own_id, at, id_fornecedor_raw=partner)
 
-    copied = receipt(1, 7)
+    copied, *others = receipt(1, 7), receipt(2, 8), receipt(3, 9), receipt(4, None)
     arrivals = [
-        arrival(copied, receipt(2, 8), receipt(3, 9), receipt(4, None), entry("8", "2024-03-01", "5")),
+        arrival(copied, *others, entry("8", "2024-03-01", "5")),
         arrival(entry(" 007 ", "2024-03-01", "1"), entry("7", "2024-04-01", None), copied),
         arrival(entry("8", "2024-01-01", "6"), receipt(5, 7)),
     ]
