@@ -39,10 +39,10 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def row_group_sizes(self) -> list[int] | None:
-        """The rows in each row group of a Parquet file; None for a folder."""
+    def row_group_sizes(self) -> list[int]:
+        """The rows in each row group of a Parquet file; nothing for a folder."""
         if not self._file_system.getFileStatus(self._path).isFile():
-            return None
+            return []
         parquet = self.spark._jvm.org.apache.parquet.hadoop
         file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
         with closing(parquet.ParquetFileReader.open(file)) as reader:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.text import ColumnOrName, trim
+from lastro.functions.text import ColumnOrName, matches, trim
 from lastro.model import domains
 from lastro.model.run import Calendar
 
-ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+ISO = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DAY_FIRST = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -19,7 +19,7 @@ def parse_date(text: ColumnOrName) -> Column:
     reordered = F.concat_ws(
         "-", F.substring(trimmed, 7, 4), F.substring(trimmed, 4, 2), F.substring(trimmed, 1, 2)
     )
-    iso = F.when(trimmed.rlike(ISO), trimmed).when(trimmed.rlike(DAY_FIRST), reordered)
+    iso = F.when(matches(text, ISO), trimmed).when(matches(text, DAY_FIRST), reordered)
     return iso.try_cast("date")
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastro.functions.text import ColumnOrName, trim
+from lastro.functions.text import WHITE_SPACE, ColumnOrName, matches
 from lastro.model.domains import BASE_CURRENCY
 from lastro.model.table import MONEY, MONEY_TOTAL, RATE
 
@@ -20,7 +20,7 @@ class MoneyStyle:
     @property
     def pattern(self) -> str:
         whole = rf"[0-9]+|[0-9]{{1,3}}(?:[{self.thousands_mark}][0-9]{{3}})++"
-        return rf"\A-?(?:R\$ ?)?(?:{whole})(?:[{self.decimal_mark}][0-9]+)?\z"
+        return rf"-?(?:R\$ ?)?(?:{whole})(?:[{self.decimal_mark}][0-9]+)?"
 
 
 BRAZILIAN = MoneyStyle(decimal_mark=",", thousands_mark=".")
@@ -29,12 +29,13 @@ ENGLISH = MoneyStyle(decimal_mark=".", thousands_mark=",")
 
 def looks_like_amount(text: ColumnOrName, style: MoneyStyle = BRAZILIAN) -> Column:
     """Whether the text has the form of an amount, however large."""
-    return trim(text).rlike(style.pattern)
+    return matches(text, style.pattern)
 
 
 def parse_amount(text: ColumnOrName, style: MoneyStyle = BRAZILIAN) -> Column:
     """Text like ``-R$ 1.234,56`` in cents, half away from zero; null if unreadable or too large."""
-    plain = F.translate(trim(text), f"{style.decimal_mark}{style.thousands_mark}R$ ", ".")
+    dropped = f"{style.thousands_mark}R${WHITE_SPACE}"
+    plain = F.translate(text, style.decimal_mark + dropped, ".")
     return F.when(looks_like_amount(text, style), plain).try_cast(MONEY)
 
 

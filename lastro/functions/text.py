@@ -16,6 +16,11 @@ UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCN"
 COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the text, apart from white space at its ends, is wholly the regular expression."""
+    return F.rlike(text, F.lit(rf"\A[{WHITE_SPACE}]*+(?:{pattern})[{WHITE_SPACE}]*+\z"))
+
+
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
@@ -40,11 +45,11 @@ def _plain_capitals(text: Column) -> Column:
     return F.translate(F.upper(text), ACCENTED + COMBINING_ACCENTS, UNACCENTED)
 
 
-def natural_id(text: ColumnOrName) -> Column:
+def natural_id(text: Column) -> Column:
     """An id that compares equal to its integer form: ``" 007 "`` becomes ``"7"``."""
-    trimmed = trim(text)
-    unpadded = F.regexp_replace(trimmed, r"\A0+(?=[0-9]++\z)", "")
-    return null_if_empty(F.when(trimmed.startswith("0"), unpadded).otherwise(trimmed))
+    starts_with_nonzero_digit = (text >= "1") & (text < ":")
+    unpadded = F.regexp_replace(trim(text), r"\A0+(?=[0-9]++\z)", "")
+    return null_if_empty(F.when(starts_with_nonzero_digit, trim(text)).otherwise(unpadded))
 
 
 def digits(text: ColumnOrName) -> Column:

@@ -14,7 +14,6 @@ from lastro.functions.dates import month_end, month_number, month_start
 from lastro.functions.money import or_zero, total
 from lastro.model import domains
 from lastro.model.sides import RECEIPTS, SIDES, Side
-from lastro.model.table import MONEY_TOTAL
 from lastro.operators.shaping import stack
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import Ledger
@@ -40,42 +39,44 @@ def settlement_lines(ledger: Ledger, sides: Sequence[Side] = SIDES) -> DataFrame
 
 
 def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> DataFrame:
-    """Each entry at every month end from its own until it is settled for good, up to ``last``.
+    """Each entry in every month up to ``last`` that it ends open, or in which it has settlements.
 
     Adds ``month`` (a month number), ``outstanding`` at its end, and the number and summed term in
     days of the settlements in that month. Advances count in the entry's own month.
     """
-    month = month_number(F.greatest("data", "data_transacao")).alias("month")
-    monthly = settlements.groupBy(TRANSACTION_ID, month).agg(
-        total("valor").alias("amount"),
-        F.count("*").alias("n_settlements"),
-        F.sum(F.datediff("data", "data_transacao")).alias("term_days"),
+    step = month_number(F.greatest("data", "data_transacao")).alias("step")
+    in_order = Window.partitionBy(TRANSACTION_ID).orderBy("step")
+    steps = (
+        settlements.where(F.col("data") <= last)
+        .groupBy(TRANSACTION_ID, step)
+        .agg(
+            total("valor").alias("amount"),
+            F.count("*").alias("n_settlements"),
+            F.sum(F.datediff("data", "data_transacao")).alias("term_days"),
+        )
+        .withColumns(
+            {
+                "settled": or_zero(F.sum("amount").over(in_order)),
+                "previous_step": F.lag("step").over(in_order),
+                "next_step": F.lead("step").over(in_order),
+            }
+        )
     )
-    # The list has one item per month of the calendar at most.
-    per_entry = monthly.groupBy(TRANSACTION_ID).agg(
-        F.collect_list(F.struct("month", "amount", "n_settlements", "term_days")).alias("_months"),
-        F.sum("amount").alias("_settled"),
-        F.max("month").alias("_last_month"),
+    # A step stands for the months until the next one; the first also for those before it.
+    start = F.when(F.isnull("previous_step"), month_number("data")).otherwise(F.col("step"))
+    end = F.coalesce(
+        F.expr("IF(settled >= valor_liquido, step, next_step - 1)"), month_number(F.lit(last))
     )
-
-    def less_settled_so_far(owed: Column, item: Column) -> Column:
-        return F.when(item.month <= F.col("month"), or_zero(owed - item.amount)).otherwise(owed)
-
-    first = month_number("data")
-    closed_in = F.when(F.col("_settled") >= F.col("valor_liquido"), F.col("_last_month"))
-    final = F.least(closed_in, month_number(F.lit(last)))
-    net = F.col("valor_liquido").cast(MONEY_TOTAL)
-    this_month = F.get(F.filter("_months", lambda item: item.month == F.col("month")), 0)
     return (
         entries.where(F.col("data") <= last)
-        .join(per_entry, TRANSACTION_ID, "left")
-        .withColumn("month", F.explode(F.sequence(first, final)))
-        .select(
+        .join(steps, TRANSACTION_ID, "left")
+        .withColumn("month", F.explode(F.sequence(start, end)))
+        .selectExpr(
             *entries.columns,
             "month",
-            F.coalesce(F.aggregate("_months", net, less_settled_so_far), net).alias("outstanding"),
-            this_month.n_settlements.alias("n_settlements"),
-            this_month.term_days.alias("term_days"),
+            "valor_liquido - IF(month >= step, settled, 0) AS outstanding",
+            "IF(month = step, n_settlements, NULL) AS n_settlements",
+            "IF(month = step, term_days, NULL) AS term_days",
         )
     )
 

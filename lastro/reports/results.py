@@ -15,6 +15,8 @@ from lastro.operators.shaping import row_per, stack
 from lastro.plans.facts import calendar_days
 from lastro.plans.ledger import Ledger
 
+PARTNER = trusted.PARTNERS.natural_id
+
 CUBE = {
     "codigo_area": trusted.AREAS,
     "setor_atuacao": trusted.PARTNERS,
@@ -121,26 +123,26 @@ def result_by_dimensions(ledger: Ledger, attributes: Mapping[str, Table] = CUBE)
     rows = ledger.with_bookkeeping(ledger.live_entries())
     for master in dict.fromkeys(attributes.values()):
         rows = ledger.describe(rows, master, *(a for a in attributes if attributes[a] is master))
-    # The cube copies its input for every subset, so it gets one row per partner and combination.
-    per_partner = rows.groupBy("codigo_iso", *attributes, "id_parceiro_natural").agg(
+    per_partner = rows.groupBy("codigo_iso", *attributes, PARTNER).agg(
         F.count("*").alias("n_transactions"), *revenue_and_expense()
     )
-    subsets = [["codigo_iso"]]
-    for attribute in attributes:
-        subsets += [[*subset, attribute] for subset in subsets]
+    hidden = {
+        name: F.expr(f"IF(bit_get(rolled_up, {bit}) = 1, NULL, {name})")
+        for bit, name in enumerate(reversed(attributes))
+    }
+    cell = ["codigo_iso", "rolled_up", *attributes]
+    n_transactions = F.sum("n_transactions").alias("n_transactions")
+    amounts = total("receita").alias("receita"), total("despesa").alias("despesa")
+    # cube() would shuffle a copy of every row per subset to count partners. With each partner's
+    # few rows already together, the copies are made and merged within the task.
     return (
-        per_partner.groupingSets(subsets, "codigo_iso", *attributes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("n_transactions").alias("n_transactions"),
-            F.count_distinct("id_parceiro_natural").alias("n_partners"),
-            total("receita").alias("receita"),
-            total("despesa").alias("despesa"),
-        )
-        .select(
-            "codigo_iso", "rolled_up", *attributes,
-            "n_transactions", "n_partners", "receita", "despesa",
-        )
+        per_partner.repartition(PARTNER)
+        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(attributes) - 1}))"))
+        .withColumns(hidden)
+        .groupBy(*cell, PARTNER)
+        .agg(n_transactions, *amounts)
+        .groupBy(*cell)
+        .agg(n_transactions, F.count("*").alias("n_partners"), *amounts)
     )
 
 

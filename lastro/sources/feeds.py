@@ -45,9 +45,8 @@ class Feeds:
             return spark.read.schema(feed.ddl).parquet(locations[feed].uri)
 
         def is_lumpy(feed: Feed) -> bool:
-            groups = locations[feed].row_group_sizes() or [0]
-            idle_cores = 2 * len(groups) <= spark.sparkContext.defaultParallelism
-            return idle_cores and max(groups) >= WORTH_SPREADING
+            groups = locations[feed].row_group_sizes()
+            return len(groups) == 1 and groups[0] >= WORTH_SPREADING
 
         return cls(spark, open_feed, cache(is_lumpy))
 
@@ -60,8 +59,8 @@ class Feeds:
     def spread(self, feed: Feed) -> DataFrame:
         """A feed's rows for costly per-row work.
 
-        Spark reads a Parquet row group in one task. A file with a few large ones would leave most
-        cores idle, so only such a file is shuffled first.
+        Spark reads a Parquet row group in one task. A file that is a single large one would leave
+        all other cores idle, so only such a file is shuffled first.
         """
         if feed in self and self._is_lumpy(feed):
             cores = self.spark.sparkContext.defaultParallelism
