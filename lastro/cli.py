@@ -8,10 +8,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from lastro.folders import materialize
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.plans import layers
 from lastro.plans.ingestion import LANDED_FILES, ingest_files
-from lastro.plans.ledger import Ledger, StoredLedger, stored_calendar
+from lastro.plans.ledger import Ledger, StoredLedger
 from lastro.quality.audit import audit_constraints
 from lastro.reports import cash, groups, open_items, partners, results
 from lastro.risk.workflows import exported_scores, scoring_stages
@@ -70,14 +70,15 @@ def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Take new raw deliveries through the trusted and refined layers."""
-    calendar = stored_calendar(warehouse) or Calendar()
     if options.calendar:
-        calendar = replace(calendar, start=options.calendar[0], end=options.calendar[1])
+        start, end = options.calendar
+        calendar = replace(warehouse.calendar, start=start, end=end)
+        warehouse = Warehouse(warehouse.spark, options.root, calendar=calendar)
     if options.input:
         feeds = Feeds.from_folder(warehouse.spark, options.input)
-        layers.load_increment(warehouse, feeds, _run(options), options.until, calendar)
+        layers.load_increment(warehouse, feeds, _run(options), options.until)
     else:
-        layers.load_new_deliveries(warehouse, _run(options), calendar)
+        layers.load_new_deliveries(warehouse, _run(options))
     return layers.refined_totals(warehouse)
 
 
@@ -106,7 +107,8 @@ def audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(open_session(options.master), options.root, Layout(options.period_months))
+    spark = open_session(options.master)
+    warehouse = Warehouse(spark, options.root, Layout(options.period_months))
     result = options.command(warehouse, options)
     if options.output is None:
         result.show(options.rows, truncate=False)

@@ -1,17 +1,6 @@
 """Ready-made jobs: each takes a session and a folder of raw tables, and returns a DataFrame.
 
 The folder holds ``<table>.parquet`` for every feed. A job that stores tables takes the ``root`` of
-its warehouse; without one it works in a new folder that lasts as long as the application.
+its warehouse; without one it works in a new folder that lasts as long as the application. Jobs use
+the calendar of their warehouse, and otherwise the default one.
 """
-
-from pyspark.sql import SparkSession
-
-from lastro.folders import Location, Scratch
-from lastro.sources.layout import Layout
-from lastro.sources.warehouse import Warehouse
-
-
-def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
-    """The warehouse at ``root``. A new one is laid out to suit the size of the input folder."""
-    layout = Layout.for_input(Location(spark, folder).size())
-    return Warehouse(spark, root or Scratch(spark).path("warehouse"), layout)

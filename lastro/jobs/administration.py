@@ -1,35 +1,25 @@
 """Jobs for those who run the warehouse: its catalog, its soundness and what it has refused."""
 
-import uuid
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.values import value_of
-from lastro.jobs import open_warehouse
+from lastro.jobs.workspace import Workspace
 from lastro.model import raw, trusted
-from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.shaping import stack
-from lastro.plans.ingestion import append_raw
+from lastro.plans.ingestion import load_raw
 from lastro.plans.layers import load_both_layers, load_masters, load_new_deliveries, load_trusted
 from lastro.quality import audit
-from lastro.session import concurrently
-from lastro.sources.catalog import DECLARED_TABLES, SqlCatalog
-from lastro.sources.feeds import Feeds
-from lastro.sources.warehouse import Warehouse
+from lastro.sources.catalog import DECLARED_TABLES
 
 
 def create_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Fill all three layers, register their 25 tables for SQL, and list them with their sizes."""
-    warehouse, feeds = open_warehouse(spark, folder, root), Feeds.from_folder(spark, folder)
-    run = Run()
-    delivered = [feed for feed in raw.FEEDS if feed in feeds]
-    concurrently(spark, *(partial(append_raw, warehouse, f, feeds[f], run) for f in delivered))
-    load_new_deliveries(warehouse, run)
-    catalog = open_catalog(warehouse, root)
-    catalog.register()
+    job = Workspace(spark, folder, root)
+    warehouse = job.load(load_raw)
+    load_new_deliveries(warehouse, job.run)
+    job.catalog().register()
     return stack(
         warehouse.read(table).select(
             F.lit(table.layer).alias("layer"),
@@ -46,24 +36,22 @@ def scan_table(
     spark: SparkSession, folder: str, root: str | None = None, feed: raw.Feed = raw.TRANSACTIONS
 ) -> DataFrame:
     """Store a raw table and select all of it by name in SQL, copies included."""
-    warehouse = open_warehouse(spark, folder, root)
-    append_raw(warehouse, feed, Feeds.from_folder(spark, folder)[feed], Run())
-    catalog = open_catalog(warehouse, root)
+    job = Workspace(spark, folder, root)
+    job.load(load_raw, [feed])
+    catalog = job.catalog()
     catalog.register(raw.STORED[feed])
     return catalog.scan(feed).select(feed.columns)
 
 
 def audit_constraints(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load both layers, then count the violations of every declared rule in every table."""
-    warehouse = open_warehouse(spark, folder, root)
-    load_both_layers(warehouse, Feeds.from_folder(spark, folder), Run())
+    warehouse = Workspace(spark, folder, root).load(load_both_layers)
     return audit.audit_constraints(warehouse)
 
 
 def master_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the masters and list the deliveries that they refused, with all reasons."""
-    warehouse = open_warehouse(spark, folder, root)
-    load_masters(warehouse, Feeds.from_folder(spark, folder), Run())
+    warehouse = Workspace(spark, folder, root).load(load_masters)
     return stack(
         warehouse.read(QUARANTINE[feed]).select(
             F.lit(feed.name).alias("tabela"),
@@ -77,11 +65,5 @@ def master_rejects(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def rejection_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the trusted layer and count its refusals per table, source system and rule."""
-    warehouse = open_warehouse(spark, folder, root)
-    load_trusted(warehouse, Feeds.from_folder(spark, folder), Run())
+    warehouse = Workspace(spark, folder, root).load(load_trusted)
     return warehouse.read(RULE_COUNTS)
-
-
-def open_catalog(warehouse: Warehouse, root: str | None) -> SqlCatalog:
-    """A warehouse without a lasting root must not take the layers' names from a real one."""
-    return SqlCatalog(warehouse, prefix="" if root else f"trial_{uuid.uuid4().hex[:8]}_")

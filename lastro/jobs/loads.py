@@ -1,6 +1,6 @@
 """Jobs that load the warehouse, or one table with its parents, and return what was stored."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lastro.folders import Scratch
 from lastro.functions.values import value_of
-from lastro.jobs import open_warehouse
+from lastro.jobs.workspace import Workspace
 from lastro.model import raw, refined, trusted
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
 from lastro.model.support import QUARANTINE
 from lastro.model.table import Table
@@ -26,8 +26,7 @@ from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules, quarantine
 from lastro.plans.strict import load_strictly
 from lastro.session import concurrently
-from lastro.sources.feeds import Feeds
-from lastro.sources.warehouse import Warehouse
+from lastro.sources.warehouse import Draft, Warehouse
 
 _VALIDITY = ("vigencia_inicio", "vigencia_fim", "is_current")
 _ENTRY_MEMBERS = (
@@ -47,21 +46,20 @@ def raw_to_trusted(
     spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Load all eight trusted tables and return their control totals."""
-    warehouse, feeds = open_warehouse(spark, folder, root), Feeds.from_folder(spark, folder)
-    layers.load_trusted(warehouse, feeds, run or Run())
-    return layers.trusted_totals(warehouse, feeds)
+    job = Workspace(spark, folder, root, run)
+    return layers.trusted_totals(job.load(layers.load_trusted), job.feeds)
 
 
 def trusted_to_refined(
     spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Load the trusted layer, build the star schema from it and return its control totals."""
-    return layers.refined_totals(_loaded(layers.load_both_layers, spark, folder, root, run))
+    return layers.refined_totals(Workspace(spark, folder, root, run).load(layers.load_both_layers))
 
 
 def trusted_currencies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per currency code, from its latest valid delivery."""
-    warehouse = _loaded(masters.load_currencies, spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(masters.load_currencies)
     return members(warehouse, trusted.CURRENCIES).select(
         "moeda_sk", "codigo_iso", "nome_moeda", "simbolo", "pais_referencia", *_VALIDITY
     )
@@ -69,7 +67,7 @@ def trusted_currencies(spark: SparkSession, folder: str, root: str | None = None
 
 def trusted_areas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every version of every department."""
-    warehouse = _loaded(masters.load_areas, spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(masters.load_areas)
     return members(warehouse, trusted.AREAS).select(
         "area_sk", "id_area_natural", *entities.AREA_STATE, *_VALIDITY, "source_system"
     )
@@ -77,7 +75,7 @@ def trusted_areas(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def trusted_categories(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every version of every account."""
-    warehouse = _loaded(masters.load_categories, spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(masters.load_categories)
     return members(warehouse, trusted.CATEGORIES).select(
         "categoria_sk", "id_categoria_natural", *entities.CATEGORY_STATE,
         *_VALIDITY, "source_system",
@@ -86,7 +84,7 @@ def trusted_categories(spark: SparkSession, folder: str, root: str | None = None
 
 def trusted_partners(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every version of every supplier and customer, with contact, place and credit rating."""
-    warehouse = _loaded(masters.load_partners, spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(masters.load_partners)
     return members(warehouse, trusted.PARTNERS).select(
         "parceiro_sk", "id_parceiro_natural", *entities.PARTNER_STATE, *_VALIDITY
     )
@@ -94,7 +92,7 @@ def trusted_partners(spark: SparkSession, folder: str, root: str | None = None)
 
 def trusted_employees(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every version of every employee, with the version of the department that it points to."""
-    warehouse = _loaded(layers.load_areas_and_employees, spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(layers.load_areas_and_employees)
     return with_version_starts(warehouse, trusted.EMPLOYEES).select(
         "funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo",
         "id_area_natural", "area_inicio", "data_admissao", "data_demissao",
@@ -104,7 +102,7 @@ def trusted_employees(spark: SparkSession, folder: str, root: str | None = None)
 
 def trusted_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each ledger entry once, typed, with the master versions that were valid on its date."""
-    warehouse = _loaded(partial(layers.load_trusted, sides=()), spark, folder, root)
+    warehouse = Workspace(spark, folder, root).load(layers.load_trusted, sides=())
     return with_version_starts(warehouse, trusted.TRANSACTIONS).select(
         "transacao_sk", TRANSACTION_ID, *_ENTRY_MEMBERS, "data_transacao", "data_competencia",
         *_ENTRY_VALUES,
@@ -114,16 +112,16 @@ def trusted_transactions(spark: SparkSession, folder: str, root: str | None = No
 
 def trusted_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each payment once, typed and linked to its entry."""
-    return _trusted_settlements(spark, folder, root, PAYMENTS)
+    return _trusted_settlements(Workspace(spark, folder, root), PAYMENTS)
 
 
 def trusted_receipts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each receipt once, typed and linked to its entry."""
-    return _trusted_settlements(spark, folder, root, RECEIPTS)
+    return _trusted_settlements(Workspace(spark, folder, root), RECEIPTS)
 
 
-def _trusted_settlements(spark: SparkSession, folder: str, root: str | None, side: Side):
-    warehouse = _loaded(partial(layers.load_trusted, sides=[side]), spark, folder, root)
+def _trusted_settlements(job: Workspace, side: Side) -> DataFrame:
+    warehouse = job.load(layers.load_trusted, raw.ESSENTIAL, sides=[side])
     return warehouse.read(side.table).select(
         side.table.key, side.id, TRANSACTION_ID, side.date, side.amount, side.method,
         "codigo_iso", "comprovante", "source_system",
@@ -132,9 +130,10 @@ def _trusted_settlements(spark: SparkSession, folder: str, root: str | None, sid
 
 def transaction_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine the ledger deliveries that break a rule, without loading the others."""
-    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
+    job = Workspace(spark, folder, root)
+    warehouse, ledger, run = job.warehouse, job.ledger, job.run
     feed, rejected = raw.TRANSACTIONS, ledger.screen_transactions().rejected()
-    warehouse.publish(quarantine(warehouse, feed, ledger.feeds[feed], rejected, Run()))
+    warehouse.publish(quarantine(warehouse, feed, ledger.feeds[feed], rejected, run))
     count_rules(warehouse)
     entry_id = value_of(feed.id_field).alias(TRANSACTION_ID)
     return warehouse.read(QUARANTINE[feed]).select(
@@ -144,11 +143,11 @@ def transaction_rejects(spark: SparkSession, folder: str, root: str | None = Non
 
 def settlement_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine the payments and receipts that break a rule, without loading the others."""
-    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
+    job = Workspace(spark, folder, root)
+    warehouse, ledger, run = job.warehouse, job.ledger, job.run
     delivered_entries = masters.ids_in(ledger.feeds[raw.TRANSACTIONS], raw.TRANSACTIONS)
-    run = Run()
 
-    def draft(side: Side):
+    def draft(side: Side) -> Draft:
         orphaned = ledger.screen_settlements(side).rejected()
         rejected = entities.explain_orphans(orphaned, delivered_entries)
         return quarantine(warehouse, side.feed, ledger.feeds[side.feed], rejected, run)
@@ -169,15 +168,15 @@ def settlement_rejects(spark: SparkSession, folder: str, root: str | None = None
 
 def strict_batch_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stage each source's daily batch of entries all or nothing, and report on every batch."""
-    screening = RawLedger.from_folder(spark, folder).screen_transactions()
-    return load_strictly(open_warehouse(spark, folder, root), screening, Run())
+    job = Workspace(spark, folder, root)
+    return load_strictly(job.warehouse, job.ledger.screen_transactions(), job.run)
 
 
 def publish_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the five masters as dimensions and list all their versions."""
-    run = Run()
-    warehouse = _loaded(layers.load_masters, spark, folder, root, run)
-    layers.load_dimensions(warehouse, run)
+    job = Workspace(spark, folder, root)
+    warehouse = job.load(layers.load_masters)
+    layers.load_dimensions(warehouse, job.run)
     labels = {
         refined.DIM_CURRENCY: ("nome_moeda", "string(NULL)"),
         refined.DIM_AREA: ("nome_area", "string(NULL)"),
@@ -200,7 +199,7 @@ def publish_dimensions(spark: SparkSession, folder: str, root: str | None = None
 
 def fact_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the main fact and show what its keys point to."""
-    warehouse = with_facts(spark, folder, root, sides=())
+    warehouse = Workspace(spark, folder, root).load(layers.load_through_facts, sides=())
     return with_version_starts(warehouse, refined.FACT_TRANSACTIONS).select(
         "transacao_sk", TRANSACTION_ID, "data", *_ENTRY_MEMBERS, *_ENTRY_VALUES, "numero_documento"
     )
@@ -208,16 +207,16 @@ def fact_transactions(spark: SparkSession, folder: str, root: str | None = None)
 
 def fact_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the payment fact and show what its keys point to."""
-    return _settlement_fact(spark, folder, root, PAYMENTS)
+    return _settlement_fact(Workspace(spark, folder, root), PAYMENTS)
 
 
 def fact_receipts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the receipt fact and show what its keys point to."""
-    return _settlement_fact(spark, folder, root, RECEIPTS)
+    return _settlement_fact(Workspace(spark, folder, root), RECEIPTS)
 
 
-def _settlement_fact(spark: SparkSession, folder: str, root: str | None, side: Side) -> DataFrame:
-    warehouse = with_facts(spark, folder, root, sides=[side])
+def _settlement_fact(job: Workspace, side: Side) -> DataFrame:
+    warehouse = job.load(layers.load_through_facts, sides=[side])
     return with_version_starts(warehouse, side.fact).select(
         side.fact.key, side.id, "data", TRANSACTION_ID, "id_parceiro_natural", "parceiro_inicio",
         "id_funcionario_natural", "funcionario_inicio", "codigo_iso",
@@ -229,17 +228,19 @@ def fact_daily_balances(
     spark: SparkSession,
     folder: str,
     root: str | None = None,
-    end: date = Calendar().end,
+    end: date | None = None,
     openings: DataFrame | None = None,
 ) -> DataFrame:
     """Build the daily snapshot: opening balance, inflows, outflows and closing balance.
 
     Only its three dimensions are stored on the way; the flows come straight from the raw tables.
     """
-    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
-    run = Run()
+    job = Workspace(spark, folder, root)
+    warehouse, ledger, run = job.warehouse, job.ledger, job.run
+    if openings is not None:
+        star.set_opening_balances(warehouse, openings, run)
 
-    def publish(load_master, master: Table) -> None:
+    def publish(load_master: Callable, master: Table) -> None:
         load_master(warehouse, ledger.feeds, run)
         star.load_dimension(warehouse, run, master)
 
@@ -251,7 +252,7 @@ def fact_daily_balances(
             partial(publish, masters.load_areas, trusted.AREAS),
             partial(publish, masters.load_currencies, trusted.CURRENCIES),
         )
-        warehouse.publish(star.draft_balances(warehouse, run, flows, end, openings))
+        warehouse.publish(star.draft_balances(warehouse, run, flows, end or warehouse.calendar.end))
     return with_version_starts(warehouse, refined.FACT_BALANCES).select(
         "saldo_sk", "data", "id_area_natural", "area_inicio", "codigo_iso",
         "saldo_inicial", "entradas", "saidas", "saldo_final",
@@ -272,19 +273,6 @@ def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_facts(
-    spark: SparkSession, folder: str, root: str | None, sides: Sequence[Side]
-) -> Warehouse:
-    """A warehouse loaded up to the transaction fact and the facts of the given settlement sides."""
-    return _loaded(partial(layers.load_through_facts, sides=sides), spark, folder, root)
-
-
-def _loaded(load, spark: SparkSession, folder: str, root: str | None, run: Run | None = None):
-    warehouse = open_warehouse(spark, folder, root)
-    load(warehouse, Feeds.from_folder(spark, folder), run or Run())
-    return warehouse
-
-
 def with_version_starts(warehouse: Warehouse, table: Table) -> DataFrame:
     """A table with the id and first day, such as ``area_inicio``, of each version that it names."""
     rows = members(warehouse, table)

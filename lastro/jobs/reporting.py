@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.folders import materialize
-from lastro.jobs import open_warehouse
+from lastro.jobs.workspace import Workspace
 from lastro.model import trusted
-from lastro.model.run import Run
 from lastro.operators.history import current
 from lastro.plans.ledger import RawLedger
 from lastro.plans.masters import load_partners
@@ -142,14 +141,13 @@ def group_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_average_term(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each partner's mean days from entry to settlement, stored on its current version."""
-    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
-    run = Run()
-    terms, _ = concurrently(
+    job = Workspace(spark, folder, root)
+    terms, warehouse = concurrently(
         spark,
-        lambda: materialize(partners.average_terms(ledger)),
-        lambda: load_partners(warehouse, ledger.feeds, run),
+        lambda: materialize(partners.average_terms(job.ledger)),
+        lambda: job.load(load_partners),
     )
-    partners.store_average_terms(warehouse, terms, run)
+    partners.store_average_terms(warehouse, terms, job.run)
     return (
         current(warehouse.read(trusted.PARTNERS))
         .join(terms.drop("prazo_medio"), partners.PARTNER, "left")
@@ -159,5 +157,5 @@ def partner_average_term(spark: SparkSession, folder: str, root: str | None = No
 
 def approx_active_partners(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Distinct active partners per area and period, estimated from stored monthly sketches."""
-    warehouse, ledger = open_warehouse(spark, folder, root), RawLedger.from_folder(spark, folder)
-    return activity.active_partners(activity.store_partner_sketches(warehouse, ledger))
+    job = Workspace(spark, folder, root)
+    return activity.active_partners(activity.store_partner_sketches(job.warehouse, job.ledger))

@@ -50,6 +50,10 @@ class Calendar:
         if self.end < self.start:
             raise ValueError(f"the calendar ends on {self.end}, before its start on {self.start}")
 
+    @property
+    def span(self) -> str:
+        return f"{self.start}/{self.end}"
+
     @property
     def month_ends(self) -> list[date]:
         days = (self.start + timedelta(n) for n in range((self.end - self.start).days + 1))

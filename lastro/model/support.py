@@ -1,4 +1,4 @@
-"""Tables that serve the loads themselves: quarantines and journals."""
+"""Tables that serve the loads themselves: quarantines, journals and opening balances."""
 
 from dataclasses import replace
 
@@ -70,3 +70,16 @@ JOURNAL = {
     for feed in raw.FEEDS
     if feed not in _LEDGER_FEEDS
 }
+
+OPENING_BALANCES = Table(
+    "control",
+    "saldos_abertura",
+    "The balance that an area and currency opens with, where it is not zero",
+    (
+        required("id_area_natural"),
+        required("codigo_iso"),
+        required("data", "date"),
+        required("saldo_inicial", MONEY),
+    ),
+    grain=("id_area_natural", "codigo_iso"),
+)

@@ -84,42 +84,45 @@ def with_violations(
 def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> DataFrame:
     """Per rule that applies to any row: ``n_violations``, and a surrogate key's ``highest`` value.
 
-    All rules share one scan and one aggregation. Each row claims the key values it uses, and each
-    claim states how many rows may make it: none for a broken row rule, one for a unique value,
+    All rules share one scan and one aggregation. Each row claims the key values that it uses, and
+    each claim states how many rows may make it: none for a broken row rule, one for a unique value,
     and for a foreign key none unless the parent table lifts the limit. A row that breaks several
     row rules counts for the first.
     """
+    names = rule_names(table)
 
-    def claim(rule: str, limit: int, number: str = "NULL", text: str = "NULL") -> str:
+    def claim(cases: dict[str, str], limit: int, number: str = "NULL", text: str = "NULL") -> str:
+        rule = " ".join(f"WHEN {holds} THEN {names.index(name)}" for name, holds in cases.items())
         value = f"bigint({number}) AS number, string({text}) AS text"
-        return f"struct({rule} AS rule, {value}, {limit}L AS allowed)"
+        return f"struct(CASE {rule} END AS rule, {value}, {limit}L AS allowed)"
 
-    cases = " ".join(f"WHEN {fails} THEN '{rule}'" for rule, fails in row_rules(table).items())
-    claims = [claim(f"CASE {cases} END", 0)] if cases else []
+    claims = [claim(row_rules(table), 0)] if row_rules(table) else []
     for rule, key in key_rules(table).items():
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
-        parts = ", ".join(f"string({name})" for name in key)
-        joined = f"concat_ws(char(31), {parts})"
-        value = {"number": table.key} if key == (table.key,) else {"text": joined}
-        claims.append(claim(f"IF({filled}, '{rule}', NULL)", 1, **value))
+        filled = {rule: " AND ".join(f"{name} IS NOT NULL" for name in key)}
+        if key == (table.key,):
+            claims.append(claim(filled, 1, number=table.key))
+        else:
+            parts = ", ".join(f"string({name})" for name in key)
+            claims.append(claim(filled, 1, text=f"concat_ws(char(31), {parts})"))
 
     permits = []
     for field in table.foreign_keys:
-        rule = f"'{field.name}:foreign_key'"
-        claims.append(claim(f"IF({field.name} IS NULL, NULL, {rule})", 0, field.name))
-        permit = claim(rule, _UNLIMITED, field.parent.key)
+        rule = f"{field.name}:foreign_key"
+        claims.append(claim({rule: f"{field.name} IS NOT NULL"}, 0, number=field.name))
+        permit = claim({rule: "true"}, _UNLIMITED, number=field.parent.key)
         permits.append(parents(field.parent).selectExpr(f"{permit} AS claim", "0 AS n_rows"))
 
     made = rows.selectExpr(f"explode(array({', '.join(claims)})) AS claim", "1 AS n_rows")
     return (
         stack([made.where("claim.rule IS NOT NULL"), *permits])
         .groupBy("claim.rule", "claim.number", "claim.text")
-        .agg(F.sum("n_rows").alias("n_rows"), F.max("claim.allowed").alias("allowed"))
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(claim.allowed) AS allowed"))
         .groupBy("rule")
         .agg(
             F.expr("sum(IF(n_rows > allowed, n_rows, 0)) AS n_violations"),
-            F.max("number").alias("highest"),
+            F.expr("max(number) AS highest"),
         )
+        .withColumn("rule", F.expr(f"array({', '.join(map(repr, names))})[rule]"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.folders import Scratch
 from lastro.functions.money import or_zero
 from lastro.model import raw, refined, trusted
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.support import FACT_QUARANTINE, QUARANTINE
 from lastro.model.table import MONEY, Table
@@ -26,45 +26,37 @@ from lastro.sources.warehouse import Warehouse
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def load_areas_and_employees(
-    warehouse: Warehouse, batch: Feeds, run: Run, calendar: Calendar = Calendar()
-) -> None:
+def load_areas_and_employees(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     masters.load_areas(warehouse, batch, run)
-    masters.load_employees(warehouse, batch, run, calendar)
+    masters.load_employees(warehouse, batch, run)
 
 
-def load_masters(
-    warehouse: Warehouse, batch: Feeds, run: Run, calendar: Calendar = Calendar()
-) -> None:
+def load_masters(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """Load currencies, areas, employees, accounts and partners."""
     others = (masters.load_currencies, masters.load_categories, masters.load_partners)
     concurrently(
         warehouse.spark,
-        partial(load_areas_and_employees, warehouse, batch, run, calendar),
+        partial(load_areas_and_employees, warehouse, batch, run),
         *(partial(load, warehouse, batch, run) for load in others),
     )
 
 
 def load_trusted(
-    warehouse: Warehouse,
-    batch: Feeds,
-    run: Run,
-    calendar: Calendar = Calendar(),
-    sides: Sequence[Side] = SIDES,
+    warehouse: Warehouse, batch: Feeds, run: Run, sides: Sequence[Side] = SIDES
 ) -> None:
     """Validate a batch of raw deliveries and merge it into the trusted layer.
 
     Each table is published whole or not at all, and merging a batch again changes nothing, so a
     stopped load is completed by running it again.
     """
-    load_masters(warehouse, batch, run, calendar)
+    load_masters(warehouse, batch, run)
     entries.load_transactions(warehouse, batch, run)
     load_side = partial(entries.load_settlements, warehouse, batch, run)
     concurrently(warehouse.spark, *(partial(load_side, side) for side in sides))
     count_rules(warehouse)
 
 
-def load_dimensions(warehouse: Warehouse, run: Run, calendar: Calendar = Calendar()) -> None:
+def load_dimensions(warehouse: Warehouse, run: Run) -> None:
     """Publish the calendar and the five masters as dimensions."""
     publish = partial(star.load_dimension, warehouse, run)
 
@@ -76,65 +68,50 @@ def load_dimensions(warehouse: Warehouse, run: Run, calendar: Calendar = Calenda
     concurrently(
         warehouse.spark,
         areas_then_employees,
-        partial(star.load_calendar, warehouse, run, calendar),
+        partial(star.load_calendar, warehouse, run),
         *(partial(publish, master) for master in others),
     )
 
 
-def load_refined(
-    warehouse: Warehouse,
-    run: Run,
-    calendar: Calendar = Calendar(),
-    openings: DataFrame | None = None,
-) -> None:
+def load_refined(warehouse: Warehouse, run: Run) -> None:
     """Bring the star schema up to the stored trusted layer, with balances to the calendar's end."""
-    load_dimensions(warehouse, run, calendar)
-    star.load_transaction_fact(warehouse, run, calendar)
+    load_dimensions(warehouse, run)
+    star.load_transaction_fact(warehouse, run)
     load_side = partial(star.load_settlement_fact, warehouse, run)
-    concurrently(warehouse.spark, *(partial(load_side, side, calendar) for side in SIDES))
-    star.load_balances(warehouse, run, calendar.end, openings)
+    concurrently(warehouse.spark, *(partial(load_side, side) for side in SIDES))
+    star.load_balances(warehouse, run)
 
 
 def load_through_facts(
-    warehouse: Warehouse,
-    batch: Feeds,
-    run: Run,
-    calendar: Calendar = Calendar(),
-    sides: Sequence[Side] = SIDES,
+    warehouse: Warehouse, batch: Feeds, run: Run, sides: Sequence[Side] = SIDES
 ) -> None:
     """Take a batch to the transaction and settlement facts.
 
     The layers overlap: a table is published to the star while its children are being loaded.
     """
     spark = warehouse.spark
-    load_masters(warehouse, batch, run, calendar)
+    load_masters(warehouse, batch, run)
     concurrently(
         spark,
         partial(entries.load_transactions, warehouse, batch, run),
-        partial(load_dimensions, warehouse, run, calendar),
+        partial(load_dimensions, warehouse, run),
     )
     concurrently(
         spark,
         *(partial(entries.load_settlements, warehouse, batch, run, side) for side in sides),
-        partial(star.load_transaction_fact, warehouse, run, calendar),
+        partial(star.load_transaction_fact, warehouse, run),
     )
     concurrently(
         spark,
-        *(partial(star.load_settlement_fact, warehouse, run, side, calendar) for side in sides),
+        *(partial(star.load_settlement_fact, warehouse, run, side) for side in sides),
         partial(count_rules, warehouse),
     )
 
 
-def load_both_layers(
-    warehouse: Warehouse,
-    batch: Feeds,
-    run: Run,
-    calendar: Calendar = Calendar(),
-    openings: DataFrame | None = None,
-) -> None:
+def load_both_layers(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """The result of ``load_trusted`` followed by ``load_refined``, in less time."""
-    load_through_facts(warehouse, batch, run, calendar)
-    star.load_balances(warehouse, run, calendar.end, openings)
+    load_through_facts(warehouse, batch, run)
+    star.load_balances(warehouse, run)
 
 
 def load_mark(warehouse: Warehouse) -> datetime | None:
@@ -145,12 +122,7 @@ def load_mark(warehouse: Warehouse) -> datetime | None:
 
 
 def load_increment(
-    warehouse: Warehouse,
-    feeds: Feeds,
-    run: Run,
-    until: datetime | None = None,
-    calendar: Calendar = Calendar(),
-    openings: DataFrame | None = None,
+    warehouse: Warehouse, feeds: Feeds, run: Run, until: datetime | None = None
 ) -> None:
     """Take the deliveries after the stored mark, up to ``until``, through both layers.
 
@@ -160,23 +132,18 @@ def load_increment(
     increment = feeds.where(loaded_between(after, until))
     newest = _newest_deliveries(increment)
     with Scratch(warehouse.spark) as scratch:
-        slices = [increment[feed] for feed in newest]
+        batch = increment.only(*newest)
         if after is not None:
             # Several steps read the increment; they should not each search the raw tables for it.
-            slices = concurrently(warehouse.spark, *(partial(scratch.keep, s) for s in slices))
-        batch = Feeds.of(warehouse.spark, dict(zip(newest, slices)))
-        load_both_layers(warehouse, batch, run, calendar, openings)
+            copies = (partial(scratch.keep, increment.spread(feed)) for feed in newest)
+            batch = Feeds.of(feeds.spark, dict(zip(newest, concurrently(feeds.spark, *copies))))
+        load_both_layers(warehouse, batch, run)
     if newest:
         log, mark = _marks(warehouse), until or max(newest.values())
         log.add(log.latest() + 1, {"mark": mark.isoformat(), "batch_id": run.batch_id})
 
 
-def load_new_deliveries(
-    warehouse: Warehouse,
-    run: Run,
-    calendar: Calendar = Calendar(),
-    openings: DataFrame | None = None,
-) -> None:
+def load_new_deliveries(warehouse: Warehouse, run: Run) -> None:
     """Take what has been appended to the warehouse's own raw layer through the other two.
 
     It goes by what was appended, not by load time: an export may bring rows stamped long ago.
@@ -189,7 +156,7 @@ def load_new_deliveries(
         for feed, table in raw.STORED.items()
         if (rows := warehouse.read_appended(table, log[number].get(feed.name, 0))) is not None
     }
-    load_both_layers(warehouse, Feeds.of(warehouse.spark, appended), run, calendar, openings)
+    load_both_layers(warehouse, Feeds.of(warehouse.spark, appended), run)
     if appended:
         log.add(number + 1, versions)
 

@@ -94,19 +94,13 @@ def as_movements(settlements: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def stored_calendar(warehouse: Warehouse) -> Calendar | None:
-    """The calendar that the warehouse was last loaded with."""
-    settings = warehouse.version(refined.DIM_TIME).notes.get("settings")
-    return Calendar.from_json(settings["calendar"]) if settings else None
-
-
 class StoredLedger(Ledger):
     """The books of a loaded warehouse. This is the one to use for more than a single report."""
 
     def __init__(self, warehouse: Warehouse):
-        if (calendar := stored_calendar(warehouse)) is None:
+        if not warehouse.exists(refined.FACT_TRANSACTIONS):
             raise ValueError(f"no star schema has been loaded in {warehouse.root.uri}")
-        super().__init__(warehouse.spark, calendar)
+        super().__init__(warehouse.spark, warehouse.calendar)
         self.warehouse = warehouse
 
     def master(self, table: Table) -> DataFrame:

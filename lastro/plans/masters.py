@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from lastro.functions.values import value_of
 from lastro.model import raw, trusted
 from lastro.model.raw import Feed
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.model.table import Table
 from lastro.operators.history import START, with_version
 from lastro.operators.joins import among
 from lastro.operators.screening import Screening, screen
-from lastro.operators.shaping import no_rows, stack
+from lastro.operators.shaping import apply_defaults, no_rows, stack
 from lastro.plans import entities
 from lastro.plans.merging import (
     Upstream,
@@ -31,7 +31,6 @@ from lastro.plans.merging import (
     not_yet_in,
     stored_rows,
 )
-from lastro.plans.quarantine import quarantine
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Draft, Warehouse
@@ -82,9 +81,7 @@ def load_partners(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     _load(warehouse, batch, run, master)
 
 
-def load_employees(
-    warehouse: Warehouse, batch: Feeds, run: Run, calendar: Calendar = Calendar()
-) -> None:
+def load_employees(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """Merge employees and leaving notices into their history; status is as of the calendar's end.
 
     A new area name can make any department known or ambiguous, so a change of the areas has all
@@ -93,14 +90,14 @@ def load_employees(
     areas = members(warehouse, trusted.AREAS)
 
     def build(accepted: DataFrame, notices: DataFrame) -> DataFrame:
-        history = entities.employee_history(accepted, notices, calendar.end)
+        history = entities.employee_history(accepted, notices, warehouse.calendar.end)
         return with_version(history, areas, "id_area_natural", START, "area_sk")
 
     screen_employees = partial(entities.screen_employees, areas=areas)
     master = _Master(
         trusted.EMPLOYEES, raw.EMPLOYEES, screen_employees, build, [raw.LEAVING_NOTICES]
     )
-    upstream = Upstream(warehouse, trusted.EMPLOYEES, [trusted.AREAS], as_of=calendar.end)
+    upstream = Upstream(warehouse, trusted.EMPLOYEES, [trusted.AREAS], as_of=warehouse.calendar.end)
     _load(warehouse, batch, run, master, upstream)
 
 
@@ -148,10 +145,11 @@ def _load(
         return merge(warehouse, master.table, rows, run, replacing).amend(notes=notes)
 
     def draft_quarantine() -> Draft:
+        table = QUARANTINE[master.feed]
         if everyone:
-            return merge(warehouse, QUARANTINE[master.feed], screening.rejected(), run)
-        judged = batch[master.feed]
-        return quarantine(warehouse, master.feed, judged, master.screen(judged).rejected(), run)
+            return merge(warehouse, table, screening.rejected(), run)
+        rejected = apply_defaults(master.screen(batch[master.feed]).rejected(), table, run)
+        return append_new(warehouse, table, rejected, "ingestion_id")
 
     journals = (
         partial(append_new, warehouse, JOURNAL[feed], batch[feed], "ingestion_id")

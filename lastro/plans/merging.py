@@ -86,11 +86,7 @@ def create(
     """Draft the table from scratch, with keys, defaults and its placeholder, and verify it."""
     if table.key and table.key not in rows.columns:
         rows = rows.withColumn(table.key, fresh_key(table.grain, warehouse.version(table).last_key))
-    parts = [rows]
-    if table.placeholder:
-        values = {table.key: PLACEHOLDER_KEY, **table.placeholder}
-        literals = (F.lit(value).alias(name) for name, value in values.items())
-        parts.append(warehouse.spark.sql("SELECT 1").select(*literals))
+    parts = [rows, _placeholder(warehouse, table)] if table.placeholder else [rows]
     complete = stack(apply_defaults(part, table, run) for part in parts)
     if clustered:
         draft = warehouse.stage(table, clustered=complete)
@@ -100,6 +96,14 @@ def create(
     return draft.amend(last_key=_verify(warehouse, table, written))
 
 
+def _placeholder(warehouse: Warehouse, table: Table) -> DataFrame:
+    if warehouse.exists(table):
+        return warehouse.read(table).where(f"{table.key} = {PLACEHOLDER_KEY}")
+    values = {table.key: PLACEHOLDER_KEY, **table.placeholder}
+    literals = (F.lit(value).alias(name) for name, value in values.items())
+    return warehouse.spark.sql("SELECT 1").select(*literals)
+
+
 def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key the table does not hold."""
     if not warehouse.exists(table):

@@ -13,62 +13,57 @@ from pyspark.sql import functions as F
 from lastro.folders import Scratch
 from lastro.functions.dates import date_key
 from lastro.model import refined, trusted
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
-from lastro.model.support import FACT_QUARANTINE
+from lastro.model.support import FACT_QUARANTINE, OPENING_BALANCES
 from lastro.model.table import PLACEHOLDER_KEY, STAMPS, Table
 from lastro.operators.balances import FLOWS, SERIES, daily_flows, running_balances
-from lastro.operators.changes import ACTION, DELETED
+from lastro.operators.changes import ACTION
 from lastro.operators.history import with_version
 from lastro.operators.joins import among, among_any, lookup
 from lastro.operators.shaping import stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import as_movements
-from lastro.plans.merging import Upstream, members, merge, stored_rows
+from lastro.plans.merging import Upstream, create, members, merge, stored_rows
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
 _STAMP_COLUMNS = [stamp.name for stamp in STAMPS]
 
 
-def load_calendar(warehouse: Warehouse, run: Run, calendar: Calendar = Calendar()) -> None:
+def load_calendar(warehouse: Warehouse, run: Run) -> None:
     """Store one row for each day of the calendar."""
-    upstream = Upstream(warehouse, refined.DIM_TIME, [], calendar=calendar.to_json())
+    upstream = Upstream(warehouse, refined.DIM_TIME, [], calendar=warehouse.calendar)
     if not upstream.unchanged:
-        days = facts.calendar_days(warehouse.spark, calendar)
+        days = facts.calendar_days(warehouse.spark, warehouse.calendar)
         warehouse.publish(merge(warehouse, refined.DIM_TIME, days, run).amend(notes=upstream.notes))
 
 
 def load_dimension(warehouse: Warehouse, run: Run, master: Table) -> None:
-    """Publish every version of a trusted master, under the same keys."""
+    """Copy every version of a trusted master, with its key and audit columns, if it has changed."""
     dimension = refined.DIMENSION_OF[master]
     upstream = Upstream(warehouse, dimension, [master])
-    if (changes := upstream.changes(master)) is None:
-        return
-    rows = changes.where(F.col(ACTION) != DELETED).drop(ACTION, *_STAMP_COLUMNS)
-    keys = None if upstream.from_scratch else changes.select(*dimension.grain)
-    draft = _replace(warehouse, dimension, rows.withColumnsRenamed(refined.RENAMED), keys, run)
-    warehouse.publish(draft.amend(notes=upstream.notes))
+    if not upstream.unchanged:
+        rows = members(warehouse, master).withColumnsRenamed(refined.RENAMED)
+        warehouse.publish(create(warehouse, dimension, rows, run).amend(notes=upstream.notes))
 
 
-def load_transaction_fact(warehouse: Warehouse, run: Run, calendar: Calendar = Calendar()) -> None:
+def load_transaction_fact(warehouse: Warehouse, run: Run) -> None:
     """Bring the main fact up to date. Entries outside the calendar go to its quarantine."""
     fact, source = refined.FACT_TRANSACTIONS, trusted.TRANSACTIONS
-    upstream = Upstream(warehouse, fact, [source], start=calendar.start, end=calendar.end)
+    upstream = Upstream(warehouse, fact, [source], days=warehouse.calendar.span)
     rows = warehouse.read(source) if upstream.from_scratch else upstream.changes(source)
     if rows is not None:
-        judged = facts.judge_entries(rows, calendar)
+        judged = facts.judge_entries(rows, warehouse.calendar)
         _load_fact(warehouse, run, fact, judged, upstream)
 
 
-def load_settlement_fact(
-    warehouse: Warehouse, run: Run, side: Side, calendar: Calendar = Calendar()
-) -> None:
+def load_settlement_fact(warehouse: Warehouse, run: Run, side: Side) -> None:
     """Bring a settlement fact up to date, also where only the settled entry has changed."""
     sources = {side.id: side.table, TRANSACTION_ID: trusted.TRANSACTIONS}
     upstream = Upstream(
-        warehouse, side.fact, list(sources.values()), start=calendar.start, end=calendar.end
+        warehouse, side.fact, list(sources.values()), days=warehouse.calendar.span
     )
     if upstream.unchanged:
         return
@@ -86,23 +81,26 @@ def load_settlement_fact(
             settlements = scratch.keep(among_any(settlements, changed))
             entries = among(entries, settlements.select(TRANSACTION_ID))
         linked = lookup(settlements, entries, TRANSACTION_ID)
-        judged = facts.judge_settlements(linked, side, calendar)
+        judged = facts.judge_settlements(linked, side, warehouse.calendar)
         _load_fact(warehouse, run, side.fact, judged, upstream)
 
 
-def load_balances(
-    warehouse: Warehouse, run: Run, end: date, openings: DataFrame | None = None
-) -> None:
-    """Keep a balance per day, area and currency through ``end``.
+def set_opening_balances(warehouse: Warehouse, openings: DataFrame, run: Run) -> None:
+    """Replace the stored opening balances. The next load of the balances restates by them."""
+    warehouse.publish(merge(warehouse, OPENING_BALANCES, openings, run))
+
+
+def load_balances(warehouse: Warehouse, run: Run, end: date | None = None) -> None:
+    """Keep a balance per day, area and currency through ``end``, by default the calendar's.
 
     Only the periods in which settlements changed are summed again; the other days' flows are read
     from the stored snapshot. The merge then alters just the affected series, from their earliest
-    affected day. See ``running_balances`` for ``openings``, which must be given on every load.
+    affected day.
     """
-    table = refined.FACT_BALANCES
-    sources = [*(side.fact for side in SIDES), refined.DIM_AREA]
-    upstream = Upstream(warehouse, table, sources, end=end, seeded=openings is not None)
-    if upstream.unchanged and openings is None:
+    table, end = refined.FACT_BALANCES, end or warehouse.calendar.end
+    sources = [*(side.fact for side in SIDES), refined.DIM_AREA, OPENING_BALANCES]
+    upstream = Upstream(warehouse, table, sources, end=end)
+    if upstream.unchanged:
         return
 
     flows, periods = [], None
@@ -112,16 +110,15 @@ def load_balances(
         settled = warehouse.read(table).where(~is_stale)
         flows.append(settled.where("n_movements > 0").select("data", *SERIES, *FLOWS))
     movements = stack(as_movements(warehouse.read(side.fact, periods), side) for side in SIDES)
-    draft = draft_balances(warehouse, run, stack([*flows, daily_flows(movements)]), end, openings)
+    draft = draft_balances(warehouse, run, stack([*flows, daily_flows(movements)]), end)
     warehouse.publish(draft.amend(notes=upstream.notes))
 
 
-def draft_balances(
-    warehouse: Warehouse, run: Run, flows: DataFrame, end: date, openings: DataFrame | None = None
-) -> Draft:
+def draft_balances(warehouse: Warehouse, run: Run, flows: DataFrame, end: date) -> Draft:
     """Draft the snapshot for these daily flows. It needs the calendar, areas and currencies."""
+    openings = warehouse.read(OPENING_BALANCES) if warehouse.exists(OPENING_BALANCES) else None
     balances = running_balances(flows, end, openings).withColumn("tempo_sk", date_key("data"))
-    areas = members(warehouse, trusted.AREAS)
+    areas = members(warehouse, refined.DIM_AREA)
     currencies = warehouse.read(refined.DIM_CURRENCY).select("codigo_iso", "moeda_sk")
     keyed = with_version(balances, areas, "id_area_natural", "data", "area_sk")
     keyed = lookup(keyed, currencies, "codigo_iso")

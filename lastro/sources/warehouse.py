@@ -4,7 +4,6 @@ Rows live in ``<root>/<layer>/<table>/data/write=<id>/period=<yyyyMM>``. A versi
 list of such folders, so a load rewrites only the periods it touches and carries the others over.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -14,6 +13,7 @@ from functools import cache, lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.folders import Location
+from lastro.model.run import Calendar
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows, stack
 from lastro.session import configure
@@ -54,16 +54,21 @@ class Draft:
 class Warehouse:
     """The stored tables under one root folder. Each table has a single writer at a time.
 
-    ``layout`` applies to a new warehouse; an existing one keeps the layout that it was given.
+    A warehouse remembers its settings. ``layout`` applies only to a new one, whereas a ``calendar``
+    replaces the earlier one and takes effect with the next load.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout = Layout(),
+        calendar: Calendar | None = None,
+    ):
         self.spark = configure(spark)
         self.root = Location(spark, root)
-        settings = self.root / "_layout.json"
-        if not settings.exists():
-            settings.create_text(json.dumps(asdict(layout)))
-        self.layout = Layout(**json.loads(settings.read_text()))
+        settings = VersionLog(self.root / "control" / "settings")
+        self.layout, self.calendar = _remembered(settings, layout, calendar)
         self.on_publish: list[Callable[[Table], None]] = []
         self._log = cache(lambda table: VersionLog(self.folder(table)))
         self._scan = lru_cache(maxsize=128)(self._scan_parts)
@@ -176,3 +181,18 @@ class Warehouse:
         used = {f"{WRITE}={write}/{PERIOD}={period}" for write, period in self.version(table).parts}
         stored = (f"{write}/{name}" for write in data.names() for name in (data / write).names())
         return [(data / part).uri for part in stored if f"/{PERIOD}=" in part and part not in used]
+
+
+def _remembered(
+    log: VersionLog, layout: Layout, calendar: Calendar | None
+) -> tuple[Layout, Calendar]:
+    """Combine the stored settings with those asked for, and store the result if it is new."""
+    number = log.latest()
+    if stored := log[number]:
+        layout = Layout(**stored["layout"])
+        calendar = calendar or Calendar.from_json(stored["calendar"])
+    calendar = calendar or Calendar()
+    settings = {"layout": asdict(layout), "calendar": calendar.to_json()}
+    if settings != stored:
+        log.add(number + 1, settings)
+    return layout, calendar

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.model import trusted
-from lastro.model.run import Calendar, Run
+from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.table import MONEY_TOTAL, Table, required
 from lastro.operators.balances import SERIES, daily_flows
@@ -39,30 +39,29 @@ DAILY_FLOWS = Table(
 )
 
 
-def follow_daily_flows(
-    warehouse: Warehouse, watch: Watch, calendar: Calendar = Calendar()
-) -> StreamingQuery:
+def follow_daily_flows(warehouse: Warehouse, watch: Watch) -> StreamingQuery:
     """Upsert streamed settlements into the trusted layer and update the totals after each batch."""
 
     def load(batch: Feeds, run: Run) -> None:
         load_side = partial(load_settlements, warehouse, batch, run)
         concurrently(warehouse.spark, *(partial(load_side, side) for side in SIDES))
-        update_daily_flows(warehouse, calendar)
+        update_daily_flows(warehouse)
 
     return start_on_feeds(warehouse, "daily_flows", [side.feed for side in SIDES], watch, load)
 
 
-def update_daily_flows(warehouse: Warehouse, calendar: Calendar = Calendar()) -> None:
+def update_daily_flows(warehouse: Warehouse) -> None:
     """Sum again the periods in which settlements have changed.
 
     Summing anew instead of adding differences lets a correction leave its old day, and makes a
     repeated batch harmless. A changed entry may move cash in any period, so then all are summed.
     """
+    calendar = warehouse.calendar
     upstream = Upstream(
         warehouse,
         DAILY_FLOWS,
         [side.table for side in SIDES],
-        calendar=calendar,
+        days=calendar.span,
         entries=warehouse.version(trusted.TRANSACTIONS).number,
     )
     if upstream.unchanged:

@@ -4,13 +4,15 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from lastro import cli
 from lastro.jobs import inspection, sql
 from lastro.jobs.loads import with_version_starts
 from lastro.model import refined, trusted
 from lastro.model.run import Calendar, Run, utc
-from lastro.model.support import FACT_QUARANTINE, JOURNAL, QUARANTINE, RULE_COUNTS
+from lastro.model.support import FACT_QUARANTINE, JOURNAL, OPENING_BALANCES, QUARANTINE, RULE_COUNTS
 from lastro.plans import layers, star
 from lastro.plans.ledger import StoredLedger
 from lastro.quality.audit import audit_constraints
@@ -18,6 +20,7 @@ from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same, expected, keyed, records, values
+from tests.support.deliveries import frame
 from tests.support.stopping import stopping_after
 
 MARK = utc(2024, 7, 1)
@@ -147,13 +150,43 @@ def test_the_command_line_reads_the_warehouse(loaded, capsys, tmp_path):
     assert next(tmp_path.rglob("*.csv")).read_text().startswith("codigo_iso,level,period,")
 
 
-def test_a_longer_calendar_admits_entries_that_were_set_aside(spark, loaded, tmp_path):
-    copy = Warehouse(spark, str(shutil.copytree(loaded.root.uri, tmp_path / "copy")))
+@pytest.fixture
+def copy(spark, loaded, tmp_path):
+    return Warehouse(spark, shutil.copytree(loaded.root.uri, str(tmp_path / "copy")))
+
+
+def test_an_opening_balance_restates_its_own_series_and_no_other(spark, copy):
+    table, run = refined.FACT_BALANCES, Run()
+    before = keyed(copy.read(table), *table.grain)
+    area, currency, first_day = min(before)
+    opening = frame(spark, OPENING_BALANCES.ddl, [(area, currency, first_day, 1000)])
+    star.set_opening_balances(copy, opening, run)
+    star.load_balances(copy, run)
+    after = keyed(copy.read(table), *table.grain)
+    assert after.keys() == before.keys()
+    for key, row in after.items():
+        is_seeded = key[:2] == (area, currency)
+        assert row["saldo_final"] - before[key]["saldo_final"] == (1000 if is_seeded else 0)
+        assert (row["etl_batch_id"] == run.batch_id) == is_seeded
+        assert row["saldo_sk"] == before[key]["saldo_sk"]
+
+
+def test_a_balance_too_large_for_its_column_fails_the_load(spark, copy):
+    table, largest = refined.FACT_BALANCES, "CAST(9999999999999999.99 AS decimal(18,2))"
+    series = copy.read(table).where("data = '2025-12-31'")
+    star.set_opening_balances(copy, series.withColumn("saldo_inicial", F.expr(largest)), Run())
+    before = copy.version(table)
+    with pytest.raises(ArithmeticException):
+        star.load_balances(copy, Run())
+    assert copy.version(table) == before
+
+
+def test_a_longer_calendar_admits_entries_that_were_set_aside(spark, copy):
+    Warehouse(spark, copy.root.uri, calendar=Calendar(end=date(2026, 1, 31)))
+    copy = Warehouse(spark, copy.root.uri)
     fact, new_year = refined.FACT_TRANSACTIONS, "data = '2026-01-01'"
     waiting = values(copy.read(FACT_QUARANTINE[fact]).where(new_year), "natural_id")
-    longer = Calendar(end=date(2026, 1, 31))
-    star.load_calendar(copy, Run(), longer)
-    star.load_transaction_fact(copy, Run(), longer)
+    star.load_calendar(copy, Run())
+    star.load_transaction_fact(copy, Run())
     assert waiting and values(copy.read(fact).where(new_year), fact.natural_id) == waiting
     assert copy.read(FACT_QUARANTINE[fact]).where(new_year).isEmpty()
-    assert StoredLedger(copy).calendar == longer
