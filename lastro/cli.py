@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from lastro.folders import materialize
 from lastro.model.run import Run
-from lastro.plans import layers
+from lastro.plans.increments import load_increment, load_new_deliveries
 from lastro.plans.ingestion import LANDED_FILES, ingest_files
 from lastro.plans.ledger import Ledger, StoredLedger
+from lastro.plans.totals import refined_totals
 from lastro.quality.audit import audit_constraints
 from lastro.reports import cash, groups, open_items, partners, results
 from lastro.risk.workflows import exported_scores, scoring_stages
@@ -76,10 +77,10 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         warehouse = Warehouse(warehouse.spark, options.root, calendar=calendar)
     if options.input:
         feeds = Feeds.from_folder(warehouse.spark, options.input)
-        layers.load_increment(warehouse, feeds, _run(options), options.until)
+        load_increment(warehouse, feeds, _run(options), options.until)
     else:
-        layers.load_new_deliveries(warehouse, _run(options))
-    return layers.refined_totals(warehouse)
+        load_new_deliveries(warehouse, _run(options))
+    return refined_totals(warehouse)
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ class Location:
 
     spark: SparkSession
     uri: str
+    _ancestor: "Location | None" = field(default=None, repr=False, compare=False)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}", self._ancestor or self)
 
     @cached_property
     def _path(self):
@@ -26,6 +27,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._ancestor:
+            return self._ancestor._file_system
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -57,6 +60,11 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
+    def partitions(self, column: str) -> list[str]:
+        """The values of a column by which Spark has partitioned this folder."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
     def read_text(self) -> str:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -25,6 +25,7 @@ from lastro.plans.ledger import RawLedger
 from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules, quarantine
 from lastro.plans.strict import load_strictly
+from lastro.plans.totals import refined_totals, trusted_totals
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
@@ -47,14 +48,14 @@ def raw_to_trusted(
 ) -> DataFrame:
     """Load all eight trusted tables and return their control totals."""
     job = Workspace(spark, folder, root, run)
-    return layers.trusted_totals(job.load(layers.load_trusted), job.feeds)
+    return trusted_totals(job.load(layers.load_trusted), job.feeds)
 
 
 def trusted_to_refined(
     spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Load the trusted layer, build the star schema from it and return its control totals."""
-    return layers.refined_totals(Workspace(spark, folder, root, run).load(layers.load_both_layers))
+    return refined_totals(Workspace(spark, folder, root, run).load(layers.load_both_layers))
 
 
 def trusted_currencies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

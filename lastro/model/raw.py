@@ -220,6 +220,7 @@ CURRENCIES = _feed(
 TABLES = (TRANSACTIONS, PAYMENTS, RECEIPTS, PARTNERS, EMPLOYEES, AREAS, CATEGORIES)
 SIDE_FEEDS = (BOOKKEEPING, CREDIT_REVIEWS, LEAVING_NOTICES, CURRENCIES)
 FEEDS = (*TABLES, *SIDE_FEEDS)
+MASTER_FEEDS = (PARTNERS, CREDIT_REVIEWS, EMPLOYEES, LEAVING_NOTICES, AREAS, CATEGORIES, CURRENCIES)
 # These decide which rows the books hold and their amounts; the other feeds only describe them.
 ESSENTIAL = (TRANSACTIONS, PAYMENTS, RECEIPTS, PARTNERS, AREAS, CATEGORIES, CURRENCIES)
 FEED_NAMED = {feed.name: feed for feed in FEEDS}

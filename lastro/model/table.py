@@ -35,6 +35,11 @@ class Field:
     parent: "Table | None" = None
     default: object = None
 
+    @property
+    def cast(self) -> str:
+        """SQL that gives the column of this name its declared type."""
+        return f"CAST({self.name} AS {self.type}) AS {self.name}"
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:

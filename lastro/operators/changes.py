@@ -1,11 +1,11 @@
 """Working out what a set of new rows changes in a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.model.run import Run
 from lastro.model.table import STAMPS, Table
-from lastro.operators.shaping import apply_defaults, conform
+from lastro.operators.shaping import apply_defaults
 
 ACTION, FORMER_DAY = "action", "former_day"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -27,9 +27,10 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
     audited = [name for name in values if name in given and name not in table.unaudited]
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*table.grain, f"struct({', '.join(values)}) AS {name}")
+        keys, others = ([table[c].cast for c in columns] for columns in (table.grain, values))
+        return rows.selectExpr(*keys, f"struct({', '.join(others)}) AS {name}")
 
-    def differ(columns: list[str]):
+    def differ(columns: list[str]) -> Column:
         same = " AND ".join(f"_old.{name} <=> _new.{name}" for name in columns)
         return F.expr(f"NOT ({same or 'true'})")
 
@@ -49,7 +50,7 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
         .when(differ(unaudited), REWRITTEN)
     )
     former_day = f"_old.{table.period_of}" if table.period_of in values else "NULL"
-    complete = conform(apply_defaults(incoming, table, run), table)
+    complete = apply_defaults(incoming, table, run)
     return (
         packed(stored, "_old")
         .join(packed(complete, "_new"), list(table.grain), "full")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.ordered import running_totals
@@ -17,9 +17,10 @@ def fresh_key(grain: Sequence[str], above: int) -> Column:
     needs to know the size of another, and the keys depend on the data alone, not on partitioning
     or on which tasks were retried.
     """
-    lane = F.pmod(F.xxhash64(*grain), F.lit(LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*grain)).cast("bigint")
-    return (turn - 1) * LANES + lane + (above + 1)
+    columns = ", ".join(grain)
+    lane = f"pmod(xxhash64({columns}), {LANES})"
+    turn = f"bigint(row_number() OVER (PARTITION BY {lane} ORDER BY {columns})) - 1"
+    return F.expr(f"({turn}) * {LANES} + {lane} + {above + 1}")
 
 
 def keys_in_order(rows: DataFrame, key: str, order: Sequence[str], above: int) -> DataFrame:

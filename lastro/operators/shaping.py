@@ -57,7 +57,7 @@ def apply_defaults(rows: DataFrame, table: Table, run: Run) -> DataFrame:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in order and type. A value that does not fit fails the job."""
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
+    return rows.selectExpr(*(field.cast for field in table.fields))
 
 
 def try_conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -4,7 +4,8 @@ Each stored row remembers its delivery, so a batch is merged by letting the stor
 with the new deliveries of its id. Batches may therefore come in any order, and more than once.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,19 +15,21 @@ from lastro.folders import Scratch
 from lastro.functions.text import fold
 from lastro.functions.values import value_of
 from lastro.model import raw, trusted
+from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.model.sides import Side
-from lastro.model.support import JOURNAL, QUARANTINE
+from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.deliveries import latest
 from lastro.operators.history import with_version
 from lastro.operators.joins import among, lookup
+from lastro.operators.screening import Screening
 from lastro.operators.shaping import stack
 from lastro.plans import entities
 from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
-from lastro.plans.masters import deliveries_of, ids_in
-from lastro.plans.merging import Upstream, append_new, create, members, merge, stored_rows
-from lastro.plans.quarantine import quarantine, with_retries
+from lastro.plans.masters import deliveries_of, draft_journal, ids_in
+from lastro.plans.merging import Upstream, create, members, merge, stored_rows
+from lastro.plans.quarantine import quarantine, worth_retrying
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Draft, Warehouse
@@ -39,6 +42,7 @@ _NAMED_IN = {
     trusted.EMPLOYEES: "funcionario_informado",
     trusted.CURRENCIES: "moeda_informada",
 }
+_REFUSED_ENTRIES = QUARANTINE[raw.TRANSACTIONS]
 _INHERITED = ("transacao_sk", "moeda_sk", "codigo_iso")
 
 
@@ -48,179 +52,212 @@ def load_transactions(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     Stored entries are re-pointed where a late master change gives their date another version.
     Quarantined ones are judged again once a member that they name has arrived.
     """
-    table, feed = trusted.TRANSACTIONS, raw.TRANSACTIONS
-    upstream = Upstream(warehouse, table, trusted.MASTERS)
-    awaited = Upstream(warehouse, QUARANTINE[feed], list(ENTRY_PARENTS.values()))
-    delivered = feed in batch or raw.BOOKKEEPING in batch
-    if upstream.unchanged and awaited.unchanged and not delivered:
-        return
-
-    arrivals = {
-        column: changes.select(master.natural_id)
-        for column, master in ENTRY_PARENTS.items()
-        if (changes := awaited.changes(master)) is not None
-    }
-    judged = with_retries(warehouse, feed, batch.spread(feed), arrivals)
-    screening = entities.screen_transactions(
-        judged, lambda rows, master: (_point(warehouse, rows, master), f"{master.key} IS NOT NULL")
-    )
-
-    def draft_table(newest: DataFrame) -> Draft:
-        draft = _merge_latest(
-            warehouse,
-            table,
-            run,
-            entities.tidy_entries(newest),
-            also_affected=lambda: _outdated_entries(warehouse, batch, upstream),
-            relink=partial(_repoint_to_parents, warehouse, upstream),
-            complete=partial(_complete_entries, warehouse, batch),
-        )
-        return draft.amend(notes=upstream.notes)
-
-    def draft_quarantine(rejected: DataFrame) -> Draft:
-        return quarantine(warehouse, feed, judged, rejected, run).amend(notes=awaited.notes)
-
-    with Scratch(warehouse.spark) as scratch:
-        newest, rejected = screening.sort_out(scratch)
-        jobs = [partial(draft_table, newest), partial(draft_quarantine, rejected)]
-        if raw.BOOKKEEPING in batch:
-            journal, details = JOURNAL[raw.BOOKKEEPING], batch[raw.BOOKKEEPING]
-            jobs.insert(0, partial(append_new, warehouse, journal, details, "ingestion_id"))
-        # The quarantine lets go of a delivery only after the table has taken it.
-        warehouse.publish(*concurrently(warehouse.spark, *jobs))
+    _TransactionLoad(warehouse, batch, run).execute()
 
 
 def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -> None:
     """Upsert a batch of payments or receipts, and admit those whose entry has arrived since."""
-    refused = QUARANTINE[raw.TRANSACTIONS]
-    upstream = Upstream(warehouse, side.table, [trusted.TRANSACTIONS])
-    awaited = Upstream(warehouse, QUARANTINE[side.feed], [trusted.TRANSACTIONS, refused])
-    if upstream.unchanged and awaited.unchanged and side.feed not in batch:
-        return
-
-    arrived = []
-    if (changes := awaited.changes(trusted.TRANSACTIONS)) is not None:
-        arrived.append(changes.select(TRANSACTION_ID))
-    if (changes := awaited.changes(refused)) is not None:
-        arrived.append(ids_in(changes, raw.TRANSACTIONS))
-    arrivals = {"id_transacao_raw": stack(arrived)} if arrived else {}
-    judged = with_retries(warehouse, side.feed, batch.spread(side.feed), arrivals)
-
-    entries = parents = warehouse.read(trusted.TRANSACTIONS).select(TRANSACTION_ID, *_INHERITED)
-    if warehouse.exists(side.table):
-        named = judged.select(value_of(side.feed["id_transacao_raw"]).alias(TRANSACTION_ID))
-        parents = among(entries, named)
-    screening = entities.screen_settlements(judged, side, parents)
-
-    def draft_table(newest: DataFrame) -> Draft:
-        draft = _merge_latest(
-            warehouse,
-            side.table,
-            run,
-            newest.withColumn(side.method, fold(side.method)).drop("has_transaction"),
-            also_affected=lambda: _outdated_settlements(warehouse, side, upstream),
-            relink=partial(_follow_currency, upstream),
+    _SettlementLoad(warehouse, batch, run, side).execute()
+
+
+class _Load(ABC):
+    """The steps that entries and settlements share. Subclasses name the tables and the rules."""
+
+    feed: Feed
+    table: Table
+    # Feeds that add details to a row, and are journaled because they may come before it.
+    side_feeds: Sequence[Feed] = ()
+    # The tables that stored rows point to, and those that decide about quarantined ones.
+    parents: Sequence[Table]
+    awaited_parents: Sequence[Table]
+
+    def __init__(self, warehouse: Warehouse, batch: Feeds, run: Run):
+        self.warehouse, self.batch, self.run = warehouse, batch, run
+        self.upstream = Upstream(warehouse, self.table, self.parents)
+        self.awaited = Upstream(warehouse, QUARANTINE[self.feed], self.awaited_parents)
+
+    @abstractmethod
+    def arrivals(self) -> dict[str, DataFrame]:
+        """For each raw column that names a parent, the ids whose standing has changed."""
+
+    @abstractmethod
+    def screen(self, deliveries: DataFrame) -> Screening:
+        """Judge deliveries and give them the keys of their parents."""
+
+    @abstractmethod
+    def tidy(self, accepted: DataFrame) -> DataFrame:
+        """Bring accepted deliveries into the form in which the table stores their values."""
+
+    @abstractmethod
+    def outdated(self) -> list[DataFrame]:
+        """The ids of stored rows that are out of date even without a new delivery."""
+
+    @abstractmethod
+    def relink(self, stored: DataFrame) -> DataFrame:
+        """Bring the parent keys of stored rows up to date."""
+
+    def complete(self, winners: DataFrame, ids: DataFrame | None) -> DataFrame:
+        """Add the remaining columns, given the ids of all winners or None in a first load."""
+        return winners
+
+    def explain(self, rejected: DataFrame) -> DataFrame:
+        """Refine the reasons of rejected deliveries."""
+        return rejected
+
+    def execute(self) -> None:
+        warehouse, batch = self.warehouse, self.batch
+        details = [feed for feed in self.side_feeds if feed in batch]
+        caught_up = self.upstream.unchanged and self.awaited.unchanged
+        if caught_up and not details and self.feed not in batch:
+            return
+
+        with Scratch(warehouse.spark) as scratch:
+            (judged, accepted, rejected), outdated, *journals = concurrently(
+                warehouse.spark,
+                partial(self._judge, scratch),
+                partial(self._find_outdated, scratch),
+                *(partial(draft_journal, warehouse, batch, feed) for feed in details),
+            )
+            table, set_aside = concurrently(
+                warehouse.spark,
+                lambda: self._draft_table(self.tidy(accepted), outdated),
+                lambda: quarantine(warehouse, self.feed, judged, self.explain(rejected), self.run),
+            )
+        # The quarantine lets go of a delivery only after the table has taken it.
+        warehouse.publish(
+            *journals,
+            table.amend(notes=self.upstream.notes),
+            set_aside.amend(notes=self.awaited.notes),
         )
-        return draft.amend(notes=upstream.notes)
-
-    def draft_quarantine(rejected: DataFrame) -> Draft:
-        refused_ids = ids_in(warehouse.read(refused), raw.TRANSACTIONS)
-        explained = entities.explain_orphans(rejected, refused_ids)
-        return quarantine(warehouse, side.feed, judged, explained, run).amend(notes=awaited.notes)
-
-    with Scratch(warehouse.spark) as scratch:
-        newest, rejected = screening.sort_out(scratch)
-        jobs = partial(draft_table, newest), partial(draft_quarantine, rejected)
-        warehouse.publish(*concurrently(warehouse.spark, *jobs))
-
-
-def _merge_latest(
-    warehouse: Warehouse,
-    table: Table,
-    run: Run,
-    arrived: DataFrame,
-    also_affected: Callable[[], Sequence[DataFrame]],
-    relink: Callable[[DataFrame], DataFrame],
-    complete: Callable[[DataFrame, DataFrame | None], DataFrame] = lambda rows, ids: rows,
-) -> Draft:
-    """Draft a table with the latest delivery, stored or newly accepted, of each affected id.
-
-    arrived: the latest accepted delivery of each id in the batch.
-    also_affected: the ids of stored rows that are out of date even without a new delivery.
-    relink: brings the parent keys of stored rows up to date.
-    complete: adds the remaining columns to the winners, given the affected ids (None for all).
-    """
-    key = table.natural_id
-    if not warehouse.exists(table):
-        return create(warehouse, table, complete(arrived, None), run)
-    with Scratch(warehouse.spark) as scratch:
-        ids = arrived.select(key)
-        if outdated := also_affected():
-            ids = scratch.keep(stack([ids, *outdated]).distinct())
+
+    def _judge(self, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The deliveries to judge, the latest accepted one of each id, and the rejected ones."""
+        judged = self.batch.spread(self.feed)
+        if self.warehouse.exists(QUARANTINE[self.feed]) and (arrivals := self.arrivals()):
+            retried = worth_retrying(self.warehouse, self.feed, self.batch[self.feed], arrivals)
+            judged = stack([judged, scratch.keep(retried)])
+        return judged, *self.screen(judged).sort_out(scratch)
+
+    def _find_outdated(self, scratch: Scratch) -> list[DataFrame]:
+        found = self.outdated() if self.warehouse.exists(self.table) else []
+        return [scratch.keep(stack(found).distinct())] if found else []
+
+    def _draft_table(self, arrived: DataFrame, outdated: list[DataFrame]) -> Draft:
+        """Draft the table with the latest delivery, stored or just arrived, of each affected id."""
+        warehouse, table, key = self.warehouse, self.table, self.table.natural_id
+        if not warehouse.exists(table):
+            return create(warehouse, table, self.complete(arrived, None), self.run)
+        ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
-        winners = latest(arrived.unionByName(relink(stored).select(arrived.columns)), [key])
-        return merge(warehouse, table, complete(winners, ids), run, replacing=stored)
-
-
-def _point(warehouse: Warehouse, entries: DataFrame, master: Table) -> DataFrame:
-    """Add the key of the master's version for each entry's date; null for an unknown member."""
-    history = members(warehouse, master).withColumnRenamed(master.natural_id, _NAMED_IN[master])
-    return with_version(entries, history, _NAMED_IN[master], "data_transacao", master.key)
-
-
-def _repoint_to_parents(warehouse: Warehouse, upstream: Upstream, entries: DataFrame) -> DataFrame:
-    for master in filter(upstream.has_changed, ENTRY_PARENTS.values()):
-        entries = _point(warehouse, entries.drop(master.key), master)
-    return entries
-
-
-def _complete_entries(
-    warehouse: Warehouse, batch: Feeds, entries: DataFrame, ids: DataFrame | None
-) -> DataFrame:
-    """Add what an entry may lack: bookkeeping details, its employee and its currency."""
-    details = deliveries_of(warehouse, batch, raw.BOOKKEEPING, ids)
-    booked = entities.with_bookkeeping(entries, details)
-    pointed = _point(warehouse, _point(warehouse, booked, trusted.CURRENCIES), trusted.EMPLOYEES)
-    employee = F.when(F.isnotnull("funcionario_sk"), F.col("funcionario_informado"))
-    return pointed.withColumns(
-        {
-            "codigo_iso": F.when(F.isnotnull("moeda_sk"), F.col("moeda_informada")),
-            "id_funcionario_natural": employee.otherwise(PLACEHOLDER_ID),
-            "funcionario_sk": F.coalesce("funcionario_sk", F.lit(PLACEHOLDER_KEY)),
+        rivals = self.relink(stored).selectExpr(*arrived.columns)
+        winners = latest(arrived.unionByName(rivals), [key])
+        return merge(warehouse, table, self.complete(winners, ids), self.run, replacing=stored)
+
+
+class _TransactionLoad(_Load):
+    feed, table = raw.TRANSACTIONS, trusted.TRANSACTIONS
+    side_feeds = (raw.BOOKKEEPING,)
+    parents = trusted.MASTERS
+    awaited_parents = tuple(ENTRY_PARENTS.values())
+
+    def arrivals(self) -> dict[str, DataFrame]:
+        return {
+            column: changes.select(master.natural_id)
+            for column, master in ENTRY_PARENTS.items()
+            if (changes := self.awaited.changes(master)) is not None
         }
-    )
-
-
-def _outdated_entries(warehouse: Warehouse, batch: Feeds, upstream: Upstream) -> list[DataFrame]:
-    """Ids of entries with new bookkeeping details, or whose date now falls in another version."""
-    outdated = []
-    if raw.BOOKKEEPING in batch:
-        outdated.append(ids_in(batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
-    for master, named_in in _NAMED_IN.items():
-        if (changes := upstream.changes(master)) is not None:
-            pointers = warehouse.read(trusted.TRANSACTIONS).selectExpr(
-                TRANSACTION_ID, named_in, "data_transacao", f"{master.key} AS stored_key"
-            )
-            concerned = among(pointers, changes.selectExpr(f"{master.natural_id} AS {named_in}"))
-            moved = f"NOT nullif(stored_key, {PLACEHOLDER_KEY}) <=> {master.key}"
-            repointed = _point(warehouse, concerned, master)
-            outdated.append(repointed.where(moved).select(TRANSACTION_ID))
-    return outdated
-
-
-def _follow_currency(upstream: Upstream, settlements: DataFrame) -> DataFrame:
-    """Give the settlements of changed entries the currency that their entry has now."""
-    changes = upstream.changes(trusted.TRANSACTIONS)
-    if changes is None:
-        return settlements
-    now = changes.select(TRANSACTION_ID, F.struct(*_INHERITED).alias("_now"))
-    inherited = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in _INHERITED}
-    return lookup(settlements, now, TRANSACTION_ID).withColumns(inherited).drop("_now")
-
-
-def _outdated_settlements(warehouse: Warehouse, side: Side, upstream: Upstream) -> list[DataFrame]:
-    """Ids of settlements whose entry has changed its currency."""
-    if upstream.unchanged:
-        return []
-    stored = warehouse.read(side.table).withColumn("stored_key", F.col("moeda_sk"))
-    return [_follow_currency(upstream, stored).where("NOT stored_key <=> moeda_sk").select(side.id)]
+
+    def screen(self, deliveries: DataFrame) -> Screening:
+        def find_member(rows: DataFrame, master: Table) -> tuple[DataFrame, str]:
+            return self._point(rows, master), f"{master.key} IS NOT NULL"
+
+        return entities.screen_transactions(deliveries, find_member)
+
+    def tidy(self, accepted: DataFrame) -> DataFrame:
+        return entities.tidy_entries(accepted)
+
+    def outdated(self) -> list[DataFrame]:
+        """Entries with new bookkeeping details, or whose date now falls in another version."""
+        found = []
+        if raw.BOOKKEEPING in self.batch:
+            found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
+        for master, named_in in _NAMED_IN.items():
+            if (changes := self.upstream.changes(master)) is not None:
+                pointers = self.warehouse.read(self.table).selectExpr(
+                    TRANSACTION_ID, named_in, "data_transacao", f"{master.key} AS stored_key"
+                )
+                concerned = among(pointers, changes.select(master.natural_id).toDF(named_in))
+                moved = f"NOT nullif(stored_key, {PLACEHOLDER_KEY}) <=> {master.key}"
+                found.append(self._point(concerned, master).where(moved).select(TRANSACTION_ID))
+        return found
+
+    def relink(self, stored: DataFrame) -> DataFrame:
+        for master in filter(self.upstream.has_changed, ENTRY_PARENTS.values()):
+            stored = self._point(stored.drop(master.key), master)
+        return stored
+
+    def complete(self, winners: DataFrame, ids: DataFrame | None) -> DataFrame:
+        """Add what an entry may lack: bookkeeping details, its employee and its currency."""
+        details = deliveries_of(self.warehouse, self.batch, raw.BOOKKEEPING, ids)
+        booked = entities.with_bookkeeping(winners, details)
+        pointed = self._point(self._point(booked, trusted.CURRENCIES), trusted.EMPLOYEES)
+        employee = F.when(F.isnotnull("funcionario_sk"), F.col("funcionario_informado"))
+        return pointed.withColumns(
+            {
+                "codigo_iso": F.when(F.isnotnull("moeda_sk"), F.col("moeda_informada")),
+                "id_funcionario_natural": employee.otherwise(PLACEHOLDER_ID),
+                "funcionario_sk": F.coalesce("funcionario_sk", F.lit(PLACEHOLDER_KEY)),
+            }
+        )
+
+    def _point(self, entries: DataFrame, master: Table) -> DataFrame:
+        """Add the key of the master's version for each entry's date; null for an unknown member."""
+        named_in = _NAMED_IN[master]
+        history = members(self.warehouse, master).withColumnRenamed(master.natural_id, named_in)
+        return with_version(entries, history, named_in, "data_transacao", master.key)
+
+
+class _SettlementLoad(_Load):
+    parents = (trusted.TRANSACTIONS,)
+    awaited_parents = (trusted.TRANSACTIONS, _REFUSED_ENTRIES)
+
+    def __init__(self, warehouse: Warehouse, batch: Feeds, run: Run, side: Side):
+        self.side, self.feed, self.table = side, side.feed, side.table
+        super().__init__(warehouse, batch, run)
+
+    def arrivals(self) -> dict[str, DataFrame]:
+        ids = []
+        if (changes := self.awaited.changes(trusted.TRANSACTIONS)) is not None:
+            ids.append(changes.select(TRANSACTION_ID))
+        if (changes := self.awaited.changes(_REFUSED_ENTRIES)) is not None:
+            ids.append(ids_in(changes, raw.TRANSACTIONS))
+        return {"id_transacao_raw": stack(ids)} if ids else {}
+
+    def screen(self, deliveries: DataFrame) -> Screening:
+        entries = self.warehouse.read(trusted.TRANSACTIONS).select(TRANSACTION_ID, *_INHERITED)
+        if self.warehouse.exists(self.table):
+            settled = value_of(self.feed["id_transacao_raw"]).alias(TRANSACTION_ID)
+            entries = among(entries, deliveries.select(settled))
+        return entities.screen_settlements(deliveries, self.side, entries)
+
+    def tidy(self, accepted: DataFrame) -> DataFrame:
+        return accepted.withColumn(self.side.method, fold(self.side.method)).drop("has_transaction")
+
+    def outdated(self) -> list[DataFrame]:
+        """Settlements whose entry has changed its currency."""
+        if self.upstream.unchanged:
+            return []
+        stored = self.warehouse.read(self.table).withColumn("stored_key", F.col("moeda_sk"))
+        return [self.relink(stored).where("NOT stored_key <=> moeda_sk").select(self.side.id)]
+
+    def relink(self, stored: DataFrame) -> DataFrame:
+        changes = self.upstream.changes(trusted.TRANSACTIONS)
+        if changes is None:
+            return stored
+        now = changes.select(TRANSACTION_ID, F.struct(*_INHERITED).alias("_now"))
+        inherited = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in _INHERITED}
+        return lookup(stored, now, TRANSACTION_ID).withColumns(inherited).drop("_now")
+
+    def explain(self, rejected: DataFrame) -> DataFrame:
+        refused = ids_in(self.warehouse.read(_REFUSED_ENTRIES), raw.TRANSACTIONS)
+        return entities.explain_orphans(rejected, refused)

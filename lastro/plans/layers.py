@@ -1,30 +1,17 @@
 """Whole stages of the warehouse: parents before children, independent tables side by side."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lastro.folders import Scratch
-from lastro.functions.money import or_zero
-from lastro.model import raw, refined, trusted
+from lastro.model import raw, trusted
 from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
-from lastro.model.support import FACT_QUARANTINE, QUARANTINE
-from lastro.model.table import MONEY, Table
-from lastro.operators.shaping import stack
 from lastro.plans import entries, masters, star
-from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules
 from lastro.session import concurrently
-from lastro.sources.feeds import Feeds, loaded_between
-from lastro.sources.versions import VersionLog
+from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def load_areas_and_employees(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     masters.load_areas(warehouse, batch, run)
@@ -82,25 +69,28 @@ def load_refined(warehouse: Warehouse, run: Run) -> None:
     star.load_balances(warehouse, run)
 
 
-def load_through_facts(
+def steps_to_facts(
     warehouse: Warehouse, batch: Feeds, run: Run, sides: Sequence[Side] = SIDES
-) -> None:
-    """Take a batch to the transaction and settlement facts.
+) -> Iterator[Sequence[raw.Feed]]:
+    """Take a batch to the transaction and settlement facts, yielding the feeds each step used up.
 
     The layers overlap: a table is published to the star while its children are being loaded.
     """
     spark = warehouse.spark
     load_masters(warehouse, batch, run)
+    yield raw.MASTER_FEEDS
     concurrently(
         spark,
         partial(entries.load_transactions, warehouse, batch, run),
         partial(load_dimensions, warehouse, run),
     )
+    yield raw.TRANSACTIONS, raw.BOOKKEEPING
     concurrently(
         spark,
         *(partial(entries.load_settlements, warehouse, batch, run, side) for side in sides),
         partial(star.load_transaction_fact, warehouse, run),
     )
+    yield [side.feed for side in sides]
     concurrently(
         spark,
         *(partial(star.load_settlement_fact, warehouse, run, side) for side in sides),
@@ -108,123 +98,15 @@ def load_through_facts(
     )
 
 
+def load_through_facts(
+    warehouse: Warehouse, batch: Feeds, run: Run, sides: Sequence[Side] = SIDES
+) -> None:
+    """Run all of ``steps_to_facts``."""
+    for _ in steps_to_facts(warehouse, batch, run, sides):
+        pass
+
+
 def load_both_layers(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """The result of ``load_trusted`` followed by ``load_refined``, in less time."""
     load_through_facts(warehouse, batch, run)
     star.load_balances(warehouse, run)
-
-
-def load_mark(warehouse: Warehouse) -> datetime | None:
-    """The load time up to which raw deliveries have reached both layers."""
-    log = _marks(warehouse)
-    mark = log[log.latest()].get("mark")
-    return datetime.fromisoformat(mark) if mark else None
-
-
-def load_increment(
-    warehouse: Warehouse, feeds: Feeds, run: Run, until: datetime | None = None
-) -> None:
-    """Take the deliveries after the stored mark, up to ``until``, through both layers.
-
-    The mark advances only after the last table, so a stopped run is simply started again.
-    """
-    after = load_mark(warehouse)
-    increment = feeds.where(loaded_between(after, until))
-    newest = _newest_deliveries(increment)
-    with Scratch(warehouse.spark) as scratch:
-        batch = increment.only(*newest)
-        if after is not None:
-            # Several steps read the increment; they should not each search the raw tables for it.
-            copies = (partial(scratch.keep, increment.spread(feed)) for feed in newest)
-            batch = Feeds.of(feeds.spark, dict(zip(newest, concurrently(feeds.spark, *copies))))
-        load_both_layers(warehouse, batch, run)
-    if newest:
-        log, mark = _marks(warehouse), until or max(newest.values())
-        log.add(log.latest() + 1, {"mark": mark.isoformat(), "batch_id": run.batch_id})
-
-
-def load_new_deliveries(warehouse: Warehouse, run: Run) -> None:
-    """Take what has been appended to the warehouse's own raw layer through the other two.
-
-    It goes by what was appended, not by load time: an export may bring rows stamped long ago.
-    """
-    log = VersionLog(warehouse.root / "control" / "raw_versions")
-    number = log.latest()
-    versions = {feed.name: warehouse.version(raw.STORED[feed]).number for feed in raw.FEEDS}
-    appended = {
-        feed: rows.select(feed.columns)
-        for feed, table in raw.STORED.items()
-        if (rows := warehouse.read_appended(table, log[number].get(feed.name, 0))) is not None
-    }
-    load_both_layers(warehouse, Feeds.of(warehouse.spark, appended), run)
-    if appended:
-        log.add(number + 1, versions)
-
-
-def _marks(warehouse: Warehouse) -> VersionLog:
-    return VersionLog(warehouse.root / "control" / "load_mark")
-
-
-def _newest_deliveries(feeds: Feeds) -> dict[raw.Feed, datetime]:
-    """The highest load time of each feed that has rows."""
-    times = stack(
-        feeds[feed].selectExpr(f"'{feed.name}' AS feed", "unix_micros(ingestion_ts) AS micros")
-        for feed in raw.FEEDS
-    )
-    return {
-        raw.FEED_NAMED[name]: _EPOCH + timedelta(microseconds=micros)
-        for name, micros in times.groupBy("feed").agg(F.max("micros")).collect()
-    }
-
-
-def trusted_totals(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
-    """Per trusted table: rows delivered, rejected and stored, members, and its control total."""
-
-    def contributions(table: Table) -> list[DataFrame]:
-        feed = raw.FEED_NAMED[table.name]
-        # A member has exactly one current version, and other tables one row per id.
-        is_member = "CAST(is_current AS int)" if table in trusted.MASTERS else "1"
-        return [
-            feeds[feed].selectExpr("1 AS raw_rows"),
-            warehouse.read(QUARANTINE[feed]).selectExpr("n_copies AS rejected_rows"),
-            _stored(warehouse, table, f"{is_member} AS natural_keys"),
-        ]
-
-    counts = ["raw_rows", "rejected_rows", "stored_rows", "natural_keys"]
-    return _totals(warehouse, {table: contributions(table) for table in trusted.TABLES}, counts)
-
-
-def refined_totals(warehouse: Warehouse, tables: Sequence[Table] = refined.TABLES) -> DataFrame:
-    """Per refined table: rows stored and rejected, and its control total."""
-    contributions = {table: [_stored(warehouse, table, "0 AS rejected_rows")] for table in tables}
-    for fact in contributions.keys() & FACT_QUARANTINE.keys():
-        rejected = warehouse.read(FACT_QUARANTINE[fact])
-        contributions[fact].append(rejected.selectExpr("1 AS rejected_rows"))
-    return _totals(warehouse, contributions, ["stored_rows", "rejected_rows"])
-
-
-def _stored(warehouse: Warehouse, table: Table, *more: str) -> DataFrame:
-    amount = f"CAST({table.amount or 'NULL'} AS {MONEY}) AS amount"
-    return members(warehouse, table).selectExpr("1 AS stored_rows", amount, *more)
-
-
-def _totals(
-    warehouse: Warehouse, contributions: dict[Table, list[DataFrame]], counts: Sequence[str]
-) -> DataFrame:
-    """Sum what each table's rows contribute, in one aggregation. Empty tables get zeros."""
-    names = [table.name for table in contributions]
-    labelled = [
-        part.withColumn("tabela", F.lit(table.name))
-        for table, parts in contributions.items()
-        for part in parts
-    ]
-    every_table = warehouse.spark.sql("SELECT 1").select(F.explode(F.lit(names)).alias("tabela"))
-    has_amount = F.col("tabela").isin([table.name for table in contributions if table.amount])
-    return (
-        stack([*labelled, every_table])
-        .groupBy("tabela")
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-            F.when(has_amount, or_zero(F.sum("amount"))).alias("control_total"),
-        )
-    )

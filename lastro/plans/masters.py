@@ -18,7 +18,7 @@ from lastro.model.run import Run
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.model.table import Table
 from lastro.operators.history import START, with_version
-from lastro.operators.joins import among
+from lastro.operators.joins import lookup
 from lastro.operators.screening import Screening, screen
 from lastro.operators.shaping import apply_defaults, no_rows, stack
 from lastro.plans import entities
@@ -109,14 +109,21 @@ def ids_in(deliveries: DataFrame, feed: Feed) -> DataFrame:
 def deliveries_of(
     warehouse: Warehouse, batch: Feeds, feed: Feed, ids: DataFrame | None
 ) -> DataFrame:
-    """Everything delivered so far, the batch included, for the given natural ids or for all."""
+    """The journal's deliveries for the given natural ids, or all of them, and the batch's.
+
+    After a restart the batch is in both, which no history or latest row can tell.
+    """
     if not warehouse.exists(JOURNAL[feed]):
         return batch[feed]
     journal = warehouse.read(JOURNAL[feed])
-    if ids is None:
-        return stack([journal, not_yet_in(warehouse, JOURNAL[feed], batch[feed], "ingestion_id")])
-    named = journal.withColumn("_id", value_of(feed.id_field))
-    return stack([among(named, ids.toDF("_id")).drop("_id"), batch[feed]])
+    if ids is not None:
+        named = journal.withColumn("_id", value_of(feed.id_field))
+        journal = lookup(named, ids.toDF("_id"), "_id", "left_semi").drop("_id")
+    return journal.unionByName(batch[feed])
+
+
+def draft_journal(warehouse: Warehouse, batch: Feeds, feed: Feed) -> Draft:
+    return append_new(warehouse, JOURNAL[feed], batch[feed], "ingestion_id")
 
 
 def _load(
@@ -133,26 +140,24 @@ def _load(
         warehouse.publish(empty.amend(notes=notes))
         return
 
-    ids = None if everyone else stack(ids_in(batch[feed], feed) for feed in delivered)
-    main, *sides = (deliveries_of(warehouse, batch, feed, ids) for feed in feeds)
-    screening = master.screen(main)
+    ids = None if everyone else stack(ids_in(batch[f], f) for f in delivered).distinct()
 
     def draft_history() -> Draft:
+        main, *sides = (deliveries_of(warehouse, batch, feed, ids) for feed in feeds)
         # Members that no feed has ever named were inserted by hand, and stay.
-        named = ids_in(main, master.feed) if everyone else ids
-        replacing = stored_rows(warehouse, master.table, named.distinct())
-        rows = master.build(screening.accepted(), *sides)
+        named = ids_in(main, master.feed).distinct() if everyone else ids
+        rows = master.build(master.screen(main).accepted(), *sides)
+        replacing = stored_rows(warehouse, master.table, named)
         return merge(warehouse, master.table, rows, run, replacing).amend(notes=notes)
 
     def draft_quarantine() -> Draft:
-        table = QUARANTINE[master.feed]
-        if everyone:
-            return merge(warehouse, table, screening.rejected(), run)
-        rejected = apply_defaults(master.screen(batch[master.feed]).rejected(), table, run)
+        table, journal, new = QUARANTINE[master.feed], JOURNAL[master.feed], batch[master.feed]
+        if everyone and warehouse.exists(journal):
+            unseen = not_yet_in(warehouse, journal, new, "ingestion_id")
+            rejected = master.screen(warehouse.read(journal).unionByName(unseen)).rejected()
+            return merge(warehouse, table, rejected, run)
+        rejected = apply_defaults(master.screen(new).rejected(), table, run)
         return append_new(warehouse, table, rejected, "ingestion_id")
 
-    journals = (
-        partial(append_new, warehouse, JOURNAL[feed], batch[feed], "ingestion_id")
-        for feed in delivered
-    )
+    journals = (partial(draft_journal, warehouse, batch, feed) for feed in delivered)
     warehouse.publish(*concurrently(warehouse.spark, *journals, draft_quarantine, draft_history))

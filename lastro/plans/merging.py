@@ -17,7 +17,7 @@ from lastro.operators.constraints import enforce
 from lastro.operators.deliveries import latest
 from lastro.operators.joins import among, lookup
 from lastro.operators.keys import fresh_key
-from lastro.operators.shaping import apply_defaults, conform, stack
+from lastro.operators.shaping import apply_defaults, stack
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
@@ -29,7 +29,10 @@ def members(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given distinct keys. Other periods are read for the key alone."""
+    """The stored rows with the given keys, none of which may repeat more than a few times.
+
+    Periods without any of them are read for the key column alone.
+    """
     if not warehouse.exists(table):
         return warehouse.read(table)
     found = lookup(members(warehouse, table), keys, keys.columns, "left_semi")
@@ -64,17 +67,15 @@ def merge(
         new_key = fresh_key(table.grain, warehouse.version(table).last_key)
         changes = changes.withColumn(table.key, F.coalesce(table.key, new_key))
     name = uuid.uuid4().hex
-    changes.write.parquet((warehouse.folder(table) / "changes" / name).uri)
-
-    changes = _read_changes(warehouse, table, name)
-    periods = warehouse.layout.periods_in(changes, table, FORMER_DAY)
+    periods = _write_changes(warehouse, table, name, changes)
     if not periods:
         return warehouse.unchanged(table)
-    changed = conform(changes.where(F.col(ACTION) != DELETED), table)
+    changes = _read_changes(warehouse, table, name)
+    changed = changes.where(F.col(ACTION) != DELETED).drop(ACTION, FORMER_DAY)
     untouched = warehouse.read(table, periods).join(changes, list(table.grain), "left_anti")
     draft, last_key = concurrently(
         warehouse.spark,
-        lambda: warehouse.stage(table, changed, replacing=periods, clustered=untouched),
+        lambda: warehouse.stage(table, untouched.unionByName(changed), periods, clustered=True),
         lambda: _verify(warehouse, table, changed, few_rows=True),
     )
     return draft.amend(changes=name, last_key=last_key)
@@ -88,10 +89,7 @@ def create(
         rows = rows.withColumn(table.key, fresh_key(table.grain, warehouse.version(table).last_key))
     parts = [rows, _placeholder(warehouse, table)] if table.placeholder else [rows]
     complete = stack(apply_defaults(part, table, run) for part in parts)
-    if clustered:
-        draft = warehouse.stage(table, clustered=complete)
-    else:
-        draft = warehouse.stage(table, complete)
+    draft = warehouse.stage(table, complete, clustered=clustered)
     written = warehouse.read(table, version=draft.version)
     return draft.amend(last_key=_verify(warehouse, table, written))
 
@@ -172,9 +170,19 @@ class Upstream:
         return self._warehouse.changed_periods(source, self._seen(source))
 
 
+def _write_changes(warehouse: Warehouse, table: Table, name: str, changes: DataFrame) -> set[int]:
+    """Store a change set by period, and return the periods that its rows enter or leave."""
+    layout, folder = warehouse.layout, warehouse.folder(table) / "changes" / name
+    now, before = layout.period_column(table), layout.period_column(table, FORMER_DAY)
+    placed = changes.withColumn("periods", F.concat_ws("_", now, F.nullif(before, now)))
+    layout.cluster(placed, table, "periods").write.partitionBy("periods").parquet(folder.uri)
+    return {int(period) for both in folder.partitions("periods") for period in both.split("_")}
+
+
 def _read_changes(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
     reader = warehouse.spark.read.schema(f"{table.ddl}, {ACTION} string, {FORMER_DAY} date")
-    return reader.parquet((warehouse.folder(table) / "changes" / name).uri)
+    folder = warehouse.folder(table) / "changes" / name
+    return reader.parquet(folder.uri, recursiveFileLookup=True)
 
 
 def _verify(warehouse: Warehouse, table: Table, rows: DataFrame, few_rows: bool = False) -> int:

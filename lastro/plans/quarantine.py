@@ -26,20 +26,18 @@ def quarantine(
     return merge(warehouse, table, rejected, run, replacing)
 
 
-def with_retries(
+def worth_retrying(
     warehouse: Warehouse, feed: Feed, batch: DataFrame, arrivals: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The batch, plus the quarantined deliveries that name a parent which has arrived since.
+    """The quarantined deliveries, outside the batch, that name a parent which has arrived since.
 
     ``arrivals`` gives, for a raw column, the natural ids of such parents.
     """
     table = QUARANTINE[feed]
-    if not arrivals or not warehouse.exists(table):
-        return batch
     named = warehouse.read(table).withColumns({f"_{c}": value_of(feed[c]) for c in arrivals})
     waiting = among_any(named, {f"_{column}": ids for column, ids in arrivals.items()})
     retried = waiting.join(batch.select("ingestion_id").distinct(), "ingestion_id", "left_anti")
-    return stack([batch, retried.select(*feed.columns, "n_copies")])
+    return retried.selectExpr(*feed.columns, "n_copies")
 
 
 def count_rules(warehouse: Warehouse) -> DataFrame:

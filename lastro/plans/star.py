@@ -71,17 +71,22 @@ def load_settlement_fact(warehouse: Warehouse, run: Run, side: Side) -> None:
     entries = facts.inherited_by_settlements(
         warehouse.read(trusted.TRANSACTIONS), "parceiro_sk", "funcionario_sk"
     )
-    with Scratch(warehouse.spark) as scratch:
-        if not upstream.from_scratch:
-            changed = {
-                column: changes.select(column)
-                for column, source in sources.items()
-                if (changes := upstream.changes(source)) is not None
-            }
-            settlements = scratch.keep(among_any(settlements, changed))
-            entries = among(entries, settlements.select(TRANSACTION_ID))
+
+    def judge(settlements: DataFrame, entries: DataFrame) -> DataFrame:
         linked = lookup(settlements, entries, TRANSACTION_ID)
-        judged = facts.judge_settlements(linked, side, warehouse.calendar)
+        return facts.judge_settlements(linked, side, warehouse.calendar)
+
+    if upstream.from_scratch:
+        _load_fact(warehouse, run, side.fact, judge(settlements, entries), upstream)
+        return
+    changed = {
+        column: changes.select(column)
+        for column, source in sources.items()
+        if (changes := upstream.changes(source)) is not None
+    }
+    with Scratch(warehouse.spark) as scratch:
+        affected = scratch.keep(among_any(settlements, changed))
+        judged = scratch.keep(judge(affected, among(entries, affected.select(TRANSACTION_ID))))
         _load_fact(warehouse, run, side.fact, judged, upstream)
 
 

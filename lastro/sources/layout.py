@@ -55,14 +55,13 @@ class Layout:
         clamped = f"least(greatest({period}, {FIRST_PERIOD}), {LAST_PERIOD})"
         return F.expr(f"IF({day} IS NULL, NULL, {clamped})")
 
-    def cluster(self, rows: DataFrame, period: str) -> DataFrame:
+    def cluster(self, rows: DataFrame, table: Table, period: str) -> DataFrame:
         """Group rows by period, so that each task does not write a small file into every one.
 
         Rebalancing gives a large period many tasks and lets small ones share a task.
         """
-        return rows if self.is_coarse else rows.hint("rebalance", period)
+        return rows.hint("rebalance", period) if table.period_of and not self.is_coarse else rows
 
-    def periods_in(self, rows: DataFrame, table: Table, *other_days: str) -> set[int]:
-        """The periods of the rows, and of further date columns in them: some 600 at most."""
-        periods = (self.period_column(table, day) for day in (table.period_of, *other_days))
-        return set().union(*rows.agg(*map(F.collect_set, periods)).collect()[0])
+    def periods_in(self, rows: DataFrame, table: Table) -> set[int]:
+        """The periods that rows of a table lie in: some 600 at most."""
+        return {period for (period,) in rows.select(self.period_column(table)).distinct().collect()}

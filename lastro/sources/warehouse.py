@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.folders import Location
 from lastro.model.run import Calendar
 from lastro.model.table import Table
-from lastro.operators.shaping import conform, no_rows, stack
+from lastro.operators.shaping import conform, no_rows
 from lastro.session import configure
 from lastro.sources.layout import Layout
 from lastro.sources.versions import VersionLog
@@ -117,33 +117,23 @@ class Warehouse:
     def stage(
         self,
         table: Table,
-        rows: DataFrame | None = None,
+        rows: DataFrame,
         replacing: Collection[int] | None = None,
-        clustered: DataFrame | None = None,
+        clustered: bool = False,
     ) -> Draft:
         """Write rows that will replace the given periods, by default all of them.
 
-        ``clustered`` rows come from folders of the same periods, and are written without a shuffle.
+        ``clustered`` rows are read from folders of the same periods, and need no shuffle.
         """
         current = self.version(table)
         write = f"w{uuid.uuid4().hex}"
         folder = self.folder(table) / "data" / f"{WRITE}={write}"
-
-        period = self.layout.period_column(table)
-        parts = []
-        if clustered is not None:
-            parts.append(conform(clustered, table).withColumn(PERIOD, period))
-        if rows is not None:
-            placed = conform(rows, table).withColumn(PERIOD, period)
-            parts.append(self.layout.cluster(placed, PERIOD) if table.period_of else placed)
-        in_order = stack(parts).sortWithinPartitions(PERIOD, *table.order)
+        placed = conform(rows, table).withColumn(PERIOD, self.layout.period_column(table))
+        if not clustered:
+            placed = self.layout.cluster(placed, table, PERIOD)
+        in_order = placed.sortWithinPartitions(PERIOD, *table.order)
         in_order.write.partitionBy(PERIOD).parquet(folder.uri)
-        prefix = f"{PERIOD}="
-        written = [
-            (write, int(name.removeprefix(prefix)))
-            for name in folder.names()
-            if name.startswith(prefix)
-        ]
+        written = [(write, int(period)) for period in folder.partitions(PERIOD)]
         kept = [] if replacing is None else [p for p in current.parts if p[1] not in replacing]
         return self.unchanged(table).amend(parts=(*kept, *written))
 

@@ -174,3 +174,13 @@ def test_row_hashes_follow_the_recipe_of_their_table(spark, feed, columns, hashe
     rows = feeds_of(spark, delivery(feed, **columns))[feed]
     wanted = hashed and hashlib.md5(hashed.encode()).hexdigest()
     assert rows.select(lineage.row_hash(feed)).first()[0] == wanted
+
+
+def test_row_hashes_equal_those_in_existing_exports(spark):
+    feeds = feeds_of(
+        spark,
+        delivery(raw.AREAS, nome_area="Administração", codigo_area="ADM"),
+        delivery(raw.CATEGORIES, nome_categoria="Telefonia/Internet", codigo_contabil="2.2.04"),
+    )
+    hashes = [feeds[f].select(lineage.row_hash(f)).first()[0] for f in (raw.AREAS, raw.CATEGORIES)]
+    assert hashes == ["9bcf6f7a8b1968a10bbdddc4376bc253", "bbefd339ab563499722778d653c1d0fa"]

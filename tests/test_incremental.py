@@ -14,7 +14,9 @@ from lastro.model import refined, trusted
 from lastro.model.run import Calendar, Run, utc
 from lastro.model.support import FACT_QUARANTINE, JOURNAL, OPENING_BALANCES, QUARANTINE, RULE_COUNTS
 from lastro.plans import layers, star
+from lastro.plans.increments import load_increment, load_mark
 from lastro.plans.ledger import StoredLedger
+from lastro.plans.totals import refined_totals, trusted_totals
 from lastro.quality.audit import audit_constraints
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
@@ -62,14 +64,14 @@ def feeds(spark, messy_folder):
 def loaded(spark, feeds, tmp_path_factory):
     """Two runs. The second is stopped twice, each time between a table and its quarantine."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("incremental")), Layout(months=6))
-    layers.load_increment(warehouse, feeds, Run(), until=MARK)
+    load_increment(warehouse, feeds, Run(), until=MARK)
     run = Run()
     for table in (trusted.TRANSACTIONS, FACT_QUARANTINE[refined.FACT_RECEIPTS]):
         with stopping_after(warehouse, table):
-            layers.load_increment(warehouse, feeds, run)
-        assert layers.load_mark(warehouse) == MARK
+            load_increment(warehouse, feeds, run)
+        assert load_mark(warehouse) == MARK
     restarted = Warehouse(spark, warehouse.root.uri)
-    layers.load_increment(restarted, feeds, run)
+    load_increment(restarted, feeds, run)
     return restarted
 
 
@@ -95,8 +97,8 @@ def test_each_table_equals_a_rebuild_and_its_survivors_keep_their_keys(tables, t
 
 
 def test_control_totals_equal_those_of_a_rebuild(loaded, feeds, messy_folder):
-    assert_same(layers.trusted_totals(loaded, feeds), expected("raw_to_trusted", messy_folder))
-    assert_same(layers.refined_totals(loaded), expected("trusted_to_refined", messy_folder))
+    assert_same(trusted_totals(loaded, feeds), expected("raw_to_trusted", messy_folder))
+    assert_same(refined_totals(loaded), expected("trusted_to_refined", messy_folder))
 
 
 def test_no_declared_rule_is_broken(loaded):
@@ -133,10 +135,10 @@ def test_inspections_of_the_same_messy_input(inspections, check):
 
 def test_neither_an_empty_increment_nor_a_full_replay_changes_anything(loaded, feeds):
     def state():
-        return layers.load_mark(loaded), [loaded.version(table) for table in EVERY_TABLE]
+        return load_mark(loaded), [loaded.version(table) for table in EVERY_TABLE]
 
     before = state()
-    layers.load_increment(loaded, feeds, Run())
+    load_increment(loaded, feeds, Run())
     layers.load_trusted(loaded, feeds, Run())
     layers.load_refined(loaded, Run())
     assert state() == before
