@@ -8,8 +8,9 @@ from lastro.jobs.workspace import Workspace
 from lastro.model import raw, trusted
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.shaping import stack
+from lastro.plans.increments import load_new_deliveries
 from lastro.plans.ingestion import load_raw
-from lastro.plans.layers import load_both_layers, load_masters, load_new_deliveries, load_trusted
+from lastro.plans.layers import load_both_layers, load_masters, load_trusted
 from lastro.quality import audit
 from lastro.sources.catalog import DECLARED_TABLES
 
