@@ -12,6 +12,7 @@ from lastro.functions.values import value_of
 from lastro.model import raw
 from lastro.model.run import Run
 from lastro.model.table import Table, required
+from lastro.operators.joins import among
 from lastro.operators.shaping import stack
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
@@ -60,7 +61,7 @@ def count_batch(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     rows = batch[raw.TRANSACTIONS]
     # Copies share their load time, so only the batch's own periods can hold any.
     periods = warehouse.layout.periods_in(rows, COUNTED_DELIVERIES)
-    counted = warehouse.read(COUNTED_DELIVERIES, periods)
+    counted = among(warehouse.read(COUNTED_DELIVERIES, periods), rows.select("ingestion_id"))
     earlier = counted.select("ingestion_id", F.lit(True).alias("counted"))
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(_deliveries(rows).join(earlier, "ingestion_id", "left"))
