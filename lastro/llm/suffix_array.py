@@ -80,12 +80,13 @@ def _sort_suffixes(words: np.ndarray) -> np.ndarray:
 
     The first sort is by as many words as fit in one integer, which settles most of natural text.
     """
-    size, bits = len(words), max(1, int(words.max()).bit_length())
+    size, bits = len(words), int(words.max() + 1).bit_length()
     depth = min(63 // bits, size)
     keys = np.zeros(size, np.int64)
     for offset in range(depth):
         keys <<= bits
-        keys[: size - offset] |= words[offset:]
+        # Zero is left for what lies beyond the end, so that no two suffixes are equal.
+        keys[: size - offset] |= words[offset:] + 1
 
     order, tied = np.arange(size), np.arange(size)
     # A suffix's rank is 1 more than the first place of those it ties with. The empty one has 0.
