@@ -3,10 +3,3 @@
 Unless an operator says otherwise, ``docs`` has an integer ``doc_id`` and a string ``text``. A null
 text is an empty text, and any other column is either ignored or passed through.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
-from lastro.llm.files import open_file
+from lastro.sources.files import open_file
 
 _ENDS = "path string, block long, index long, start long, end long, terminated boolean"
 

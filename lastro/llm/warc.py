@@ -11,14 +11,15 @@ from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lastro.folders import Location, materialize
-from lastro.llm.files import create_file, list_files, open_file
+from lastro.functions.lineage import name_based_uuid
 from lastro.llm.warc_format import SOURCE_ID_FIELD, read_records, write_record
 from lastro.operators.joins import lookup
+from lastro.sources.files import create_file, list_files, open_file
 
 CHUNK_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
@@ -52,7 +53,8 @@ def chunk_pages(
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     pages = pages.select(F.col("id").cast("long"), "url", payload.alias("payload"))
-    pages = pages.withColumns({"record_id": _record_id(), "size": F.octet_length("payload")})
+    record_id = F.format_string("<urn:uuid:%s>", name_based_uuid("id", "url", F.xxhash64("payload")))
+    pages = pages.withColumns({"record_id": record_id, "size": F.octet_length("payload")})
 
     number = F.expr(f"explode(sequence(0, greatest(size - 1, 0) DIV {chunk_bytes}))")
     data = F.expr(f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes})")
@@ -174,13 +176,6 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _record_id() -> Column:
-    """A name-based UUID of a page's id, url and payload."""
-    digits = F.md5(F.to_json(F.struct("id", "url", F.xxhash64("payload"))))
-    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
-
-
 def _few_at_a_time(batch: pa.RecordBatch) -> Iterator[dict]:
     for start in range(0, len(batch), 64):
         yield from batch.slice(start, 64).to_pylist()
