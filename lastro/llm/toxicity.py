@@ -73,8 +73,12 @@ def train_classifier(
         clean, toxic = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
         if not (clean and toxic):
             return ToxicityModel(weights, weights, float(np.log((toxic + 1) / (clean + 1))))
-        ratios = _log_count_ratios(rows)
-        sample = _sample(scratch.keep(_scaled_features(rows, ratios)), sample_values)
+        counts = _feature_counts(rows)
+        ratios = _log_count_ratios(counts)
+        # A text counts at least 1 for each feature that it has, so these bound all rows' values.
+        all_values = counts[:, ratios != 0].sum(axis=1) + (clean, toxic)
+        sample = _scaled_features(_draw(rows, sample_values / all_values), ratios).toArrow()
+        sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
 
     features = sample["features"].combine_chunks()
     used, columns = np.unique(features.flatten().to_numpy(), return_inverse=True)
@@ -117,16 +121,21 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return score(text_bytes())
 
 
-def _log_count_ratios(rows: DataFrame) -> np.ndarray:
+def _feature_counts(rows: DataFrame) -> np.ndarray:
+    """The count of every feature over all clean and over all toxic texts."""
+    partial = rows.mapInArrow(_count_features, "feature int, clean long, toxic long")
+    sums = partial.groupBy("feature").sum("clean", "toxic").toArrow()
+    counts = np.zeros((2, FEATURES))
+    counts[:, sums[0].to_numpy()] = np.array([sums[1], sums[2]]) / _COUNT_UNITS
+    return counts
+
+
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """How much more often each feature occurs in toxic than in clean text, as a logarithm.
 
     Each ratio is moved towards zero by two standard errors, as the thousands of harmless n-grams
     in a long text would otherwise outweigh the few that matter by chance alone.
     """
-    partial = rows.mapInArrow(_count_features, "feature int, clean long, toxic long")
-    sums = partial.groupBy("feature").sum("clean", "toxic").toArrow()
-    counts = np.zeros((2, FEATURES))
-    counts[:, sums[0].to_numpy()] = np.array([sums[1], sums[2]]) / _COUNT_UNITS
     totals = counts.sum(axis=1, keepdims=True) + 1
     smoothed = counts + _PRIOR_COUNT * totals / totals.sum()
     clean, toxic = np.log(smoothed / totals)
@@ -159,18 +168,15 @@ def _scaled_features(rows: DataFrame, ratios: np.ndarray) -> DataFrame:
     def vectors(texts: pa.Array) -> pa.Array:
         return pa.array([vector(text.as_py()) for text in texts], sparse)
 
-    lot = F.xxhash64("text") / 2.0**64 + 0.5
-    examples = rows.select("label", lot.alias("lot"), vectors("text").alias("vector"))
-    return examples.select("label", "lot", "vector.*")
+    return rows.withColumn("vector", vectors("text")).select("label", "lot", "vector.*")
 
 
-def _sample(examples: DataFrame, sample_values: int) -> pa.Table:
-    """The examples with the lowest lots, at least one of each label, in a fixed order."""
-    share = F.lit(sample_values) / F.sum(F.size("features") + 1)
-    limits = dict(examples.groupBy("label").agg(F.greatest(share, F.min("lot"))).collect())
-    limit = F.when(F.col("label") == 1, limits[1]).otherwise(limits[0])
-    sample = examples.where(F.col("lot") <= limit).toArrow()
-    return sample.sort_by([("label", "ascending"), ("lot", "ascending")])
+def _draw(rows: DataFrame, shares: np.ndarray) -> DataFrame:
+    """For each label that share of its rows, but at least one, chosen by their ``lot``."""
+    rows = rows.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
+    lowest = dict(rows.groupBy("label").agg(F.min("lot")).collect())
+    limits = [max(float(share), lowest[label]) for label, share in enumerate(shares)]
+    return rows.where(F.col("lot") <= F.get(F.lit(limits), F.col("label")))
 
 
 def _characters(text: bytes) -> np.ndarray:
