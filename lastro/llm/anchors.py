@@ -52,7 +52,7 @@ class HammingCode:
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Edges (a, b) that connect exactly those fingerprints which are linked by chains of neighbours.
+    """Edges (a, b) that connect just the fingerprints which chains of neighbours connect.
 
     The column ``fingerprint`` must hold distinct values. Each edge joins two fingerprints of one
     component, and a task returns a spanning forest rather than every pair. An anchor with more

@@ -54,7 +54,7 @@ def weigh_contexts(counts: DataFrame, depth: int) -> DataFrame:
         for level in reversed(range(depth)):
             levels.insert(0, scratch.keep(_parents(levels[0], level)))
 
-        mixed = _mix(levels[0].withColumns({"p0": F.lit(0.0), "p1": F.lit(0.0), "rest": F.lit(1.0)}))
+        mixed = _mix(levels[0].selectExpr("*", "0D AS p0", "0D AS p1", "1D AS rest"))
         for level, nodes in enumerate(levels[1:]):
             parents = mixed.withColumnRenamed("node", "parent")
             mixed = _mix(nodes.withColumn("parent", _ancestor(level)).join(parents, "parent"))

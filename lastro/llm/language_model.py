@@ -26,6 +26,7 @@ from lastro.operators.joins import lookup
 # Added to the count of every token by the baseline.
 SMOOTHING = 0.1
 _PACK_BYTES = 2 << 20
+_PACKS = "block long, trained long, pack binary"
 _SCORES = """doc_id long, trained_on boolean, n_bytes long, score double,
     n_tokens long, n_known long, log_counts double"""
 
@@ -60,8 +61,7 @@ def score_texts(
         F.coalesce(train_on, F.lit(False)).alias("trained_on"),
         text_bytes().alias("text"),
     )
-    packs = rows.mapInArrow(lambda b: _pack(b, block_bytes), "block long, trained long, pack binary")
-    packs = materialize(packs)
+    packs = materialize(rows.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKS))
     trained_texts = packs.agg(F.sum("trained")).first()[0] or 0
 
     grams = materialize(_count_by_block(packs, split_grams, "gram", pa.int64(), "long"))

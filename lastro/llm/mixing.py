@@ -190,5 +190,5 @@ def _apportion(blocks: DataFrame, house: int, recipe: Recipe) -> DataFrame:
     bids = blocks.selectExpr("stream", "block AS turn", "votes / (2 * block + 1) AS quotient")
     lot = F.xxhash64(F.lit(recipe.seed), "stream", "turn")
     ranked, _ = number_rows(bids, [-F.col("quotient"), lot, "stream"], "seat")
-    shard = F.expr(f"int(seat * {recipe.shards} DIV {max(house, 1)})")
-    return ranked.where(F.col("seat") < house).select("stream", "turn", "seat", shard.alias("shard"))
+    shard = F.expr(f"int(seat * {recipe.shards} DIV {max(house, 1)}) AS shard")
+    return ranked.where(F.col("seat") < house).select("stream", "turn", "seat", shard)

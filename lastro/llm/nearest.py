@@ -27,6 +27,7 @@ LONGEST_SQUARED = 2.0**62
 _SLACK = 1e-5
 _NO_SCORE = np.iinfo(np.int64).min
 _ROUTES = "cell long, group long, nearest double, query_blocks long, data_blocks long"
+_SCORES = "query_id long, id long, score long"
 _TASK = ("group", "query_block", "data_block")
 
 
@@ -87,9 +88,7 @@ def top_inner_products(
     queries = _deal(queries.join(F.broadcast(homes), "cell"), "query", "data")
     needed = data.join(F.broadcast(routes), "cell").where("distance >= nearest")
     blocks = queries.groupBy(*_TASK).cogroup(_deal(needed, "data", "query").groupBy(*_TASK))
-    best = blocks.applyInArrow(
-        lambda asked, offered: _solve(asked, offered, width, k), "query_id long, id long, score long"
-    )
+    best = blocks.applyInArrow(lambda asked, offered: _solve(asked, offered, width, k), _SCORES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 

@@ -80,7 +80,9 @@ def find_personal_data(
     known = lookup(mentions, instances.select("instance"), "instance", "left_semi")
     chosen = known.groupBy("key").agg(F.sort_array(F.collect_set("pos")).alias("chosen"))
     positions = F.coalesce("chosen", F.array().cast("array<int>"))
-    spans = F.transform(positions, lambda at: F.get("mentions", at).dropFields("instance", "patterns"))
+    spans = F.transform(
+        positions, lambda position: F.get("mentions", position).dropFields("instance", "patterns")
+    )
     documents = lookup(rows, chosen, "key").select("key.doc_id", spans.alias("spans"))
     base_spans = F.filter("spans", lambda span: span["kind"] != IDENTIFIER).alias("base_spans")
     return PersonalData(documents.select("doc_id", base_spans, "spans"), patterns, instances)

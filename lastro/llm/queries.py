@@ -106,7 +106,7 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's SimHash of three-word shingles, and its group at a distance of three bits."""
+    """Every document's SimHash of three-word shingles, and its group within three bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

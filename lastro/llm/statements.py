@@ -61,7 +61,8 @@ covered AS (
 runs AS (
     SELECT id, max(place + size) - min(place) AS length
     FROM (
-        SELECT *, place - row_number() OVER (PARTITION BY id, item_id, alignment ORDER BY place) AS run
+        SELECT
+            *, place - row_number() OVER (PARTITION BY id, item_id, alignment ORDER BY place) AS run
         FROM hits
     )
     GROUP BY id, item_id, alignment, run

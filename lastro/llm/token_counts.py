@@ -29,7 +29,7 @@ class TokenFormat:
 
 
 def count_tokens(files: DataFrame, form: TokenFormat, block_tokens: int = 1 << 23) -> DataFrame:
-    """A row for each document in the files, given by ``path`` and ``length`` as ``list_files`` does.
+    """A row for each document in files given by ``path`` and ``length``, as by ``list_files``.
 
     Returns path, document (its number in the file, from 0), start (its offset in tokens), n_tokens
     (without the separator) and terminated. Two separators in a row enclose an empty document.
@@ -52,7 +52,8 @@ def count_tokens(files: DataFrame, form: TokenFormat, block_tokens: int = 1 << 2
                 yield from _scan_block(row["path"], row["tokens"], row["block"], block_tokens, form)
 
     ends = materialize(blocks.repartition(tasks, "path", "block").mapInArrow(scan, _ENDS))
-    summaries = ends.groupBy("path", "block").agg(F.count("*").alias("n"), F.max("end").alias("last"))
+    by_block = ends.groupBy("path", "block")
+    summaries = by_block.agg(F.count("*").alias("n"), F.max("end").alias("last"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
         "path",

@@ -23,6 +23,7 @@ from lastro.sources.files import create_file, list_files, open_file
 
 CHUNK_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
+_BASE32_SHA1 = "^sha1:([A-Z2-7]{32})$"
 _CHUNKS = pa.schema(
     {
         "path": pa.string(),
@@ -45,7 +46,7 @@ def chunk_pages(
     revisit_from_bytes: int = 0,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
-    """Headers and chunks for ``write_archives`` from an integer ``id``, a ``url`` and a ``payload``.
+    """Headers and chunks for ``write_archives`` from pages with integer id, url and payload.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, that with the largest id is the
     response and the others revisit it. A null id is the smallest, a null payload is empty and a
@@ -53,12 +54,13 @@ def chunk_pages(
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     pages = pages.select(F.col("id").cast("long"), "url", payload.alias("payload"))
-    record_id = F.format_string("<urn:uuid:%s>", name_based_uuid("id", "url", F.xxhash64("payload")))
+    name = name_based_uuid("id", "url", F.xxhash64("payload"))
+    record_id = F.format_string("<urn:uuid:%s>", name)
     pages = pages.withColumns({"record_id": record_id, "size": F.octet_length("payload")})
 
     number = F.expr(f"explode(sequence(0, greatest(size - 1, 0) DIV {chunk_bytes}))")
-    data = F.expr(f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes})")
-    chunks = pages.withColumn("chunk_no", number).select("record_id", "chunk_no", data.alias("data"))
+    data = F.expr(f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes}) AS data")
+    chunks = pages.withColumn("chunk_no", number).select("record_id", "chunk_no", data)
 
     # SHA-1 collisions can be forged, so equal payloads must also agree in a second hash.
     content = F.struct(F.unhex(F.sha1("payload")).alias("sha1"), F.xxhash64("payload"), "size")
@@ -126,7 +128,8 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with open_file(path) as file:
-                yield from _batches({"path": path, **row} for row in read_records(file, chunk_bytes))
+                rows = read_records(file, chunk_bytes)
+                yield from _batches({"path": path, **row} for row in rows)
 
     paths = materialize(files.select("path").dropna().distinct())
     tasks = paths.repartitionByRange(max(1, paths.count()), "path")
@@ -149,7 +152,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         headers[SOURCE_ID_FIELD.lower()].try_cast("long").alias("id"),
         headers["warc-target-uri"].alias("url"),
         F.when(headers["warc-type"] == "revisit", headers["warc-refers-to"]).alias("original"),
-        F.regexp_extract(headers["warc-payload-digest"], "^sha1:([A-Z2-7]{32})$", 1).alias("declared"),
+        F.regexp_extract(headers["warc-payload-digest"], _BASE32_SHA1, 1).alias("declared"),
         F.struct("bytes_so_far", "digest_so_far").alias("own"),
         "problem",
     )

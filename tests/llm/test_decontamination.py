@@ -34,7 +34,10 @@ def plain_overlap(text, items, window):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(strategies.lists(strategies.sampled_from([BORDER, 1, 2, 2**30]), max_size=25), strategies.integers(1, 9))
+@given(
+    strategies.lists(strategies.sampled_from([BORDER, 1, 2, 2**30]), max_size=25),
+    strategies.integers(1, 9),
+)
 def test_suffixes_are_sorted(unit, repeats):
     words = [*unit * repeats, BORDER]
     expected = sorted(range(len(words)), key=lambda start: words[start:])
@@ -51,8 +54,8 @@ def test_the_job_returns_what_its_statement_says(spark, sample_folder):
 def test_matches_equal_trying_every_alignment(spark, search):
     pick = random.Random(3)
 
-    def text(n_words):
-        return "".join(pick.choice("aAbéÉ") + pick.choice([" ", "_", "-\n"]) for _ in range(n_words))
+    def text(size):
+        return "".join(pick.choice("aAbéÉ") + pick.choice([" ", "_", "-\n"]) for _ in range(size))
 
     items = [(n, text(size)) for n, size in enumerate([0, 3, 4, 5, 6, 9, 14, 20, 20, 30, 30])]
     items += [(11, None), (12, "a " * 12), (100, items[9][1])]
@@ -77,8 +80,8 @@ def test_no_match_runs_from_one_document_into_the_next(spark):
 
 def test_odd_rows_and_very_long_or_repetitive_items(spark):
     rows = [*odd_rows(), (1, "ha " * 200_000)]
-    items = benchmark(spark, [(None, "WITHOUT an id"), (2, prose(905, 50_000)), (3, "ha " * 50_000)])
-    found = find_overlaps(documents(spark, rows), items).collect()
+    items = [(None, "WITHOUT an id"), (2, prose(905, 50_000)), (3, "ha " * 50_000)]
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items)).collect()
     assert len(found) == len(set(rows))
     assert {r.doc_id: (r.n_hit, *map(tuple, r.matches)) for r in found if r.n_hit} == {
         None: (3, ("", 0, 2, 3)),

@@ -61,7 +61,7 @@ def test_scores_equal_the_defining_recursion(spark, depth):
     training = ["abracadabra", "Abra cadabra abra", "", "çadabra", "abracadabra"]
     texts = [*training, "cadabra abraca", "unseen\x00", None]
     docs = documents(spark, list(enumerate(texts)))
-    found = score_texts(docs, F.col("doc_id") < 5, depth, block_bytes=20).orderBy("doc_id").collect()
+    found = sorted(score_texts(docs, F.col("doc_id") < 5, depth, block_bytes=20).collect())
     expected = [plain_score(text, training, depth) for text in texts]
     assert [row.score for row in found] == pytest.approx(expected, rel=1e-8)
     check_baseline(found, texts, training)
@@ -70,7 +70,8 @@ def test_scores_equal_the_defining_recursion(spark, depth):
 def test_the_probabilities_after_a_context_add_up_to_one(spark):
     counts = Counter(grams_of([prose(1, 3000).encode()], 2)[0].tolist())
     context = counts.most_common(1)[0][0] >> 9
-    rows = [(gram, counts[gram] * 10**6) for gram in {*counts, *range(context << 9, (context << 9) + 257)}]
+    every_symbol = (context << 9 | symbol for symbol in range(END + 1))
+    rows = [(gram, counts[gram] * 10**6) for gram in {*counts, *every_symbol}]
     model = weigh_contexts(spark.createDataFrame(rows, "gram long, n long"), 2)
     chances = [10**row.log10_p for row in model.collect() if row.gram >> 9 == context]
     assert len(chances) == 257 and sum(chances) == pytest.approx(1)

@@ -50,7 +50,8 @@ def test_ties_hot_copies_and_uneven_lengths_are_exact(spark, pivots, block_rows)
     data = [(n, [pick.randint(-3, 3) * 10 ** (n % 3) for _ in range(n % 4)]) for n in range(200)]
     data += [(n, [200, 100, -300]) for n in range(200, 300)]
     asked = [*data[::7], (999, [0, 0, 0]), (998, [1, 2, 3, 4, 5])]
-    found = nearest.top_inner_products(table(spark, asked), table(spark, data), 5, pivots, block_rows)
+    tables = table(spark, asked), table(spark, data)
+    found = nearest.top_inner_products(*tables, 5, pivots, block_rows)
     assert bag(found) == brute_force(asked, data, 5)
 
 

@@ -36,7 +36,8 @@ def plain_spans(text):
     return sorted(((k, *m.span()) for k, m in matches if passes(k, m[0])), key=lambda s: s[1])
 
 
-PARTS = [*"@.-+ (a0é😀", "x.y", "a@b.c", "1.2.3", "256", "0255", "4111 1111 1111 1111", "+1 555 0100"]
+CARD = "4111 1111 1111 1111"
+PARTS = [*"@.-+ (a0é😀", "x.y", "a@b.c", "1.2.3", "256", "0255", CARD, "+1 555 0100"]
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -78,7 +79,8 @@ def test_patterns_discover_identifiers_which_lead_to_further_patterns(spark):
     assert added(spark, texts, iterations=1)[0] == sorted(handles * 2)
     values, found = added(spark, texts)
     assert values == sorted([*handles * 2, "night_owl77"])
-    assert {("write to _", "email"), ("login _", "email")} <= set(bag(found.patterns.drop("confidence")))
+    patterns = bag(found.patterns.drop("confidence"))
+    assert {("write to _", "email"), ("login _", "email")} <= set(patterns)
 
 
 def test_copies_of_a_passage_are_one_piece_of_evidence(spark):

@@ -40,4 +40,5 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
 def test_odd_rows_and_extra_columns_pass_through(spark, sample_folder, rows):
     *_, sharded = through_stages(spark, documents(spark, rows), sample_folder)
     copies = Counter(row.doc_id for row in sharded.collect())
-    assert [copies[doc_id] for doc_id in (907, None, 908, 901)] == ([3, 3, 0, 0] if rows else [0] * 4)
+    assert copies[907] == copies[None] == (3 if rows else 0)
+    assert copies[908] == copies[901] == 0

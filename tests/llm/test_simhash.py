@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -27,8 +28,9 @@ def components(nodes, edges):
 
 
 def all_pairs_components(values, max_distance):
-    pairs = ((a, b) for a in values for b in values)
-    return components(values, (p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance))
+    pairs = combinations(values, 2)
+    near = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance)
+    return components(values, near)
 
 
 def plain_groups(rows):
@@ -80,7 +82,7 @@ def test_one_row_of_each_group_stays(spark):
 
     kept = simhash.remove_near_duplicates(docs)
     assert kept.columns == docs.columns
-    firsts = {(row[0], row[1]) for row, group in zip(rows, plain_groups(rows)) if row[0] == group[2]}
+    firsts = {row[:2] for row, group in zip(rows, plain_groups(rows)) if row[0] == group[2]}
     assert bag(kept.select("doc_id", "text")) == bag(firsts)
     assert {10, 901, 907, None} <= dict(firsts).keys() and 11 not in dict(firsts)
 

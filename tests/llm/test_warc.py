@@ -60,7 +60,8 @@ def test_payloads_survive_in_chunks_with_running_digests(spark, tmp_path, many_p
 @pytest.mark.parametrize("least", [0, 4, 5])
 def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, least):
     same = [(n, "http://example.org", b"same") for n in (1, 2, 2, None, 30)]
-    files = archive(spark, [*same, (4, None, None), (5, "", b"")], tmp_path, revisit_from_bytes=least)
+    empty = [(4, None, None), (5, "", b"")]
+    files = archive(spark, same + empty, tmp_path, revisit_from_bytes=least)
     found = warc.describe_records(warc.read_chunks(files))
     expected = [
         (n, *(("revisit", last) if n != last and len(payload) >= least else ("response", None)))
@@ -79,7 +80,8 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     wrong = record("wrong", b"abc", more=f"WARC-Payload-Digest: sha1:{digest(b'other')}\r\n")
     orphan = record("orphan", b"", "revisit", "WARC-Refers-To: <urn:gone>\r\n")
     (tmp_path / "plain.warc").write_bytes(sound + wrong + orphan + record("cut", b"abcdef")[:-7])
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("zip", random.randbytes(99_999)))[:-99])
+    zipped = gzip.compress(record("zip", random.randbytes(99_999)))
+    (tmp_path / "cut.warc.gz").write_bytes(zipped[:-99])
     (tmp_path / "junk.warc").write_bytes(b"no archive at all")
     found = warc.describe_records(warc.read_chunks(list_files(spark, str(tmp_path))))
     problems = dict(found.select("record_id", "problem").collect())
