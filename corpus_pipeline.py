@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Texts without words are one group."""
+    """Keep the smallest id of each SimHash group, once. Texts without words are one group."""
     return simhash.remove_near_duplicates(docs)
 
 
@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``, a place for every copy, and arrange the rows by them."""
+    """Add or replace ``shard`` and ``slot``, a place for every copy, and sort by them."""
     return sharding.in_shard_order(sharding.assign_shards(docs, [document_key()], queries.SHARDS))
 
 
