@@ -38,19 +38,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._file_system.getContentSummary(self._path).getLength()
-
-    def row_group_sizes(self) -> list[int]:
-        """The rows in each row group of a Parquet file; nothing for a folder."""
-        if not self._file_system.getFileStatus(self._path).isFile():
-            return []
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return [group.getRowCount() for group in reader.getRowGroups().toArray()]
-
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -74,8 +61,12 @@ class Location:
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._file_system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder another name, which must be free."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
 
 
 _checkpoint_lock = threading.Lock()

@@ -23,6 +23,19 @@ def parse_date(text: ColumnOrName) -> Column:
     return iso.try_cast("date")
 
 
+def parse_moment(text: Column) -> Column:
+    """An ISO date with an optional time, which is UTC unless it names a zone; else null."""
+    # A cast alone would read a bare year or time of day, and assume the session's time zone.
+    dated = F.when(text.rlike(r"\A\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text)
+    in_utc = F.concat(dated.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(text.rlike(r":[0-9.]++\s*+[^:]"), dated).otherwise(in_utc).try_cast("timestamp")
+
+
+def utc_day(moment: ColumnOrName) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def date_key(day: ColumnOrName) -> Column:
     """The calendar's surrogate key, the day as the number yyyyMMdd. It needs no lookup."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
@@ -51,10 +64,9 @@ def semester(day: ColumnOrName) -> Column:
     return F.when(F.month(day) <= 6, 1).otherwise(2)
 
 
-def calendar_attributes(day: Column, calendar: Calendar) -> dict[str, Column]:
-    """The columns of the time dimension. Weeks are ISO weeks and names are Portuguese."""
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """The parts of a day in the time dimension. Weeks are ISO weeks and names are Portuguese."""
     weekday = F.weekday(day) + 1
-    yearly_holiday = F.date_format(day, "MM-dd").isin(list(calendar.yearly_holidays))
     return {
         "ano": F.year(day),
         "semestre": semester(day),
@@ -65,7 +77,6 @@ def calendar_attributes(day: Column, calendar: Calendar) -> dict[str, Column]:
         "dia_semana": weekday,
         "nome_dia_semana": _name(domains.WEEKDAY_NAMES, weekday),
         "semana_ano": F.weekofyear(day),
-        "eh_feriado": yearly_holiday | day.isin(list(calendar.other_holidays)),
     }
 
 

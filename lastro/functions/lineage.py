@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import utc_day
 from lastro.functions.text import ColumnOrName
 from lastro.model.raw import Feed
 
@@ -12,7 +13,7 @@ NULL_MARK = r"\N"
 
 
 def load_day() -> Column:
-    return F.to_date("ingestion_ts")
+    return utc_day("ingestion_ts")
 
 
 @cache

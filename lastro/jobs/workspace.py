@@ -5,24 +5,31 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from lastro.folders import Location, Scratch
+from lastro.folders import Scratch
 from lastro.model import raw
-from lastro.model.run import Run
+from lastro.model.run import Calendar, Run
 from lastro.plans.ledger import RawLedger
 from lastro.sources.catalog import SqlCatalog
 from lastro.sources.feeds import Feeds
-from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 
 
 class Workspace:
-    """A folder of raw tables and a warehouse, which if new is laid out to suit their size."""
+    """A folder of raw tables and a warehouse.
+
+    A new warehouse gets the default layout. For another, open it with ``Warehouse`` beforehand.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, root: str | None = None, run: Run | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        root: str | None = None,
+        run: Run | None = None,
+        calendar: Calendar | None = None,
     ):
-        layout = Layout.for_input(Location(spark, folder).size())
-        self.warehouse = Warehouse(spark, root or Scratch(spark).path("warehouse"), layout)
+        home = root or Scratch(spark).path("warehouse")
+        self.warehouse = Warehouse(spark, home, calendar=calendar)
         self.feeds = Feeds.from_folder(spark, folder)
         self.ledger = RawLedger(self.feeds, self.warehouse.calendar)
         self.run = run or Run()

@@ -82,7 +82,7 @@ def _optional(name: str, meaning: Meaning = TEXT, type: str = "string", **rules)
     return Payload(name, type, meaning=meaning, **rules)
 
 
-def _feed(name: str, comment: str, *payload: Payload, lineage=LINEAGE, fingerprint=()) -> Feed:
+def _feed(name: str, comment: str, *payload: Payload, lineage=LINEAGE, **more) -> Feed:
     return Feed(
         "raw",
         name,
@@ -90,7 +90,7 @@ def _feed(name: str, comment: str, *payload: Payload, lineage=LINEAGE, fingerpri
         (*payload, *lineage),
         period_of="ingestion_ts",
         order=("source_system", "ingestion_ts"),
-        fingerprint=fingerprint,
+        **more,
     )
 
 
@@ -110,6 +110,7 @@ TRANSACTIONS = _feed(
     _needed("id_categoria_raw", ID),
     _needed("forma_pagamento"),
     _needed("status_pagamento", CODE_WORD, allowed=domains.PAYMENT_STATUSES),
+    subfolder_of="source_system",
 )
 
 PAYMENTS = _feed(
@@ -217,6 +218,16 @@ CURRENCIES = _feed(
     lineage=SIDE_LINEAGE,
 )
 
+# It belongs to the calendar and not to the books, so it is no part of a batch.
+HOLIDAYS = _feed(
+    "feriados",
+    "The holidays that the company keeps",
+    _needed("data_feriado", DATE),
+    _optional("nome_feriado"),
+    _optional("abrangencia"),
+    lineage=SIDE_LINEAGE,
+)
+
 TABLES = (TRANSACTIONS, PAYMENTS, RECEIPTS, PARTNERS, EMPLOYEES, AREAS, CATEGORIES)
 SIDE_FEEDS = (BOOKKEEPING, CREDIT_REVIEWS, LEAVING_NOTICES, CURRENCIES)
 FEEDS = (*TABLES, *SIDE_FEEDS)

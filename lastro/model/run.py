@@ -1,8 +1,7 @@
 """The parameters of a load: which batch it is, when it runs and which days the books cover."""
 
-import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 
 
@@ -13,10 +12,15 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a load. Its id and time are stamped on the rows that it changes."""
+    """One execution of a load. Its id and time are stamped on the rows that it changes.
+
+    A run is ``disjoint`` if none with another id ever gets the same input rows, as in a stream. A
+    delivery that it brings again is then a further copy rather than a replay.
+    """
 
     batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     time: datetime = field(default_factory=lambda: datetime.now(UTC))
+    disjoint: bool = False
 
     def __post_init__(self):
         if str(uuid.UUID(self.batch_id)) != self.batch_id.lower():
@@ -28,23 +32,21 @@ class Run:
     def day(self) -> date:
         return self.time.astimezone(UTC).date()
 
+    def to_record(self) -> dict[str, str]:
+        """What a restart needs in order to go on as this run."""
+        return {"batch_id": self.batch_id, "time": self.time.isoformat()}
 
-# Brazil's long-standing national holidays with a fixed date, as month-day.
-NATIONAL_HOLIDAYS = ("01-01", "04-21", "05-01", "09-07", "10-12", "11-02", "11-15", "12-25")
+    @classmethod
+    def from_record(cls, record: dict, disjoint: bool = False) -> "Run":
+        return cls(record["batch_id"], datetime.fromisoformat(record["time"]), disjoint)
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days that the star schema covers, both ends included.
-
-    ``yearly_holidays`` recur on the same month and day. Movable, local and newly created
-    holidays go in ``other_holidays``.
-    """
+    """The days that the star schema covers, both ends included."""
 
     start: date = date(2023, 1, 1)
     end: date = date(2025, 12, 31)
-    yearly_holidays: tuple[str, ...] = NATIONAL_HOLIDAYS
-    other_holidays: tuple[date, ...] = ()
 
     def __post_init__(self):
         if self.end < self.start:
@@ -59,15 +61,6 @@ class Calendar:
         days = (self.start + timedelta(n) for n in range((self.end - self.start).days + 1))
         return [day for day in days if (day + timedelta(1)).day == 1]
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=date.isoformat)
-
     @classmethod
-    def from_json(cls, text: str) -> "Calendar":
-        saved = json.loads(text)
-        return cls(
-            date.fromisoformat(saved["start"]),
-            date.fromisoformat(saved["end"]),
-            tuple(saved["yearly_holidays"]),
-            tuple(map(date.fromisoformat, saved["other_holidays"])),
-        )
+    def from_span(cls, span: str) -> "Calendar":
+        return cls(*map(date.fromisoformat, span.split("/")))

@@ -1,4 +1,4 @@
-"""Tables that serve the loads themselves: quarantines, journals and opening balances."""
+"""Tables that serve the loads themselves: quarantines, journals, holidays and openings."""
 
 from dataclasses import replace
 
@@ -6,13 +6,13 @@ from lastro.model import raw, refined
 from lastro.model.table import MONEY, STAMPS, Field, Table, required
 
 _LEDGER_FEEDS = (raw.TRANSACTIONS, raw.PAYMENTS, raw.RECEIPTS)
+_SMALL_FEEDS = (raw.AREAS, raw.CATEGORIES, raw.CURRENCIES)
 
 
 def _unchecked(feed: raw.Feed) -> tuple[Field, ...]:
     return tuple(Field(field.name, field.type) for field in feed.fields)
 
 
-# n_copies counts the exact copies within the batch that last brought the delivery.
 QUARANTINE = {
     feed: Table(
         "quarantine",
@@ -65,12 +65,21 @@ JOURNAL = {
         comment=f"Deliveries of {feed.full_name} that the trusted layer has seen",
         fields=_unchecked(feed),
         period_of=None,
-        order=(),
+        bucket_of=None if feed in _SMALL_FEEDS else feed.id_field.name,
+        order=(feed.id_field.name,),
     )
     for feed in raw.FEEDS
     if feed not in _LEDGER_FEEDS
 }
 
+HOLIDAYS = Table(
+    "control",
+    "feriados",
+    "The days that are holidays",
+    (required("data", "date"),),
+    grain=("data",),
+)
+
 OPENING_BALANCES = Table(
     "control",
     "saldos_abertura",

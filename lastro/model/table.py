@@ -50,6 +50,9 @@ class Table:
     unique: further column sets that may not repeat.
     amount: the main money column, whose sum is the table's control total.
     period_of: the date or time whose month decides in which folder a row is stored.
+    daily: whether each day of ``period_of`` has a folder to itself.
+    bucket_of: for a table without periods, the id whose hash decides the folder.
+    subfolder_of: a text column by which each folder is divided further.
     order: the sort order within files, which lets Parquet statistics skip data.
     unaudited: bookkeeping columns whose change is not an update of the row.
     placeholder: the values of the member that stands for "unknown".
@@ -64,6 +67,9 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     amount: str | None = None
     period_of: str | None = None
+    daily: bool = False
+    bucket_of: str | None = None
+    subfolder_of: str | None = None
     order: tuple[str, ...] = ()
     unaudited: tuple[str, ...] = ()
     placeholder: Mapping[str, object] | None = None

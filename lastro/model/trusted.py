@@ -36,7 +36,9 @@ DELIVERY_COLUMNS = tuple(field.name for field in _DELIVERY)
 _IS_FIRST = required("is_first", "boolean", default=True)
 
 
-def _master(name: str, comment: str, entity: str, *fields: Field, placeholder=None) -> Table:
+def _master(
+    name: str, comment: str, entity: str, *fields: Field, placeholder=None, grows: bool = False
+) -> Table:
     key, natural_id = f"{entity}_sk", f"id_{entity}_natural"
     if placeholder:
         placeholder = {natural_id: PLACEHOLDER_ID, **placeholder, **PLACEHOLDER_ORIGIN}
@@ -47,6 +49,7 @@ def _master(name: str, comment: str, entity: str, *fields: Field, placeholder=No
         (required(key, "bigint"), required(natural_id), *fields, *VALIDITY, *AUDIT, _IS_FIRST),
         key=key,
         grain=(natural_id, "vigencia_inicio"),
+        bucket_of=natural_id if grows else None,
         order=(natural_id, "vigencia_inicio"),
         unaudited=(_IS_FIRST.name,),
         placeholder=placeholder,
@@ -108,6 +111,7 @@ PARTNERS = _master(
     Field("setor_atuacao"),
     Field("rating_credito"),
     Field("prazo_medio", "int"),
+    grows=True,
 )
 
 EMPLOYEES = _master(
@@ -133,6 +137,7 @@ EMPLOYEES = _master(
         "status_funcionario": domains.INACTIVE,
         "tipo_contrato": "PJ",
     },
+    grows=True,
 )
 
 TRANSACTIONS = Table(

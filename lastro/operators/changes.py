@@ -13,22 +13,25 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 REWRITTEN = "rewritten"
 
 
-def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run) -> DataFrame:
+def find_changes(
+    stored: DataFrame, incoming: DataFrame, table: Table, run: Run, origin: str
+) -> DataFrame:
     """The rows by which ``incoming`` differs from the ``stored`` rows that it replaces.
 
     Each has the table's columns as they should be stored (as they were, if deleted), its
-    ``action``, and the ``former_day`` by which it was laid out. Columns that ``incoming`` omits
-    keep their stored value, among them the surrogate key and ``criado_em``; in new rows they take
-    their default. Only inserted and updated rows get the run's batch id and time.
+    ``action``, the ``former_day`` by which it was laid out, and the stored row's column ``origin``.
+    Columns that ``incoming`` omits keep their stored value, among them the surrogate key and
+    ``criado_em``; in new rows they take their default. Only inserted and updated rows get the run's
+    batch id and time.
     """
     values = [name for name in table.columns if name not in table.grain]
     given = set(incoming.columns) - {stamp.name for stamp in STAMPS}
     unaudited = [name for name in values if name in given and name in table.unaudited]
     audited = [name for name in values if name in given and name not in table.unaudited]
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
+    def packed(rows: DataFrame, name: str, *more: str) -> DataFrame:
         keys, others = ([table[c].cast for c in columns] for columns in (table.grain, values))
-        return rows.selectExpr(*keys, f"struct({', '.join(others)}) AS {name}")
+        return rows.selectExpr(*keys, f"struct({', '.join(others)}) AS {name}", *more)
 
     def differ(columns: list[str]) -> Column:
         same = " AND ".join(f"_old.{name} <=> _new.{name}" for name in columns)
@@ -52,10 +55,10 @@ def find_changes(stored: DataFrame, incoming: DataFrame, table: Table, run: Run)
     former_day = f"_old.{table.period_of}" if table.period_of in values else "NULL"
     complete = apply_defaults(incoming, table, run)
     return (
-        packed(stored, "_old")
+        packed(stored, "_old", origin)
         .join(packed(complete, "_new"), list(table.grain), "full")
         .withColumn(ACTION, action)
         .where(F.isnotnull(ACTION))
         .withColumn(FORMER_DAY, F.expr(f"date({former_day})"))
-        .selectExpr(*table.grain, *map(merged, values), ACTION, FORMER_DAY)
+        .selectExpr(*table.grain, *map(merged, values), ACTION, FORMER_DAY, origin)
     )

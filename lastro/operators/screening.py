@@ -57,11 +57,12 @@ class Screening:
 
     def rejected(self) -> DataFrame:
         """Each failing delivery once, untouched, with its ``reasons`` and ``n_copies``."""
-        return (
-            self.rows.where(f"({self._passes}) IS NOT TRUE")
-            .selectExpr(f"{_DELIVERY}.*", f"{self._reasons()} AS reasons")
-            .groupBy(*self.feed.columns, "reasons")
-            .agg(F.sum("n_copies").alias("n_copies"))
+        failing = self.rows.where(f"({self._passes}) IS NOT TRUE")
+        return latest(
+            failing.selectExpr(f"{_DELIVERY}.*", f"{self._reasons()} AS reasons"),
+            ["ingestion_id"],
+            F.sum("n_copies").alias("n_copies"),
+            columns=[*self.feed.columns, "reasons"],
         )
 
     def sort_out(self, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

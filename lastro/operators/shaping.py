@@ -58,13 +58,3 @@ def apply_defaults(rows: DataFrame, table: Table, run: Run) -> DataFrame:
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in order and type. A value that does not fit fails the job."""
     return rows.selectExpr(*(field.cast for field in table.fields))
-
-
-def try_conform(rows: DataFrame, table: Table) -> DataFrame:
-    """``conform``, but a value that does not fit becomes null and is named in ``unconverted``."""
-    casts = {field.name: f"try_cast({field.name} AS {field.type})" for field in table.fields}
-    lost = (f"IF({n} IS NOT NULL AND {cast} IS NULL, '{n}', NULL)" for n, cast in casts.items())
-    return rows.selectExpr(
-        *(f"{cast} AS {name}" for name, cast in casts.items()),
-        f"array_compact(array({', '.join(lost)})) AS unconverted",
-    )

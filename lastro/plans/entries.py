@@ -2,17 +2,21 @@
 
 Each stored row remembers its delivery, so a batch is merged by letting the stored row compete
 with the new deliveries of its id. Batches may therefore come in any order, and more than once.
+
+Descriptions are most of the ledger's bytes and decide nothing. So rows are judged, compared and
+given their keys without them, and the text is attached at the end.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.folders import Scratch
-from lastro.functions.text import fold
+from lastro.functions.text import clean_description, fold
 from lastro.functions.values import value_of
 from lastro.model import raw, trusted
 from lastro.model.raw import Feed
@@ -21,18 +25,18 @@ from lastro.model.sides import Side
 from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.deliveries import latest
-from lastro.operators.history import with_version
+from lastro.operators.history import END, START, with_version
 from lastro.operators.joins import among, lookup
 from lastro.operators.screening import Screening
-from lastro.operators.shaping import stack
+from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
 from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
 from lastro.plans.masters import deliveries_of, draft_journal, ids_in
-from lastro.plans.merging import Upstream, create, members, merge, stored_rows
+from lastro.plans.merging import Upstream, members, merge, stored_rows, with_keys
 from lastro.plans.quarantine import quarantine, worth_retrying
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
-from lastro.sources.warehouse import Draft, Warehouse
+from lastro.sources.warehouse import Warehouse
 
 # The column in which an entry names its member of each master.
 _NAMED_IN = {
@@ -43,6 +47,7 @@ _NAMED_IN = {
     trusted.CURRENCIES: "moeda_informada",
 }
 _REFUSED_ENTRIES = QUARANTINE[raw.TRANSACTIONS]
+_DELIVERY = ["ingestion_id", "ingestion_ts"]
 _INHERITED = ("transacao_sk", "moeda_sk", "codigo_iso")
 
 
@@ -60,6 +65,16 @@ def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -
     _SettlementLoad(warehouse, batch, run, side).execute()
 
 
+@dataclass(frozen=True)
+class _Outcome:
+    """What became of the ``judged`` deliveries, and the ``stored`` rows that winners replace."""
+
+    judged: DataFrame
+    rejected: DataFrame
+    winners: DataFrame
+    stored: DataFrame
+
+
 class _Load(ABC):
     """The steps that entries and settlements share. Subclasses name the tables and the rules."""
 
@@ -96,13 +111,17 @@ class _Load(ABC):
     def relink(self, stored: DataFrame) -> DataFrame:
         """Bring the parent keys of stored rows up to date."""
 
+    def narrow(self, deliveries: DataFrame) -> DataFrame:
+        """Blank the bulky columns, which ``finish`` brings back."""
+        return deliveries
+
     def complete(self, winners: DataFrame, ids: DataFrame | None) -> DataFrame:
-        """Add the remaining columns, given the ids of all winners or None in a first load."""
+        """Add the remaining keys and details, given all winners' ids or None in a first load."""
         return winners
 
-    def explain(self, rejected: DataFrame) -> DataFrame:
-        """Refine the reasons of rejected deliveries."""
-        return rejected
+    @abstractmethod
+    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The winners as the table stores them, and the rejected as the quarantine does."""
 
     def execute(self) -> None:
         warehouse, batch = self.warehouse, self.batch
@@ -118,10 +137,12 @@ class _Load(ABC):
                 partial(self._find_outdated, scratch),
                 *(partial(draft_journal, warehouse, batch, feed) for feed in details),
             )
+            outcome = _Outcome(judged, rejected, *self._compete(self.tidy(accepted), outdated))
+            rows, rejected = self.finish(outcome, scratch)
             table, set_aside = concurrently(
                 warehouse.spark,
-                lambda: self._draft_table(self.tidy(accepted), outdated),
-                lambda: quarantine(warehouse, self.feed, judged, self.explain(rejected), self.run),
+                partial(merge, warehouse, self.table, rows, self.run, outcome.stored),
+                partial(quarantine, warehouse, self.feed, judged, rejected, self.run),
             )
         # The quarantine lets go of a delivery only after the table has taken it.
         warehouse.publish(
@@ -132,26 +153,28 @@ class _Load(ABC):
 
     def _judge(self, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The deliveries to judge, the latest accepted one of each id, and the rejected ones."""
-        judged = self.batch.spread(self.feed)
+        judged = self.batch[self.feed]
         if self.warehouse.exists(QUARANTINE[self.feed]) and (arrivals := self.arrivals()):
-            retried = worth_retrying(self.warehouse, self.feed, self.batch[self.feed], arrivals)
+            retried = worth_retrying(self.warehouse, self.feed, arrivals)
             judged = stack([judged, scratch.keep(retried)])
-        return judged, *self.screen(judged).sort_out(scratch)
+        return judged, *self.screen(self.narrow(judged)).sort_out(scratch)
 
     def _find_outdated(self, scratch: Scratch) -> list[DataFrame]:
         found = self.outdated() if self.warehouse.exists(self.table) else []
         return [scratch.keep(stack(found).distinct())] if found else []
 
-    def _draft_table(self, arrived: DataFrame, outdated: list[DataFrame]) -> Draft:
-        """Draft the table with the latest delivery, stored or just arrived, of each affected id."""
+    def _compete(self, arrived: DataFrame, outdated: list[DataFrame]) -> tuple[DataFrame, ...]:
+        """Each affected id's latest delivery, stored or just arrived, and its stored row."""
         warehouse, table, key = self.warehouse, self.table, self.table.natural_id
-        if not warehouse.exists(table):
-            return create(warehouse, table, self.complete(arrived, None), self.run)
         ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
-        rivals = self.relink(stored).selectExpr(*arrived.columns)
-        winners = latest(arrived.unionByName(rivals), [key])
-        return merge(warehouse, table, self.complete(winners, ids), self.run, replacing=stored)
+        if warehouse.exists(table):
+            rivals = stack([arrived, self.relink(stored).selectExpr(*arrived.columns, table.key)])
+            own_key = F.max(table.key).alias(table.key)
+            winners = self.complete(latest(rivals, [key], own_key, columns=arrived.columns), ids)
+        else:
+            winners = self.complete(arrived, None)
+        return with_keys(warehouse, table, winners), stored
 
 
 class _TransactionLoad(_Load):
@@ -174,23 +197,61 @@ class _TransactionLoad(_Load):
         return entities.screen_transactions(deliveries, find_member)
 
     def tidy(self, accepted: DataFrame) -> DataFrame:
-        return entities.tidy_entries(accepted)
+        return entities.tidy_entries(accepted.drop("descricao"))
+
+    def narrow(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumn("descricao", F.lit(None).cast("string"))
+
+    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """One join gives both their descriptions. A winner that was stored keeps its own."""
+        sides = {"winner": outcome.winners, "rejected": outcome.rejected.drop("descricao")}
+        both = stack(
+            rows.select(*_DELIVERY, F.lit(side).alias("side"), F.struct("*").alias(side))
+            for side, rows in sides.items()
+        )
+        sent = outcome.judged.groupBy(*_DELIVERY).agg(F.max(F.struct("descricao")).alias("sent"))
+        both = scratch.keep(both.join(sent, _DELIVERY, "left"), "side")
+        kept = outcome.stored.select(TRANSACTION_ID, "descricao_limpa")
+        cleaned = F.when(F.isnotnull("sent"), clean_description("sent.descricao"))
+        winners = (
+            both.where("side = 'winner'")
+            .select("winner.*", "sent")
+            .join(kept, TRANSACTION_ID, "left")
+            .withColumn("descricao_limpa", F.coalesce(cleaned, "descricao_limpa"))
+        )
+        return winners, both.where("side = 'rejected'").select("rejected.*", "sent.descricao")
 
     def outdated(self) -> list[DataFrame]:
         """Entries with new bookkeeping details, or whose date now falls in another version."""
         found = []
         if raw.BOOKKEEPING in self.batch:
             found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
-        for master, named_in in _NAMED_IN.items():
-            if (changes := self.upstream.changes(master)) is not None:
-                pointers = self.warehouse.read(self.table).selectExpr(
-                    TRANSACTION_ID, named_in, "data_transacao", f"{master.key} AS stored_key"
-                )
-                concerned = among(pointers, changes.select(master.natural_id).toDF(named_in))
-                moved = f"NOT nullif(stored_key, {PLACEHOLDER_KEY}) <=> {master.key}"
-                found.append(self._point(concerned, master).where(moved).select(TRANSACTION_ID))
+        changes = {master: self.upstream.changes(master) for master in _NAMED_IN}
+        if changes := {master: rows for master, rows in changes.items() if rows is not None}:
+            found.append(self._pointing_elsewhere(changes))
         return found
 
+    def _pointing_elsewhere(self, changes: dict[Table, DataFrame]) -> DataFrame:
+        """The entries that changes of the masters move, from one scan of the ledger for all."""
+
+        def member(master: Table, column: str) -> Column:
+            return F.concat(F.lit(f"{master.name}/"), column).alias("member")
+
+        pointers = row_per(
+            {"member": member(m, _NAMED_IN[m]), "old": F.col(m.key)} for m in changes
+        )
+        changed = stack(rows.select(member(m, m.natural_id)) for m, rows in changes.items())
+        histories = stack(
+            members(self.warehouse, m).select(
+                member(m, m.natural_id), F.col(m.key).alias("key"), START, END, "is_first"
+            )
+            for m in changes
+        )
+        entries = self.warehouse.read(self.table).select(TRANSACTION_ID, "data_transacao", pointers)
+        concerned = among(entries, changed)
+        pointed = with_version(concerned, histories, "member", "data_transacao", "key")
+        return pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)
+
     def relink(self, stored: DataFrame) -> DataFrame:
         for master in filter(self.upstream.has_changed, ENTRY_PARENTS.values()):
             stored = self._point(stored.drop(master.key), master)
@@ -258,6 +319,6 @@ class _SettlementLoad(_Load):
         inherited = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in _INHERITED}
         return lookup(stored, now, TRANSACTION_ID).withColumns(inherited).drop("_now")
 
-    def explain(self, rejected: DataFrame) -> DataFrame:
+    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         refused = ids_in(self.warehouse.read(_REFUSED_ENTRIES), raw.TRANSACTIONS)
-        return entities.explain_orphans(rejected, refused)
+        return outcome.winners, entities.explain_orphans(outcome.rejected, refused)

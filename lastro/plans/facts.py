@@ -3,23 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import calendar_attributes, date_key, in_calendar
+from lastro.functions.dates import calendar_attributes, date_key, in_calendar, parse_date
 from lastro.model import domains
 from lastro.model.run import Calendar
 from lastro.model.sides import Side
 from lastro.model.table import Table
+from lastro.operators.joins import mark_known
 
 OUTSIDE_CALENDAR, PARENT_REJECTED = "outside_calendar", "parent_rejected"
 
 
-def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
-    """The time dimension: one row per day of the calendar."""
+def holiday_days(deliveries: DataFrame) -> DataFrame:
+    """As ``data``, each day that any row of a holiday table names readably in ``data_feriado``."""
+    return deliveries.select(parse_date("data_feriado").alias("data")).dropna().distinct()
+
+
+def with_calendar(rows: DataFrame, holidays: DataFrame | None) -> DataFrame:
+    """Add the parts of each row's ``data``, and whether it is among the ``holiday_days``."""
+    rows = rows.withColumns(calendar_attributes(F.col("data")))
+    if holidays is None:
+        return rows.withColumn("eh_feriado", F.lit(False))
+    return mark_known(rows, "data", holidays, "eh_feriado")
+
+
+def calendar_days(
+    spark: SparkSession, calendar: Calendar, holidays: DataFrame | None = None
+) -> DataFrame:
+    """The time dimension: one row per day of the calendar. No holiday is built in."""
     days = spark.range((calendar.end - calendar.start).days + 1, numPartitions=1).select(
         F.date_add(F.lit(calendar.start), F.col("id").cast("int")).alias("data")
     )
-    return days.withColumns(
-        {"tempo_sk": date_key("data"), **calendar_attributes(F.col("data"), calendar)}
-    )
+    return with_calendar(days.withColumn("tempo_sk", date_key("data")), holidays)
 
 
 def inherited_by_settlements(transactions: DataFrame, *more: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from lastro.model import raw, trusted
 from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
-from lastro.plans import entries, masters, star
+from lastro.plans import entries, lookups, masters, star
 from lastro.plans.quarantine import count_rules
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
@@ -41,6 +41,7 @@ def load_trusted(
     load_side = partial(entries.load_settlements, warehouse, batch, run)
     concurrently(warehouse.spark, *(partial(load_side, side) for side in sides))
     count_rules(warehouse)
+    lookups.refresh_lookups(warehouse, run)
 
 
 def load_dimensions(warehouse: Warehouse, run: Run) -> None:
@@ -95,6 +96,7 @@ def steps_to_facts(
         spark,
         *(partial(star.load_settlement_fact, warehouse, run, side) for side in sides),
         partial(count_rules, warehouse),
+        partial(lookups.refresh_lookups, warehouse, run),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lastro.model import domains, raw, refined, trusted
 from lastro.model.run import Calendar
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
+from lastro.model.support import HOLIDAYS
 from lastro.model.table import MONEY, PLACEHOLDER_ID, Table
 from lastro.operators.balances import daily_flows, running_balances
 from lastro.operators.deliveries import latest
@@ -34,6 +35,10 @@ class Ledger(ABC):
     def master(self, table: Table) -> DataFrame:
         """All versions of a trusted master, without its placeholder."""
 
+    @abstractmethod
+    def holidays(self) -> DataFrame:
+        """The days that are holidays, as ``data``."""
+
     @abstractmethod
     def transactions(self, descriptions: bool = False) -> DataFrame:
         """Trusted transactions, whatever their date. An unknown currency is null."""
@@ -95,13 +100,25 @@ def as_movements(settlements: DataFrame, side: Side) -> DataFrame:
 
 
 class StoredLedger(Ledger):
-    """The books of a loaded warehouse. This is the one to use for more than a single report."""
+    """The books of a loaded warehouse. This is the one to use for more than a single report.
+
+    With ``days``, the four facts hold only the rows dated within them, and no other period is read.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, days: Calendar | None = None):
         if not warehouse.exists(refined.FACT_TRANSACTIONS):
             raise ValueError(f"no star schema has been loaded in {warehouse.root.uri}")
         super().__init__(warehouse.spark, warehouse.calendar)
         self.warehouse = warehouse
+        self.days = days
+
+    def _fact(self, table: Table) -> DataFrame:
+        if self.days is None:
+            return self.warehouse.read(table)
+        return self.warehouse.read_between(table, "data", self.days.start, self.days.end)
+
+    def holidays(self) -> DataFrame:
+        return self.warehouse.read(HOLIDAYS)
 
     def master(self, table: Table) -> DataFrame:
         original_names = {new: old for old, new in refined.RENAMED.items()}
@@ -122,13 +139,13 @@ class StoredLedger(Ledger):
         return lookup(entries, self.master(master).select(master.key, *columns), master.key)
 
     def entries(self) -> DataFrame:
-        return self.warehouse.read(refined.FACT_TRANSACTIONS)
+        return self._fact(refined.FACT_TRANSACTIONS)
 
     def settlement_facts(self, side: Side) -> DataFrame:
-        return self.warehouse.read(side.fact)
+        return self._fact(side.fact)
 
     def daily_balances(self) -> DataFrame:
-        return self.warehouse.read(refined.FACT_BALANCES)
+        return self._fact(refined.FACT_BALANCES)
 
 
 class RawLedger(Ledger):
@@ -144,6 +161,9 @@ class RawLedger(Ledger):
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawLedger":
         return cls(Feeds.from_folder(spark, folder))
 
+    def holidays(self) -> DataFrame:
+        return facts.holiday_days(self.feeds[raw.HOLIDAYS])
+
     def master(self, table: Table) -> DataFrame:
         accepted = self._accepted(table)
         match table:
@@ -175,7 +195,7 @@ class RawLedger(Ledger):
             ids, found = self._accepted(master).select(master.natural_id), f"in_{master.name}"
             return mark_known(rows, master.natural_id, ids, found), found
 
-        return entities.screen_transactions(self.feeds.spread(raw.TRANSACTIONS), find_member)
+        return entities.screen_transactions(self.feeds[raw.TRANSACTIONS], find_member)
 
     def winning_deliveries(self) -> DataFrame:
         """The raw rows that trusted transactions are made of: each entry's latest accepted one."""
@@ -186,7 +206,7 @@ class RawLedger(Ledger):
     def screen_settlements(self, side: Side) -> Screening:
         """All deliveries of payments or receipts, judged."""
         inherited = facts.inherited_by_settlements(self.transactions())
-        return entities.screen_settlements(self.feeds.spread(side.feed), side, inherited)
+        return entities.screen_settlements(self.feeds[side.feed], side, inherited)
 
     def transactions(self, descriptions: bool = False) -> DataFrame:
         return self._transactions(descriptions)

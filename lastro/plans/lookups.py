@@ -1,0 +1,63 @@
+"""Narrow copies of the ledger that serve selections which its own layout cannot.
+
+The ledger lies by entry date. Each copy holds the columns that selections usually ask for, laid out
+by one other column, and follows the ledger through its change sets.
+"""
+
+from functools import partial
+
+from lastro.model import trusted
+from lastro.model.run import Run
+from lastro.model.table import Field, Table
+from lastro.operators.changes import ACTION, DELETED
+from lastro.plans.entities import TRANSACTION_ID
+from lastro.plans.merging import Upstream, merge, stored_rows
+from lastro.session import concurrently
+from lastro.sources.catalog import MARTS
+from lastro.sources.warehouse import Warehouse
+
+SERVED_COLUMNS = (
+    TRANSACTION_ID, "data_transacao", "data_competencia", "id_area_natural",
+    "id_parceiro_natural", "id_categoria_natural", "tipo_transacao", "valor_liquido",
+)
+_COLUMNS = (*SERVED_COLUMNS, "codigo_iso", "status_pagamento", "transacao_sk")
+
+
+def _copy(name: str, column: str, **layout: str) -> Table:
+    return Table(
+        MARTS,
+        f"transacoes_por_{name}",
+        f"The main columns of every trusted entry, laid out for selections by {column}",
+        tuple(Field(own, trusted.TRANSACTIONS[own].type) for own in _COLUMNS),
+        grain=(TRANSACTION_ID,),
+        order=(column, "data_transacao"),
+        **layout,
+    )
+
+
+BY_MEMBER = {
+    name: _copy(name, f"id_{name}_natural", bucket_of=f"id_{name}_natural")
+    for name in ("area", "parceiro", "categoria")
+}
+BY_ACCRUAL = _copy("competencia", "data_competencia", period_of="data_competencia")
+TABLES = (*BY_MEMBER.values(), BY_ACCRUAL)
+
+
+def refresh_lookups(warehouse: Warehouse, run: Run) -> None:
+    """``load_lookups``, in a warehouse that keeps the copies."""
+    if any(map(warehouse.exists, TABLES)):
+        load_lookups(warehouse, run)
+
+
+def load_lookups(warehouse: Warehouse, run: Run) -> None:
+    """Create the four copies, or bring them up to the stored ledger."""
+
+    def load(table: Table) -> None:
+        upstream = Upstream(warehouse, table, [trusted.TRANSACTIONS])
+        if (changes := upstream.changes(trusted.TRANSACTIONS)) is not None:
+            rows = changes.where(f"{ACTION} != '{DELETED}'").select(*table.columns)
+            replacing = stored_rows(warehouse, table, changes.select(TRANSACTION_ID))
+            draft = merge(warehouse, table, rows, run, replacing)
+            warehouse.publish(draft.amend(notes=upstream.notes))
+
+    concurrently(warehouse.spark, *(partial(load, table) for table in TABLES))

@@ -6,7 +6,7 @@ result always equals a rebuild, and everyone else stays as stored.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,12 @@ from lastro.functions.values import value_of
 from lastro.model import raw, trusted
 from lastro.model.raw import Feed
 from lastro.model.run import Run
-from lastro.model.support import JOURNAL, QUARANTINE
+from lastro.model.support import JOURNAL
 from lastro.model.table import Table
 from lastro.operators.history import START, with_version
 from lastro.operators.joins import lookup
 from lastro.operators.screening import Screening, screen
-from lastro.operators.shaping import apply_defaults, no_rows, stack
+from lastro.operators.shaping import no_rows, stack
 from lastro.plans import entities
 from lastro.plans.merging import (
     Upstream,
@@ -31,6 +31,7 @@ from lastro.plans.merging import (
     not_yet_in,
     stored_rows,
 )
+from lastro.plans.quarantine import quarantine
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Draft, Warehouse
@@ -113,13 +114,14 @@ def deliveries_of(
 
     After a restart the batch is in both, which no history or latest row can tell.
     """
-    if not warehouse.exists(JOURNAL[feed]):
+    table = JOURNAL[feed]
+    if not warehouse.exists(table):
         return batch[feed]
-    journal = warehouse.read(JOURNAL[feed])
-    if ids is not None:
-        named = journal.withColumn("_id", value_of(feed.id_field))
-        journal = lookup(named, ids.toDF("_id"), "_id", "left_semi").drop("_id")
-    return journal.unionByName(batch[feed])
+    if ids is None:
+        return warehouse.read(table).unionByName(batch[feed])
+    buckets = warehouse.layout.partitions_in(ids.toDF(feed.id_field.name), table)
+    named = warehouse.read(table, buckets).withColumn("_id", value_of(feed.id_field))
+    return lookup(named, ids.toDF("_id"), "_id", "left_semi").drop("_id").unionByName(batch[feed])
 
 
 def draft_journal(warehouse: Warehouse, batch: Feeds, feed: Feed) -> Draft:
@@ -144,20 +146,19 @@ def _load(
 
     def draft_history() -> Draft:
         main, *sides = (deliveries_of(warehouse, batch, feed, ids) for feed in feeds)
-        # Members that no feed has ever named were inserted by hand, and stay.
-        named = ids_in(main, master.feed).distinct() if everyone else ids
         rows = master.build(master.screen(main).accepted(), *sides)
-        replacing = stored_rows(warehouse, master.table, named)
+        replacing = None if everyone else stored_rows(warehouse, master.table, ids)
         return merge(warehouse, master.table, rows, run, replacing).amend(notes=notes)
 
     def draft_quarantine() -> Draft:
-        table, journal, new = QUARANTINE[master.feed], JOURNAL[master.feed], batch[master.feed]
+        journal, judged = JOURNAL[master.feed], batch[master.feed]
         if everyone and warehouse.exists(journal):
-            unseen = not_yet_in(warehouse, journal, new, "ingestion_id")
-            rejected = master.screen(warehouse.read(journal).unionByName(unseen)).rejected()
-            return merge(warehouse, table, rejected, run)
-        rejected = apply_defaults(master.screen(new).rejected(), table, run)
-        return append_new(warehouse, table, rejected, "ingestion_id")
+            unseen = not_yet_in(warehouse, journal, judged, "ingestion_id")
+            judged = warehouse.read(journal).unionByName(unseen)
+        # Judging the journal again brings no further copies.
+        counting = replace(run, disjoint=run.disjoint and not everyone)
+        rejected = master.screen(judged).rejected()
+        return quarantine(warehouse, master.feed, judged, rejected, counting)
 
     journals = (partial(draft_journal, warehouse, batch, feed) for feed in delivered)
     warehouse.publish(*concurrently(warehouse.spark, *journals, draft_quarantine, draft_history))

@@ -5,7 +5,7 @@ that makes a stop between any two of them harmless.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +19,33 @@ from lastro.operators.joins import among, lookup
 from lastro.operators.keys import fresh_key
 from lastro.operators.shaping import apply_defaults, stack
 from lastro.session import concurrently
-from lastro.sources.warehouse import Draft, Warehouse
+from lastro.sources.warehouse import FILE, Draft, Warehouse
 
 
 def members(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows of a table without its placeholder."""
-    rows = warehouse.read(table)
+    return without_placeholder(warehouse.read(table), table)
+
+
+def without_placeholder(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(f"{table.key} != {PLACEHOLDER_KEY}") if table.placeholder else rows
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given keys, none of which may repeat more than a few times.
+    """The stored rows with the given keys, and their files. No key may be given very often.
 
-    Periods without any of them are read for the key column alone.
+    Other buckets are not read, and other files only for the key columns.
     """
-    if not warehouse.exists(table):
-        return warehouse.read(table)
-    found = lookup(members(warehouse, table), keys, keys.columns, "left_semi")
-    if table.period_of is None or warehouse.layout.is_coarse:
-        return found
-    periods = warehouse.layout.periods_in(found, table)
-    return lookup(warehouse.read(table, periods), keys, keys.columns, "left_semi")
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return lookup(without_placeholder(rows, table), keys, keys.columns, "left_semi")
+
+    if not warehouse.version(table).parts:
+        return warehouse.read_located(table)
+    if table.bucket_of in keys.columns:
+        return matching(warehouse.read_located(table, warehouse.layout.partitions_in(keys, table)))
+    files = _files_of(matching(warehouse.read_located(table)))
+    return matching(warehouse.read_files(table, files))
 
 
 def merge(
@@ -50,47 +56,64 @@ def merge(
     replacing: DataFrame | None = None,
     clustered: bool = False,
 ) -> Draft:
-    """Draft the table with ``rows`` in place of the stored rows ``replacing``, by default all.
+    """Draft the table with ``rows`` in place of the ``stored_rows`` in ``replacing``, or of all.
 
     Rows are matched on the table's grain, so ``replacing`` must hold every stored row that
     ``rows`` names. Survivors keep their key and creation time, and new rows get keys above all
-    that were ever used. Tables with a surrogate key have their constraints enforced.
+    that were ever used. Tables with a surrogate key have their constraints enforced. Only files
+    that hold an updated or deleted row are rewritten.
 
-    ``clustered`` says that the rows are read from a table with the same periods.
+    ``clustered`` says that the rows of a first load are read from a table with the same periods.
     """
     if not warehouse.exists(table):
         return create(warehouse, table, rows, run, clustered)
 
-    stored = members(warehouse, table) if replacing is None else replacing
-    changes = find_changes(stored, rows, table, run)
+    if replacing is None:
+        replacing = without_placeholder(warehouse.read_located(table), table)
+    changes = find_changes(replacing, rows, table, run, FILE)
     if table.key and table.key not in rows.columns:
-        new_key = fresh_key(table.grain, warehouse.version(table).last_key)
-        changes = changes.withColumn(table.key, F.coalesce(table.key, new_key))
+        changes = with_keys(warehouse, table, changes)
     name = uuid.uuid4().hex
-    periods = _write_changes(warehouse, table, name, changes)
-    if not periods:
-        return warehouse.unchanged(table)
+    changes.write.parquet(_changes_folder(warehouse, table, name))
     changes = _read_changes(warehouse, table, name)
-    changed = changes.where(F.col(ACTION) != DELETED).drop(ACTION, FORMER_DAY)
-    untouched = warehouse.read(table, periods).join(changes, list(table.grain), "left_anti")
+    if not (files := _files_of(changes)):
+        return warehouse.unchanged(table)
+    files.discard(None)
+    changed = changes.where(F.col(ACTION) != DELETED).selectExpr(*table.columns)
+    untouched = warehouse.read_files(table, files).join(changes, list(table.grain), "left_anti")
     draft, last_key = concurrently(
         warehouse.spark,
-        lambda: warehouse.stage(table, untouched.unionByName(changed), periods, clustered=True),
+        lambda: warehouse.stage(table, untouched.drop(FILE).unionByName(changed), replacing=()),
         lambda: _verify(warehouse, table, changed, few_rows=True),
     )
-    return draft.amend(changes=name, last_key=last_key)
+    return warehouse.without_files(draft, files).amend(changes=name, last_key=last_key)
+
+
+def with_keys(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Give the rows that have no surrogate key one above all that the table has ever used."""
+    key = fresh_key(table.grain, warehouse.version(table).last_key)
+    if table.key in rows.columns:
+        key = F.coalesce(table.key, key)
+    return rows.withColumn(table.key, key)
 
 
 def create(
-    warehouse: Warehouse, table: Table, rows: DataFrame, run: Run, clustered: bool = False
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    run: Run,
+    clustered: bool = False,
+    partitions: Collection[int] | None = None,
 ) -> Draft:
-    """Draft the table from scratch, with keys, defaults and its placeholder, and verify it."""
+    """Draft and verify the table, or some partitions, anew: with keys, defaults and placeholder."""
     if table.key and table.key not in rows.columns:
-        rows = rows.withColumn(table.key, fresh_key(table.grain, warehouse.version(table).last_key))
+        rows = with_keys(warehouse, table, rows)
     parts = [rows, _placeholder(warehouse, table)] if table.placeholder else [rows]
     complete = stack(apply_defaults(part, table, run) for part in parts)
-    draft = warehouse.stage(table, complete, clustered=clustered)
-    written = warehouse.read(table, version=draft.version)
+    if partitions is not None:
+        complete = complete.where(warehouse.layout.partition_column(table).isin(list(partitions)))
+    draft = warehouse.stage(table, complete, partitions, clustered)
+    written = warehouse.read(table, partitions, draft.version)
     return draft.amend(last_key=_verify(warehouse, table, written))
 
 
@@ -106,11 +129,9 @@ def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) ->
     """The rows whose key the table does not hold."""
     if not warehouse.exists(table):
         return rows
-    periods = None
-    if table.period_of and key == "ingestion_id":
-        # Copies of a delivery are equal in every column, so they lie in the same period.
-        periods = warehouse.layout.periods_in(rows, table)
-    held = among(warehouse.read(table, periods).select(key), rows.select(key)).distinct()
+    # Copies of a delivery are equal in every column, so they lie in the same partition.
+    partitions = warehouse.layout.partitions_in(rows, table) if key == "ingestion_id" else None
+    held = among(warehouse.read(table, partitions).select(key), rows.select(key)).distinct()
     return lookup(rows, held, key, "left_anti")
 
 
@@ -124,20 +145,12 @@ def changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame
 
     None if there was no change. Besides the table's columns the rows have their ``action``.
     """
-    now = warehouse.version(table).number
-    if version == 0:
-        return members(warehouse, table).withColumn(ACTION, F.lit(INSERTED)) if now else None
-    sets = [
-        _read_changes(warehouse, table, later.changes)
-        .where(F.col(ACTION) != REWRITTEN)
-        .withColumn("_version", F.lit(later.number))
-        for later in (warehouse.version(table, number) for number in range(version + 1, now + 1))
-        if later.changes
-    ]
-    if not sets:
+    if version == 0 and warehouse.exists(table):
+        return members(warehouse, table).withColumn(ACTION, F.lit(INSERTED))
+    if not (sets := _change_sets(warehouse, table, version)):
         return None
     rows = sets[0] if len(sets) == 1 else latest(stack(sets), table.grain, order=["_version"])
-    return rows.drop("_version", FORMER_DAY)
+    return rows.drop("_version", FORMER_DAY, FILE)
 
 
 class Upstream:
@@ -166,23 +179,41 @@ class Upstream:
     def changes(self, source: Table) -> DataFrame | None:
         return changes_since(self._warehouse, source, self._seen(source))
 
-    def changed_periods(self, source: Table) -> set[int]:
-        return self._warehouse.changed_periods(source, self._seen(source))
+    def changed_partitions(self, source: Table) -> set[int]:
+        return self._warehouse.changed_partitions(source, self._seen(source))
+
+    def changed_days(self, source: Table) -> list[DataFrame]:
+        """As ``data``, the days that changed rows of a table with periods have entered or left."""
+        if self._seen(source) == 0:
+            return [self._warehouse.read(source).selectExpr(f"{source.period_of} AS data")]
+        both = f"explode(array({source.period_of}, {FORMER_DAY})) AS data"
+        sets = _change_sets(self._warehouse, source, self._seen(source))
+        return [changes.selectExpr(both) for changes in sets]
+
+
+def _files_of(rows: DataFrame) -> set[str | None]:
+    """The files that rows name. There are no more of them than a scan of the table lists."""
+    return {file for (file,) in rows.select(FILE).distinct().collect()}
 
 
-def _write_changes(warehouse: Warehouse, table: Table, name: str, changes: DataFrame) -> set[int]:
-    """Store a change set by period, and return the periods that its rows enter or leave."""
-    layout, folder = warehouse.layout, warehouse.folder(table) / "changes" / name
-    now, before = layout.period_column(table), layout.period_column(table, FORMER_DAY)
-    placed = changes.withColumn("periods", F.concat_ws("_", now, F.nullif(before, now)))
-    layout.cluster(placed, table, "periods").write.partitionBy("periods").parquet(folder.uri)
-    return {int(period) for both in folder.partitions("periods") for period in both.split("_")}
+def _changes_folder(warehouse: Warehouse, table: Table, name: str) -> str:
+    return (warehouse.folder(table) / "changes" / name).uri
 
 
 def _read_changes(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
-    reader = warehouse.spark.read.schema(f"{table.ddl}, {ACTION} string, {FORMER_DAY} date")
-    folder = warehouse.folder(table) / "changes" / name
-    return reader.parquet(folder.uri, recursiveFileLookup=True)
+    schema = f"{table.ddl}, {ACTION} string, {FORMER_DAY} date, {FILE} string"
+    return warehouse.spark.read.schema(schema).parquet(_changes_folder(warehouse, table, name))
+
+
+def _change_sets(warehouse: Warehouse, table: Table, since: int) -> list[DataFrame]:
+    numbers = range(since + 1, warehouse.version(table).number + 1)
+    return [
+        _read_changes(warehouse, table, later.changes)
+        .where(F.col(ACTION) != REWRITTEN)
+        .withColumn("_version", F.lit(later.number))
+        for later in (warehouse.version(table, number) for number in numbers)
+        if later.changes
+    ]
 
 
 def _verify(warehouse: Warehouse, table: Table, rows: DataFrame, few_rows: bool = False) -> int:

@@ -18,26 +18,33 @@ from lastro.sources.warehouse import Draft, Warehouse
 def quarantine(
     warehouse: Warehouse, feed: Feed, judged: DataFrame, rejected: DataFrame, run: Run
 ) -> Draft:
-    """Draft a feed's quarantine so that it holds just the rejected of the ``judged`` deliveries."""
+    """Draft a feed's quarantine so that it holds just the rejected of the ``judged`` deliveries.
+
+    A disjoint run adds its copies to those counted before, unless it has done so already. Any
+    other run may be a replay, so the higher count stands.
+    """
     table = QUARANTINE[feed]
     if not warehouse.exists(table):
         return create(warehouse, table, rejected, run)
-    replacing = among(warehouse.read(table), judged.select("ingestion_id"))
-    return merge(warehouse, table, rejected, run, replacing)
+    replacing = among(warehouse.read_located(table), judged.select("ingestion_id"))
+    adds = (F.col("etl_batch_id") != run.batch_id) & F.lit(run.disjoint)
+    counted = replacing.select("ingestion_id", F.col("n_copies").alias("held"), adds.alias("adds"))
+    copies = F.expr("IF(adds, held + n_copies, greatest(held, n_copies))")
+    recounted = rejected.join(counted, "ingestion_id", "left").withColumn("n_copies", copies)
+    return merge(warehouse, table, recounted, run, replacing)
 
 
 def worth_retrying(
-    warehouse: Warehouse, feed: Feed, batch: DataFrame, arrivals: Mapping[str, DataFrame]
+    warehouse: Warehouse, feed: Feed, arrivals: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The quarantined deliveries, outside the batch, that name a parent which has arrived since.
+    """The quarantined deliveries that name a parent which has arrived since. They add no copies.
 
     ``arrivals`` gives, for a raw column, the natural ids of such parents.
     """
     table = QUARANTINE[feed]
     named = warehouse.read(table).withColumns({f"_{c}": value_of(feed[c]) for c in arrivals})
     waiting = among_any(named, {f"_{column}": ids for column, ids in arrivals.items()})
-    retried = waiting.join(batch.select("ingestion_id").distinct(), "ingestion_id", "left_anti")
-    return retried.selectExpr(*feed.columns, "n_copies")
+    return waiting.selectExpr(*feed.columns, "0L AS n_copies")
 
 
 def count_rules(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from lastro.functions.dates import date_key
 from lastro.model import refined, trusted
 from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
-from lastro.model.support import FACT_QUARANTINE, OPENING_BALANCES
+from lastro.model.support import FACT_QUARANTINE, HOLIDAYS, OPENING_BALANCES
 from lastro.model.table import PLACEHOLDER_KEY, STAMPS, Table
 from lastro.operators.balances import FLOWS, SERIES, daily_flows, running_balances
 from lastro.operators.changes import ACTION
@@ -25,28 +25,37 @@ from lastro.operators.shaping import stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import as_movements
-from lastro.plans.merging import Upstream, create, members, merge, stored_rows
+from lastro.plans.merging import Upstream, create, members, merge, stored_rows, without_placeholder
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
 _STAMP_COLUMNS = [stamp.name for stamp in STAMPS]
 
 
+def set_holidays(warehouse: Warehouse, deliveries: DataFrame, run: Run) -> None:
+    """Replace the stored holidays by those of a holiday table. The next load flags them."""
+    warehouse.publish(merge(warehouse, HOLIDAYS, facts.holiday_days(deliveries), run))
+
+
 def load_calendar(warehouse: Warehouse, run: Run) -> None:
-    """Store one row for each day of the calendar."""
-    upstream = Upstream(warehouse, refined.DIM_TIME, [], calendar=warehouse.calendar)
+    """Store one row for each day of the calendar, flagged by the stored holidays."""
+    upstream = Upstream(warehouse, refined.DIM_TIME, [HOLIDAYS], days=warehouse.calendar.span)
     if not upstream.unchanged:
-        days = facts.calendar_days(warehouse.spark, warehouse.calendar)
+        days = facts.calendar_days(warehouse.spark, warehouse.calendar, warehouse.read(HOLIDAYS))
         warehouse.publish(merge(warehouse, refined.DIM_TIME, days, run).amend(notes=upstream.notes))
 
 
 def load_dimension(warehouse: Warehouse, run: Run, master: Table) -> None:
-    """Copy every version of a trusted master, with its key and audit columns, if it has changed."""
+    """Copy the changed buckets of a trusted master, with keys and audit columns."""
     dimension = refined.DIMENSION_OF[master]
     upstream = Upstream(warehouse, dimension, [master])
-    if not upstream.unchanged:
-        rows = members(warehouse, master).withColumnsRenamed(refined.RENAMED)
-        warehouse.publish(create(warehouse, dimension, rows, run).amend(notes=upstream.notes))
+    if upstream.unchanged:
+        return
+    buckets = None if upstream.from_scratch else upstream.changed_partitions(master)
+    rows = without_placeholder(warehouse.read(master, buckets), master)
+    rows = rows.withColumnsRenamed(refined.RENAMED)
+    draft = create(warehouse, dimension, rows, run, clustered=True, partitions=buckets)
+    warehouse.publish(draft.amend(notes=upstream.notes))
 
 
 def load_transaction_fact(warehouse: Warehouse, run: Run) -> None:
@@ -110,8 +119,8 @@ def load_balances(warehouse: Warehouse, run: Run, end: date | None = None) -> No
 
     flows, periods = [], None
     if not upstream.from_scratch:
-        periods = set().union(*(upstream.changed_periods(side.fact) for side in SIDES))
-        is_stale = warehouse.layout.period_column(table).isin(list(periods))
+        periods = set().union(*(upstream.changed_partitions(side.fact) for side in SIDES))
+        is_stale = warehouse.layout.partition_column(table).isin(list(periods))
         settled = warehouse.read(table).where(~is_stale)
         flows.append(settled.where("n_movements > 0").select("data", *SERIES, *FLOWS))
     movements = stack(as_movements(warehouse.read(side.fact, periods), side) for side in SIDES)

@@ -62,7 +62,7 @@ def load_strictly(warehouse: Warehouse, screening: Screening, run: Run) -> DataF
         .groupBy(*REFUSED_BATCHES.grain)
         .agg(F.count("*").alias("n_deliveries"))
     )
-    logged = among(warehouse.read(REFUSED_BATCHES), judged.select(*BATCH))
+    logged = among(warehouse.read_located(REFUSED_BATCHES), judged.select(*BATCH))
     warehouse.publish(
         *concurrently(
             warehouse.spark,

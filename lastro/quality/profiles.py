@@ -52,7 +52,7 @@ def _deliveries(feeds: Feeds) -> DataFrame:
     ``raw_row_hash`` would not do: it can be missing or wrong, and may cover only two columns.
     """
     return stack(
-        feeds.spread(feed).select(
+        feeds[feed].select(
             F.lit(feed.name).alias("tabela"),
             value_of(feed.id_field).alias("natural_id"),
             F.unhex(F.sha2(F.to_json(F.struct(*feed.payload_columns)), 256)).alias("payload"),

@@ -93,7 +93,7 @@ def average_terms(ledger: Ledger) -> DataFrame:
 def store_average_terms(warehouse: Warehouse, terms: DataFrame, run: Run) -> None:
     """Set ``prazo_medio`` on each partner's current version. It is derived, so it opens none."""
     table = trusted.PARTNERS
-    current = history.current(warehouse.read(table))
+    current = history.current(warehouse.read_located(table))
     rows = current.select(*table.grain).join(terms.select(PARTNER, "prazo_medio"), PARTNER, "left")
     warehouse.publish(merge(warehouse, table, rows, run, replacing=current))
 

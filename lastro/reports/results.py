@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.accounts import account_levels
-from lastro.functions.dates import calendar_attributes, semester
+from lastro.functions.dates import semester
 from lastro.functions.money import convert, or_zero, rate_to_base, total
 from lastro.model import domains, trusted
 from lastro.model.sides import RECEIPTS, SIDES
 from lastro.model.table import PLACEHOLDER_ID, Table
 from lastro.operators.shaping import row_per, stack
-from lastro.plans.facts import calendar_days
+from lastro.plans.facts import calendar_days, with_calendar
 from lastro.plans.ledger import Ledger
 
 PARTNER = trusted.PARTNERS.natural_id
@@ -43,7 +43,7 @@ def star_transactions(ledger: Ledger) -> DataFrame:
     rows = ledger.describe(rows, trusted.AREAS, "nome_area", "gestor_responsavel")
     rows = ledger.describe(rows, trusted.CATEGORIES, "nome_categoria", "codigo_contabil")
     rows = ledger.describe(rows, trusted.CURRENCIES, "nome_moeda")
-    return rows.withColumns(calendar_attributes(F.col("data"), ledger.calendar)).select(
+    return with_calendar(rows, ledger.holidays()).select(
         "id_transacao_natural",
         "data", "ano", "trimestre", "nome_mes", "nome_dia_semana", "eh_feriado",
         "nome_area", "gestor_responsavel",
@@ -220,5 +220,5 @@ def calendar_activity(ledger: Ledger) -> DataFrame:
         F.count("*").alias("n_transactions"),
         F.count_distinct("id_parceiro_natural").alias("n_partners"),
     )
-    days = calendar_days(ledger.spark, ledger.calendar)
+    days = calendar_days(ledger.spark, ledger.calendar, ledger.holidays())
     return days.join(counts, "data", "left").fillna(0, ["n_transactions", "n_partners"])

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution, so it has to act early and even at the price of
-# another shuffle. A value that the session already sets is respected.
+# another shuffle.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -17,6 +17,7 @@ SKEW_SETTINGS = {
 
 # A load is many short queries, so an own session cuts what each costs before it starts.
 OWN_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -27,28 +28,16 @@ OWN_SESSION_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session for warehouse work: days are UTC days and skewed joins get split.
+def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session tuned for warehouse work. Without ``master``, spark-submit decides.
 
-    A single machine gets a shuffle partition per core unless the session says otherwise.
+    Any other session gives the same results, and no job changes the settings of the one it gets.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(SKEW_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
-def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a configured session. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("lastro")
-    builder = builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
+    builder = builder.config(map={**SKEW_SETTINGS, **OWN_SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

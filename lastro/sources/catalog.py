@@ -1,11 +1,16 @@
 """Making warehouse tables and views on them available to SQL by name."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from lastro.model import raw, refined, trusted
+from lastro.model.descriptions import DESCRIPTIONS
 from lastro.model.table import Field, Table
 from lastro.operators.shaping import no_rows_query
-from lastro.sources.warehouse import PERIOD, WRITE, Warehouse
+from lastro.sources.layout import BUCKET, PERIOD, is_partitioned, partition_name
+from lastro.sources.warehouse import Warehouse
 
 MARTS = "marts"
 LAYERS = {
@@ -20,8 +25,9 @@ DECLARED_TABLES = (*(raw.STORED[feed] for feed in raw.TABLES), *trusted.TABLES,
 class SqlCatalog:
     """One database per layer, named ``<prefix><layer>``, so that ``FROM raw.areas`` works.
 
-    A table is registered as a view on the folders of its current version. The view is replaced
-    in one step whenever this warehouse object publishes the table.
+    A table is registered as a view on the files of its current version. The view is replaced in
+    one step whenever this warehouse object publishes the table. Its last column, ``period`` or
+    ``bucket``, is the row's folder, and a condition on it keeps other folders from being opened.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
@@ -61,7 +67,25 @@ class SqlCatalog:
 
     def scan(self, table: Table) -> DataFrame:
         """Every row and column of a registered table."""
-        return self.spark.sql(f"SELECT * FROM {self.name(table)}")
+        return self.spark.sql(f"SELECT {', '.join(table.columns)} FROM {self.name(table)}")
+
+    def between(self, table: Table, start: date, end: date) -> str:
+        """SQL for the rows of a table with periods that lie in a range of days, ends included."""
+        periods = self.warehouse.layout.periods_between(table, start, end)
+        return (
+            f"SELECT * FROM {self.name(table)}"
+            f" WHERE {PERIOD} >= {periods.start} AND {PERIOD} < {periods.stop}"
+            f" AND {table.period_of} BETWEEN DATE '{start}' AND DATE '{end}'"
+        )
+
+    def having_ids(self, table: Table, ids: Sequence[str]) -> str:
+        """SQL for the rows of a table with buckets that have one of these ids."""
+        texts = [_quoted(text) for text in ids] or ["NULL"]
+        buckets = ", ".join(map(self.warehouse.layout.bucket_sql, texts))
+        return (
+            f"SELECT * FROM {self.name(table)}"
+            f" WHERE {BUCKET} IN ({buckets}) AND {table.bucket_of} IN ({', '.join(texts)})"
+        )
 
     def _create_database(self, layer: str) -> None:
         location = _quoted((self.warehouse.root / layer).uri)
@@ -73,20 +97,31 @@ class SqlCatalog:
     def _follow(self, table: Table) -> None:
         if table.full_name not in self._registered:
             return
-        parts = self.warehouse.version(table).parts
-        if parts:
-            folder = (self.warehouse.folder(table) / "data").qualified().replace("`", "``")
-            current = ", ".join(f"'{write}/{period}'" for write, period in parts)
-            query = (
-                f"SELECT {', '.join(table.columns)} FROM parquet.`{folder}`"
-                f" WHERE concat({WRITE}, '/', {PERIOD}) IN ({current})"
-            )
+        columns = {name: DESCRIPTIONS.get(name, "") for name in table.columns}
+        if is_partitioned(table):
+            columns[partition_name(table)] = self._describe_partition(table)
+        if paths := [path for path, _ in self.warehouse.version(table).parts]:
+            data = self.warehouse.data_folder(table).qualified()
+            files = f"{data}/{{{','.join(paths)}}}".replace("`", "``")
+            source = f"parquet.`{files}` WITH ('basePath' = {_quoted(data)})"
         else:
-            query = no_rows_query(table)
+            source = f"(SELECT *, 0 AS {partition_name(table)} FROM ({no_rows_query(table)}))"
+        described = ", ".join(f"{name} COMMENT {_quoted(text)}" for name, text in columns.items())
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(table)} COMMENT {_quoted(table.comment)} AS {query}"
+            f"CREATE OR REPLACE VIEW {self.name(table)} ({described})"
+            f" COMMENT {_quoted(table.comment)} AS SELECT {', '.join(columns)} FROM {source}"
         )
 
+    def _describe_partition(self, table: Table) -> str:
+        layout = self.warehouse.layout
+        if table.bucket_of:
+            value = layout.bucket_sql(table.bucket_of)
+        elif table.daily:
+            value = f"{table.period_of} as yyyyMMdd"
+        else:
+            value = f"the {layout.months}-month period of {table.period_of}, as yyyyMM"
+        return f"The row's folder: {value}. Select by it to skip the other folders"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,24 +11,14 @@ from lastro.folders import Location
 from lastro.model import raw
 from lastro.model.raw import Feed
 from lastro.operators.shaping import no_rows
-from lastro.session import configure
-
-# Fewer rows are parsed in less time than a shuffle takes to start.
-WORTH_SPREADING = 50_000
 
 
 class Feeds:
     """The deliveries of each feed. A feed is opened on first use; an absent one has no rows."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_feed: Callable[[Feed], DataFrame | None],
-        is_lumpy: Callable[[Feed], bool] = lambda feed: False,
-    ):
-        self.spark = configure(spark)
+    def __init__(self, spark: SparkSession, open_feed: Callable[[Feed], DataFrame | None]):
+        self.spark = spark
         self._open = cache(open_feed)
-        self._is_lumpy = is_lumpy
 
     @classmethod
     def of(cls, spark: SparkSession, deliveries: Mapping[Feed, DataFrame]) -> "Feeds":
@@ -37,18 +27,14 @@ class Feeds:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Feeds":
         """Read ``<folder>/<table>.parquet`` with the declared schemas. Side feeds are optional."""
-        locations = {feed: Location(spark, folder) / f"{feed.name}.parquet" for feed in raw.FEEDS}
 
         def open_feed(feed: Feed) -> DataFrame | None:
-            if feed in raw.SIDE_FEEDS and not locations[feed].exists():
+            location = Location(spark, folder) / f"{feed.name}.parquet"
+            if feed not in raw.TABLES and not location.exists():
                 return None
-            return spark.read.schema(feed.ddl).parquet(locations[feed].uri)
-
-        def is_lumpy(feed: Feed) -> bool:
-            groups = locations[feed].row_group_sizes()
-            return len(groups) == 1 and groups[0] >= WORTH_SPREADING
+            return spark.read.schema(feed.ddl).parquet(location.uri)
 
-        return cls(spark, open_feed, cache(is_lumpy))
+        return cls(spark, open_feed)
 
     def __contains__(self, feed: Feed) -> bool:
         return self._open(feed) is not None
@@ -56,22 +42,11 @@ class Feeds:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self._open(feed) if feed in self else no_rows(self.spark, feed)
 
-    def spread(self, feed: Feed) -> DataFrame:
-        """A feed's rows for costly per-row work.
-
-        Spark reads a Parquet row group in one task. A file that is a single large one would leave
-        all other cores idle, so only such a file is shuffled first.
-        """
-        if feed in self and self._is_lumpy(feed):
-            cores = self.spark.sparkContext.defaultParallelism
-            return self[feed].repartition(cores, "ingestion_id")
-        return self[feed]
-
     def only(self, *feeds: Feed) -> "Feeds":
-        return self._with(lambda feed: self._open(feed) if feed in feeds else None)
+        return Feeds(self.spark, lambda feed: self._open(feed) if feed in feeds else None)
 
     def replacing(self, replaced: Feed, rows: DataFrame) -> "Feeds":
-        return self._with(lambda feed: rows if feed is replaced else self._open(feed))
+        return Feeds(self.spark, lambda feed: rows if feed is replaced else self._open(feed))
 
     def where(self, condition: Column, feeds: Iterable[Feed] = raw.FEEDS) -> "Feeds":
         """Filter some feeds by their lineage and leave the others whole."""
@@ -81,10 +56,7 @@ class Feeds:
             rows = self._open(feed)
             return rows.where(condition) if rows is not None and feed in filtered else rows
 
-        return self._with(open_feed)
-
-    def _with(self, open_feed: Callable[[Feed], DataFrame | None]) -> "Feeds":
-        return Feeds(self.spark, open_feed, self._is_lumpy)
+        return Feeds(self.spark, open_feed)
 
 
 def loaded_between(after: datetime | None, until: datetime | None) -> Column:

@@ -1,67 +1,99 @@
-"""How the rows of a table are divided into folders by time."""
+"""How the rows of a table are divided into numbered partitions, each of which is a folder.
 
+Tables that grow with time have periods, and tables that are looked up by id have hash buckets.
+"""
+
+import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import date_key, utc_day
 from lastro.model.table import Table
 
+PERIOD, BUCKET, SUBFOLDER = "period", "bucket", "part"
 WHOLE_TABLE = 0
 
 # Mistyped years would each get a folder of their own, so they share the two outer periods.
 FIRST_PERIOD, LAST_PERIOD = 199912, 205001
 
-# Below this much raw input, monthly folders would hold files too small to be worth opening.
-MONTHLY_FROM_BYTES = 10 * 1024**3
+# Text that cannot be a folder's name as it stands shares one subfolder.
+_PLAIN_NAME, _OTHER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}", "other"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Periods of some months each, named yyyyMM after their first month."""
+    """Periods of some months each, named yyyyMM after their first month, and a number of buckets.
+
+    Choose about a bucket for each gigabyte of the largest master table.
+    """
 
     months: int = 1
+    buckets: int = 8
 
     def __post_init__(self):
         if self.months < 1 or 12 % self.months:
             raise ValueError(f"periods of {self.months} months do not divide a year")
+        if self.buckets < 1:
+            raise ValueError("there must be at least one bucket")
 
-    @classmethod
-    def for_input(cls, n_bytes: int) -> "Layout":
-        return cls(months=1 if n_bytes >= MONTHLY_FROM_BYTES else 12)
-
-    @property
-    def is_coarse(self) -> bool:
-        """Years are too few for a shuffle or a scan that sorts them out to pay."""
-        return self.months == 12
-
-    def period_of(self, moment: date) -> int:
+    def period_of(self, table: Table, moment: date) -> int:
         if isinstance(moment, datetime):
             moment = moment.astimezone(UTC)
-        period = moment.year * 100 + moment.month - (moment.month - 1) % self.months
-        return min(max(period, FIRST_PERIOD), LAST_PERIOD)
-
-    def periods_between(self, start: date | None, end: date | None) -> range:
-        first = self.period_of(start) if start else FIRST_PERIOD
-        return range(first, (self.period_of(end) if end else LAST_PERIOD) + 1)
-
-    def period_column(self, table: Table, day: str | None = None) -> Column:
-        """The period of each row of a table, or the one that it would have on another day."""
+        month = moment.year * 100 + moment.month
+        if table.daily:
+            return month * 100 + moment.day
+        return min(max(month - (moment.month - 1) % self.months, FIRST_PERIOD), LAST_PERIOD)
+
+    def periods_between(self, table: Table, start: date | None, end: date | None) -> range:
+        first = self.period_of(table, start or date.min)
+        return range(first, self.period_of(table, end or date.max) + 1)
+
+    def bucket_sql(self, value: str) -> str:
+        """SQL for the bucket of an id, which is the same for a number and for its text."""
+        return f"int(pmod(xxhash64(string({value})), {self.buckets}))"
+
+    def partition_column(self, table: Table) -> Column:
+        """The partition of each row of a table."""
+        if table.bucket_of:
+            return F.expr(self.bucket_sql(table.bucket_of))
         if table.period_of is None:
             return F.lit(WHOLE_TABLE)
-        day = day or table.period_of
-        period = f"year({day}) * 100 + month({day}) - (month({day}) - 1) % {self.months}"
-        clamped = f"least(greatest({period}, {FIRST_PERIOD}), {LAST_PERIOD})"
-        return F.expr(f"IF({day} IS NULL, NULL, {clamped})")
-
-    def cluster(self, rows: DataFrame, table: Table, period: str) -> DataFrame:
-        """Group rows by period, so that each task does not write a small file into every one.
-
-        Rebalancing gives a large period many tasks and lets small ones share a task.
-        """
-        return rows.hint("rebalance", period) if table.period_of and not self.is_coarse else rows
-
-    def periods_in(self, rows: DataFrame, table: Table) -> set[int]:
-        """The periods that rows of a table lie in: some 600 at most."""
-        return {period for (period,) in rows.select(self.period_column(table)).distinct().collect()}
+        day = F.col(table.period_of)
+        if table[table.period_of].type == "timestamp":
+            day = utc_day(day)
+        if table.daily:
+            return date_key(day).cast("int")
+        period = F.year(day) * 100 + F.month(day) - (F.month(day) - 1) % self.months
+        return F.least(F.greatest(period, F.lit(FIRST_PERIOD)), F.lit(LAST_PERIOD))
+
+    def partitions_in(self, rows: DataFrame, table: Table) -> set[int]:
+        """The partitions that rows of a table lie in, of which there are a few hundred at most."""
+        if not is_partitioned(table):
+            return {WHOLE_TABLE}
+        numbers = rows.select(self.partition_column(table)).distinct()
+        return {number for (number,) in numbers.collect()}
+
+    def folder_columns(self, table: Table) -> dict[str, Column]:
+        """The columns by which a write is divided into folders."""
+        columns = {partition_name(table): self.partition_column(table)}
+        if table.subfolder_of:
+            text = F.col(table.subfolder_of)
+            is_plain = text.rlike(rf"\A{_PLAIN_NAME}\z")
+            columns[SUBFOLDER] = F.when(is_plain, text).otherwise(_OTHER_NAME)
+        return columns
+
+
+def is_partitioned(table: Table) -> bool:
+    return bool(table.period_of or table.bucket_of)
+
+
+def partition_name(table: Table) -> str:
+    return BUCKET if table.bucket_of else PERIOD
+
+
+def subfolder_of(text: str) -> str:
+    """The name of the subfolder that holds the rows with this text."""
+    return f"{SUBFOLDER}={text if re.fullmatch(_PLAIN_NAME, text) else _OTHER_NAME}"

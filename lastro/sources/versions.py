@@ -47,7 +47,7 @@ class VersionLog:
 
 
 class Publication:
-    """A folder whose content is replaced as a whole, such as an export or a saved model."""
+    """A folder whose content is replaced as a whole, such as a saved model."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)

@@ -1,11 +1,12 @@
 """Warehouse tables as Parquet folders that are written first, checked, and then published.
 
-Rows live in ``<root>/<layer>/<table>/data/write=<id>/period=<yyyyMM>``. A version of a table is a
-list of such folders, so a load rewrites only the periods it touches and carries the others over.
+Rows live in ``<root>/<layer>/<table>/data/write=<id>/period=<yyyyMM>``, or ``bucket=<n>``. A
+version of a table lists such folders, or the files still in use where a merge has replaced some of
+a folder's. So a load writes only what it changes and carries the rest over.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cache, lru_cache
@@ -16,25 +17,28 @@ from lastro.folders import Location
 from lastro.model.run import Calendar
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows
-from lastro.session import configure
-from lastro.sources.layout import Layout
+from lastro.sources.layout import Layout, is_partitioned, partition_name, subfolder_of
 from lastro.sources.versions import VersionLog
 
-WRITE, PERIOD = "write", "period"
+# The column in which a stored row names its file.
+FILE = "stored_in"
+
+# A folder or file, relative to the table's data folder, and the partition that it belongs to.
+Part = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is the empty table before its first load.
 
-    parts: the (write, period) folders that hold its rows.
+    parts: the folders and files that hold its rows.
     last_key: the highest surrogate key ever given out.
     changes: the folder with the rows that a merge changed to reach this version.
     notes: what the loader wants to remember, such as the versions of its sources.
     """
 
     number: int = 0
-    parts: tuple[tuple[str, int], ...] = ()
+    parts: tuple[Part, ...] = ()
     last_key: int = 0
     changes: str | None = None
     notes: dict = field(default_factory=dict)
@@ -65,17 +69,20 @@ class Warehouse:
         layout: Layout = Layout(),
         calendar: Calendar | None = None,
     ):
-        self.spark = configure(spark)
+        self.spark = spark
         self.root = Location(spark, root)
         settings = VersionLog(self.root / "control" / "settings")
         self.layout, self.calendar = _remembered(settings, layout, calendar)
         self.on_publish: list[Callable[[Table], None]] = []
         self._log = cache(lambda table: VersionLog(self.folder(table)))
-        self._scan = lru_cache(maxsize=128)(self._scan_parts)
+        self._scan = lru_cache(maxsize=128)(self._scan_paths)
 
     def folder(self, table: Table) -> Location:
         return self.root / table.layer / table.name
 
+    def data_folder(self, table: Table) -> Location:
+        return self.folder(table) / "data"
+
     def version(self, table: Table, number: int | None = None) -> Version:
         """The current version of a table, or an earlier one."""
         log = self._log(table)
@@ -86,33 +93,56 @@ class Warehouse:
         return self.version(table).number > 0
 
     def read(
-        self, table: Table, periods: Collection[int] | None = None, version: Version | None = None
+        self,
+        table: Table,
+        partitions: Collection[int] | None = None,
+        version: Version | None = None,
     ) -> DataFrame:
-        """The table, or some of its periods, as it is now. Later loads do not alter the result."""
-        parts = (version or self.version(table)).parts
-        return self._scan(table, tuple(p for p in parts if periods is None or p[1] in periods))
+        """The table, or some of its partitions, as it is now. Later loads do not alter it."""
+        return self._scan(table, _within((version or self.version(table)).parts, partitions))
 
-    def read_around(self, table: Table, start: date | None, end: date | None) -> DataFrame:
-        """The stored periods that overlap a range of the table's layout column."""
-        return self.read(table, self.layout.periods_between(start, end))
+    def read_located(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """``read``, with each row's file in the column ``FILE``."""
+        return self._scan(table, _within(self.version(table).parts, partitions), True)
+
+    def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
+        """``read_located`` for just these files."""
+        return self._scan(table, tuple(sorted(files)), True)
+
+    def read_around(
+        self,
+        table: Table,
+        start: date | None,
+        end: date | None,
+        subfolders_of: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The stored periods that overlap a range, and of those the subfolders for some values."""
+        paths = _within(self.version(table).parts, self.layout.periods_between(table, start, end))
+        if table.subfolder_of and subfolders_of is not None:
+            wanted = set(map(subfolder_of, subfolders_of))
+            paths = tuple(path for path in paths if wanted.intersection(path.split("/")))
+        return self._scan(table, paths)
 
     def read_between(self, table: Table, column: str, start: date, end: date) -> DataFrame:
-        """The rows with a date in a range, ends included. The layout column skips other months."""
-        periods = self.layout.periods_between(start, end) if column == table.period_of else None
-        return self.read(table, periods).where(f"{column} BETWEEN DATE '{start}' AND DATE '{end}'")
+        """The rows with a date in a range, ends included. The layout column skips other periods."""
+        by_period = column == table.period_of
+        rows = self.read_around(table, start, end) if by_period else self.read(table)
+        return rows.where(f"{column} BETWEEN DATE '{start}' AND DATE '{end}'")
 
-    def read_appended(self, table: Table, since: int) -> DataFrame | None:
-        """The rows that an append-only table has gained after a version; None without any."""
+    def read_appended(self, table: Table, since: int, until: int) -> DataFrame | None:
+        """The rows that an append-only table gained between two versions; None without any."""
         known = set(self.version(table, since).parts)
-        added = tuple(part for part in self.version(table).parts if part not in known)
+        added = tuple(part[0] for part in self.version(table, until).parts if part not in known)
         return self._scan(table, added) if added else None
 
-    def _scan_parts(self, table: Table, parts: tuple[tuple[str, int], ...]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, table)
-        data = self.folder(table) / "data"
-        folders = [(data / f"{WRITE}={write}/{PERIOD}={period}").uri for write, period in parts]
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+    def _scan_paths(self, table: Table, paths: tuple[str, ...], located: bool = False) -> DataFrame:
+        if paths:
+            reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+            rows = reader.parquet(*((self.data_folder(table) / path).uri for path in paths))
+            file = "substring_index(_metadata.file_path, '/data/', -1)"
+        else:
+            rows, file = no_rows(self.spark, table), "string(NULL)"
+        return rows.selectExpr("*", f"{file} AS {FILE}") if located else rows
 
     def stage(
         self,
@@ -121,21 +151,40 @@ class Warehouse:
         replacing: Collection[int] | None = None,
         clustered: bool = False,
     ) -> Draft:
-        """Write rows that will replace the given periods, by default all of them.
+        """Write rows that will replace the given partitions, by default all of them.
 
-        ``clustered`` rows are read from folders of the same periods, and need no shuffle.
+        Rows are rebalanced by folder, which gives a large one many tasks and lets small ones share
+        a task. ``clustered`` rows are read from folders of the same partitions and need no shuffle.
         """
-        current = self.version(table)
-        write = f"w{uuid.uuid4().hex}"
-        folder = self.folder(table) / "data" / f"{WRITE}={write}"
-        placed = conform(rows, table).withColumn(PERIOD, self.layout.period_column(table))
+        write, folders = f"write=w{uuid.uuid4().hex}", self.layout.folder_columns(table)
+        placed = conform(rows, table).withColumns(folders)
         if not clustered:
-            placed = self.layout.cluster(placed, table, PERIOD)
-        in_order = placed.sortWithinPartitions(PERIOD, *table.order)
-        in_order.write.partitionBy(PERIOD).parquet(folder.uri)
-        written = [(write, int(period)) for period in folder.partitions(PERIOD)]
-        kept = [] if replacing is None else [p for p in current.parts if p[1] not in replacing]
-        return self.unchanged(table).amend(parts=(*kept, *written))
+            placed = placed.hint("rebalance", *(folders if is_partitioned(table) else ()))
+        in_order = placed.sortWithinPartitions(*folders, *table.order)
+        in_order.write.partitionBy(*folders).parquet((self.data_folder(table) / write).uri)
+        current = () if replacing is None else self.version(table).parts
+        kept = (part for part in current if part[1] not in replacing)
+        return self.unchanged(table).amend(parts=(*kept, *self._parts_of(table, write)))
+
+    def without_files(self, draft: Draft, files: Collection[str]) -> Draft:
+        """The draft less some of its files."""
+        data, thinned = self.data_folder(draft.table), {file.rpartition("/")[0] for file in files}
+        parts = (
+            (path, partition)
+            for whole, partition in draft.version.parts
+            for path in (_data_files(data, whole) if whole in thinned else [whole])
+            if path not in files
+        )
+        return draft.amend(parts=tuple(parts))
+
+    def _parts_of(self, table: Table, write: str) -> Iterator[Part]:
+        data, name = self.data_folder(table), partition_name(table)
+        for number in (data / write).partitions(name):
+            path = f"{write}/{name}={number}"
+            if table.subfolder_of:
+                yield from ((f"{path}/{below}", int(number)) for below in (data / path).names())
+            else:
+                yield path, int(number)
 
     def unchanged(self, table: Table) -> Draft:
         """A draft with the current rows, for a load that may only have notes to record."""
@@ -156,21 +205,29 @@ class Warehouse:
     def write(
         self, table: Table, rows: DataFrame, replacing: Collection[int] | None = None
     ) -> DataFrame:
-        """Replace the table, or some of its periods, and return it as stored."""
+        """Replace the table, or some of its partitions, and return it as stored."""
         self.publish(self.stage(table, rows, replacing))
         return self.read(table)
 
-    def changed_periods(self, table: Table, since: int) -> set[int]:
-        """The periods that were rewritten, added or emptied after version ``since``."""
+    def changed_partitions(self, table: Table, since: int) -> set[int]:
+        """The partitions that were rewritten, added to or emptied after version ``since``."""
         before, now = self.version(table, since).parts, self.version(table).parts
-        return {period for _, period in set(before) ^ set(now)}
+        return {partition for _, partition in set(before) ^ set(now)}
+
+    def superseded_files(self, table: Table) -> list[str]:
+        """Data files that the current version does not use, for a retention policy to expire."""
+        data, used = self.data_folder(table), {path for path, _ in self.version(table).parts}
+        folders = (path for write in data.names() for path, _ in self._parts_of(table, write))
+        files = (file for path in folders if path not in used for file in _data_files(data, path))
+        return [(data / file).uri for file in files if file not in used]
+
+
+def _within(parts: tuple[Part, ...], partitions: Collection[int] | None) -> tuple[str, ...]:
+    return tuple(path for path, number in parts if partitions is None or number in partitions)
+
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to expire."""
-        data = self.folder(table) / "data"
-        used = {f"{WRITE}={write}/{PERIOD}={period}" for write, period in self.version(table).parts}
-        stored = (f"{write}/{name}" for write in data.names() for name in (data / write).names())
-        return [(data / part).uri for part in stored if f"/{PERIOD}=" in part and part not in used]
+def _data_files(data: Location, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in (data / folder).names() if name.endswith(".parquet")]
 
 
 def _remembered(
@@ -180,9 +237,9 @@ def _remembered(
     number = log.latest()
     if stored := log[number]:
         layout = Layout(**stored["layout"])
-        calendar = calendar or Calendar.from_json(stored["calendar"])
+        calendar = calendar or Calendar.from_span(stored["calendar"])
     calendar = calendar or Calendar()
-    settings = {"layout": asdict(layout), "calendar": calendar.to_json()}
+    settings = {"layout": asdict(layout), "calendar": calendar.span}
     if settings != stored:
         log.add(number + 1, settings)
     return layout, calendar

@@ -1,22 +1,26 @@
 """Daily inflows and outflows, kept current as payments and receipts stream in."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lastro.folders import Scratch
+from lastro.functions.dates import in_calendar
 from lastro.model import trusted
 from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.table import MONEY_TOTAL, Table, required
 from lastro.operators.balances import SERIES, daily_flows
-from lastro.operators.joins import lookup
+from lastro.operators.joins import among, lookup
 from lastro.operators.shaping import stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.entries import load_settlements
 from lastro.plans.ledger import as_movements
-from lastro.plans.merging import Upstream
+from lastro.plans.merging import Upstream, stored_rows
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
@@ -51,30 +55,48 @@ def follow_daily_flows(warehouse: Warehouse, watch: Watch) -> StreamingQuery:
 
 
 def update_daily_flows(warehouse: Warehouse) -> None:
-    """Sum again the periods in which settlements have changed.
+    """Sum again the days on which settlements, or the entries that they settle, have changed.
 
     Summing anew instead of adding differences lets a correction leave its old day, and makes a
-    repeated batch harmless. A changed entry may move cash in any period, so then all are summed.
+    repeated batch harmless. Only the entries that those days settle are joined.
     """
-    calendar = warehouse.calendar
-    upstream = Upstream(
-        warehouse,
-        DAILY_FLOWS,
-        [side.table for side in SIDES],
-        days=calendar.span,
-        entries=warehouse.version(trusted.TRANSACTIONS).number,
-    )
+    calendar, sources = warehouse.calendar, [trusted.TRANSACTIONS, *(side.table for side in SIDES)]
+    upstream = Upstream(warehouse, DAILY_FLOWS, sources, days=calendar.span)
     if upstream.unchanged:
         return
-    periods = None
+    periods, is_stale = None, F.lit(True)
     if not upstream.from_scratch:
-        periods = set().union(*(upstream.changed_periods(side.table) for side in SIDES))
-    entries = facts.inherited_by_settlements(warehouse.read(trusted.TRANSACTIONS))
+        days = _affected_days(warehouse, upstream)
+        periods = {warehouse.layout.period_of(DAILY_FLOWS, day) for day in days}
+        is_stale = F.col("data").isin(days)
 
-    def movements(side: Side) -> DataFrame:
-        settlements = warehouse.read(side.table, periods).drop("codigo_iso")
-        linked = lookup(settlements, entries, TRANSACTION_ID)
-        return as_movements(facts.admitted(facts.judge_settlements(linked, side, calendar)), side)
+    def settlements(side: Side) -> DataFrame:
+        dated = warehouse.read(side.table, periods).withColumn("data", F.col(side.date))
+        return dated.where(is_stale).drop("codigo_iso")
 
-    flows = daily_flows(stack(map(movements, SIDES)))
-    warehouse.publish(warehouse.stage(DAILY_FLOWS, flows, periods).amend(notes=upstream.notes))
+    with Scratch(warehouse.spark) as scratch:
+        settled = stack(settlements(side).select(TRANSACTION_ID) for side in SIDES).distinct()
+        entries = stored_rows(warehouse, trusted.TRANSACTIONS, scratch.keep(settled))
+        inherited = facts.inherited_by_settlements(entries)
+
+        def movements(side: Side) -> DataFrame:
+            linked = lookup(settlements(side), inherited, TRANSACTION_ID)
+            judged = facts.judge_settlements(linked, side, calendar)
+            return as_movements(facts.admitted(judged), side)
+
+        other_days = warehouse.read(DAILY_FLOWS, periods).where(~is_stale)
+        flows = daily_flows(stack(map(movements, SIDES))).unionByName(other_days)
+        warehouse.publish(warehouse.stage(DAILY_FLOWS, flows, periods).amend(notes=upstream.notes))
+
+
+def _affected_days(warehouse: Warehouse, upstream: Upstream) -> list[date]:
+    """The days of the calendar whose totals may have moved."""
+    days = [changed for side in SIDES for changed in upstream.changed_days(side.table)]
+    if (entries := upstream.changes(trusted.TRANSACTIONS)) is not None:
+        for side in SIDES:
+            settling = among(warehouse.read(side.table), entries.select(TRANSACTION_ID))
+            days.append(settling.select(F.col(side.date).alias("data")))
+    if not days:
+        return []
+    distinct = stack(days).where(in_calendar("data", warehouse.calendar)).distinct()
+    return [day for (day,) in distinct.collect()]

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lastro.folders import Scratch
 from lastro.functions.values import value_of
 from lastro.model import raw
 from lastro.model.run import Run
 from lastro.model.table import Field, Table, required
 from lastro.model.trusted import DELIVERY_COLUMNS
 from lastro.operators.deliveries import latest
-from lastro.operators.joins import among, lookup
+from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans.entities import TRANSACTION_ID
-from lastro.plans.merging import merge
+from lastro.plans.merging import merge, stored_rows
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
@@ -72,25 +73,31 @@ def link_receipts(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
         F.col("ingestion_ts").alias("first_seen"),
         *DELIVERY_COLUMNS,
     )
-    mentioned = stack(rows.select(TRANSACTION_ID) for rows in (receipts, deliveries))
-    stored_entries = among(warehouse.read(SEEN_ENTRIES), mentioned)
-    stored_links = among(warehouse.read(RECEIPT_LINKS), mentioned)
+    with Scratch(warehouse.spark) as scratch:
+        mentioned = stack(rows.select(TRANSACTION_ID) for rows in (receipts, deliveries))
+        mentioned = scratch.keep(mentioned.distinct())
 
-    entries = latest(
-        stack([deliveries, stored_entries]).where(F.isnotnull(TRANSACTION_ID)),
-        [TRANSACTION_ID],
-        F.min("first_seen").alias("first_seen"),
-        columns=["id_parceiro_natural", *DELIVERY_COLUMNS],
-    )
-    known_receipts = stack([receipts, stored_links.select(receipts.columns)])
-    links = _link(known_receipts.where(F.isnotnull(TRANSACTION_ID)).distinct(), entries)
-    warehouse.publish(
-        *concurrently(
-            warehouse.spark,
-            partial(merge, warehouse, SEEN_ENTRIES, entries, run, stored_entries),
-            partial(merge, warehouse, RECEIPT_LINKS, links, run, stored_links),
+        def matching(table: Table) -> DataFrame:
+            return scratch.keep(stored_rows(warehouse, table, mentioned))
+
+        stored_entries, stored_links = concurrently(
+            warehouse.spark, partial(matching, SEEN_ENTRIES), partial(matching, RECEIPT_LINKS)
+        )
+        entries = latest(
+            stack([deliveries, stored_entries]).where(F.isnotnull(TRANSACTION_ID)),
+            [TRANSACTION_ID],
+            F.min("first_seen").alias("first_seen"),
+            columns=["id_parceiro_natural", *DELIVERY_COLUMNS],
+        )
+        known_receipts = stack([receipts, stored_links.select(receipts.columns)])
+        links = _link(known_receipts.where(F.isnotnull(TRANSACTION_ID)).distinct(), entries)
+        warehouse.publish(
+            *concurrently(
+                warehouse.spark,
+                partial(merge, warehouse, SEEN_ENTRIES, entries, run, stored_entries),
+                partial(merge, warehouse, RECEIPT_LINKS, links, run, stored_links),
+            )
         )
-    )
 
 
 def _ids(feed: raw.Feed, *names: str) -> list[Column]:

@@ -60,7 +60,7 @@ def count_batch(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """
     rows = batch[raw.TRANSACTIONS]
     # Copies share their load time, so only the batch's own periods can hold any.
-    periods = warehouse.layout.periods_in(rows, COUNTED_DELIVERIES)
+    periods = warehouse.layout.partitions_in(rows, COUNTED_DELIVERIES)
     counted = among(warehouse.read(COUNTED_DELIVERIES, periods), rows.select("ingestion_id"))
     earlier = counted.select("ingestion_id", F.lit(True).alias("counted"))
     with Scratch(warehouse.spark) as scratch:

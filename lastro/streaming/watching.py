@@ -21,7 +21,8 @@ class Watch:
     """A folder to watch, and the pace at which to read it.
 
     Without an ``interval`` such as ``"5 minutes"``, a stream takes the files that are there and
-    stops. Its next start continues where it left off.
+    stops. Its next start continues where it left off. ``files_per_batch`` paces streams of Parquet
+    files; a landing folder is always taken whole.
     """
 
     folder: str
@@ -53,11 +54,8 @@ def start(
 
     def load_batch(rows: DataFrame, number: int) -> None:
         stream_id = (progress / "metadata").read_text()
-        run = Run(str(uuid.uuid5(uuid.NAMESPACE_URL, f"{stream_id}/{number}")))
-        # A stored copy is read once from its source, has a known size, and belongs to the
-        # warehouse's session, where adaptive execution is on.
-        with Scratch(warehouse.spark) as scratch:
-            load(scratch.keep(rows), run)
+        batch_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{stream_id}/{number}")
+        load(rows, Run(str(batch_id), disjoint=True))
 
     writer = stream.writeStream.option("checkpointLocation", progress.qualified())
     return writer.foreachBatch(load_batch).trigger(**watch.trigger).start()
@@ -83,7 +81,11 @@ def start_on_feeds(
         return rows.select(F.struct("*").alias(feed.name))
 
     def load_feeds(rows: DataFrame, run: Run) -> None:
-        parts = {f: rows.where(F.isnotnull(f.name)).select(f"{f.name}.*") for f in feeds}
-        load(Feeds.of(spark, parts), run)
+        # A stored copy is read once from its source, has a known size, and belongs to the
+        # warehouse's session, where adaptive execution is on.
+        with Scratch(spark) as scratch:
+            rows = scratch.keep(rows)
+            parts = {f: rows.where(F.isnotnull(f.name)).select(f"{f.name}.*") for f in feeds}
+            load(Feeds.of(spark, parts), run)
 
     return start(warehouse, name, stack(map(source, feeds)), watch, load_feeds)
