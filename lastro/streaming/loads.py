@@ -15,7 +15,7 @@ from lastro.model.run import Run
 from lastro.plans.entries import load_transactions
 from lastro.plans.ingestion import ingest_files
 from lastro.plans.masters import load_partners
-from lastro.sources.landing import FILE_SCHEMA, attach_manifest
+from lastro.sources.landing import read_landing
 from lastro.sources.warehouse import Warehouse
 from lastro.streaming.watching import Watch, start, start_on_feeds
 
@@ -25,15 +25,17 @@ def follow_landing(
 ) -> StreamingQuery:
     """Append each new landing file to its raw table, exactly once.
 
-    ``manifest`` is read again for every batch. A sender must list a file before dropping it off.
+    Spark's file source passes over empty and hidden files and offers the others only once, even if
+    their manifest row comes later. So each micro-batch is a tick of a clock, on which the folder is
+    reconciled with a fresh ``manifest`` and with the log of the files already handled.
     """
 
-    def load(files: DataFrame, run: Run) -> None:
-        described = attach_manifest(files, watch.folder, manifest())
-        ingest_files(warehouse, described, run, each_file_is_a_load=True)
+    def load(tick: DataFrame, run: Run) -> None:
+        files = read_landing(warehouse.spark, watch.folder, manifest())
+        ingest_files(warehouse, files, run, each_file_is_a_load=True)
 
-    reader = watch.reader(warehouse.spark).format("binaryFile").schema(FILE_SCHEMA)
-    return start(warehouse, "landing", reader.load(watch.folder), watch, load)
+    clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(warehouse, "landing", clock, watch, load)
 
 
 def follow_transactions(warehouse: Warehouse, watch: Watch) -> StreamingQuery:
