@@ -56,20 +56,16 @@ def rule_names(table: Table) -> list[str]:
     return [*row_rules(table), *key_rules(table), *foreign_keys]
 
 
-def with_violations(
-    rows: DataFrame, table: Table, parents: ParentRows, stored: DataFrame | None = None
-) -> DataFrame:
+def with_violations(rows: DataFrame, table: Table, parents: ParentRows) -> DataFrame:
     """Add ``violations``, the sorted names of all rules that a row breaks.
 
-    All rows that share a key break its rule, as does a row whose key is in ``stored``. A null in
-    a unique or foreign key breaks neither.
+    All rows that share a key break its rule. A null in a unique or foreign key breaks neither.
     """
     columns, broken = rows.columns, row_rules(table)
     checked = rows
     for rule, key in key_rules(table).items():
         flag = f"_check{len(broken)}"
-        holders = stack(part.select(*key) for part in (rows, stored) if part is not None)
-        repeated = holders.groupBy(*key).agg(F.count("*").alias(flag)).where(f"{flag} > 1")
+        repeated = rows.groupBy(*key).agg(F.count("*").alias(flag)).where(f"{flag} > 1")
         checked = lookup(checked, repeated, key)
         broken[rule] = f"{flag} IS NOT NULL"
     for field in table.foreign_keys:
@@ -86,43 +82,48 @@ def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> Data
 
     All rules share one scan and one aggregation. Each row claims the key values that it uses, and
     each claim states how many rows may make it: none for a broken row rule, one for a unique value,
-    and for a foreign key none unless the parent table lifts the limit. A row that breaks several
-    row rules counts for the first.
+    and for a foreign key none unless the parent table lifts the limit. A row counts under every
+    rule that it breaks.
     """
     names = rule_names(table)
 
-    def claim(cases: dict[str, str], limit: int, number: str = "NULL", text: str = "NULL") -> str:
-        rule = " ".join(f"WHEN {holds} THEN {names.index(name)}" for name, holds in cases.items())
-        value = f"bigint({number}) AS number, string({text}) AS text"
-        return f"struct(CASE {rule} END AS rule, {value}, {limit}L AS allowed)"
+    def claim(rule: str, holds: str, limit: int, number: str = "NULL", text: str = "NULL") -> str:
+        value = f"bigint({number}) AS number, string({text}) AS text, {limit}L AS allowed"
+        return f"struct(IF({holds}, {names.index(rule)}, NULL) AS rule, {value})"
 
-    claims = [claim(row_rules(table), 0)] if row_rules(table) else []
+    claims, permits = [], []
     for rule, key in key_rules(table).items():
-        filled = {rule: " AND ".join(f"{name} IS NOT NULL" for name in key)}
+        filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
         if key == (table.key,):
-            claims.append(claim(filled, 1, number=table.key))
+            claims.append(claim(rule, filled, 1, number=table.key))
         else:
             parts = ", ".join(f"string({name})" for name in key)
-            claims.append(claim(filled, 1, text=f"concat_ws(char(31), {parts})"))
-
-    permits = []
+            claims.append(claim(rule, filled, 1, text=f"concat_ws(char(31), {parts})"))
     for field in table.foreign_keys:
         rule = f"{field.name}:foreign_key"
-        claims.append(claim({rule: f"{field.name} IS NOT NULL"}, 0, number=field.name))
-        permit = claim({rule: "true"}, _UNLIMITED, number=field.parent.key)
+        claims.append(claim(rule, f"{field.name} IS NOT NULL", 0, number=field.name))
+        permit = claim(rule, "true", _UNLIMITED, number=field.parent.key)
         permits.append(parents(field.parent).selectExpr(f"{permit} AS claim", "0 AS n_rows"))
 
+    # The row rules that a row breaks make one claim, and are told apart once they are counted.
+    conditions = (f"IF({holds}, '{rule}', NULL)" for rule, holds in row_rules(table).items())
+    broken = f"concat_ws(',', {', '.join([*conditions, 'NULL'])})"
+    claims.append(f"struct(-1 AS rule, bigint(NULL) AS number, {broken} AS text, 0L AS allowed)")
+    listed = ", ".join(map(repr, names))
+    named = f"IF(rule < 0, split(text, ','), array(get(array({listed}), rule)))"
+
     made = rows.selectExpr(f"explode(array({', '.join(claims)})) AS claim", "1 AS n_rows")
     return (
         stack([made.where("claim.rule IS NOT NULL"), *permits])
         .groupBy("claim.rule", "claim.number", "claim.text")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(claim.allowed) AS allowed"))
+        .withColumn("rule", F.explode(F.expr(named)))
+        .where("rule != ''")
         .groupBy("rule")
         .agg(
             F.expr("sum(IF(n_rows > allowed, n_rows, 0)) AS n_violations"),
             F.expr("max(number) AS highest"),
         )
-        .withColumn("rule", F.expr(f"array({', '.join(map(repr, names))})[rule]"))
     )
 
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.model import refined, trusted
+from lastro.model import raw, refined, trusted
 from lastro.model.table import Table
-from lastro.operators.constraints import count_violations, rule_names
+from lastro.operators.constraints import count_violations, rule_names, with_violations
 from lastro.operators.history import START, history_faults
 from lastro.operators.shaping import stack
 from lastro.plans.merging import members
+from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
 SOUND_HISTORY = "vigencia:history"
@@ -23,23 +24,41 @@ def audit_constraints(
 
     Histories are also checked for gaps, overlaps and a single current version.
     """
-    return (
-        stack(
-            part.withColumn("tabela", F.lit(table.full_name))
-            for table in tables
-            for part in _violations(warehouse, table)
-        )
-        .groupBy("tabela", "rule")
-        .agg(F.sum("n_violations").alias("n_violations"))
-    )
+    read = warehouse.read
+    counts = {table: [count_violations(read(table), table, read)] for table in tables}
+    for table in filter(_has_history, tables):
+        faults = history_faults(members(warehouse, table), table.natural_id)
+        counts[table].append(faults.selectExpr(f"'{SOUND_HISTORY}' AS rule", "1 AS n_violations"))
+    return _per_rule(warehouse.spark, counts)
 
 
-def _violations(warehouse: Warehouse, table: Table) -> list[DataFrame]:
-    rules = rule_names(table)
-    parts = [count_violations(warehouse.read(table), table, warehouse.read).drop("highest")]
-    if START in table.grain:
-        rules.append(SOUND_HISTORY)
-        faults = history_faults(members(warehouse, table), table.natural_id)
-        parts.append(faults.selectExpr(f"'{SOUND_HISTORY}' AS rule", "1 AS n_violations"))
-    listed = ", ".join(map(repr, rules))
-    return [*parts, warehouse.spark.sql(f"SELECT explode(array({listed})) rule, 0 n_violations")]
+def audit_feeds(feeds: Feeds) -> DataFrame:
+    """The same for raw deliveries as they are stored, where nothing has enforced the rules yet."""
+    counts = {feed: [count_violations(feeds[feed], feed, feeds.__getitem__)] for feed in raw.FEEDS}
+    return _per_rule(feeds.spark, counts)
+
+
+def offending_rows(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The stored rows that break any declared rule, unchanged, with all of them in ``reasons``."""
+    checked = with_violations(warehouse.read(table), table, warehouse.read)
+    broken = checked.where("size(violations) > 0")
+    return broken.select(*table.columns, F.array_join("violations", ",").alias("reasons"))
+
+
+def _has_history(table: Table) -> bool:
+    return START in table.grain
+
+
+def _per_rule(spark: SparkSession, counts: dict[Table, list[DataFrame]]) -> DataFrame:
+    """Sum each table's violations by rule, with a zero for the rules that none breaks."""
+
+    def unbroken(table: Table) -> DataFrame:
+        rules = ", ".join(map(repr, rule_names(table) + [SOUND_HISTORY] * _has_history(table)))
+        return spark.sql(f"SELECT explode(array({rules})) AS rule, 0 AS n_violations")
+
+    labelled = stack(
+        part.select(F.lit(table.full_name).alias("tabela"), "rule", "n_violations")
+        for table, parts in counts.items()
+        for part in (*parts, unbroken(table))
+    )
+    return labelled.groupBy("tabela", "rule").agg(F.sum("n_violations").alias("n_violations"))
