@@ -1,4 +1,4 @@
-"""Running totals and predecessors over groups too large for one task.
+"""Running totals, predecessors and quantiles over groups too large for one task.
 
 A window puts each group in one task. Here the rows are cut into sorted chunks of similar size,
 whatever their groups. Windows run within a chunk, and a group that crosses into the next chunk
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
+from lastro.operators.joins import lookup
 
 _CHUNK = "_chunk"
 _CARRIED = "_carried"
@@ -54,6 +55,21 @@ def with_predecessor(
     return handed_over.withColumn("previous", previous).drop(_CHUNK, _CARRIED)
 
 
+def quantiles(rows: DataFrame, group: Sequence[str], value: str, parts: int) -> DataFrame:
+    """For each group and ``k`` from 1 to parts - 1, the exact value at place ceil(k * n / parts).
+
+    Nulls are left out, and no group column may be null. Two parts give the lower median.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    counts = materialize(counts)
+    ranked = running_totals(counts, group, [value], {"_reach": F.col("_n")})
+    sized = lookup(ranked, counts.groupBy(*group).agg(F.sum("_n").alias("_size")), group)
+    first = F.expr(f"(_reach - _n) * {parts} DIV _size + 1")
+    last = F.expr(f"least(_reach * {parts} DIV _size, {parts - 1})")
+    k = F.explode(F.sequence(first, last)).alias("k")
+    return sized.where(first <= last).select(*group, k, value)
+
+
 def _sorted_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the chunks are stored to give every reader the same ones.
     ranged = rows.repartitionByRange(*group, *order)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.money import total
+from lastro.model import domains
 from lastro.model.sides import PAYMENTS
-from lastro.model.table import MONEY
+from lastro.model.table import MONEY, MONEY_TOTAL, RATE
 from lastro.operators import balances
-from lastro.operators.ordered import with_predecessor
+from lastro.operators.ordered import quantiles, with_predecessor
 from lastro.operators.shaping import row_per
 from lastro.plans.ledger import Ledger
 
@@ -42,6 +43,54 @@ def period_balances(ledger: Ledger, grains: Sequence[str] = GRAINS) -> DataFrame
     )
 
 
+def daily_rates(ledger: Ledger) -> DataFrame:
+    """Each foreign currency's ``rate`` on every day from its first quote, and the ``rate_before``.
+
+    A day's quote is the lower median of the positive rates that its entries were booked at, and it
+    holds until the next one. ``rate_date`` is the day of the quote.
+    """
+    foreign = ~F.col("codigo_iso").isin(domains.BASE_CURRENCY, domains.UNKNOWN_CURRENCY)
+    booked = ledger.with_bookkeeping(ledger.entries().where(foreign)).where("taxa_cambio > 0")
+    quotes = quantiles(booked, ["codigo_iso", "data"], "taxa_cambio", parts=2)
+    by_day = Window.partitionBy("codigo_iso").orderBy("data")
+    until = F.coalesce(F.date_sub(F.lead("data").over(by_day), 1), F.lit(ledger.calendar.end))
+    spans = quotes.select(
+        "codigo_iso",
+        F.col("taxa_cambio").alias("rate"),
+        F.col("data").alias("rate_date"),
+        F.lag("taxa_cambio").over(by_day).alias("earlier"),
+        until.alias("until"),
+    )
+    return (
+        spans.withColumn("data", F.explode(F.sequence("rate_date", "until")))
+        .withColumn("rate_before", F.expr("IF(data = rate_date, earlier, rate)"))
+        .drop("earlier", "until")
+    )
+
+
+def revalue_balances(ledger: Ledger) -> DataFrame:
+    """Each daily balance in the base currency, and what the day's change of rate did to it.
+
+    An amount is null if it lacks a rate or does not fit its type. No later quote is ever used.
+    """
+
+    def rate(name: str) -> Column:
+        is_base = F.col("codigo_iso") == domains.BASE_CURRENCY
+        return F.when(is_base, F.lit(1).cast(RATE)).otherwise(F.col(name))
+
+    opening, closing = (F.col(name).cast(MONEY) for name in ("saldo_inicial", "saldo_final"))
+    gain = opening * (rate("rate") - rate("rate_before"))
+    return ledger.daily_balances().join(daily_rates(ledger), ["codigo_iso", "data"], "left").select(
+        "data",
+        *balances.SERIES,
+        closing.alias("saldo_final"),
+        rate("rate").alias("rate"),
+        "rate_date",
+        (closing * rate("rate")).try_cast(MONEY_TOTAL).alias("saldo_brl"),
+        gain.try_cast(MONEY_TOTAL).alias("exchange_gain"),
+    )
+
+
 def duplicate_payments(ledger: Ledger, within_days: int = 3) -> DataFrame:
     """Payments that closely follow one of the same amount and currency to the same partner.
 

@@ -10,16 +10,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro.folders import materialize
 from lastro.functions.dates import month_end, month_number, month_start
 from lastro.functions.money import or_zero, total
 from lastro.model import domains
 from lastro.model.sides import RECEIPTS, SIDES, Side
+from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import Ledger
 
 # The last day of each age band but the oldest.
 AGE_LIMITS = (30, 60, 90)
+AGE_BUCKETS = ("0-30", "31-60", "61-90", "91+")
 
 
 def age_band(age_in_days: Column, labels: Sequence[str]) -> Column:
@@ -38,13 +41,16 @@ def settlement_lines(ledger: Ledger, sides: Sequence[Side] = SIDES) -> DataFrame
     )
 
 
-def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> DataFrame:
+def month_by_month(
+    entries: DataFrame, settlements: DataFrame, last: date, first: date | None = None
+) -> DataFrame:
     """Each entry in every month up to ``last`` that it ends open, or in which it has settlements.
 
     Adds ``month`` (a month number), ``outstanding`` at its end, and the number and summed term in
-    days of the settlements in that month. Advances count in the entry's own month.
+    days of the settlements in that month. Advances count in the entry's own month, and all that
+    lies before ``first`` counts in its month.
     """
-    step = month_number(F.greatest("data", "data_transacao")).alias("step")
+    step = month_number(F.greatest("data", "data_transacao", F.lit(first))).alias("step")
     in_order = Window.partitionBy(TRANSACTION_ID).orderBy("step")
     steps = (
         settlements.where(F.col("data") <= last)
@@ -63,7 +69,8 @@ def month_by_month(entries: DataFrame, settlements: DataFrame, last: date) -> Da
         )
     )
     # A step stands for the months until the next one; the first also for those before it.
-    start = F.when(F.isnull("previous_step"), month_number("data")).otherwise(F.col("step"))
+    raised = month_number(F.greatest("data", F.lit(first)))
+    start = F.when(F.isnull("previous_step"), raised).otherwise(F.col("step"))
     end = F.coalesce(
         F.expr("IF(settled >= valor_liquido, step, next_step - 1)"), month_number(F.lit(last))
     )
@@ -127,20 +134,61 @@ def reconcile_settlements(ledger: Ledger) -> DataFrame:
     )
 
 
+def open_at_month_ends(entries: DataFrame, settlements: DataFrame, last: date) -> DataFrame:
+    """Each entry at every ``month_end`` at which it is open, with its age ``bucket``."""
+    return (
+        month_by_month(entries, settlements, last)
+        .where("outstanding > 0")
+        .withColumn("month_end", month_end(F.col("month")))
+        .withColumn("bucket", age_band(F.datediff("month_end", "data"), AGE_BUCKETS))
+    )
+
+
 def month_end_aging(ledger: Ledger) -> DataFrame:
     """Open receivables and payables at every month end, by area, currency and age."""
     entries = ledger.live_entries().where("valor_liquido > 0")
-    months = month_by_month(entries, settlement_lines(ledger), ledger.calendar.end)
-    bucket = age_band(F.datediff("month_end", "data"), ("0-30", "31-60", "61-90", "91+"))
     return (
-        months.where("outstanding > 0")
-        .withColumn("month_end", month_end(F.col("month")))
-        .withColumn("bucket", bucket)
+        open_at_month_ends(entries, settlement_lines(ledger), ledger.calendar.end)
         .groupBy("month_end", "tipo_transacao", "id_area_natural", "codigo_iso", "bucket")
         .agg(F.count("*").alias("n_open"), total("outstanding").alias("outstanding"))
     )
 
 
+def credit_loss_provision(ledger: Ledger, horizon_months: int = 12) -> DataFrame:
+    """How much of each partner's open receivables is likely to stay unpaid, by currency and age.
+
+    Every receivable that was open at an earlier month end is a case, and its loss is what was still
+    open of that amount a horizon later. Today's amounts are provided for at the loss rate of the
+    cases of their currency and age; without any there is no rate.
+    """
+    last, kind = ledger.calendar.end, ["codigo_iso", "bucket"]
+    billed, receipts = receivables(ledger.live_entries()), settlement_lines(ledger, [RECEIPTS])
+    in_order = Window.partitionBy(TRANSACTION_ID).orderBy("month")
+    later = F.max("outstanding").over(in_order.rangeBetween(horizon_months, horizon_months))
+    months_ago = month_number(F.lit(last)) - F.col("month")
+    # The cases of all partners are summed under a null partner.
+    partner = F.when(months_ago == 0, F.col("id_parceiro_natural")).alias("id_parceiro_natural")
+    sums = materialize(
+        open_at_month_ends(billed, receipts, last)
+        .withColumn("loss", F.least(or_zero(later), "outstanding"))
+        .where((months_ago == 0) | (months_ago >= horizon_months))
+        .groupBy(partner, *kind)
+        .agg(
+            F.count("*").alias("n_open"),
+            *(total(name).alias(name) for name in ("outstanding", "loss")),
+        )
+    )
+    rates = sums.where("id_parceiro_natural IS NULL").selectExpr(
+        *kind, "n_open AS n_cases", "double(loss) / double(outstanding) AS loss_rate"
+    )
+    return lookup(sums.where("id_parceiro_natural IS NOT NULL"), rates, kind).selectExpr(
+        "id_parceiro_natural", *kind, "n_open", "outstanding",
+        "coalesce(n_cases, 0) AS n_cases",
+        "loss_rate",
+        "double(outstanding) * loss_rate AS provision",
+    )
+
+
 def receivables(entries: DataFrame) -> DataFrame:
     """The entries that a customer has to pay."""
     return entries.where(f"tipo_transacao = '{domains.REVENUE}' AND valor_liquido > 0")
