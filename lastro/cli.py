@@ -1,31 +1,40 @@
 """The command line: ``python -m lastro --root <warehouse> <command>``."""
 
 import argparse
+import os
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from lastro.folders import materialize
-from lastro.model.run import Run
-from lastro.plans.increments import load_increment, load_new_deliveries
-from lastro.plans.ingestion import LANDED_FILES, ingest_files
+from lastro.jobs.transfers import pull_from_database
+from lastro.model import raw
+from lastro.model.run import Calendar, Run
+from lastro.operators.shaping import stack
+from lastro.plans import lookups
+from lastro.plans.increments import load_landed_files, load_new_deliveries
+from lastro.plans.ingestion import LANDED_FILES, WAITING_FILES, ingest_files, load_raw
 from lastro.plans.ledger import Ledger, StoredLedger
+from lastro.plans.publishing import publish_star
+from lastro.plans.star import set_holidays
 from lastro.plans.totals import refined_totals
-from lastro.quality.audit import audit_constraints
+from lastro.quality.audit import audit_constraints, offending_rows
 from lastro.reports import cash, groups, open_items, partners, results
 from lastro.risk.workflows import exported_scores, scoring_stages
 from lastro.session import open_session
-from lastro.sources.catalog import SqlCatalog
+from lastro.sources.catalog import DECLARED_TABLES, SqlCatalog
+from lastro.sources.database import Database
 from lastro.sources.envelopes import write_envelopes
 from lastro.sources.exports import FORMATS, export
-from lastro.sources.feeds import Feeds
+from lastro.sources.feeds import Feeds, loaded_between
 from lastro.sources.landing import describe_folder, read_landing
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 
 ENVELOPES = "envelopes"
+PASSWORD_VARIABLE = "LASTRO_DATABASE_PASSWORD"
+TABLE_NAMED = {table.full_name: table for table in DECLARED_TABLES}
 
 REPORTS: dict[str, Callable[[Ledger], DataFrame]] = {
     report.__name__: report
@@ -42,10 +51,12 @@ REPORTS: dict[str, Callable[[Ledger], DataFrame]] = {
         Ledger.cash_movements,
         cash.daily_flows,
         cash.period_balances,
+        cash.revalue_balances,
         cash.duplicate_payments,
         cash.settlement_days,
         open_items.reconcile_settlements,
         open_items.month_end_aging,
+        open_items.credit_loss_provision,
         open_items.vintage_collections,
         partners.member_history,
         partners.totals_by_rating,
@@ -62,35 +73,48 @@ def ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Append the new JSON files of a landing folder to the raw layer."""
     spark, run = warehouse.spark, _run(options)
     manifest = describe_folder(spark, options.folder, options.system)
-    ingest_files(warehouse, read_landing(spark, options.folder, manifest), run)
-    handled = warehouse.read(LANDED_FILES)
-    return handled.where(handled.etl_batch_id == run.batch_id).select(
-        "caminho", "tabela", "status", "n_records"
-    )
+    take = load_landed_files if options.load else ingest_files
+    take(warehouse, read_landing(spark, options.folder, manifest), run)
+    handled = warehouse.read(LANDED_FILES).where(f"etl_batch_id = '{run.batch_id}'")
+    files = stack([handled, warehouse.read(WAITING_FILES)])
+    return files.select("caminho", "tabela", "status", "n_records")
+
+
+def pull(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Append the new rows of a database's tables raw_<name> to the raw layer."""
+    return pull_from_database(warehouse, _database(options)).groupBy("tabela").count()
 
 
 def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Take new raw deliveries through the trusted and refined layers."""
+    """Take new raw deliveries, whatever their load time, through the trusted and refined layers."""
+    run = _run(options)
     if options.calendar:
-        start, end = options.calendar
-        calendar = replace(warehouse.calendar, start=start, end=end)
-        warehouse = Warehouse(warehouse.spark, options.root, calendar=calendar)
+        warehouse = Warehouse(warehouse.spark, options.root, calendar=Calendar(*options.calendar))
     if options.input:
         feeds = Feeds.from_folder(warehouse.spark, options.input)
-        load_increment(warehouse, feeds, _run(options), options.until)
-    else:
-        load_new_deliveries(warehouse, _run(options))
+        load_raw(warehouse, feeds.where(loaded_between(None, options.until)), run)
+        if raw.HOLIDAYS in feeds:
+            set_holidays(warehouse, feeds[raw.HOLIDAYS], run)
+    load_new_deliveries(warehouse, run)
+    if options.lookups:
+        lookups.load_lookups(warehouse, run)
     return refined_totals(warehouse)
 
 
+def publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Replace the star schema in a relational database."""
+    return publish_star(warehouse, _database(options))
+
+
 def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a report on the stored warehouse."""
-    return REPORTS[options.name](StoredLedger(warehouse))
+    days = options.between and Calendar(*options.between)
+    return REPORTS[options.name](StoredLedger(warehouse, days))
 
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a query on the databases raw, trusted and refined."""
-    SqlCatalog(warehouse).register()
+    """Run a query on the databases raw, trusted, refined and marts."""
+    SqlCatalog(warehouse).register(*DECLARED_TABLES, *filter(warehouse.exists, lookups.TABLES))
     return warehouse.spark.sql(options.query)
 
 
@@ -102,14 +126,16 @@ def risk(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """List the rules that stored rows break. The exit status is 1 if there are any."""
+    """List the broken rules, or a table's offending rows, and exit with 1 if there are any."""
+    if options.table:
+        return materialize(offending_rows(warehouse, TABLE_NAMED[options.table]))
     return materialize(audit_constraints(warehouse).where("n_violations > 0"))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = open_session(options.master)
-    warehouse = Warehouse(spark, options.root, Layout(options.period_months))
+    warehouse = Warehouse(spark, options.root, Layout(options.period_months, options.buckets))
     result = options.command(warehouse, options)
     if options.output is None:
         result.show(options.rows, truncate=False)
@@ -125,6 +151,10 @@ def _run(options: argparse.Namespace) -> Run:
     return Run(options.batch_id) if options.batch_id else Run()
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -138,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--period-months", type=int, default=1, help="months per folder in a new warehouse"
     )
+    parser.add_argument(
+        "--buckets", type=int, default=Layout.buckets, help="folders per master in a new warehouse"
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(function: Callable) -> argparse.ArgumentParser:
@@ -151,12 +184,19 @@ def _parser() -> argparse.ArgumentParser:
     own = command(ingest)
     own.add_argument("folder")
     own.add_argument("--system", required=True, help="the sender, for records that name none")
+    own.add_argument("--load", action="store_true", help="go on through the other two layers")
+    for own in map(command, (pull, publish)):
+        own.add_argument("url", help="a JDBC address that every executor can reach")
+        own.add_argument("--user", help=f"the password is taken from {PASSWORD_VARIABLE}")
     own = command(load)
-    own.add_argument("--input", help="a folder of raw tables, instead of the own raw layer")
+    own.add_argument("--input", help="a folder of raw tables whose new deliveries to add first")
     own.add_argument("--until", type=_moment, help="the last load time to take from --input")
     own.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
-    command(report).add_argument("name", choices=REPORTS)
+    own.add_argument("--lookups", action="store_true", help="from now on keep the lookup copies")
+    own = command(report)
+    own.add_argument("name", choices=REPORTS)
+    own.add_argument("--between", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
     command(sql).add_argument("query")
     command(risk).add_argument("cutoff", type=date.fromisoformat)
-    command(audit)
+    command(audit).add_argument("--table", choices=TABLE_NAMED)
     return parser

@@ -1,18 +1,25 @@
 """Jobs for those who run the warehouse: its catalog, its soundness and what it has refused."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import in_calendar
 from lastro.functions.values import value_of
 from lastro.jobs.workspace import Workspace
-from lastro.model import raw, trusted
+from lastro.model import raw, refined, trusted
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.shaping import stack
+from lastro.plans import lookups
 from lastro.plans.increments import load_new_deliveries
 from lastro.plans.ingestion import load_raw
 from lastro.plans.layers import load_both_layers, load_masters, load_trusted
 from lastro.quality import audit
 from lastro.sources.catalog import DECLARED_TABLES
+from lastro.sources.feeds import Feeds
+from lastro.sources.warehouse import Warehouse
 
 
 def create_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -44,10 +51,49 @@ def scan_table(
     return catalog.scan(feed).select(feed.columns)
 
 
+def serve_sql_lookups(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    days: tuple[date, date] = (date(2024, 3, 25), date(2024, 4, 5)),
+    areas: Sequence[str] = ("105",),
+    partners: Sequence[str] = ("7", "1010"),
+    categories: Sequence[str] = ("305",),
+    accrual_days: tuple[date, date] = (date(2024, 6, 1), date(2024, 6, 30)),
+) -> DataFrame:
+    """Serve the warehouse to SQL, and select entries there in five ways that each skip folders.
+
+    Only the selection by accrual date includes entries that are dated outside the calendar.
+    """
+    job = Workspace(spark, folder, root)
+    warehouse, catalog = job.load(load_both_layers), job.catalog()
+    lookups.load_lookups(warehouse, job.run)
+    catalog.register(*trusted.TABLES, *refined.TABLES, *lookups.TABLES)
+
+    in_star = in_calendar("data_transacao", warehouse.calendar)
+    facts = spark.sql(catalog.between(refined.FACT_TRANSACTIONS, *days))
+    entries = spark.sql(catalog.between(trusted.TRANSACTIONS, *days))
+    selections = {
+        "tempo": entries.join(facts, "transacao_sk", "left_semi"),
+        "competencia": spark.sql(catalog.between(lookups.BY_ACCRUAL, *accrual_days)),
+    }
+    for (name, table), ids in zip(lookups.BY_MEMBER.items(), (areas, partners, categories)):
+        selections[name] = spark.sql(catalog.having_ids(table, ids)).where(in_star)
+    return stack(
+        rows.select(F.lit(name).alias("selection"), *lookups.SERVED_COLUMNS)
+        for name, rows in selections.items()
+    )
+
+
 def audit_constraints(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load both layers, then count the violations of every declared rule in every table."""
-    warehouse = Workspace(spark, folder, root).load(load_both_layers)
-    return audit.audit_constraints(warehouse)
+    """Count the violations of every declared rule, without loading anything.
+
+    It covers the folder's raw tables and, given a ``root``, that warehouse's other two layers.
+    """
+    counts = [audit.audit_feeds(Feeds.from_folder(spark, folder))]
+    if root is not None:
+        counts.append(audit.audit_constraints(Warehouse(spark, root)))
+    return stack(counts)
 
 
 def master_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

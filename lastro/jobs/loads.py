@@ -11,16 +11,18 @@ from lastro.folders import Scratch
 from lastro.functions.values import value_of
 from lastro.jobs.workspace import Workspace
 from lastro.model import raw, refined, trusted
-from lastro.model.run import Run
+from lastro.model.run import Calendar, Run
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
 from lastro.model.support import QUARANTINE
-from lastro.model.table import Table
+from lastro.model.table import STAMPS, Table
 from lastro.operators.balances import daily_flows
 from lastro.operators.history import START
 from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans import entities, facts, layers, masters, star
 from lastro.plans.entities import TRANSACTION_ID
+from lastro.plans.increments import load_landed_files, load_new_deliveries
+from lastro.plans.ingestion import load_raw
 from lastro.plans.ledger import RawLedger
 from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules, quarantine
@@ -58,6 +60,37 @@ def trusted_to_refined(
     return refined_totals(Workspace(spark, folder, root, run).load(layers.load_both_layers))
 
 
+def landing_to_refined(
+    spark: SparkSession, folder: str, files: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Fill a warehouse, carry the files of ``read_landing`` into it, and compare totals."""
+    job = Workspace(spark, folder, root)
+    warehouse = job.load(load_raw)
+
+    def totals(moment: str) -> DataFrame:
+        tables = stack([trusted_totals(warehouse, job.feeds.only()), refined_totals(warehouse)])
+        return tables.selectExpr(
+            "tabela", f"stored_rows AS rows_{moment}", f"control_total AS total_{moment}"
+        )
+
+    load_new_deliveries(warehouse, job.run)
+    before = totals("before")
+    load_landed_files(warehouse, files, Run())
+    both = before.join(totals("after"), "tabela")
+    return both.select("tabela", "rows_before", "rows_after", "total_before", "total_after")
+
+
+def dim_calendar(
+    spark: SparkSession, folder: str, root: str | None = None, calendar: Calendar | None = None
+) -> DataFrame:
+    """Build the time dimension, flagging the days in the folder's holiday table if it has one."""
+    job = Workspace(spark, folder, root, calendar=calendar)
+    if raw.HOLIDAYS in job.feeds:
+        star.set_holidays(job.warehouse, job.feeds[raw.HOLIDAYS], job.run)
+    star.load_calendar(job.warehouse, job.run)
+    return job.warehouse.read(refined.DIM_TIME).drop(*(stamp.name for stamp in STAMPS))
+
+
 def trusted_currencies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per currency code, from its latest valid delivery."""
     warehouse = Workspace(spark, folder, root).load(masters.load_currencies)

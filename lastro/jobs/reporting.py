@@ -74,6 +74,11 @@ def period_balances(spark: SparkSession, folder: str) -> DataFrame:
     return cash.period_balances(RawLedger.from_folder(spark, folder))
 
 
+def revalue_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily balance in the base currency, with the gain or loss from changes of rate."""
+    return cash.revalue_balances(RawLedger.from_folder(spark, folder))
+
+
 def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments that repeat an equal one to the same partner within three days."""
     return cash.duplicate_payments(RawLedger.from_folder(spark, folder))
@@ -94,6 +99,11 @@ def month_end_aging(spark: SparkSession, folder: str) -> DataFrame:
     return open_items.month_end_aging(RawLedger.from_folder(spark, folder))
 
 
+def credit_loss_provision(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of each partner's open receivables that, going by history, will stay unpaid."""
+    return open_items.credit_loss_provision(RawLedger.from_folder(spark, folder))
+
+
 def vintage_collections(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each month's receivables that was collected as the months passed."""
     return open_items.vintage_collections(RawLedger.from_folder(spark, folder))

@@ -7,7 +7,6 @@ SELECT data, strftime(data, '%Y%m%d')::BIGINT AS tempo_sk, year(data)::INT AS an
        ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado',
         'Domingo'][dia_semana] AS nome_dia_semana,
        week(data)::INT AS semana_ano,
-       strftime(data, '%m-%d')
-           IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25') AS eh_feriado
+       false AS eh_feriado
 FROM (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE
                  AS data)

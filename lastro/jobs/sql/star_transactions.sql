@@ -5,5 +5,5 @@ SELECT id_transacao_natural, data, ano, trimestre, nome_mes, nome_dia_semana, eh
        employee.nome AS nome_funcionario, employee.cargo,
        codigo_iso, nome_moeda, tipo_transacao, status_pagamento, valor_bruto, valor_liquido
 FROM described_entries
-JOIN calendar_days USING (data)
+JOIN dim_calendar USING (data)
 LEFT JOIN trusted_currencies USING (codigo_iso)
