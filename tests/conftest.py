@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Days are UTC days whatever the session says, so the tests say something else.
+        "spark.sql.session.timeZone": "Asia/Tokyo",
         "spark.sql.warehouse.dir": str(home / "sql"),
         "spark.checkpoint.dir": str(home / "checkpoints"),
     }

@@ -62,6 +62,18 @@ def keyed(result: Result, *key: str) -> dict:
     return by_key
 
 
+def assert_columns(result: DataFrame, job: str) -> None:
+    """The columns and types, in order, that users of a job rely on."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert f"{job}: {', '.join(map(' '.join, result.dtypes))}" in lines
+
+
+def opened_folders(result: DataFrame, table: str) -> set[str]:
+    """The folders, such as ``period=202401``, in which a result reads files of a table."""
+    files = (file for file in result.inputFiles() if f"/{table}/data/" in file)
+    return {"/".join(file.rpartition("/data/")[2].split("/")[1:-1]) for file in files}
+
+
 def assert_same(actual: Result, wanted: Result) -> None:
     """The same rows as often, in the columns of ``wanted``. Only floats may be a little off."""
     actual, wanted = records(actual), records(wanted)

@@ -41,6 +41,7 @@ VALID_PAYLOADS = {
     raw.BOOKKEEPING: (1, 1, None, "Apurado", "NF-1"),
     raw.CREDIT_REVIEWS: (1, "Varejo", "A"),
     raw.LEAVING_NOTICES: (1, "2025-06-30"),
+    raw.HOLIDAYS: ("2024-03-04", "Dia de Folga", "NACIONAL"),
 }
 
 
@@ -79,7 +80,7 @@ def feeds_of(spark: SparkSession, *deliveries: Delivery) -> Feeds:
 def write_folder(folder: Path, deliveries: list[Delivery]) -> str:
     """Write a folder of raw tables as the jobs expect it."""
     folder.mkdir(exist_ok=True)
-    for feed in raw.FEEDS:
+    for feed in (*raw.FEEDS, raw.HOLIDAYS):
         pq.write_table(arrow_table(feed, deliveries), folder / f"{feed.name}.parquet")
     return str(folder)
 

@@ -112,6 +112,8 @@ def messy_deliveries(seed: int) -> list[Delivery]:
             own_id = choice((0, 3_000_000_000)) + between(0, 200)
             details = (choice(("Pix", "Débito")), choice(("C", None)))
             send(feed, own_id, entry, day(), amount(), *details)
+    for _ in range(20):
+        send(raw.HOLIDAYS, day(), choice(("Folga", None)), "NACIONAL")
 
     random_source.shuffle(deliveries)
     return deliveries

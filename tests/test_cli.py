@@ -1,24 +1,33 @@
-"""From made-up JSON exports in a landing folder to a balance, through the command line."""
+"""From made-up exports and raw tables to a balance, through the command line."""
 
 import json
 
+import pytest
+
 from lastro import cli
 from lastro.model import raw
-from tests.support.deliveries import delivery, masters
+from tests.support.deliveries import delivery, masters, write_folder
+
+
+@pytest.fixture
+def run(spark, tmp_path, capsys, settings):
+    # The command line sets the time zone of the session, which the other tests share.
+    settings({"spark.sql.session.timeZone": "UTC"})
+
+    def command(*arguments: str) -> str:
+        assert cli.main(["--root", str(tmp_path / "warehouse"), "--buckets", "2", *arguments]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    return command
 
 
-def test_landed_files_reach_the_balances_even_if_stamped_long_ago(spark, tmp_path, capsys):
+def test_landed_files_reach_the_balances_even_if_stamped_long_ago(tmp_path, run):
     def drop_off(name: str, *deliveries) -> None:
         for feed, row in deliveries:
             (tmp_path / "landing" / feed.name).mkdir(parents=True, exist_ok=True)
             envelope = json.dumps({f"select * from {feed.name}": [row]}, default=str)
             (tmp_path / "landing" / feed.name / f"{name}.json").write_text(envelope)
 
-    def run(*arguments: str) -> str:
-        root = ["--root", str(tmp_path / "warehouse"), "--period-months", "12"]
-        assert cli.main([*root, *arguments]) == 0
-        return capsys.readouterr().out.replace(" ", "")
-
     ingest = ("ingest", str(tmp_path / "landing"), "--system", "ERP")
     drop_off("first", *masters(), delivery(raw.TRANSACTIONS))
     assert "|moedas/first.json|moedas|unknown_table|1|" in run(*ingest)
@@ -27,5 +36,19 @@ def test_landed_files_reach_the_balances_even_if_stamped_long_ago(spark, tmp_pat
     assert "|fact_saldos_diarios|0|0|0.00|" in totals
 
     drop_off("second", delivery(raw.RECEIPTS, at="2001-01-01", valor_recebido="40,00"))
-    assert "first.json" not in run(*ingest)
+    assert "first.json" not in run(*ingest, "--load")
     assert "|fact_saldos_diarios|2|0|80.00|" in run("load")
+
+
+def test_a_load_takes_new_rows_that_are_stamped_before_the_last_ones(tmp_path, run):
+    def load(*deliveries) -> str:
+        folder = write_folder(tmp_path / "input", list(deliveries))
+        return run("load", "--input", folder, "--lookups", "--calendar", "2024-03-01", "2024-03-05")
+
+    first = [*masters(), delivery(raw.HOLIDAYS), delivery(raw.TRANSACTIONS, "1", "2024-06-02")]
+    assert "|fact_transacoes_financeiras|1|0|100.00|" in load(*first)
+    stamps = {"2": "2024-06-02", "3": "2024-06-01"}
+    late = [delivery(raw.TRANSACTIONS, id, at) for id, at in stamps.items()]
+    assert "|fact_transacoes_financeiras|3|0|300.00|" in load(*first, *late)
+    counts = "select count(*) from marts.transacoes_por_area join refined.dim_tempo on eh_feriado"
+    assert "|3|" in run("sql", counts)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lastro.functions import accounts, dates, lineage, money, parties, text
 from lastro.model import domains, raw
-from lastro.model.run import Calendar
 from lastro.operators.shaping import named_struct
 from tests.support.deliveries import delivery, feeds_of, frame
 
@@ -148,14 +147,25 @@ def test_account_codes_have_three_levels_or_none(check):
     check(accounts.account_levels, cases)
 
 
+def test_a_moment_without_a_zone_is_utc(check):
+    cases = {
+        "1970-01-02": 86_400_000,
+        " 1970-01-01 00:01 ": 60_000,
+        "1970-01-01T00:00:01.120": 1120,
+        "1970-01-01T00:00:01.120Z": 1120,
+        "1970-01-01 00:00:00-03:00": 10_800_000,
+        **dict.fromkeys(("1970", "10:00", "1970-02-30", "1970-01-01 00:00:00 nowhere", None)),
+    }
+    check(lambda text: F.unix_millis(dates.parse_moment(text)), cases, "string")
+
+
 def test_weeks_start_on_monday_and_may_cross_the_year(check):
-    calendar = Calendar(other_holidays=(date(2024, 12, 30),))
     cases = {
-        date(2024, 12, 29): (2024, 2, 4, 12, "Dezembro", 29, 7, "Domingo", 52, False),
-        date(2024, 12, 30): (2024, 2, 4, 12, "Dezembro", 30, 1, "Segunda-feira", 1, True),
-        date(2023, 1, 1): (2023, 1, 1, 1, "Janeiro", 1, 7, "Domingo", 52, True),
+        date(2024, 12, 29): (2024, 2, 4, 12, "Dezembro", 29, 7, "Domingo", 52),
+        date(2024, 12, 30): (2024, 2, 4, 12, "Dezembro", 30, 1, "Segunda-feira", 1),
+        date(2023, 1, 1): (2023, 1, 1, 1, "Janeiro", 1, 7, "Domingo", 52),
     }
-    check(lambda day: dates.calendar_attributes(day, calendar), cases, "date")
+    check(dates.calendar_attributes, cases, "date")
     check(dates.date_key, {date(2024, 3, 5): 20240305}, "date")
     ends = {date(2024, 2, 1): date(2024, 2, 29), date(2024, 12, 31): date(2024, 12, 31)}
     check(lambda day: dates.month_end(dates.month_number(day)), ends, "date")

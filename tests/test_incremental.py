@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from lastro import cli
 from lastro.jobs import inspection, sql
 from lastro.jobs.loads import with_version_starts
-from lastro.model import refined, trusted
+from lastro.model import raw, refined, trusted
 from lastro.model.run import Calendar, Run, utc
 from lastro.model.support import FACT_QUARANTINE, JOURNAL, OPENING_BALANCES, QUARANTINE, RULE_COUNTS
-from lastro.plans import layers, star
+from lastro.plans import layers, lookups, star
 from lastro.plans.increments import load_increment, load_mark
 from lastro.plans.ledger import StoredLedger
+from lastro.plans.publishing import PublicationError, publish_star, published_totals, verify_totals
 from lastro.plans.totals import refined_totals, trusted_totals
 from lastro.quality.audit import audit_constraints
+from lastro.sources.database import Database
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
@@ -46,7 +48,7 @@ STATEMENT_OF = {
     RULE_COUNTS: "rejection_counts",
 }
 EVERY_TABLE = (
-    *trusted.TABLES, *refined.TABLES, RULE_COUNTS,
+    *trusted.TABLES, *refined.TABLES, *lookups.TABLES, RULE_COUNTS,
     *QUARANTINE.values(), *FACT_QUARANTINE.values(), *JOURNAL.values(),
 )
 RENAMED_REPORTS = {
@@ -63,8 +65,10 @@ def feeds(spark, messy_folder):
 @pytest.fixture(scope="module")
 def loaded(spark, feeds, tmp_path_factory):
     """Two runs. The second is stopped twice, each time between a table and its quarantine."""
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("incremental")), Layout(months=6))
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("incremental")), Layout(6, buckets=3))
     load_increment(warehouse, feeds, Run(), until=MARK)
+    lookups.load_lookups(warehouse, Run())
+    star.set_holidays(warehouse, feeds[raw.HOLIDAYS], Run())
     run = Run()
     for table in (trusted.TRANSACTIONS, FACT_QUARANTINE[refined.FACT_RECEIPTS]):
         with stopping_after(warehouse, table):
@@ -101,6 +105,11 @@ def test_control_totals_equal_those_of_a_rebuild(loaded, feeds, messy_folder):
     assert_same(refined_totals(loaded), expected("trusted_to_refined", messy_folder))
 
 
+@pytest.mark.parametrize("copy_table", lookups.TABLES, ids=repr)
+def test_the_lookup_copies_have_followed_the_ledger(loaded, copy_table):
+    assert_same(loaded.read(trusted.TRANSACTIONS), loaded.read(copy_table))
+
+
 def test_no_declared_rule_is_broken(loaded):
     counts = values(audit_constraints(loaded), "n_violations")
     assert len(counts) > 300 and set(counts) == {0}
@@ -144,7 +153,26 @@ def test_neither_an_empty_increment_nor_a_full_replay_changes_anything(loaded, f
     assert state() == before
 
 
-def test_the_command_line_reads_the_warehouse(loaded, capsys, tmp_path):
+def test_a_database_gets_the_whole_star_and_enforces_its_keys(spark, loaded, messy_folder):
+    database, fact = Database.for_trial(spark), refined.FACT_PAYMENTS
+    # A publication that was stopped has left some tables filled and others empty.
+    database.create_tables(spark, refined.TABLES)
+    database.write(loaded.read(refined.DIM_AREA), refined.DIM_AREA, "dim_area", append=True)
+    with pytest.raises(Exception, match="foreign key"):
+        database.write(loaded.read(fact).limit(1), fact, fact.name, append=True)
+    with pytest.raises(PublicationError, match=fact.name):
+        verify_totals(loaded, published_totals(spark, database))
+
+    assert_same(publish_star(loaded, database), expected("publish_star_to_database", messy_folder))
+    for table in (refined.DIM_EMPLOYEE, refined.FACT_TRANSACTIONS):
+        assert_same(database.read(spark, table, table.name, table.key), loaded.read(table))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.write(loaded.read(fact).limit(1), fact, fact.name, append=True)
+
+
+def test_the_command_line_reads_the_warehouse(loaded, capsys, tmp_path, settings):
+    # The command line sets the time zone of the session, which the other tests share.
+    settings({"spark.sql.session.timeZone": "UTC"})
     root = ["--root", loaded.root.uri]
     assert cli.main([*root, "sql", "select count(*) as days from refined.dim_tempo"]) == 0
     assert "|1096|" in capsys.readouterr().out

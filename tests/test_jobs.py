@@ -4,7 +4,7 @@ import pytest
 
 from lastro.jobs import administration, credit, inspection, loads, reporting, sql, transfers
 from lastro.model import raw, refined, trusted
-from tests.support.comparing import assert_same, expected, keyed, records, values
+from tests.support.comparing import assert_columns, assert_same, expected, keyed, records, values
 
 STATEMENT_OF = {
     job: name
@@ -29,6 +29,7 @@ def outcomes(spark, sample_folder, ahead):
 def test_a_job_returns_what_its_statement_says(outcomes, capsys, job):
     result, rows, wanted = outcomes[job].result()
     assert_same(rows, wanted)
+    assert_columns(result, job.__name__)
 
     for key in set(result.columns) - set(wanted[0]):
         assert key.endswith("sk")
@@ -46,7 +47,9 @@ def is_near(estimate: int, exact: int) -> bool:
 
 def test_column_profiles_are_exact_but_for_the_distinct_count(spark, large_folder):
     key = ("tabela", "column_name")
-    profile = keyed(inspection.approx_column_profile(spark, large_folder), *key)
+    result = inspection.approx_column_profile(spark, large_folder)
+    assert_columns(result, "approx_column_profile")
+    profile = keyed(result, *key)
     exact = keyed(expected("exact_column_profile", large_folder), *key)
     for column, row in exact.items():
         assert is_near(profile[column].pop("approx_distinct"), row.pop("n_distinct"))
@@ -55,7 +58,9 @@ def test_column_profiles_are_exact_but_for_the_distinct_count(spark, large_folde
 
 def test_combined_sketches_count_each_partner_once(spark, large_folder):
     key = ("id_area_natural", "period")
-    estimates = keyed(reporting.approx_active_partners(spark, large_folder), *key)
+    result = reporting.approx_active_partners(spark, large_folder)
+    assert_columns(result, "approx_active_partners")
+    estimates = keyed(result, *key)
     exact = keyed(expected("exact_active_partners", large_folder), *key)
     for cell, row in exact.items():
         assert is_near(estimates[cell].pop("approx_partners"), row.pop("n_partners"))
@@ -64,6 +69,7 @@ def test_combined_sketches_count_each_partner_once(spark, large_folder):
 
 def test_a_created_warehouse_answers_sql_by_layer_and_name(spark, messy_folder, tmp_path):
     listing = administration.create_warehouse(spark, messy_folder, str(tmp_path))
+    assert_columns(listing, "create_warehouse")
     sizes = {(layer, name): n for layer, name, n in values(listing, "layer", "tabela", "n_rows")}
     assert len(sizes) == 25 and all(sizes.values())
     for table in (raw.AREAS, trusted.PAYMENTS, refined.FACT_BALANCES):
@@ -77,3 +83,11 @@ def test_a_created_warehouse_answers_sql_by_layer_and_name(spark, messy_folder,
         JOIN refined.dim_moeda m USING (moeda_sk)
     """
     assert_same(expected("fact_daily_balances", messy_folder), spark.sql(star_join))
+
+
+def test_a_job_leaves_its_session_as_it_was(spark, messy_folder):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    loads.trusted_areas(session, messy_folder).collect()
+    assert session.conf.getAll == before

@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from lastro.model import raw, refined, trusted
+from lastro.model.descriptions import DESCRIPTIONS
 from lastro.model.run import Calendar, Run, utc
 from lastro.sources.catalog import DECLARED_TABLES
 
@@ -26,6 +27,7 @@ def test_a_declaration_names_only_its_own_columns(table):
     named = {table.key, table.amount, table.period_of, *table.grain, *table.order, *table.unaudited}
     assert named - {None} <= set(table.columns)
     assert len(set(table.columns)) == len(table.columns)
+    assert set(table.columns) <= DESCRIPTIONS.keys()
 
 
 def test_tables_are_listed_after_their_parents_in_the_same_layer():
@@ -46,9 +48,9 @@ def test_a_run_needs_a_uuid_and_a_zoned_time():
             Run(**invalid)
 
 
-def test_a_calendar_knows_its_month_ends_and_survives_json():
-    calendar = Calendar(date(2024, 1, 15), date(2024, 3, 30), other_holidays=(date(2024, 2, 13),))
+def test_a_calendar_knows_its_month_ends_and_survives_as_text():
+    calendar = Calendar(date(2024, 1, 15), date(2024, 3, 30))
     assert calendar.month_ends == [date(2024, 1, 31), date(2024, 2, 29)]
-    assert Calendar.from_json(calendar.to_json()) == calendar
+    assert Calendar.from_span(calendar.span) == calendar
     with pytest.raises(ValueError):
         Calendar(date(2024, 1, 2), date(2024, 1, 1))

@@ -1,11 +1,14 @@
 """With a third of the rows on one key and broadcasts off, no task gets that key whole."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from lastro.operators.deliveries import latest
+from lastro.operators.history import with_version
 from lastro.operators.joins import among, lookup
-from lastro.operators.ordered import running_totals
+from lastro.operators.ordered import quantiles, running_totals
 from lastro.plans.ledger import RawLedger
 from lastro.reports.open_items import month_end_aging
 from lastro.reports.partners import top_partners
@@ -43,6 +46,26 @@ def test_a_lookup_in_a_freshly_grouped_table_splits_the_hot_key(rows, key_type):
     assert largest_share(among(rows, table.select("key"))) < 0.1
 
 
+def test_a_lookup_by_date_splits_the_hot_member(rows):
+    entries = rows.withColumn("day", F.expr("date_from_unix_date(int(id % 100))"))
+    version = F.expr("explode(sequence(0, IF(key = 7, 90, 0), 10))")
+    history = rows.select("key").distinct().withColumn("version", version).selectExpr(
+        "*",
+        "date_from_unix_date(version) AS vigencia_inicio",
+        "IF(key = 7 AND version < 90, date_from_unix_date(version + 10), NULL) AS vigencia_fim",
+        "version = 0 AS is_first",
+    )
+    pointed = with_version(entries, history, "key", "day", "version")
+    assert largest_share(pointed.where("version <=> IF(key = 7, id % 100 - id % 10, 0)")) < 0.1
+
+
+def test_quantiles_of_a_hot_group_are_exact(rows):
+    found = quantiles(rows.where("key <= 7"), ["key"], "id", 4).where("key = 7").orderBy("k")
+    ids = sorted([7, *range(0, ROWS, 3)])
+    quartiles = [ids[math.ceil(k * len(ids) / 4) - 1] for k in (1, 2, 3)]
+    assert [row.id for row in found.collect()] == quartiles
+
+
 def test_running_totals_spread_the_hot_group(rows):
     totals = running_totals(rows, ["key"], ["id"], {"number": F.lit(1)})
     assert largest_share(totals.selectExpr("number AS id")) < 0.2

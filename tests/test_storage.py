@@ -44,7 +44,7 @@ def test_a_draft_is_invisible_and_a_reader_keeps_its_version(warehouse, rows):
     assert values(warehouse.read(PLAIN), "id") == ["a"]
     warehouse.publish(draft)
     assert (values(first, "id"), values(warehouse.read(PLAIN), "id")) == (["a"], ["b"])
-    assert len(warehouse.superseded_folders(PLAIN)) == 1
+    assert len(warehouse.superseded_files(PLAIN)) == 1
 
 
 def test_a_second_writer_is_refused(spark, warehouse, rows):
@@ -102,12 +102,39 @@ def test_a_merge_stamps_real_changes_and_rewrites_only_their_periods(spark, ware
         "noted": {**before["noted"], "note": "!"},
         "apart": before["apart"],
     }
-    assert warehouse.changed_periods(KEYED, since=1) == {202401, 202402}
+    assert warehouse.changed_partitions(KEYED, since=1) == {202401, 202402}
     changes = [("goes", "deleted"), ("moves", "updated"), ("new", "inserted")]
     assert values(changes_since(warehouse, KEYED, 1), "id", "action") == changes
     assert changes_since(warehouse, KEYED, 2) is None
 
 
+def test_a_merge_carries_over_the_files_that_hold_no_changed_row(warehouse, rows):
+    def upsert(*given: tuple) -> set[str]:
+        replacing = stored_rows(warehouse, PLAIN, rows(*given).select("id"))
+        warehouse.publish(merge(warehouse, PLAIN, rows(*given), Run(), replacing))
+        return set(warehouse.read(PLAIN).inputFiles())
+
+    catalog = SqlCatalog(warehouse, prefix="carried_")
+    catalog.register(PLAIN)
+    first = upsert(("a", JAN, 1))
+    both = upsert(("b", JAN, 1), ("c", JAN, 1))
+    assert first < both and upsert(("b", FEB, 2)) & both == first
+    assert len(warehouse.superseded_files(PLAIN)) == 1
+    assert values(catalog.scan(PLAIN), "id", "amount") == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_a_small_update_does_not_multiply_the_files(spark, warehouse, settings, many_partitions):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    year = spark.range(12_000).selectExpr("id", "make_date(2024, 1 + int(id / 1000), 1) AS day")
+    year = year.selectExpr("string(id) AS id", "day", "0 AS amount")
+    warehouse.publish(merge(warehouse, PLAIN, year, Run()))
+    update = year.where("id LIKE '%00'").replace(0, 1, "amount")
+    replacing = stored_rows(warehouse, PLAIN, update.select("id"))
+    warehouse.publish(merge(warehouse, PLAIN, update, Run(), replacing))
+    assert len(warehouse.read(PLAIN).inputFiles()) == 12
+    assert warehouse.read(PLAIN).selectExpr("count(*)", "sum(amount)").first() == (12_000, 119)
+
+
 def test_the_key_of_a_deleted_row_is_not_given_out_again(warehouse, rows):
     warehouse.publish(merge(warehouse, KEYED, rows(("a", JAN)), Run()))
     [first_key] = values(warehouse.read(KEYED), "sk")

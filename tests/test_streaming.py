@@ -8,19 +8,20 @@ import pytest
 from lastro.jobs.loads import with_version_starts
 from lastro.model import raw, trusted
 from lastro.model.run import Run
+from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.operators.history import history_faults
 from lastro.plans.layers import load_trusted
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
-from lastro.streaming.flows import DAILY_FLOWS, follow_daily_flows
+from lastro.streaming.flows import DAILY_FLOWS, follow_daily_flows, update_daily_flows
 from lastro.streaming.links import RECEIPT_LINKS, SEEN_ENTRIES, follow_receipt_links
 from lastro.streaming.loads import follow_partners, follow_transactions
 from lastro.streaming.monitor import FEED_HEALTH, follow_feed_health
 from lastro.streaming.watching import Watch
 from tests.support.comparing import assert_same, expected, values
-from tests.support.deliveries import arrow_table, delivery
+from tests.support.deliveries import arrow_table, delivery, feeds_of, masters
 from tests.support.stopping import stopping_after
 
 
@@ -58,6 +59,10 @@ def arrival(*deliveries) -> dict:
     return {feed: arrow_table(feed, deliveries) for feed, _ in deliveries}
 
 
+def refused(warehouse, feed: raw.Feed):
+    return warehouse.read(QUARANTINE[feed]).select("ingestion_id", "reasons", "n_copies")
+
+
 def test_partner_history_is_sound_after_every_batch(warehouse, stream, messy_folder):
     def assert_sound():
         assert history_faults(warehouse.read(trusted.PARTNERS), "id_parceiro_natural").isEmpty()
@@ -65,6 +70,9 @@ def test_partner_history_is_sound_after_every_batch(warehouse, stream, messy_fol
     arrivals = halves(messy_folder, raw.PARTNERS, raw.CREDIT_REVIEWS)
     stream(follow_partners, arrivals, JOURNAL[raw.PARTNERS], assert_sound)
     assert_same(warehouse.read(trusted.PARTNERS), expected("trusted_partners", messy_folder))
+    rejects = expected("master_rejects", messy_folder)
+    of_partners = [row for row in rejects if row["tabela"] == raw.PARTNERS.name]
+    assert_same(of_partners, refused(warehouse, raw.PARTNERS))
 
 
 def test_entries_and_then_their_cash_flows(spark, warehouse, stream, messy_folder):
@@ -74,11 +82,26 @@ def test_entries_and_then_their_cash_flows(spark, warehouse, stream, messy_folde
     stream(follow_transactions, halves(messy_folder, raw.TRANSACTIONS), trusted.TRANSACTIONS)
     stored = with_version_starts(warehouse, trusted.TRANSACTIONS)
     assert_same(stored, expected("trusted_transactions", messy_folder))
-    refused = warehouse.read(QUARANTINE[raw.TRANSACTIONS]).select("ingestion_id", "reasons")
-    assert_same(expected("transaction_rejects", messy_folder), refused)
+    assert_same(expected("transaction_rejects", messy_folder), refused(warehouse, raw.TRANSACTIONS))
 
     stream(follow_daily_flows, halves(messy_folder, raw.PAYMENTS, raw.RECEIPTS), trusted.RECEIPTS)
     assert_same(warehouse.read(DAILY_FLOWS), expected("daily_flows", messy_folder))
+    settlements = refused(warehouse, raw.PAYMENTS).union(refused(warehouse, raw.RECEIPTS))
+    assert_same(expected("settlement_rejects", messy_folder), settlements)
+
+
+def test_flows_follow_a_changed_entry_and_leave_other_periods_alone(spark, warehouse):
+    def load(*deliveries) -> None:
+        load_trusted(warehouse, feeds_of(spark, *deliveries), Run(), sides=[RECEIPTS])
+        update_daily_flows(warehouse)
+
+    later = delivery(raw.RECEIPTS, 2, id_transacao_raw=2, data_recebimento="2025-01-01")
+    entries = (delivery(raw.TRANSACTIONS, id) for id in "12")
+    load(*masters(), *entries, delivery(raw.RECEIPTS), later)
+    load(delivery(raw.TRANSACTIONS, "2", "2024-02-01", moeda=None))
+    flows = [(date(2024, 3, 4), "BRL"), (date(2025, 1, 1), "XXX")]
+    assert values(warehouse.read(DAILY_FLOWS), "data", "codigo_iso") == flows
+    assert warehouse.changed_partitions(DAILY_FLOWS, since=1) == {202501}
 
 
 def test_receipts_wait_for_their_entry_and_follow_its_redeliveries(warehouse, stream):
