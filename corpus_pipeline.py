@@ -7,7 +7,7 @@ empty table gives an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.folders import materialize
+from lastro.folders import Scratch
 from lastro.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from lastro.llm.rows import document_key
 
@@ -49,9 +49,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    The results go to new folders ``<output>/<stage>``, or else to scratch space.
+    """
+    output = output or Scratch(spark).path("stages")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
