@@ -11,6 +11,7 @@ from lastro.functions.values import value_of
 from lastro.jobs.workspace import Workspace
 from lastro.model import raw, refined, trusted
 from lastro.model.support import QUARANTINE, RULE_COUNTS
+from lastro.model.table import Table
 from lastro.operators.shaping import stack
 from lastro.plans import lookups
 from lastro.plans.increments import load_new_deliveries
@@ -70,12 +71,15 @@ def serve_sql_lookups(
     lookups.load_lookups(warehouse, job.run)
     catalog.register(*trusted.TABLES, *refined.TABLES, *lookups.TABLES)
 
+    def between(table: Table, ends: tuple[date, date]) -> DataFrame:
+        query = f"SELECT * FROM {catalog.name(table)} WHERE {table.period_of} BETWEEN ? AND ?"
+        return spark.sql(query, list(ends))
+
     in_star = in_calendar("data_transacao", warehouse.calendar)
-    facts = spark.sql(catalog.between(refined.FACT_TRANSACTIONS, *days))
-    entries = spark.sql(catalog.between(trusted.TRANSACTIONS, *days))
+    facts, entries = between(refined.FACT_TRANSACTIONS, days), between(trusted.TRANSACTIONS, days)
     selections = {
         "tempo": entries.join(facts, "transacao_sk", "left_semi"),
-        "competencia": spark.sql(catalog.between(lookups.BY_ACCRUAL, *accrual_days)),
+        "competencia": between(lookups.BY_ACCRUAL, accrual_days),
     }
     for (name, table), ids in zip(lookups.BY_MEMBER.items(), (areas, partners, categories)):
         selections[name] = spark.sql(catalog.having_ids(table, ids)).where(in_star)

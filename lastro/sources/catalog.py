@@ -1,7 +1,6 @@
 """Making warehouse tables and views on them available to SQL by name."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +8,14 @@ from lastro.model import raw, refined, trusted
 from lastro.model.descriptions import DESCRIPTIONS
 from lastro.model.table import Field, Table
 from lastro.operators.shaping import no_rows_query
-from lastro.sources.layout import BUCKET, PERIOD, is_partitioned, partition_name
+from lastro.sources.layout import (
+    BUCKET,
+    FIRST_PERIOD,
+    LAST_PERIOD,
+    PERIOD,
+    is_partitioned,
+    partition_name,
+)
 from lastro.sources.warehouse import Warehouse
 
 MARTS = "marts"
@@ -27,7 +33,9 @@ class SqlCatalog:
 
     A table is registered as a view on the files of its current version. The view is replaced in
     one step whenever this warehouse object publishes the table. Its last column, ``period`` or
-    ``bucket``, is the row's folder, and a condition on it keeps other folders from being opened.
+    ``bucket``, is the row's folder. Other folders stay closed under a condition on that column, on
+    the date that the table is laid out by, on a fact's ``tempo_sk``, or on one value of the id that
+    it is bucketed by.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
@@ -69,15 +77,6 @@ class SqlCatalog:
         """Every row and column of a registered table."""
         return self.spark.sql(f"SELECT {', '.join(table.columns)} FROM {self.name(table)}")
 
-    def between(self, table: Table, start: date, end: date) -> str:
-        """SQL for the rows of a table with periods that lie in a range of days, ends included."""
-        periods = self.warehouse.layout.periods_between(table, start, end)
-        return (
-            f"SELECT * FROM {self.name(table)}"
-            f" WHERE {PERIOD} >= {periods.start} AND {PERIOD} < {periods.stop}"
-            f" AND {table.period_of} BETWEEN DATE '{start}' AND DATE '{end}'"
-        )
-
     def having_ids(self, table: Table, ids: Sequence[str]) -> str:
         """SQL for the rows of a table with buckets that have one of these ids."""
         texts = [_quoted(text) for text in ids] or ["NULL"]
@@ -100,17 +99,38 @@ class SqlCatalog:
         columns = {name: DESCRIPTIONS.get(name, "") for name in table.columns}
         if is_partitioned(table):
             columns[partition_name(table)] = self._describe_partition(table)
-        if paths := [path for path, _ in self.warehouse.version(table).parts]:
-            data = self.warehouse.data_folder(table).qualified()
-            files = f"{data}/{{{','.join(paths)}}}".replace("`", "``")
-            source = f"parquet.`{files}` WITH ('basePath' = {_quoted(data)})"
-        else:
-            source = f"(SELECT *, 0 AS {partition_name(table)} FROM ({no_rows_query(table)}))"
         described = ", ".join(f"{name} COMMENT {_quoted(text)}" for name, text in columns.items())
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} ({described})"
-            f" COMMENT {_quoted(table.comment)} AS SELECT {', '.join(columns)} FROM {source}"
+            f" COMMENT {_quoted(table.comment)} AS {self._query(table, list(columns))}"
+        )
+
+    def _query(self, table: Table, columns: list[str]) -> str:
+        """SQL for a table's rows, in a form that lets Spark tell the folders of a selection."""
+        layout, parts = self.warehouse.layout, self.warehouse.version(table).parts
+        select = f"SELECT {', '.join(columns)} FROM"
+        if not parts:
+            return f"{select} (SELECT *, 0 {partition_name(table)} FROM ({no_rows_query(table)}))"
+        data = self.warehouse.data_folder(table).qualified()
+        files = f"{data}/{{{','.join(path for path, _ in parts)}}}".replace("`", "``")
+        stored = f"{select} parquet.`{files}` WITH ('basePath' = {_quoted(data)})"
+        if table.bucket_of:
+            # This is true of every row, and turns a condition "id = value" into one on the bucket.
+            return f"{stored} WHERE {BUCKET} = {layout.bucket_sql(table.bucket_of)}"
+        if table.daily or not table.period_of or table[table.period_of].type != "date":
+            return stored
+
+        # The day is taken from a list of fifty years' days, and Spark reads only the periods that
+        # remain in that list once a condition has been applied to it.
+        listed = {table.period_of: "days.day", refined.DIM_TIME.key: "days.number"}
+        joined = (
+            f"SELECT /*+ BROADCAST(days) */ {', '.join(listed.get(c, f't.{c}') for c in columns)}"
+            f" FROM ({stored}) t JOIN ({layout.days_sql()}) days"
+            f" ON t.{PERIOD} = days.{PERIOD} AND t.{table.period_of} = days.day"
         )
+        if all(FIRST_PERIOD < period < LAST_PERIOD for _, period in parts):
+            return joined
+        return f"{joined} UNION ALL {stored} WHERE {PERIOD} IN ({FIRST_PERIOD}, {LAST_PERIOD})"
 
     def _describe_partition(self, table: Table) -> str:
         layout = self.warehouse.layout

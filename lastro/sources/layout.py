@@ -55,6 +55,16 @@ class Layout:
         """SQL for the bucket of an id, which is the same for a number and for its text."""
         return f"int(pmod(xxhash64(string({value})), {self.buckets}))"
 
+    def days_sql(self) -> str:
+        """SQL for each ``day`` of the inner periods, its ``number`` yyyyMMdd and its period."""
+        first, end = date(FIRST_PERIOD // 100 + 1, 1, 1), date(LAST_PERIOD // 100, 1, 1)
+        month = "year(day) * 100 + month(day)"
+        return (
+            f"SELECT day, bigint(({month}) * 100 + dayofmonth(day)) AS number,"
+            f" {month} - (month(day) - 1) % {self.months} AS {PERIOD}"
+            f" FROM (SELECT DATE '{first}' + int(id) AS day FROM range({(end - first).days}))"
+        )
+
     def partition_column(self, table: Table) -> Column:
         """The partition of each row of a table."""
         if table.bucket_of:

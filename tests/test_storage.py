@@ -66,6 +66,16 @@ def test_a_date_range_opens_only_the_files_of_its_periods(warehouse, rows):
     assert len(warehouse.version(PLAIN).parts) == 4
 
 
+@pytest.mark.parametrize("months", [1, 12])
+def test_sql_sees_the_rows_of_every_day(spark, tmp_path, rows, months):
+    days = [date(year, *day) for year in (1, 1999, 2000, 2049, 2050) for day in ((1, 1), (12, 31))]
+    warehouse = Warehouse(spark, str(tmp_path), Layout(months))
+    warehouse.write(PLAIN, rows(*((str(day), day) for day in days)))
+    catalog = SqlCatalog(warehouse, prefix=f"every_day_{months}_")
+    catalog.register(PLAIN)
+    assert values(catalog.scan(PLAIN), "day") == days
+
+
 def test_a_warehouse_keeps_the_layout_that_it_was_created_with(spark, tmp_path, rows):
     Warehouse(spark, str(tmp_path), Layout(months=3))
     reopened = Warehouse(spark, str(tmp_path))
