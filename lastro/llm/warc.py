@@ -24,6 +24,7 @@ from lastro.sources.files import create_file, list_files, open_file
 CHUNK_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 _BASE32_SHA1 = "^sha1:([A-Z2-7]{32})$"
+_FIELDS = pa.map_(pa.string(), pa.string())
 _CHUNKS = pa.schema(
     {
         "path": pa.string(),
@@ -33,7 +34,8 @@ _CHUNKS = pa.schema(
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
         "last": pa.bool_(),
-        "headers": pa.map_(pa.string(), pa.string()),
+        "headers": _FIELDS,
+        "http": pa.struct({"first_line": pa.string(), "headers": _FIELDS}),
         "problem": pa.string(),
     }
 )
@@ -119,8 +121,9 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     Returns path, record_id, chunk_no (from 0), data, and the length and base32 SHA-1 of the payload
     up to the chunk's end as bytes_so_far and digest_so_far. The ``last`` chunk of a record also has
-    its ``headers``, by lower-case name. An empty payload is one empty chunk. A damaged archive
-    gives its chunks up to the damage, and then a row with ``last`` and a ``problem``.
+    its ``headers``, by lower-case name, and in ``http`` the first line and headers of any HTTP
+    message. An empty payload is one empty chunk. A damaged archive gives its chunks up to the
+    damage, and then a row with ``last`` and a ``problem``.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be at least 1")

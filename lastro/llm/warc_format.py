@@ -107,9 +107,12 @@ def _read_payload(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int) -
     length = headers.get("content-length", "")
     if not (length.isascii() and length.isdigit() and len(length) < 19):
         raise BrokenRecord("a record has no valid Content-Length")
-    left = int(length)
+    left, http = int(length), None
     if headers.get("content-type", "").startswith("application/http"):
-        left -= _read_fields(stream, min(left, _LONGEST_HEADER))[1]
+        first_line = stream.readline(min(left, _LONGEST_HEADER))
+        fields, used = _read_fields(stream, min(left - len(first_line), _LONGEST_HEADER))
+        http = {"first_line": first_line.decode(errors="replace").strip(), "headers": fields}
+        left -= len(first_line) + used
     digest = hashlib.sha1()
     for number, offset in enumerate(range(0, max(left, 1), chunk_bytes)):
         end = min(offset + chunk_bytes, left)
@@ -123,5 +126,5 @@ def _read_payload(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int) -
             "bytes_so_far": end,
             "digest_so_far": base32(digest.digest()),
             "last": end == left,
-            "headers": headers if end == left else None,
+            **({"headers": headers, "http": http} if end == left else {}),
         }

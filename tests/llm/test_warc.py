@@ -50,6 +50,8 @@ def test_payloads_survive_in_chunks_with_running_digests(spark, tmp_path, many_p
     lasts = {int(row.headers["warc-source-id"]): row for row in chunks if row.last}
     assert lasts[1].headers["warc-target-uri"] == "http://example.org/%C3%A7%201%0D%0AX:%20y"
     assert lasts[1].headers["warc-date"] == "2025-01-02T03:04:05Z"
+    assert lasts[1].http.first_line == "HTTP/1.1 200 OK"
+    assert lasts[1].http.headers["content-length"] == "70"
     for number, payload in enumerate(payloads):
         own = [row for row in chunks if row.record_id == lasts[number].record_id]
         assert [row.chunk_no for row in own] == list(range(max(1, -(-len(payload) // 70))))
