@@ -9,6 +9,9 @@ from lastro.sources.warehouse import Warehouse
 from tests.support.deliveries import write_folder
 from tests.support.messy import messy_deliveries
 
+# Thousands of tiny queries gain more from a quick compiler than from a thorough one.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 pytest.register_assert_rewrite("tests.support.comparing")
 
 
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Days are UTC days whatever the session says, so the tests say something else.
