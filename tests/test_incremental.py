@@ -37,7 +37,7 @@ STATEMENT_OF = {
     trusted.TRANSACTIONS: "trusted_transactions",
     trusted.PAYMENTS: "trusted_payments",
     trusted.RECEIPTS: "trusted_receipts",
-    refined.DIM_TIME: "calendar_days",
+    refined.DIM_TIME: "dim_calendar",
     refined.DIM_CURRENCY: "trusted_currencies",
     refined.DIM_AREA: "trusted_areas",
     refined.DIM_EMPLOYEE: "trusted_employees",
