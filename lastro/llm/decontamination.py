@@ -53,8 +53,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     just those, end excluded) and matches: for each matching item its item_id as text, and the
     item_start, start and length of its longest match, the earliest among equals.
 
-    Null and empty texts have no words and match nothing. Rows that repeat an id and a text, in
-    either table, count once. A null item_id is the empty text.
+    Null and empty texts have no words and match nothing. Repeated documents each get the same
+    result, whereas a repeated item counts once. A null item_id is the empty text.
     """
     passes = [
         docs.select(document_key().alias("key"), _overlap(block, search).alias("found"))
@@ -64,10 +64,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     merged = found.agg(
         F.max("found.n_words").alias("n_words"),
         F.sort_array(F.flatten(F.collect_set("found.spans"))).alias("spans"),
-        F.sort_array(F.flatten(F.collect_list("found.matches"))).alias("matches"),
+        F.sort_array(F.flatten(F.collect_set("found.matches"))).alias("matches"),
+        F.expr(f"count(*) DIV {len(passes)} AS repeats"),
     )
     n_hit = _covered(F.col("spans")).alias("n_hit")
-    return merged.select("key.doc_id", "n_words", n_hit, "spans", "matches")
+    repeated = merged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return repeated.select("key.doc_id", "n_words", n_hit, "spans", "matches")
 
 
 def remove_contaminated(

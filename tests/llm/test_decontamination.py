@@ -79,10 +79,10 @@ def test_no_match_runs_from_one_document_into_the_next(spark):
 
 
 def test_odd_rows_and_very_long_or_repetitive_items(spark):
-    rows = [*odd_rows(), (1, "ha " * 200_000)]
+    rows = [*odd_rows(), *[(1, "ha " * 200_000)] * 2]
     items = [(None, "WITHOUT an id"), (2, prose(905, 50_000)), (3, "ha " * 50_000)]
     found = find_overlaps(documents(spark, rows), benchmark(spark, items)).collect()
-    assert len(found) == len(set(rows))
+    assert len(found) == len(rows)
     assert {r.doc_id: (r.n_hit, *map(tuple, r.matches)) for r in found if r.n_hit} == {
         None: (3, ("", 0, 2, 3)),
         905: (50_000, ("2", 0, 0, 50_000)),
@@ -93,5 +93,6 @@ def test_odd_rows_and_very_long_or_repetitive_items(spark):
 def test_empty_tables(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, None)])
-    assert bag(find_overlaps(docs, benchmark(spark, []))) == [(1, 2, 0, [], []), (2, 0, 0, [], [])]
+    found = find_overlaps(docs, benchmark(spark, []))
+    assert bag(found) == [(1, 2, 0, [], []), (1, 2, 0, [], []), (2, 0, 0, [], [])]
     assert bag(remove_contaminated(docs, benchmark(spark, []))) == bag(docs)
