@@ -24,7 +24,7 @@ ORDERS = range(3, 7)
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 # So many (id, label) pairs are sent to the texts; beyond that, the texts are shuffled to them.
-BROADCAST_LABELS = 2_000_000
+BROADCAST_LABELS = 1_000_000
 
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _BLANK_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
