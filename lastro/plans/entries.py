@@ -47,7 +47,6 @@ _NAMED_IN = {
     trusted.CURRENCIES: "moeda_informada",
 }
 _REFUSED_ENTRIES = QUARANTINE[raw.TRANSACTIONS]
-_DELIVERY = ["ingestion_id", "ingestion_ts"]
 _INHERITED = ("transacao_sk", "moeda_sk", "codigo_iso")
 
 
@@ -204,13 +203,22 @@ class _TransactionLoad(_Load):
 
     def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """One join gives both their descriptions. A winner that was stored keeps its own."""
-        sides = {"winner": outcome.winners, "rejected": outcome.rejected.drop("descricao")}
-        both = stack(
-            rows.select(*_DELIVERY, F.lit(side).alias("side"), F.struct("*").alias(side))
-            for side, rows in sides.items()
-        )
-        sent = outcome.judged.groupBy(*_DELIVERY).agg(F.max(F.struct("descricao")).alias("sent"))
-        both = scratch.keep(both.join(sent, _DELIVERY, "left"), "side")
+        sent_id = value_of(self.feed.id_field)
+
+        def delivery(entry_id: Column) -> Column:
+            return F.struct("ingestion_id", "ingestion_ts", entry_id.alias("id")).alias("delivery")
+
+        def side(name: str, rows: DataFrame, entry_id: Column) -> DataFrame:
+            packed = F.struct("*").alias(name)
+            return rows.select(delivery(entry_id), F.lit(name).alias("side"), packed)
+
+        sides = [
+            side("winner", outcome.winners, F.col(TRANSACTION_ID)),
+            side("rejected", outcome.rejected.drop("descricao"), sent_id),
+        ]
+        texts = outcome.judged.groupBy(delivery(sent_id))
+        sent = texts.agg(F.max(F.struct("descricao")).alias("sent"))
+        both = scratch.keep(stack(sides).join(sent, "delivery", "left"), "side")
         kept = outcome.stored.select(TRANSACTION_ID, "descricao_limpa")
         cleaned = F.when(F.isnotnull("sent"), clean_description("sent.descricao"))
         winners = (
