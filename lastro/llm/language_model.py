@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
@@ -26,7 +26,7 @@ from lastro.operators.joins import lookup
 # Added to the count of every token by the baseline.
 SMOOTHING = 0.1
 _PACK_BYTES = 2 << 20
-_PACKS = "block long, trained long, pack binary"
+_PACKS = "task long, turn long, trained long, pack binary"
 _SCORES = """doc_id long, trained_on boolean, n_bytes long, score double,
     n_tokens long, n_known long, log_counts double"""
 
@@ -62,7 +62,8 @@ def score_texts(
         text_bytes().alias("text"),
     )
     packs = materialize(rows.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKS))
-    trained_texts = packs.agg(F.sum("trained")).first()[0] or 0
+    trained_texts, last_turn = (n or 0 for n in packs.agg(F.sum("trained"), F.max("turn")).first())
+    packs = packs.selectExpr(f"int(task * {last_turn + 1} + turn) AS block", "pack")
 
     grams = materialize(_count_by_block(packs, split_grams, "gram", pa.int64(), "long"))
     model = weigh_contexts(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
@@ -74,8 +75,8 @@ def score_texts(
         lookup(words.drop("n"), vocabulary, "word", "inner"), allowMissingColumns=True
     )
     scored = (
-        packs.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        _by_block(packs)
+        .cogroup(_by_block(answers))
         .applyInArrow(lambda own, got: _score_block(own, got, split_grams, trained_texts), _SCORES)
     )
 
@@ -91,13 +92,19 @@ def score_texts(
     ).drop("log_counts")
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Deal the blocks out in turn. They are few and large, so hashing would load tasks unevenly."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "block").groupBy("block")
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(texts, WHITE_SPACE)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Compress a task's rows into packs small enough to vectorise, and number their blocks."""
-    first_block, passed = TaskContext.get().partitionId() << 32, 0
+    """Compress a task's rows into packs small enough to vectorise. Each ``turn`` is a block."""
+    task, passed = TaskContext.get().partitionId(), 0
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for part in text_slices(batch["text"], min(_PACK_BYTES, block_bytes)):
@@ -106,7 +113,8 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
                 stream.write(rows)
             yield pa.record_batch(
                 {
-                    "block": [first_block + passed // block_bytes],
+                    "task": [task],
+                    "turn": [passed // block_bytes],
                     "trained": [rows["trained_on"].true_count],
                     "pack": [sink.getvalue().to_pybytes()],
                 }
@@ -138,9 +146,10 @@ def _count_by_block(
         rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["pack"]))
         for block, own in groupby(rows, key=lambda row: row[0]):
             sums = tally(pack for _, pack in own)
-            yield from sums.append_column("block", pa.repeat(block, len(sums))).to_batches(1 << 16)
+            blocks = pa.repeat(pa.scalar(block, pa.int32()), len(sums))
+            yield from sums.append_column("block", blocks).to_batches(1 << 16)
 
-    return packs.mapInArrow(count, f"{unit} {sql_type}, n long, block long")
+    return packs.mapInArrow(count, f"{unit} {sql_type}, n long, block int")
 
 
 def _score_block(
