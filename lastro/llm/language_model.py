@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
@@ -67,13 +67,11 @@ def score_texts(
 
     grams = materialize(_count_by_block(packs, split_grams, "gram", pa.int64(), "long"))
     model = weigh_contexts(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
-    words = materialize(_count_by_block(packs, _split_words, "word", pa.binary(), "binary"))
-    vocabulary = materialize(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")))
-    trained_words, distinct_words = vocabulary.agg(F.sum("total"), F.count("*")).first()
+    words = _known_words(_count_by_block(packs, _split_words, "word", pa.binary(), "binary"))
+    trained_words, distinct_words = words.where("first").agg(F.sum("total"), F.count("*")).first()
 
-    answers = lookup(grams.drop("n"), model, "gram", "inner").unionByName(
-        lookup(words.drop("n"), vocabulary, "word", "inner"), allowMissingColumns=True
-    )
+    answers = lookup(grams.drop("n"), model, "gram", "inner")
+    answers = answers.unionByName(words.drop("first"), allowMissingColumns=True)
     scored = (
         _by_block(packs)
         .cogroup(_by_block(answers))
@@ -92,6 +90,19 @@ def score_texts(
     ).drop("log_counts")
 
 
+def _known_words(counts: DataFrame) -> DataFrame:
+    """Each block's words that training has seen, with their ``total``. One block is ``first``.
+
+    The counts are already summed by block, so a single shuffle both totals and answers them.
+    """
+    by_word = Window.partitionBy("word").orderBy("block")
+    whole = by_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totalled = counts.withColumns(
+        {"total": F.sum("n").over(whole), "first": F.row_number().over(by_word) == 1}
+    )
+    return materialize(totalled.where("total > 0").drop("n"))
+
+
 def _by_block(rows: DataFrame) -> GroupedData:
     """Deal the blocks out in turn. They are few and large, so hashing would load tasks unevenly."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +116,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Compress a task's rows into packs small enough to vectorise. Each ``turn`` is a block."""
     task, passed = TaskContext.get().partitionId(), 0
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         for part in text_slices(batch["text"], min(_PACK_BYTES, block_bytes)):
             rows, sink = batch[part], pa.BufferOutputStream()
