@@ -56,7 +56,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: int
 
     The column ``fingerprint`` must hold distinct values. Each edge joins two fingerprints of one
     component, and a task returns a spanning forest rather than every pair. An anchor with more
-    than ``tile_rows`` members is cut into slices, and each pair of slices is compared on its own.
+    than ``tile_rows`` members is cut into tiles, each of which is compared on its own.
     """
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15")
@@ -64,7 +64,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: int
         lambda batches: _replicate(batches, parts=max_distance // 2 + 1),
         "anchor long, fingerprint long, at_home boolean",
     )
-    tiled = _tile(replicas, tile_rows).repartition("anchor", "tile")
+    tiled = deal_into_tiles(replicas, tile_rows).repartition("anchor", "tile")
     return tiled.sortWithinPartitions("anchor", "tile").mapInArrow(
         lambda batches: _compare(_whole_tiles(batches), max_distance), "a long, b long"
     )
@@ -88,18 +88,32 @@ def _replicate(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
                 )
 
 
-def _tile(replicas: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each member of an anchor to the ``tile`` of every pair of slices that has its own."""
-    crowded = replicas.groupBy("anchor").count().where(F.col("count") > tile_rows)
-    crowded = crowded.select("anchor", F.ceil(F.col("count") / tile_rows).alias("slices"))
-    sliced = lookup(replicas, materialize(crowded), "anchor").fillna({"slices": 1})
-    sliced = sliced.selectExpr(
+def deal_into_tiles(replicas: DataFrame, tile_rows: int) -> DataFrame:
+    """Copy the members of each anchor to tiles in which they ask, are offered, or both.
+
+    The tiles form a grid with a row for each slice of the members that are at home and a column
+    for each slice of all members. A member is ``offered`` down its column and, if at home, ``asks``
+    along its row. Few are at home, so the grid is flat and most members are not copied at all.
+    """
+    crowded = replicas.groupBy("anchor").agg(
+        F.greatest(F.ceil(F.count_if("at_home") / tile_rows), F.lit(1)).alias("height"),
+        F.ceil(F.count("*") / tile_rows).alias("width"),
+    )
+    sized = lookup(replicas, materialize(crowded.where("width > 1")), "anchor")
+    copies = sized.fillna({"height": 1, "width": 1}).selectExpr(
         "*",
-        "pmod(xxhash64(fingerprint), slices) AS own",
-        "explode(sequence(0, slices - 1)) AS other",
+        "pmod(xxhash64(fingerprint), width) AS x",
+        "pmod(xxhash64(fingerprint, anchor), height) AS y",
+        "explode(sequence(IF(at_home, 1 - width, 0), height - 1)) AS step",
+    )
+    # Steps from 0 go down the member's column, and negative ones through the rest of its row.
+    return copies.selectExpr(
+        "anchor",
+        "IF(step < 0, y * width + pmod(x + step, width), step * width + x) AS tile",
+        "fingerprint",
+        "at_home AND (step < 0 OR step = y) AS asks",
+        "step >= 0 AS offered",
     )
-    tile = "least(own, other) * slices + greatest(own, other) AS tile"
-    return sliced.selectExpr("anchor", tile, "fingerprint", "at_home")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +132,16 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the members that are at home in a tile with all of its members."""
+    """Compare the members that ask in a tile with those that are offered in it."""
     for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
-        borders = np.append(np.flatnonzero(_tile_starts(batch)), len(batch))
-        homes = np.flatnonzero(batch["at_home"].to_numpy(zero_copy_only=False))
-        tiles = np.searchsorted(borders, homes, side="right") - 1
-        starts, sizes = borders[tiles], np.diff(borders)[tiles]
+        fingerprints, tiles = batch["fingerprint"].to_numpy(), np.cumsum(_tile_starts(batch))
+        asks, offered = (batch[role].to_numpy(zero_copy_only=False) for role in ("asks", "offered"))
+        askers, offers = fingerprints[asks], fingerprints[offered]
+        starts = np.searchsorted(tiles[offered], tiles[asks])
+        sizes = np.searchsorted(tiles[offered], tiles[asks], side="right") - starts
         for part in bounded_slices(sizes, 1 << 20):
             owners, members = expand_ranges(starts[part], sizes[part])
-            a, b = fingerprints[homes[part]][owners], fingerprints[members]
+            a, b = askers[part][owners], offers[members]
             near = (a < b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
             if near.any():
                 yield pa.record_batch(_spanning_forest(a[near], b[near]), ["a", "b"])

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from lastro.llm import queries, simhash
-from lastro.llm.anchors import HammingCode, link_fingerprints
+from lastro.llm.anchors import HammingCode, deal_into_tiles, link_fingerprints
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql, words
 
 
@@ -71,6 +71,17 @@ def test_no_link_is_lost_even_on_crowded_anchors(spark, settings, max_distance,
     assert components(values, edges) == all_pairs_components(values, max_distance)
 
 
+@pytest.mark.parametrize("tile_rows, most_copies", [(100, 2), (25, 8)])
+def test_a_crowded_anchor_makes_small_tiles_with_few_copies(spark, tile_rows, most_copies):
+    members = spark.range(1600).selectExpr("7L anchor", "id fingerprint", "id % 16 = 0 at_home")
+    copies = deal_into_tiles(members, tile_rows).toPandas()
+    met = copies[copies.asks].merge(copies[copies.offered], on="tile")
+    pairs = sorted(zip(met.fingerprint_x, met.fingerprint_y))
+    assert pairs == [(home, other) for home in range(0, 1600, 16) for other in range(1600)]
+    assert len(copies) <= most_copies * 1600
+    assert copies.tile.value_counts().max() <= 3 * tile_rows
+
+
 def test_one_row_of_each_group_stays(spark):
     original = prose(1, 3000)
     edited = original.replace("a", "A").replace(" ", "\n")
