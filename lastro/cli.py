@@ -13,6 +13,7 @@ from lastro.model import raw
 from lastro.model.run import Calendar, Run
 from lastro.operators.shaping import stack
 from lastro.plans import lookups
+from lastro.plans.compaction import SMALL_BYTES, compact_tables
 from lastro.plans.increments import load_landed_files, load_new_deliveries
 from lastro.plans.ingestion import LANDED_FILES, WAITING_FILES, ingest_files, load_raw
 from lastro.plans.ledger import Ledger, StoredLedger
@@ -132,6 +133,11 @@ def audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return materialize(audit_constraints(warehouse).where("n_violations > 0"))
 
 
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files that loads have left in each partition. No row changes."""
+    return compact_tables(warehouse, small_bytes=options.small_bytes)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = open_session(options.master)
@@ -199,4 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     command(sql).add_argument("query")
     command(risk).add_argument("cutoff", type=date.fromisoformat)
     command(audit).add_argument("--table", choices=TABLE_NAMED)
+    command(compact).add_argument(
+        "--small-bytes", type=int, default=SMALL_BYTES, help="files of this size or more stay"
+    )
     return parser

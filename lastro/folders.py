@@ -47,6 +47,11 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file directly inside this folder, by name."""
+        items = self._file_system.listStatus(self._path)
+        return {item.getPath().getName(): item.getLen() for item in items}
+
     def partitions(self, column: str) -> list[str]:
         """The values of a column by which Spark has partitioned this folder."""
         prefix = f"{column}="

@@ -164,7 +164,7 @@ class Upstream:
         self._warehouse = warehouse
         self._recorded = warehouse.version(table).notes
         self.notes = {
-            "sources": {source.full_name: warehouse.version(source).number for source in sources},
+            "sources": {read.full_name: warehouse.version(read).last_load for read in sources},
             "settings": {name: str(value) for name, value in settings.items()},
         }
         self.unchanged = self.notes == self._recorded

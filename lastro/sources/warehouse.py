@@ -6,10 +6,11 @@ a folder's. So a load writes only what it changes and carries the rest over.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cache, lru_cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,7 @@ class Version:
     last_key: the highest surrogate key ever given out.
     changes: the folder with the rows that a merge changed to reach this version.
     notes: what the loader wants to remember, such as the versions of its sources.
+    same_as: if this is a compaction, the version whose rows it holds in fewer files.
     """
 
     number: int = 0
@@ -42,6 +44,12 @@ class Version:
     last_key: int = 0
     changes: str | None = None
     notes: dict = field(default_factory=dict)
+    same_as: int | None = None
+
+    @property
+    def last_load(self) -> int:
+        """The number of the latest version up to this one that is not a compaction."""
+        return self.same_as or self.number
 
 
 @dataclass(frozen=True)
@@ -131,10 +139,19 @@ class Warehouse:
 
     def read_appended(self, table: Table, since: int, until: int) -> DataFrame | None:
         """The rows that an append-only table gained between two versions; None without any."""
-        known = set(self.version(table, since).parts)
-        added = tuple(part[0] for part in self.version(table, until).parts if part not in known)
+        added = self.appended_folders(table, since, until)
         return self._scan(table, added) if added else None
 
+    def appended_folders(self, table: Table, since: int, until: int) -> tuple[str, ...]:
+        """The folders in which the rows of ``read_appended`` arrived."""
+        loads = self._loads(table, since, until)
+        return tuple(path for before, after in loads for path, _ in sorted(after - before))
+
+    def _loads(self, table: Table, since: int, until: int) -> Iterator[tuple[set[Part], set[Part]]]:
+        """The parts before and after each step from one version to another, less compactions."""
+        versions = (self.version(table, number) for number in range(since, until + 1))
+        return ((set(a.parts), set(b.parts)) for a, b in pairwise(versions) if not b.same_as)
+
     def _scan_paths(self, table: Table, paths: tuple[str, ...], located: bool = False) -> DataFrame:
         if paths:
             reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
@@ -189,7 +206,7 @@ class Warehouse:
     def unchanged(self, table: Table) -> Draft:
         """A draft with the current rows, for a load that may only have notes to record."""
         current = self.version(table)
-        return Draft(table, replace(current, number=current.number + 1, changes=None))
+        return Draft(table, replace(current, number=current.number + 1, changes=None, same_as=None))
 
     def publish(self, *drafts: Draft) -> None:
         """Make drafts visible, in order. One that changes nothing adds no version."""
@@ -210,9 +227,20 @@ class Warehouse:
         return self.read(table)
 
     def changed_partitions(self, table: Table, since: int) -> set[int]:
-        """The partitions that were rewritten, added to or emptied after version ``since``."""
-        before, now = self.version(table, since).parts, self.version(table).parts
-        return {partition for _, partition in set(before) ^ set(now)}
+        """The partitions that loads have rewritten, added to or emptied after version ``since``."""
+        loads = self._loads(table, since, self.version(table).number)
+        return {partition for before, after in loads for _, partition in before ^ after}
+
+    def file_sizes(self, table: Table, paths: Iterable[str]) -> dict[str, int]:
+        """The bytes of each data file that the paths of some parts stand for."""
+        listed, sizes = cache(lambda folder: (self.data_folder(table) / folder).sizes()), {}
+        for path in paths:
+            if path.endswith(".parquet"):
+                folder, _, name = path.rpartition("/")
+                sizes[path] = listed(folder)[name]
+            else:
+                sizes |= {f"{path}/{name}": size for name, size in listed(path).items()}
+        return {file: size for file, size in sizes.items() if file.endswith(".parquet")}
 
     def superseded_files(self, table: Table) -> list[str]:
         """Data files that the current version does not use, for a retention policy to expire."""

@@ -52,3 +52,9 @@ def test_a_load_takes_new_rows_that_are_stamped_before_the_last_ones(tmp_path, r
     assert "|fact_transacoes_financeiras|3|0|300.00|" in load(*first, *late)
     counts = "select count(*) from marts.transacoes_por_area join refined.dim_tempo on eh_feriado"
     assert "|3|" in run("sql", counts)
+
+    files = run("compact", "--rows", "99")
+    assert "|raw.transacoes_financeiras|2|1|" in files
+    assert "|refined.fact_transacoes_financeiras|2|1|" in files
+    assert "|fact_transacoes_financeiras|3|0|300.00|" in run("load")
+    assert "|3|" in run("sql", counts)
