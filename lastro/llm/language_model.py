@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -167,27 +168,40 @@ def _score_block(
     packs: pa.Table, answers: pa.Table, split_grams: _Splitter, trained_texts: int
 ) -> pa.Table:
     model = answers.select(["gram", "log10_p"]).drop_null()
-    known_grams, chances = model["gram"].combine_chunks(), model["log10_p"].to_numpy()
+    known_grams, chances = pd.Index(model["gram"].to_numpy()), model["log10_p"].to_numpy()
     vocabulary = answers.select(["word", "total"]).drop_null()
-    known_words = vocabulary["word"].combine_chunks().cast(pa.large_binary())
-    log_counts = np.log10(np.append(vocabulary["total"].to_numpy(), 0) + SMOOTHING)
+    log_end_count = math.log10(trained_texts + SMOOTHING)
 
-    def score(rows: pa.RecordBatch) -> pa.Table:
+    def score(rows: pa.RecordBatch, totals: np.ndarray, counts: np.ndarray) -> pa.Table:
         grams, symbols = split_grams(rows["text"])
-        words, counts = _split_words(rows["text"])
-        found = pc.index_in(words, known_words).fill_null(len(known_words)).to_numpy()
-        n_known = run_sums((found < len(known_words)).astype(np.int64), counts)
-        log_end_count = math.log10(trained_texts + SMOOTHING)
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
                 "trained_on": rows["trained_on"],
                 "n_bytes": symbols - 1,
-                "score": run_sums(chances[pc.index_in(grams, known_grams).to_numpy()], symbols),
+                "score": run_sums(chances[known_grams.get_indexer(grams.to_numpy())], symbols),
                 "n_tokens": counts + 1,
-                "n_known": n_known + (trained_texts > 0),
-                "log_counts": run_sums(log_counts[found], counts) + log_end_count,
+                "n_known": run_sums((totals > 0).astype(np.int64), counts) + (trained_texts > 0),
+                "log_counts": run_sums(np.log10(totals + SMOOTHING), counts) + log_end_count,
             }
         )
 
-    return pa.concat_tables(score(_unpack(pack)) for pack in packs["pack"])
+    own = zip(packs["pack"], _word_totals(packs["pack"], vocabulary))
+    return pa.concat_tables(score(_unpack(pack), *words) for pack, words in own)
+
+
+def _word_totals(
+    packs: pa.ChunkedArray, vocabulary: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pack the training count of each of its words, and their number by text.
+
+    Every lookup hashes the whole vocabulary, so the distinct words of all packs share a single one.
+    """
+    split = (_split_words(_unpack(pack)["text"]) for pack in packs)
+    coded = [(words.dictionary_encode(), counts) for words, counts in split]
+    asked = pa.chunked_array([words.dictionary for words, _ in coded], pa.large_binary())
+    found = pc.index_in(asked, vocabulary["word"].combine_chunks().cast(pa.large_binary()))
+    totals = vocabulary["total"].take(found).fill_null(0).to_numpy()
+    for words, counts in coded:
+        yield totals[words.indices.to_numpy()], counts
+        totals = totals[len(words.dictionary) :]
