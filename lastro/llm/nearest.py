@@ -8,6 +8,9 @@ matter to. Each group is solved by matrix products, in blocks so that no task ge
 Bounds need a distance. So the data is lifted onto the unit sphere by one more coordinate and the
 queries are scaled to length 1, after which a higher product means a shorter distance. The scores
 themselves are computed from the integers.
+
+What is replicated is kept small: a vector travels in the narrowest integers that hold it, and of
+equal data vectors only those travel that can win their tie.
 """
 
 import math
@@ -48,6 +51,31 @@ class _Sphere:
         return points
 
 
+@dataclass(frozen=True)
+class _Packing:
+    """Vectors of at most ``width`` components and a bounded squared length, as bytes."""
+
+    width: int
+    squared: float
+
+    @property
+    def _component(self) -> np.dtype:
+        return np.min_scalar_type(-math.ceil(math.sqrt(self.squared)) - 1)
+
+    def pack(self, vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors, self.width).astype(self._component)
+        return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+    def unpack(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A matrix of the fastest type in which products are exact.
+
+        No partial sum of an inner product exceeds the larger of the two squared lengths.
+        """
+        floats = (f for f in (np.float32, np.float64) if self.squared < 2 ** np.finfo(f).nmant)
+        components = np.frombuffer(b"".join(packed.to_pylist()), self._component)
+        return components.reshape(-1, self.width).astype(next(floats, np.int64))
+
+
 def quantize(vector: Column, scale: int) -> Column:
     """floor(scale * x) of each component, with null for one that is not finite or too large."""
 
@@ -72,23 +100,27 @@ def top_inner_products(
     """
     if min(k, pivots, block_rows) < 1:
         raise ValueError("k, pivots and block_rows must be at least 1")
+    # One more than k is needed nearby, as one of them may be the query's own row.
+    wanted = k + 1
     with Scratch(data.sparkSession) as scratch:
-        queries, data = scratch.keep(_usable(queries)), scratch.keep(_usable(data))
-        width = queries.union(data).agg(F.max(F.size("vector"))).first()[0] or 0
+        queries = scratch.keep(_usable(queries))
+        data = scratch.keep(_first_copies(_usable(data), wanted))
+        largest = queries.union(data).agg(F.max(F.size("vector")), F.max("squared")).first()
+        width, squared = (value or 1 for value in largest)
+        packing = _Packing(width, squared)
         sphere = _Sphere(width, math.sqrt(data.agg(F.max("squared")).first()[0] or 1))
         drawn = data.orderBy(F.xxhash64("id")).limit(pivots).select("vector").toArrow()
         centres = np.unique(sphere.lift(drawn["vector"].combine_chunks(), False), axis=0)
         centres = centres if len(centres) else np.zeros((1, width + 1))
-        queries = materialize(_assign(queries, sphere, centres, as_query=True))
-        data = materialize(_assign(data, sphere, centres, as_query=False))
+        queries = materialize(_assign(queries, sphere, packing, centres, as_query=True))
+        data = materialize(_assign(data, sphere, packing, centres, as_query=False))
 
-    # One more than k is needed nearby, as one of them may be the query's own row.
-    homes, routes = _plan(queries, data, centres, k + 1, block_rows)
+    homes, routes = _plan(queries, data, centres, wanted, block_rows)
     # Neither table has more than one row for each pair of pivots.
     queries = _deal(queries.join(F.broadcast(homes), "cell"), "query", "data")
     needed = data.join(F.broadcast(routes), "cell").where("distance >= nearest")
     blocks = queries.groupBy(*_TASK).cogroup(_deal(needed, "data", "query").groupBy(*_TASK))
-    best = blocks.applyInArrow(lambda asked, offered: _solve(asked, offered, width, k), _SCORES)
+    best = blocks.applyInArrow(lambda asked, offered: _solve(asked, offered, packing, k), _SCORES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -102,16 +134,27 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(smallest).select("id", "smallest.*")
 
 
-def _assign(rows: DataFrame, sphere: _Sphere, centres: np.ndarray, as_query: bool) -> DataFrame:
-    """Add the ``cell`` of the nearest pivot and the ``distance`` to it."""
+def _first_copies(data: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` smallest ids of each vector. Any later copy loses every tie to all of them.
+
+    Each task applies the limit to its own rows before the shuffle, so a common vector is not hot.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return data.withColumn("copy", copy).where(F.col("copy") <= wanted).drop("copy")
+
 
-    @F.arrow_udf("cell long, distance double")
+def _assign(
+    rows: DataFrame, sphere: _Sphere, packing: _Packing, centres: np.ndarray, as_query: bool
+) -> DataFrame:
+    """Each id with its nearest pivot's ``cell``, the ``distance`` to it and the packed vector."""
+
+    @F.arrow_udf("cell long, distance double, packed binary")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
         distances = _distances(sphere.lift(vectors, as_query), centres)
-        found = [distances.argmin(axis=1), distances.min(axis=1)]
-        return pa.StructArray.from_arrays(found, ["cell", "distance"])
+        found = [distances.argmin(axis=1), distances.min(axis=1), packing.pack(vectors)]
+        return pa.StructArray.from_arrays(found, ["cell", "distance", "packed"])
 
-    return rows.withColumn("pivot", nearest_pivot("vector")).select("id", "vector", "pivot.*")
+    return rows.withColumn("pivot", nearest_pivot("vector")).select("id", "pivot.*")
 
 
 def _plan(
@@ -167,38 +210,30 @@ def _deal(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one block of its own side, and copy it for each block of the other side."""
     return rows.selectExpr(
         "id",
-        "vector",
+        "packed",
         "group",
         f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
         f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
     )
 
 
-def _solve(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
+def _solve(queries: pa.Table, data: pa.Table, packing: _Packing, k: int) -> pa.Table:
     """The best ``k`` rows of a block of data for each query of a block."""
     data = data.sort_by("id")
-    ids, offered = data["id"].to_numpy(), _matrix(data["vector"].combine_chunks(), width)
+    ids, offered = data["id"].to_numpy(), packing.unpack(data["packed"])
     found = [np.empty((3, 0), np.int64)]
     for part in queries.to_batches(256):
         query_ids, rows = part["id"].to_numpy(), np.arange(len(part))
-        scores = _products(_matrix(part["vector"], width), offered)
+        scores = packing.unpack(part["packed"]) @ offered.T
         scores[query_ids[:, None] == ids] = _NO_SCORE
         for _ in range(min(k, len(ids))):
             best = scores.argmax(axis=1)
-            found.append(np.stack([query_ids, ids[best], scores[rows, best]]))
+            found.append(np.stack([query_ids, ids[best], scores[rows, best].astype(np.int64)]))
             scores[rows, best] = _NO_SCORE
     found = np.hstack(found)
     return pa.table(list(found[:, found[2] != _NO_SCORE]), ["query_id", "id", "score"])
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products. Doubles are much faster, and hold every integer below 2^53."""
-    largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
-    if largest * left.shape[1] < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T
-
-
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     lengths = pc.list_value_length(vectors).to_numpy()

@@ -1,11 +1,13 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lastro.llm import nearest, queries, statements
 from tests.llm.corpus import bag, run_sql
+from tests.support.plans import operators
 
 
 def table(spark, rows):
@@ -55,6 +57,23 @@ def test_ties_hot_copies_and_uneven_lengths_are_exact(spark, pivots, block_rows)
     assert bag(found) == brute_force(asked, data, 5)
 
 
+def test_of_many_copies_only_those_that_can_win_are_shuffled(spark):
+    copies = spark.range(0, 4000, numPartitions=4).selectExpr("id", "array(7, id % 2) AS vector")
+    first = nearest._first_copies(copies, 3)
+    assert sorted(row.id for row in first.collect()) == list(range(6))
+    (shuffle,) = (node for node in operators(first) if node.nodeName() == "Exchange")
+    assert shuffle.metrics().apply("shuffleRecordsWritten").value() == 4 * 6
+
+
+@pytest.mark.parametrize("x", [127, 128, 2895, 4097, 32767, 32768, 2**26 - 1, 2**27 + 1, 2**31 - 1])
+def test_packed_vectors_multiply_exactly_at_the_edge_of_each_type(x):
+    vectors = [[x], [-x], [1, 1], []]
+    packing = nearest._Packing(2, float(x * x))
+    matrix = packing.unpack(packing.pack(pa.array(vectors)))
+    exact = [[sum(map(math.prod, zip(a, b))) for b in vectors] for a in vectors]
+    assert (matrix @ matrix.T).tolist() == exact
+
+
 def test_unusable_rows_take_no_part_and_large_scores_keep_every_digit(spark):
     usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3, 1]), (3, [-5, 0])]
     odd = [(4, None), (5, [1, None]), (None, [1, 1]), (6, [2**40, 0]), usable[0], (3, [9, 9])]
