@@ -51,6 +51,16 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=_reading_order)
 
 
+def replace_spans(text: str, spans: list[dict]) -> str:
+    """The text with the kind in angle brackets in place of each span. They are sorted by start."""
+    parts, reach = [], 0
+    for span in spans:
+        if span["start"] >= reach:
+            parts += text[reach : span["start"]], f"<{span['kind']}>"
+        reach = max(reach, span["end"])
+    return "".join([*parts, text[reach:]])
+
+
 def _reading_order(span: tuple[str, int, int]) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])
 

@@ -1,9 +1,10 @@
 """Personal data: spans known by their form, and more found by bootstrapping from their contexts.
 
-E-mail addresses, IP addresses, card and phone numbers are the seeds. The words around them are
-patterns, which link them to other identifier-like tokens in a graph of patterns and instances.
-As in Agichtein and Gravano's Snowball (2000), confidence flows from the seeds to the patterns,
-from confident patterns to unseen instances, and from those to further patterns.
+E-mail addresses, IP addresses, card and phone numbers are the seeds, along with any identifiers
+that the caller knows. The words around them are patterns, which link them to other identifier-like
+tokens in a graph of patterns and instances. As in Agichtein and Gravano's Snowball (2000),
+confidence flows from the seeds to the patterns, from confident patterns to unseen instances, and
+from those to further patterns.
 
 The texts are read once. The graph has an edge per distinct pattern and value, so copies of a
 passage are one piece of evidence, and it stays in Spark throughout.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lastro.folders import materialize
-from lastro.llm.mentions import IDENTIFIER, find_mentions
-from lastro.llm.rows import document_key, text_bytes
+from lastro.llm.mentions import IDENTIFIER, find_mentions, replace_spans
+from lastro.llm.rows import document_key, spare_name, text_bytes
 from lastro.operators.joins import lookup
 
 _MENTIONS = pa.list_(
@@ -39,8 +40,8 @@ _STANDARD_ERRORS = 2.0
 class PersonalData:
     """What was found, and on what grounds.
 
-    documents: for each input row doc_id, base_spans and spans, which includes them. A span has a
-        kind, a start and an end, which is excluded, in code points. Added spans are "identifier".
+    documents: for each input row key, doc_id, base_spans and spans, which includes them. A span has
+        a kind, a start and an end, which is excluded, in code points. Added spans are "identifier".
     patterns: each accepted pattern, the kind of seed that it announces, and its confidence.
     instances: each seed and discovered value in lower case, with kind and confidence.
     """
@@ -51,7 +52,10 @@ class PersonalData:
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 4, min_confidence: float = 0.5
+    docs: DataFrame,
+    iterations: int = 4,
+    min_confidence: float = 0.5,
+    more_seeds: DataFrame | None = None,
 ) -> PersonalData:
     """Find the base spans of every text and add identifiers that confident patterns discover.
 
@@ -59,6 +63,10 @@ def find_personal_data(
     kind, each counted by its own confidence. A discovered value takes that of its best pattern
     and is marked wherever it stands. Iteration ends early once nothing new is discovered.
 
+    ``more_seeds`` lists known identifiers, such as customer numbers, by ``value`` and ``kind``; a
+    row with a null is ignored. Like a discovered value, one is found in any case, and only if it is
+    a token of six or more characters with a digit, an underscore or an at sign.
+
     Null and empty texts have no spans, and repeated rows each get the same result.
     """
     if iterations < 1:
@@ -66,13 +74,15 @@ def find_personal_data(
 
     @F.arrow_udf(from_arrow_type(_MENTIONS))
     def mentions_in(texts: pa.Array) -> pa.Array:
-        found = [find_mentions(text.as_py().decode(errors="replace")) for text in texts]
-        return pa.array(found, _MENTIONS)
+        return pa.array([find_mentions(_decoded(text)) for text in texts], _MENTIONS)
 
     rows = docs.select(document_key().alias("key"), mentions_in(text_bytes()).alias("mentions"))
     rows = materialize(rows)
     mentions = rows.select("key", F.posexplode("mentions")).select("key", "pos", "col.*")
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).withColumn("confidence", F.lit(1.0))
+    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("instance", "kind")
+    if more_seeds is not None:
+        seeds = seeds.union(more_seeds.selectExpr("lower(string(value))", "string(kind)")).dropna()
+    seeds = seeds.withColumn("confidence", F.lit(1.0))
     patterns, instances = _bootstrap(
         _edges(mentions, min_confidence), _most_confident(seeds), iterations, min_confidence
     )
@@ -83,9 +93,33 @@ def find_personal_data(
     spans = F.transform(
         positions, lambda position: F.get("mentions", position).dropFields("instance", "patterns")
     )
-    documents = lookup(rows, chosen, "key").select("key.doc_id", spans.alias("spans"))
+    documents = lookup(rows, chosen, "key").select("key", spans.alias("spans"))
     base_spans = F.filter("spans", lambda span: span["kind"] != IDENTIFIER).alias("base_spans")
-    return PersonalData(documents.select("doc_id", base_spans, "spans"), patterns, instances)
+    documents = documents.select("key", "key.doc_id", base_spans, "spans")
+    return PersonalData(documents, patterns, instances)
+
+
+def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
+    """All rows, with each span that was found in them replaced by its kind, as in ``<email>``.
+
+    Spans that overlap become one, of the first one's kind. Texts without spans, null ones among
+    them, and all other columns stay as they are.
+    """
+
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts, spans.to_pylist())
+        return pa.array([own and replace_spans(_decoded(text), own) for text, own in rows], "utf8")
+
+    key, spans = spare_name(docs, "key"), spare_name(docs, "spans")
+    marked = found.documents.where("size(spans) > 0").select("key", "spans").distinct()
+    rows = lookup(docs.withColumn(key, document_key()), marked.toDF(key, spans), key)
+    changed = replaced(F.when(F.isnotnull(spans), text_bytes()), spans)
+    return rows.withColumn("text", F.coalesce(changed, "text")).drop(key, spans)
+
+
+def _decoded(text: pa.BinaryScalar) -> str:
+    return text.as_py().decode(errors="replace")
 
 
 def _edges(mentions: DataFrame, min_confidence: float) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings, strategies
 
 from lastro.llm import queries
 from lastro.llm.mentions import BASE_KINDS, base_spans, find_mentions
-from lastro.llm.pii import find_personal_data
+from lastro.llm.pii import find_personal_data, redact
 from tests.llm.corpus import bag, documents, odd_rows, run_sql
 
 
@@ -83,6 +83,38 @@ def test_patterns_discover_identifiers_which_lead_to_further_patterns(spark):
     assert {("write to _", "email"), ("login _", "email")} <= set(patterns)
 
 
+def test_known_access_tokens_lead_to_the_held_out_ones_and_nothing_else(spark, large_folder):
+    texts = dict(run_sql("SELECT doc_id, text FROM documents", large_folder))
+    tokens = sorted(set(re.findall(r'token = "([0-9a-f]{40})"', " ".join(texts.values()))))
+    known = [(token.upper(), "secret") for n, token in enumerate(tokens) if n % 4]
+    seeds = spark.createDataFrame([*known, (None, "secret"), ("x", None)], ["value", "kind"])
+    docs = queries.read_table(spark, large_folder, "documents")
+    found = find_personal_data(docs, more_seeds=seeds)
+    assert len(tokens) > len(known) > 50
+    patterns = dict(bag(found.patterns.select("pattern", "kind")))
+    assert patterns["token _"] == "secret" and all("token _" in pattern for pattern in patterns)
+    values = {
+        texts[row.doc_id][span.start : span.end].lower()
+        for row in found.documents.collect()
+        for span in row.spans
+        if span.kind == "identifier"
+    }
+    assert values >= set(tokens) and all(re.fullmatch("[0-9a-f]{40}", value) for value in values)
+
+
+def test_redaction_replaces_spans_and_keeps_all_else(spark):
+    before_and_after = {
+        "😀 a@example.org, or 10.0.0.1": "😀 <email>, or <ip>",
+        f"{CARD}: é": "<card>: é",
+        "(me@10.0.0.1.example.org)": "(<email>)",
+    }
+    docs = documents(spark, [*odd_rows(), *[(None, text, "a") for text in before_and_after] * 2])
+    redacted = redact(docs, find_personal_data(docs))
+    assert redacted.columns == docs.columns
+    expected = [*odd_rows(), *[(None, text, "a") for text in before_and_after.values()] * 2]
+    assert bag(redacted.select("doc_id", "text", "source")) == bag(expected)
+
+
 def test_copies_of_a_passage_are_one_piece_of_evidence(spark):
     assert added(spark, ["write to a@example.org"] * 300 + ["write to part-123456"])[0] == []
 
@@ -92,4 +124,5 @@ def test_odd_rows_and_an_empty_table(spark):
     found = find_personal_data(documents(spark, rows)).documents.collect()
     expected = [(row[0], plain_spans(row[1]) if len(row) == 2 else []) for row in rows]
     assert bag((row.doc_id, list(map(tuple, row.spans))) for row in found) == bag(expected)
-    assert find_personal_data(documents(spark, [])).documents.count() == 0
+    nothing = find_personal_data(documents(spark, []))
+    assert nothing.documents.count() == redact(documents(spark, []), nothing).count() == 0
