@@ -13,7 +13,7 @@ from lastro.model import raw
 from lastro.model.run import Calendar, Run
 from lastro.operators.shaping import stack
 from lastro.plans import lookups
-from lastro.plans.compaction import SMALL_BYTES, compact_tables
+from lastro.plans.compaction import GROWING_TABLES, SMALL_BYTES, compact_tables
 from lastro.plans.increments import load_landed_files, load_new_deliveries
 from lastro.plans.ingestion import LANDED_FILES, WAITING_FILES, ingest_files, load_raw
 from lastro.plans.ledger import Ledger, StoredLedger
@@ -32,6 +32,8 @@ from lastro.sources.feeds import Feeds, loaded_between
 from lastro.sources.landing import describe_folder, read_landing
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
+from lastro.streaming.links import RECEIPT_LINKS, SEEN_ENTRIES
+from lastro.streaming.monitor import COUNTED_DELIVERIES
 
 ENVELOPES = "envelopes"
 PASSWORD_VARIABLE = "LASTRO_DATABASE_PASSWORD"
@@ -134,8 +136,9 @@ def audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Merge the small files that loads have left in each partition. No row changes."""
-    return compact_tables(warehouse, small_bytes=options.small_bytes)
+    """Merge the small files that loads and streams have left in each partition. No row changes."""
+    tables = (*GROWING_TABLES, COUNTED_DELIVERIES, SEEN_ENTRIES, RECEIPT_LINKS)
+    return compact_tables(warehouse, tables, options.small_bytes)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
