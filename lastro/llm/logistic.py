@@ -1,4 +1,4 @@
-"""Logistic regression on a sparse sample that fits in memory."""
+"""Logistic regression on a sparse sample that fits in memory, and the optimizer that fits it."""
 
 from collections.abc import Callable
 
@@ -30,21 +30,21 @@ def fit_logistic(
         slopes = np.bincount(columns, values * errors[rows], width) + penalty * weights
         return loss + penalty / 2 * (weights @ weights), np.append(slopes, errors.sum())
 
-    best = _minimize(objective, np.zeros(width + 1))
+    best = minimize(objective, np.zeros(width + 1))
     return best[:-1], float(best[-1])
 
 
-def _minimize(objective: Callable, point: np.ndarray, iterations: int = 80) -> np.ndarray:
+def minimize(objective: Callable, point: np.ndarray, iterations: int = 80) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex objective."""
     history = []
     value, gradient = objective(point)
     for _ in range(iterations):
-        if np.linalg.norm(gradient) < 1e-6:
+        if _dot(gradient, gradient) < 1e-12:
             break
         step = -_inverse_curvature(gradient, history)
         for _ in range(30):
             new_value, new_gradient = objective(point + step)
-            if new_value <= value + 1e-4 * (gradient @ step):
+            if new_value <= value + 1e-4 * _dot(gradient, step):
                 break
             step = step / 2
         if value - new_value < 1e-7:
@@ -57,13 +57,18 @@ def _minimize(objective: Callable, point: np.ndarray, iterations: int = 80) -> n
 def _inverse_curvature(gradient: np.ndarray, history: list) -> np.ndarray:
     """The gradient times the inverse Hessian that recent steps and gradient changes suggest."""
     if not history:
-        return gradient / np.linalg.norm(gradient)
+        return gradient / np.sqrt(_dot(gradient, gradient))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += step * (share - (change @ direction) / (step @ change))
+        direction += step * (share - _dot(change, direction) / _dot(step, change))
     return direction
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """An inner product without BLAS, whose threads would wait for cores that Spark is using."""
+    return np.einsum("i,i", one, other)

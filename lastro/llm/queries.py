@@ -1,20 +1,34 @@
 """One-call jobs on a folder of corpus tables, each with the settings used in production.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
-``<table>.parquet``.
+``<table>.parquet``. The jobs on token files and conversations take their input as DataFrames.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.folders import Scratch
-from lastro.llm import decontamination, mixing, nearest, sharding, simhash, toxicity, warc
+from lastro.llm import (
+    decontamination,
+    mentions,
+    mixing,
+    nearest,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
+from lastro.llm.conversation_repair import repair_conversations
+from lastro.llm.conversation_trie import build_trie
+from lastro.llm.folding import joined_sha256
 from lastro.llm.language_model import score_texts
-from lastro.llm.mentions import BASE_KINDS
 from lastro.llm.pii import find_personal_data
 from lastro.llm.rows import document_key, text_bytes
+from lastro.llm.token_counts import TokenFormat, count_tokens
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
@@ -61,20 +75,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the counts and a digest of its base spans, and all of its spans."""
-
-    def listed(spans: str) -> Column:
-        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(texts, ",")
-
-    def counted(kind: str) -> Column:
-        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
-
-    return find_personal_data(read_table(spark, folder, "documents")).documents.select(
-        "doc_id",
-        *(counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
-        listed("spans").alias("spans"),
-    )
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    return found.documents.select("doc_id", *_span_digests(mentions.BASE_KINDS))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +85,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def token_counts(files: DataFrame, form: TokenFormat, names: DataFrame) -> DataFrame:
+    """The doc_id and tokens of every document in flat token files, and whether it is terminated.
+
+    ``names`` gives the doc_id for a ``file`` name and the number of a ``document`` in it. One that
+    it lacks has a null id, and a repeated row names its document once. Documents that are empty,
+    span many blocks or share an id are each counted. Without files there are no rows.
+    """
+    counts = count_tokens(files, form).withColumn("file", F.substring_index("path", "/", -1))
+    ids = names.groupBy("file", "document").agg(F.min("doc_id").alias("doc_id"))
+    return counts.join(ids, ["file", "document"], "left").select("doc_id", "n_tokens", "terminated")
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, with its stored size and checksum.
 
@@ -151,6 +165,49 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the counts and a digest of its base secrets, and all of its spans."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_tagger(secret_scan.weak_labels(docs)))
+    return found.select("doc_id", *_span_digests(secret_scan.BASE_KINDS), "n_tagged")
+
+
+def conversation_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie, node = build_trie(turns, conv_ids), ["conv_id", "depth"]
+    # The ids that end at one node are listed in parts of bounded size, and the digest streams them.
+    parts = trie.ends.groupBy(F.struct(*node).alias("node"), F.expr("member >> 16 AS part")).agg(
+        F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("text")
+    )
+    digests = joined_sha256(parts, "node", ",").select("node.*", "sha256")
+    return trie.nodes.join(digests, node, "left").selectExpr(
+        *node, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def conversation_repair(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every conversation's faults, its cheapest repair and a digest of the repaired turns."""
+    return repair_conversations(turns, conv_ids).report
+
+
+def _span_digests(kinds: Sequence[str]) -> list[Column]:
+    """The number of ``base_spans`` of each kind, their digest, and all ``spans`` as one text."""
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return [
+        *(counted(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    ]
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of a document's id puts it in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

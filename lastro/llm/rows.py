@@ -16,6 +16,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def word_count() -> Column:
+    """The runs of anything but ASCII white space in the column ``text``; null for null."""
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
 def document_key() -> Column:
     """A value that is never null and is equal only for rows with the same id and text.
 
