@@ -126,6 +126,11 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
+def partitions_of(kept: DataFrame, column: str) -> set[str]:
+    """The values of a column by which ``Scratch.keep`` has divided rows, without running a job."""
+    return {file.rpartition(f"/{column}=")[2].partition("/")[0] for file in kept.inputFiles()}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.keep`` for rows that a lazy result still needs after its function has returned."""
     return Scratch(rows.sparkSession).keep(rows)

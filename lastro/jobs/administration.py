@@ -6,28 +6,37 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import in_calendar
 from lastro.functions.values import value_of
 from lastro.jobs.workspace import Workspace
 from lastro.model import raw, refined, trusted
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.model.table import Table
 from lastro.operators.shaping import stack
-from lastro.plans import lookups
-from lastro.plans.increments import load_new_deliveries
-from lastro.plans.ingestion import load_raw
+from lastro.plans.entities import TRANSACTION_ID
+from lastro.plans.increments import load_all_layers, withdraw_loads
+from lastro.plans.ingestion import load_raw, raw_layer
 from lastro.plans.layers import load_both_layers, load_masters, load_trusted
+from lastro.plans.totals import layer_totals
+from lastro.plans.tracing import trace_entries
+from lastro.plans.withdrawn import Withdrawal
 from lastro.quality import audit
 from lastro.sources.catalog import DECLARED_TABLES
 from lastro.sources.feeds import Feeds
+from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 
+# A warehouse that mostly answers selections is better off with short pages.
+LOOKUP_LAYOUT = Layout(page_rows=32)
+SERVED_COLUMNS = (
+    "data_competencia", "id_area_natural", "id_parceiro_natural", "id_categoria_natural",
+    "tipo_transacao", "valor_liquido",
+)
+
 
 def create_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Fill all three layers, register their 25 tables for SQL, and list them with their sizes."""
     job = Workspace(spark, folder, root)
-    warehouse = job.load(load_raw)
-    load_new_deliveries(warehouse, job.run)
+    warehouse = job.load(load_all_layers)
     job.catalog().register()
     return stack(
         warehouse.read(table).select(
@@ -61,31 +70,70 @@ def serve_sql_lookups(
     partners: Sequence[str] = ("7", "1010"),
     categories: Sequence[str] = ("305",),
     accrual_days: tuple[date, date] = (date(2024, 6, 1), date(2024, 6, 30)),
+    layout: Layout = LOOKUP_LAYOUT,
 ) -> DataFrame:
-    """Serve the warehouse to SQL, and select entries there in five ways that each skip folders.
+    """Serve the warehouse to SQL, and select entries there in five ways that each skip data.
 
     Only the selection by accrual date includes entries that are dated outside the calendar.
     """
-    job = Workspace(spark, folder, root)
-    warehouse, catalog = job.load(load_both_layers), job.catalog()
-    lookups.load_lookups(warehouse, job.run)
-    catalog.register(*trusted.TABLES, *refined.TABLES, *lookups.TABLES)
-
-    def between(table: Table, ends: tuple[date, date]) -> DataFrame:
-        query = f"SELECT * FROM {catalog.name(table)} WHERE {table.period_of} BETWEEN ? AND ?"
-        return spark.sql(query, list(ends))
-
-    in_star = in_calendar("data_transacao", warehouse.calendar)
-    facts, entries = between(refined.FACT_TRANSACTIONS, days), between(trusted.TRANSACTIONS, days)
-    selections = {
-        "tempo": entries.join(facts, "transacao_sk", "left_semi"),
-        "competencia": between(lookups.BY_ACCRUAL, accrual_days),
-    }
-    for (name, table), ids in zip(lookups.BY_MEMBER.items(), (areas, partners, categories)):
-        selections[name] = spark.sql(catalog.having_ids(table, ids)).where(in_star)
+    job = Workspace(spark, folder, root, layout=layout)
+    job.load(load_both_layers)
+    catalog, fact = job.catalog(), refined.FACT_TRANSACTIONS
+    catalog.register(*trusted.TABLES, *refined.TABLES)
+
+    def select(name: str, table: Table, condition: str, values: Sequence) -> DataFrame:
+        columns = ", ".join([TRANSACTION_ID, f"{table.period_of} AS data_transacao", *SERVED_COLUMNS])
+        query = f"SELECT '{name}' AS selection, {columns} FROM {catalog.name(table)} WHERE {condition}"
+        return spark.sql(query, list(values))
+
+    def by_member(name: str, ids: Sequence[str]) -> DataFrame:
+        return select(name, fact, f"id_{name}_natural IN ({', '.join('?' * len(ids)) or 'NULL'})", ids)
+
     return stack(
-        rows.select(F.lit(name).alias("selection"), *lookups.SERVED_COLUMNS)
-        for name, rows in selections.items()
+        [
+            select("tempo", fact, "data BETWEEN ? AND ?", days),
+            by_member("area", areas),
+            by_member("parceiro", partners),
+            by_member("categoria", categories),
+            select("competencia", trusted.TRANSACTIONS, "data_competencia BETWEEN ? AND ?", accrual_days),
+        ]
+    )
+
+
+def trace_transactions(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    ids: Sequence[str] = ("000", "no-such-id"),
+    largest: int = 100,
+) -> DataFrame:
+    """Fill all three layers, and trace the given entries and those of the largest net amounts."""
+    warehouse = Workspace(spark, folder, root).load(load_all_layers, raw.ESSENTIAL)
+    entries = warehouse.read(trusted.TRANSACTIONS).orderBy(F.desc("valor_liquido"), TRANSACTION_ID)
+    leaders = [entry for (entry,) in entries.select(TRANSACTION_ID).take(largest)]
+    return trace_entries(warehouse, [*ids, *leaders])
+
+
+def withdraw_bad_load(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    withdrawal: Withdrawal = Withdrawal("PLANILHA", date(2024, 1, 1), date(2024, 12, 31)),
+) -> DataFrame:
+    """Fill all three layers, take some loads back out, and compare every table's totals."""
+    warehouse = Workspace(spark, folder, root).load(load_all_layers)
+    before = layer_totals(warehouse, "before")
+    withdraw_loads(warehouse, withdrawal, Run())
+    taken = raw_layer(warehouse).where(withdrawal.condition)
+    counts = stack(
+        taken[raw.FEED_NAMED[table.name]].selectExpr(
+            f"'{table.name}' AS tabela", "count(*) AS withdrawn_rows"
+        )
+        for table in trusted.TABLES
+    )
+    both = before.join(layer_totals(warehouse, "after"), "tabela").join(counts, "tabela", "left")
+    return both.select(
+        "tabela", "withdrawn_rows", "rows_before", "rows_after", "total_before", "total_after"
     )
 
 

@@ -21,13 +21,12 @@ from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans import entities, facts, layers, masters, star
 from lastro.plans.entities import TRANSACTION_ID
-from lastro.plans.increments import load_landed_files, load_new_deliveries
-from lastro.plans.ingestion import load_raw
+from lastro.plans.increments import load_all_layers, load_landed_files
 from lastro.plans.ledger import RawLedger
 from lastro.plans.merging import members
 from lastro.plans.quarantine import count_rules, quarantine
 from lastro.plans.strict import load_strictly
-from lastro.plans.totals import refined_totals, trusted_totals
+from lastro.plans.totals import layer_totals, refined_totals, trusted_totals
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
@@ -64,19 +63,10 @@ def landing_to_refined(
     spark: SparkSession, folder: str, files: DataFrame, root: str | None = None
 ) -> DataFrame:
     """Fill a warehouse, carry the files of ``read_landing`` into it, and compare totals."""
-    job = Workspace(spark, folder, root)
-    warehouse = job.load(load_raw)
-
-    def totals(moment: str) -> DataFrame:
-        tables = stack([trusted_totals(warehouse, job.feeds.only()), refined_totals(warehouse)])
-        return tables.selectExpr(
-            "tabela", f"stored_rows AS rows_{moment}", f"control_total AS total_{moment}"
-        )
-
-    load_new_deliveries(warehouse, job.run)
-    before = totals("before")
+    warehouse = Workspace(spark, folder, root).load(load_all_layers)
+    before = layer_totals(warehouse, "before")
     load_landed_files(warehouse, files, Run())
-    both = before.join(totals("after"), "tabela")
+    both = before.join(layer_totals(warehouse, "after"), "tabela")
     return both.select("tabela", "rows_before", "rows_after", "total_before", "total_after")
 
 
@@ -179,11 +169,9 @@ def settlement_rejects(spark: SparkSession, folder: str, root: str | None = None
     """Quarantine the payments and receipts that break a rule, without loading the others."""
     job = Workspace(spark, folder, root)
     warehouse, ledger, run = job.warehouse, job.ledger, job.run
-    delivered_entries = masters.ids_in(ledger.feeds[raw.TRANSACTIONS], raw.TRANSACTIONS)
 
     def draft(side: Side) -> Draft:
-        orphaned = ledger.screen_settlements(side).rejected()
-        rejected = entities.explain_orphans(orphaned, delivered_entries)
+        rejected = ledger.refused_settlements(side)
         return quarantine(warehouse, side.feed, ledger.feeds[side.feed], rejected, run)
 
     warehouse.publish(*concurrently(spark, *(partial(draft, side) for side in SIDES)))

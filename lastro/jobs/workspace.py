@@ -11,14 +11,12 @@ from lastro.model.run import Calendar, Run
 from lastro.plans.ledger import RawLedger
 from lastro.sources.catalog import SqlCatalog
 from lastro.sources.feeds import Feeds
+from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 
 
 class Workspace:
-    """A folder of raw tables and a warehouse.
-
-    A new warehouse gets the default layout. For another, open it with ``Warehouse`` beforehand.
-    """
+    """A folder of raw tables and a warehouse. The ``layout`` applies only if that is new."""
 
     def __init__(
         self,
@@ -27,9 +25,10 @@ class Workspace:
         root: str | None = None,
         run: Run | None = None,
         calendar: Calendar | None = None,
+        layout: Layout = Layout(),
     ):
         home = root or Scratch(spark).path("warehouse")
-        self.warehouse = Warehouse(spark, home, calendar=calendar)
+        self.warehouse = Warehouse(spark, home, layout, calendar)
         self.feeds = Feeds.from_folder(spark, folder)
         self.ledger = RawLedger(self.feeds, self.warehouse.calendar)
         self.run = run or Run()

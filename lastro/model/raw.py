@@ -231,6 +231,7 @@ HOLIDAYS = _feed(
 TABLES = (TRANSACTIONS, PAYMENTS, RECEIPTS, PARTNERS, EMPLOYEES, AREAS, CATEGORIES)
 SIDE_FEEDS = (BOOKKEEPING, CREDIT_REVIEWS, LEAVING_NOTICES, CURRENCIES)
 FEEDS = (*TABLES, *SIDE_FEEDS)
+LEDGER_FEEDS = (TRANSACTIONS, PAYMENTS, RECEIPTS)
 MASTER_FEEDS = (PARTNERS, CREDIT_REVIEWS, EMPLOYEES, LEAVING_NOTICES, AREAS, CATEGORIES, CURRENCIES)
 # These decide which rows the books hold and their amounts; the other feeds only describe them.
 ESSENTIAL = (TRANSACTIONS, PAYMENTS, RECEIPTS, PARTNERS, AREAS, CATEGORIES, CURRENCIES)
@@ -238,4 +239,14 @@ FEED_NAMED = {feed.name: feed for feed in FEEDS}
 
 # In a warehouse, a raw table also says from which landing file and position each row came.
 ORIGIN = (Field("caminho"), Field("posicao", "int"))
-STORED = {feed: replace(feed, fields=(*feed.fields, *ORIGIN)) for feed in FEEDS}
+# Entries and settlements are found by the entry's id, however a delivery has written it.
+ENTRY_ID = Field(TRANSACTIONS.natural_id)
+
+
+def _stored(feed: Feed) -> Feed:
+    more = (ENTRY_ID,) if feed in LEDGER_FEEDS else ()
+    searched = tuple(field.name for field in (ORIGIN[0], *more))
+    return replace(feed, fields=(*feed.fields, *ORIGIN, *more), searched_by=searched)
+
+
+STORED = {feed: _stored(feed) for feed in FEEDS}

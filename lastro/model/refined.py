@@ -76,7 +76,6 @@ def _fact(name: str, comment: str, key: str, grain: tuple, *fields: Field, **mor
         key=key,
         grain=grain,
         period_of="data",
-        order=("data",),
         **more,
     )
 
@@ -105,7 +104,11 @@ FACT_TRANSACTIONS = _fact(
     required("id_categoria_natural"),
     required("id_funcionario_natural"),
     required("codigo_iso"),
+    required("data_competencia", "date"),
     amount="valor_liquido",
+    clustered_by=("id_area_natural", "id_parceiro_natural", "id_categoria_natural"),
+    # Areas and accounts are so few that their dictionaries do what a Bloom filter would.
+    searched_by=("id_transacao_natural", "id_parceiro_natural", "parceiro_sk"),
 )
 
 
@@ -132,6 +135,8 @@ def _settlement_fact(name: str, comment: str, kind: str, amount: str) -> Table:
         required("id_parceiro_natural"),
         required("codigo_iso"),
         amount=amount,
+        order=("data",),
+        searched_by=(f"id_{kind}_natural",),
     )
 
 
@@ -158,6 +163,7 @@ FACT_BALANCES = _fact(
     required("id_area_natural"),
     required("codigo_iso"),
     amount="saldo_final",
+    order=("id_area_natural", "codigo_iso", "data"),
     unique=(("tempo_sk", "area_sk", "moeda_sk"),),
 )
 

@@ -5,7 +5,6 @@ from dataclasses import replace
 from lastro.model import raw, refined
 from lastro.model.table import MONEY, STAMPS, Field, Table, required
 
-_LEDGER_FEEDS = (raw.TRANSACTIONS, raw.PAYMENTS, raw.RECEIPTS)
 _SMALL_FEEDS = (raw.AREAS, raw.CATEGORIES, raw.CURRENCIES)
 
 
@@ -20,7 +19,8 @@ QUARANTINE = {
         f"Deliveries of {feed.full_name} that the trusted layer refuses, untouched",
         (*_unchecked(feed), required("reasons"), required("n_copies", "bigint"), *STAMPS),
         grain=("ingestion_id",),
-        period_of="ingestion_ts" if feed in _LEDGER_FEEDS else None,
+        period_of="ingestion_ts" if feed in raw.LEDGER_FEEDS else None,
+        searched_by=("ingestion_id",) if feed in raw.LEDGER_FEEDS else (),
     )
     for feed in (*raw.TABLES, raw.CURRENCIES)
 }
@@ -38,6 +38,7 @@ FACT_QUARANTINE = {
             *STAMPS,
         ),
         grain=("natural_id",),
+        searched_by=("natural_id",),
     )
     for fact in (refined.FACT_TRANSACTIONS, refined.FACT_PAYMENTS, refined.FACT_RECEIPTS)
 }
@@ -67,9 +68,10 @@ JOURNAL = {
         period_of=None,
         bucket_of=None if feed in _SMALL_FEEDS else feed.id_field.name,
         order=(feed.id_field.name,),
+        searched_by=(feed.id_field.name, "ingestion_id") if feed is raw.BOOKKEEPING else (),
     )
     for feed in raw.FEEDS
-    if feed not in _LEDGER_FEEDS
+    if feed not in raw.LEDGER_FEEDS
 }
 
 HOLIDAYS = Table(

@@ -23,7 +23,10 @@ class FromRun(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A column and the rules that its values obey. Nulls break no rule but ``required``."""
+    """A column and the rules that its values obey. Nulls break no rule but ``required``.
+
+    Of a ``bulky`` column, a change does not keep the former value.
+    """
 
     name: str
     type: str = "string"
@@ -34,6 +37,7 @@ class Field:
     uuid: bool = False
     parent: "Table | None" = None
     default: object = None
+    bulky: bool = False
 
     @property
     def cast(self) -> str:
@@ -54,6 +58,10 @@ class Table:
     bucket_of: for a table without periods, the id whose hash decides the folder.
     subfolder_of: a text column by which each folder is divided further.
     order: the sort order within files, which lets Parquet statistics skip data.
+    clustered_by: instead of an order, text columns that are all to be skipped by equally well.
+    searched_by: ids by which rows are looked up, and for which the files have Bloom filters.
+    joined_by: a unique id by whose hash each folder's files are divided, so that a join on it
+        does not shuffle the table.
     unaudited: bookkeeping columns whose change is not an update of the row.
     placeholder: the values of the member that stands for "unknown".
     """
@@ -71,6 +79,9 @@ class Table:
     bucket_of: str | None = None
     subfolder_of: str | None = None
     order: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
+    joined_by: str | None = None
     unaudited: tuple[str, ...] = ()
     placeholder: Mapping[str, object] | None = None
 

@@ -162,7 +162,7 @@ TRANSACTIONS = Table(
         required("status_pagamento", allowed=domains.PAYMENT_STATUSES),
         required("status_contabil", allowed=domains.ACCOUNTING_STATUSES),
         Field("numero_documento"),
-        required("descricao_limpa"),
+        required("descricao_limpa", bulky=True),
         *AUDIT,
         required("id_area_natural"),
         required("id_parceiro_natural"),
@@ -178,7 +178,9 @@ TRANSACTIONS = Table(
     grain=("id_transacao_natural",),
     amount="valor_liquido",
     period_of="data_transacao",
-    order=("data_transacao",),
+    order=("data_competencia", "id_transacao_natural"),
+    searched_by=("id_transacao_natural",),
+    joined_by="id_transacao_natural",
     unaudited=("funcionario_informado", "moeda_informada", *DELIVERY_COLUMNS),
 )
 
@@ -206,7 +208,8 @@ def _settlements(name: str, comment: str, kind: str, amount: str) -> Table:
         grain=(f"id_{kind}_natural",),
         amount=amount,
         period_of=f"data_{kind}",
-        order=(f"data_{kind}",),
+        order=("id_transacao_natural",),
+        searched_by=(f"id_{kind}_natural", "id_transacao_natural"),
         unaudited=DELIVERY_COLUMNS,
     )
 

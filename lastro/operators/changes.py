@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.model.run import Run
-from lastro.model.table import STAMPS, Table
+from lastro.model.table import STAMPS, Field, Table
 from lastro.operators.shaping import apply_defaults
 
-ACTION, FORMER_DAY = "action", "former_day"
+ACTION, FORMER = "action", "former"
+# +1 for a row that a table has gained, and -1 for one that it has lost.
+SIGN = "sign"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # Only unaudited columns differ: the row is stored again, but it does not count as changed.
 REWRITTEN = "rewritten"
@@ -19,7 +21,7 @@ def find_changes(
     """The rows by which ``incoming`` differs from the ``stored`` rows that it replaces.
 
     Each has the table's columns as they should be stored (as they were, if deleted), its
-    ``action``, the ``former_day`` by which it was laid out, and the stored row's column ``origin``.
+    ``action``, and of the stored row its ``former`` values and its column ``origin``.
     Columns that ``incoming`` omits keep their stored value, among them the surrogate key and
     ``criado_em``; in new rows they take their default. Only inserted and updated rows get the run's
     batch id and time.
@@ -52,13 +54,24 @@ def find_changes(
         .when(differ(audited), UPDATED)
         .when(differ(unaudited), REWRITTEN)
     )
-    former_day = f"_old.{table.period_of}" if table.period_of in values else "NULL"
+    former = (f"_old.{f.name}" if f.name in values else f.name for f in former_fields(table))
     complete = apply_defaults(incoming, table, run)
     return (
         packed(stored, "_old", origin)
         .join(packed(complete, "_new"), list(table.grain), "full")
         .withColumn(ACTION, action)
         .where(F.isnotnull(ACTION))
-        .withColumn(FORMER_DAY, F.expr(f"date({former_day})"))
-        .selectExpr(*table.grain, *map(merged, values), ACTION, FORMER_DAY, origin)
+        .withColumn(FORMER, F.when(F.isnotnull("_old"), F.struct(*former)))
+        .selectExpr(*table.grain, *map(merged, values), ACTION, FORMER, origin)
     )
+
+
+def former_fields(table: Table) -> list[Field]:
+    return [field for field in table.fields if not field.bulky]
+
+
+def as_signed(changes: DataFrame, table: Table) -> DataFrame:
+    """The rows of ``find_changes`` as they were and as they are, each with its ``sign``."""
+    now = f"struct({', '.join(field.name for field in former_fields(table))})"
+    both = f"stack(2, -1, {FORMER}, 1, IF({ACTION} = '{DELETED}', NULL, {now})) AS ({SIGN}, row)"
+    return changes.selectExpr(both).where("row IS NOT NULL").select("row.*", SIGN)

@@ -1,14 +1,18 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side once it has measured it as small, and
+No table is broadcast by force. Spark broadcasts a side once it has measured it as small, and
 otherwise shuffles both sides and splits the partitions that turn out too large.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of a Bloom filter, which suit some twenty million keys.
+_FILTER_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -46,3 +50,25 @@ def among_any(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     for (column, values), flag in zip(keys.items(), flags):
         rows = mark_known(rows, column, values, flag)
     return rows.where(" OR ".join(flags) or "false").drop(*flags)
+
+
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be in the one-column ``keys``, and all others.
+
+    Only the first have to go through a join. The keys, which must have the type of ``key``, become
+    a Bloom filter of bounded size that is broadcast. More keys just let more rows through.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        shifts = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (32, 40, 48))
+        a, b, c = (F.call_function("shiftleft", one, shift) for shift in shifts)
+        return F.pmod(hashed, _FILTER_WORDS), a.bitwiseOR(b).bitwiseOR(c)
+
+    word, bits = (f"_{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
+    their_word, their_bits = place(keys[0])
+    bloom = keys.groupBy(their_word.alias(word)).agg(F.bit_or(their_bits).alias(bits))
+    own_word, own_bits = place(key)
+    probed = rows.join(F.broadcast(bloom), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from lastro.model import raw, refined, trusted
 from lastro.model.support import FACT_QUARANTINE, JOURNAL, QUARANTINE
 from lastro.model.table import Table
-from lastro.plans import lookups
 from lastro.plans.increments import loaded_version
 from lastro.plans.ingestion import LANDED_FILES, REJECTED_RECORDS
 from lastro.sources.warehouse import FILE, Warehouse
@@ -22,7 +21,7 @@ from lastro.sources.warehouse import FILE, Warehouse
 SMALL_BYTES = 8 << 20
 
 GROWING_TABLES = (
-    *raw.STORED.values(), *trusted.TABLES, *refined.TABLES, *lookups.TABLES, *JOURNAL.values(),
+    *raw.STORED.values(), *trusted.TABLES, *refined.TABLES, *JOURNAL.values(),
     *QUARANTINE.values(), *FACT_QUARANTINE.values(), LANDED_FILES, REJECTED_RECORDS,
 )
 

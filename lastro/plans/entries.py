@@ -5,11 +5,14 @@ with the new deliveries of its id. Batches may therefore come in any order, and
 
 Descriptions are most of the ledger's bytes and decide nothing. So rows are judged, compared and
 given their keys without them, and the text is attached at the end.
+
+Stored entries and settlements are searched for by id, so a batch costs what it names.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +27,10 @@ from lastro.model.run import Run
 from lastro.model.sides import Side
 from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
+from lastro.operators.changes import ACTION, DELETED, INSERTED, UPDATED
 from lastro.operators.deliveries import latest
 from lastro.operators.history import END, START, with_version
-from lastro.operators.joins import among, lookup
+from lastro.operators.joins import among, lookup, sift
 from lastro.operators.screening import Screening
 from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
@@ -34,6 +38,8 @@ from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
 from lastro.plans.masters import deliveries_of, draft_journal, ids_in
 from lastro.plans.merging import Upstream, members, merge, stored_rows, with_keys
 from lastro.plans.quarantine import quarantine, worth_retrying
+from lastro.plans.searching import rows_with
+from lastro.plans.withdrawn import is_withdrawn, withdrawals
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
@@ -69,6 +75,7 @@ class _Outcome:
     """What became of the ``judged`` deliveries, and the ``stored`` rows that winners replace."""
 
     judged: DataFrame
+    accepted: DataFrame
     rejected: DataFrame
     winners: DataFrame
     stored: DataFrame
@@ -89,6 +96,7 @@ class _Load(ABC):
         self.warehouse, self.batch, self.run = warehouse, batch, run
         self.upstream = Upstream(warehouse, self.table, self.parents)
         self.awaited = Upstream(warehouse, QUARANTINE[self.feed], self.awaited_parents)
+        self.is_withdrawn = is_withdrawn(warehouse)
 
     @abstractmethod
     def arrivals(self) -> dict[str, DataFrame]:
@@ -108,7 +116,7 @@ class _Load(ABC):
 
     @abstractmethod
     def relink(self, stored: DataFrame) -> DataFrame:
-        """Bring the parent keys of stored rows up to date."""
+        """Bring the parent keys of stored rows up to date; null where the parent has vanished."""
 
     def narrow(self, deliveries: DataFrame) -> DataFrame:
         """Blank the bulky columns, which ``finish`` brings back."""
@@ -119,7 +127,7 @@ class _Load(ABC):
         return winners
 
     @abstractmethod
-    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
         """The winners as the table stores them, and the rejected as the quarantine does."""
 
     def execute(self) -> None:
@@ -136,11 +144,11 @@ class _Load(ABC):
                 partial(self._find_outdated, scratch),
                 *(partial(draft_journal, warehouse, batch, feed) for feed in details),
             )
-            outcome = _Outcome(judged, rejected, *self._compete(self.tidy(accepted), outdated))
-            rows, rejected = self.finish(outcome, scratch)
+            winners, stored = self._compete(self.tidy(accepted), outdated)
+            rows, rejected = self.finish(_Outcome(judged, accepted, rejected, winners, stored))
             table, set_aside = concurrently(
                 warehouse.spark,
-                partial(merge, warehouse, self.table, rows, self.run, outcome.stored),
+                partial(merge, warehouse, self.table, rows, self.run, stored),
                 partial(quarantine, warehouse, self.feed, judged, rejected, self.run),
             )
         # The quarantine lets go of a delivery only after the table has taken it.
@@ -156,10 +164,12 @@ class _Load(ABC):
         if self.warehouse.exists(QUARANTINE[self.feed]) and (arrivals := self.arrivals()):
             retried = worth_retrying(self.warehouse, self.feed, arrivals)
             judged = stack([judged, scratch.keep(retried)])
-        return judged, *self.screen(self.narrow(judged)).sort_out(scratch)
+        return judged, *self.screen(self.narrow(judged.where(~self.is_withdrawn))).sort_out(scratch)
 
     def _find_outdated(self, scratch: Scratch) -> list[DataFrame]:
         found = self.outdated() if self.warehouse.exists(self.table) else []
+        if withdrawals(self.warehouse):
+            found.append(ids_in(self.batch[self.feed].where(self.is_withdrawn), self.feed))
         return [scratch.keep(stack(found).distinct())] if found else []
 
     def _compete(self, arrived: DataFrame, outdated: list[DataFrame]) -> tuple[DataFrame, ...]:
@@ -168,9 +178,14 @@ class _Load(ABC):
         ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
         if warehouse.exists(table):
-            rivals = stack([arrived, self.relink(stored).selectExpr(*arrived.columns, table.key)])
+            # A stored row that is withdrawn or has lost a parent only hands on its key.
+            orphaned = " OR ".join(f"{f.name} IS NULL" for f in table.foreign_keys if f.required)
+            standing = F.when(~self.is_withdrawn & ~F.expr(orphaned), F.col("ingestion_ts"))
+            holders = self.relink(stored).withColumn("ingestion_ts", standing)
+            rivals = stack([arrived, holders.selectExpr(*arrived.columns, table.key)])
             own_key = F.max(table.key).alias(table.key)
-            winners = self.complete(latest(rivals, [key], own_key, columns=arrived.columns), ids)
+            best = latest(rivals, [key], own_key, columns=arrived.columns)
+            winners = self.complete(best.where("ingestion_ts IS NOT NULL"), ids)
         else:
             winners = self.complete(arrived, None)
         return with_keys(warehouse, table, winners), stored
@@ -201,33 +216,28 @@ class _TransactionLoad(_Load):
     def narrow(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.withColumn("descricao", F.lit(None).cast("string"))
 
-    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """One join gives both their descriptions. A winner that was stored keeps its own."""
+    def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
+        """Give both their descriptions. A winner that was stored keeps its own."""
         sent_id = value_of(self.feed.id_field)
 
         def delivery(entry_id: Column) -> Column:
             return F.struct("ingestion_id", "ingestion_ts", entry_id.alias("id")).alias("delivery")
 
-        def side(name: str, rows: DataFrame, entry_id: Column) -> DataFrame:
-            packed = F.struct("*").alias(name)
-            return rows.select(delivery(entry_id), F.lit(name).alias("side"), packed)
-
-        sides = [
-            side("winner", outcome.winners, F.col(TRANSACTION_ID)),
-            side("rejected", outcome.rejected.drop("descricao"), sent_id),
-        ]
-        texts = outcome.judged.groupBy(delivery(sent_id))
-        sent = texts.agg(F.max(F.struct("descricao")).alias("sent"))
-        both = scratch.keep(stack(sides).join(sent, "delivery", "left"), "side")
+        def described(rows: DataFrame, entry_id: Column, wanted: DataFrame) -> DataFrame:
+            """Superseded deliveries are sifted out before their texts are shuffled."""
+            likely, _ = sift(outcome.judged, F.col("ingestion_id"), wanted.select("ingestion_id"))
+            sent = likely.groupBy(delivery(sent_id)).agg(F.max(F.struct("descricao")).alias("sent"))
+            return rows.select("*", delivery(entry_id)).join(sent, "delivery", "left")
+
         kept = outcome.stored.select(TRANSACTION_ID, "descricao_limpa")
         cleaned = F.when(F.isnotnull("sent"), clean_description("sent.descricao"))
         winners = (
-            both.where("side = 'winner'")
-            .select("winner.*", "sent")
+            described(outcome.winners, F.col(TRANSACTION_ID), outcome.accepted)
             .join(kept, TRANSACTION_ID, "left")
             .withColumn("descricao_limpa", F.coalesce(cleaned, "descricao_limpa"))
         )
-        return winners, both.where("side = 'rejected'").select("rejected.*", "sent.descricao")
+        rejected = described(outcome.rejected, sent_id, outcome.rejected)
+        return winners, rejected.withColumn("descricao", F.col("sent.descricao"))
 
     def outdated(self) -> list[DataFrame]:
         """Entries with new bookkeeping details, or whose date now falls in another version."""
@@ -235,12 +245,13 @@ class _TransactionLoad(_Load):
         if raw.BOOKKEEPING in self.batch:
             found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
         changes = {master: self.upstream.changes(master) for master in _NAMED_IN}
-        if changes := {master: rows for master, rows in changes.items() if rows is not None}:
-            found.append(self._pointing_elsewhere(changes))
+        changes = {master: rows for master, rows in changes.items() if rows is not None}
+        if changes and (first_day := _first_moved_day(changes)):
+            found.append(self._pointing_elsewhere(changes, first_day))
         return found
 
-    def _pointing_elsewhere(self, changes: dict[Table, DataFrame]) -> DataFrame:
-        """The entries that changes of the masters move, from one scan of the ledger for all."""
+    def _pointing_elsewhere(self, changes: dict[Table, DataFrame], first_day: date) -> DataFrame:
+        """The entries that changes of the masters move, from one scan of the later periods."""
 
         def member(master: Table, column: str) -> Column:
             return F.concat(F.lit(f"{master.name}/"), column).alias("member")
@@ -255,8 +266,8 @@ class _TransactionLoad(_Load):
             )
             for m in changes
         )
-        entries = self.warehouse.read(self.table).select(TRANSACTION_ID, "data_transacao", pointers)
-        concerned = among(entries, changed)
+        entries = self.warehouse.read_around(self.table, first_day, None)
+        concerned = among(entries.select(TRANSACTION_ID, "data_transacao", pointers), changed)
         pointed = with_version(concerned, histories, "member", "data_transacao", "key")
         return pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)
 
@@ -286,6 +297,22 @@ class _TransactionLoad(_Load):
         return with_version(entries, history, named_in, "data_transacao", master.key)
 
 
+def _first_moved_day(changes: dict[Table, DataFrame]) -> date | None:
+    """The earliest date of an entry for which a version has come or gone; None if there is none.
+
+    A first version answers for all earlier days too. But no entry is stored before its area,
+    account and partner, so a new one of those moves nothing.
+    """
+
+    def days(master: Table, rows: DataFrame) -> DataFrame:
+        moving = rows.where(F.col(ACTION) != UPDATED)
+        if master in ENTRY_PARENTS.values():
+            moving = moving.where(f"NOT ({ACTION} = '{INSERTED}' AND is_first AND is_current)")
+        return moving.selectExpr(f"IF(is_first, DATE '{date.min}', {START}) AS day")
+
+    return stack(days(*change) for change in changes.items()).agg(F.min("day")).first()[0]
+
+
 class _SettlementLoad(_Load):
     parents = (trusted.TRANSACTIONS,)
     awaited_parents = (trusted.TRANSACTIONS, _REFUSED_ENTRIES)
@@ -303,30 +330,33 @@ class _SettlementLoad(_Load):
         return {"id_transacao_raw": stack(ids)} if ids else {}
 
     def screen(self, deliveries: DataFrame) -> Screening:
-        entries = self.warehouse.read(trusted.TRANSACTIONS).select(TRANSACTION_ID, *_INHERITED)
-        if self.warehouse.exists(self.table):
-            settled = value_of(self.feed["id_transacao_raw"]).alias(TRANSACTION_ID)
-            entries = among(entries, deliveries.select(settled))
+        settled = deliveries.select(value_of(self.feed["id_transacao_raw"]).alias(TRANSACTION_ID))
+        entries = rows_with(self.warehouse, trusted.TRANSACTIONS, settled)
+        entries = entries.select(TRANSACTION_ID, *_INHERITED)
         return entities.screen_settlements(deliveries, self.side, entries)
 
     def tidy(self, accepted: DataFrame) -> DataFrame:
         return accepted.withColumn(self.side.method, fold(self.side.method)).drop("has_transaction")
 
     def outdated(self) -> list[DataFrame]:
-        """Settlements whose entry has changed its currency."""
-        if self.upstream.unchanged:
+        """Settlements whose entry has changed its currency or has vanished."""
+        changes = self.upstream.changes(trusted.TRANSACTIONS)
+        if changes is None:
             return []
-        stored = self.warehouse.read(self.table).withColumn("stored_key", F.col("moeda_sk"))
-        return [self.relink(stored).where("NOT stored_key <=> moeda_sk").select(self.side.id)]
+        inherited = F.struct(*_INHERITED)
+        stored = rows_with(self.warehouse, self.table, changes.select(TRANSACTION_ID))
+        relinked = self.relink(stored.withColumn("_before", inherited))
+        return [relinked.where(~inherited.eqNullSafe(F.col("_before"))).select(self.side.id)]
 
     def relink(self, stored: DataFrame) -> DataFrame:
         changes = self.upstream.changes(trusted.TRANSACTIONS)
         if changes is None:
             return stored
-        now = changes.select(TRANSACTION_ID, F.struct(*_INHERITED).alias("_now"))
+        present = (F.expr(f"IF({ACTION} = '{DELETED}', NULL, {c}) AS {c}") for c in _INHERITED)
+        now = changes.select(TRANSACTION_ID, F.struct(*present).alias("_now"))
         inherited = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in _INHERITED}
         return lookup(stored, now, TRANSACTION_ID).withColumns(inherited).drop("_now")
 
-    def finish(self, outcome: _Outcome, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
         refused = ids_in(self.warehouse.read(_REFUSED_ENTRIES), raw.TRANSACTIONS)
         return outcome.winners, entities.explain_orphans(outcome.rejected, refused)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastro.model import domains, raw, refined, trusted
 from lastro.model.run import Calendar
 from lastro.model.sides import PAYMENTS, RECEIPTS, SIDES, Side
-from lastro.model.support import HOLIDAYS
+from lastro.model.support import HOLIDAYS, QUARANTINE
 from lastro.model.table import MONEY, PLACEHOLDER_ID, Table
 from lastro.operators.balances import daily_flows, running_balances
 from lastro.operators.deliveries import latest
@@ -19,6 +19,7 @@ from lastro.operators.screening import Screening, screen
 from lastro.operators.shaping import stack
 from lastro.plans import entities, facts
 from lastro.plans.entities import TRANSACTION_ID
+from lastro.plans.masters import ids_in
 from lastro.plans.merging import members
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
@@ -47,6 +48,10 @@ class Ledger(ABC):
     def settlements(self, side: Side) -> DataFrame:
         """Trusted payments or receipts, with what they inherit from their transactions."""
 
+    @abstractmethod
+    def refused_settlements(self, side: Side) -> DataFrame:
+        """Each quarantined delivery of payments or receipts once, with its ``reasons``."""
+
     @abstractmethod
     def with_bookkeeping(self, entries: DataFrame) -> DataFrame:
         """Transactions or entries with their exchange rate and invoice number."""
@@ -79,7 +84,7 @@ class Ledger(ABC):
         return running_balances(daily_flows(self.cash_movements()), self.calendar.end)
 
 
-def as_movements(settlements: DataFrame, side: Side) -> DataFrame:
+def as_movements(settlements: DataFrame, side: Side, *kept: str) -> DataFrame:
     """One side's settlements of live entries as cash movements. Reversals stay on their side."""
 
     def amount_if(of_side: Side) -> str:
@@ -96,6 +101,7 @@ def as_movements(settlements: DataFrame, side: Side) -> DataFrame:
         "codigo_iso",
         f"{amount_if(RECEIPTS)} AS entrada",
         f"{amount_if(PAYMENTS)} AS saida",
+        *kept,
     )
 
 
@@ -132,6 +138,9 @@ class StoredLedger(Ledger):
         inherited = facts.inherited_by_settlements(self.transactions())
         return lookup(self.warehouse.read(side.table).drop("codigo_iso"), inherited, TRANSACTION_ID)
 
+    def refused_settlements(self, side: Side) -> DataFrame:
+        return self.warehouse.read(QUARANTINE[side.feed])
+
     def with_bookkeeping(self, entries: DataFrame) -> DataFrame:
         return entries
 
@@ -208,6 +217,14 @@ class RawLedger(Ledger):
         inherited = facts.inherited_by_settlements(self.transactions())
         return entities.screen_settlements(self.feeds[side.feed], side, inherited)
 
+    def refused_settlements(self, side: Side) -> DataFrame:
+        delivered = ids_in(self.feeds[raw.TRANSACTIONS], raw.TRANSACTIONS)
+        return entities.explain_orphans(self.screen_settlements(side).rejected(), delivered)
+
+    def accepted_entries(self) -> DataFrame:
+        """Every accepted delivery of an entry, superseded ones included, as a transaction."""
+        return self._as_transactions(self.screen_transactions().accepted())
+
     def transactions(self, descriptions: bool = False) -> DataFrame:
         return self._transactions(descriptions)
 
@@ -216,7 +233,10 @@ class RawLedger(Ledger):
         if not descriptions:
             payload.remove("descricao")
         accepted = self.screen_transactions().accepted()
-        rows = entities.tidy_entries(latest(accepted, [TRANSACTION_ID], columns=payload))
+        return self._as_transactions(latest(accepted, [TRANSACTION_ID], columns=payload))
+
+    def _as_transactions(self, accepted: DataFrame) -> DataFrame:
+        rows = entities.tidy_entries(accepted)
         codes = self._accepted(trusted.CURRENCIES).select("codigo_iso").distinct()
         known = codes.withColumn("moeda_informada", F.col("codigo_iso"))
         return lookup(rows, known, "moeda_informada")

@@ -18,7 +18,7 @@ from lastro.model.run import Run
 from lastro.model.support import JOURNAL
 from lastro.model.table import Table
 from lastro.operators.history import START, with_version
-from lastro.operators.joins import lookup
+from lastro.operators.joins import among
 from lastro.operators.screening import Screening, screen
 from lastro.operators.shaping import no_rows, stack
 from lastro.plans import entities
@@ -32,6 +32,8 @@ from lastro.plans.merging import (
     stored_rows,
 )
 from lastro.plans.quarantine import quarantine
+from lastro.plans.searching import rows_with
+from lastro.plans.withdrawn import is_withdrawn
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Draft, Warehouse
@@ -112,16 +114,21 @@ def deliveries_of(
 ) -> DataFrame:
     """The journal's deliveries for the given natural ids, or all of them, and the batch's.
 
-    After a restart the batch is in both, which no history or latest row can tell.
+    Withdrawn ones are left out. After a restart the batch is in both, which no history or latest
+    row can tell.
     """
-    table = JOURNAL[feed]
-    if not warehouse.exists(table):
-        return batch[feed]
-    if ids is None:
-        return warehouse.read(table).unionByName(batch[feed])
-    buckets = warehouse.layout.partitions_in(ids.toDF(feed.id_field.name), table)
-    named = warehouse.read(table, buckets).withColumn("_id", value_of(feed.id_field))
-    return lookup(named, ids.toDF("_id"), "_id", "left_semi").drop("_id").unionByName(batch[feed])
+    table, field, deliveries = JOURNAL[feed], feed.id_field, batch[feed]
+    if warehouse.exists(table):
+        if ids is None:
+            known = warehouse.read(table)
+        elif field.type == "bigint":
+            numbers = ids.select(ids[0].try_cast(field.type).alias(field.name))
+            known = rows_with(warehouse, table, numbers)
+        else:
+            named = warehouse.read(table).withColumn("_id", value_of(field))
+            known = among(named, ids.toDF("_id")).drop("_id")
+        deliveries = known.unionByName(deliveries)
+    return deliveries.where(~is_withdrawn(warehouse))
 
 
 def draft_journal(warehouse: Warehouse, batch: Feeds, feed: Feed) -> Draft:
@@ -157,7 +164,7 @@ def _load(
             judged = warehouse.read(journal).unionByName(unseen)
         # Judging the journal again brings no further copies.
         counting = replace(run, disjoint=run.disjoint and not everyone)
-        rejected = master.screen(judged).rejected()
+        rejected = master.screen(judged.where(~is_withdrawn(warehouse))).rejected()
         return quarantine(warehouse, master.feed, judged, rejected, counting)
 
     journals = (partial(draft_journal, warehouse, batch, feed) for feed in delivered)

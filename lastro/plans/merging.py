@@ -6,20 +6,32 @@ that makes a stop between any two of them harmless.
 
 import uuid
 from collections.abc import Collection, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.model.run import Run
 from lastro.model.table import PLACEHOLDER_KEY, Table
-from lastro.operators.changes import ACTION, DELETED, FORMER_DAY, INSERTED, REWRITTEN, find_changes
+from lastro.operators.changes import (
+    ACTION,
+    DELETED,
+    FORMER,
+    INSERTED,
+    REWRITTEN,
+    SIGN,
+    as_signed,
+    find_changes,
+    former_fields,
+)
 from lastro.operators.constraints import enforce
 from lastro.operators.deliveries import latest
 from lastro.operators.joins import among, lookup
 from lastro.operators.keys import fresh_key
 from lastro.operators.shaping import apply_defaults, stack
+from lastro.plans.searching import Search, files_of, rows_with
 from lastro.session import concurrently
-from lastro.sources.warehouse import FILE, Draft, Warehouse
+from lastro.sources.warehouse import FILE, Draft, Part, Version, Warehouse
 
 
 def members(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -32,20 +44,8 @@ def without_placeholder(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows with the given keys, and their files. No key may be given very often.
-
-    Other buckets are not read, and other files only for the key columns.
-    """
-
-    def matching(rows: DataFrame) -> DataFrame:
-        return lookup(without_placeholder(rows, table), keys, keys.columns, "left_semi")
-
-    if not warehouse.version(table).parts:
-        return warehouse.read_located(table)
-    if table.bucket_of in keys.columns:
-        return matching(warehouse.read_located(table, warehouse.layout.partitions_in(keys, table)))
-    files = _files_of(matching(warehouse.read_located(table)))
-    return matching(warehouse.read_files(table, files))
+    """The stored rows with the given keys, and their files, as ``merge`` takes them."""
+    return without_placeholder(Search(warehouse, table, keys).located(), table)
 
 
 def merge(
@@ -54,7 +54,6 @@ def merge(
     rows: DataFrame,
     run: Run,
     replacing: DataFrame | None = None,
-    clustered: bool = False,
 ) -> Draft:
     """Draft the table with ``rows`` in place of the ``stored_rows`` in ``replacing``, or of all.
 
@@ -62,11 +61,9 @@ def merge(
     ``rows`` names. Survivors keep their key and creation time, and new rows get keys above all
     that were ever used. Tables with a surrogate key have their constraints enforced. Only files
     that hold an updated or deleted row are rewritten.
-
-    ``clustered`` says that the rows of a first load are read from a table with the same periods.
     """
     if not warehouse.exists(table):
-        return create(warehouse, table, rows, run, clustered)
+        return create(warehouse, table, rows, run)
 
     if replacing is None:
         replacing = without_placeholder(warehouse.read_located(table), table)
@@ -76,7 +73,7 @@ def merge(
     name = uuid.uuid4().hex
     changes.write.parquet(_changes_folder(warehouse, table, name))
     changes = _read_changes(warehouse, table, name)
-    if not (files := _files_of(changes)):
+    if not (files := files_of(changes)):
         return warehouse.unchanged(table)
     files.discard(None)
     changed = changes.where(F.col(ACTION) != DELETED).selectExpr(*table.columns)
@@ -111,7 +108,8 @@ def create(
     parts = [rows, _placeholder(warehouse, table)] if table.placeholder else [rows]
     complete = stack(apply_defaults(part, table, run) for part in parts)
     if partitions is not None:
-        complete = complete.where(warehouse.layout.partition_column(table).isin(list(partitions)))
+        partition = warehouse.layout_of(table).partition_column(table)
+        complete = complete.where(partition.isin(list(partitions)))
     draft = warehouse.stage(table, complete, partitions, clustered)
     written = warehouse.read(table, partitions, draft.version)
     return draft.amend(last_key=_verify(warehouse, table, written))
@@ -129,10 +127,14 @@ def not_yet_in(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) ->
     """The rows whose key the table does not hold."""
     if not warehouse.exists(table):
         return rows
-    # Copies of a delivery are equal in every column, so they lie in the same partition.
-    partitions = warehouse.layout.partitions_in(rows, table) if key == "ingestion_id" else None
-    held = among(warehouse.read(table, partitions).select(key), rows.select(key)).distinct()
-    return lookup(rows, held, key, "left_anti")
+    if key in table.searched_by:
+        held = rows_with(warehouse, table, rows.select(key))
+    else:
+        # Copies of a delivery are equal in every column, so they lie in the same partition.
+        layout = warehouse.layout_of(table)
+        partitions = layout.partitions_in(rows, table) if key == "ingestion_id" else None
+        held = among(warehouse.read(table, partitions), rows.select(key))
+    return lookup(rows, held.select(key).distinct(), key, "left_anti")
 
 
 def append_new(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) -> Draft:
@@ -150,7 +152,32 @@ def changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame
     if not (sets := _change_sets(warehouse, table, version)):
         return None
     rows = sets[0] if len(sets) == 1 else latest(stack(sets), table.grain, order=["_version"])
-    return rows.drop("_version", FORMER_DAY, FILE)
+    return rows.drop("_version", FORMER, FILE)
+
+
+def signed_changes_since(warehouse: Warehouse, table: Table, version: int) -> DataFrame:
+    """Rows with a ``sign`` that, added to those of a version, give the current ones.
+
+    An update is two rows. Bulky columns are left out. A merge has stored its changes; for any other
+    write they are the rows of the files that it has dropped and added.
+    """
+
+    def whole(parts: Collection[Part], sign: int) -> DataFrame:
+        rows = warehouse.read(table, version=Version(parts=tuple(sorted(parts))))
+        return rows.select(*(f.name for f in former_fields(table)), F.lit(sign).alias(SIGN))
+
+    current = warehouse.version(table)
+    if version == 0:
+        return whole(current.parts, 1)
+    versions = (warehouse.version(table, number) for number in range(version, current.number + 1))
+    signed = []
+    for before, after in pairwise(versions):
+        old, new = set(before.parts), set(after.parts)
+        if after.changes:
+            signed.append(as_signed(_read_changes(warehouse, table, after.changes), table))
+        elif old != new and not after.same_as:
+            signed += whole(old - new, -1), whole(new - old, 1)
+    return stack(signed or [whole((), 1)])
 
 
 class Upstream:
@@ -179,29 +206,20 @@ class Upstream:
     def changes(self, source: Table) -> DataFrame | None:
         return changes_since(self._warehouse, source, self._seen(source))
 
+    def signed_changes(self, source: Table) -> DataFrame:
+        return signed_changes_since(self._warehouse, source, self._seen(source))
+
     def changed_partitions(self, source: Table) -> set[int]:
         return self._warehouse.changed_partitions(source, self._seen(source))
 
-    def changed_days(self, source: Table) -> list[DataFrame]:
-        """As ``data``, the days that changed rows of a table with periods have entered or left."""
-        if self._seen(source) == 0:
-            return [self._warehouse.read(source).selectExpr(f"{source.period_of} AS data")]
-        both = f"explode(array({source.period_of}, {FORMER_DAY})) AS data"
-        sets = _change_sets(self._warehouse, source, self._seen(source))
-        return [changes.selectExpr(both) for changes in sets]
-
-
-def _files_of(rows: DataFrame) -> set[str | None]:
-    """The files that rows name. There are no more of them than a scan of the table lists."""
-    return {file for (file,) in rows.select(FILE).distinct().collect()}
-
 
 def _changes_folder(warehouse: Warehouse, table: Table, name: str) -> str:
     return (warehouse.folder(table) / "changes" / name).uri
 
 
 def _read_changes(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
-    schema = f"{table.ddl}, {ACTION} string, {FORMER_DAY} date, {FILE} string"
+    former = ", ".join(f"{field.name}: {field.type}" for field in former_fields(table))
+    schema = f"{table.ddl}, {ACTION} string, {FORMER} struct<{former}>, {FILE} string"
     return warehouse.spark.read.schema(schema).parquet(_changes_folder(warehouse, table, name))
 
 
@@ -222,7 +240,8 @@ def _verify(warehouse: Warehouse, table: Table, rows: DataFrame, few_rows: bool
         return 0
 
     def parent_rows(parent: Table) -> DataFrame:
-        stored = warehouse.read(parent)
-        return among(stored, rows.select(parent.key)) if few_rows and parent.period_of else stored
+        if few_rows and parent.natural_id in parent.searched_by:
+            return rows_with(warehouse, parent, rows.select(parent.natural_id))
+        return warehouse.read(parent)
 
     return max(enforce(rows, table, parent_rows), warehouse.version(table).last_key)

@@ -9,9 +9,10 @@ from lastro.functions.values import value_of
 from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
-from lastro.operators.joins import among, among_any
+from lastro.operators.joins import among_any
 from lastro.operators.shaping import stack
 from lastro.plans.merging import Upstream, create, merge
+from lastro.plans.searching import Search
 from lastro.sources.warehouse import Draft, Warehouse
 
 
@@ -26,7 +27,7 @@ def quarantine(
     table = QUARANTINE[feed]
     if not warehouse.exists(table):
         return create(warehouse, table, rejected, run)
-    replacing = among(warehouse.read_located(table), judged.select("ingestion_id"))
+    replacing = Search(warehouse, table, judged.select("ingestion_id")).rows()
     adds = (F.col("etl_batch_id") != run.batch_id) & F.lit(run.disjoint)
     counted = replacing.select("ingestion_id", F.col("n_copies").alias("held"), adds.alias("adds"))
     copies = F.expr("IF(adds, held + n_copies, greatest(held, n_copies))")

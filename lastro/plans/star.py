@@ -17,15 +17,17 @@ from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.support import FACT_QUARANTINE, HOLIDAYS, OPENING_BALANCES
 from lastro.model.table import PLACEHOLDER_KEY, STAMPS, Table
-from lastro.operators.balances import FLOWS, SERIES, daily_flows, running_balances
-from lastro.operators.changes import ACTION
+from lastro.operators.balances import daily_flows, running_balances
+from lastro.operators.changes import ACTION, DELETED
 from lastro.operators.history import with_version
-from lastro.operators.joins import among, among_any, lookup
-from lastro.operators.shaping import stack
+from lastro.operators.joins import lookup
+from lastro.operators.shaping import no_rows, stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import as_movements
 from lastro.plans.merging import Upstream, create, members, merge, stored_rows, without_placeholder
+from lastro.plans.restatement import find_restatement
+from lastro.plans.searching import rows_with
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
@@ -48,10 +50,11 @@ def load_calendar(warehouse: Warehouse, run: Run) -> None:
 def load_dimension(warehouse: Warehouse, run: Run, master: Table) -> None:
     """Copy the changed buckets of a trusted master, with keys and audit columns."""
     dimension = refined.DIMENSION_OF[master]
-    upstream = Upstream(warehouse, dimension, [master])
+    upstream = Upstream(warehouse, dimension, [master], buckets=warehouse.version(master).buckets)
     if upstream.unchanged:
         return
-    buckets = None if upstream.from_scratch else upstream.changed_partitions(master)
+    alike = warehouse.layout_of(master) == warehouse.layout_of(dimension)
+    buckets = upstream.changed_partitions(master) if alike and not upstream.from_scratch else None
     rows = without_placeholder(warehouse.read(master, buckets), master)
     rows = rows.withColumnsRenamed(refined.RENAMED)
     draft = create(warehouse, dimension, rows, run, clustered=True, partitions=buckets)
@@ -70,33 +73,28 @@ def load_transaction_fact(warehouse: Warehouse, run: Run) -> None:
 
 def load_settlement_fact(warehouse: Warehouse, run: Run, side: Side) -> None:
     """Bring a settlement fact up to date, also where only the settled entry has changed."""
-    sources = {side.id: side.table, TRANSACTION_ID: trusted.TRANSACTIONS}
-    upstream = Upstream(
-        warehouse, side.fact, list(sources.values()), days=warehouse.calendar.span
-    )
+    sources = [side.table, trusted.TRANSACTIONS]
+    upstream = Upstream(warehouse, side.fact, sources, days=warehouse.calendar.span)
     if upstream.unchanged:
         return
-    settlements = warehouse.read(side.table).drop("codigo_iso")
-    entries = facts.inherited_by_settlements(
-        warehouse.read(trusted.TRANSACTIONS), "parceiro_sk", "funcionario_sk"
-    )
 
-    def judge(settlements: DataFrame, entries: DataFrame) -> DataFrame:
-        linked = lookup(settlements, entries, TRANSACTION_ID)
+    def judge(settlements: DataFrame) -> DataFrame:
+        entries = rows_with(warehouse, trusted.TRANSACTIONS, settlements.select(TRANSACTION_ID))
+        inherited = facts.inherited_by_settlements(entries, "parceiro_sk", "funcionario_sk")
+        linked = lookup(settlements.drop("codigo_iso"), inherited, TRANSACTION_ID)
         return facts.judge_settlements(linked, side, warehouse.calendar)
 
     if upstream.from_scratch:
-        _load_fact(warehouse, run, side.fact, judge(settlements, entries), upstream)
+        _load_fact(warehouse, run, side.fact, judge(warehouse.read(side.table)), upstream)
         return
-    changed = {
-        column: changes.select(column)
-        for column, source in sources.items()
-        if (changes := upstream.changes(source)) is not None
-    }
+    affected, entries = map(upstream.changes, sources)
+    if affected is None:
+        affected = no_rows(warehouse.spark, side.table)
+    if entries is not None:
+        settling = rows_with(warehouse, side.table, entries.select(TRANSACTION_ID))
+        affected = stack([affected, settling.join(affected, side.id, "left_anti")])
     with Scratch(warehouse.spark) as scratch:
-        affected = scratch.keep(among_any(settlements, changed))
-        judged = scratch.keep(judge(affected, among(entries, affected.select(TRANSACTION_ID))))
-        _load_fact(warehouse, run, side.fact, judged, upstream)
+        _load_fact(warehouse, run, side.fact, scratch.keep(judge(scratch.keep(affected))), upstream)
 
 
 def set_opening_balances(warehouse: Warehouse, openings: DataFrame, run: Run) -> None:
@@ -107,9 +105,8 @@ def set_opening_balances(warehouse: Warehouse, openings: DataFrame, run: Run) ->
 def load_balances(warehouse: Warehouse, run: Run, end: date | None = None) -> None:
     """Keep a balance per day, area and currency through ``end``, by default the calendar's.
 
-    Only the periods in which settlements changed are summed again; the other days' flows are read
-    from the stored snapshot. The merge then alters just the affected series, from their earliest
-    affected day.
+    After the first build only the affected series are computed, each from its earliest affected
+    day and its stored balance of the day before.
     """
     table, end = refined.FACT_BALANCES, end or warehouse.calendar.end
     sources = [*(side.fact for side in SIDES), refined.DIM_AREA, OPENING_BALANCES]
@@ -117,38 +114,47 @@ def load_balances(warehouse: Warehouse, run: Run, end: date | None = None) -> No
     if upstream.unchanged:
         return
 
-    flows, periods = [], None
-    if not upstream.from_scratch:
-        periods = set().union(*(upstream.changed_partitions(side.fact) for side in SIDES))
-        is_stale = warehouse.layout.partition_column(table).isin(list(periods))
-        settled = warehouse.read(table).where(~is_stale)
-        flows.append(settled.where("n_movements > 0").select("data", *SERIES, *FLOWS))
-    movements = stack(as_movements(warehouse.read(side.fact, periods), side) for side in SIDES)
-    draft = draft_balances(warehouse, run, stack([*flows, daily_flows(movements)]), end)
+    with Scratch(warehouse.spark) as scratch:
+        if upstream.from_scratch:
+            movements = stack(as_movements(warehouse.read(side.fact), side) for side in SIDES)
+            draft = draft_balances(warehouse, run, daily_flows(movements), end)
+        elif restated := find_restatement(warehouse, upstream, end, scratch):
+            balances = running_balances(restated.flows, end, restated.openings)
+            draft = _merge_balances(warehouse, run, balances, restated.stored)
+        else:
+            draft = warehouse.unchanged(table)
     warehouse.publish(draft.amend(notes=upstream.notes))
 
 
 def draft_balances(warehouse: Warehouse, run: Run, flows: DataFrame, end: date) -> Draft:
     """Draft the snapshot for these daily flows. It needs the calendar, areas and currencies."""
     openings = warehouse.read(OPENING_BALANCES) if warehouse.exists(OPENING_BALANCES) else None
-    balances = running_balances(flows, end, openings).withColumn("tempo_sk", date_key("data"))
+    return _merge_balances(warehouse, run, running_balances(flows, end, openings)).amend(notes={})
+
+
+def _merge_balances(
+    warehouse: Warehouse, run: Run, balances: DataFrame, replacing: DataFrame | None = None
+) -> Draft:
+    balances = balances.withColumn("tempo_sk", date_key("data"))
     areas = members(warehouse, refined.DIM_AREA)
     currencies = warehouse.read(refined.DIM_CURRENCY).select("codigo_iso", "moeda_sk")
     keyed = with_version(balances, areas, "id_area_natural", "data", "area_sk")
     keyed = lookup(keyed, currencies, "codigo_iso")
-    return merge(warehouse, refined.FACT_BALANCES, keyed, run).amend(notes={})
+    return merge(warehouse, refined.FACT_BALANCES, keyed, run, replacing)
 
 
 def _load_fact(
     warehouse: Warehouse, run: Run, fact: Table, judged: DataFrame, upstream: Upstream
 ) -> None:
     """Put each judged row either in the fact or in its quarantine, and take it out of the other."""
+    ids = None if upstream.from_scratch else judged.select(fact.natural_id)
+    if ACTION in judged.columns:
+        judged = judged.where(~F.col(ACTION).eqNullSafe(DELETED))
     rows = facts.admitted(judged).drop(ACTION, *_STAMP_COLUMNS)
     rows = rows.withColumns(
         {"tempo_sk": date_key("data"), "moeda_sk": F.coalesce("moeda_sk", F.lit(PLACEHOLDER_KEY))}
     )
     refused = facts.refused(judged, fact)
-    ids = None if upstream.from_scratch else judged.select(fact.natural_id)
     set_aside, loaded = concurrently(
         warehouse.spark,
         partial(_replace, warehouse, FACT_QUARANTINE[fact], refused, ids, run),
@@ -162,5 +168,4 @@ def _replace(
 ) -> Draft:
     """Draft a table with ``rows`` in place of those with the given keys, or of all rows."""
     replacing = None if keys is None else stored_rows(warehouse, table, keys.toDF(*table.grain))
-    # The main fact is a projection of trusted transactions, which are laid out by the same date.
-    return merge(warehouse, table, rows, run, replacing, table is refined.FACT_TRANSACTIONS)
+    return merge(warehouse, table, rows, run, replacing)

@@ -1,7 +1,5 @@
 """Making warehouse tables and views on them available to SQL by name."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from lastro.model import raw, refined, trusted
@@ -16,6 +14,7 @@ from lastro.sources.layout import (
     is_partitioned,
     partition_name,
 )
+from lastro.sources.parquet import any_of, quoted
 from lastro.sources.warehouse import Warehouse
 
 MARTS = "marts"
@@ -35,7 +34,7 @@ class SqlCatalog:
     one step whenever this warehouse object publishes the table. Its last column, ``period`` or
     ``bucket``, is the row's folder. Other folders stay closed under a condition on that column, on
     the date that the table is laid out by, on a fact's ``tempo_sk``, or on one value of the id that
-    it is bucketed by.
+    it is bucketed by. Within the folders, files skip by what they are ordered or clustered by.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
@@ -65,7 +64,10 @@ class SqlCatalog:
         return full_name
 
     def stored_view(self, name: str, query: str) -> str:
-        """Store the result of a query, and return its full name. Calling it again refreshes it."""
+        """Store the result of any query, and return its full name. Each call computes it whole.
+
+        For counts and sums, a ``SummedView`` is refreshed from the changes alone.
+        """
         rows = self.spark.sql(query)
         fields = tuple(Field(column, type) for column, type in rows.dtypes)
         table = Table(MARTS, name, "A stored query result", fields)
@@ -77,20 +79,11 @@ class SqlCatalog:
         """Every row and column of a registered table."""
         return self.spark.sql(f"SELECT {', '.join(table.columns)} FROM {self.name(table)}")
 
-    def having_ids(self, table: Table, ids: Sequence[str]) -> str:
-        """SQL for the rows of a table with buckets that have one of these ids."""
-        texts = [_quoted(text) for text in ids] or ["NULL"]
-        buckets = ", ".join(map(self.warehouse.layout.bucket_sql, texts))
-        return (
-            f"SELECT * FROM {self.name(table)}"
-            f" WHERE {BUCKET} IN ({buckets}) AND {table.bucket_of} IN ({', '.join(texts)})"
-        )
-
     def _create_database(self, layer: str) -> None:
-        location = _quoted((self.warehouse.root / layer).uri)
+        location = quoted((self.warehouse.root / layer).uri)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer}"
-            f" COMMENT {_quoted(LAYERS.get(layer, layer))} LOCATION {location}"
+            f" COMMENT {quoted(LAYERS.get(layer, layer))} LOCATION {location}"
         )
 
     def _follow(self, table: Table) -> None:
@@ -99,21 +92,21 @@ class SqlCatalog:
         columns = {name: DESCRIPTIONS.get(name, "") for name in table.columns}
         if is_partitioned(table):
             columns[partition_name(table)] = self._describe_partition(table)
-        described = ", ".join(f"{name} COMMENT {_quoted(text)}" for name, text in columns.items())
+        described = ", ".join(f"{name} COMMENT {quoted(text)}" for name, text in columns.items())
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} ({described})"
-            f" COMMENT {_quoted(table.comment)} AS {self._query(table, list(columns))}"
+            f" COMMENT {quoted(table.comment)} AS {self._query(table, list(columns))}"
         )
 
     def _query(self, table: Table, columns: list[str]) -> str:
         """SQL for a table's rows, in a form that lets Spark tell the folders of a selection."""
-        layout, parts = self.warehouse.layout, self.warehouse.version(table).parts
+        layout, parts = self.warehouse.layout_of(table), self.warehouse.version(table).parts
         select = f"SELECT {', '.join(columns)} FROM"
         if not parts:
             return f"{select} (SELECT *, 0 {partition_name(table)} FROM ({no_rows_query(table)}))"
-        data = self.warehouse.data_folder(table).qualified()
-        files = f"{data}/{{{','.join(path for path, _ in parts)}}}".replace("`", "``")
-        stored = f"{select} parquet.`{files}` WITH ('basePath' = {_quoted(data)})"
+        data = self.warehouse.data_folder(table)
+        files = any_of(data, [path for path, _ in parts]).replace("`", "``")
+        stored = f"{select} parquet.`{files}` WITH ('basePath' = {quoted(data.qualified())})"
         if table.bucket_of:
             # This is true of every row, and turns a condition "id = value" into one on the bucket.
             return f"{stored} WHERE {BUCKET} = {layout.bucket_sql(table.bucket_of)}"
@@ -133,7 +126,7 @@ class SqlCatalog:
         return f"{joined} UNION ALL {stored} WHERE {PERIOD} IN ({FIRST_PERIOD}, {LAST_PERIOD})"
 
     def _describe_partition(self, table: Table) -> str:
-        layout = self.warehouse.layout
+        layout = self.warehouse.layout_of(table)
         if table.bucket_of:
             value = layout.bucket_sql(table.bucket_of)
         elif table.daily:
@@ -141,7 +134,3 @@ class SqlCatalog:
         else:
             value = f"the {layout.months}-month period of {table.period_of}, as yyyyMM"
         return f"The row's folder: {value}. Select by it to skip the other folders"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,9 +1,11 @@
 """Files that tasks stream themselves, on any shared file system that PyArrow can reach."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +17,14 @@ _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?)?(?P
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A file's name, size and time of change in microseconds. A folder has only its name."""
+
+    name: str
+    size: int | None = None
+    modified: int | None = None
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``length`` of the non-empty files under a path, without opening them.
 
@@ -24,12 +34,38 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(path).select("path", "length").where("length > 0")
 
 
-def entries_of(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-    """Everything in a folder, empty and hidden files included, by its path within the folder."""
+def entries_of(folder: str) -> Iterator[Entry]:
+    """Everything directly in a folder, empty and hidden files included.
+
+    A mounted folder is streamed. Of an object store, PyArrow returns a folder's names all at once.
+    """
     system, path = _resolve(folder)
-    prefix = f"{path.rstrip('/')}/"
-    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        yield entry.path.removeprefix(prefix), entry
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from map(_entry, system.get_file_info(fs.FileSelector(path)))
+        return
+    with os.scandir(path) as found:
+        for item in found:
+            # A sender may rename its temporary file at any moment.
+            with suppress(FileNotFoundError):
+                facts = () if item.is_dir() else (item.stat().st_size, item.stat().st_mtime_ns // 1000)
+                yield Entry(item.name, *facts)
+
+
+def files_under(root: str, folder: str) -> Iterator[Entry]:
+    """The files at any depth of a folder within ``root``, by their path from there."""
+    for entry in entries_of(f"{root}/{folder}"):
+        path = f"{folder}/{entry.name}"
+        yield from files_under(root, path) if entry.size is None else [entry._replace(name=path)]
+
+
+def entry_at(uri: str) -> Entry:
+    """A file as it is now; without size and time if it is gone."""
+    system, path = _resolve(uri)
+    return _entry(system.get_file_info(path))
+
+
+def _entry(info: fs.FileInfo) -> Entry:
+    return Entry(info.base_name, *((info.size, info.mtime_ns // 1000) if info.is_file else ()))
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -4,7 +4,7 @@ Tables that grow with time have periods, and tables that are looked up by id hav
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -27,17 +27,29 @@ _PLAIN_NAME, _OTHER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}", "other"
 class Layout:
     """Periods of some months each, named yyyyMM after their first month, and a number of buckets.
 
-    Choose about a bucket for each gigabyte of the largest master table.
+    buckets: the folders of a master. Choose about one for each gigabyte of the largest.
+    join_buckets: the files of a ledger period, and so the tasks of a join on the entry's id.
+    file_rows: the most that a change of one row rewrites.
+    group_rows: the most that a search for one id reads.
+    page_rows: the least that a selection can skip. Short pages make full scans slower.
     """
 
     months: int = 1
     buckets: int = 8
+    join_buckets: int = 4
+    file_rows: int = 1_000_000
+    group_rows: int = 100_000
+    page_rows: int = 2_000
 
     def __post_init__(self):
         if self.months < 1 or 12 % self.months:
             raise ValueError(f"periods of {self.months} months do not divide a year")
-        if self.buckets < 1:
-            raise ValueError("there must be at least one bucket")
+        if min(astuple(self)) < 1:
+            raise ValueError("there must be at least one bucket, and one row to each part of a file")
+
+    def buckets_of(self, table: Table) -> int:
+        """The number of buckets, of either kind, that a table has; 0 if it has none."""
+        return self.join_buckets if table.joined_by else self.buckets if table.bucket_of else 0
 
     def period_of(self, table: Table, moment: date) -> int:
         if isinstance(moment, datetime):

@@ -18,12 +18,16 @@ from lastro.folders import Location
 from lastro.model.run import Calendar
 from lastro.model.table import Table
 from lastro.operators.shaping import conform, no_rows
-from lastro.sources.layout import Layout, is_partitioned, partition_name, subfolder_of
+from lastro.sources import parquet
+from lastro.sources.layout import Layout, partition_name, subfolder_of
 from lastro.sources.versions import VersionLog
 
 # The column in which a stored row names its file.
 FILE = "stored_in"
 
+# The way in which tables and their changes are stored.
+_FORMAT = 2
+
 # A folder or file, relative to the table's data folder, and the partition that it belongs to.
 Part = tuple[str, int]
 
@@ -36,7 +40,8 @@ class Version:
     last_key: the highest surrogate key ever given out.
     changes: the folder with the rows that a merge changed to reach this version.
     notes: what the loader wants to remember, such as the versions of its sources.
-    same_as: if this is a compaction, the version whose rows it holds in fewer files.
+    same_as: if only the files were rearranged, the version whose rows they hold.
+    buckets: the number of buckets by which the rows lie.
     """
 
     number: int = 0
@@ -45,10 +50,11 @@ class Version:
     changes: str | None = None
     notes: dict = field(default_factory=dict)
     same_as: int | None = None
+    buckets: int = 0
 
     @property
     def last_load(self) -> int:
-        """The number of the latest version up to this one that is not a compaction."""
+        """The number of the latest version up to this one that did not just rearrange files."""
         return self.same_as or self.number
 
 
@@ -79,12 +85,32 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = Location(spark, root)
-        settings = VersionLog(self.root / "control" / "settings")
-        self.layout, self.calendar = _remembered(settings, layout, calendar)
+        self._settings = VersionLog(self.root / "control" / "settings")
+        if stored := self._settings[self._settings.latest()]:
+            if stored.get("format") != _FORMAT:
+                raise ValueError(f"{root} is stored in an earlier format; load a new warehouse")
+            layout = Layout(**stored["layout"])
+            calendar = calendar or Calendar.from_span(stored["calendar"])
+        self.layout, self.calendar = layout, calendar or Calendar()
+        self.change_layout(layout)
         self.on_publish: list[Callable[[Table], None]] = []
         self._log = cache(lambda table: VersionLog(self.folder(table)))
         self._scan = lru_cache(maxsize=128)(self._scan_paths)
 
+    def change_layout(self, layout: Layout) -> None:
+        """Use another layout from now on. A table keeps its buckets until it is written whole."""
+        if layout.months != self.layout.months:
+            raise ValueError("the periods of a warehouse cannot change")
+        settings = {"format": _FORMAT, "layout": asdict(layout), "calendar": self.calendar.span}
+        if settings != self._settings[number := self._settings.latest()]:
+            self._settings.add(number + 1, settings)
+        self.layout = layout
+
+    def layout_of(self, table: Table) -> Layout:
+        """The layout, with the number of buckets by which this table lies now."""
+        number = self.version(table).buckets
+        return replace(self.layout, buckets=number, join_buckets=number) if number else self.layout
+
     def folder(self, table: Table) -> Location:
         return self.root / table.layer / table.name
 
@@ -110,12 +136,13 @@ class Warehouse:
         return self._scan(table, _within((version or self.version(table)).parts, partitions))
 
     def read_located(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """``read``, with each row's file in the column ``FILE``."""
-        return self._scan(table, _within(self.version(table).parts, partitions), True)
+        """``read``, with each row's file in the column ``FILE``, and in its buckets for joins."""
+        return self.read_files(table, _within(self.version(table).parts, partitions))
 
     def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
-        """``read_located`` for just these files."""
-        return self._scan(table, tuple(sorted(files)), True)
+        """``read_located`` for just these files or folders."""
+        buckets = self.version(table).buckets if table.joined_by else 0
+        return self._scan(table, tuple(sorted(files)), True, buckets)
 
     def read_around(
         self,
@@ -152,10 +179,11 @@ class Warehouse:
         versions = (self.version(table, number) for number in range(since, until + 1))
         return ((set(a.parts), set(b.parts)) for a, b in pairwise(versions) if not b.same_as)
 
-    def _scan_paths(self, table: Table, paths: tuple[str, ...], located: bool = False) -> DataFrame:
+    def _scan_paths(
+        self, table: Table, paths: tuple[str, ...], located: bool = False, buckets: int = 0
+    ) -> DataFrame:
         if paths:
-            reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-            rows = reader.parquet(*((self.data_folder(table) / path).uri for path in paths))
+            rows = parquet.read_files(self.data_folder(table), paths, table, buckets)
             file = "substring_index(_metadata.file_path, '/data/', -1)"
         else:
             rows, file = no_rows(self.spark, table), "string(NULL)"
@@ -170,18 +198,16 @@ class Warehouse:
     ) -> Draft:
         """Write rows that will replace the given partitions, by default all of them.
 
-        Rows are rebalanced by folder, which gives a large one many tasks and lets small ones share
-        a task. ``clustered`` rows are read from folders of the same partitions and need no shuffle.
+        ``clustered`` rows are read from folders of the same partitions and need no shuffle.
         """
-        write, folders = f"write=w{uuid.uuid4().hex}", self.layout.folder_columns(table)
-        placed = conform(rows, table).withColumns(folders)
-        if not clustered:
-            placed = placed.hint("rebalance", *(folders if is_partitioned(table) else ()))
-        in_order = placed.sortWithinPartitions(*folders, *table.order)
-        in_order.write.partitionBy(*folders).parquet((self.data_folder(table) / write).uri)
+        layout = self.layout if replacing is None else self.layout_of(table)
+        write = f"write=w{uuid.uuid4().hex}"
+        folder = (self.data_folder(table) / write).uri
+        parquet.write_files(conform(rows, table), table, layout, folder, clustered)
         current = () if replacing is None else self.version(table).parts
         kept = (part for part in current if part[1] not in replacing)
-        return self.unchanged(table).amend(parts=(*kept, *self._parts_of(table, write)))
+        parts = (*kept, *self._parts_of(table, write))
+        return self.unchanged(table).amend(parts=parts, buckets=layout.buckets_of(table))
 
     def without_files(self, draft: Draft, files: Collection[str]) -> Draft:
         """The draft less some of its files."""
@@ -256,18 +282,3 @@ def _within(parts: tuple[Part, ...], partitions: Collection[int] | None) -> tupl
 
 def _data_files(data: Location, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in (data / folder).names() if name.endswith(".parquet")]
-
-
-def _remembered(
-    log: VersionLog, layout: Layout, calendar: Calendar | None
-) -> tuple[Layout, Calendar]:
-    """Combine the stored settings with those asked for, and store the result if it is new."""
-    number = log.latest()
-    if stored := log[number]:
-        layout = Layout(**stored["layout"])
-        calendar = calendar or Calendar.from_span(stored["calendar"])
-    calendar = calendar or Calendar()
-    settings = {"layout": asdict(layout), "calendar": calendar.span}
-    if settings != stored:
-        log.add(number + 1, settings)
-    return layout, calendar

@@ -14,13 +14,14 @@ from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.table import MONEY_TOTAL, Table, required
 from lastro.operators.balances import SERIES, daily_flows
-from lastro.operators.joins import among, lookup
+from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.entries import load_settlements
 from lastro.plans.ledger import as_movements
 from lastro.plans.merging import Upstream, stored_rows
+from lastro.plans.searching import rows_with
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
@@ -91,12 +92,10 @@ def update_daily_flows(warehouse: Warehouse) -> None:
 
 def _affected_days(warehouse: Warehouse, upstream: Upstream) -> list[date]:
     """The days of the calendar whose totals may have moved."""
-    days = [changed for side in SIDES for changed in upstream.changed_days(side.table)]
+    days = [upstream.signed_changes(s.table).selectExpr(f"{s.date} AS data") for s in SIDES]
     if (entries := upstream.changes(trusted.TRANSACTIONS)) is not None:
         for side in SIDES:
-            settling = among(warehouse.read(side.table), entries.select(TRANSACTION_ID))
+            settling = rows_with(warehouse, side.table, entries.select(TRANSACTION_ID))
             days.append(settling.select(F.col(side.date).alias("data")))
-    if not days:
-        return []
     distinct = stack(days).where(in_calendar("data", warehouse.calendar)).distinct()
     return [day for (day,) in distinct.collect()]

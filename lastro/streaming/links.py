@@ -34,6 +34,8 @@ SEEN_ENTRIES = Table(
     ),
     grain=(TRANSACTION_ID,),
     period_of="first_seen",
+    order=(TRANSACTION_ID,),
+    searched_by=(TRANSACTION_ID,),
 )
 
 RECEIPT_LINKS = Table(
@@ -52,6 +54,8 @@ RECEIPT_LINKS = Table(
     ),
     grain=("ingestion_id",),
     period_of="ingestion_ts",
+    order=(TRANSACTION_ID,),
+    searched_by=(TRANSACTION_ID,),
 )
 
 

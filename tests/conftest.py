@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.ui.retainedStages": "5000",
         # Days are UTC days whatever the session says, so the tests say something else.
         "spark.sql.session.timeZone": "Asia/Tokyo",
         "spark.sql.warehouse.dir": str(home / "sql"),

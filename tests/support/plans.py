@@ -1,32 +1,58 @@
 """Looking into the physical plans that Spark has run."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def operators(rows: DataFrame) -> Iterator:
-    """Every operator in the physical plan of a DataFrame, as it ran if it was collected."""
+def _paths(node, above: tuple = ()) -> Iterator[tuple]:
+    """Every operator of a plan, each preceded by all that it feeds."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _paths(node.executedPlan(), above)
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _paths(node.plan(), above)
+    else:
+        yield (*above, node)
+        for position in range(node.children().size()):
+            yield from _paths(node.children().apply(position), (*above, node))
 
-    def walk(node) -> Iterator:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            yield from walk(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            yield from walk(node.plan())
-        else:
-            yield node
-            for position in range(node.children().size()):
-                yield from walk(node.children().apply(position))
 
-    return walk(rows._jdf.queryExecution().executedPlan())
+def _reads(node, folder: str) -> bool:
+    is_scan = node.nodeName().startswith("Scan parquet")
+    return is_scan and folder in node.relation().location().rootPaths().toString()
+
+
+def operators(rows: DataFrame) -> Iterator:
+    """Every operator in the physical plan of a DataFrame, as it ran if it was collected."""
+    return (path[-1] for path in _paths(rows._jdf.queryExecution().executedPlan()))
 
 
 def scans_of(rows: DataFrame, folder: str) -> list:
     """The scans that read files under a folder."""
-    scans = (node for node in operators(rows) if node.nodeName().startswith("Scan parquet"))
-    return [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
+    return [node for node in operators(rows) if _reads(node, folder)]
+
+
+def is_shuffled_before_its_join(rows: DataFrame, folder: str) -> bool:
+    """Whether there is an exchange between any scan of a folder and the first join above it."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    paths = [[n.nodeName() for n in path] for path in _paths(plan) if _reads(path[-1], folder)]
+    assert paths, "nothing reads the folder"
+    firsts = (next(n for n in path[::-1] if n.endswith(("Join", "Exchange"))) for path in paths)
+    return any(name.endswith("Exchange") for name in firsts)
+
+
+@contextmanager
+def counting_reads(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that afterwards tells how many rows all scans within the block produced."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().nextStageId(), []
+    yield lambda: sum(counts)
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
 
 
 def shuffled_bytes(spark: SparkSession) -> int:

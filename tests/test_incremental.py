@@ -13,11 +13,12 @@ from lastro.jobs.loads import with_version_starts
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Calendar, Run, utc
 from lastro.model.support import FACT_QUARANTINE, JOURNAL, OPENING_BALANCES, QUARANTINE, RULE_COUNTS
-from lastro.plans import layers, lookups, star
+from lastro.plans import layers, publishing, star
 from lastro.plans.increments import load_increment, load_mark
 from lastro.plans.ledger import StoredLedger
-from lastro.plans.publishing import PublicationError, publish_star, published_totals, verify_totals
+from lastro.plans.publishing import PublicationError, publish_star, published_totals
 from lastro.plans.totals import refined_totals, trusted_totals
+from lastro.plans.views import MONTHLY_RESULT, refresh_view
 from lastro.quality.audit import audit_constraints
 from lastro.sources.database import Database
 from lastro.sources.feeds import Feeds
@@ -48,7 +49,7 @@ STATEMENT_OF = {
     RULE_COUNTS: "rejection_counts",
 }
 EVERY_TABLE = (
-    *trusted.TABLES, *refined.TABLES, *lookups.TABLES, RULE_COUNTS,
+    *trusted.TABLES, *refined.TABLES, RULE_COUNTS,
     *QUARANTINE.values(), *FACT_QUARANTINE.values(), *JOURNAL.values(),
 )
 RENAMED_REPORTS = {
@@ -67,7 +68,7 @@ def loaded(spark, feeds, tmp_path_factory):
     """Two runs. The second is stopped twice, each time between a table and its quarantine."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("incremental")), Layout(6, buckets=3))
     load_increment(warehouse, feeds, Run(), until=MARK)
-    lookups.load_lookups(warehouse, Run())
+    refresh_view(warehouse, MONTHLY_RESULT, Run())
     star.set_holidays(warehouse, feeds[raw.HOLIDAYS], Run())
     run = Run()
     for table in (trusted.TRANSACTIONS, FACT_QUARANTINE[refined.FACT_RECEIPTS]):
@@ -105,9 +106,9 @@ def test_control_totals_equal_those_of_a_rebuild(loaded, feeds, messy_folder):
     assert_same(refined_totals(loaded), expected("trusted_to_refined", messy_folder))
 
 
-@pytest.mark.parametrize("copy_table", lookups.TABLES, ids=repr)
-def test_the_lookup_copies_have_followed_the_ledger(loaded, copy_table):
-    assert_same(loaded.read(trusted.TRANSACTIONS), loaded.read(copy_table))
+def test_the_stored_view_follows_the_fact(spark, loaded):
+    whole = spark.sql(MONTHLY_RESULT.query("{fact}"), fact=loaded.read(refined.FACT_TRANSACTIONS))
+    assert_same(refresh_view(loaded, MONTHLY_RESULT, Run()), whole)
 
 
 def test_no_declared_rule_is_broken(loaded):
@@ -153,21 +154,41 @@ def test_neither_an_empty_increment_nor_a_full_replay_changes_anything(loaded, f
     assert state() == before
 
 
-def test_a_database_gets_the_whole_star_and_enforces_its_keys(spark, loaded, messy_folder):
-    database, fact = Database.for_trial(spark), refined.FACT_PAYMENTS
+@pytest.fixture(scope="module")
+def published(spark, loaded):
+    database = Database.for_trial(spark)
     # A publication that was stopped has left some tables filled and others empty.
-    database.create_tables(spark, refined.TABLES)
-    database.write(loaded.read(refined.DIM_AREA), refined.DIM_AREA, "dim_area", append=True)
-    with pytest.raises(Exception, match="foreign key"):
-        database.write(loaded.read(fact).limit(1), fact, fact.name, append=True)
-    with pytest.raises(PublicationError, match=fact.name):
-        verify_totals(loaded, published_totals(spark, database))
-
-    assert_same(publish_star(loaded, database), expected("publish_star_to_database", messy_folder))
+    database.stage_tables(spark, refined.TABLES)
+    database.write(loaded.read(refined.DIM_AREA), refined.DIM_AREA, "dim_area_staged", append=True)
+    return database, records(publish_star(loaded, database))
+
+
+def test_a_database_gets_the_whole_star_and_enforces_its_keys(spark, loaded, published, messy_folder):
+    (database, totals), fact = published, refined.FACT_PAYMENTS
+    assert_same(totals, expected("publish_star_to_database", messy_folder))
     for table in (refined.DIM_EMPLOYEE, refined.FACT_TRANSACTIONS):
         assert_same(database.read(spark, table, table.name, table.key), loaded.read(table))
-    with pytest.raises(Exception, match="duplicate key"):
-        database.write(loaded.read(fact).limit(1), fact, fact.name, append=True)
+    row = loaded.read(fact).limit(1)
+    orphan = row.withColumns({c: F.lit(-5) for c in (fact.key, fact.natural_id, "parceiro_sk")})
+    for refused, reason in ((row, "duplicate key"), (orphan, "foreign key")):
+        with pytest.raises(Exception, match=reason):
+            database.write(refused, fact, fact.name, append=True)
+
+
+def test_a_failed_publication_leaves_the_earlier_star_readable(spark, loaded, published):
+    database, totals = published
+    database.stage_tables(spark, refined.TABLES)
+    fact = refined.FACT_PAYMENTS
+    database.write(loaded.read(fact), fact, f"{fact.name}_staged", append=True)
+    with pytest.raises(PublicationError, match="dim_area"):
+        publishing.verify_totals(loaded, published_totals(spark, database, staged=True))
+    # The swap fails in its last steps, when the earlier tables have been dropped already.
+    with pytest.raises(Exception, match="(?i)foreign key"):
+        database.swap_in(spark, refined.TABLES)
+    assert_same(published_totals(spark, database), totals)
+
+    publish_star(loaded, database)
+    assert_same(published_totals(spark, database), totals)
 
 
 def test_the_command_line_reads_the_warehouse(loaded, capsys, tmp_path, settings):

@@ -2,13 +2,22 @@
 
 import pytest
 
-from lastro.jobs import administration, credit, inspection, loads, reporting, sql, transfers
+from lastro.jobs import (
+    administration,
+    credit,
+    inspection,
+    loads,
+    replays,
+    reporting,
+    sql,
+    transfers,
+)
 from lastro.model import raw, refined, trusted
 from tests.support.comparing import assert_columns, assert_same, expected, keyed, records, values
 
 STATEMENT_OF = {
     job: name
-    for module in (administration, loads, transfers, credit, reporting, inspection)
+    for module in (administration, loads, replays, transfers, credit, reporting, inspection)
     for name, job in vars(module).items()
     if name in sql.names() and job.__module__ == module.__name__
 } | {reporting.approx_settlement_days: "settlement_day_quantiles"}

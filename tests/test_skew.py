@@ -46,6 +46,14 @@ def test_a_lookup_in_a_freshly_grouped_table_splits_the_hot_key(rows, key_type):
     assert largest_share(among(rows, table.select("key"))) < 0.1
 
 
+def test_a_lookup_splits_the_hot_key_under_sparks_own_skew_rules(rows, settings):
+    adaptive = "spark.sql.adaptive"
+    settings({f"{adaptive}.forceOptimizeSkewedJoin": "false"})
+    settings({f"{adaptive}.skewJoin.skewedPartitionFactor": "5"})
+    table = rows.groupBy("key").agg(F.max("id").alias("highest"))
+    assert largest_share(lookup(rows, table, "key", "inner")) < 0.1
+
+
 def test_a_lookup_by_date_splits_the_hot_member(rows):
     entries = rows.withColumn("day", F.expr("date_from_unix_date(int(id % 100))"))
     version = F.expr("explode(sequence(0, IF(key = 7, 90, 0), 10))")
