@@ -12,16 +12,21 @@ from lastro.jobs.transfers import pull_from_database
 from lastro.model import raw
 from lastro.model.run import Calendar, Run
 from lastro.operators.shaping import stack
-from lastro.plans import lookups
 from lastro.plans.compaction import GROWING_TABLES, SMALL_BYTES, compact_tables
-from lastro.plans.increments import load_landed_files, load_new_deliveries
-from lastro.plans.ingestion import LANDED_FILES, WAITING_FILES, ingest_files, load_raw
+from lastro.plans.increments import load_landed_files, load_new_deliveries, withdraw_loads
+from lastro.plans.ingestion import LANDED_FILES, WAITING_FILES, ingest_files, load_raw, raw_layer
 from lastro.plans.ledger import Ledger, StoredLedger
 from lastro.plans.publishing import publish_star
+from lastro.plans.resizing import split_buckets
+from lastro.plans.revisions import LATEST_FIGURES, REVISIONS, record_revisions
 from lastro.plans.star import set_holidays
-from lastro.plans.totals import refined_totals
+from lastro.plans.totals import layer_totals, refined_totals
+from lastro.plans.tracing import trace_entries
+from lastro.plans.views import MONTHLY_RESULT, refresh_view
+from lastro.plans.withdrawn import Withdrawal
 from lastro.quality.audit import audit_constraints, offending_rows
-from lastro.reports import cash, groups, open_items, partners, results
+from lastro.reports import cash, forecast, groups, matching, open_items, partners, results
+from lastro.reports.release import release_credit_history
 from lastro.risk.workflows import exported_scores, scoring_stages
 from lastro.session import open_session
 from lastro.sources.catalog import DECLARED_TABLES, SqlCatalog
@@ -37,6 +42,8 @@ from lastro.streaming.monitor import COUNTED_DELIVERIES
 
 ENVELOPES = "envelopes"
 PASSWORD_VARIABLE = "LASTRO_DATABASE_PASSWORD"
+SECRET_VARIABLE = "LASTRO_RELEASE_SECRET"
+MART_TABLES = (MONTHLY_RESULT.table, REVISIONS, LATEST_FIGURES.table)
 TABLE_NAMED = {table.full_name: table for table in DECLARED_TABLES}
 
 REPORTS: dict[str, Callable[[Ledger], DataFrame]] = {
@@ -61,6 +68,8 @@ REPORTS: dict[str, Callable[[Ledger], DataFrame]] = {
         open_items.month_end_aging,
         open_items.credit_loss_provision,
         open_items.vintage_collections,
+        forecast.forecast_cash_flow,
+        matching.match_unlinked_settlements,
         partners.member_history,
         partners.totals_by_rating,
         partners.top_partners,
@@ -99,11 +108,43 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         if raw.HOLIDAYS in feeds:
             set_holidays(warehouse, feeds[raw.HOLIDAYS], run)
     load_new_deliveries(warehouse, run)
-    if options.lookups:
-        lookups.load_lookups(warehouse, run)
     return refined_totals(warehouse)
 
 
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Take a source system's loads of some days back out, as if they had never arrived."""
+    before = layer_totals(warehouse, "before")
+    withdraw_loads(warehouse, Withdrawal(options.system, *options.between), _run(options))
+    return before.join(layer_totals(warehouse, "after"), "tabela")
+
+
+def trace(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show every delivery of some entries and of their settlements, and what became of it."""
+    return trace_entries(warehouse, options.ids).orderBy("id_transacao_natural", "ingestion_ts")
+
+
+def refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Bring the stored monthly result up to date from the fact's changes."""
+    return refresh_view(warehouse, MONTHLY_RESULT, _run(options))
+
+
+def revisions(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Record how the raw ledger's load days up to a complete one revised each month's result."""
+    record_revisions(warehouse, raw_layer(warehouse), _run(options), options.through)
+    return warehouse.read(REVISIONS).orderBy("load_day", ascending=False)
+
+
+def release(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Export all receivables for outsiders, under pseudonyms and without rare partner profiles."""
+    ledger, secret = StoredLedger(warehouse), os.environ.get(SECRET_VARIABLE)
+    return release_credit_history(ledger, secret, options.folder, options.least)
+
+
+def split(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Store the masters or the ledger in more buckets. No row changes."""
+    return split_buckets(warehouse, options.masters, options.ledger)
+
+
 def publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Replace the star schema in a relational database."""
     return publish_star(warehouse, _database(options))
@@ -117,7 +158,7 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a query on the databases raw, trusted, refined and marts."""
-    SqlCatalog(warehouse).register(*DECLARED_TABLES, *filter(warehouse.exists, lookups.TABLES))
+    SqlCatalog(warehouse).register(*DECLARED_TABLES, *filter(warehouse.exists, MART_TABLES))
     return warehouse.spark.sql(options.query)
 
 
@@ -144,7 +185,8 @@ def compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = open_session(options.master)
-    warehouse = Warehouse(spark, options.root, Layout(options.period_months, options.buckets))
+    layout = Layout(options.period_months, options.buckets, options.join_buckets)
+    warehouse = Warehouse(spark, options.root, layout)
     result = options.command(warehouse, options)
     if options.output is None:
         result.show(options.rows, truncate=False)
@@ -180,6 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--buckets", type=int, default=Layout.buckets, help="folders per master in a new warehouse"
     )
+    parser.add_argument(
+        "--join-buckets", type=int, default=Layout.join_buckets, help="files per new ledger period"
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(function: Callable) -> argparse.ArgumentParser:
@@ -201,7 +246,18 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--input", help="a folder of raw tables whose new deliveries to add first")
     own.add_argument("--until", type=_moment, help="the last load time to take from --input")
     own.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
-    own.add_argument("--lookups", action="store_true", help="from now on keep the lookup copies")
+    own = command(withdraw)
+    own.add_argument("system")
+    own.add_argument("between", type=date.fromisoformat, nargs=2, help="the first and last load day")
+    command(trace).add_argument("ids", nargs="+")
+    command(refresh)
+    command(revisions).add_argument("through", type=date.fromisoformat)
+    own = command(release)
+    own.add_argument("folder", help=f"the pseudonyms' secret is taken from {SECRET_VARIABLE}")
+    own.add_argument("--least", type=int, default=5, help="partners that must share a profile")
+    own = command(split)
+    own.add_argument("--masters", type=int, help="the new number of folders per master")
+    own.add_argument("--ledger", type=int, help="the new number of files per ledger period")
     own = command(report)
     own.add_argument("name", choices=REPORTS)
     own.add_argument("--between", type=date.fromisoformat, nargs=2, metavar=("START", "END"))

@@ -10,7 +10,7 @@ from lastro.model import trusted
 from lastro.operators.history import current
 from lastro.plans.ledger import RawLedger
 from lastro.plans.masters import load_partners
-from lastro.reports import activity, cash, groups, open_items, partners, results
+from lastro.reports import activity, cash, forecast, groups, matching, open_items, partners, results
 from lastro.session import concurrently
 
 
@@ -94,6 +94,16 @@ def reconcile_settlements(spark: SparkSession, folder: str) -> DataFrame:
     return open_items.reconcile_settlements(RawLedger.from_folder(spark, folder))
 
 
+def match_unlinked_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """For each settlement that lacks its entry, the open entry that it probably settles."""
+    return matching.match_unlinked_settlements(RawLedger.from_folder(spark, folder))
+
+
+def forecast_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirteen weeks of expected cash from open entries, and the balances that it leads to."""
+    return forecast.forecast_cash_flow(RawLedger.from_folder(spark, folder))
+
+
 def month_end_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Open receivables and payables by age at every month end."""
     return open_items.month_end_aging(RawLedger.from_folder(spark, folder))

@@ -40,17 +40,21 @@ def test_landed_files_reach_the_balances_even_if_stamped_long_ago(tmp_path, run)
     assert "|fact_saldos_diarios|2|0|80.00|" in run("load")
 
 
-def test_a_load_takes_new_rows_that_are_stamped_before_the_last_ones(tmp_path, run):
+def test_a_load_takes_new_rows_that_are_stamped_before_the_last_ones(tmp_path, run, monkeypatch):
     def load(*deliveries) -> str:
         folder = write_folder(tmp_path / "input", list(deliveries))
-        return run("load", "--input", folder, "--lookups", "--calendar", "2024-03-01", "2024-03-05")
+        return run("load", "--input", folder, "--calendar", "2024-03-01", "2024-03-05")
 
     first = [*masters(), delivery(raw.HOLIDAYS), delivery(raw.TRANSACTIONS, "1", "2024-06-02")]
     assert "|fact_transacoes_financeiras|1|0|100.00|" in load(*first)
     stamps = {"2": "2024-06-02", "3": "2024-06-01"}
     late = [delivery(raw.TRANSACTIONS, id, at) for id, at in stamps.items()]
     assert "|fact_transacoes_financeiras|3|0|300.00|" in load(*first, *late)
-    counts = "select count(*) from marts.transacoes_por_area join refined.dim_tempo on eh_feriado"
+    assert "|2024-03-01|1|BRL|3|300.00|" in run("refresh")
+    assert "|2024-06-02|2|200.00|3|300.00|" in run("revisions", "2024-06-30")
+    assert "|100.00|published|" in run("trace", "003")
+    view = "marts.resultado_mensal_armazenado"
+    counts = f"select n_rows from {view} join refined.dim_tempo on eh_feriado"
     assert "|3|" in run("sql", counts)
 
     files = run("compact", "--rows", "99")
@@ -58,3 +62,7 @@ def test_a_load_takes_new_rows_that_are_stamped_before_the_last_ones(tmp_path, r
     assert "|refined.fact_transacoes_financeiras|2|1|" in files
     assert "|fact_transacoes_financeiras|3|0|300.00|" in run("load")
     assert "|3|" in run("sql", counts)
+
+    assert "|trusted.fornecedores_clientes|4|" in run("split", "--masters", "4")
+    monkeypatch.setenv(cli.SECRET_VARIABLE, "made up for the test")
+    assert run("release", str(tmp_path / "release")).count("|100.00|0.00|NULL|NULL|NULL|3|") == 3
