@@ -7,13 +7,16 @@ matter to. Each group is solved by matrix products, in blocks so that no task ge
 
 Bounds need a distance. So the data is lifted onto the unit sphere by one more coordinate and the
 queries are scaled to length 1, after which a higher product means a shorter distance. The scores
-themselves are computed from the integers.
+themselves are computed from the integers, however large.
 
-What is replicated is kept small: a vector travels in the narrowest integers that hold it, and of
-equal data vectors only those travel that can win their tie.
+What is replicated is kept small: a vector travels at its own length and in the narrowest integers
+that hold it, and of equal data vectors only those travel that can win their tie.
 """
 
 import math
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,64 +27,43 @@ from pyspark.sql import functions as F
 
 from lastro.folders import Scratch, materialize
 
-# Products of vectors with a smaller squared length fit in 64 bits.
-LONGEST_SQUARED = 2.0**62
 # Far more than the rounding error of a distance on the unit sphere.
 _SLACK = 1e-5
-_NO_SCORE = np.iinfo(np.int64).min
+# The first byte of a packed vector says which of these its components are.
+_COMPONENTS = ("i1", "<i2", "<i4", "<i8", "<f8")
+_LONG = np.iinfo(np.int64)
 _ROUTES = "cell long, group long, nearest double, query_blocks long, data_blocks long"
-_SCORES = "query_id long, id long, score long"
+_SCORES = "query_id long, id long, score long, overflow long"
 _TASK = ("group", "query_block", "data_block")
 
 
 @dataclass(frozen=True)
 class _Sphere:
-    """The map from vectors of at most ``width`` components to points that have distances."""
+    """The map from vectors to points that have the right distance from any pivot.
 
-    width: int
-    radius: float
-
-    def lift(self, vectors: pa.Array, as_query: bool) -> np.ndarray:
-        points = _matrix(vectors, self.width + 1).astype(np.float64)
-        lengths = np.linalg.norm(points, axis=1, keepdims=True)
-        if as_query:
-            return points / np.maximum(lengths, 1)
-        points /= self.radius
-        points[:, -1:] = np.sqrt(np.maximum(1 - (lengths / self.radius) ** 2, 0))
-        return points
-
-
-@dataclass(frozen=True)
-class _Packing:
-    """Vectors of at most ``width`` components and a bounded squared length, as bytes."""
+    Pivots are zero beyond ``width`` components, so one coordinate can stand for all further ones.
+    """
 
     width: int
-    squared: float
-
-    @property
-    def _component(self) -> np.dtype:
-        return np.min_scalar_type(-math.ceil(math.sqrt(self.squared)) - 1)
-
-    def pack(self, vectors: pa.Array) -> pa.Array:
-        matrix = _matrix(vectors, self.width).astype(self._component)
-        return pa.array([row.tobytes() for row in matrix], pa.binary())
-
-    def unpack(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A matrix of the fastest type in which products are exact.
+    radius: float
 
-        No partial sum of an inner product exceeds the larger of the two squared lengths.
-        """
-        floats = (f for f in (np.float32, np.float64) if self.squared < 2 ** np.finfo(f).nmant)
-        components = np.frombuffer(b"".join(packed.to_pylist()), self._component)
-        return components.reshape(-1, self.width).astype(next(floats, np.int64))
+    def lift(self, vectors: pa.Array, lengths: pa.Array, as_query: bool) -> np.ndarray:
+        lengths = lengths.to_numpy()[:, None]
+        scale = np.maximum(lengths, 1) if as_query else self.radius
+        heads, squared = _heads(vectors, self.width) / scale, (lengths / scale) ** 2
+        further = squared - (heads**2).sum(axis=1, keepdims=True)
+        raised = (1 - squared) * (not as_query)
+        return np.hstack([heads, *np.sqrt(np.maximum([raised, further], 0))])
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of each component, with null for one that is not finite or too large."""
+    """floor(scale * x) of each component, as a double; null where that is not finite."""
 
     def step(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        # Larger doubles are whole already.
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return whole.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, step)
 
@@ -91,11 +73,13 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query the ``k`` data rows with the highest inner product, or all if there are fewer.
 
-    Both tables have an integer ``id`` and an integer array ``vector``. Returns query_id, rank (from
-    1), id and score. Ties go to the smaller id, and a query never finds its own id.
+    Both tables have an integer ``id`` and a ``vector`` of integers, or of whole doubles as from
+    ``quantize``. Returns query_id, rank (from 1), id and score. Ties go to the smaller id, and a
+    query never finds its own id. Scores are exact at any size, and the job fails only if one that
+    it has to return does not fit a long.
 
-    A row takes no part if its id, its vector or a component is null, or if its scores could
-    overflow 64 bits. Shorter vectors, empty ones too, are padded with zeros. An id that repeats
+    A row takes no part if its id, its vector or a component is null. Shorter vectors, empty ones
+    too, count as padded with zeros, and a long one costs the others nothing. An id that repeats
     counts once, with its smallest vector. ``pivots`` and ``block_rows`` affect only the speed.
     """
     if min(k, pivots, block_rows) < 1:
@@ -105,33 +89,31 @@ def top_inner_products(
     with Scratch(data.sparkSession) as scratch:
         queries = scratch.keep(_usable(queries))
         data = scratch.keep(_first_copies(_usable(data), wanted))
-        largest = queries.union(data).agg(F.max(F.size("vector")), F.max("squared")).first()
-        width, squared = (value or 1 for value in largest)
-        packing = _Packing(width, squared)
-        sphere = _Sphere(width, math.sqrt(data.agg(F.max("squared")).first()[0] or 1))
-        drawn = data.orderBy(F.xxhash64("id")).limit(pivots).select("vector").toArrow()
-        centres = np.unique(sphere.lift(drawn["vector"].combine_chunks(), False), axis=0)
-        centres = centres if len(centres) else np.zeros((1, width + 1))
-        queries = materialize(_assign(queries, sphere, packing, centres, as_query=True))
-        data = materialize(_assign(data, sphere, packing, centres, as_query=False))
+        sphere, centres = _draw_pivots(data, pivots)
+        queries = materialize(_assign(queries, sphere, centres, as_query=True))
+        data = materialize(_assign(data, sphere, centres, as_query=False))
 
     homes, routes = _plan(queries, data, centres, wanted, block_rows)
     # Neither table has more than one row for each pair of pivots.
     queries = _deal(queries.join(F.broadcast(homes), "cell"), "query", "data")
     needed = data.join(F.broadcast(routes), "cell").where("distance >= nearest")
     blocks = queries.groupBy(*_TASK).cogroup(_deal(needed, "data", "query").groupBy(*_TASK))
-    best = blocks.applyInArrow(lambda asked, offered: _solve(asked, offered, packing, k), _SCORES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    best = blocks.applyInArrow(lambda asked, offered: _solve(asked, offered, k), _SCORES)
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "id")
+    found = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    failure = F.format_string("the score of query %d and row %d exceeds a long", "query_id", "id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(failure))
+    return found.select("query_id", "rank", "id", score.alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
-    rows = rows.withColumn("squared", squared)
-    rows = rows.where(F.isnotnull("id") & (F.col("squared") < LONGEST_SQUARED))
-    smallest = F.min(F.struct("vector", "squared")).alias("smallest")
-    return rows.groupBy("id").agg(smallest).select("id", "smallest.*")
+    """Each id with a vector that has no null, and that vector's length."""
+    is_floating = rows.schema["vector"].dataType.elementType.typeName() in ("float", "double")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<long>")
+    rows = rows.select(F.col("id").cast("long"), vector)
+    rows = rows.where(F.isnotnull("id") & ~F.exists("vector", F.isnull))
+    length = F.least(F.aggregate("vector", F.lit(0.0), F.hypot), F.lit(sys.float_info.max))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", length)
 
 
 def _first_copies(data: DataFrame, wanted: int) -> DataFrame:
@@ -143,18 +125,27 @@ def _first_copies(data: DataFrame, wanted: int) -> DataFrame:
     return data.withColumn("copy", copy).where(F.col("copy") <= wanted).drop("copy")
 
 
-def _assign(
-    rows: DataFrame, sphere: _Sphere, packing: _Packing, centres: np.ndarray, as_query: bool
-) -> DataFrame:
+def _draw_pivots(data: DataFrame, pivots: int) -> tuple[_Sphere, np.ndarray]:
+    """The sphere for this data, and points in it from rows drawn by hash, cut to their usual size."""
+    drawn = data.orderBy(F.xxhash64("id")).limit(pivots).select("vector", "length").toArrow()
+    vectors, lengths = (column.combine_chunks() for column in drawn.columns)
+    width = int(np.median(pc.list_value_length(vectors))) if len(drawn) else 0
+    sphere = _Sphere(max(width, 1), data.agg(F.max("length")).first()[0] or 1)
+    centres = sphere.lift(vectors, lengths, False) if len(drawn) else np.zeros((1, 3))
+    centres[:, -1] = 0
+    return sphere, np.unique(centres, axis=0)
+
+
+def _assign(rows: DataFrame, sphere: _Sphere, centres: np.ndarray, as_query: bool) -> DataFrame:
     """Each id with its nearest pivot's ``cell``, the ``distance`` to it and the packed vector."""
 
     @F.arrow_udf("cell long, distance double, packed binary")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        distances = _distances(sphere.lift(vectors, as_query), centres)
-        found = [distances.argmin(axis=1), distances.min(axis=1), packing.pack(vectors)]
+    def nearest_pivot(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
+        distances = _distances(sphere.lift(vectors, lengths, as_query), centres)
+        found = [distances.argmin(axis=1), distances.min(axis=1), _pack(vectors)]
         return pa.StructArray.from_arrays(found, ["cell", "distance", "packed"])
 
-    return rows.withColumn("pivot", nearest_pivot("vector")).select("id", "pivot.*")
+    return rows.withColumn("pivot", nearest_pivot("vector", "length")).select("id", "pivot.*")
 
 
 def _plan(
@@ -217,27 +208,69 @@ def _deal(rows: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
-def _solve(queries: pa.Table, data: pa.Table, packing: _Packing, k: int) -> pa.Table:
-    """The best ``k`` rows of a block of data for each query of a block."""
-    data = data.sort_by("id")
-    ids, offered = data["id"].to_numpy(), packing.unpack(data["packed"])
-    found = [np.empty((3, 0), np.int64)]
-    for part in queries.to_batches(256):
-        query_ids, rows = part["id"].to_numpy(), np.arange(len(part))
-        scores = packing.unpack(part["packed"]) @ offered.T
-        scores[query_ids[:, None] == ids] = _NO_SCORE
-        for _ in range(min(k, len(ids))):
-            best = scores.argmax(axis=1)
-            found.append(np.stack([query_ids, ids[best], scores[rows, best].astype(np.int64)]))
-            scores[rows, best] = _NO_SCORE
-    found = np.hstack(found)
-    return pa.table(list(found[:, found[2] != _NO_SCORE]), ["query_id", "id", "score"])
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
+    """For each query of a block, rows of a block of data among which are its best ``k``.
+
+    A score beyond a long is cut off there, and ``overflow`` has the sign of what was cut.
+    """
+    found, data_matrices = [np.empty((4, 0), np.int64)], list(_unpack(data.sort_by("id")))
+    for query_ids, query_matrix in _unpack(queries):
+        for ids, data_matrix in data_matrices:
+            asked, offered, too_low = _in_exact_type(query_matrix, data_matrix)
+            for start in range(0, len(asked), 256):
+                own_ids, scores = query_ids[start:][:256], asked[start:][:256] @ offered.T
+                scores[own_ids[:, None] == ids] = too_low
+                for _ in range(min(k, len(ids))):
+                    best = np.arange(len(scores)), scores.argmax(axis=1)
+                    exact = _integers(scores[best])
+                    fitting = exact.clip(_LONG.min, _LONG.max)
+                    rows = np.array([own_ids, ids[best[1]], fitting, np.sign(exact - fitting)])
+                    found.append(rows[:, exact != too_low].astype(np.int64))
+                    scores[best] = too_low
+    return pa.table(list(np.hstack(found)), ["query_id", "id", "score", "overflow"])
+
+
+def _pack(vectors: pa.Array) -> pa.Array:
+    values, sizes = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
+    needed = np.searchsorted([2**7, 2**15, 2**31], np.abs(values.astype(np.float64)), "right")
+    kinds = np.zeros(len(sizes), np.int64)
+    np.maximum.at(kinds, np.repeat(np.arange(len(sizes)), sizes), needed)
+    kinds[kinds == 3] = _COMPONENTS.index(values.dtype.str)
+    rows = zip(kinds.tolist(), np.split(values, np.cumsum(sizes)))
+    return pa.array([bytes([n]) + row.astype(_COMPONENTS[n]).tobytes() for n, row in rows], "binary")
+
+
+def _unpack(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the matrix of the packed vectors of each type and size."""
+    packed, alike = rows["packed"].to_pylist(), defaultdict(list)
+    for position, vector in enumerate(packed):
+        alike[vector[0], len(vector)].append(position)
+    for (kind, _), positions in alike.items():
+        components = np.frombuffer(b"".join(packed[p][1:] for p in positions), _COMPONENTS[kind])
+        yield rows["id"].to_numpy()[positions], components.reshape(len(positions), -1)
+
+
+def _in_exact_type(*matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both in the fastest type that keeps their product exact, and a value below all its cells."""
+    width = min(matrix.shape[1] for matrix in matrices)
+    one, other = (matrix[:, :width] for matrix in matrices)
+    peaks = (max(int(matrix.max(initial=1)), -int(matrix.min(initial=0))) for matrix in (one, other))
+    bound = width * math.prod(peaks) + 1
+    for kind, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
+        if bound < 2**bits:
+            return one.astype(kind), other.astype(kind), -bound
+    return _integers(one), _integers(other), -bound
+
+
+def _integers(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers without a limit to their size."""
+    return np.frompyfunc(int, 1, 1)(values)
+
+
+def _heads(vectors: pa.Array, width: int) -> np.ndarray:
+    heads, matrix = pc.list_slice(vectors, 0, width), np.zeros((len(vectors), width))
+    sizes = pc.list_value_length(heads).to_numpy()
+    matrix[np.arange(width) < sizes[:, None]] = heads.flatten().to_numpy()
     return matrix
 
 

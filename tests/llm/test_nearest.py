@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm import nearest, queries, statements
 from tests.llm.corpus import bag, run_sql
-from tests.support.plans import operators
+from tests.support.plans import operators, shuffled_bytes
 
 
 def table(spark, rows):
@@ -65,22 +66,53 @@ def test_of_many_copies_only_those_that_can_win_are_shuffled(spark):
     assert shuffle.metrics().apply("shuffleRecordsWritten").value() == 4 * 6
 
 
-@pytest.mark.parametrize("x", [127, 128, 2895, 4097, 32767, 32768, 2**26 - 1, 2**27 + 1, 2**31 - 1])
+@pytest.mark.parametrize(
+    "x", [127, 128, 2895, 4097, 32767, 32768, 2**26 - 1, 2**27 + 1, 2**31 - 1, 2**63 - 1, 2.0**200]
+)
 def test_packed_vectors_multiply_exactly_at_the_edge_of_each_type(x):
-    vectors = [[x], [-x], [1, 1], []]
-    packing = nearest._Packing(2, float(x * x))
-    matrix = packing.unpack(packing.pack(pa.array(vectors)))
-    exact = [[sum(map(math.prod, zip(a, b))) for b in vectors] for a in vectors]
-    assert (matrix @ matrix.T).tolist() == exact
+    vectors = [[x], [-x], [1, 1], [x, x], []]
+    packed = pa.table({"id": range(5), "packed": nearest._pack(pa.array(vectors))})
+    for (rows, one), (columns, other) in itertools.product(nearest._unpack(packed), repeat=2):
+        one, other, _ = nearest._in_exact_type(one, other)
+        assert (one @ other.T).tolist() == [
+            [sum(int(p) * int(q) for p, q in zip(vectors[a], vectors[b])) for b in columns]
+            for a in rows
+        ]
 
 
 def test_unusable_rows_take_no_part_and_large_scores_keep_every_digit(spark):
-    usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3, 1]), (3, [-5, 0])]
-    odd = [(4, None), (5, [1, None]), (None, [1, 1]), (6, [2**40, 0]), usable[0], (3, [9, 9])]
+    usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3, 1]), (3, [-5, 0]), (6, [0, 2**60 + 1])]
+    odd = [(4, None), (5, [1, None]), (None, [1, 1]), usable[0], (3, [9, 9])]
     rows = table(spark, usable + odd)
     assert bag(nearest.top_inner_products(rows, rows, 5)) == brute_force(usable, usable, 5)
 
 
+def test_the_job_keeps_finite_vectors_of_any_size(spark, tmp_path):
+    vectors = {0: [1, 0], 1: [0.5, 0], 2: [1e7, 0], 50: [0, 1e7], 3: [0, 0, 2**127], 4: [math.inf]}
+    rows = [(n, list(map(float, vector))) for n, vector in vectors.items()]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    steps = [(n, [math.floor(256 * x) for x in vector]) for n, vector in rows[:-1]]
+    found = bag(queries.nearest_embeddings(spark, str(tmp_path)))
+    assert len(found) == 8 and found == brute_force([steps[0], steps[3]], steps, 5)
+
+
+def test_only_a_returned_score_has_to_fit_a_long(spark):
+    asked = table(spark, [(0, [2**40, 2**40])])
+    offered = table(spark, [(1, [2**40, 1 - 2**40]), (2, [-(2**40), 0])])
+    assert bag(nearest.top_inner_products(asked, offered, 1)) == [(0, 1, 1, 2**40)]
+    with pytest.raises(Exception, match="query 0 and row 2 exceeds a long"):
+        nearest.top_inner_products(asked, offered, 2).collect()
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    data = [*clusters(3000), (9000, [1] * 300_000)]
+    asked, before = data[::1000], shuffled_bytes(spark)
+    found = nearest.top_inner_products(table(spark, asked), table(spark, data), 3)
+    assert bag(found) == brute_force(asked, data, 3)
+    assert shuffled_bytes(spark) - before < 1 << 20
+
+
 @pytest.mark.parametrize("asked, offered", [([], []), ([(1, [1])], []), ([], [(1, [1])])])
 def test_an_empty_side_gives_no_rows(spark, asked, offered):
     assert nearest.top_inner_products(table(spark, asked), table(spark, offered), 3).count() == 0
@@ -88,4 +120,5 @@ def test_an_empty_side_gives_no_rows(spark, asked, offered):
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     vector = F.lit([0.5, -0.001, math.nan, math.inf, None, 3e38])
-    assert spark.range(1).select(nearest.quantize(vector, 256)).first()[0] == [128, -1, *[None] * 4]
+    steps = spark.range(1).select(nearest.quantize(vector, 256)).first()[0]
+    assert steps == [128, -1, None, None, None, 256 * 3e38]
