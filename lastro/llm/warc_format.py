@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -14,8 +15,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # An extension field for the id that a record had in its table.
 SOURCE_ID_FIELD = "WARC-Source-ID"
 
+# A header is held whole, so a longer one is reported as damage.
+LONGEST_HEADER = 16 << 20
+
 _GZIP_MAGIC = b"\x1f\x8b"
-_LONGEST_HEADER = 16 << 20
 
 
 class BrokenRecord(ValueError):
@@ -66,13 +69,13 @@ def read_records(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     record_id = None
     try:
-        while line := stream.readline(_LONGEST_HEADER):
+        while line := stream.readline(LONGEST_HEADER):
             record_id = None
             if line.isspace():
                 continue
             if not line.startswith(b"WARC/"):
                 raise BrokenRecord("a record does not begin with a WARC version")
-            headers, _ = _read_fields(stream, _LONGEST_HEADER)
+            headers, _ = _read_fields(stream, len(line))
             record_id = headers.get("warc-record-id")
             for chunk in _read_payload(stream, headers, chunk_bytes):
                 yield {"record_id": record_id, **chunk}
@@ -85,11 +88,16 @@ def _head(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to an empty line, by lower-case name, and the bytes that they took."""
-    fields, name, used = {}, "", 0
-    while line := stream.readline(limit - used):
+def _read_fields(stream: BinaryIO, used: int, end: float = math.inf) -> tuple[dict[str, str], int]:
+    """The fields after a first line of ``used`` bytes, by lower-case name, and the header's bytes.
+
+    They stop at an empty line, or at the ``end`` of the block that holds them.
+    """
+    fields, name = {}, ""
+    while line := stream.readline(min(end, LONGEST_HEADER + 1) - used):
         used += len(line)
+        if used > LONGEST_HEADER:
+            raise BrokenRecord(f"a header is longer than {LONGEST_HEADER} bytes")
         text = line.decode(errors="replace").strip()
         if not text:
             break
@@ -109,10 +117,10 @@ def _read_payload(stream: BinaryIO, headers: dict[str, str], chunk_bytes: int) -
         raise BrokenRecord("a record has no valid Content-Length")
     left, http = int(length), None
     if headers.get("content-type", "").startswith("application/http"):
-        first_line = stream.readline(min(left, _LONGEST_HEADER))
-        fields, used = _read_fields(stream, min(left - len(first_line), _LONGEST_HEADER))
+        first_line = stream.readline(min(left, LONGEST_HEADER))
+        fields, used = _read_fields(stream, len(first_line), left)
         http = {"first_line": first_line.decode(errors="replace").strip(), "headers": fields}
-        left -= len(first_line) + used
+        left -= used
     digest = hashlib.sha1()
     for number, offset in enumerate(range(0, max(left, 1), chunk_bytes)):
         end = min(offset + chunk_bytes, left)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.llm import queries, warc
-from lastro.llm.warc_format import read_records
+from lastro.llm.warc_format import LONGEST_HEADER, read_records
 from lastro.sources.files import list_files
 from tests.llm.corpus import bag, run_sql
 
@@ -42,6 +42,16 @@ def test_the_job_reads_back_every_page(spark, sample_folder):
     )
 
 
+def test_the_job_stores_equal_pages_once(spark, tmp_path):
+    pages = [(1, "http://example.org/a", "é"), (3, None, "é"), (2, "", None), (4, "", "")]
+    schema = "page_id long, url string, html string"
+    spark.createDataFrame(pages, schema).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archive_round_trip(spark, str(tmp_path))
+    assert bag(found.select("page_id", "payload_bytes", "record_type", "refers_to")) == [
+        (1, 2, "revisit", 3), (2, 0, "revisit", 4), (3, 2, "response", None), (4, 0, "response", None)
+    ]
+
+
 def test_payloads_survive_in_chunks_with_running_digests(spark, tmp_path, many_partitions):
     payloads = [b"", b"x" * 70, "é😀".encode() * 99, record("inner", b"a"), random.randbytes(50_000)]
     rows = [(n, f"http://example.org/ç {n}\r\nX: y", payload) for n, payload in enumerate(payloads)]
@@ -97,6 +107,15 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("place", ["WARC", "HTTP", "first line"])
+def test_an_oversized_header_is_a_problem_and_never_payload(place):
+    field, http = f"X-Long: {'a' * LONGEST_HEADER}\r\n", "Content-Type: application/http\r\n"
+    head = {"WARC": "", "HTTP": f"HTTP/1.1 200 OK\r\n{field}", "first line": field}[place]
+    archived = record("big", f"{head}\r\nbody".encode(), more=http if head else field)
+    [row] = read_records(io.BytesIO(archived), warc.CHUNK_BYTES)
+    assert "header is longer" in row["problem"] and "data" not in row
+
+
 def test_a_huge_record_is_never_in_memory():
     packed = io.BytesIO(gzip.compress(record("huge", bytes(64 << 20)), 1))
     tracemalloc.start()
