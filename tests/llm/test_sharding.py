@@ -19,6 +19,30 @@ def test_the_permutation_is_a_bijection_that_can_be_undone(size):
     assert list(permutation.backward(positions)) == list(range(size))
 
 
+def plain_position(number: int, size: int, seed: int = 0) -> int:
+    """Eight Feistel rounds with SplitMix64 on one number, repeated until it is below the size."""
+
+    def scramble(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for step in range(8):
+        left, right = right, left ^ scramble(right + scramble(scramble(seed) + step)) % side
+    position = right * side + left
+    return position if position < size else plain_position(position, size, seed)
+
+
+@pytest.mark.parametrize("size, seed", [(1, 0), (17, -7), (1000, 3), (10**13, 2**40)])
+def test_the_permutation_equals_a_network_on_single_numbers(size, seed):
+    numbers = range(0, size, -(-size // 200))
+    wanted = [plain_position(number, size, seed) for number in numbers]
+    assert Permutation(size, seed).forward(numbers).tolist() == wanted
+
+
 def test_the_permutation_scatters_neighbours_and_follows_the_seed():
     numbers = np.arange(20_000)
     first, second = (Permutation(10**13, seed).forward(numbers) for seed in (0, 1))
@@ -31,7 +55,7 @@ def test_the_permutation_scatters_neighbours_and_follows_the_seed():
 
 def test_the_job_puts_each_row_where_its_number_says(spark, sample_folder, many_partitions):
     rows = run_sql("SELECT doc_id, encode(text) FROM documents ORDER BY doc_id", sample_folder)
-    positions = Permutation(len(rows)).forward(range(len(rows))).tolist()
+    positions = [plain_position(number, len(rows)) for number in range(len(rows))]
     assert bag(queries.shard_assignment(spark, sample_folder)) == bag(
         (doc_id, len(text) + 8, zlib.crc32(text), "rows", position % 24, position // 24, None)
         for (doc_id, text), position in zip(rows, positions)

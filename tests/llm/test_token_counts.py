@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.llm import queries
 from lastro.llm.token_counts import TokenFormat, count_tokens
 from lastro.sources.files import list_files
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, odd_rows
+from tests.support.deliveries import frame
 
 
 def walk(name, ids, separators):
@@ -60,3 +62,14 @@ def test_a_block_may_hold_very_many_documents(spark, tmp_path):
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert count_tokens(list_files(spark, str(tmp_path)), TokenFormat([0])).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+def test_the_job_names_every_document_of_its_files(spark, tmp_path, rows):
+    encoded, names = [(row[0], (row[1] or "").encode()) for row in rows], []
+    for file, own in (("a.bin", encoded[::2]), ("b.bin", encoded[1::2])):
+        np.array([n for _, text in own for n in (*text, 256)], "<u2").tofile(tmp_path / file)
+        names += [(doc_id, file, number, "extra") for number, (doc_id, _) in enumerate(own)] * 2
+    names = frame(spark, "doc_id long, file string, document long, n_tokens string", names)
+    counted = queries.token_counts(list_files(spark, str(tmp_path)), TokenFormat([256]), names)
+    assert bag(counted) == bag((doc_id, len(text), True) for doc_id, text in encoded)
