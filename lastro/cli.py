@@ -23,7 +23,7 @@ from lastro.plans.star import set_holidays
 from lastro.plans.totals import layer_totals, refined_totals
 from lastro.plans.tracing import trace_entries
 from lastro.plans.views import MONTHLY_RESULT, refresh_view
-from lastro.plans.withdrawn import Withdrawal
+from lastro.plans.withdrawn import Withdrawal, is_withdrawn
 from lastro.quality.audit import audit_constraints, offending_rows
 from lastro.reports import cash, forecast, groups, matching, open_items, partners, results
 from lastro.reports.release import release_credit_history
@@ -130,7 +130,8 @@ def refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def revisions(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Record how the raw ledger's load days up to a complete one revised each month's result."""
-    record_revisions(warehouse, raw_layer(warehouse), _run(options), options.through)
+    feeds = raw_layer(warehouse).where(~is_withdrawn(warehouse))
+    record_revisions(warehouse, feeds, _run(options), options.through)
     return warehouse.read(REVISIONS).orderBy("load_day", ascending=False)
 
 
@@ -248,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
     own = command(withdraw)
     own.add_argument("system")
-    own.add_argument("between", type=date.fromisoformat, nargs=2, help="the first and last load day")
+    own.add_argument("between", type=date.fromisoformat, nargs=2, help="first and last load day")
     command(trace).add_argument("ids", nargs="+")
     command(refresh)
     command(revisions).add_argument("through", type=date.fromisoformat)

@@ -82,20 +82,22 @@ def serve_sql_lookups(
     catalog.register(*trusted.TABLES, *refined.TABLES)
 
     def select(name: str, table: Table, condition: str, values: Sequence) -> DataFrame:
-        columns = ", ".join([TRANSACTION_ID, f"{table.period_of} AS data_transacao", *SERVED_COLUMNS])
-        query = f"SELECT '{name}' AS selection, {columns} FROM {catalog.name(table)} WHERE {condition}"
-        return spark.sql(query, list(values))
+        rows = spark.sql(f"SELECT * FROM {catalog.name(table)} WHERE {condition}", list(values))
+        day = f"{table.period_of} AS data_transacao"
+        return rows.selectExpr(f"'{name}' AS selection", TRANSACTION_ID, day, *SERVED_COLUMNS)
 
     def by_member(name: str, ids: Sequence[str]) -> DataFrame:
-        return select(name, fact, f"id_{name}_natural IN ({', '.join('?' * len(ids)) or 'NULL'})", ids)
+        places = ", ".join("?" * len(ids)) or "NULL"
+        return select(name, fact, f"id_{name}_natural IN ({places})", ids)
 
+    accrued = "data_competencia BETWEEN ? AND ?"
     return stack(
         [
             select("tempo", fact, "data BETWEEN ? AND ?", days),
             by_member("area", areas),
             by_member("parceiro", partners),
             by_member("categoria", categories),
-            select("competencia", trusted.TRANSACTIONS, "data_competencia BETWEEN ? AND ?", accrual_days),
+            select("competencia", trusted.TRANSACTIONS, accrued, accrual_days),
         ]
     )
 

@@ -12,18 +12,21 @@ def _unchecked(feed: raw.Feed) -> tuple[Field, ...]:
     return tuple(Field(field.name, field.type) for field in feed.fields)
 
 
-QUARANTINE = {
-    feed: Table(
+def _quarantine(feed: raw.Feed) -> Table:
+    entry = (raw.ENTRY_ID,) if feed in raw.LEDGER_FEEDS else ()
+    by_entry = tuple(field.name for field in entry)
+    return Table(
         "quarantine",
         feed.name,
         f"Deliveries of {feed.full_name} that the trusted layer refuses, untouched",
-        (*_unchecked(feed), required("reasons"), required("n_copies", "bigint"), *STAMPS),
+        (*_unchecked(feed), required("reasons"), required("n_copies", "bigint"), *STAMPS, *entry),
         grain=("ingestion_id",),
-        period_of="ingestion_ts" if feed in raw.LEDGER_FEEDS else None,
-        searched_by=("ingestion_id",) if feed in raw.LEDGER_FEEDS else (),
+        order=by_entry,
+        searched_by=("ingestion_id", *by_entry) if entry else (),
     )
-    for feed in (*raw.TABLES, raw.CURRENCIES)
-}
+
+
+QUARANTINE = {feed: _quarantine(feed) for feed in (*raw.TABLES, raw.CURRENCIES)}
 
 FACT_QUARANTINE = {
     fact: Table(

@@ -51,6 +51,7 @@ def _master(
         grain=(natural_id, "vigencia_inicio"),
         bucket_of=natural_id if grows else None,
         order=(natural_id, "vigencia_inicio"),
+        searched_by=(natural_id, key) if grows else (),
         unaudited=(_IS_FIRST.name,),
         placeholder=placeholder,
     )

@@ -47,7 +47,7 @@ def _rank(column: str, sample: list[bytes]) -> str:
 
 
 def _steps(dimensions: int) -> list[int]:
-    """For each state and corner of a cube: the corner's turn * the number of states + its own state.
+    """For each state and corner of a cube: the corner's turn * states + the state within it.
 
     A state is the corner and the axis by which the curve enters a cube, as in Hamilton and
     Rau-Chaplin, "Compact Hilbert Indices" (2008).
@@ -64,6 +64,7 @@ def _steps(dimensions: int) -> list[int]:
         for turn in range(corners):
             odd = max(turn - 1, 0) | 1
             twist = (odd ^ odd + 1).bit_length() - 1 if turn else 0
-            inner = (entry ^ gray_code(odd - 1, axis)) * dimensions + (axis + twist + 1) % dimensions
+            inner_entry = entry ^ gray_code(odd - 1, axis)
+            inner = inner_entry * dimensions + (axis + twist + 1) % dimensions
             steps[state, entry ^ gray_code(turn, axis)] = turn * states + inner
     return [steps[place] for place in sorted(steps)]

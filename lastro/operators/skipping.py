@@ -20,8 +20,8 @@ def key_conditions(keys: DataFrame, listed: int = LISTED_KEYS) -> list[Column]:
     """
     [(name, kind)] = keys.dtypes
     values = keys.dropna().select(F.col(name).cast("binary" if kind == "string" else kind))
-    lowest, highest = (values.distinct().orderBy(end(name)).limit(listed) for end in (F.asc, F.desc))
-    ends = list(dict.fromkeys(literal(value) for (value,) in sorted(lowest.union(highest).collect())))
+    low, high = (values.distinct().orderBy(way(name)).limit(listed) for way in (F.asc, F.desc))
+    ends = list(dict.fromkeys(literal(value) for (value,) in sorted(low.union(high).collect())))
     conditions = [f"{name} IN ({', '.join(ends)})" if ends else "false"]
     if len(ends) == 2 * listed:
         conditions.append(f"{name} > {ends[listed - 1]} AND {name} < {ends[listed]}")

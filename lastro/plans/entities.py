@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lastro.functions.lineage import load_day
 from lastro.functions.parties import split_address, split_contact
 from lastro.functions.text import clean_description, fold
+from lastro.functions.values import value_of
 from lastro.model import domains, raw, trusted
 from lastro.model.sides import Side
 from lastro.model.table import Table
@@ -48,6 +49,13 @@ ENTRY_PARENTS = {
 }
 
 
+def with_entry_id(deliveries: DataFrame, feed: raw.Feed) -> DataFrame:
+    """Add to deliveries of entries or settlements the entry's id, by which they are searched."""
+    if feed not in raw.LEDGER_FEEDS:
+        return deliveries
+    return deliveries.withColumn(TRANSACTION_ID, value_of(feed["id_transacao_raw"]))
+
+
 def screen_currencies(deliveries: DataFrame) -> Screening:
     return screen(deliveries, raw.CURRENCIES).require(
         Rule("codigo_iso", "length(codigo_iso) = 3", "length"),

@@ -10,10 +10,10 @@ Stored entries and settlements are searched for by id, so a batch costs what it
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from lastro.model.run import Run
 from lastro.model.sides import Side
 from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
-from lastro.operators.changes import ACTION, DELETED, INSERTED, UPDATED
+from lastro.operators.changes import ACTION, DELETED, SIGN
 from lastro.operators.deliveries import latest
 from lastro.operators.history import END, START, with_version
 from lastro.operators.joins import among, lookup, sift
@@ -36,7 +36,14 @@ from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
 from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
 from lastro.plans.masters import deliveries_of, draft_journal, ids_in
-from lastro.plans.merging import Upstream, members, merge, stored_rows, with_keys
+from lastro.plans.merging import (
+    Upstream,
+    members,
+    merge,
+    stored_rows,
+    with_keys,
+    without_placeholder,
+)
 from lastro.plans.quarantine import quarantine, worth_retrying
 from lastro.plans.searching import rows_with
 from lastro.plans.withdrawn import is_withdrawn, withdrawals
@@ -56,13 +63,16 @@ _REFUSED_ENTRIES = QUARANTINE[raw.TRANSACTIONS]
 _INHERITED = ("transacao_sk", "moeda_sk", "codigo_iso")
 
 
-def load_transactions(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
+def load_transactions(
+    warehouse: Warehouse, batch: Feeds, run: Run, await_employees: Callable = lambda: None
+) -> None:
     """Upsert a batch of entries and bookkeeping details, and catch up with the masters.
 
     Stored entries are re-pointed where a late master change gives their date another version.
-    Quarantined ones are judged again once a member that they name has arrived.
+    Quarantined ones are judged again once a member that they name has arrived. No entry is refused
+    for its employee, so those may still be loading until ``await_employees`` returns.
     """
-    _TransactionLoad(warehouse, batch, run).execute()
+    _TransactionLoad(warehouse, batch, run).execute(await_employees)
 
 
 def load_settlements(warehouse: Warehouse, batch: Feeds, run: Run, side: Side) -> None:
@@ -94,10 +104,14 @@ class _Load(ABC):
 
     def __init__(self, warehouse: Warehouse, batch: Feeds, run: Run):
         self.warehouse, self.batch, self.run = warehouse, batch, run
-        self.upstream = Upstream(warehouse, self.table, self.parents)
+        self.is_increment = warehouse.exists(self.table)
         self.awaited = Upstream(warehouse, QUARANTINE[self.feed], self.awaited_parents)
         self.is_withdrawn = is_withdrawn(warehouse)
 
+    @cached_property
+    def upstream(self) -> Upstream:
+        return Upstream(self.warehouse, self.table, self.parents)
+
     @abstractmethod
     def arrivals(self) -> dict[str, DataFrame]:
         """For each raw column that names a parent, the ids whose standing has changed."""
@@ -130,18 +144,19 @@ class _Load(ABC):
     def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
         """The winners as the table stores them, and the rejected as the quarantine does."""
 
-    def execute(self) -> None:
+    def execute(self, await_parents: Callable[[], object] = lambda: None) -> None:
         warehouse, batch = self.warehouse, self.batch
         details = [feed for feed in self.side_feeds if feed in batch]
-        caught_up = self.upstream.unchanged and self.awaited.unchanged
-        if caught_up and not details and self.feed not in batch:
-            return
+        if not details and self.feed not in batch:
+            await_parents()
+            if self.upstream.unchanged and self.awaited.unchanged:
+                return
 
         with Scratch(warehouse.spark) as scratch:
             (judged, accepted, rejected), outdated, *journals = concurrently(
                 warehouse.spark,
                 partial(self._judge, scratch),
-                partial(self._find_outdated, scratch),
+                partial(self._find_outdated, scratch, await_parents),
                 *(partial(draft_journal, warehouse, batch, feed) for feed in details),
             )
             winners, stored = self._compete(self.tidy(accepted), outdated)
@@ -166,8 +181,9 @@ class _Load(ABC):
             judged = stack([judged, scratch.keep(retried)])
         return judged, *self.screen(self.narrow(judged.where(~self.is_withdrawn))).sort_out(scratch)
 
-    def _find_outdated(self, scratch: Scratch) -> list[DataFrame]:
-        found = self.outdated() if self.warehouse.exists(self.table) else []
+    def _find_outdated(self, scratch: Scratch, await_parents: Callable) -> list[DataFrame]:
+        await_parents()
+        found = self.outdated() if self.is_increment else []
         if withdrawals(self.warehouse):
             found.append(ids_in(self.batch[self.feed].where(self.is_withdrawn), self.feed))
         return [scratch.keep(stack(found).distinct())] if found else []
@@ -177,7 +193,7 @@ class _Load(ABC):
         warehouse, table, key = self.warehouse, self.table, self.table.natural_id
         ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
-        if warehouse.exists(table):
+        if self.is_increment:
             # A stored row that is withdrawn or has lost a parent only hands on its key.
             orphaned = " OR ".join(f"{f.name} IS NULL" for f in table.foreign_keys if f.required)
             standing = F.when(~self.is_withdrawn & ~F.expr(orphaned), F.col("ingestion_ts"))
@@ -206,7 +222,9 @@ class _TransactionLoad(_Load):
 
     def screen(self, deliveries: DataFrame) -> Screening:
         def find_member(rows: DataFrame, master: Table) -> tuple[DataFrame, str]:
-            return self._point(rows, master), f"{master.key} IS NOT NULL"
+            [field] = (own for own in self.feed.payload if own.read_name == master.natural_id)
+            named = deliveries.select(value_of(field))
+            return self._point(rows, master, named), f"{master.key} IS NOT NULL"
 
         return entities.screen_transactions(deliveries, find_member)
 
@@ -244,43 +262,49 @@ class _TransactionLoad(_Load):
         found = []
         if raw.BOOKKEEPING in self.batch:
             found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
-        changes = {master: self.upstream.changes(master) for master in _NAMED_IN}
-        changes = {master: rows for master, rows in changes.items() if rows is not None}
-        if changes and (first_day := _first_moved_day(changes)):
-            found.append(self._pointing_elsewhere(changes, first_day))
+        if masters := list(filter(self.upstream.has_changed, _NAMED_IN)):
+            found += self._pointing_elsewhere(masters)
         return found
 
-    def _pointing_elsewhere(self, changes: dict[Table, DataFrame], first_day: date) -> DataFrame:
-        """The entries that changes of the masters move, from one scan of the later periods."""
+    def _pointing_elsewhere(self, masters: list[Table]) -> list[DataFrame]:
+        """Any entries that changes of the masters move, from one scan of the periods concerned."""
 
         def member(master: Table, column: str) -> Column:
             return F.concat(F.lit(f"{master.name}/"), column).alias("member")
 
+        moved = stack(
+            _moved_members(self.upstream, m).select(member(m, m.natural_id), "day") for m in masters
+        )
+        if not (first_day := moved.agg(F.min("day")).first()[0]):
+            return []
         pointers = row_per(
-            {"member": member(m, _NAMED_IN[m]), "old": F.col(m.key)} for m in changes
+            {"member": member(m, _NAMED_IN[m]), "old": F.col(m.key)} for m in masters
         )
-        changed = stack(rows.select(member(m, m.natural_id)) for m, rows in changes.items())
         histories = stack(
             members(self.warehouse, m).select(
                 member(m, m.natural_id), F.col(m.key).alias("key"), START, END, "is_first"
             )
-            for m in changes
+            for m in masters
         )
         entries = self.warehouse.read_around(self.table, first_day, None)
-        concerned = among(entries.select(TRANSACTION_ID, "data_transacao", pointers), changed)
+        entries = entries.select(TRANSACTION_ID, "data_transacao", pointers)
+        concerned = among(entries, moved.select("member"))
         pointed = with_version(concerned, histories, "member", "data_transacao", "key")
-        return pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)
+        return [pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)]
 
     def relink(self, stored: DataFrame) -> DataFrame:
+        rows = stored
         for master in filter(self.upstream.has_changed, ENTRY_PARENTS.values()):
-            stored = self._point(stored.drop(master.key), master)
-        return stored
+            rows = self._point(rows.drop(master.key), master, stored.select(master.natural_id))
+        return rows
 
     def complete(self, winners: DataFrame, ids: DataFrame | None) -> DataFrame:
         """Add what an entry may lack: bookkeeping details, its employee and its currency."""
         details = deliveries_of(self.warehouse, self.batch, raw.BOOKKEEPING, ids)
         booked = entities.with_bookkeeping(winners, details)
-        pointed = self._point(self._point(booked, trusted.CURRENCIES), trusted.EMPLOYEES)
+        bookers = details.select(value_of(raw.BOOKKEEPING["id_funcionario_raw"]))
+        priced = self._point(booked, trusted.CURRENCIES, winners.select("moeda_informada"))
+        pointed = self._point(priced, trusted.EMPLOYEES, bookers)
         employee = F.when(F.isnotnull("funcionario_sk"), F.col("funcionario_informado"))
         return pointed.withColumns(
             {
@@ -290,27 +314,34 @@ class _TransactionLoad(_Load):
             }
         )
 
-    def _point(self, entries: DataFrame, master: Table) -> DataFrame:
-        """Add the key of the master's version for each entry's date; null for an unknown member."""
-        named_in = _NAMED_IN[master]
-        history = members(self.warehouse, master).withColumnRenamed(master.natural_id, named_in)
-        return with_version(entries, history, named_in, "data_transacao", master.key)
+    def _point(self, entries: DataFrame, master: Table, named: DataFrame) -> DataFrame:
+        """Add the key of the master's version for each entry's date; null for an unknown member.
 
+        After the first load, a large master is searched for just the ids that are ``named``.
+        """
+        warehouse, named_in = self.warehouse, _NAMED_IN[master]
+        history = warehouse.read(master)
+        if master.searched_by and self.is_increment:
+            history = rows_with(warehouse, master, named.toDF(master.natural_id))
+        spans = without_placeholder(history, master).withColumnRenamed(master.natural_id, named_in)
+        return with_version(entries, spans, named_in, "data_transacao", master.key)
 
-def _first_moved_day(changes: dict[Table, DataFrame]) -> date | None:
-    """The earliest date of an entry for which a version has come or gone; None if there is none.
 
-    A first version answers for all earlier days too. But no entry is stored before its area,
-    account and partner, so a new one of those moves nothing.
-    """
-
-    def days(master: Table, rows: DataFrame) -> DataFrame:
-        moving = rows.where(F.col(ACTION) != UPDATED)
-        if master in ENTRY_PARENTS.values():
-            moving = moving.where(f"NOT ({ACTION} = '{INSERTED}' AND is_first AND is_current)")
-        return moving.selectExpr(f"IF(is_first, DATE '{date.min}', {START}) AS day")
+def _moved_members(upstream: Upstream, master: Table) -> DataFrame:
+    """The members of which a version has come or gone, with the first ``day`` that it answers for.
 
-    return stack(days(*change) for change in changes.items()).agg(F.min("day")).first()[0]
+    No entry is stored before its area, account and partner, so a new one of those moves nothing.
+    """
+    day = F.expr(f"IF(is_first, DATE '{date.min}', {START}) AS day")
+    moved = (
+        upstream.signed_changes(master)
+        .groupBy(master.natural_id, master.key, day, "is_first")
+        .agg(F.sum(SIGN).alias("net"))
+        .where("net != 0")
+        .groupBy(master.natural_id)
+        .agg(F.min("day").alias("day"), F.expr("sum(IF(is_first, net, 0)) > 0 AS is_new"))
+    )
+    return moved.where("NOT is_new") if master in ENTRY_PARENTS.values() else moved
 
 
 class _SettlementLoad(_Load):
@@ -322,16 +353,13 @@ class _SettlementLoad(_Load):
         super().__init__(warehouse, batch, run)
 
     def arrivals(self) -> dict[str, DataFrame]:
-        ids = []
-        if (changes := self.awaited.changes(trusted.TRANSACTIONS)) is not None:
-            ids.append(changes.select(TRANSACTION_ID))
-        if (changes := self.awaited.changes(_REFUSED_ENTRIES)) is not None:
-            ids.append(ids_in(changes, raw.TRANSACTIONS))
+        changes = map(self.awaited.changes, self.awaited_parents)
+        ids = [rows.select(TRANSACTION_ID) for rows in changes if rows is not None]
         return {"id_transacao_raw": stack(ids)} if ids else {}
 
     def screen(self, deliveries: DataFrame) -> Screening:
-        settled = deliveries.select(value_of(self.feed["id_transacao_raw"]).alias(TRANSACTION_ID))
-        entries = rows_with(self.warehouse, trusted.TRANSACTIONS, settled)
+        settled = entities.with_entry_id(deliveries, self.feed).select(TRANSACTION_ID)
+        entries = rows_with(self.warehouse, trusted.TRANSACTIONS, settled, self.is_increment)
         entries = entries.select(TRANSACTION_ID, *_INHERITED)
         return entities.screen_settlements(deliveries, self.side, entries)
 
@@ -358,5 +386,7 @@ class _SettlementLoad(_Load):
         return lookup(stored, now, TRANSACTION_ID).withColumns(inherited).drop("_now")
 
     def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
-        refused = ids_in(self.warehouse.read(_REFUSED_ENTRIES), raw.TRANSACTIONS)
-        return outcome.winners, entities.explain_orphans(outcome.rejected, refused)
+        named = entities.with_entry_id(outcome.rejected, self.feed).select(TRANSACTION_ID)
+        refused = rows_with(self.warehouse, _REFUSED_ENTRIES, named, self.is_increment)
+        explained = entities.explain_orphans(outcome.rejected, refused.select(TRANSACTION_ID))
+        return outcome.winners, explained

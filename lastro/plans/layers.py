@@ -1,6 +1,7 @@
 """Whole stages of the warehouse: parents before children, independent tables side by side."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from functools import partial
 
 from lastro.model import raw, trusted
@@ -8,7 +9,7 @@ from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.plans import entries, masters, star
 from lastro.plans.quarantine import count_rules
-from lastro.session import concurrently
+from lastro.session import concurrently, side_jobs
 from lastro.sources.feeds import Feeds
 from lastro.sources.warehouse import Warehouse
 
@@ -20,12 +21,14 @@ def load_areas_and_employees(warehouse: Warehouse, batch: Feeds, run: Run) -> No
 
 def load_masters(warehouse: Warehouse, batch: Feeds, run: Run) -> None:
     """Load currencies, areas, employees, accounts and partners."""
-    others = (masters.load_currencies, masters.load_categories, masters.load_partners)
-    concurrently(
-        warehouse.spark,
-        partial(load_areas_and_employees, warehouse, batch, run),
-        *(partial(load, warehouse, batch, run) for load in others),
-    )
+    _load_other_masters(warehouse, batch, run, load_areas_and_employees)
+
+
+def _load_other_masters(warehouse: Warehouse, batch: Feeds, run: Run, beside: Callable):
+    """Load currencies, accounts and partners beside another loader, and return its result."""
+    loaders = (beside, masters.load_currencies, masters.load_categories, masters.load_partners)
+    jobs = (partial(load, warehouse, batch, run) for load in loaders)
+    return concurrently(warehouse.spark, *jobs)[0]
 
 
 def load_trusted(
@@ -36,8 +39,14 @@ def load_trusted(
     Each table is published whole or not at all, and merging a batch again changes nothing, so a
     stopped load is completed by running it again.
     """
-    load_masters(warehouse, batch, run)
-    entries.load_transactions(warehouse, batch, run)
+    with side_jobs(warehouse.spark) as start:
+
+        def areas_then_employees(*given) -> Future:
+            masters.load_areas(*given)
+            return start(partial(masters.load_employees, *given))
+
+        employees = _load_other_masters(warehouse, batch, run, areas_then_employees)
+        entries.load_transactions(warehouse, batch, run, employees.result)
     load_side = partial(entries.load_settlements, warehouse, batch, run)
     concurrently(warehouse.spark, *(partial(load_side, side) for side in sides))
     count_rules(warehouse)

@@ -164,7 +164,7 @@ def signed_changes_since(warehouse: Warehouse, table: Table, version: int) -> Da
 
     def whole(parts: Collection[Part], sign: int) -> DataFrame:
         rows = warehouse.read(table, version=Version(parts=tuple(sorted(parts))))
-        return rows.select(*(f.name for f in former_fields(table)), F.lit(sign).alias(SIGN))
+        return rows.selectExpr(*(own.name for own in former_fields(table)), f"{sign} AS {SIGN}")
 
     current = warehouse.version(table)
     if version == 0:
@@ -240,8 +240,9 @@ def _verify(warehouse: Warehouse, table: Table, rows: DataFrame, few_rows: bool
         return 0
 
     def parent_rows(parent: Table) -> DataFrame:
-        if few_rows and parent.natural_id in parent.searched_by:
-            return rows_with(warehouse, parent, rows.select(parent.natural_id))
+        for column in (parent.key, parent.natural_id) if few_rows else ():
+            if column in parent.searched_by:
+                return rows_with(warehouse, parent, rows.select(column))
         return warehouse.read(parent)
 
     return max(enforce(rows, table, parent_rows), warehouse.version(table).last_key)

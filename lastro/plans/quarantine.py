@@ -9,10 +9,12 @@ from lastro.functions.values import value_of
 from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
+from lastro.operators.changes import SIGN
 from lastro.operators.joins import among_any
 from lastro.operators.shaping import stack
+from lastro.plans.entities import with_entry_id
 from lastro.plans.merging import Upstream, create, merge
-from lastro.plans.searching import Search
+from lastro.plans.searching import Search, rows_with
 from lastro.sources.warehouse import Draft, Warehouse
 
 
@@ -24,7 +26,7 @@ def quarantine(
     A disjoint run adds its copies to those counted before, unless it has done so already. Any
     other run may be a replay, so the higher count stands.
     """
-    table = QUARANTINE[feed]
+    table, rejected = QUARANTINE[feed], with_entry_id(rejected, feed)
     if not warehouse.exists(table):
         return create(warehouse, table, rejected, run)
     replacing = Search(warehouse, table, judged.select("ingestion_id")).rows()
@@ -43,26 +45,35 @@ def worth_retrying(
     ``arrivals`` gives, for a raw column, the natural ids of such parents.
     """
     table = QUARANTINE[feed]
-    named = warehouse.read(table).withColumns({f"_{c}": value_of(feed[c]) for c in arrivals})
-    waiting = among_any(named, {f"_{column}": ids for column, ids in arrivals.items()})
+    if list(arrivals) == ["id_transacao_raw"]:
+        waiting = rows_with(warehouse, table, arrivals["id_transacao_raw"])
+    else:
+        named = warehouse.read(table).withColumns({f"_{c}": value_of(feed[c]) for c in arrivals})
+        waiting = among_any(named, {f"_{column}": ids for column, ids in arrivals.items()})
     return waiting.selectExpr(*feed.columns, "0L AS n_copies")
 
 
 def count_rules(warehouse: Warehouse) -> DataFrame:
-    """Store and return how many deliveries are in quarantine per table, source system and rule."""
+    """Store and return how many deliveries are in quarantine per table, source system and rule.
+
+    The counts follow the quarantines' changes, so earlier deliveries are not read again.
+    """
     tables = [table for table in QUARANTINE.values() if warehouse.exists(table)]
     upstream = Upstream(warehouse, RULE_COUNTS, tables)
-    if tables and not upstream.unchanged:
+    if changed := list(filter(upstream.has_changed, tables)):
         broken = stack(
-            warehouse.read(table).selectExpr(
-                f"'{table.name}' AS tabela", "source_system", "reasons", "n_copies"
+            upstream.signed_changes(table).selectExpr(
+                f"'{table.name}' AS tabela", "source_system", "reasons",
+                f"{SIGN} AS n_deliveries", f"{SIGN} * n_copies AS n_rows",
             )
-            for table in tables
+            for table in changed
         )
+        by_rule = broken.withColumn("rule", F.explode(F.split("reasons", ",")))
         counts = (
-            broken.withColumn("rule", F.explode(F.split("reasons", ",")))
+            stack([by_rule, warehouse.read(RULE_COUNTS)])
             .groupBy(*RULE_COUNTS.grain)
-            .agg(F.count("*").alias("n_deliveries"), F.sum("n_copies").alias("n_rows"))
+            .agg(*(F.sum(name).alias(name) for name in ("n_deliveries", "n_rows")))
+            .where("n_deliveries > 0")
         )
         warehouse.publish(warehouse.stage(RULE_COUNTS, counts).amend(notes=upstream.notes))
     return warehouse.read(RULE_COUNTS)

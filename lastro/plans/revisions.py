@@ -32,7 +32,7 @@ _GROUP_FIELDS = tuple(Field(column.name, column.type) for column in MONTHLY_RESU
 REVISIONS = Table(
     MARTS,
     "revisoes_resultado",
-    "What each load day changed in a month's result per area and currency, and the figures after it",
+    "What each load day changed in a month's result per area and currency, and the new figures",
     (
         *_GROUP_FIELDS,
         required("load_day", "date"),

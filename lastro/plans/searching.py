@@ -18,13 +18,14 @@ class Search:
     """The rows of a table whose values in the columns of ``keys`` occur there, however often.
 
     The keys are shuffled to a table that is ``joined_by`` them, which itself stays where it lies.
+    Keys that are not ``selective``, as those of a first load, are not worth pushing into the scan.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, keys: DataFrame):
+    def __init__(self, warehouse: Warehouse, table: Table, keys: DataFrame, selective: bool = True):
         self._warehouse, self._table, self._keys = warehouse, table, keys
         self._conditions: list[Column] = [F.lit(True)]
         self._partitions = None
-        if not warehouse.version(table).parts:
+        if not (selective and warehouse.version(table).parts):
             return
         if table.bucket_of in keys.columns:
             self._partitions = warehouse.layout_of(table).partitions_in(keys, table)
@@ -45,9 +46,11 @@ class Search:
         return stack(among(stored.where(condition), self._keys) for condition in self._conditions)
 
 
-def rows_with(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
+def rows_with(
+    warehouse: Warehouse, table: Table, keys: DataFrame, selective: bool = True
+) -> DataFrame:
     """The stored rows that have the given keys."""
-    return Search(warehouse, table, keys).rows().drop(FILE)
+    return Search(warehouse, table, keys, selective).rows().drop(FILE)
 
 
 def files_of(rows: DataFrame) -> set[str | None]:

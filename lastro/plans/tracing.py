@@ -65,11 +65,11 @@ def _trace(
         .transform(_one_row_per_delivery)
     )
 
-    def marked(rows: DataFrame, flag: str, column: str, holder: Table, keys: DataFrame) -> DataFrame:
-        return mark_known(rows, column, rows_with(warehouse, holder, keys).select(column), flag)
+    def marked(rows: DataFrame, flag: str, by: str, holder: Table, keys: DataFrame) -> DataFrame:
+        return mark_known(rows, by, rows_with(warehouse, holder, keys).select(by), flag)
 
-    delivery_ids, own_ids = deliveries.select("ingestion_id"), deliveries.select("natural_id")
-    rows = marked(deliveries, "rejected", "ingestion_id", QUARANTINE[feed], delivery_ids)
+    own_ids = deliveries.select("natural_id")
+    rows = marked(deliveries, "rejected", "ingestion_id", QUARANTINE[feed], asked)
     rows = marked(rows, "published", "ingestion_id", table, asked)
     rows = marked(rows, "set_aside", "natural_id", FACT_QUARANTINE[fact], own_ids)
     rows = rows.withColumn("trusted_only", F.col("published") & F.col("set_aside"))

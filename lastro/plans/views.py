@@ -117,7 +117,8 @@ def _summed(view: SummedView, rows: DataFrame) -> DataFrame:
     groups = [column.name for column in view.groups]
     sums = (F.expr(_total(column.name, column)) for column in (view.size, *view.sums))
     in_full = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return rows.groupBy(*groups).agg(*sums).withColumn(_GROUP, F.to_json(F.struct(*groups), in_full))
+    summed = rows.groupBy(*groups).agg(*sums)
+    return summed.withColumn(_GROUP, F.to_json(F.struct(*groups), in_full))
 
 
 def _total(sql: str, column: Derived) -> str:

@@ -1,4 +1,4 @@
-"""The record of withdrawn loads. Their rows stay in the raw layer, and every loader passes them by."""
+"""The record of withdrawn loads. Their rows stay in the raw layer, and loaders pass them by."""
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time

@@ -22,10 +22,10 @@ def forecast_cash_flow(ledger: Ledger, weeks: int = 13) -> DataFrame:
     Entries are alike if they have the same type and their partners had the same rating, or none.
     """
     today, is_open = ledger.calendar.end, F.col("outstanding") > 0
-    owed = reconcile(ledger).where(f"status_pagamento != '{domains.CANCELLED}' AND valor_liquido > 0")
+    live = reconcile(ledger).where(F.col("status_pagamento") != domains.CANCELLED)
     last_day = F.when(is_open, today).otherwise(F.greatest("last_settlement", "data"))
     cells = materialize(
-        ledger.describe(owed, trusted.PARTNERS, "rating_credito")
+        ledger.describe(live.where("valor_liquido > 0"), trusted.PARTNERS, "rating_credito")
         .groupBy(
             F.struct("tipo_transacao", "rating_credito").alias("kind"),
             F.datediff(last_day, "data").alias("duration"),
@@ -46,7 +46,8 @@ def forecast_cash_flow(ledger: Ledger, weeks: int = 13) -> DataFrame:
     so_far = Window.partitionBy(*SERIES).orderBy("week")
     gained = F.sum(F.col("expected_in") - F.col("expected_out")).over(so_far)
     balance = F.expr("double(coalesce(saldo_final, 0))") + gained
-    return lookup(weekly, closing, SERIES).withColumn("projected_balance", balance).drop("saldo_final")
+    projected = lookup(weekly, closing, SERIES).withColumn("projected_balance", balance)
+    return projected.drop("saldo_final")
 
 
 def _weekly_shares(cells: DataFrame, weeks: int) -> DataFrame:
@@ -56,12 +57,13 @@ def _weekly_shares(cells: DataFrame, weeks: int) -> DataFrame:
         F.sum("n").alias("n"), F.expr("sum(IF(open_in IS NULL, n, 0)) AS n_closed")
     )
     at_risk = F.sum("n").over(Window.partitionBy("kind").orderBy(F.desc("duration")))
-    steps = counts.withColumn("staying", 1 - F.col("n_closed") / at_risk).select(
-        "kind",
-        F.product("staying").over(in_order).alias("open"),
-        F.sequence("duration", F.coalesce(F.lead("duration").over(in_order) - 1, "duration")),
+    steps = counts.withColumn("staying", 1 - F.col("n_closed") / at_risk).withColumns(
+        {
+            "open": F.product("staying").over(in_order),
+            "until": F.coalesce(F.lead("duration").over(in_order) - 1, "duration"),
+        }
     )
-    daily = steps.toDF("kind", "open", "days").selectExpr("kind", "open", "explode(days) AS duration")
+    daily = steps.selectExpr("kind", "open", "explode(sequence(duration, until)) AS duration")
     # Nothing settles after the longest duration that was seen.
     at_last = F.min("open").over(Window.partitionBy("kind"))
     later = [F.coalesce(F.lead("open", 7 * w).over(in_order), at_last) for w in range(weeks + 1)]

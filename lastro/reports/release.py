@@ -35,13 +35,17 @@ def release_credit_history(ledger: Ledger, secret: str, folder: str, least: int
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
+
+    def pseudonym(kind: str, column: str) -> Column:
+        return hmac_sha256(secret, F.concat(F.lit(f"{kind}:"), column))
+
     with Scratch(ledger.spark) as scratch:
         receivables = scratch.keep(
             reconcile(ledger)
             .where(F.col("tipo_transacao") == domains.REVENUE)
             .select(
-                hmac_sha256(secret, F.concat(F.lit("transacao:"), TRANSACTION_ID)).alias("entry_token"),
-                hmac_sha256(secret, F.concat(F.lit("parceiro:"), _PARTNER)).alias("partner_token"),
+                pseudonym("transacao", TRANSACTION_ID).alias("entry_token"),
+                pseudonym("parceiro", _PARTNER).alias("partner_token"),
                 F.trunc("data", "month").alias("month_start"),
                 "codigo_iso", "status_pagamento", "valor_liquido", "settled", _PARTNER,
             )
@@ -61,7 +65,8 @@ def hmac_sha256(secret: str, message: Column) -> Column:
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def blank_rare_profiles(partners: DataFrame, least: int) -> DataFrame:

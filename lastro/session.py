@@ -1,7 +1,8 @@
 """Spark session settings, and running independent jobs side by side."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,6 +49,13 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """
     if len(jobs) <= 1:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with side_jobs(spark, len(jobs)) as start:
+        futures = list(map(start, jobs))
     return [future.result() for future in futures]
+
+
+@contextmanager
+def side_jobs(spark: SparkSession, at_once: int = 1) -> Iterator[Callable[[Callable], Future]]:
+    """Gives a function that starts a job beside the block, which ends only when they all have."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))

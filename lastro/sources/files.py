@@ -47,7 +47,8 @@ def entries_of(folder: str) -> Iterator[Entry]:
         for item in found:
             # A sender may rename its temporary file at any moment.
             with suppress(FileNotFoundError):
-                facts = () if item.is_dir() else (item.stat().st_size, item.stat().st_mtime_ns // 1000)
+                status = item.stat()
+                facts = () if item.is_dir() else (status.st_size, status.st_mtime_ns // 1000)
                 yield Entry(item.name, *facts)
 
 

@@ -45,7 +45,7 @@ class Layout:
         if self.months < 1 or 12 % self.months:
             raise ValueError(f"periods of {self.months} months do not divide a year")
         if min(astuple(self)) < 1:
-            raise ValueError("there must be at least one bucket, and one row to each part of a file")
+            raise ValueError("all numbers of buckets and rows must be at least 1")
 
     def buckets_of(self, table: Table) -> int:
         """The number of buckets, of either kind, that a table has; 0 if it has none."""

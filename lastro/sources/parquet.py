@@ -1,4 +1,4 @@
-"""Writing a table's Parquet files so that scans can skip and joins need no shuffle, and reading them.
+"""A table's Parquet files, written and read so that scans can skip and joins need no shuffle.
 
 Spark knows of buckets only through its catalog. So files with buckets are written and opened as an
 external table, whose name is dropped again at once. That leaves the files as they are.
@@ -46,7 +46,7 @@ def write_files(rows: DataFrame, table: Table, layout: Layout, folder: str, in_p
 
 
 def read_files(data: Location, paths: Sequence[str], table: Table, buckets: int = 0) -> DataFrame:
-    """Some files and folders of a table. Told their ``buckets``, Spark joins them where they lie."""
+    """Some files and folders of a table. Told their ``buckets``, Spark joins them in place."""
     spark = data.spark
     if not buckets:
         reader = spark.read.schema(table.ddl).option("recursiveFileLookup", True)
@@ -89,7 +89,7 @@ def _options(table: Table, layout: Layout) -> dict[str, object]:
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    name = f"lastro_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.lastro_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

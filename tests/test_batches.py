@@ -28,7 +28,7 @@ from tests.support.plans import (
 from tests.support.stopping import stopping_after
 
 CALENDAR = Calendar(date(2024, 3, 1), date(2024, 4, 30))
-SIZES = (3000, 30_000)
+SIZES = (2100, 21_000)
 
 
 def load(warehouse: Warehouse, *deliveries) -> None:
@@ -38,16 +38,21 @@ def load(warehouse: Warehouse, *deliveries) -> None:
 
 @pytest.fixture(scope="module")
 def filled(spark, tmp_path_factory):
-    """Two warehouses of entries in two areas, each entry with a receipt and bookkeeping details."""
+    """Two warehouses whose ledger, receipts, journal, partners and quarantines all grow."""
 
     def fill(size: int) -> Warehouse:
         root, sent = str(tmp_path_factory.mktemp("batches")), [*masters(), delivery(raw.AREAS, 2)]
         for n in range(1, size):
-            day = f"2024-0{3 + n % 2}-{10 + n % 17}"
+            day, area = f"2024-0{3 + n % 2}-{10 + n % 17}", str(1 + n % 3 // 2)
             sent += [
-                delivery(raw.TRANSACTIONS, str(n), data_transacao=day, id_area_raw=str(1 + n % 3 // 2)),
+                delivery(raw.TRANSACTIONS, str(n), data_transacao=day, id_area_raw=area),
                 delivery(raw.RECEIPTS, n, id_transacao_raw=n, data_recebimento=day),
                 delivery(raw.BOOKKEEPING, n),
+                (
+                    delivery(raw.PARTNERS, n),
+                    delivery(raw.TRANSACTIONS, f"refused-{n}", valor_bruto=None),
+                    delivery(raw.RECEIPTS, -n, id_transacao_raw=-n),
+                )[n % 3],
             ]
         layout = Layout(buckets=2, join_buckets=2, file_rows=500, group_rows=100)
         load(warehouse := Warehouse(spark, root, layout, CALENDAR), *sent)
@@ -62,6 +67,7 @@ def test_a_load_reads_about_as_much_of_a_tenfold_warehouse(spark, filled):
         delivery(raw.TRANSACTIONS, "90000", "2024-05-01"),
         delivery(raw.BOOKKEEPING, 90000, "2024-05-01"),
         delivery(raw.RECEIPTS, 2000, "2024-05-01", id_transacao_raw=90000),
+        delivery(raw.RECEIPTS, 90001, "2024-05-01", id_transacao_raw=90001),
     ]
     reads = []
     for size, warehouse in zip(SIZES, filled):
@@ -99,7 +105,8 @@ def test_a_late_receipt_computes_only_its_series_from_its_day(filled, monkeypatc
         return running_balances(*given)
 
     monkeypatch.setattr(star, "running_balances", recording)
-    load(warehouse, delivery(raw.RECEIPTS, 80000, id_transacao_raw=2, data_recebimento="2024-04-01"))
+    late = delivery(raw.RECEIPTS, 80000, id_transacao_raw=2, data_recebimento="2024-04-01")
+    load(warehouse, late)
     april = [("2", "BRL", date(2024, 4, day)) for day in range(1, 31)]
     assert values(computed, *table.grain) == april
     after = keyed(warehouse.read(table), *table.grain)
@@ -114,7 +121,7 @@ def test_a_split_ledger_keeps_its_rows_and_is_still_found_by_id(filled):
     assert_same(warehouse.read(table), rows)
     star.load_transaction_fact(warehouse, Run())
     assert warehouse.version(refined.FACT_TRANSACTIONS) == fact
-    changed = (delivery(raw.TRANSACTIONS, str(n), "2024-06-01", descricao="new") for n in range(1, 9))
+    changed = (delivery(raw.TRANSACTIONS, id, "2024-06-01", descricao="new") for id in "12345678")
     layers.load_trusted(warehouse, feeds_of(warehouse.spark, *changed), Run(), sides=())
     counts = warehouse.read(table).selectExpr("count(*)", "count_if(descricao_limpa = 'new')")
     assert counts.first() == (len(rows), 8) and warehouse.version(table).buckets == 6

@@ -163,7 +163,7 @@ def published(spark, loaded):
     return database, records(publish_star(loaded, database))
 
 
-def test_a_database_gets_the_whole_star_and_enforces_its_keys(spark, loaded, published, messy_folder):
+def test_a_database_gets_the_star_and_enforces_its_keys(spark, loaded, published, messy_folder):
     (database, totals), fact = published, refined.FACT_PAYMENTS
     assert_same(totals, expected("publish_star_to_database", messy_folder))
     for table in (refined.DIM_EMPLOYEE, refined.FACT_TRANSACTIONS):

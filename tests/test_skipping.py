@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.model import refined, trusted
+from lastro.model import refined
 from lastro.model.run import Run
 from lastro.model.table import Field, Table, required
 from lastro.operators.curves import hilbert_sql
@@ -53,7 +53,7 @@ def test_sifting_loses_no_row_and_lets_few_strangers_through(spark):
 
 
 @pytest.mark.parametrize("table", [SEARCHED, JOINED], ids=["searched", "joined"])
-def test_a_merge_of_a_hundred_rows_reads_no_more_of_a_tenfold_table(spark, tmp_path, table):
+def test_a_search_for_a_hundred_ids_reads_no_more_of_a_tenfold_table(spark, tmp_path, table):
     batch, reads = dated(spark.range(0, 200_000, 2000), amount=1), []
     for size in (200_000, 2_000_000):
         warehouse = Warehouse(spark, str(tmp_path / str(size)), Layout(group_rows=500))
@@ -79,15 +79,17 @@ def test_a_merge_rewrites_files_of_bounded_size(spark, tmp_path):
 def test_a_dense_batch_with_a_few_strays_is_found_by_range_and_by_list(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), Layout(group_rows=500))
     warehouse.write(SEARCHED, dated(spark.range(100_000, 400_000)))
-    ids = dated(spark.range(395_000, 410_000).union(spark.range(100_000, 390_000, 29_000)))
+    numbers = (*range(395_000, 410_000), *range(100_000, 390_000, 29_000))
+    ids = frame(spark, "id string", [(str(number),) for number in numbers])
     with counting_reads(spark) as read:
-        assert rows_with(warehouse, SEARCHED, frame(spark, "id string", ids.select("id").collect())).count() == 5010
+        assert rows_with(warehouse, SEARCHED, ids).count() == 5010
     assert read() < 40_000
 
 
 def test_a_table_is_joined_where_it_lies(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
-    warehouse, keys = Warehouse(spark, str(tmp_path / "it's 100% odd")), dated(spark.range(0, 9000, 3))
+    warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"))
+    keys = dated(spark.range(0, 9000, 3))
     for table, shuffled in ((SEARCHED, True), (JOINED, False)):
         warehouse.write(table, dated(spark.range(6000)))
         found = rows_with(warehouse, table, keys.select("id"))
@@ -107,8 +109,8 @@ def test_the_curve_visits_every_cell_by_steps_to_a_neighbour(spark, dimensions,
 
 
 def test_sql_on_the_fact_skips_most_row_groups_by_each_member(spark, tmp_path):
-    warehouse, fact = Warehouse(spark, str(tmp_path), Layout(group_rows=500)), refined.FACT_TRANSACTIONS
-    members = {"area": 25, "parceiro": 5000, "categoria": 46}
+    warehouse = Warehouse(spark, str(tmp_path), Layout(group_rows=500))
+    fact, members = refined.FACT_TRANSACTIONS, {"area": 25, "parceiro": 5000, "categoria": 46}
     rows = spark.range(200_000).selectExpr(
         "string(id) AS id_transacao_natural",
         "make_date(2024, 1 + int(id % 2), 1 + int(id % 27)) AS data",

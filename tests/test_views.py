@@ -48,7 +48,7 @@ def test_a_refreshed_view_equals_its_query_after_any_changes(spark, warehouse, c
     assert refresh_view(warehouse, BY_SHOP, Run()).isEmpty()
     for step in range(6):
         ids = pick.sample("abcdefghij", 7)
-        rows = [(n, pick.choice(["x", "X", "y", "z", None]), pick.choice([1, 5, 13, None])) for n in ids]
+        rows = [(id, pick.choice([*"xXyz", None]), pick.choice([1, 5, 13, None])) for id in ids]
         if step == 3:
             warehouse.write(SALES, frame(spark, SALES.ddl, rows))
         else:
@@ -59,7 +59,8 @@ def test_a_refreshed_view_equals_its_query_after_any_changes(spark, warehouse, c
 
 
 def test_a_refresh_reads_only_the_changes_and_lets_vanished_groups_go(spark, warehouse, change):
-    warehouse.write(SALES, spark.range(50_000).selectExpr("id", "IF(id = 7, 'a', 'b') shop", "1 amount"))
+    sales = spark.range(50_000).selectExpr("id", "IF(id = 7, 'a', 'b') AS shop", "1 AS amount")
+    warehouse.write(SALES, sales)
     refresh_view(warehouse, BY_SHOP, Run())
     change([("7", "c", 2), ("8", "b", 13)], deleting="9")
     with counting_reads(spark) as read:
@@ -80,7 +81,8 @@ def test_inexact_sums_are_refused():
 
 
 def test_revisions_recorded_with_stops_and_reruns_equal_one_run(spark, messy_folder, tmp_path):
-    warehouse, feeds = Warehouse(spark, str(tmp_path), Layout(12)), Feeds.from_folder(spark, messy_folder)
+    warehouse = Warehouse(spark, str(tmp_path), Layout(12))
+    feeds = Feeds.from_folder(spark, messy_folder)
     revisions.record_revisions(warehouse, feeds, Run(), date(2024, 3, 31))
     with stopping_after(warehouse, revisions.REVISIONS):
         revisions.record_revisions(warehouse, feeds, Run(), date(2024, 9, 30))
