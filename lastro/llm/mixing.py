@@ -6,28 +6,28 @@ the sources by highest quotient. Consecutive seats form a shard, so each shard h
 of blocks from each source and is a fair mix by itself. A source then fills its seats with the
 blocks that follow a seeded starting block, which cuts through two of its documents at most.
 
-No step needs a whole source, or all sources, in one task.
+No step needs a whole source, or all sources, in one task. Quotas are found without listing the
+blocks, so their size has no bearing on what a mix costs.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
-from lastro.llm.rows import document_key, number_rows, spare_name
+from lastro.llm.rows import WORD, document_key, number_rows, spare_name, word_count
 from lastro.operators.joins import lookup
 from lastro.operators.ordered import running_totals
 
-WORD = r"[^\x20\x09-\x0D]+"
-# Blocks are shortened until the lightest weight earns this many, so that rounding stays slight.
-_FEWEST_SEATS = 256
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``share`` times the corpus's tokens and uses none over ``max_epochs`` times."""
+    """The mix has ``share`` times the corpus's tokens and uses none over ``max_epochs`` times.
+
+    A source misses its target by about half of ``block_tokens`` at most.
+    """
 
     share: float = 1.0
     max_epochs: int = 3
@@ -42,17 +42,53 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """What a mix takes.
-
-    documents: for each input row key, doc_id, source, size, source_size, target and taken.
-    quotas: the ``blocks`` that each ``shard`` has of each ``source``.
-    spans: key, doc_id and the tokens from start to before end that go to a shard's ``seat``.
-    """
-
-    documents: DataFrame
-    quotas: DataFrame
-    spans: DataFrame
-    block_tokens: int
+    """Where each document lies in its source's stream, and the seats that each stream has won."""
+
+    recipe: Recipe
+    placed: DataFrame
+    seats: DataFrame
+
+    @property
+    def block_tokens(self) -> int:
+        return self.recipe.block_tokens
+
+    @property
+    def documents(self) -> DataFrame:
+        """For each input row key, doc_id, source, size, source_size, target and taken."""
+
+        def tokens_before(end: str) -> str:
+            return f"({end} DIV cycle * size + least(greatest({end} % cycle - offset, 0), size))"
+
+        return self.placed.selectExpr(
+            "key", "key.doc_id", "stream.source", "size", "source_size", "target",
+            f"{tokens_before('closes')} - {tokens_before('opens')} AS taken",
+        )
+
+    @property
+    def quotas(self) -> DataFrame:
+        """The ``blocks`` that each ``shard`` has of each ``source``."""
+        return self.seats.select("shard", "stream.source", "blocks")
+
+    @property
+    def spans(self) -> DataFrame:
+        """The key, doc_id and the tokens from start to before end that go to a shard's ``seat``."""
+        block = self.block_tokens
+        epoch = F.explode(F.sequence(F.lit(0), F.lit(self.recipe.max_epochs)))
+        pieces = (
+            self.placed.withColumn("epoch", epoch)
+            .withColumn("first", F.expr("epoch * cycle + offset - opens"))
+            .withColumn("low", F.expr("greatest(first, 0)"))
+            .withColumn("high", F.expr("least(first + size, closes - opens)"))
+            .where("low < high")
+            .selectExpr("*", f"explode(sequence(low DIV {block}, (high - 1) DIV {block})) AS turn")
+        )
+        filled = running_totals(self.seats, [], ["shard", "stream"], {"reach": F.col("blocks")})
+        seats = filled.withColumn("turn", F.expr("explode(sequence(won - blocks, won - 1))"))
+        return pieces.join(seats, ["stream", "turn"]).selectExpr(
+            "shard", "reach - won + turn AS seat", "key", "key.doc_id", "stream.source",
+            f"greatest(turn * {block}, low) - first AS start",
+            f"least((turn + 1) * {block}, high) - first AS end",
+        )
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
@@ -60,7 +96,7 @@ def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
     The size is the number of words unless given. A null or negative size is 0.
     """
-    size = F.regexp_count("text", F.lit(WORD)) if size is None else size
+    size = word_count() if size is None else size
     size = F.greatest(size.cast("long"), F.lit(0))
     return materialize(docs.select(document_key().alias("key"), "source", size.alias("size")))
 
@@ -82,43 +118,50 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     tokens is never taken, and repeated rows are separate documents. Equal quotients are decided
     by seeded lot.
     """
-    sources = _targets(sizes, weights, recipe)
-    block_tokens = _block_tokens(sources, recipe)
-    capacity = F.ceil(F.col("most") / block_tokens)
-    votes = F.when(F.col("target") < F.col("most"), F.col("target") / block_tokens)
-    sources = sources.withColumns({"capacity": capacity, "votes": votes.otherwise(capacity)})
-
-    placed = _place_in_streams(sizes, sources, recipe.seed)
-    pieces = _cut_into_blocks(placed, block_tokens, recipe.max_epochs)
-    house = round(sources.agg(F.sum("votes")).first()[0] or 0)
-    seats = _apportion(pieces.where("opens_block"), house, recipe)
-
-    first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "stream"), F.col("capacity"))
-    pieces = pieces.withColumn("turn", F.pmod(F.col("block") - first_block, F.col("capacity")))
-    spans = pieces.join(seats, ["stream", "turn"])
-    taken = spans.groupBy("stream", "offset", "size").agg(F.expr("sum(end - start) AS taken"))
-    documents = lookup(placed, taken, ["stream", "offset", "size"]).fillna({"taken": 0})
-    return Mix(
-        documents.select(
-            "key", "key.doc_id", "stream.source", "size", "source_size", "target", "taken"
-        ),
-        seats.groupBy("shard", "stream.source").agg(F.count("*").alias("blocks")),
-        spans.select("shard", "seat", "key", "key.doc_id", "stream.source", "start", "end"),
-        block_tokens,
+    block = recipe.block_tokens
+    capacity = F.ceil(F.col("most") / block)
+    votes = F.when(F.col("target") < F.col("most"), F.col("target") / block).otherwise(capacity)
+    sources = _targets(sizes, weights, recipe).withColumns({"capacity": capacity, "votes": votes})
+    seats = _apportion(sources.where("votes > 0").select("stream", "votes", "capacity"), recipe)
+
+    # A source gives the tokens of its endlessly repeated stream from "opens" to before "closes".
+    cycle = F.greatest("source_size", F.lit(1))
+    opens = F.pmod(F.xxhash64(F.lit(recipe.seed), "stream"), F.ceil(cycle / block)) * block
+    closes = opens + F.least(F.coalesce("won", F.lit(0)) * block, "most")
+    totals = seats.groupBy("stream").agg(F.sum("blocks").alias("won"))
+    streams = sources.join(totals, "stream", "left").select(
+        "stream", "source_size", "target",
+        cycle.alias("cycle"), opens.alias("opens"), closes.alias("closes"),
     )
+    return Mix(recipe, _place_in_streams(sizes, materialize(streams), recipe.seed), seats)
 
 
-def take_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def take_documents(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
     """Each row of ``docs``, whole and unchanged, as many times as the mix takes it.
 
-    The few documents that the mix cuts through are rounded to the nearest number of copies.
+    ``docs`` and ``size`` are those given to ``measure``. Where the mix cuts through a document, it
+    is taken if its middle is. Documents lie in the order of their lots, so two lots for each source
+    decide about all of them, and no text is shuffled unless the sources are too many to broadcast.
     """
-    key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
-    takes = mix.documents.where("size > 0").groupBy(F.struct("key", "source").alias(key))
-    takes = takes.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies))
-    keyed = docs.withColumn(key, F.struct(document_key().alias("key"), "source"))
-    chosen = lookup(keyed, takes.where(F.col(copies) > 0), key, "inner")
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    ends = ("opens", "closes")
+    lots = mix.placed.where("size > 0").groupBy("stream", "lot", "cycle", *ends)
+    middles = lots.agg(F.expr("min(offset) + sum(size) DIV 2 AS middle"))
+    last_lots = (f"max(IF(middle < {end} % cycle, lot, NULL)) AS {end}" for end in ends)
+    cut = F.expr(f"struct(max(closes DIV cycle) AS epochs, {', '.join(last_lots)})")
+
+    stream, cuts, copy = (spare_name(docs, name) for name in ("stream", "cuts", "copy"))
+    by_source = materialize(middles.groupBy("stream").agg(cut).toDF(stream, cuts))
+    lot = _lot(document_key(), mix.recipe.seed)
+    skipped, added = (F.when(lot <= F.col(cuts)[end], 1).otherwise(0) for end in ends)
+    copies = (F.col(cuts)["epochs"] + added - skipped).cast("int")
+    has_tokens = F.col("text").rlike(WORD) if size is None else size.cast("long") > 0
+    rows = lookup(docs.where(has_tokens).withColumn(stream, _stream()), by_source, stream, "inner")
+    repeated = rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+    return repeated.drop(stream, cuts, copy)
+
+
+def _lot(key: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key)
 
 
 def _stream() -> Column:
@@ -127,7 +170,7 @@ def _stream() -> Column:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each stream its source_size, the ``most`` it can give, its ``due`` and its target.
+    """For each stream its source_size, the ``most`` it can give, and its target.
 
     Sources run dry in the order of size per weight. Taking any number of the first as dry and
     sharing the rest by weight never gives more per weight than is right, so the highest is right.
@@ -145,50 +188,52 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     tokens_left = recipe.share * tokens - F.expr("most_so_far - most")
     weight_left = F.greatest(all_weight - F.expr("weight_so_far - weight"), "weight")
     per_weight = in_order.agg(F.max(tokens_left / weight_left)).first()[0] or 0.0
-    due = F.col("weight") * per_weight
-    return sources.withColumns({"due": due, "target": F.least(due, "most")})
-
+    return sources.withColumn("target", F.least(F.col("weight") * per_weight, "most"))
 
-def _block_tokens(sources: DataFrame, recipe: Recipe) -> int:
-    lightest = sources.where("target > 0").agg(F.min("due")).first()[0] or 0
-    return max(1, min(recipe.block_tokens, int(lightest / _FEWEST_SEATS)))
 
-
-def _place_in_streams(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each row with its source's figures and its ``offset`` in the source's seeded order."""
-    lot = F.xxhash64(F.lit(seed), "key").alias("lot")
+def _place_in_streams(sizes: DataFrame, streams: DataFrame, seed: int) -> DataFrame:
+    """Each row with its stream's figures, and its ``lot`` and ``offset`` in the seeded order."""
+    lot = _lot(F.col("key"), seed).alias("lot")
     # The origin only spreads a row that is repeated very often over several tasks.
     rows = sizes.select(_stream(), "key", "size", lot, F.spark_partition_id().alias("origin"))
     order = ["lot", "key", "size", "origin"]
     rows = running_totals(rows, ["stream"], order, {"reach": F.col("size")})
-    rows = rows.selectExpr("stream", "key", "size", "reach - size AS offset")
-    figures = sources.select("stream", "source_size", "target", "capacity", "votes")
-    return materialize(lookup(rows, figures, "stream"))
-
-
-def _cut_into_blocks(placed: DataFrame, block_tokens: int, epochs: int) -> DataFrame:
-    """A row for each part of a document that lies in one ``block`` of its repeated stream."""
-    epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
-    copies = placed.where("size > 0 AND votes > 0").withColumn("epoch", epoch)
-    copies = copies.withColumn("first", F.expr("epoch * source_size + offset"))
-    blocks = F.expr(f"sequence(first DIV {block_tokens}, (first + size - 1) DIV {block_tokens})")
-    block_start = F.col("block") * block_tokens - F.col("first")
-    return copies.withColumn("block", F.explode(blocks)).withColumns(
-        {
-            "start": F.greatest(block_start, F.lit(0)),
-            "end": F.least(block_start + block_tokens, "size"),
-            "opens_block": block_start >= 0,
-        }
-    )
+    rows = rows.selectExpr("stream", "key", "size", "lot", "reach - size AS offset")
+    return lookup(rows, streams, "stream")
+
 
+def _apportion(bidders: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give the seats to the highest quotients votes / (2 * turn + 1), shard after shard.
 
-def _apportion(blocks: DataFrame, house: int, recipe: Recipe) -> DataFrame:
-    """Give ``house`` seats to the highest quotients votes / (2 * turn + 1).
+    Returns each stream's ``blocks`` in a ``shard``, and all that it has ``won`` up to there. A
+    stream bids once for each block that it has, so it never wins more than it can fill.
 
-    A stream bids once for each block that it has, so it never wins more than it can fill.
+    Rounding each stream's share of a slightly smaller house gives the bids that win for sure, and
+    of a larger one all that can. Only the few bids in between have to be ranked.
     """
-    bids = blocks.selectExpr("stream", "block AS turn", "votes / (2 * block + 1) AS quotient")
+    n_bidders, all_votes = (n or 0 for n in bidders.agg(F.count("*"), F.sum("votes")).first())
+    houses = [-(-(shard + 1) * round(all_votes) // recipe.shards) for shard in range(recipe.shards)]
+    rows = bidders.select("*", F.posexplode(F.lit(houses)).alias("shard", "house"))
+
+    def rounded_share(margin: float) -> Column:
+        share = F.col("votes") * ((F.col("house") + margin) / (all_votes or 1))
+        return F.floor(F.least(F.greatest(share + 0.5, F.lit(0)), "capacity"))
+
+    # Streams that have run dry gain nothing from a larger house, so the margin may have to grow.
+    margin, unfilled = float(n_bidders), True
+    while unfilled:
+        rows = rows.withColumns({"won": rounded_share(-n_bidders), "most": rounded_share(margin)})
+        sums = {shard: own for shard, *own in rows.groupBy("shard").sum("won", "most").collect()}
+        margin, unfilled = 2 * margin, any(most < houses[s] for s, (_, most) in sums.items())
+
+    bids = rows.where("most > won").withColumn("turn", F.expr("explode(sequence(won, most - 1))"))
     lot = F.xxhash64(F.lit(recipe.seed), "stream", "turn")
-    ranked, _ = number_rows(bids, [-F.col("quotient"), lot, "stream"], "seat")
-    shard = F.expr(f"int(seat * {recipe.shards} DIV {max(house, 1)}) AS shard")
-    return ranked.where(F.col("seat") < house).select("stream", "turn", "seat", shard)
+    bids = bids.withColumns({"lowness": F.expr("-votes / (2 * turn + 1)"), "lot": lot})
+    ranked = running_totals(bids, ["shard"], ["lowness", "lot", "stream"], {"rank": F.lit(1)})
+    vacant = F.lit([house - sums.get(shard, [0])[0] for shard, house in enumerate(houses)])
+    winners = ranked.where(F.col("rank") <= F.get(vacant, "shard")).withColumn("won", F.lit(1))
+
+    both = rows.unionByName(winners.select(rows.columns))
+    totals = both.groupBy("stream", "shard").agg(F.sum("won").alias("won"))
+    earlier = F.lag("won", default=0).over(Window.partitionBy("stream").orderBy("shard"))
+    return materialize(totals.withColumn("blocks", F.col("won") - earlier).where("blocks > 0"))

@@ -32,6 +32,8 @@ from lastro.llm.token_counts import TokenFormat, count_tokens
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
+# Short blocks cost no more than long ones, and let even a small source come near its target.
+RECIPE = mixing.Recipe(block_tokens=16, shards=SHARDS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,7 +52,7 @@ def mix_in_turn(docs: DataFrame) -> mixing.Mix:
     """A mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn."""
     sizes = mixing.measure(docs)
     weights = mixing.weigh_in_turn(sizes, SOURCE_WEIGHTS)
-    return mixing.mix_sources(sizes, weights, mixing.Recipe(shards=SHARDS))
+    return mixing.mix_sources(sizes, weights, RECIPE)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +178,9 @@ def conversation_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Da
     """Every node of the conversations' prefix trie, with a digest of the ids that end there."""
     trie, node = build_trie(turns, conv_ids), ["conv_id", "depth"]
     # The ids that end at one node are listed in parts of bounded size, and the digest streams them.
-    parts = trie.ends.groupBy(F.struct(*node).alias("node"), F.expr("member >> 16 AS part")).agg(
-        F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("text")
-    )
+    ids = F.sort_array(F.collect_list("member")).cast("array<string>")
+    by_part = trie.ends.groupBy(F.struct(*node).alias("node"), F.expr("member >> 16 AS part"))
+    parts = by_part.agg(F.array_join(ids, ",").alias("text"))
     digests = joined_sha256(parts, "node", ",").select("node.*", "sha256")
     return trie.nodes.join(digests, node, "left").selectExpr(
         *node, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lastro.folders import materialize
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _INDEX_BITS = 33
 
@@ -18,7 +20,7 @@ def text_bytes() -> Column:
 
 def word_count() -> Column:
     """The runs of anything but ASCII white space in the column ``text``; null for null."""
-    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count("text", F.lit(WORD)).cast("long")
 
 
 def document_key() -> Column:

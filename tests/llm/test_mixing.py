@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastro.llm import mixing, queries
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql, words
@@ -83,6 +84,33 @@ def test_every_shard_gets_the_seats_of_the_highest_quotients(spark, many_partiti
         assert times <= math.ceil(won[source] * 8 / 6000)
 
 
+def test_a_tiny_weight_leaves_the_block_size_as_given(spark):
+    sources = ["a", "b", "tiny"]
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"),
+        F.lit("x").alias("text"),
+        F.get(F.lit(sources), F.expr("int(id % 3)")).alias("source"),
+    )
+    weights = spark.createDataFrame(list(zip(sources, (2.0, 1.0, 1e-7))), ["source", "weight"])
+    mix = mixing.mix_sources(mixing.measure(docs, F.col("doc_id") * 1_000_000), weights)
+    totals = mix.documents.groupBy("source", "target").agg(F.sum("taken")).collect()
+    assert mix.block_tokens == 1024 and len(totals) == 3
+    assert all(taken % 1024 == 0 and abs(taken - target) < 1024 for _, target, taken in totals)
+
+
+def test_sources_that_run_dry_leave_their_seats_to_the_others(spark):
+    rows = [(n, prose(n, 300 + n), f"s{n:02}") for n in range(20)] + [(99, prose(9, 20_000), "z")]
+    table = spark.createDataFrame([(r[2], 1e-3 if r[0] == 99 else 1.0) for r in rows])
+    recipe = mixing.Recipe(share=0.72, block_tokens=10, shards=3)
+    sizes = mixing.measure(documents(spark, rows))
+    mix = mixing.mix_sources(sizes, table.toDF("source", "weight"), recipe)
+    found = mix.documents.collect()
+    assert all(row.taken == 3 * row.size for row in found if row.source != "z")
+    in_spans = dict(mix.spans.groupBy("doc_id").agg(F.expr("sum(end - start)")).collect())
+    assert in_spans == {row.doc_id: row.taken for row in found}
+    assert all(abs(row.taken - row.target) <= 10 for row in found)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
     mix = queries.mix_in_turn(documents(spark, rows))
