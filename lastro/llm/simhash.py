@@ -13,7 +13,7 @@ from lastro.folders import materialize
 from lastro.llm.anchors import link_fingerprints
 from lastro.llm.rows import document_key, spare_name, text_bytes
 from lastro.operators.components import connected_components
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, sift
 
 HASH_SEED = 42
 # The votes of so many shingles fit in 16 bits.
@@ -63,13 +63,18 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 def remove_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """One unchanged row of each group of ``near_duplicate_groups``: that with the smallest id.
 
-    Null ids come last, and of rows that repeat an id and a text only one stays.
+    Null ids come last, and of rows that repeat an id and a text only one stays. Rows that are known
+    to stay without a rival are sifted out first, and their texts are not shuffled.
     """
-    key = spare_name(docs, "key")
-    firsts = _firsts(_fingerprints(docs, method), method)
-    winners = firsts.where("key = first").select(F.col("key").alias(key))
-    unique = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return unique.join(winners, key, "left_semi").drop(key)
+    rows = _fingerprints(docs, method)
+    firsts = _firsts(rows, method).select("fingerprint", "first")
+    judged = lookup(rows.groupBy("key", "fingerprint").count(), firsts, "fingerprint")
+    contested = judged.selectExpr("key", "key != first AS goes", "count").where("goes OR count > 1")
+    contested, key = materialize(contested), spare_name(docs, "key")
+    doubtful, safe = sift(docs, document_key(), contested.select("key"))
+    unique = doubtful.withColumn(key, document_key()).dropDuplicates([key])
+    losers = contested.where("goes").select(F.col("key").alias(key))
+    return safe.union(unique.join(losers, key, "left_anti").drop(key))
 
 
 def _fingerprints(docs: DataFrame, method: SimHash) -> DataFrame:
