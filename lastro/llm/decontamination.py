@@ -1,28 +1,29 @@
 """Benchmark decontamination by suffix arrays over the training documents.
 
 Each task cuts its documents into shards, builds a word-level suffix array for each and
-binary-searches every suffix of every benchmark item in it, so no text is shuffled. The benchmark
-reaches the tasks in blocks of bounded size, with one pass over the documents for each block.
+binary-searches every suffix of every benchmark item in it, so no text is shuffled. Tasks also pack
+the benchmark into blocks of bounded size in the shared folder, from where each shard streams them.
+So the documents are read and indexed once, however large the benchmark is.
 
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from lastro.folders import materialize
+from lastro.folders import Location, Scratch
 from lastro.llm.arrays import expand_ranges, run_starts, split_words, text_slices
-from lastro.llm.rows import document_key, text_bytes
+from lastro.llm.rows import text_bytes
 from lastro.llm.suffix_array import ABSENT, BORDER, SuffixArray
+from lastro.sources.files import open_file
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -31,6 +32,14 @@ _MATCH = pa.struct(
     {"item_id": pa.string(), "item_start": pa.int64(), "start": pa.int64(), "length": pa.int64()}
 )
 _OVERLAP = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "matches": pa.list_(_MATCH)})
+_BLOCK = pa.schema(
+    {
+        "ids": pa.list_(pa.string()),
+        "vocabulary": pa.list_(pa.binary()),
+        "words": pa.list_(pa.int32()),
+        "counts": pa.list_(pa.int64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -56,105 +65,97 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     Null and empty texts have no words and match nothing. Repeated documents each get the same
     result, whereas a repeated item counts once. A null item_id is the empty text.
     """
-    passes = [
-        docs.select(document_key().alias("key"), _overlap(block, search).alias("found"))
-        for block in _blocks(benchmark, search)
-    ]
-    found = reduce(DataFrame.unionByName, passes).groupBy("key")
-    merged = found.agg(
-        F.max("found.n_words").alias("n_words"),
-        F.sort_array(F.flatten(F.collect_set("found.spans"))).alias("spans"),
-        F.sort_array(F.flatten(F.collect_set("found.matches"))).alias("matches"),
-        F.expr(f"count(*) DIV {len(passes)} AS repeats"),
-    )
-    n_hit = _covered(F.col("spans")).alias("n_hit")
-    repeated = merged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    return repeated.select("key.doc_id", "n_words", n_hit, "spans", "matches")
+    found = docs.select("doc_id", _overlap(benchmark, search).alias("found"))
+    n_hit = F.expr("aggregate(found.spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit")
+    matches = F.sort_array("found.matches").alias("matches")
+    return found.select("doc_id", "found.n_words", n_hit, "found.spans", matches)
 
 
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows in which ``find_overlaps`` finds no match, unchanged and with their repeats."""
-    for number, block in enumerate(_blocks(benchmark, search)):
-        # Storing what is left keeps the blocks from being loaded into one task together.
-        docs = materialize(docs) if number else docs
-        docs = docs.where(F.size(_overlap(block, search)["matches"]) == 0)
-    return docs
-
+    return docs.where(F.size(_overlap(benchmark, search)["matches"]) == 0)
 
-def _covered(spans: Column) -> Column:
-    """The size of the union of sorted spans."""
 
-    def advance(so_far: Column, span: Column) -> Column:
-        end = F.greatest(so_far["end"], span["end"])
-        words = so_far["words"] + end - F.greatest(so_far["end"], span["start"])
-        return F.struct(words.alias("words"), end.alias("end"))
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Write the items' ids and numbered words in blocks, and return the file of each."""
 
-    return F.aggregate(spans, F.expr("struct(0L AS words, 0L AS end)"), advance)["words"]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for items in (batch[part] for part in text_slices(batch["text"], block_bytes)):
+                words, counts = split_words(items["text"], SEPARATORS)
+                coded = words.dictionary_encode()
+                parts = items["id"], coded.dictionary, coded.indices, pa.array(counts)
+                lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+                yield pa.record_batch(lists, _BLOCK.names).cast(_BLOCK)
 
-
-def _blocks(benchmark: DataFrame, search: Search) -> Iterator[Broadcast]:
-    """The items as broadcasts of (ids, vocabulary, numbered words, word counts); at least one."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id, text_bytes()).distinct()
+    items = benchmark.select(item_id.alias("id"), text_bytes().alias("text")).distinct()
+    folder = Location(benchmark.sparkSession, Scratch(benchmark.sparkSession).path("blocks"))
+    blocks = items.mapInArrow(pack, from_arrow_schema(_BLOCK))
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder.uri)
+    shared = folder.qualified()
+    return [f"{shared}/{name}" for name in folder.names() if name.endswith(".parquet")]
+
 
-    def share(block: list) -> Broadcast:
-        words, counts = split_words(pa.array([text for _, text in block], pa.binary()), SEPARATORS)
-        coded = words.dictionary_encode()
-        value = [name for name, _ in block], coded.dictionary, coded.indices.to_numpy(), counts
-        return benchmark.sparkSession.sparkContext.broadcast(value)
+def _read_blocks(files: list[str]) -> Iterator[list[pa.Array]]:
+    for uri in files:
+        with open_file(uri) as file:
+            stored = pq.ParquetFile(file).read(use_threads=False)
+        yield from ([part.values for part in row] for row in zip(*stored.columns))
 
-    block, size = [], 0
-    for name, text in materialize(items).toLocalIterator():
-        if block and size + len(name) + len(text) > search.block_bytes:
-            yield share(block)
-            block, size = [], 0
-        block.append((name, bytes(text)))
-        size += len(name) + len(text)
-    yield share(block)
 
+def _overlap(benchmark: DataFrame, search: Search) -> Column:
+    files = _store_blocks(benchmark, search.block_bytes)
 
-def _overlap(block: Broadcast, search: Search) -> Column:
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def overlap(texts: pa.Array) -> pa.Array:
         shards = (texts[part] for part in text_slices(texts, search.shard_bytes))
-        found = (_search_shard(shard, block.value, search.window) for shard in shards)
+        found = (_search_shard(shard, _read_blocks(files), search.window) for shard in shards)
         return pa.array([row for rows in found for row in rows], _OVERLAP)
 
     return overlap(text_bytes())
 
 
-def _search_shard(texts: pa.Array, block: tuple, window: int) -> Iterator[tuple]:
+def _search_shard(texts: pa.Array, blocks: Iterable[list], window: int) -> Iterator[tuple]:
     """The word count, spans and longest matches of each text of one shard."""
-    item_ids, item_vocabulary, item_words, item_counts = block
     words, counts = split_words(texts, SEPARATORS)
     coded = words.dictionary_encode()
     shard, text_starts = _end_to_end(coded.indices.to_numpy() + 1, counts, BORDER)
-    in_shard = pc.add(pc.index_in(item_vocabulary, coded.dictionary), 1).fill_null(ABSENT)
-    test, item_starts = _end_to_end(in_shard.to_numpy()[item_words], item_counts, ABSENT)
-
-    index = SuffixArray(shard)
-    depths = np.minimum(item_counts, window)
-    items, suffixes = expand_ranges(item_starts, (item_counts - depths + 1) * (item_counts > 0))
-    low, high = index.search(test, suffixes, depths[items])
-    hits = np.flatnonzero(low < high)
+    index, vocabulary = SuffixArray(shard), coded.dictionary.cast(pa.binary())
 
     matches = [[] for _ in counts]
     opened = np.zeros(len(shard), np.int64)
+    for block in blocks:
+        for item_id, in_item, starts, lengths in _item_matches(index, vocabulary, block, window):
+            np.add.at(opened, starts, 1)
+            np.add.at(opened, starts + lengths, -1)
+            owners, starts = _locate(starts, text_starts)
+            ranked = np.lexsort((in_item, starts, -lengths, owners))
+            found = np.column_stack([owners, in_item, starts, lengths])
+            for owner, *match in found[ranked[run_starts(owners[ranked])]].tolist():
+                matches[owner].append((item_id, *match))
+    return zip(counts.tolist(), _spans(np.cumsum(opened) > 0, text_starts), matches)
+
+
+def _item_matches(
+    index: SuffixArray, vocabulary: pa.Array, block: list[pa.Array], window: int
+) -> Iterator[tuple]:
+    """Each matching item's id, its matches' starts in it and in the shard, and their lengths."""
+    ids, own_vocabulary, words, counts = block
+    in_shard = pc.add(pc.index_in(own_vocabulary, vocabulary), 1).fill_null(ABSENT)
+    counts = counts.to_numpy()
+    test, item_starts = _end_to_end(in_shard.take(words).to_numpy(), counts, ABSENT)
+
+    depths = np.minimum(counts, window)
+    items, suffixes = expand_ranges(item_starts, (counts - depths + 1) * (counts > 0))
+    low, high = index.search(test, suffixes, depths[items])
+    hits = np.flatnonzero(low < high)
     for own in np.split(hits, np.flatnonzero(run_starts(items[hits])))[1:]:
         item = items[own[0]]
-        in_item, starts, lengths = index.maximal_matches(
-            test, suffixes[own], low[own], high[own], depths[item]
-        )
-        np.add.at(opened, starts, 1)
-        np.add.at(opened, starts + lengths, -1)
-        owners, starts = _locate(starts, text_starts)
-        ranked = np.lexsort((in_item, starts, -lengths, owners))
-        found = np.column_stack([owners, in_item - item_starts[item], starts, lengths])
-        for owner, *match in found[ranked[run_starts(owners[ranked])]].tolist():
-            matches[owner].append((item_ids[item], *match))
-    return zip(counts.tolist(), _spans(np.cumsum(opened) > 0, text_starts), matches)
+        found = index.maximal_matches(test, suffixes[own], low[own], high[own], depths[item])
+        yield ids[item].as_py(), found[0] - item_starts[item], *found[1:]
 
 
 def _end_to_end(words: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from lastro.llm import queries, statements
+from lastro.llm import decontamination, queries, statements
 from lastro.llm.decontamination import Search, find_overlaps, remove_contaminated
 from lastro.llm.suffix_array import BORDER, SuffixArray
 from tests.llm.corpus import bag, documents, lower, odd_rows, prose, run_sql
+from tests.support.plans import operators
 
 
 def benchmark(spark, rows):
@@ -73,6 +74,18 @@ def test_matches_equal_trying_every_alignment(spark, search):
     assert bag(kept.select("doc_id")) == bag((row.doc_id,) for row in found if not row.n_hit)
 
 
+def test_a_benchmark_of_many_blocks_costs_one_pass_over_the_documents(spark, sample_folder):
+    docs, items = (queries.read_table(spark, sample_folder, t) for t in ("documents", "benchmark"))
+    search = Search(block_bytes=800)
+    assert len(decontamination._store_blocks(items, search.block_bytes)) > 10
+    found = find_overlaps(docs, items, search)
+    assert bag(found) == bag(find_overlaps(docs, items))
+    for result in (found, remove_contaminated(docs, items, search)):
+        steps = [node.nodeName().strip() for node in operators(result)]
+        assert (steps.count("Scan parquet"), steps.count("ArrowEvalPython")) == (1, 1)
+        assert "Exchange" not in steps
+
+
 def test_no_match_runs_from_one_document_into_the_next(spark):
     docs = documents(spark, [(1, "a b c d e"), (1, "f g h i j")]).coalesce(1)
     assert remove_contaminated(docs, benchmark(spark, [(1, "a b c d e f g h i j")])).count() == 2
