@@ -10,6 +10,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 # The kind of a token that only its context can show to be personal data.
 IDENTIFIER = "identifier"
 KINDS = (*BASE_KINDS, IDENTIFIER)
+SHORTEST_CANDIDATE = 6
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -21,13 +22,14 @@ _SIGN = r"[0-9@_]|[(\[]at[)\]]"
 _ANY_SIGN = re.compile(r"[0-9@_(\[]")
 # A token with a digit, an underscore or an at sign, together with groups of digits before it.
 _CANDIDATE = re.compile(rf"(?<!\S)(?:[(+]?[0-9][0-9().-]*+ (?=\(?[0-9]))*+\S*?(?:{_SIGN})\S*+")
-_SHORTEST_CANDIDATE = 6
 _OPENING_PUNCTUATION = string.punctuation.translate(str.maketrans("", "", "(+@"))
 _CONTEXT_WORD = re.compile(r"(?<!\w)[^\W\d_]++(?!\w)")
 _CONTEXT_CHARACTERS = 64
 
 
-def find_mentions(text: str) -> list[tuple[str, int, int, str, list[str]]]:
+def find_mentions(
+    text: str, shortest: int = SHORTEST_CANDIDATE
+) -> list[tuple[str, int, int, str, list[str]]]:
     """Kind, start, end, lower-case value and patterns of every base span and every candidate.
 
     They are ordered by start and then by kind. Positions count code points.
@@ -35,7 +37,7 @@ def find_mentions(text: str) -> list[tuple[str, int, int, str, list[str]]]:
     if not _ANY_SIGN.search(text):
         return []
     base = base_spans(text)
-    spans = sorted([*base, *_candidates(text, base)], key=_reading_order)
+    spans = sorted([*base, *_candidates(text, base, shortest)], key=_reading_order)
     return [(k, a, b, text[a:b].lower(), _patterns(text, a, b)) for k, a, b in spans]
 
 
@@ -94,14 +96,16 @@ def _is_card(value: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-def _candidates(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+def _candidates(
+    text: str, base: list[tuple[str, int, int]], shortest: int
+) -> Iterator[tuple[str, int, int]]:
     """Tokens that could identify somebody and overlap no base span."""
     starts = [start for _, start, _ in base]
     reaches = [0, *accumulate((end for _, _, end in base), max)]
     for match in _CANDIDATE.finditer(text):
         start = match.end() - len(match[0].lstrip(_OPENING_PUNCTUATION))
         end = match.start() + len(match[0].rstrip(string.punctuation))
-        if end - start >= _SHORTEST_CANDIDATE and reaches[bisect_left(starts, end)] <= start:
+        if end - start >= shortest and reaches[bisect_left(starts, end)] <= start:
             yield IDENTIFIER, start, end
 
 

@@ -11,6 +11,7 @@ passage are one piece of evidence, and it stays in Spark throughout.
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lastro.folders import materialize
-from lastro.llm.mentions import IDENTIFIER, find_mentions, replace_spans
+from lastro.llm.mentions import IDENTIFIER, SHORTEST_CANDIDATE, find_mentions, replace_spans
 from lastro.llm.rows import document_key, spare_name, text_bytes
 from lastro.operators.joins import lookup
 
@@ -44,48 +45,63 @@ class PersonalData:
         a kind, a start and an end, which is excluded, in code points. Added spans are "identifier".
     patterns: each accepted pattern, the kind of seed that it announces, and its confidence.
     instances: each seed and discovered value in lower case, with kind and confidence.
+    converged: whether the last iteration discovered nothing new.
     """
 
     documents: DataFrame
     patterns: DataFrame
     instances: DataFrame
+    converged: bool
 
 
 def find_personal_data(
     docs: DataFrame,
-    iterations: int = 4,
+    iterations: int | None = None,
     min_confidence: float = 0.5,
     more_seeds: DataFrame | None = None,
+    min_support: float = 0.25,
 ) -> PersonalData:
     """Find the base spans of every text and add identifiers that confident patterns discover.
 
     A pattern's confidence is a lower bound on the share of its distinct instances that are of one
-    kind, each counted by its own confidence. A discovered value takes that of its best pattern
-    and is marked wherever it stands. Iteration ends early once nothing new is discovered.
+    kind, each counted by its own confidence. A value is judged by all of its mentions in distinct
+    texts: it is discovered if accepted patterns announce ``min_support`` of them, takes their mean
+    confidence, and is then marked wherever it stands. Iteration goes on until nothing new is
+    discovered, unless ``iterations`` sets a limit.
 
     ``more_seeds`` lists known identifiers, such as customer numbers, by ``value`` and ``kind``; a
-    row with a null is ignored. Like a discovered value, one is found in any case, and only if it is
-    a token of six or more characters with a digit, an underscore or an at sign.
+    row with a null is ignored. One is found in any case and at any length, if it is a token with a
+    digit, an underscore or an at sign. A discovered value also has six or more characters.
 
     Null and empty texts have no spans, and repeated rows each get the same result.
     """
-    if iterations < 1:
+    if iterations is not None and iterations < 1:
         raise ValueError("iterations must be at least 1")
+    shortest = SHORTEST_CANDIDATE
+    if more_seeds is not None:
+        more_seeds = more_seeds.selectExpr("lower(string(value)) AS value", "string(kind)").dropna()
+        lengths = more_seeds.where("value != ''").agg(F.min(F.length("value")))
+        shortest = min(shortest, lengths.first()[0] or shortest)
 
     @F.arrow_udf(from_arrow_type(_MENTIONS))
     def mentions_in(texts: pa.Array) -> pa.Array:
-        return pa.array([find_mentions(_decoded(text)) for text in texts], _MENTIONS)
+        return pa.array([find_mentions(_decoded(text), shortest) for text in texts], _MENTIONS)
 
     rows = docs.select(document_key().alias("key"), mentions_in(text_bytes()).alias("mentions"))
     rows = materialize(rows)
     mentions = rows.select("key", F.posexplode("mentions")).select("key", "pos", "col.*")
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("instance", "kind")
-    if more_seeds is not None:
-        seeds = seeds.union(more_seeds.selectExpr("lower(string(value))", "string(kind)")).dropna()
-    seeds = seeds.withColumn("confidence", F.lit(1.0))
-    patterns, instances = _bootstrap(
-        _edges(mentions, min_confidence), _most_confident(seeds), iterations, min_confidence
-    )
+    is_base = F.col("kind") != IDENTIFIER
+    seeds = mentions.where(is_base).select("instance", "kind")
+    seeds = seeds if more_seeds is None else seeds.union(more_seeds)
+    instances = _most_confident(seeds.withColumn("confidence", F.lit(1.0)))
+
+    evidence = mentions.where(is_base | (F.col("end") - F.col("start") >= SHORTEST_CANDIDATE))
+    edges, contexts = _edges(evidence, min_confidence), _contexts(evidence.where(~is_base))
+    for _ in islice(count(), iterations):
+        patterns, before = _accepted_patterns(edges, instances, min_confidence), instances.count()
+        instances = _most_confident(instances.union(_discovered(contexts, patterns, min_support)))
+        if converged := instances.count() == before:
+            break
 
     known = lookup(mentions, instances.select("instance"), "instance", "left_semi")
     chosen = known.groupBy("key").agg(F.sort_array(F.collect_set("pos")).alias("chosen"))
@@ -96,7 +112,7 @@ def find_personal_data(
     documents = lookup(rows, chosen, "key").select("key", spans.alias("spans"))
     base_spans = F.filter("spans", lambda span: span["kind"] != IDENTIFIER).alias("base_spans")
     documents = documents.select("key", "key.doc_id", base_spans, "spans")
-    return PersonalData(documents, patterns, instances)
+    return PersonalData(documents, patterns, instances, converged)
 
 
 def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
@@ -133,19 +149,36 @@ def _edges(mentions: DataFrame, min_confidence: float) -> DataFrame:
     return materialize(lookup(edges, sizes, "pattern", "inner"))
 
 
-def _bootstrap(
-    edges: DataFrame, instances: DataFrame, iterations: int, min_confidence: float
-) -> tuple[DataFrame, DataFrame]:
+def _contexts(mentions: DataFrame) -> DataFrame:
+    """How often each instance stands amid the same patterns, with copies of a text counted once."""
+    distinct = mentions.select("instance", "patterns", "key.text_hash", "pos").distinct()
+    return materialize(distinct.groupBy("instance", "patterns").agg(F.count("*").alias("n")))
+
+
+def _accepted_patterns(edges: DataFrame, instances: DataFrame, min_confidence: float) -> DataFrame:
     confidence = _wilson_bound(F.sum("confidence"), F.col("size")).alias("confidence")
-    for _ in range(iterations):
-        support = lookup(edges, instances, "instance", "inner").groupBy("pattern", "size", "kind")
-        patterns = support.agg(confidence).where(F.col("confidence") >= min_confidence)
-        patterns = materialize(patterns.drop("size"))
-        reached = lookup(edges, patterns, "pattern", "inner").select(instances.columns)
-        before, instances = instances.count(), _most_confident(instances.union(reached))
-        if instances.count() == before:
-            break
-    return patterns, instances
+    support = lookup(edges, instances, "instance", "inner").groupBy("pattern", "size", "kind")
+    patterns = support.agg(confidence).where(F.col("confidence") >= min_confidence)
+    return materialize(patterns.drop("size"))
+
+
+def _discovered(contexts: DataFrame, patterns: DataFrame, min_support: float) -> DataFrame:
+    """The instances of which enough mentions are announced, each mention by its best pattern."""
+    each_pattern = contexts.withColumn("pattern", F.explode("patterns"))
+    announced = (
+        lookup(each_pattern, patterns, "pattern", "inner")
+        .groupBy(contexts.columns)
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .groupBy("instance")
+        .agg(
+            F.expr("max(best).kind AS kind"),
+            F.expr("sum(n * best.confidence) / sum(n) AS confidence"),
+            F.sum("n").alias("n_announced"),
+        )
+    )
+    judged = announced.join(contexts.groupBy("instance").agg(F.sum("n").alias("n")), "instance")
+    supported = judged.where(F.col("n_announced") >= min_support * F.col("n"))
+    return supported.select("instance", "kind", "confidence")
 
 
 def _most_confident(claims: DataFrame) -> DataFrame:

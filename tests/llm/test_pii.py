@@ -1,8 +1,11 @@
 """All addresses, numbers and handles here are made up for the test."""
 
 import hashlib
+import math
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings, strategies
 
 from lastro.llm import queries
@@ -83,6 +86,52 @@ def test_patterns_discover_identifiers_which_lead_to_further_patterns(spark):
     assert {("write to _", "email"), ("login _", "email")} <= set(patterns)
 
 
+def plain_bootstrap(texts):
+    """The confidence of every accepted pattern and instance, when all seeds are e-mails."""
+    mentions = [mention for text in set(texts) for mention in find_mentions(text)]
+    values_of, n_mentions = defaultdict(set), Counter(mention[3] for mention in mentions)
+    for *_, value, own in mentions:
+        for pattern in own:
+            values_of[pattern].add(value)
+    known, before = {value: 1.0 for kind, _, _, value, _ in mentions if kind == "email"}, 0
+    while len(known) > before:
+        before, patterns, announced = len(known), {}, defaultdict(list)
+        for pattern, values in values_of.items():
+            hits, size = sum(known.get(value, 0) for value in values), len(values)
+            bound = (hits + 2 - 2 * math.sqrt(hits * (1 - hits / size) + 1)) / (size + 4)
+            patterns |= {pattern: bound} if bound >= 0.5 else {}
+        for *_, value, own in mentions:
+            announced[value] += sorted(patterns[p] for p in own if p in patterns)[-1:]
+        for value, found in announced.items():
+            if len(found) >= n_mentions[value] / 4:
+                known[value] = max(known.get(value, 0), sum(found) / len(found))
+    return patterns, known
+
+
+def test_a_long_chain_of_patterns_is_followed_to_its_fixed_point(spark):
+    cues = "mail forum chat game shop bank".split()
+    texts = [f"{cue} user{n}@example.org" for cue in cues for n in range(100)]
+    for step in range(5):
+        texts += [f"{cue} name{step}_{n}" for cue in cues[step : step + 2] for n in range(50)]
+    patterns, known = plain_bootstrap(texts)
+    assert "name4_0" in known
+    found = added(spark, texts)[1]
+    assert found.converged and not added(spark, texts, iterations=2)[1].converged
+    assert dict(bag(found.patterns.drop("kind"))) == pytest.approx(patterns)
+    assert dict(bag(found.instances.drop("kind"))) == pytest.approx(known)
+
+
+def test_one_telling_context_does_not_outweigh_all_others(spark):
+    texts = [f"Please write to user{n}@example.org today." for n in range(200)]
+    texts += ["Please write to python3 today.", *(f"Run python3 on day {n}." for n in range(50))]
+    assert added(spark, texts)[0] == []
+
+
+def test_a_known_identifier_is_found_however_short(spark):
+    seeds = spark.createDataFrame([("K9", "customer"), ("", "customer")], ["value", "kind"])
+    assert added(spark, ["ask k9, not k8"], more_seeds=seeds)[0] == ["k9"]
+
+
 def test_known_access_tokens_lead_to_the_held_out_ones_and_nothing_else(spark, large_folder):
     texts = dict(run_sql("SELECT doc_id, text FROM documents", large_folder))
     tokens = sorted(set(re.findall(r'token = "([0-9a-f]{40})"', " ".join(texts.values()))))
