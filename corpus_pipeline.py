@@ -1,42 +1,56 @@
 """From a table of documents to shuffled training shards.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of corpus
-tables. Rows pass through unchanged, with any extra columns, and a null text is an empty one. An
-empty table gives an empty table.
+tables. Rows pass through unchanged, with any extra columns, and a null text is an empty one. Every
+stage judges a text whole, however long it is. An empty table gives an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.folders import Scratch
+from lastro.folders import Location, Scratch
 from lastro.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from lastro.llm.rows import document_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that the classifier, trained on the folder's labelled texts, rejects."""
+    """Drop every row that the classifier, trained on the folder's labelled texts, rejects.
+
+    A long text is scored on all of its n-grams, and one without any by the classifier's bias.
+    """
     return toxicity.remove_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Texts without words are one group."""
+    """Keep the smallest id of each SimHash group, once.
+
+    All shingles of a long text vote on its fingerprint, and texts without words are one group.
+    """
     return simhash.remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten words in a row of a benchmark item, or a whole shorter item."""
+    """Drop every row that has ten words in a row of a benchmark item, or a whole shorter item.
+
+    A long text is searched to its end, and one without words stays.
+    """
     return decontamination.remove_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row zero to three times, so that the sources, null included, meet their targets.
 
-    Rows without words add nothing to a target and go.
+    A long text is taken whole or not at all. Rows without words add nothing to a target and go.
     """
     return mixing.take_documents(docs, queries.mix_in_turn(docs))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``, a place for every copy, and sort by them."""
+    """Add or replace ``shard`` and ``slot``, a place for every copy, and sort by them.
+
+    A text has one place whatever its length.
+    """
     return sharding.in_shard_order(sharding.assign_shards(docs, [document_key()], queries.SHARDS))
 
 
@@ -52,11 +66,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
 
-    The results go to new folders ``<output>/<stage>``, or else to scratch space.
+    The results go to the folders ``<output>/<stage>``, or else to scratch space. A folder gets that
+    name only once it is complete, so a stopped run goes on after its last complete stage. An output
+    that was begun from another input folder is refused.
     """
-    output = output or Scratch(spark).path("stages")
+    root = Location(spark, output or Scratch(spark).path("stages"))
+    origin, source = root / "_input", Location(spark, sf_dir).qualified()
+    if not origin.exists():
+        origin.create_text(source)
+    if origin.read_text() != source:
+        raise ValueError(f"{root.uri} holds the stages of {origin.read_text()}")
+
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not (root / name).exists():
+            draft = root / f"draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft.uri)
+            draft.rename(root / name)
+        docs = spark.read.parquet((root / name).uri)
     return docs
