@@ -103,7 +103,7 @@ def _auction(rows: str, exit_prices: list[float], costs: Costs) -> list[Route]:
 
 
 def _arcs(row: str, state: int, costs: Costs) -> list[tuple[str, int, int]]:
-    """Edit, cost and head of the arcs before a row. Heads count from the first node of its layer."""
+    """Edit, cost and head of the arcs before a row. Heads count from its layer's start."""
     due, after = _DUE_AFTER[state], len(STATES)
     arcs = [("D", costs.delete, after + state), ("I", costs.insert, due)]
     if row != DOOMED:

@@ -44,7 +44,7 @@ _ROUTE = pa.struct(
 class Repairs:
     """What was wrong and what was done about it.
 
-    report: for each conversation conv_id; gaps, the turn numbers missing between its first and last;
+    report: for each conversation conv_id; gaps, the turn numbers that it leaves out;
         its blank, duplicate and truncated rows; illegal, the neighbours whose roles may not follow
         each other; cost; audit, the edits' initials; and repaired_sha256, the digest of the
         repaired turns as lines of ``role:text``.
@@ -129,7 +129,7 @@ def _cut(rows: DataFrame, piece_rows: int) -> DataFrame:
 
 
 def _gather(rows: DataFrame) -> DataFrame:
-    """Each piece's ``rows`` in order and with their faults, and the ``letters`` that stand for them."""
+    """Each piece's ``rows`` in order and with their faults, and their ``letters``."""
     last = F.right(F.btrim("text", F.lit(WHITE_SPACE.decode())), F.lit(1))
     fault = (
         F.when(F.col("last") == "", BLANK)

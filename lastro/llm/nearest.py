@@ -126,7 +126,7 @@ def _first_copies(data: DataFrame, wanted: int) -> DataFrame:
 
 
 def _draw_pivots(data: DataFrame, pivots: int) -> tuple[_Sphere, np.ndarray]:
-    """The sphere for this data, and points in it from rows drawn by hash, cut to their usual size."""
+    """The sphere for this data, and as pivots rows drawn by hash and cut to their usual size."""
     drawn = data.orderBy(F.xxhash64("id")).limit(pivots).select("vector", "length").toArrow()
     vectors, lengths = (column.combine_chunks() for column in drawn.columns)
     width = int(np.median(pc.list_value_length(vectors))) if len(drawn) else 0
@@ -237,7 +237,8 @@ def _pack(vectors: pa.Array) -> pa.Array:
     np.maximum.at(kinds, np.repeat(np.arange(len(sizes)), sizes), needed)
     kinds[kinds == 3] = _COMPONENTS.index(values.dtype.str)
     rows = zip(kinds.tolist(), np.split(values, np.cumsum(sizes)))
-    return pa.array([bytes([n]) + row.astype(_COMPONENTS[n]).tobytes() for n, row in rows], "binary")
+    packed = [bytes([kind]) + row.astype(_COMPONENTS[kind]).tobytes() for kind, row in rows]
+    return pa.array(packed, pa.binary())
 
 
 def _unpack(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -254,7 +255,7 @@ def _in_exact_type(*matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Both in the fastest type that keeps their product exact, and a value below all its cells."""
     width = min(matrix.shape[1] for matrix in matrices)
     one, other = (matrix[:, :width] for matrix in matrices)
-    peaks = (max(int(matrix.max(initial=1)), -int(matrix.min(initial=0))) for matrix in (one, other))
+    peaks = (max(int(own.max(initial=1)), -int(own.min(initial=0))) for own in (one, other))
     bound = width * math.prod(peaks) + 1
     for kind, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
         if bound < 2**bits:

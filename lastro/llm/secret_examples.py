@@ -15,7 +15,8 @@ _HEX = string.digits + "abcdef"
 # Publicly documented prefixes of access tokens.
 _PREFIXES = "ghp_ gho_ glpat- sk- sk_live_ sk_test_ rk_live_ AIza hf_ npm_ pypi- xoxb- SG.".split()
 _SECRET_NAMES = """password passwd pwd pass passphrase secret token key api_key apikey auth
-    credential credentials access_key private_key client_secret auth_token db_pass session""".split()
+    credential credentials access_key private_key client_secret auth_token db_pass
+    session""".split()
 _PLAIN_NAMES = """name user host port version id path url email date mode level title timeout
     request_id region class model color order file""".split()
 _ASSIGNMENTS = (

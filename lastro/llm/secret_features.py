@@ -142,7 +142,7 @@ def _features(
 
 
 def _file_kinds(owners: np.ndarray, first: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Tell prose from code and settings by each text's share of signs, assignments and new lines."""
+    """Tell prose from code and settings by a text's share of signs, assignments and lines."""
     sizes = np.maximum(np.bincount(owners), 1)
     counted = (_KINDS[first] == _SIGN, np.isin(first, list(b"=:")), gap == 2)
     signs, assignments, lines = (np.bincount(owners, mask) / sizes for mask in counted)

@@ -47,8 +47,7 @@ def test_the_auction_finds_the_first_of_all_cheapest_repairs(letters, costs):
 @settings(max_examples=200, deadline=None, database=None)
 @given(strategies.text("uauasxUA-", min_size=10, max_size=60))
 def test_auctions_on_legs_equal_one_search_over_all_rows(letters):
-    ends = ("." * letter.islower() for letter in letters)
-    turns = [(n, c.lower(), f"{n}{end}" * (c != "-")) for n, (c, end) in enumerate(zip(letters, ends))]
+    turns = [(n, c.lower(), f"{n}{'.' * c.islower()}" * (c != "-")) for n, c in enumerate(letters)]
     assert best_route(letters) == plain_repair(turns)[:2]
 
 

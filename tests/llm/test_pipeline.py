@@ -23,7 +23,24 @@ def ids(rows):
     return {row.doc_id for row in rows.select("doc_id").collect()}
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
+def stopped_and_resumed(spark, folder, output, monkeypatch):
+    """Run the pipeline into a failure while its fourth stage is writing, and then once more."""
+
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped by the test') IS NULL")
+
+    stages = corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], *broken[3:]])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, output)
+    with pytest.raises(ValueError, match="holds the stages"):
+        corpus_pipeline.run(spark, f"{folder}/another", output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*broken[:3], *stages[3:]])
+    return corpus_pipeline.run(spark, folder, output)
+
+
+def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_path, monkeypatch):
     docs = queries.read_table(spark, sample_folder, "documents")
     civil, unique, clean, mixed, sharded = through_stages(spark, docs, sample_folder)
     assert ids(docs) > ids(civil) > ids(unique) > ids(clean) > ids(mixed)
@@ -33,7 +50,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder):
     assert ids(clean) == ids(unique) - ids(leaked)
     copies = Counter(bag(mixed))
     assert copies.keys() <= set(bag(clean)) and 1 < max(copies.values()) <= 3
-    assert bag(corpus_pipeline.run(spark, sample_folder)) == bag(sharded)
+    resumed = stopped_and_resumed(spark, sample_folder, str(tmp_path), monkeypatch)
+    assert bag(resumed) == bag(sharded)
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])

@@ -90,7 +90,7 @@ def test_secrets_in_formats_and_places_that_training_lacks_are_found(model):
         wanted.append((texts[-1].index(value), texts[-1].index(value) + len(value)))
     found = [[span[1:3] for span in spans] for spans in tagged_spans(texts, model)]
     assert sum(spans == [span] for spans, span in zip(found, wanted)) >= 180
-    assert sum(len(spans) == 1 and spans[0][1] == end for spans, (_, end) in zip(found, wanted)) > 194
+    assert sum([end for _, end in spans] == [span[1]] for spans, span in zip(found, wanted)) > 194
 
 
 def test_the_words_before_a_short_value_decide(model):

@@ -48,7 +48,10 @@ def test_the_job_stores_equal_pages_once(spark, tmp_path):
     spark.createDataFrame(pages, schema).write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.archive_round_trip(spark, str(tmp_path))
     assert bag(found.select("page_id", "payload_bytes", "record_type", "refers_to")) == [
-        (1, 2, "revisit", 3), (2, 0, "revisit", 4), (3, 2, "response", None), (4, 0, "response", None)
+        (1, 2, "revisit", 3),
+        (2, 0, "revisit", 4),
+        (3, 2, "response", None),
+        (4, 0, "response", None),
     ]
 
 
