@@ -14,17 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.folders import Scratch
+from lastro.folders import Scratch, materialize
 from lastro.llm.logistic import fit_logistic, sigmoid
 from lastro.llm.rows import text_bytes
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, sift
 
 THRESHOLD = 0.7
 ORDERS = range(3, 7)
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
-# So many (id, label) pairs are sent to the texts; beyond that, the texts are shuffled to them.
-BROADCAST_LABELS = 1_000_000
 
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _BLANK_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -47,11 +45,15 @@ class ToxicityModel:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``label`` of the documents that have a row (doc_id, label)."""
-    labels = labels.select("doc_id", "label").dropna().distinct()
-    if labels.count() <= BROADCAST_LABELS:
-        labels = F.broadcast(labels)
-    return lookup(docs.select("doc_id", "text"), labels, "doc_id", "inner").drop("doc_id")
+    """The ``text`` and ``label`` of the documents that have a row (doc_id, label).
+
+    Texts are sifted by their id first, so that few unlabelled ones are shuffled, and none is if
+    Spark finds the labels small enough to broadcast.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    labels = materialize(labels.select(doc_id, "label").dropna().distinct())
+    likely, _ = sift(docs.select(doc_id, "text"), doc_id, labels.select("doc_id"))
+    return lookup(likely, labels, "doc_id", "inner").drop("doc_id")
 
 
 def train_classifier(
@@ -62,11 +64,12 @@ def train_classifier(
     The ratios are counted over all rows. The weights are then fitted on a sample of whole rows,
     drawn by hash so that those of each label hold about ``sample_values`` non-zero values at most.
 
-    Rows with another label or none are ignored, and repeated rows count once. Unless both labels
-    occur, every text gets the score (toxic rows + 1) / (rows + 2).
+    Rows with another label or none are ignored, and a repeated text counts once: as toxic, if it
+    has both labels. Unless both labels occur, every text scores (toxic rows + 1) / (rows + 2).
     """
     rows = labelled.where(F.col("label").cast("double").isin(0, 1))
-    rows = rows.select(text_bytes().alias("text"), F.col("label").cast("int")).distinct()
+    rows = rows.select(text_bytes().alias("text"), F.col("label").cast("int"))
+    rows = rows.groupBy("text").agg(F.max("label").alias("label"))
     weights = np.zeros(FEATURES, np.float32)
     with Scratch(labelled.sparkSession) as scratch:
         rows = scratch.keep(rows)

@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from lastro.llm import queries, toxicity
 from lastro.llm.logistic import fit_logistic, sigmoid
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql
+from tests.support.plans import shuffled_bytes
 
 # Made-up insults for the test.
 INSULTS = ("grawlix", "snotwy", "jyxwad")
@@ -80,9 +84,57 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     assert scored.first().score == pytest.approx(score)
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_labels_reach_their_texts_whether_or_not_they_are_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", limit)
+def plain_bag(text: str) -> tuple[Counter, float]:
+    """The hashed n-grams of a text and its length scale, one character at a time."""
+    own = "".join(" " if c.isascii() and not c.isalnum() else c for c in text).lower()
+    own, features = re.sub(" +", " ", f" {own} "), Counter()
+    for order in toxicity.ORDERS:
+        for start in range(len(own) - order + 1):
+            hashed = 0
+            for character in own[start : start + order]:
+                hashed = (hashed + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            features[hashed >> 44] += 1
+    return features, math.sqrt((len(own) + 100) / 1000)
+
+
+def test_ratios_and_scores_equal_a_plain_computation(spark, labelled, model):
+    counts = [Counter(), Counter()]
+    for text, label in {(text or "", label) for text, label in bag(labelled) if label in (0, 1)}:
+        for feature, repeats in plain_bag(text)[0].items():
+            counts[label][feature] += round(16 * math.sqrt(repeats)) / 16
+    totals, ratios = [own.total() + 1 for own in counts], np.zeros(toxicity.FEATURES)
+    for feature in counts[0] | counts[1]:
+        clean, toxic = (own[feature] + 10 * n / sum(totals) for own, n in zip(counts, totals))
+        ratio = math.log(toxic / totals[1] / (clean / totals[0]))
+        shrunk = max(abs(ratio) - 2 * math.sqrt(1 / clean + 1 / toxic), 0)
+        ratios[feature] = math.copysign(shrunk, ratio)
+    assert ratios.any() and np.allclose(model.ratios, ratios, atol=1e-5)
+
+    texts = [insulting(800), prose(801, 300), "GRAWLIX, ação 😀!", "ab"]
+    for row in toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).collect():
+        features, scale = plain_bag(row.text)
+        margin = sum(ratios[f] * model.weights[f] * n for f, n in features.items()) / scale
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin - model.bias)), abs=1e-5)
+
+
+def test_a_text_with_both_labels_counts_once_as_toxic(spark, labelled, model):
+    disputed = labelled.union(spark.createDataFrame([(insulting(3), 0)], labelled.schema))
+    assert np.array_equal(toxicity.train_classifier(disputed).ratios, model.ratios)
+
+
+def test_unlabelled_texts_are_not_shuffled_to_labels_too_many_to_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = "array_join(transform(sequence(1, 80), n -> sha2(concat(id, ' ', n), 256)), ' ') AS text"
+    docs = spark.range(2000).selectExpr("id AS doc_id", text)
+    labels = spark.range(0, 2000, 20).selectExpr("int(id) AS doc_id", "1 AS label")
+    before = shuffled_bytes(spark)
+    assert len(toxicity.labelled_texts(docs, labels).collect()) == 100
+    assert shuffled_bytes(spark) - before < 0.1 * 2000 * 80 * 64
+
+
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_labels_reach_their_texts_whether_or_not_they_are_broadcast(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     labels = spark.range(3).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("label"))
     docs = documents(spark, [(1, "a"), (2, None), (None, "c"), (9, "d")])
     assert bag(toxicity.labelled_texts(docs, labels.union(labels))) == [("a", 1), (None, 0)]
