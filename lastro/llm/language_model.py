@@ -26,7 +26,7 @@ from lastro.operators.joins import lookup
 
 # Added to the count of every token by the baseline.
 SMOOTHING = 0.1
-_PACK_BYTES = 2 << 20
+_PACK_BYTES = 1 << 20
 _PACKS = "task long, turn long, trained long, pack binary"
 _SCORES = """doc_id long, trained_on boolean, n_bytes long, score double,
     n_tokens long, n_known long, log_counts double"""
@@ -36,7 +36,7 @@ _Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
 def score_texts(
-    docs: DataFrame, train_on: Column, depth: int = 4, block_bytes: int = 48 << 20
+    docs: DataFrame, train_on: Column, depth: int = 4, block_bytes: int = 24 << 20
 ) -> DataFrame:
     """Learn from all rows where ``train_on`` is true, and score every row with A-Z in lower case.
 
@@ -63,7 +63,8 @@ def score_texts(
         text_bytes().alias("text"),
     )
     packs = materialize(rows.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKS))
-    trained_texts, last_turn = (n or 0 for n in packs.agg(F.sum("trained"), F.max("turn")).first())
+    extent = packs.agg(F.sum("trained"), F.max("turn"), F.count_distinct("task", "turn")).first()
+    trained_texts, last_turn, n_blocks = (n or 0 for n in extent)
     packs = packs.selectExpr(f"int(task * {last_turn + 1} + turn) AS block", "pack")
 
     grams = materialize(_count_by_block(packs, split_grams, "gram", pa.int64(), "long"))
@@ -74,8 +75,8 @@ def score_texts(
     answers = lookup(grams.drop("n"), model, "gram", "inner")
     answers = answers.unionByName(words.drop("first"), allowMissingColumns=True)
     scored = (
-        _by_block(packs)
-        .cogroup(_by_block(answers))
+        _by_block(packs, n_blocks)
+        .cogroup(_by_block(answers, n_blocks))
         .applyInArrow(lambda own, got: _score_block(own, got, split_grams, trained_texts), _SCORES)
     )
 
@@ -104,10 +105,9 @@ def _known_words(counts: DataFrame) -> DataFrame:
     return materialize(totalled.where("total > 0").drop("n"))
 
 
-def _by_block(rows: DataFrame) -> GroupedData:
-    """Deal the blocks out in turn. They are few and large, so hashing would load tasks unevenly."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, "block").groupBy("block")
+def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Deal the blocks out to as many tasks. They are large, so hashing would be uneven."""
+    return rows.repartitionById(max(n_blocks, 1), "block").groupBy("block")
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -160,6 +160,7 @@ def _count_by_block(
             sums = tally(pack for _, pack in own)
             blocks = pa.repeat(pa.scalar(block, pa.int32()), len(sums))
             yield from sums.append_column("block", blocks).to_batches(1 << 16)
+            pa.default_memory_pool().release_unused()
 
     return packs.mapInArrow(count, f"{unit} {sql_type}, n long, block int")
 
@@ -167,6 +168,8 @@ def _count_by_block(
 def _score_block(
     packs: pa.Table, answers: pa.Table, split_grams: _Splitter, trained_texts: int
 ) -> pa.Table:
+    # Arrow would otherwise hold on to the memory of the worker's earlier blocks.
+    pa.default_memory_pool().release_unused()
     model = answers.select(["gram", "log10_p"]).drop_null()
     known_grams, chances = pd.Index(model["gram"].to_numpy()), model["log10_p"].to_numpy()
     vocabulary = answers.select(["word", "total"]).drop_null()
