@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lastro.folders import Scratch, materialize
-from lastro.llm.arrays import run_starts, text_slices
+from lastro.llm.arrays import bounded_slices, run_starts, text_slices
 from lastro.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chains, viterbi
 from lastro.llm.mentions import replace_spans
 from lastro.llm.rows import text_bytes
@@ -41,7 +41,8 @@ _LONG_TOKEN = re.compile(r"[A-Za-z0-9]{16,}")
 
 _PASSAGE_CHARACTERS = 800
 _WINDOW_TOKENS = 12
-_BYTES_AT_ONCE = 1 << 18
+# The characters that are tagged together, and those seen beyond either end of a section.
+_AT_ONCE, _MARGIN = 1 << 18, 1 << 12
 
 _RANGE = {"start": pa.int64(), "end": pa.int64()}
 _EXAMPLE = pa.struct({"text": pa.string(), "secrets": pa.list_(pa.struct(_RANGE))})
@@ -71,23 +72,21 @@ def weak_labels(docs: DataFrame, examples: int = 2000, seed: int = 0) -> DataFra
     Their secrets are the values of the base spans and made-up credentials that are written into
     them. Copies of a text count once, null is the empty text, and an empty table gives no examples.
     """
-
-    @F.arrow_udf(from_arrow_type(_EXAMPLE))
-    def made(passages: pa.Array, lots: pa.Array) -> pa.Array:
-        picks = map(random.Random, lots.to_pylist())
-        return pa.array(map(_example, _decoded(passages), picks), _EXAMPLE)
-
-    texts = docs.select(text_bytes().cast("string").alias("text"))
-    drawn = _lot(F.lit(seed), "text") * docs.count() <= examples
+    texts = docs.select(text_bytes().alias("text"))
+    texts = texts.withColumn("lot", _lot(F.lit(seed), "text"))
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.keep(texts.where(drawn).distinct())
+        sample = scratch.keep(texts.where(F.col("lot") * docs.count() <= examples).distinct())
         if not (size := sample.count()):
-            sample, size = texts.limit(1).withColumn("text", F.lit("")), 1
-        turn = F.explode(F.sequence(F.lit(1), F.lit(max(1, round(examples / size)))))
-        lots = sample.select("text", turn).select("text", F.xxhash64("*", F.lit(seed)).alias("lot"))
-        start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))) + 1
-        passage = F.substring("text", start.cast("int"), _PASSAGE_CHARACTERS).cast("binary")
-        return materialize(lots.select(made(passage, "lot").alias("made")).select("made.*"))
+            sample, size = texts.limit(1).selectExpr("X'' AS text", f"{seed} AS lot"), 1
+        per_text = max(1, round(examples / size))
+
+        def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(_decoded(batch["text"]), map(random.Random, batch["lot"].to_pylist()))
+                made = [_example(text, pick) for text, pick in rows for _ in range(per_text)]
+                yield pa.RecordBatch.from_struct_array(pa.array(made, _EXAMPLE))
+
+        return materialize(sample.mapInArrow(make, from_arrow_type(_EXAMPLE)))
 
 
 def train_tagger(
@@ -127,7 +126,7 @@ def find_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
     itself begins, all in code points. ``n_tagged`` counts what the field found; of that, whatever
     no base span covers is added as "tagged". Spans go by start, and ties by the order of ``KINDS``.
 
-    Null and empty texts have no spans, and a text of any length is tagged whole. Repeated rows and
+    Null and empty texts have no spans, and a long text is tagged to its end. Repeated rows and
     null ids each get their result, other columns are ignored, and an empty table gives no rows.
     """
     found = _scan(docs, model, lambda text, spans, n_tagged: (spans, n_tagged), _FOUND)
@@ -148,17 +147,35 @@ def redact_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def tagged_spans(texts: list[str], model: ChainModel) -> list[list[Span]]:
-    """For each text the runs of tokens that the field's best tags mark as secrets."""
+    """For each text the runs of tokens that the field's best tags mark as secrets.
+
+    Texts are tagged in sections of bounded length, each with a margin of its neighbours' text. What
+    two sections find across their border is joined.
+    """
+    sections = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), _AT_ONCE)]
+    sizes = np.array([min(len(texts[n]) - at, _AT_ONCE) for n, at in sections])
+    spans = [[] for _ in texts]
+    for own in (sections[part] for part in bounded_slices(sizes, _AT_ONCE)):
+        cut = [texts[n][max(at - _MARGIN, 0) : at + _AT_ONCE + _MARGIN] for n, at in own]
+        for section, *ends in _best_runs(cut, model).tolist():
+            n, at = own[section]
+            start, end = (place + max(at - _MARGIN, 0) for place in ends)
+            if at < end and start < at + _AT_ONCE:
+                while spans[n] and start < spans[n][-1][2]:
+                    _, earlier_start, earlier_end, _ = spans[n].pop()
+                    start, end = min(start, earlier_start), max(end, earlier_end)
+                spans[n].append((TAGGED, start, end, start))
+    return spans
+
+
+def _best_runs(texts: list[str], model: ChainModel) -> np.ndarray:
+    """A row of text number, start and end for each secret in the best tagging."""
     tokens = tokenize(texts)
     opens = run_starts(tokens.texts)
     tags = viterbi(model.scores(tokens.features), model.transitions, opens)
     goes_on = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE) & ~opens
     firsts, lasts = ((tags != OUTSIDE) & ~mask for mask in (goes_on, np.roll(goes_on, -1)))
-    spans = [[] for _ in texts]
-    found = np.column_stack([tokens.texts[firsts], tokens.starts[firsts], tokens.ends[lasts]])
-    for text, start, end in found.tolist():
-        spans[text].append((TAGGED, start, end, start))
-    return spans
+    return np.column_stack([tokens.texts[firsts], tokens.starts[firsts], tokens.ends[lasts]])
 
 
 def _scan(docs: DataFrame, model: ChainModel, report: Callable, returns: pa.DataType) -> Column:
@@ -168,7 +185,7 @@ def _scan(docs: DataFrame, model: ChainModel, report: Callable, returns: pa.Data
     @F.arrow_udf(from_arrow_type(returns))
     def scan(batch: pa.Array) -> pa.Array:
         results = []
-        for part in text_slices(batch, _BYTES_AT_ONCE):
+        for part in text_slices(batch, _AT_ONCE):
             texts = _decoded(batch[part])
             for text, tagged in zip(texts, tagged_spans(texts, ChainModel(*shared.value))):
                 results.append(report(text, _with_added(base_spans(text), tagged), len(tagged)))
@@ -184,13 +201,15 @@ def _with_added(base: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted([*base, *added], key=_reading_order)
 
 
-def _example(passage: str, pick: random.Random) -> tuple[str, list[tuple[int, int]]]:
-    """A labelled example. A long token that might be an unknown secret is kept out of it."""
+def _example(source: str, pick: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """A labelled passage of a text. A long token that might be an unknown secret is left out."""
 
     def unless_doubtful(token: re.Match) -> str:
         return token[0] if token[0].isalpha() or token[0].isdigit() or base_spans(token[0]) else ""
 
-    passage = _LONG_TOKEN.sub(unless_doubtful, passage[: pick.randint(0, _PASSAGE_CHARACTERS)])
+    length = pick.randint(0, _PASSAGE_CHARACTERS)
+    at = pick.randint(0, max(len(source) - _PASSAGE_CHARACTERS, 0))
+    passage = _LONG_TOKEN.sub(unless_doubtful, source[at : at + length])
     text, secrets = "", []
     for part, is_secret in example_parts(passage, pick):
         own = [(0, len(part))] if is_secret else [(a, b) for _, _, b, a in base_spans(part)]
@@ -202,7 +221,7 @@ def _example(passage: str, pick: random.Random) -> tuple[str, list[tuple[int, in
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut labelled texts between tokens that are outside, into windows with tags and features."""
     for batch in batches:
-        for part in text_slices(batch["text"], _BYTES_AT_ONCE):
+        for part in text_slices(batch["text"], _AT_ONCE):
             tokens = tokenize(_decoded(batch["text"][part]))
             tags = _tags(tokens, batch["at"][part].to_pylist())
             place = np.arange(len(tags)) - np.searchsorted(tokens.texts, tokens.texts)

@@ -103,6 +103,14 @@ def test_the_words_before_a_short_value_decide(model):
     assert share_found("model version user host colour") == 0
 
 
+def test_a_secret_across_the_border_of_two_sections_is_found_once(model, monkeypatch):
+    pick = random.Random(8)
+    text = " ".join(f"{prose(n, 70)} ghp_{drawn(pick, 36)}" for n in range(40))
+    wanted = [match.span() for match in re.finditer(r"ghp_\w+", text)]
+    monkeypatch.setattr(secret_scan, "_AT_ONCE", wanted[3][0] + 20)
+    assert [span[1:3] for span in tagged_spans(["", text], model)[1]] == wanted
+
+
 def test_look_alikes_are_left_alone(model):
     values = """123e4567-e89b-42d3-a456-426614174000 4111111111111111 192.168.10.200 v10.2.33
         ana.41@mail2.example.org getElementsByTagName https://example.net/docs/2031/index.html
