@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.operators.shaping import stack
+
 # The 64-bit words of a Bloom filter, which suit some twenty million keys.
 _FILTER_WORDS = 1 << 21
 
@@ -33,6 +35,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(copies), matches, how).drop(*copies.values())
 
 
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, on: str, keys: DataFrame, crowd: int = 1_000_000
+) -> DataFrame:
+    """A left ``lookup`` in a table that is bucketed by the key, to which only the rows move.
+
+    Spark cannot split such a join. So the rows' ``keys`` are counted first, and those that more
+    than a ``crowd`` of rows have go through an ordinary lookup, or through none if they are null.
+    """
+    hot = keys.groupBy(on).count().where(F.col("count") > crowd).drop("count")
+    if hot.isEmpty():
+        return rows.join(table, on, "left")
+    named = rows.where(F.isnotnull(on))
+    calm, crowded = (lookup(named, hot, on, how) for how in ("left_anti", "left_semi"))
+    apart = lookup(crowded, among(table, hot), on)
+    return stack([calm.join(table, on, "left"), apart, rows.where(F.isnull(on))])
+
+
 def mark_known(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, true where ``column`` is among the values of the one-column ``known``."""
     values = known.toDF(column).distinct().withColumn(flag, F.lit(True))

@@ -185,13 +185,15 @@ def with_bookkeeping(transactions: DataFrame, deliveries: DataFrame) -> DataFram
     )
 
 
-def screen_settlements(deliveries: DataFrame, side: Side, transactions: DataFrame) -> Screening:
+def screen_settlements(
+    deliveries: DataFrame, side: Side, transactions: DataFrame, join: Callable = lookup
+) -> Screening:
     """Demand readable values and a trusted transaction, whose columns the settlement inherits."""
     screening = screen(deliveries, side.feed)
     parents = transactions.withColumn("has_transaction", F.lit(True))
     return screening.require(
         Rule("id_transacao_raw", "has_transaction", "orphan"),
-        rows=lookup(screening.rows, parents, TRANSACTION_ID),
+        rows=join(screening.rows, parents, TRANSACTION_ID),
     )
 
 

@@ -30,7 +30,7 @@ from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.changes import ACTION, DELETED, SIGN
 from lastro.operators.deliveries import latest
 from lastro.operators.history import END, START, with_version
-from lastro.operators.joins import among, lookup, sift
+from lastro.operators.joins import among, lookup, lookup_in_place, sift
 from lastro.operators.screening import Screening
 from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
@@ -45,7 +45,7 @@ from lastro.plans.merging import (
     without_placeholder,
 )
 from lastro.plans.quarantine import quarantine, worth_retrying
-from lastro.plans.searching import rows_with
+from lastro.plans.searching import Search, rows_with
 from lastro.plans.withdrawn import is_withdrawn, withdrawals
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
@@ -359,9 +359,10 @@ class _SettlementLoad(_Load):
 
     def screen(self, deliveries: DataFrame) -> Screening:
         settled = entities.with_entry_id(deliveries, self.feed).select(TRANSACTION_ID)
-        entries = rows_with(self.warehouse, trusted.TRANSACTIONS, settled, self.is_increment)
-        entries = entries.select(TRANSACTION_ID, *_INHERITED)
-        return entities.screen_settlements(deliveries, self.side, entries)
+        search = Search(self.warehouse, trusted.TRANSACTIONS, settled, self.is_increment)
+        entries = search.candidates().select(TRANSACTION_ID, *_INHERITED)
+        in_place = partial(lookup_in_place, keys=settled)
+        return entities.screen_settlements(deliveries, self.side, entries, in_place)
 
     def tidy(self, accepted: DataFrame) -> DataFrame:
         return accepted.withColumn(self.side.method, fold(self.side.method)).drop("has_transaction")
@@ -387,6 +388,6 @@ class _SettlementLoad(_Load):
 
     def finish(self, outcome: _Outcome) -> tuple[DataFrame, DataFrame]:
         named = entities.with_entry_id(outcome.rejected, self.feed).select(TRANSACTION_ID)
-        refused = rows_with(self.warehouse, _REFUSED_ENTRIES, named, self.is_increment)
+        refused = Search(self.warehouse, _REFUSED_ENTRIES, named, self.is_increment).candidates()
         explained = entities.explain_orphans(outcome.rejected, refused.select(TRANSACTION_ID))
         return outcome.winners, explained

@@ -36,6 +36,14 @@ class Search:
         """The rows and their files. Each use of them tests the footers of all files again."""
         return self._matching(self._warehouse.read_located(self._table, self._partitions))
 
+    def candidates(self) -> DataFrame:
+        """The rows, and perhaps others that the scan cannot rule out, for a join that will."""
+        if len(self._conditions) > 1:
+            # Spark forgets the buckets of two scans that are stacked, so the keys join each first.
+            return self.rows().drop(FILE)
+        stored = self._warehouse.read_located(self._table, self._partitions)
+        return stored.where(self._conditions[0]).drop(FILE)
+
     def located(self) -> DataFrame:
         """``rows``, read from just the files in which a first scan of the keys has found any."""
         if not self._warehouse.version(self._table).parts or self._partitions is not None:
@@ -46,11 +54,9 @@ class Search:
         return stack(among(stored.where(condition), self._keys) for condition in self._conditions)
 
 
-def rows_with(
-    warehouse: Warehouse, table: Table, keys: DataFrame, selective: bool = True
-) -> DataFrame:
+def rows_with(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that have the given keys."""
-    return Search(warehouse, table, keys, selective).rows().drop(FILE)
+    return Search(warehouse, table, keys).rows().drop(FILE)
 
 
 def files_of(rows: DataFrame) -> set[str | None]:

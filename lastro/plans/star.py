@@ -20,14 +20,14 @@ from lastro.model.table import PLACEHOLDER_KEY, STAMPS, Table
 from lastro.operators.balances import daily_flows, running_balances
 from lastro.operators.changes import ACTION, DELETED
 from lastro.operators.history import with_version
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, lookup_in_place
 from lastro.operators.shaping import no_rows, stack
 from lastro.plans import facts
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.ledger import as_movements
 from lastro.plans.merging import Upstream, create, members, merge, stored_rows, without_placeholder
 from lastro.plans.restatement import find_restatement
-from lastro.plans.searching import rows_with
+from lastro.plans.searching import Search, rows_with
 from lastro.session import concurrently
 from lastro.sources.warehouse import Draft, Warehouse
 
@@ -79,9 +79,12 @@ def load_settlement_fact(warehouse: Warehouse, run: Run, side: Side) -> None:
         return
 
     def judge(settlements: DataFrame) -> DataFrame:
-        entries = rows_with(warehouse, trusted.TRANSACTIONS, settlements.select(TRANSACTION_ID))
-        inherited = facts.inherited_by_settlements(entries, "parceiro_sk", "funcionario_sk")
-        linked = lookup(settlements.drop("codigo_iso"), inherited, TRANSACTION_ID)
+        ids = settlements.select(TRANSACTION_ID)
+        entries = Search(warehouse, trusted.TRANSACTIONS, ids, not upstream.from_scratch)
+        inherited = facts.inherited_by_settlements(
+            entries.candidates(), "parceiro_sk", "funcionario_sk"
+        )
+        linked = lookup_in_place(settlements.drop("codigo_iso"), inherited, TRANSACTION_ID, ids)
         return facts.judge_settlements(linked, side, warehouse.calendar)
 
     if upstream.from_scratch:

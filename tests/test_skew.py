@@ -5,9 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.model.table import Table, required
 from lastro.operators.deliveries import latest
 from lastro.operators.history import with_version
-from lastro.operators.joins import among, lookup
+from lastro.operators.joins import among, lookup, lookup_in_place
 from lastro.operators.ordered import quantiles, running_totals
 from lastro.plans.ledger import RawLedger
 from lastro.reports.open_items import month_end_aging
@@ -50,10 +51,22 @@ def test_a_lookup_splits_the_hot_key_under_sparks_own_skew_rules(rows, settings)
     adaptive = "spark.sql.adaptive"
     settings({f"{adaptive}.forceOptimizeSkewedJoin": "false"})
     settings({f"{adaptive}.skewJoin.skewedPartitionFactor": "5"})
+    rows = rows.selectExpr("nullif(id, -1) AS id", "key")
     table = rows.groupBy("key").agg(F.max("id").alias("highest"))
     assert largest_share(lookup(rows, table, "key", "inner")) < 0.1
 
 
+@pytest.mark.parametrize("hot", ["'7'", "NULL"])
+def test_a_lookup_in_a_bucketed_table_takes_the_hot_key_apart(rows, warehouse, hot):
+    fields = (required("key"), required("found", "bigint"))
+    table = Table("marts", "bucketed", "", fields, order=("key",), joined_by="key")
+    warehouse.write(table, rows.selectExpr("id AS key", "id AS found"))
+    rows = rows.selectExpr("nullif(id, -1) AS id", f"IF(key = 7, {hot}, string(key)) AS key")
+    stored = warehouse.read_located(table).select(table.columns)
+    joined = lookup_in_place(rows, stored, "key", rows, crowd=1000)
+    assert largest_share(joined.where("key <=> string(found)")) < 0.2
+
+
 def test_a_lookup_by_date_splits_the_hot_member(rows):
     entries = rows.withColumn("day", F.expr("date_from_unix_date(int(id % 100))"))
     version = F.expr("explode(sequence(0, IF(key = 7, 90, 0), 10))")

@@ -12,11 +12,11 @@ from lastro.model import refined
 from lastro.model.run import Run
 from lastro.model.table import Field, Table, required
 from lastro.operators.curves import hilbert_sql
-from lastro.operators.joins import sift
+from lastro.operators.joins import lookup_in_place, sift
 from lastro.operators.shaping import apply_defaults
 from lastro.operators.skipping import key_conditions
 from lastro.plans.merging import merge, stored_rows
-from lastro.plans.searching import rows_with
+from lastro.plans.searching import Search, rows_with
 from lastro.sources.catalog import SqlCatalog
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
@@ -89,12 +89,13 @@ def test_a_dense_batch_with_a_few_strays_is_found_by_range_and_by_list(spark, tm
 def test_a_table_is_joined_where_it_lies(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"))
-    keys = dated(spark.range(0, 9000, 3))
+    keys = dated(spark.range(0, 9000, 3)).select("id")
     for table, shuffled in ((SEARCHED, True), (JOINED, False)):
         warehouse.write(table, dated(spark.range(6000)))
-        found = rows_with(warehouse, table, keys.select("id"))
-        assert len(found.collect()) == 2000
-        assert is_shuffled_before_its_join(found, "/marts/dated/") == shuffled
+        search = Search(warehouse, table, keys)
+        for found in (search.rows(), lookup_in_place(keys, search.candidates(), "id", keys)):
+            assert sum(row.amount == 0 for row in found.collect()) == 2000
+            assert is_shuffled_before_its_join(found, "/marts/dated/") == shuffled
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("lastro_")]
 
 
