@@ -23,7 +23,7 @@ _NODE = ["conv_id", "depth"]
 
 @dataclass(frozen=True)
 class Trie:
-    """A node is a distinct sequence of first turns. Its members are the conversations that begin so.
+    """A node is a distinct sequence of first turns. Conversations that begin so are members.
 
     nodes: conv_id (the smallest member) and depth, which name the node; parent_conv_id; n_convs;
         n_tokens, the words of its last text; n_children; and, over its subtree, n_leaves and
@@ -37,7 +37,7 @@ class Trie:
     texts: DataFrame
 
 
-def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, task_nodes: int = 4096) -> Trie:
+def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, task_nodes: int = 512) -> Trie:
     """The trie of the (role, text) sequences of all conversations, from a root at depth 0.
 
     ``turn`` may be of any ordered type. Null comes first, and ties go by role and then by a digest
