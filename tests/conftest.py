@@ -6,6 +6,7 @@ import pytest
 
 from lastro.session import open_session
 from lastro.sources.warehouse import Warehouse
+from tests.support import workers
 from tests.support.deliveries import write_folder
 from tests.support.messy import messy_deliveries
 
@@ -13,13 +14,16 @@ from tests.support.messy import messy_deliveries
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 pytest.register_assert_rewrite("tests.support.comparing")
+pytest_runtestloop = workers.pytest_runtestloop
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Spark sizes its memory pages for large tasks, and clears one for every sort of three rows.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
