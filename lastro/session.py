@@ -26,6 +26,9 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.buffer.pageSize": "4m",
+    # A small batch has few bytes but many folders, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 

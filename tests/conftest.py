@@ -22,8 +22,8 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        # Spark sizes its memory pages for large tasks, and clears one for every sort of three rows.
-        "spark.buffer.pageSize": "1m",
+        # Other processes keep the cores busy, so small results need not be spread over them.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
