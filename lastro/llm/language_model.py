@@ -8,14 +8,14 @@ is, it makes one row per block.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
@@ -27,6 +27,8 @@ from lastro.operators.joins import lookup
 # Added to the count of every token by the baseline.
 SMOOTHING = 0.1
 _PACK_BYTES = 1 << 20
+# The counts of so many packs are held before they are added up.
+_OPEN_TALLIES = 8
 _PACKS = "task long, turn long, trained long, pack binary"
 _SCORES = """doc_id long, trained_on boolean, n_bytes long, score double,
     n_tokens long, n_known long, log_counts double"""
@@ -63,9 +65,7 @@ def score_texts(
         text_bytes().alias("text"),
     )
     packs = materialize(rows.mapInArrow(lambda batches: _pack(batches, block_bytes), _PACKS))
-    extent = packs.agg(F.sum("trained"), F.max("turn"), F.count_distinct("task", "turn")).first()
-    trained_texts, last_turn, n_blocks = (n or 0 for n in extent)
-    packs = packs.selectExpr(f"int(task * {last_turn + 1} + turn) AS block", "pack")
+    packs, n_blocks, trained_texts = _number_blocks(packs)
 
     grams = materialize(_count_by_block(packs, split_grams, "gram", pa.int64(), "long"))
     model = weigh_contexts(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
@@ -74,11 +74,10 @@ def score_texts(
 
     answers = lookup(grams.drop("n"), model, "gram", "inner")
     answers = answers.unionByName(words.drop("first"), allowMissingColumns=True)
-    scored = (
-        _by_block(packs, n_blocks)
-        .cogroup(_by_block(answers, n_blocks))
-        .applyInArrow(lambda own, got: _score_block(own, got, split_grams, trained_texts), _SCORES)
-    )
+    # Each task gets exactly one block, so its rows need no sorting and can arrive in small batches.
+    blocks = packs.unionByName(answers, allowMissingColumns=True)
+    blocks = blocks.repartitionById(max(n_blocks, 1), "block").drop("block")
+    scored = blocks.mapInArrow(lambda got: _score_block(got, split_grams, trained_texts), _SCORES)
 
     train_tokens = (trained_words or 0) + trained_texts
     # One more kind of token than were seen stands for all unseen ones.
@@ -105,9 +104,19 @@ def _known_words(counts: DataFrame) -> DataFrame:
     return materialize(totalled.where("total > 0").drop("n"))
 
 
-def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """Deal the blocks out to as many tasks. They are large, so hashing would be uneven."""
-    return rows.repartitionById(max(n_blocks, 1), "block").groupBy("block")
+def _number_blocks(packs: DataFrame) -> tuple[DataFrame, int, int]:
+    """The packs with a gapless ``block`` number, the number of blocks and of training texts.
+
+    Tasks fill unequal numbers of blocks, so each one's are numbered on from its predecessor's. That
+    takes one count for each task.
+    """
+    by_task = packs.groupBy("task").agg(F.max("turn") + 1, F.sum("trained"))
+    tasks = {task: (turns, trained) for task, turns, trained in by_task.collect()}
+    turns = [tasks.get(task, (0, 0))[0] for task in range(max(tasks, default=0) + 1)]
+    *firsts, n_blocks = accumulate(turns, initial=0)
+    first = F.get(F.from_json(F.lit(str(firsts)), "array<int>"), F.col("task").cast("int"))
+    numbered = packs.select((first + F.col("turn")).cast("int").alias("block"), "pack")
+    return numbered, n_blocks, sum(trained for _, trained in tasks.values())
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -116,7 +125,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Compress a task's rows into packs small enough to vectorise. Each ``turn`` is a block."""
-    task, passed = TaskContext.get().partitionId(), 0
+    task, turn, filled = TaskContext.get().partitionId(), 0, 0
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         for part in text_slices(batch["text"], min(_PACK_BYTES, block_bytes)):
@@ -126,12 +135,14 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
             yield pa.record_batch(
                 {
                     "task": [task],
-                    "turn": [passed // block_bytes],
+                    "turn": [turn],
                     "trained": [rows["trained_on"].true_count],
                     "pack": [sink.getvalue().to_pybytes()],
                 }
             )
-            passed += rows.nbytes
+            filled += rows.nbytes
+            if filled >= block_bytes:
+                turn, filled = turn + 1, 0
 
 
 def _unpack(pack: pa.BinaryScalar) -> pa.RecordBatch:
@@ -143,6 +154,10 @@ def _count_by_block(
 ) -> DataFrame:
     """Each block's distinct units, with ``n``, their count in the texts that it is trained on."""
 
+    def summed(tallies: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tallies).group_by(unit, use_threads=False).aggregate([("n", "sum")])
+        return pa.table({unit: sums[unit], "n": sums["n_sum"]})
+
     def tally(own: Iterable[pa.BinaryScalar]) -> pa.Table:
         tallies = []
         for rows in map(_unpack, own):
@@ -150,9 +165,10 @@ def _count_by_block(
             coded = units.dictionary_encode()
             trained = np.repeat(rows["trained_on"].to_numpy(zero_copy_only=False), counts)
             n = np.bincount(coded.indices.to_numpy()[trained], minlength=len(coded.dictionary))
+            if len(tallies) == _OPEN_TALLIES:
+                tallies = [summed(tallies)]
             tallies.append(pa.table({unit: coded.dictionary.cast(arrow_type), "n": n}))
-        sums = pa.concat_tables(tallies).group_by(unit, use_threads=False).aggregate([("n", "sum")])
-        return pa.table({unit: sums[unit], "n": sums["n_sum"]})
+        return summed(tallies)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["pack"]))
@@ -166,18 +182,22 @@ def _count_by_block(
 
 
 def _score_block(
-    packs: pa.Table, answers: pa.Table, split_grams: _Splitter, trained_texts: int
-) -> pa.Table:
-    # Arrow would otherwise hold on to the memory of the worker's earlier blocks.
-    pa.default_memory_pool().release_unused()
-    model = answers.select(["gram", "log10_p"]).drop_null()
-    known_grams, chances = pd.Index(model["gram"].to_numpy()), model["log10_p"].to_numpy()
-    vocabulary = answers.select(["word", "total"]).drop_null()
+    batches: Iterator[pa.RecordBatch], split_grams: _Splitter, trained_texts: int
+) -> Iterator[pa.RecordBatch]:
+    """Score one block's packs, which come mixed with the values of its grams and of its words."""
+    kinds = ["pack"], ["gram", "log10_p"], ["word", "total"]
+    sorted_out = [[batch.select(columns).drop_null() for columns in kinds] for batch in batches]
+    if not sorted_out:
+        return
+    packs, model, vocabulary = map(pa.Table.from_batches, zip(*sorted_out))
+    # A block whose stored packs were read by several tasks has asked for some grams more than once.
+    distinct, first = np.unique(model["gram"].to_numpy(), return_index=True)
+    known_grams, chances = pd.Index(distinct), model["log10_p"].to_numpy()[first]
     log_end_count = math.log10(trained_texts + SMOOTHING)
 
-    def score(rows: pa.RecordBatch, totals: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def score(rows: pa.RecordBatch, totals: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         grams, symbols = split_grams(rows["text"])
-        return pa.table(
+        return pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
                 "trained_on": rows["trained_on"],
@@ -189,8 +209,10 @@ def _score_block(
             }
         )
 
-    own = zip(packs["pack"], _word_totals(packs["pack"], vocabulary))
-    return pa.concat_tables(score(_unpack(pack), *words) for pack, words in own)
+    for pack, words in zip(packs["pack"], _word_totals(packs["pack"], vocabulary)):
+        yield score(_unpack(pack), *words)
+    # Arrow would otherwise hold on to this memory while the worker takes its next block.
+    pa.default_memory_pool().release_unused()
 
 
 def _word_totals(

@@ -67,6 +67,17 @@ def test_scores_equal_the_defining_recursion(spark, depth):
     check_baseline(found, texts, training)
 
 
+def test_a_block_may_be_stored_in_files_that_different_tasks_read(spark, settings):
+    texts = ["ab", "ab a", "b", "ab", "", "a b"]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    settings({"spark.sql.files.maxRecordsPerFile": "3"})
+    found = sorted(score_texts(docs, F.lit(True), depth=0).collect())
+    expected = [plain_score(text, texts, 0) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected, rel=1e-8)
+    check_baseline(found, texts, texts)
+
+
 def test_the_probabilities_after_a_context_add_up_to_one(spark):
     counts = Counter(grams_of([prose(1, 3000).encode()], 2)[0].tolist())
     context = counts.most_common(1)[0][0] >> 9
