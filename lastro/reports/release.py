@@ -6,7 +6,8 @@ enough partners share what is left.
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.folders import Scratch
@@ -30,14 +31,13 @@ class DisclosureError(RuntimeError):
 def release_credit_history(ledger: Ledger, secret: str, folder: str, least: int = 5) -> DataFrame:
     """Export every receivable with pseudonyms and a profile of ``least`` partners; read it back.
 
-    The group sizes are checked on the final rows before anything is written to the folder. The
-    secret is part of the query, so whoever may read the application's plans or logs can learn it.
+    The group sizes are checked on the final rows before anything is written to the folder.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
 
     def pseudonym(kind: str, column: str) -> Column:
-        return hmac_sha256(secret, F.concat(F.lit(f"{kind}:"), column))
+        return hmac_sha256(ledger.spark, secret, F.concat(F.lit(f"{kind}:"), column))
 
     with Scratch(ledger.spark) as scratch:
         receivables = scratch.keep(
@@ -60,11 +60,15 @@ def release_credit_history(ledger: Ledger, secret: str, folder: str, least: int
     return read_export(ledger.spark, folder, "parquet", rows.schema)
 
 
-def hmac_sha256(secret: str, message: Column) -> Column:
-    """The HMAC of RFC 2104 in lower-case hex, in built-in functions."""
+def hmac_sha256(spark: SparkSession, secret: str, message: Column) -> Column:
+    """The HMAC of RFC 2104 in lower-case hex, in built-in functions.
+
+    Plans and event logs print every literal, so the key reaches the tasks as data of a subquery.
+    """
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    padded = (pa.table({"key": [bytes(byte ^ pad for byte in key)]}) for pad in (0x36, 0x5C))
+    inner, outer = (spark.createDataFrame(table).scalar() for table in padded)
     digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
     return F.sha2(F.concat(outer, digest), 256)
 

@@ -16,11 +16,20 @@ PARTNERS = "partner_token string, setor_atuacao string, estado string, cidade st
 @pytest.mark.parametrize("secret", ["made-up", "é" * 32, "x" * 65])
 def test_pseudonyms_are_standard_hmacs(spark, secret):
     texts = frame(spark, "text string", [("",), ("parceiro:7",), ("ação 😀" * 40,)])
-    found = texts.withColumn("token", release.hmac_sha256(secret, F.col("text")))
+    found = texts.withColumn("token", release.hmac_sha256(spark, secret, F.col("text")))
     for text, token in values(found, "text", "token"):
         assert token == hmac.digest(secret.encode(), text.encode(), "sha256").hex()
 
 
+def test_no_plan_shows_the_key(spark):
+    secret = "made-up secret"
+    tokens = spark.range(3).select(release.hmac_sha256(spark, secret, F.expr("string(id)")))
+    assert len(set(tokens.collect())) == 3
+    shown = f"{tokens._jdf.queryExecution().toString()} {tokens.columns}".lower()
+    padded = (bytes(byte ^ pad for byte in secret.encode()) for pad in (0, 0x36, 0x5C))
+    assert not [key for key in padded if key.hex() in shown or key.decode().lower() in shown]
+
+
 def test_each_test_counts_only_the_partners_that_failed_the_one_before(spark):
     given_and_released = [
         *[(("Varejo", "SP", "Santos"), ("Varejo", "SP", "Santos", 0))] * 2,
