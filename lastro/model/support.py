@@ -13,16 +13,19 @@ def _unchecked(feed: raw.Feed) -> tuple[Field, ...]:
 
 
 def _quarantine(feed: raw.Feed) -> Table:
-    entry = (raw.ENTRY_ID,) if feed in raw.LEDGER_FEEDS else ()
-    by_entry = tuple(field.name for field in entry)
+    """Refused entries and settlements are found by the entry and by each parent that they name."""
+    by_entry = (raw.ENTRY_ID.name,) if feed in raw.LEDGER_FEEDS else ()
+    parents = (field.read_name for field in feed.payload[1:] if field.meaning is raw.ID)
+    named = tuple(dict.fromkeys((*by_entry, *parents)))
+    verdict = required("reasons"), required("n_copies", "bigint")
     return Table(
         "quarantine",
         feed.name,
         f"Deliveries of {feed.full_name} that the trusted layer refuses, untouched",
-        (*_unchecked(feed), required("reasons"), required("n_copies", "bigint"), *STAMPS, *entry),
+        (*_unchecked(feed), *verdict, *STAMPS, *map(Field, named)),
         grain=("ingestion_id",),
         order=by_entry,
-        searched_by=("ingestion_id", *by_entry) if entry else (),
+        searched_by=("ingestion_id", *named) if named else (),
     )
 
 

@@ -180,7 +180,7 @@ TRANSACTIONS = Table(
     amount="valor_liquido",
     period_of="data_transacao",
     order=("data_competencia", "id_transacao_natural"),
-    searched_by=("id_transacao_natural",),
+    searched_by=("id_transacao_natural", "id_parceiro_natural", "funcionario_informado"),
     joined_by="id_transacao_natural",
     unaudited=("funcionario_informado", "moeda_informada", *DELIVERY_COLUMNS),
 )

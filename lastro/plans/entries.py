@@ -6,7 +6,8 @@ with the new deliveries of its id. Batches may therefore come in any order, and
 Descriptions are most of the ledger's bytes and decide nothing. So rows are judged, compared and
 given their keys without them, and the text is attached at the end.
 
-Stored entries and settlements are searched for by id, so a batch costs what it names.
+Stored and quarantined rows are searched for by their own id or by a parent's, so a batch costs what
+it names.
 """
 
 from abc import ABC, abstractmethod
@@ -29,23 +30,16 @@ from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.changes import ACTION, DELETED, SIGN
 from lastro.operators.deliveries import latest
-from lastro.operators.history import END, START, with_version
-from lastro.operators.joins import among, lookup, lookup_in_place, sift
+from lastro.operators.history import START, with_version
+from lastro.operators.joins import lookup, lookup_in_place, sift
 from lastro.operators.screening import Screening
-from lastro.operators.shaping import row_per, stack
+from lastro.operators.shaping import stack
 from lastro.plans import entities
 from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
 from lastro.plans.masters import deliveries_of, draft_journal, ids_in
-from lastro.plans.merging import (
-    Upstream,
-    members,
-    merge,
-    stored_rows,
-    with_keys,
-    without_placeholder,
-)
+from lastro.plans.merging import Upstream, merge, stored_rows, with_keys, without_placeholder
 from lastro.plans.quarantine import quarantine, worth_retrying
-from lastro.plans.searching import Search, rows_with
+from lastro.plans.searching import Search, rows_naming, rows_with
 from lastro.plans.withdrawn import is_withdrawn, withdrawals
 from lastro.session import concurrently
 from lastro.sources.feeds import Feeds
@@ -113,8 +107,8 @@ class _Load(ABC):
         return Upstream(self.warehouse, self.table, self.parents)
 
     @abstractmethod
-    def arrivals(self) -> dict[str, DataFrame]:
-        """For each raw column that names a parent, the ids whose standing has changed."""
+    def arrivals(self) -> list[DataFrame]:
+        """For each kind of parent that has any, the natural ids whose standing has changed."""
 
     @abstractmethod
     def screen(self, deliveries: DataFrame) -> Screening:
@@ -213,12 +207,12 @@ class _TransactionLoad(_Load):
     parents = trusted.MASTERS
     awaited_parents = tuple(ENTRY_PARENTS.values())
 
-    def arrivals(self) -> dict[str, DataFrame]:
-        return {
-            column: changes.select(master.natural_id)
-            for column, master in ENTRY_PARENTS.items()
+    def arrivals(self) -> list[DataFrame]:
+        return [
+            changes.select(master.natural_id)
+            for master in self.awaited_parents
             if (changes := self.awaited.changes(master)) is not None
-        }
+        ]
 
     def screen(self, deliveries: DataFrame) -> Screening:
         def find_member(rows: DataFrame, master: Table) -> tuple[DataFrame, str]:
@@ -259,38 +253,27 @@ class _TransactionLoad(_Load):
 
     def outdated(self) -> list[DataFrame]:
         """Entries with new bookkeeping details, or whose date now falls in another version."""
-        found = []
+        changed = filter(self.upstream.has_changed, _NAMED_IN)
+        searches = [partial(self._pointing_elsewhere, master) for master in changed]
+        found = [ids for ids in concurrently(self.warehouse.spark, *searches) if ids is not None]
         if raw.BOOKKEEPING in self.batch:
             found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
-        if masters := list(filter(self.upstream.has_changed, _NAMED_IN)):
-            found += self._pointing_elsewhere(masters)
         return found
 
-    def _pointing_elsewhere(self, masters: list[Table]) -> list[DataFrame]:
-        """Any entries that changes of the masters move, from one scan of the periods concerned."""
+    def _pointing_elsewhere(self, master: Table) -> DataFrame | None:
+        """The ids of any entries that changes of a master move.
 
-        def member(master: Table, column: str) -> Column:
-            return F.concat(F.lit(f"{master.name}/"), column).alias("member")
-
-        moved = stack(
-            _moved_members(self.upstream, m).select(member(m, m.natural_id), "day") for m in masters
-        )
+        Only the periods from its first affected day are opened, and searched for the moved members.
+        """
+        moved, named_in = _moved_members(self.upstream, master), _NAMED_IN[master]
         if not (first_day := moved.agg(F.min("day")).first()[0]):
-            return []
-        pointers = row_per(
-            {"member": member(m, _NAMED_IN[m]), "old": F.col(m.key)} for m in masters
-        )
-        histories = stack(
-            members(self.warehouse, m).select(
-                member(m, m.natural_id), F.col(m.key).alias("key"), START, END, "is_first"
-            )
-            for m in masters
-        )
-        entries = self.warehouse.read_around(self.table, first_day, None)
-        entries = entries.select(TRANSACTION_ID, "data_transacao", pointers)
-        concerned = among(entries, moved.select("member"))
-        pointed = with_version(concerned, histories, "member", "data_transacao", "key")
-        return [pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)]
+            return None
+        ids = moved.selectExpr(f"{master.natural_id} AS {named_in}")
+        entries = rows_naming(self.warehouse.read_around(self.table, first_day, None), ids)
+        old_key = f"nullif({master.key}, {PLACEHOLDER_KEY}) AS old_key"
+        pointers = entries.selectExpr(TRANSACTION_ID, "data_transacao", named_in, old_key)
+        pointed = self._point(pointers, master, ids)
+        return pointed.where(f"NOT old_key <=> {master.key}").select(TRANSACTION_ID)
 
     def relink(self, stored: DataFrame) -> DataFrame:
         rows = stored
@@ -352,10 +335,10 @@ class _SettlementLoad(_Load):
         self.side, self.feed, self.table = side, side.feed, side.table
         super().__init__(warehouse, batch, run)
 
-    def arrivals(self) -> dict[str, DataFrame]:
+    def arrivals(self) -> list[DataFrame]:
         changes = map(self.awaited.changes, self.awaited_parents)
         ids = [rows.select(TRANSACTION_ID) for rows in changes if rows is not None]
-        return {"id_transacao_raw": stack(ids)} if ids else {}
+        return [stack(ids)] if ids else []
 
     def screen(self, deliveries: DataFrame) -> Screening:
         settled = entities.with_entry_id(deliveries, self.feed).select(TRANSACTION_ID)

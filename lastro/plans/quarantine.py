@@ -1,6 +1,6 @@
 """Setting refused deliveries aside, giving them another chance, and counting them by rule."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,9 @@ from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.changes import SIGN
-from lastro.operators.joins import among_any
 from lastro.operators.shaping import stack
-from lastro.plans.entities import with_entry_id
 from lastro.plans.merging import Upstream, create, merge
-from lastro.plans.searching import Search, rows_with
+from lastro.plans.searching import Search, rows_with_any
 from lastro.sources.warehouse import Draft, Warehouse
 
 
@@ -26,7 +24,9 @@ def quarantine(
     A disjoint run adds its copies to those counted before, unless it has done so already. Any
     other run may be a replay, so the higher count stands.
     """
-    table, rejected = QUARANTINE[feed], with_entry_id(rejected, feed)
+    table = QUARANTINE[feed]
+    searched = (field for field in feed.payload if field.read_name in table.searched_by)
+    rejected = rejected.withColumns({field.read_name: value_of(field) for field in searched})
     if not warehouse.exists(table):
         return create(warehouse, table, rejected, run)
     replacing = Search(warehouse, table, judged.select("ingestion_id")).rows()
@@ -37,19 +37,12 @@ def quarantine(
     return merge(warehouse, table, recounted, run, replacing)
 
 
-def worth_retrying(
-    warehouse: Warehouse, feed: Feed, arrivals: Mapping[str, DataFrame]
-) -> DataFrame:
+def worth_retrying(warehouse: Warehouse, feed: Feed, arrivals: Sequence[DataFrame]) -> DataFrame:
     """The quarantined deliveries that name a parent which has arrived since. They add no copies.
 
-    ``arrivals`` gives, for a raw column, the natural ids of such parents.
+    Each of the ``arrivals`` has the natural ids of one kind of parent.
     """
-    table = QUARANTINE[feed]
-    if list(arrivals) == ["id_transacao_raw"]:
-        waiting = rows_with(warehouse, table, arrivals["id_transacao_raw"])
-    else:
-        named = warehouse.read(table).withColumns({f"_{c}": value_of(feed[c]) for c in arrivals})
-        waiting = among_any(named, {f"_{column}": ids for column, ids in arrivals.items()})
+    waiting = rows_with_any(warehouse, QUARANTINE[feed], arrivals)
     return waiting.selectExpr(*feed.columns, "0L AS n_copies")
 
 

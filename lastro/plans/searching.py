@@ -4,13 +4,17 @@ Folders and buckets that cannot hold a key stay closed. In the others, the keys
 scan, where Parquet's statistics and Bloom filters skip the row groups without any.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.model.table import Table
-from lastro.operators.joins import among
+from lastro.operators.joins import among, lookup
 from lastro.operators.shaping import stack
 from lastro.operators.skipping import key_conditions
+from lastro.session import concurrently
 from lastro.sources.warehouse import FILE, Warehouse
 
 
@@ -59,6 +63,26 @@ def rows_with(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
     return Search(warehouse, table, keys).rows().drop(FILE)
 
 
+def rows_with_any(warehouse: Warehouse, table: Table, keys: Sequence[DataFrame]) -> DataFrame:
+    """The stored rows that have a key of at least one of several tables of keys, each row once.
+
+    Parquet could skip nothing for all of them together, so each is a search of its own.
+    """
+
+    def search(number: int) -> DataFrame:
+        rows = rows_with(warehouse, table, keys[number])
+        for earlier in keys[:number]:
+            rows = lookup(rows, earlier.distinct(), earlier.columns, "left_anti")
+        return rows
+
+    return stack(concurrently(warehouse.spark, *(partial(search, n) for n in range(len(keys)))))
+
+
+def rows_naming(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan that have one of the ids in the column of the same name."""
+    return stack(among(stored.where(condition), ids) for condition in key_conditions(ids))
+
+
 def files_of(rows: DataFrame) -> set[str | None]:
     """The files that rows name. There are no more of them than a scan of the table lists."""
     return {file for (file,) in rows.select(FILE).distinct().collect()}

@@ -26,7 +26,7 @@ from lastro.sources.versions import VersionLog
 FILE = "stored_in"
 
 # The way in which tables and their changes are stored.
-_FORMAT = 2
+_FORMAT = 3
 
 # A folder or file, relative to the table's data folder, and the partition that it belongs to.
 Part = tuple[str, int]

@@ -7,10 +7,10 @@ import pytest
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Calendar, Run
 from lastro.model.sides import RECEIPTS
-from lastro.model.support import JOURNAL
+from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.operators.balances import daily_flows, running_balances
 from lastro.plans import layers, star
-from lastro.plans.entries import load_settlements
+from lastro.plans.entries import load_settlements, load_transactions
 from lastro.plans.ledger import StoredLedger
 from lastro.plans.resizing import split_buckets
 from lastro.session import concurrently
@@ -127,6 +127,39 @@ def test_a_split_ledger_keeps_its_rows_and_is_still_found_by_id(filled):
     assert counts.first() == (len(rows), 8) and warehouse.version(table).buckets == 6
 
 
+def test_late_members_read_only_the_entries_that_name_them(spark, filled):
+    early = feeds_of(
+        spark,
+        delivery(raw.TRANSACTIONS, "95000", moeda="USD"),
+        delivery(raw.BOOKKEEPING, 95000, id_funcionario_raw=77),
+        delivery(raw.TRANSACTIONS, "95001", id_area_raw="3", id_fornecedor_raw=" 99999 "),
+    )
+    late = feeds_of(
+        spark,
+        delivery(raw.AREAS, 3, codigo_area="RH"),
+        delivery(raw.EMPLOYEES, 77, departamento="RH"),
+        delivery(raw.PARTNERS, 99999),
+        delivery(raw.CURRENCIES, "USD"),
+    )
+
+    def prepare(warehouse: Warehouse) -> None:
+        load_transactions(warehouse, early, Run())
+        layers.load_masters(warehouse, late, Run())
+
+    concurrently(spark, *(lambda own=own: prepare(own) for own in filled))
+    reads, own_ids = [], "id_transacao_natural IN ('95000', '95001')"
+    for warehouse in filled:
+        assert warehouse.read(QUARANTINE[raw.TRANSACTIONS]).where(own_ids).count() == 1
+        with counting_reads(spark) as read:
+            load_transactions(warehouse, late, Run())
+        reads.append(read())
+        entries = warehouse.read(trusted.TRANSACTIONS).where(own_ids)
+        named = values(entries, "id_parceiro_natural", "id_funcionario_natural", "codigo_iso")
+        assert named == [("1", "77", "USD"), ("99999", "-1", "BRL")]
+        assert warehouse.read(QUARANTINE[raw.TRANSACTIONS]).where(own_ids).isEmpty()
+    assert reads[1] < 1.3 * reads[0], reads
+
+
 def test_masters_go_from_eight_to_sixty_four_buckets_through_a_stop(spark, warehouse):
     def load_partners(*deliveries) -> None:
         layers.load_masters(warehouse, feeds_of(spark, *deliveries), Run())

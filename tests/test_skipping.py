@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.model import refined
+from lastro.model import refined, trusted
 from lastro.model.run import Run
 from lastro.model.table import Field, Table, required
 from lastro.operators.curves import hilbert_sql
@@ -16,7 +16,7 @@ from lastro.operators.joins import lookup_in_place, sift
 from lastro.operators.shaping import apply_defaults
 from lastro.operators.skipping import key_conditions
 from lastro.plans.merging import merge, stored_rows
-from lastro.plans.searching import Search, rows_with
+from lastro.plans.searching import Search, rows_naming, rows_with, rows_with_any
 from lastro.sources.catalog import SqlCatalog
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
@@ -86,6 +86,25 @@ def test_a_dense_batch_with_a_few_strays_is_found_by_range_and_by_list(spark, tm
     assert read() < 40_000
 
 
+def test_the_ledger_is_searched_by_partner_and_by_employee(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path), Layout(group_rows=500)), trusted.TRANSACTIONS
+    rows = spark.range(60_000).selectExpr(
+        "string(id) AS id_transacao_natural",
+        "DATE '2024-03-04' AS data_transacao",
+        "string(id * 7919 % 30000) AS id_parceiro_natural",
+        "nullif(string(id * 7919 % 20000), '15000') AS funcionario_informado",
+    )
+    stored = warehouse.write(table, apply_defaults(rows, table, Run()))
+    keys = [frame(spark, f"{name} string", [("5000",)] * 2) for name in rows.columns[2:]]
+    for ids, n_entries in zip(keys, (2, 3)):
+        with counting_reads(spark) as read:
+            assert rows_naming(stored, ids).count() == n_entries
+        assert read() <= 500 * n_entries
+    either = rows.where("'5000' IN (id_parceiro_natural, funcionario_informado)")
+    found = rows_with_any(warehouse, table, keys[::-1])
+    assert values(found, table.natural_id) == values(either, table.natural_id)
+
+
 def test_a_table_is_joined_where_it_lies(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"))
