@@ -11,7 +11,7 @@ it names.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -30,10 +30,10 @@ from lastro.model.support import QUARANTINE
 from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.changes import ACTION, DELETED, SIGN
 from lastro.operators.deliveries import latest
-from lastro.operators.history import START, with_version
-from lastro.operators.joins import lookup, lookup_in_place, sift
+from lastro.operators.history import END, START, with_version
+from lastro.operators.joins import among, lookup, lookup_in_place, sift
 from lastro.operators.screening import Screening
-from lastro.operators.shaping import stack
+from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
 from lastro.plans.entities import ENTRY_PARENTS, TRANSACTION_ID
 from lastro.plans.masters import deliveries_of, draft_journal, ids_in
@@ -253,27 +253,47 @@ class _TransactionLoad(_Load):
 
     def outdated(self) -> list[DataFrame]:
         """Entries with new bookkeeping details, or whose date now falls in another version."""
-        changed = filter(self.upstream.has_changed, _NAMED_IN)
-        searches = [partial(self._pointing_elsewhere, master) for master in changed]
-        found = [ids for ids in concurrently(self.warehouse.spark, *searches) if ids is not None]
+        found = self._moved_by(list(filter(self.upstream.has_changed, _NAMED_IN)))
         if raw.BOOKKEEPING in self.batch:
             found.append(ids_in(self.batch[raw.BOOKKEEPING], raw.BOOKKEEPING))
         return found
 
-    def _pointing_elsewhere(self, master: Table) -> DataFrame | None:
-        """The ids of any entries that changes of a master move.
+    def _moved_by(self, masters: list[Table]) -> list[DataFrame]:
+        """The ids of the entries that changes of masters move, from the periods that they affect.
 
-        Only the periods from its first affected day are opened, and searched for the moved members.
+        Nearly every row group names each area and account, so a scan for those skips nothing, and
+        it serves all masters whose changes begin no earlier. Any other's members are searched for.
         """
-        moved, named_in = _moved_members(self.upstream, master), _NAMED_IN[master]
-        if not (first_day := moved.agg(F.min("day")).first()[0]):
-            return None
-        ids = moved.selectExpr(f"{master.natural_id} AS {named_in}")
-        entries = rows_naming(self.warehouse.read_around(self.table, first_day, None), ids)
-        old_key = f"nullif({master.key}, {PLACEHOLDER_KEY}) AS old_key"
-        pointers = entries.selectExpr(TRANSACTION_ID, "data_transacao", named_in, old_key)
-        pointed = self._point(pointers, master, ids)
-        return pointed.where(f"NOT old_key <=> {master.key}").select(TRANSACTION_ID)
+        moved = {master: _moved_members(self.upstream, master) for master in masters}
+        earliest = (members.agg(F.min("day")).first for members in moved.values())
+        since = dict(zip(moved, (day for (day,) in concurrently(self.warehouse.spark, *earliest))))
+        ids = {m: moved[m].select(m.natural_id).toDF(_NAMED_IN[m]) for m in masters if since[m]}
+        entries_from, found = partial(self.warehouse.read_around, self.table, end=None), []
+        if days := [since[m] for m in (trusted.AREAS, trusted.CATEGORIES) if m in ids]:
+            served = {m: ids.pop(m) for m in list(ids) if since[m] >= min(days)}
+            found.append(self._pointing_elsewhere(entries_from(min(days)), served))
+        for master, own in ids.items():
+            entries = rows_naming(entries_from(since[master]), own)
+            found.append(self._pointing_elsewhere(entries, {master: own}))
+        return found
+
+    def _pointing_elsewhere(self, entries: DataFrame, ids: Mapping[Table, DataFrame]) -> DataFrame:
+        """The ids of the entries whose date falls in another version of one of these members."""
+
+        def member(master: Table, column: str) -> Column:
+            return F.concat(F.lit(f"{master.name}/"), column).alias("member")
+
+        moved = stack(own.select(member(m, _NAMED_IN[m])) for m, own in ids.items())
+        pointers = row_per({"member": member(m, _NAMED_IN[m]), "old": F.col(m.key)} for m in ids)
+        histories = stack(
+            self._versions(m, own).select(
+                member(m, m.natural_id), F.col(m.key).alias("key"), START, END, "is_first"
+            )
+            for m, own in ids.items()
+        )
+        concerned = among(entries.select(TRANSACTION_ID, "data_transacao", pointers), moved)
+        pointed = with_version(concerned, histories, "member", "data_transacao", "key")
+        return pointed.where(f"NOT nullif(old, {PLACEHOLDER_KEY}) <=> key").select(TRANSACTION_ID)
 
     def relink(self, stored: DataFrame) -> DataFrame:
         rows = stored
@@ -298,16 +318,17 @@ class _TransactionLoad(_Load):
         )
 
     def _point(self, entries: DataFrame, master: Table, named: DataFrame) -> DataFrame:
-        """Add the key of the master's version for each entry's date; null for an unknown member.
+        """Add the key of the master's version for each entry's date; null for an unknown member."""
+        named_in = _NAMED_IN[master]
+        spans = self._versions(master, named).withColumnRenamed(master.natural_id, named_in)
+        return with_version(entries, spans, named_in, "data_transacao", master.key)
 
-        After the first load, a large master is searched for just the ids that are ``named``.
-        """
-        warehouse, named_in = self.warehouse, _NAMED_IN[master]
-        history = warehouse.read(master)
+    def _versions(self, master: Table, named: DataFrame) -> DataFrame:
+        """A master's versions. After the first load, a large one is searched for the named ids."""
+        history = self.warehouse.read(master)
         if master.searched_by and self.is_increment:
-            history = rows_with(warehouse, master, named.toDF(master.natural_id))
-        spans = without_placeholder(history, master).withColumnRenamed(master.natural_id, named_in)
-        return with_version(entries, spans, named_in, "data_transacao", master.key)
+            history = rows_with(self.warehouse, master, named.toDF(master.natural_id))
+        return without_placeholder(history, master)
 
 
 def _moved_members(upstream: Upstream, master: Table) -> DataFrame:
