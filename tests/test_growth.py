@@ -4,15 +4,39 @@ import base64
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastro.model import raw, trusted
 from lastro.model.run import Run
+from lastro.model.table import Table, required
+from lastro.operators import joins
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
-from tests.support.comparing import values
+from lastro.plans.merging import merge, stored_rows
+from lastro.plans.searching import rows_with
+from lastro.sources.layout import Layout
+from lastro.sources.warehouse import Warehouse
+from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters
 from tests.support.plans import shuffled_bytes
 
+_FIELDS = (required("id"), required("text"))
+BUCKETED = Table("marts", "bucketed", "", _FIELDS, grain=("id",), order=("id",), joined_by="id")
+
+
+@pytest.fixture
+def no_broadcasts(settings, many_partitions):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def texts(ids, edition: int = 1):
+    """Rows with a made-up digest for a text."""
+    return ids.selectExpr("string(id) AS id", f"sha2(concat(id, '/{edition}'), 512) AS text")
+
+
+def tasks_of(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
 
 def test_an_entry_is_not_shuffled_for_its_key_or_its_description(spark, warehouse):
     layers.load_masters(warehouse, feeds_of(spark, *masters(), delivery(raw.EMPLOYEES)), Run())
@@ -31,3 +55,31 @@ def test_an_entry_is_not_shuffled_for_its_key_or_its_description(spark, warehous
     assert round((shuffled_bytes(spark) - before) / len(number)) == 3
     stored = warehouse.read(trusted.TRANSACTIONS)
     assert values(stored, "descricao_limpa", "numero_documento") == [("latest", number)]
+
+
+def test_a_merge_has_more_tasks_than_the_table_has_buckets(spark, warehouse, no_broadcasts):
+    rows = texts(spark.range(2000))
+    warehouse.write(BUCKETED, rows)
+    stored = stored_rows(warehouse, BUCKETED, rows.select("id"))
+    assert tasks_of(stored) > warehouse.layout.join_buckets
+
+
+def test_a_large_table_is_searched_by_all_tasks_and_not_shuffled(spark, tmp_path, no_broadcasts):
+    warehouse = Warehouse(spark, str(tmp_path), Layout(join_bytes=100_000))
+    rows, batch = texts(spark.range(30_000)), texts(spark.range(0, 33_000, 30), edition=2)
+    warehouse.write(BUCKETED, rows)
+    ids = batch.select("id")
+    assert tasks_of(rows_with(warehouse, BUCKETED, ids)) > warehouse.layout.join_buckets
+    stored, before = stored_rows(warehouse, BUCKETED, ids), shuffled_bytes(spark)
+    assert len(stored.collect()) == 1000
+    assert shuffled_bytes(spark) - before < 0.2 * 30_000 * 128
+    warehouse.publish(merge(warehouse, BUCKETED, batch, Run(), stored))
+    assert_same(warehouse.read(BUCKETED), rows.join(ids, "id", "left_anti").union(batch))
+
+
+def test_dividing_is_exact_even_if_the_filter_is_overfull(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 4)
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 500, 0) AS a", "string(id % 2) AS b")
+    named, others = joins.divide(rows, rows.where("id % 5 = 0").select("a", "b"))
+    assert values(named, "id") == [n for n in range(1000) if n % 5 == 0 and n % 500]
+    assert values(others, "id") == [n for n in range(1000) if n % 5 or n % 500 == 0]
