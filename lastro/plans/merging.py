@@ -11,6 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.folders import COMPRESSION
 from lastro.model.run import Run
 from lastro.model.table import PLACEHOLDER_KEY, Table
 from lastro.operators.changes import (
@@ -71,7 +72,7 @@ def merge(
     if table.key and table.key not in rows.columns:
         changes = with_keys(warehouse, table, changes)
     name = uuid.uuid4().hex
-    changes.write.parquet(_changes_folder(warehouse, table, name))
+    changes.write.options(**COMPRESSION).parquet(_changes_folder(warehouse, table, name))
     changes = _read_changes(warehouse, table, name)
     if not (files := files_of(changes)):
         return warehouse.unchanged(table)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.folders import Scratch
 from lastro.model import raw, trusted
 from lastro.model.run import Run
 from lastro.model.table import Table, required
@@ -83,3 +84,11 @@ def test_dividing_is_exact_even_if_the_filter_is_overfull(spark, monkeypatch):
     named, others = joins.divide(rows, rows.where("id % 5 = 0").select("a", "b"))
     assert values(named, "id") == [n for n in range(1000) if n % 5 == 0 and n % 500]
     assert values(others, "id") == [n for n in range(1000) if n % 5 or n % 500 == 0]
+
+
+def test_digests_take_about_half_their_length_on_disk(spark, warehouse):
+    rows = texts(spark.range(20_000))
+    with Scratch(spark) as scratch:
+        for stored in (warehouse.write(BUCKETED, rows), scratch.keep(rows)):
+            files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+            assert sum(values(files, "file_size")) < 0.7 * 20_000 * 128
