@@ -123,26 +123,39 @@ def result_by_dimensions(ledger: Ledger, attributes: Mapping[str, Table] = CUBE)
     rows = ledger.with_bookkeeping(ledger.live_entries())
     for master in dict.fromkeys(attributes.values()):
         rows = ledger.describe(rows, master, *(a for a in attributes if attributes[a] is master))
-    per_partner = rows.groupBy("codigo_iso", *attributes, PARTNER).agg(
-        F.count("*").alias("n_transactions"), *revenue_and_expense()
+    measures = ("n_transactions", "receita", "despesa")
+    # A partner's list is no longer than the result, however many entries it has.
+    per_partner = (
+        rows.groupBy("codigo_iso", *attributes, PARTNER)
+        .agg(F.count("*").alias("n_transactions"), *revenue_and_expense())
+        .groupBy("codigo_iso", PARTNER)
+        .agg(F.collect_list(F.struct(*attributes, *measures)).alias("own"))
     )
-    hidden = {
-        name: F.expr(f"IF(bit_get(rolled_up, {bit}) = 1, NULL, {name})")
-        for bit, name in enumerate(reversed(attributes))
-    }
-    cell = ["codigo_iso", "rolled_up", *attributes]
-    n_transactions = F.sum("n_transactions").alias("n_transactions")
-    amounts = total("receita").alias("receita"), total("despesa").alias("despesa")
-    # cube() would shuffle a copy of every row per subset to count partners. With each partner's
-    # few rows already together, the copies are made and merged within the task.
+
+    def rolled_up(row: Column) -> Column:
+        shown = (
+            F.when(F.expr(f"bit_get(rolled_up, {bit}) = 0"), row[name]).alias(name)
+            for bit, name in enumerate(reversed(attributes))
+        )
+        return F.struct(F.struct(*shown).alias("cell"), *(row[m].alias(m) for m in measures))
+
+    def counted(row: Column, position: Column) -> Column:
+        is_first = ~row["cell"].eqNullSafe(F.get("own", position - 1)["cell"])
+        return F.struct(row.alias("row"), is_first.alias("is_first"))
+
+    # cube() would shuffle a copy of every row per subset to count partners, and grouping by cell
+    # and partner would hold all those copies. Sorted by cell, a partner's first row counts it.
     return (
-        per_partner.repartition(PARTNER)
-        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(attributes) - 1}))"))
-        .withColumns(hidden)
-        .groupBy(*cell, PARTNER)
-        .agg(n_transactions, *amounts)
-        .groupBy(*cell)
-        .agg(n_transactions, F.count("*").alias("n_partners"), *amounts)
+        per_partner.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(attributes))))))
+        .withColumn("own", F.sort_array(F.transform("own", rolled_up)))
+        .select("codigo_iso", "rolled_up", F.inline(F.transform("own", counted)))
+        .select("codigo_iso", "rolled_up", "is_first", "row.cell.*", "row.*")
+        .groupBy("codigo_iso", "rolled_up", *attributes)
+        .agg(
+            F.sum("n_transactions").alias("n_transactions"),
+            F.count_if("is_first").alias("n_partners"),
+            *(total(amount).alias(amount) for amount in ("receita", "despesa")),
+        )
     )
 
 

@@ -13,13 +13,15 @@ from lastro.model.table import Table, required
 from lastro.operators import joins
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
+from lastro.plans.ledger import RawLedger
 from lastro.plans.merging import merge, stored_rows
 from lastro.plans.searching import rows_with
+from lastro.reports.results import PARTNER, result_by_dimensions
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters
-from tests.support.plans import shuffled_bytes
+from tests.support.plans import operators, shuffled_bytes
 
 _FIELDS = (required("id"), required("text"))
 BUCKETED = Table("marts", "bucketed", "", _FIELDS, grain=("id",), order=("id",), joined_by="id")
@@ -92,3 +94,18 @@ def test_digests_take_about_half_their_length_on_disk(spark, warehouse):
         for stored in (warehouse.write(BUCKETED, rows), scratch.keep(rows)):
             files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
             assert sum(values(files, "file_size")) < 0.7 * 20_000 * 128
+
+
+def test_the_cube_counts_partners_without_a_group_per_cell_and_partner(spark):
+    entries = (
+        delivery(raw.TRANSACTIONS, str(n), id_area_raw=area, id_fornecedor_raw=partner)
+        for n, (area, partner) in enumerate(("11", "11", "21", "22"))
+    )
+    others = delivery(raw.AREAS, 2, codigo_area="RH"), delivery(raw.PARTNERS, 2)
+    cube = result_by_dimensions(RawLedger(feeds_of(spark, *masters(), *others, *entries)))
+    cells = {(r.rolled_up, r.codigo_area): (r.n_transactions, r.n_partners) for r in cube.collect()}
+    by_area = {(n, area): (2, count) for n in range(8) for area, count in (("FIN", 1), ("RH", 2))}
+    assert cells == by_area | {(n, None): (4, 2) for n in range(8, 16)}
+    aggregates = (node for node in operators(cube) if node.nodeName().endswith("Aggregate"))
+    groups = [node.groupingExpressions().toString() for node in aggregates]
+    assert groups and not any("rolled_up" in keys and PARTNER in keys for keys in groups)
