@@ -109,3 +109,14 @@ def test_the_cube_counts_partners_without_a_group_per_cell_and_partner(spark):
     aggregates = (node for node in operators(cube) if node.nodeName().endswith("Aggregate"))
     groups = [node.groupingExpressions().toString() for node in aggregates]
     assert groups and not any("rolled_up" in keys and PARTNER in keys for keys in groups)
+
+
+def test_many_rows_are_not_sent_to_a_few_buckets(spark, warehouse, no_broadcasts):
+    warehouse.write(BUCKETED, texts(spark.range(1000)))
+    stored = warehouse.read_located(BUCKETED).select(BUCKETED.columns)
+    rows = spark.range(2_100_000).selectExpr("string(id % 2000) AS id")
+    found = joins.lookup_in_place(rows, stored, "id", rows)
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("text")).collect()
+    _, n_rows, n_found = zip(*per_task)
+    assert (sum(n_rows), sum(n_found)) == (2_100_000, 1_050_000)
+    assert len(per_task) > warehouse.layout.join_buckets
