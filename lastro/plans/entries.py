@@ -6,6 +6,9 @@ with the new deliveries of its id. Batches may therefore come in any order, and
 Descriptions are most of the ledger's bytes and decide nothing. So rows are judged, compared and
 given their keys without them, and the text is attached at the end.
 
+A bulk batch is not shuffled to meet a large parent, least of all to the one task that has a busy
+partner. It is judged by the few ids that the parent lacks, and only the winners' ids fetch keys.
+
 Stored and quarantined rows are searched for by their own id or by a parent's, so a batch costs what
 it names.
 """
@@ -31,7 +34,7 @@ from lastro.model.table import PLACEHOLDER_ID, PLACEHOLDER_KEY, Table
 from lastro.operators.changes import ACTION, DELETED, SIGN
 from lastro.operators.deliveries import latest
 from lastro.operators.history import END, START, with_version
-from lastro.operators.joins import among, lookup, lookup_in_place, sift
+from lastro.operators.joins import among, lacking, lookup, lookup_in_place, mark_all_but, sift
 from lastro.operators.screening import Screening
 from lastro.operators.shaping import row_per, stack
 from lastro.plans import entities
@@ -108,6 +111,7 @@ class _Load(ABC):
         self.is_increment = warehouse.exists(self.table)
         self.awaited = Upstream(warehouse, QUARANTINE[self.feed], self.awaited_parents)
         self.is_withdrawn = is_withdrawn(warehouse)
+        self.is_bulk = False
 
     @cached_property
     def upstream(self) -> Upstream:
@@ -118,8 +122,12 @@ class _Load(ABC):
         """For each kind of parent that has any, the natural ids whose standing has changed."""
 
     @abstractmethod
-    def screen(self, deliveries: DataFrame) -> Screening:
-        """Judge deliveries and give them the keys of their parents."""
+    def screen(self, deliveries: DataFrame, scratch: Scratch) -> Screening:
+        """Judge deliveries and give them the keys of their parents, but for those of ``link``."""
+
+    def link(self, arrived: DataFrame) -> DataFrame:
+        """The ids of a bulk batch's accepted deliveries, with the key of their large parent."""
+        return arrived.select(self.table.natural_id)
 
     @abstractmethod
     def tidy(self, accepted: DataFrame) -> DataFrame:
@@ -180,7 +188,9 @@ class _Load(ABC):
         if self.warehouse.exists(QUARANTINE[self.feed]) and (arrivals := self.arrivals()):
             retried = worth_retrying(self.warehouse, self.feed, arrivals)
             judged = stack([judged, scratch.keep(retried)])
-        return judged, *self.screen(self.narrow(judged.where(~self.is_withdrawn))).sort_out(scratch)
+        self.is_bulk = judged.count() > self.warehouse.layout.batch_rows
+        screening = self.screen(self.narrow(judged.where(~self.is_withdrawn)), scratch)
+        return judged, *screening.sort_out(scratch)
 
     def _find_outdated(self, scratch: Scratch, await_parents: Callable) -> list[DataFrame]:
         await_parents()
@@ -194,20 +204,22 @@ class _Load(ABC):
         warehouse, table, key = self.warehouse, self.table, self.table.natural_id
         ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
+        new = self.link(arrived) if self.is_bulk else arrived.select(key)
         if self.is_increment:
             # A stored row that is withdrawn or has lost a parent only hands on its key.
             orphaned = " OR ".join(f"{f.name} IS NULL" for f in table.foreign_keys if f.required)
             standing = F.when(~self.is_withdrawn & ~F.expr(orphaned), F.col("ingestion_ts"))
             holders = self.relink(stored).withColumn("ingestion_ts", standing)
-            rivals = stack([arrived, holders.selectExpr(*arrived.columns, table.key)])
+            columns = list(dict.fromkeys([*arrived.columns, *new.columns]))
+            rivals = stack([arrived, holders.selectExpr(*columns, table.key)])
             own_key = F.max(table.key).alias(table.key)
-            best = latest(rivals, [key], own_key, columns=arrived.columns)
+            best = latest(rivals, [key], own_key, columns=columns)
             winners = self.complete(best.where("ingestion_ts IS NOT NULL"), ids)
         else:
             winners = self.complete(arrived, None)
         if self.is_increment or self.side_feeds:
             # Meeting their rivals or their details has already shuffled these winners by id.
-            return join_keys(warehouse, table, winners, arrived), stored
+            return join_keys(warehouse, table, winners, new), stored
         return with_keys(warehouse, table, winners), stored
 
 
@@ -224,16 +236,26 @@ class _TransactionLoad(_Load):
             if (changes := self.awaited.changes(master)) is not None
         ]
 
-    def screen(self, deliveries: DataFrame) -> Screening:
+    def screen(self, deliveries: DataFrame, scratch: Scratch) -> Screening:
         def find_member(rows: DataFrame, master: Table) -> tuple[DataFrame, str]:
             [field] = (own for own in self.feed.payload if own.read_name == master.natural_id)
-            named = deliveries.select(value_of(field))
+            named = deliveries.select(value_of(field).alias(master.natural_id))
+            if self.is_bulk and master is trusted.PARTNERS:
+                known = self._versions(master, named).select(master.natural_id)
+                unknown = scratch.keep(lacking(known, named))
+                return mark_all_but(rows, master.natural_id, unknown, "has_partner"), "has_partner"
             return self._point(rows, master, named), f"{master.key} IS NOT NULL"
 
         return entities.screen_transactions(deliveries, find_member)
 
+    def link(self, arrived: DataFrame) -> DataFrame:
+        master = trusted.PARTNERS
+        dated = arrived.select(TRANSACTION_ID, master.natural_id, "data_transacao")
+        pointed = self._point(dated, master, arrived.select(master.natural_id))
+        return pointed.select(TRANSACTION_ID, master.key)
+
     def tidy(self, accepted: DataFrame) -> DataFrame:
-        return entities.tidy_entries(accepted.drop("descricao"))
+        return entities.tidy_entries(accepted.drop("descricao", "has_partner"))
 
     def narrow(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.withColumn("descricao", F.lit(None).cast("string"))
@@ -380,7 +402,7 @@ class _SettlementLoad(_Load):
         ids = [rows.select(TRANSACTION_ID) for rows in changes if rows is not None]
         return [stack(ids)] if ids else []
 
-    def screen(self, deliveries: DataFrame) -> Screening:
+    def screen(self, deliveries: DataFrame, scratch: Scratch) -> Screening:
         settled = entities.with_entry_id(deliveries, self.feed).select(TRANSACTION_ID)
         search = Search(self.warehouse, trusted.TRANSACTIONS, settled, self.is_increment)
         entries = search.candidates().select(TRANSACTION_ID, *_INHERITED)

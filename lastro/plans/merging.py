@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.folders import COMPRESSION
@@ -98,12 +98,19 @@ def with_keys(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 def join_keys(warehouse: Warehouse, table: Table, rows: DataFrame, new: DataFrame) -> DataFrame:
     """``with_keys`` for rows that lie by their grain and are to stay there.
 
-    Only the grain of ``new`` is shuffled to be numbered. It names each row without a key, once.
+    Only ``new`` is shuffled to be numbered. It has the grain of each row without a key, once. Any
+    further columns are a parent's key and what comes with it, for the rows that lack that key.
     """
-    numbered = with_keys(warehouse, table, new.select(*table.grain))
-    keyed = rows.join(numbered.withColumnRenamed(table.key, "_fresh"), list(table.grain), "left")
-    own = [table.key] if table.key in rows.columns else []
-    return keyed.withColumn(table.key, F.coalesce(*own, "_fresh")).drop("_fresh")
+    linked = [name for name in new.columns if name not in table.grain]
+    numbered = with_keys(warehouse, table, new)
+    fresh = numbered.select(*table.grain, F.struct(table.key, *linked).alias("_fresh"))
+
+    def filled(name: str, key: str) -> Column:
+        has_own = name in rows.columns
+        return F.expr(f"IF({key} IS NULL, _fresh.{name}, {name})" if has_own else f"_fresh.{name}")
+
+    columns = {table.key: filled(table.key, table.key)} | {n: filled(n, linked[0]) for n in linked}
+    return rows.join(fresh, list(table.grain), "left").withColumns(columns).drop("_fresh")
 
 
 def create(
