@@ -168,7 +168,7 @@ class _Load(ABC):
                 partial(self._find_outdated, scratch, await_parents),
                 *(partial(draft_journal, warehouse, batch, feed) for feed in details),
             )
-            winners, stored = self._compete(self.tidy(accepted), outdated)
+            winners, stored = self._compete(self.tidy(accepted), outdated, scratch)
             rows, rejected = self.finish(_Outcome(judged, accepted, rejected, winners, stored))
             table, set_aside = concurrently(
                 warehouse.spark,
@@ -199,13 +199,17 @@ class _Load(ABC):
             found.append(ids_in(self.batch[self.feed].where(self.is_withdrawn), self.feed))
         return [scratch.keep(stack(found).distinct())] if found else []
 
-    def _compete(self, arrived: DataFrame, outdated: list[DataFrame]) -> tuple[DataFrame, ...]:
+    def _compete(
+        self, arrived: DataFrame, outdated: list[DataFrame], scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
         """Each affected id's latest delivery, stored or just arrived, and its stored row."""
         warehouse, table, key = self.warehouse, self.table, self.table.natural_id
         ids = stack([arrived.select(key), *outdated])
         stored = stored_rows(warehouse, table, ids)
         new = self.link(arrived) if self.is_bulk else arrived.select(key)
         if self.is_increment:
+            # Several steps read these rows; they should not each search the table for them.
+            stored = scratch.keep(stored)
             # A stored row that is withdrawn or has lost a parent only hands on its key.
             orphaned = " OR ".join(f"{f.name} IS NULL" for f in table.foreign_keys if f.required)
             standing = F.when(~self.is_withdrawn & ~F.expr(orphaned), F.col("ingestion_ts"))

@@ -14,7 +14,7 @@ from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import values
 from tests.support.deliveries import delivery, feeds_of, masters
-from tests.support.plans import shuffled_bytes
+from tests.support.plans import recorded_writes, scans_of, shuffled_bytes
 
 # Made-up text that does not compress, and dwarfs all other columns.
 BALLAST = base64.b64encode(random.Random(1).randbytes(3_000_000)).decode()
@@ -47,3 +47,14 @@ def test_entries_are_not_shuffled_to_their_partners(spark, bulk, settings):
     assert values(bulk.read(trusted.TRANSACTIONS), "parceiro_sk") == values(partner, "parceiro_sk")
     refused = bulk.read(QUARANTINE[raw.TRANSACTIONS])
     assert values(refused, "reasons") == ["id_fornecedor_raw:orphan"]
+
+
+def test_the_rows_that_a_batch_replaces_are_fetched_once(spark, warehouse):
+    first = feeds_of(spark, *masters(), delivery(raw.TRANSACTIONS))
+    layers.load_trusted(warehouse, first, Run(), sides=())
+    correction = delivery(raw.TRANSACTIONS, at="2024-02-01", descricao="Nova")
+    with recorded_writes() as writes:
+        load_transactions(warehouse, feeds_of(spark, correction), Run())
+    ledger = warehouse.data_folder(trusted.TRANSACTIONS).uri
+    assert sum(len(scans_of(rows, ledger)) for rows in writes) == 1
+    assert values(warehouse.read(trusted.TRANSACTIONS), "descricao_limpa") == ["Nova"]
