@@ -7,7 +7,7 @@ import pytest
 
 from lastro.model import raw, trusted
 from lastro.model.run import Run
-from lastro.model.support import QUARANTINE
+from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
 from lastro.sources.layout import Layout
@@ -58,3 +58,16 @@ def test_the_rows_that_a_batch_replaces_are_fetched_once(spark, warehouse):
     ledger = warehouse.data_folder(trusted.TRANSACTIONS).uri
     assert sum(len(scans_of(rows, ledger)) for rows in writes) == 1
     assert values(warehouse.read(trusted.TRANSACTIONS), "descricao_limpa") == ["Nova"]
+
+
+def test_short_pages_do_not_swell_tables_that_nobody_selects_from(spark, tmp_path):
+    sent = (delivery(raw.BOOKKEEPING, id) for id in range(5000))
+    rows = feeds_of(spark, *sent)[raw.BOOKKEEPING]
+
+    def size(layout: Layout) -> int:
+        warehouse = Warehouse(spark, str(tmp_path / str(layout.page_rows)), layout)
+        stored = warehouse.write(JOURNAL[raw.BOOKKEEPING], rows)
+        files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return sum(values(files, "file_size"))
+
+    assert size(Layout(page_rows=32)) < 1.05 * size(Layout())
