@@ -125,9 +125,9 @@ class _Load(ABC):
     def screen(self, deliveries: DataFrame, scratch: Scratch) -> Screening:
         """Judge deliveries and give them the keys of their parents, but for those of ``link``."""
 
+    @abstractmethod
     def link(self, arrived: DataFrame) -> DataFrame:
         """The ids of a bulk batch's accepted deliveries, with the key of their large parent."""
-        return arrived.select(self.table.natural_id)
 
     @abstractmethod
     def tidy(self, accepted: DataFrame) -> DataFrame:
@@ -221,8 +221,8 @@ class _Load(ABC):
             winners = self.complete(best.where("ingestion_ts IS NOT NULL"), ids)
         else:
             winners = self.complete(arrived, None)
-        if self.is_increment or self.side_feeds:
-            # Meeting their rivals or their details has already shuffled these winners by id.
+        if self.is_increment or self.side_feeds or self.is_bulk:
+            # These winners lie by id in any case, to meet their rivals, details or parent's key.
             return join_keys(warehouse, table, winners, new), stored
         return with_keys(warehouse, table, winners), stored
 
@@ -399,6 +399,8 @@ class _SettlementLoad(_Load):
 
     def __init__(self, warehouse: Warehouse, batch: Feeds, run: Run, side: Side):
         self.side, self.feed, self.table = side, side.feed, side.table
+        # The entry ids that a bulk batch names, with what the ledger holds for each.
+        self._settled: DataFrame | None = None
         super().__init__(warehouse, batch, run)
 
     def arrivals(self) -> list[DataFrame]:
@@ -410,8 +412,20 @@ class _SettlementLoad(_Load):
         settled = entities.with_entry_id(deliveries, self.feed).select(TRANSACTION_ID)
         search = Search(self.warehouse, trusted.TRANSACTIONS, settled, self.is_increment)
         entries = search.candidates().select(TRANSACTION_ID, *_INHERITED)
-        in_place = partial(lookup_in_place, keys=settled)
-        return entities.screen_settlements(deliveries, self.side, entries, in_place)
+
+        def meet(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+            if not self.is_bulk:
+                return lookup_in_place(rows, parents, on, settled)
+            ids = settled.distinct()
+            self._settled = scratch.keep(lookup_in_place(ids, parents, on, settled))
+            unknown = scratch.keep(self._settled.where("has_transaction IS NULL").select(on))
+            return mark_all_but(rows, on, unknown, "has_transaction")
+
+        return entities.screen_settlements(deliveries, self.side, entries, meet)
+
+    def link(self, arrived: DataFrame) -> DataFrame:
+        named = arrived.select(self.side.id, TRANSACTION_ID)
+        return lookup(named, self._settled, TRANSACTION_ID).select(self.side.id, *_INHERITED)
 
     def tidy(self, accepted: DataFrame) -> DataFrame:
         return accepted.withColumn(self.side.method, fold(self.side.method)).drop("has_transaction")

@@ -7,9 +7,10 @@ import pytest
 
 from lastro.model import raw, trusted
 from lastro.model.run import Run
+from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.plans import layers
-from lastro.plans.entries import load_transactions
+from lastro.plans.entries import load_settlements, load_transactions
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import values
@@ -71,3 +72,19 @@ def test_short_pages_do_not_swell_tables_that_nobody_selects_from(spark, tmp_pat
         return sum(values(files, "file_size"))
 
     assert size(Layout(page_rows=32)) < 1.05 * size(Layout())
+
+
+def test_settlements_are_not_shuffled_to_their_entries(spark, bulk, settings):
+    entries = (delivery(raw.TRANSACTIONS, str(id)) for id in range(1, 20_000))
+    layers.load_trusted(bulk, feeds_of(spark, *masters(), *entries), Run(), sides=())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    batch = feeds_of(
+        spark,
+        delivery(raw.RECEIPTS, raw_row_hash=BALLAST),
+        delivery(raw.RECEIPTS, at="2024-02-01", id_transacao_raw=20_000),
+    )
+    assert crossings(spark, load_settlements, bulk, batch, Run(), RECEIPTS) == 0
+    entry = bulk.read(trusted.TRANSACTIONS).where("id_transacao_natural = '1'")
+    inherited = ("transacao_sk", "moeda_sk", "codigo_iso")
+    assert values(bulk.read(trusted.RECEIPTS), *inherited) == values(entry, *inherited)
+    assert values(bulk.read(QUARANTINE[raw.RECEIPTS]), "reasons") == ["id_transacao_raw:orphan"]
