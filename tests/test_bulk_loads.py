@@ -2,6 +2,7 @@
 
 import base64
 import random
+from functools import partial
 
 import pytest
 
@@ -11,10 +12,12 @@ from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.plans import layers
 from lastro.plans.entries import load_settlements, load_transactions
+from lastro.session import concurrently
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
-from tests.support.comparing import values
+from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters
+from tests.support.messy import messy_deliveries
 from tests.support.plans import recorded_writes, scans_of, shuffled_bytes
 
 # Made-up text that does not compress, and dwarfs all other columns.
@@ -88,3 +91,19 @@ def test_settlements_are_not_shuffled_to_their_entries(spark, bulk, settings):
     inherited = ("transacao_sk", "moeda_sk", "codigo_iso")
     assert values(bulk.read(trusted.RECEIPTS), *inherited) == values(entry, *inherited)
     assert values(bulk.read(QUARANTINE[raw.RECEIPTS]), "reasons") == ["id_transacao_raw:orphan"]
+
+
+def test_bulk_batches_give_the_same_rows_and_keys_as_small_ones(spark, warehouse, bulk):
+    sent = messy_deliveries(seed=2)
+    # The second batch brings late parents and older deliveries, and repeats some of the first.
+    loads = [(feeds_of(spark, *part), Run()) for part in (sent[::2], sent[1::2] + sent[::6])]
+
+    def fill(target: Warehouse) -> None:
+        for batch, run in loads:
+            layers.load_trusted(target, batch, run, sides=[RECEIPTS])
+
+    concurrently(spark, partial(fill, warehouse), partial(fill, bulk))
+    refused = (QUARANTINE[feed] for feed in (raw.TRANSACTIONS, raw.RECEIPTS))
+    for table in (trusted.TRANSACTIONS, trusted.RECEIPTS, *refused):
+        assert not bulk.read(table).isEmpty()
+        assert_same(bulk.read(table), warehouse.read(table))
