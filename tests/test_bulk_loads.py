@@ -6,10 +6,11 @@ from functools import partial
 
 import pytest
 
-from lastro.model import raw, trusted
+from lastro.model import raw, refined, trusted
 from lastro.model.run import Run
 from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
+from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
 from lastro.plans.entries import load_settlements, load_transactions
 from lastro.session import concurrently
@@ -18,7 +19,7 @@ from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters
 from tests.support.messy import messy_deliveries
-from tests.support.plans import recorded_writes, scans_of, shuffled_bytes
+from tests.support.plans import operators, recorded_writes, scans_of, shuffled_bytes
 
 # Made-up text that does not compress, and dwarfs all other columns.
 BALLAST = base64.b64encode(random.Random(1).randbytes(3_000_000)).decode()
@@ -107,3 +108,14 @@ def test_bulk_batches_give_the_same_rows_and_keys_as_small_ones(spark, warehouse
     for table in (trusted.TRANSACTIONS, trusted.RECEIPTS, *refused):
         assert not bulk.read(table).isEmpty()
         assert_same(bulk.read(table), warehouse.read(table))
+
+
+def test_places_on_the_curve_are_computed_by_compiled_code(spark, warehouse):
+    fact = refined.FACT_TRANSACTIONS
+    members = (f"string(id % {n}) AS {name}" for n, name in zip((7, 500, 11), fact.clustered_by))
+    rows = spark.range(1000).selectExpr("DATE '2024-03-04' AS data", *members)
+    with recorded_writes() as writes:
+        stored = warehouse.write(fact, apply_defaults(rows, fact, Run()))
+    [written] = writes
+    assert not any("lambda" in node.expressions().toString() for node in operators(written))
+    assert_same(stored.select(rows.columns), rows)
