@@ -349,10 +349,20 @@ class _TransactionLoad(_Load):
     def complete(self, winners: DataFrame, ids: DataFrame | None) -> DataFrame:
         """Add what an entry may lack: bookkeeping details, its employee and its currency."""
         details = deliveries_of(self.warehouse, self.batch, raw.BOOKKEEPING, ids)
-        booked = entities.with_bookkeeping(winners, details)
         bookers = details.select(value_of(raw.BOOKKEEPING["id_funcionario_raw"]))
-        priced = self._point(booked, trusted.CURRENCIES, winners.select("moeda_informada"))
-        pointed = self._point(priced, trusted.EMPLOYEES, bookers)
+
+        def book(entries: DataFrame) -> DataFrame:
+            named = entities.with_bookkeeping(entries, details)
+            return self._point(named, trusted.EMPLOYEES, bookers)
+
+        staff = (path for path, _ in self.warehouse.version(trusted.EMPLOYEES).parts)
+        if self.warehouse.is_large(trusted.EMPLOYEES, staff):
+            # So many may not be broadcast, and whole entries would go to them and back.
+            added = book(winners.select(TRANSACTION_ID, "data_transacao")).drop("data_transacao")
+            booked = winners.join(added, TRANSACTION_ID, "left")
+        else:
+            booked = book(winners)
+        pointed = self._point(booked, trusted.CURRENCIES, winners.select("moeda_informada"))
         employee = F.when(F.isnotnull("funcionario_sk"), F.col("funcionario_informado"))
         return pointed.withColumns(
             {

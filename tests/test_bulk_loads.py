@@ -119,3 +119,19 @@ def test_places_on_the_curve_are_computed_by_compiled_code(spark, warehouse):
     [written] = writes
     assert not any("lambda" in node.expressions().toString() for node in operators(written))
     assert_same(stored.select(rows.columns), rows)
+
+
+def test_entries_are_not_shuffled_to_their_employees(spark, bulk, settings):
+    layers.load_masters(bulk, feeds_of(spark, *masters(), delivery(raw.EMPLOYEES)), Run())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load_transactions(bulk, feeds_of(spark, delivery(raw.TRANSACTIONS)), Run())
+    with recorded_writes() as writes:
+        load_transactions(bulk, feeds_of(spark, delivery(raw.BOOKKEEPING)), Run())
+    to_employees = [
+        node.output().toString()
+        for rows in writes
+        for node in operators(rows)
+        if node.simpleString(100).startswith("Exchange hashpartitioning(funcionario_informado")
+    ]
+    assert to_employees and not any("valor_liquido" in columns for columns in to_employees)
+    assert values(bulk.read(trusted.TRANSACTIONS), "id_funcionario_natural") == ["1"]
