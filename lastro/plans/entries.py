@@ -190,7 +190,8 @@ class _Load(ABC):
             judged = stack([judged, scratch.keep(retried)])
         self.is_bulk = judged.count() > self.warehouse.layout.batch_rows
         screening = self.screen(self.narrow(judged.where(~self.is_withdrawn)), scratch)
-        return judged, *screening.sort_out(scratch)
+        # Buckets would not spare an increment the shuffle that brings it to its stored rivals.
+        return judged, *screening.sort_out(scratch, self.is_bulk and not self.is_increment)
 
     def _find_outdated(self, scratch: Scratch, await_parents: Callable) -> list[DataFrame]:
         await_parents()

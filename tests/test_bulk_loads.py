@@ -135,3 +135,16 @@ def test_entries_are_not_shuffled_to_their_employees(spark, bulk, settings):
     ]
     assert to_employees and not any("valor_liquido" in columns for columns in to_employees)
     assert values(bulk.read(trusted.TRANSACTIONS), "id_funcionario_natural") == ["1"]
+
+
+def test_a_first_load_shuffles_a_row_only_to_its_rivals_and_its_folder(spark, bulk):
+    first = feeds_of(spark, *masters(), delivery(raw.TRANSACTIONS))
+    layers.load_trusted(bulk, first, Run(), sides=())
+    batch = feeds_of(
+        spark,
+        delivery(raw.RECEIPTS, comprovante=BALLAST),
+        delivery(raw.RECEIPTS, 2, ingestion_id="1", valor_recebido=None),
+    )
+    assert crossings(spark, load_settlements, bulk, batch, Run(), RECEIPTS) == 2
+    assert values(bulk.read(trusted.RECEIPTS), RECEIPTS.id, "comprovante") == [("1", BALLAST)]
+    assert values(bulk.read(QUARANTINE[raw.RECEIPTS]), "ingestion_id") == ["1"]
