@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from lastro.jobs.replays import repoint_late_facts
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Run
 from lastro.model.sides import RECEIPTS
@@ -17,7 +18,7 @@ from lastro.session import concurrently
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same, values
-from tests.support.deliveries import delivery, feeds_of, masters
+from tests.support.deliveries import delivery, feeds_of, masters, write_folder
 from tests.support.messy import messy_deliveries
 from tests.support.plans import operators, recorded_writes, scans_of, shuffled_bytes
 
@@ -148,3 +149,12 @@ def test_a_first_load_shuffles_a_row_only_to_its_rivals_and_its_folder(spark, bu
     assert crossings(spark, load_settlements, bulk, batch, Run(), RECEIPTS) == 2
     assert values(bulk.read(trusted.RECEIPTS), RECEIPTS.id, "comprovante") == [("1", BALLAST)]
     assert values(bulk.read(QUARANTINE[raw.RECEIPTS]), "ingestion_id") == ["1"]
+
+
+def test_repointing_picks_the_final_deliveries_once(spark, tmp_path):
+    late = delivery(raw.PARTNERS, at="2024-02-01", nome_fornecedor="Nova", source_system="PLANILHA")
+    folder = write_folder(tmp_path / "raw", [*masters(), delivery(raw.TRANSACTIONS), late])
+    with recorded_writes() as writes:
+        moved = repoint_late_facts(spark, folder)
+    assert sum(bool(scans_of(rows, f"{folder}/{raw.TRANSACTIONS.name}")) for rows in writes) == 1
+    assert values(moved, "id_transacao_natural") == ["1"]
