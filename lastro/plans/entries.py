@@ -48,7 +48,7 @@ from lastro.plans.merging import (
     with_keys,
     without_placeholder,
 )
-from lastro.plans.quarantine import quarantine, worth_retrying
+from lastro.plans.quarantine import perhaps_held, quarantine, worth_retrying
 from lastro.plans.searching import Search, rows_naming, rows_with
 from lastro.plans.withdrawn import is_withdrawn, withdrawals
 from lastro.session import concurrently
@@ -170,6 +170,8 @@ class _Load(ABC):
             )
             winners, stored = self._compete(self.tidy(accepted), outdated, scratch)
             rows, rejected = self.finish(_Outcome(judged, accepted, rejected, winners, stored))
+            if self.is_bulk:
+                judged = perhaps_held(warehouse, self.feed, judged)
             table, set_aside = concurrently(
                 warehouse.spark,
                 partial(merge, warehouse, self.table, rows, self.run, stored),

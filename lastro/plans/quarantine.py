@@ -10,6 +10,7 @@ from lastro.model.raw import Feed
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE, RULE_COUNTS
 from lastro.operators.changes import SIGN
+from lastro.operators.joins import sift
 from lastro.operators.shaping import stack
 from lastro.plans.merging import Upstream, create, merge
 from lastro.plans.searching import Search, rows_with_any
@@ -37,6 +38,15 @@ def quarantine(
     return merge(warehouse, table, recounted, run, replacing)
 
 
+def perhaps_held(warehouse: Warehouse, feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """Without a shuffle, the deliveries that are in quarantine and a few others.
+
+    It reads all ids of the quarantine, which only a bulk batch repays.
+    """
+    held = warehouse.read(QUARANTINE[feed]).select("ingestion_id")
+    return sift(deliveries, F.col("ingestion_id"), held)[0]
+
+
 def worth_retrying(warehouse: Warehouse, feed: Feed, arrivals: Sequence[DataFrame]) -> DataFrame:
     """The quarantined deliveries that name a parent which has arrived since. They add no copies.
 
