@@ -80,10 +80,29 @@ def with_violations(rows: DataFrame, table: Table, parents: ParentRows) -> DataF
 def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> DataFrame:
     """Per rule that applies to any row: ``n_violations``, and a surrogate key's ``highest`` value.
 
-    All rules share one scan and one aggregation. Each row claims the key values that it uses, and
-    each claim states how many rows may make it: none for a broken row rule, one for a unique value,
-    and for a foreign key none unless the parent table lifts the limit. A row counts under every
-    rule that it breaks.
+    All rules share one scan and one aggregation. A row counts under every rule that it breaks.
+    """
+    listed = ", ".join(map(repr, rule_names(table)))
+    named = f"IF(rule < 0, split(text, ','), array(get(array({listed}), rule)))"
+    return (
+        _claims(rows, table, parents)
+        .groupBy("rule", "number", "text")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(allowed) AS allowed"))
+        .withColumn("rule", F.explode(F.expr(named)))
+        .groupBy("rule")
+        .agg(
+            F.expr("sum(IF(n_rows > allowed, n_rows, 0)) AS n_violations"),
+            F.expr("max(number) AS highest"),
+        )
+    )
+
+
+def _claims(rows: DataFrame, table: Table, parents: ParentRows) -> DataFrame:
+    """Each key value that a row uses, as a ``number`` or ``text``, under its ``rule``'s position.
+
+    A claim states how many rows are ``allowed`` to make it: none for a broken row rule, one for a
+    unique value, and for a foreign key none unless the parent table lifts the limit. The parent
+    does so by a claim whose ``n_rows`` is 0.
     """
     names = rule_names(table)
 
@@ -109,28 +128,32 @@ def count_violations(rows: DataFrame, table: Table, parents: ParentRows) -> Data
     conditions = (f"IF({holds}, '{rule}', NULL)" for rule, holds in row_rules(table).items())
     broken = f"concat_ws(',', {', '.join([*conditions, 'NULL'])})"
     claims.append(f"struct(-1 AS rule, bigint(NULL) AS number, {broken} AS text, 0L AS allowed)")
-    listed = ", ".join(map(repr, names))
-    named = f"IF(rule < 0, split(text, ','), array(get(array({listed}), rule)))"
 
     made = rows.selectExpr(f"explode(array({', '.join(claims)})) AS claim", "1 AS n_rows")
-    return (
-        stack([made.where("claim.rule IS NOT NULL"), *permits])
-        .groupBy("claim.rule", "claim.number", "claim.text")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(claim.allowed) AS allowed"))
-        .withColumn("rule", F.explode(F.expr(named)))
-        .where("rule != ''")
-        .groupBy("rule")
-        .agg(
-            F.expr("sum(IF(n_rows > allowed, n_rows, 0)) AS n_violations"),
-            F.expr("max(number) AS highest"),
-        )
-    )
+    applies = "claim.rule >= 0 OR claim.rule < 0 AND claim.text != ''"
+    return stack([made.where(applies), *permits]).select("claim.*", "n_rows")
 
 
 def enforce(rows: DataFrame, table: Table, parents: ParentRows) -> int:
-    """Raise ``ConstraintError`` unless the rows obey every rule; return their highest key."""
-    per_rule = count_violations(rows, table, parents).collect()
-    broken = {row.rule: row.n_violations for row in per_rule if row.n_violations}
-    if broken:
-        raise ConstraintError(table, broken)
-    return max((row.highest for row in per_rule if row.rule.endswith(":primary_key")), default=0)
+    """Raise ``ConstraintError`` unless the rows obey every rule; return their highest key.
+
+    Surrogate keys lie close together, so each run of 64 is shuffled as the bits of one word. That
+    tells exactly whether a rule is broken, and only then are the offending rows counted.
+    """
+    bit = "shiftleft(1L, int(coalesce(number, 0) & 63))"
+    words = (
+        _claims(rows, table, parents)
+        .groupBy("rule", F.shiftright("number", 6).alias("word"), "text")
+        .agg(
+            F.expr("count_if(allowed = 1) AS n_unique"),
+            F.expr(f"bit_or(IF(n_rows > 0, {bit}, 0L)) AS claimed"),
+            F.expr(f"bit_or(IF(n_rows = 0, {bit}, 0L)) AS permitted"),
+        )
+    )
+    breaks = "IF(n_unique > 0, n_unique > bit_count(claimed), (claimed & ~permitted) != 0)"
+    last_key = "IF(n_unique > 0, word * 64 + (length(bin(claimed)) - 1), NULL)"
+    [(is_broken, highest)] = words.selectExpr(f"any({breaks})", f"max({last_key})").collect()
+    if is_broken:
+        broken = count_violations(rows, table, parents).where("n_violations > 0").collect()
+        raise ConstraintError(table, {row.rule: row.n_violations for row in broken})
+    return highest or 0

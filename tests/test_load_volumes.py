@@ -8,6 +8,8 @@ import pytest
 from lastro.model import raw, trusted
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE
+from lastro.model.table import Table, pointer, required
+from lastro.operators.constraints import ConstraintError, enforce
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
 from lastro.sources.feeds import Feeds
@@ -44,3 +46,28 @@ def test_a_bulk_batch_searches_the_quarantine_only_for_ids_it_may_hold(spark, bu
     assert shuffled_by(spark, load_transactions, bulk, batch, Run()) < len(BALLAST) / 2
     assert values(bulk.read(trusted.TRANSACTIONS), "descricao_limpa") == ["Nova"]
     assert values(bulk.read(QUARANTINE[raw.TRANSACTIONS]), "n_copies") == [2]
+
+
+def test_neighbouring_keys_are_verified_together_and_exactly(spark):
+    parent = Table("trusted", "parent", "", (required("parent_sk", "bigint"),), key="parent_sk")
+    child = Table("trusted", "child", "", (required("sk", "bigint"), pointer(parent)), key="sk")
+    keys = spark.range(-100, 200_000, numPartitions=2).where("id != 127")
+    rows = keys.selectExpr("id AS sk", "id AS parent_sk")
+
+    def verify(*more: tuple[int, int]) -> int:
+        added = spark.createDataFrame(list(more), child.ddl)
+        return enforce(rows.union(added), child, lambda _: keys.toDF("parent_sk"))
+
+    assert shuffled_by(spark, verify) < 200_000
+    assert verify() == 199_999
+    assert verify((2**63 - 1, -1), (-(2**63), 63)) == 2**63 - 1
+    for row, counts in [
+        ((63, 1), {"sk:primary_key": 2}),
+        ((-1, 1), {"sk:primary_key": 2}),
+        ((127, 127), {"parent_sk:foreign_key": 1}),
+        ((127, -101), {"parent_sk:foreign_key": 1}),
+        ((None, 1), {"sk:not_null": 1}),
+    ]:
+        with pytest.raises(ConstraintError) as error:
+            verify(row)
+        assert error.value.counts == counts
