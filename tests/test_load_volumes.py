@@ -4,18 +4,20 @@ import base64
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from lastro.model import raw, trusted
+from lastro.model import raw, refined, trusted
 from lastro.model.run import Run
 from lastro.model.support import QUARANTINE
 from lastro.model.table import Table, pointer, required
 from lastro.operators.constraints import ConstraintError, enforce
+from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
-from tests.support.comparing import values
+from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters, write_folder
 from tests.support.plans import shuffled_bytes
 
@@ -71,3 +73,13 @@ def test_neighbouring_keys_are_verified_together_and_exactly(spark):
         with pytest.raises(ConstraintError) as error:
             verify(row)
         assert error.value.counts == counts
+
+
+def test_the_rows_of_a_clustered_table_are_computed_once(spark, warehouse):
+    fact, computed = refined.FACT_TRANSACTIONS, spark.sparkContext.accumulator(0)
+    members = (f"string(id % {n}) AS {name}" for n, name in zip((7, 500, 11), fact.clustered_by))
+    rows = spark.range(1000, numPartitions=1).selectExpr("DATE '2024-03-04' AS data", *members)
+    counted = rows.withColumn("numero_documento", F.udf(lambda: computed.add(1))())
+    stored = warehouse.write(fact, apply_defaults(counted, fact, Run()))
+    assert computed.value == 1000
+    assert_same(stored.select(rows.columns), rows)
