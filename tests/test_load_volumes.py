@@ -2,6 +2,7 @@
 
 import base64
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lastro.model.run import Run
 from lastro.model.support import QUARANTINE
 from lastro.model.table import Table, pointer, required
 from lastro.operators.constraints import ConstraintError, enforce
+from lastro.operators.joins import lookup_in_place
 from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
@@ -83,3 +85,13 @@ def test_the_rows_of_a_clustered_table_are_computed_once(spark, warehouse):
     stored = warehouse.write(fact, apply_defaults(counted, fact, Run()))
     assert computed.value == 1000
     assert_same(stored.select(rows.columns), rows)
+
+
+@pytest.mark.parametrize("limit", [1000, 1_000_000])
+def test_keys_are_not_shuffled_if_their_number_decides_how_to_join(spark, limit):
+    rows, table = spark.range(100_000), spark.range(10).selectExpr("id", "id AS found")
+    join = partial(lookup_in_place, rows, table, "id", rows, crowd=limit, most=limit)
+    assert shuffled_by(spark, join) < 10_000
+    assert values(join().selectExpr("count(*) AS n", "count(found) AS m"), "n", "m") == [
+        (100_000, 10)
+    ]
