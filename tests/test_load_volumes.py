@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Run
-from lastro.model.support import QUARANTINE
+from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.model.table import Table, pointer, required
 from lastro.operators.constraints import ConstraintError, enforce
 from lastro.operators.joins import lookup_in_place
 from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
 from lastro.plans.entries import load_transactions
+from lastro.plans.masters import draft_journal
+from lastro.plans.searching import rows_with
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
@@ -95,3 +97,19 @@ def test_keys_are_not_shuffled_if_their_number_decides_how_to_join(spark, limit)
     assert values(join().selectExpr("count(*) AS n", "count(found) AS m"), "n", "m") == [
         (100_000, 10)
     ]
+
+
+def test_a_large_first_batch_reaches_its_journal_without_a_shuffle(spark, warehouse, tmp_path):
+    feed, journal = raw.BOOKKEEPING, JOURNAL[raw.BOOKKEEPING]
+    sent = [delivery(feed, id) for id in range(2, 17_000)]
+    folder = write_folder(tmp_path / "raw", [*sent, delivery(feed, 1, numero_documento=BALLAST)])
+    batch = Feeds.from_folder(spark, folder)
+
+    def append() -> None:
+        warehouse.publish(draft_journal(warehouse, batch, feed))
+
+    assert shuffled_by(spark, append) < len(BALLAST) / 2
+    append()
+    assert_same(warehouse.read(journal), batch[feed])
+    found = rows_with(warehouse, journal, spark.range(1, 2).toDF(feed.id_field.name))
+    assert values(found, "numero_documento") == [BALLAST]
