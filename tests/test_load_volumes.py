@@ -12,6 +12,7 @@ from lastro.model.run import Run
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.model.table import Table, pointer, required
 from lastro.operators.constraints import ConstraintError, enforce
+from lastro.operators.history import build_history
 from lastro.operators.joins import lookup_in_place
 from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
@@ -113,3 +114,14 @@ def test_a_large_first_batch_reaches_its_journal_without_a_shuffle(spark, wareho
     assert_same(warehouse.read(journal), batch[feed])
     found = rows_with(warehouse, journal, spark.range(1, 2).toDF(feed.id_field.name))
     assert values(found, "numero_documento") == [BALLAST]
+
+
+def test_a_history_shuffles_lineage_only_to_pick_the_delivery_of_a_day(spark, tmp_path):
+    sent = [
+        delivery(raw.AREAS, at="2024-02-01", nome_area="Antes", ingestion_id=BALLAST),
+        delivery(raw.AREAS, at="2024-03-01", nome_area="Depois"),
+    ]
+    rows = Feeds.from_folder(spark, write_folder(tmp_path / "raw", sent))[raw.AREAS]
+    history = build_history("id_area_raw", (rows, ["nome_area"]))
+    assert round(shuffled_by(spark, history.collect) / len(BALLAST)) == 1
+    assert values(history, "nome_area", "is_current") == [("Antes", False), ("Depois", True)]
