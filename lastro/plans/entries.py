@@ -429,8 +429,8 @@ class _SettlementLoad(_Load):
         def meet(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
             if not self.is_bulk:
                 return lookup_in_place(rows, parents, on, settled)
-            ids = settled.distinct()
-            self._settled = scratch.keep(lookup_in_place(ids, parents, on, settled))
+            # In the ledger's buckets, a few tasks would read all of the batch's ids.
+            self._settled = scratch.keep(lookup(settled.distinct(), parents, on))
             unknown = scratch.keep(self._settled.where("has_transaction IS NULL").select(on))
             return mark_all_but(rows, on, unknown, "has_transaction")
 

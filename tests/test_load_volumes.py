@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastro.model import raw, refined, trusted
 from lastro.model.run import Run
+from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.model.table import Table, pointer, required
 from lastro.operators.constraints import ConstraintError, enforce
@@ -16,7 +17,7 @@ from lastro.operators.history import build_history
 from lastro.operators.joins import lookup_in_place
 from lastro.operators.shaping import apply_defaults
 from lastro.plans import layers
-from lastro.plans.entries import load_transactions
+from lastro.plans.entries import load_settlements, load_transactions
 from lastro.plans.masters import draft_journal
 from lastro.plans.searching import rows_with
 from lastro.sources.feeds import Feeds
@@ -24,7 +25,7 @@ from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import assert_same, values
 from tests.support.deliveries import delivery, feeds_of, masters, write_folder
-from tests.support.plans import shuffled_bytes
+from tests.support.plans import is_shuffled_before_its_join, recorded_writes, scans_of, shuffled_bytes
 
 # Made-up text that does not compress, and dwarfs all other columns.
 BALLAST = base64.b64encode(random.Random(1).randbytes(600_000)).decode()
@@ -125,3 +126,17 @@ def test_a_history_shuffles_lineage_only_to_pick_the_delivery_of_a_day(spark, tm
     history = build_history("id_area_raw", (rows, ["nome_area"]))
     assert round(shuffled_by(spark, history.collect) / len(BALLAST)) == 1
     assert values(history, "nome_area", "is_current") == [("Antes", False), ("Depois", True)]
+
+
+def test_bulk_settlements_are_not_held_to_the_buckets_of_a_small_ledger(spark, bulk, settings):
+    first = feeds_of(spark, *masters(), delivery(raw.TRANSACTIONS))
+    layers.load_trusted(bulk, first, Run(), sides=())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = feeds_of(spark, delivery(raw.RECEIPTS), delivery(raw.RECEIPTS, 2, id_transacao_raw=9))
+    with recorded_writes() as writes:
+        load_settlements(bulk, batch, Run(), RECEIPTS)
+    ledger = bulk.data_folder(trusted.TRANSACTIONS).uri
+    [met] = (rows for rows in writes if scans_of(rows, ledger))
+    assert is_shuffled_before_its_join(met, ledger)
+    assert not any(scan.bucketedScan() for scan in scans_of(met, ledger))
+    assert values(bulk.read(trusted.RECEIPTS), RECEIPTS.id) == ["1"]
