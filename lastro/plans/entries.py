@@ -271,9 +271,10 @@ class _TransactionLoad(_Load):
         """Give both their descriptions. A winner that was stored keeps its own.
 
         Winners lie by id, so the texts are brought there, and each picks that of its delivery.
+        Among the deliveries of one entry a 64-bit hash tells which, in a fraction of the bytes.
         """
         sent_id = value_of(self.feed.id_field)
-        lineage = F.struct("ingestion_id", "ingestion_ts")
+        lineage = F.xxhash64("ingestion_id", "ingestion_ts")
         delivery = F.struct("ingestion_id", "ingestion_ts", sent_id.alias("id")).alias("delivery")
 
         def sent_for(wanted: DataFrame) -> DataFrame:

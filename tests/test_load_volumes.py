@@ -140,3 +140,14 @@ def test_bulk_settlements_are_not_held_to_the_buckets_of_a_small_ledger(spark, b
     assert is_shuffled_before_its_join(met, ledger)
     assert not any(scan.bucketedScan() for scan in scans_of(met, ledger))
     assert values(bulk.read(trusted.RECEIPTS), RECEIPTS.id) == ["1"]
+
+
+def test_descriptions_travel_without_the_ids_of_their_deliveries(spark, bulk):
+    layers.load_masters(bulk, feeds_of(spark, *masters()), Run())
+    batch = feeds_of(
+        spark,
+        delivery(raw.TRANSACTIONS, row_seq=1, ingestion_id="a", descricao="Velha"),
+        delivery(raw.TRANSACTIONS, row_seq=1, ingestion_id=f"b{BALLAST}", descricao="Nova"),
+    )
+    assert round(shuffled_by(spark, load_transactions, bulk, batch, Run()) / len(BALLAST)) == 2
+    assert values(bulk.read(trusted.TRANSACTIONS), "descricao_limpa") == ["Nova"]
