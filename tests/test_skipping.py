@@ -86,6 +86,29 @@ def test_a_dense_batch_with_a_few_strays_is_found_by_range_and_by_list(spark, tm
     assert read() < 40_000
 
 
+def test_ids_spread_evenly_over_a_table_cost_one_scan_of_it(spark, warehouse):
+    warehouse.write(SEARCHED, dated(spark.range(100_000, 150_000)))
+    wanted = [str(number) for number in range(100_000, 150_000, 10)]
+    ids = frame(spark, "id string", [(id,) for id in (*wanted, *wanted, None, "")])
+    found = rows_with(warehouse, SEARCHED, ids)
+    with counting_reads(spark) as read:
+        assert values(found, "id") == sorted(wanted)
+    assert read() <= 50_000
+
+
+@pytest.mark.parametrize("written", ["id", "string(id)", "concat('NF-2024/ç', id)"])
+def test_of_many_keys_only_the_strays_are_listed(spark, written):
+    def n_listed(numbers) -> int:
+        keys = numbers.selectExpr(f"{written} AS id")
+        listed, ranged = key_conditions(keys, 3)
+        assert keys.where(listed == ranged).isEmpty()
+        return keys.where(listed).count()
+
+    run = spark.range(199_900, 200_100)
+    assert n_listed(run) == 0
+    assert n_listed(run.union(spark.range(100_000, 900_000, 700_000))) == 2
+
+
 def test_the_ledger_is_searched_by_partner_and_by_employee(spark, tmp_path):
     warehouse, table = Warehouse(spark, str(tmp_path), Layout(group_rows=500)), trusted.TRANSACTIONS
     rows = spark.range(60_000).selectExpr(
