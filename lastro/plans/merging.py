stream_daily_flows: read only what a batch has changed

Symptom: Each batch read more than the one before it, although the batches were equally large.
Evidence: Spark's event log shows all stored settlements of the affected days summed anew, the ledger scanned for its files and again for its rows, and each feed's steps reading the other feed too.
Fix: Add the settlements' signed changes to the stored totals, summing anew only if entries changed; fetch their entries in one pass, and label the batch's copy so that Parquet skips the other feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2734 -> 2657 s, shuffle 6.70 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 7.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 386 -> 419 MB; at 6 GB of input CPU 9814 -> 7364 s, shuffle 44.42 -> 40.89 GB, spill 0.00 -> 0.00 GB, read 43.06 -> 37.99 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 839 -> 504 MB; with hot keys, at 1 GB of input CPU 2851 -> 2575 s, shuffle 6.70 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 7.33 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 386 -> 419 MB.

@@ -44,9 +44,11 @@ def without_placeholder(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(f"{table.key} != {PLACEHOLDER_KEY}") if table.placeholder else rows
 
 
-def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
+def stored_rows(
+    warehouse: Warehouse, table: Table, keys: DataFrame, keys_first: bool = True
+) -> DataFrame:
     """The stored rows with the given keys, and their files, as ``merge`` takes them."""
-    return without_placeholder(Search(warehouse, table, keys).located(), table)
+    return without_placeholder(Search(warehouse, table, keys).located(keys_first), table)
 
 
 def merge(

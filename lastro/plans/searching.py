@@ -48,14 +48,16 @@ class Search:
         stored = self._warehouse.read_located(self._table, self._partitions)
         return stored.where(self._conditions[0]).drop(FILE)
 
-    def located(self) -> DataFrame:
+    def located(self, keys_first: bool = True) -> DataFrame:
         """``rows``, read from just the files in which a first scan of the keys has found any.
 
         They are not in buckets, which would confine the joins of a merge to as many tasks.
+        Scanning the ``keys_first`` does not pay if only a few narrow columns are read, and once.
         """
-        if not self._warehouse.version(self._table).parts or self._partitions is not None:
+        parts = self._warehouse.version(self._table).parts
+        if not parts or self._partitions is not None:
             return self.rows()
-        files = files_of(self.rows())
+        files = files_of(self.rows()) if keys_first else [path for path, _ in parts]
         stored = self._warehouse.read_files(self._table, files)
         if not self._warehouse.is_large(self._table, files):
             return self._matching(stored)

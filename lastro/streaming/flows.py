@@ -13,7 +13,8 @@ from lastro.model import trusted
 from lastro.model.run import Run
 from lastro.model.sides import SIDES, Side
 from lastro.model.table import MONEY_TOTAL, Table, required
-from lastro.operators.balances import SERIES, daily_flows
+from lastro.operators.balances import FLOWS, SERIES, daily_flows
+from lastro.operators.changes import SIGN
 from lastro.operators.joins import lookup
 from lastro.operators.shaping import stack
 from lastro.plans import facts
@@ -56,40 +57,63 @@ def follow_daily_flows(warehouse: Warehouse, watch: Watch) -> StreamingQuery:
 
 
 def update_daily_flows(warehouse: Warehouse) -> None:
-    """Sum again the days on which settlements, or the entries that they settle, have changed.
+    """Bring the totals up to date with the settlements, and with the entries that they settle.
 
-    Summing anew instead of adding differences lets a correction leave its old day, and makes a
-    repeated batch harmless. Only the entries that those days settle are joined.
+    The settlements' signed changes are added to the stored totals, so a correction leaves its old
+    day and earlier settlements are not read again. The totals record the versions that they
+    include, which makes a repeated batch harmless. If entries have changed too, the affected days
+    are summed anew. Either way, only the entries that those settlements name are joined.
     """
     calendar, sources = warehouse.calendar, [trusted.TRANSACTIONS, *(side.table for side in SIDES)]
     upstream = Upstream(warehouse, DAILY_FLOWS, sources, days=calendar.span)
     if upstream.unchanged:
         return
+    anew = upstream.from_scratch or upstream.has_changed(trusted.TRANSACTIONS)
     periods, is_stale = None, F.lit(True)
     if not upstream.from_scratch:
         days = _affected_days(warehouse, upstream)
         periods = {warehouse.layout.period_of(DAILY_FLOWS, day) for day in days}
         is_stale = F.col("data").isin(days)
 
-    def settlements(side: Side) -> DataFrame:
-        dated = warehouse.read(side.table, periods).withColumn("data", F.col(side.date))
-        return dated.where(is_stale).drop("codigo_iso")
-
     with Scratch(warehouse.spark) as scratch:
-        settled = stack(settlements(side).select(TRANSACTION_ID) for side in SIDES).distinct()
-        entries = stored_rows(warehouse, trusted.TRANSACTIONS, scratch.keep(settled))
+
+        def to_count(side: Side) -> DataFrame:
+            if anew:
+                rows = warehouse.read(side.table, periods).withColumn(SIGN, F.lit(1))
+            else:
+                needed = (side.id, TRANSACTION_ID, side.date, side.amount, SIGN)
+                rows = scratch.keep(upstream.signed_changes(side.table).select(*needed))
+            return rows.withColumn("data", F.col(side.date)).where(is_stale).drop("codigo_iso")
+
+        settlements = {side: to_count(side) for side in SIDES}
+        settled = stack(rows.select(TRANSACTION_ID) for rows in settlements.values())
+        entries = stored_rows(warehouse, trusted.TRANSACTIONS, settled, keys_first=False)
         inherited = facts.inherited_by_settlements(entries)
 
         def movements(side: Side) -> DataFrame:
-            linked = lookup(settlements(side), inherited, TRANSACTION_ID)
+            linked = lookup(settlements[side], inherited, TRANSACTION_ID)
             judged = facts.judge_settlements(linked, side, calendar)
-            return as_movements(facts.admitted(judged), side)
-
-        other_days = warehouse.read(DAILY_FLOWS, periods).where(~is_stale)
-        flows = daily_flows(stack(map(movements, SIDES))).unionByName(other_days)
+            return as_movements(facts.admitted(judged), side, SIGN)
+
+        moved, totals = stack(map(movements, SIDES)), warehouse.read(DAILY_FLOWS, periods)
+        if anew:
+            flows = daily_flows(moved).unionByName(totals.where(~is_stale))
+        elif Upstream(warehouse, DAILY_FLOWS, sources, days=calendar.span).notes == upstream.notes:
+            flows = _with_changes(totals, moved)
+        else:
+            # A source was published meanwhile, so the rows are not those of the recorded versions.
+            return update_daily_flows(warehouse)
         warehouse.publish(warehouse.stage(DAILY_FLOWS, flows, periods).amend(notes=upstream.notes))
 
 
+def _with_changes(totals: DataFrame, movements: DataFrame) -> DataFrame:
+    """The totals plus signed movements. A group that is left without any movement disappears."""
+    amounts = (f"{SIGN} * {own} AS {flow}" for own, flow in zip((1, "entrada", "saida"), FLOWS))
+    both = stack([totals, movements.selectExpr("data", *SERIES, *amounts)])
+    summed = both.groupBy("data", *SERIES).agg(*(F.sum(flow).alias(flow) for flow in FLOWS))
+    return summed.where("n_movements > 0")
+
+
 def _affected_days(warehouse: Warehouse, upstream: Upstream) -> list[date]:
     """The days of the calendar whose totals may have moved."""
     days = [upstream.signed_changes(s.table).selectExpr(f"{s.date} AS data") for s in SIDES]

@@ -84,8 +84,10 @@ def start_on_feeds(
         # A stored copy is read once from its source, has a known size, and belongs to the
         # warehouse's session, where adaptive execution is on.
         with Scratch(spark) as scratch:
-            rows = scratch.keep(rows)
-            parts = {f: rows.where(F.isnotnull(f.name)).select(f"{f.name}.*") for f in feeds}
+            # Parquet skips the other feeds' files by a plain column, but not by a null struct.
+            label = F.coalesce(*(F.when(F.isnotnull(f.name), f.name) for f in feeds))
+            rows = scratch.keep(rows.withColumn("feed", label))
+            parts = {f: rows.where(F.col("feed") == f.name).select(f"{f.name}.*") for f in feeds}
             load(Feeds.of(spark, parts), run)
 
     return start(warehouse, name, stack(map(source, feeds)), watch, load_feeds)

@@ -12,6 +12,7 @@ from lastro.model.sides import RECEIPTS
 from lastro.model.support import JOURNAL, QUARANTINE
 from lastro.operators.history import history_faults
 from lastro.plans.layers import load_trusted
+from lastro.plans.merging import stored_rows
 from lastro.sources.feeds import Feeds
 from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
@@ -19,9 +20,10 @@ from lastro.streaming.flows import DAILY_FLOWS, follow_daily_flows, update_daily
 from lastro.streaming.links import RECEIPT_LINKS, SEEN_ENTRIES, follow_receipt_links
 from lastro.streaming.loads import follow_partners, follow_transactions
 from lastro.streaming.monitor import FEED_HEALTH, follow_feed_health
-from lastro.streaming.watching import Watch
+from lastro.streaming.watching import Watch, start_on_feeds
 from tests.support.comparing import assert_same, expected, values
 from tests.support.deliveries import arrow_table, delivery, feeds_of, masters
+from tests.support.plans import counting_reads, recorded_writes, scans_of
 from tests.support.stopping import stopping_after
 
 
@@ -104,6 +106,63 @@ def test_flows_follow_a_changed_entry_and_leave_other_periods_alone(spark, wareh
     assert warehouse.changed_partitions(DAILY_FLOWS, since=1) == {202501}
 
 
+def test_flows_follow_corrections_without_reading_earlier_settlements(spark, warehouse):
+    def load(*deliveries) -> None:
+        load_trusted(warehouse, feeds_of(spark, *deliveries), Run(), sides=[RECEIPTS])
+
+    def receipt(own_id: int | None, at: str, day: int, **columns):
+        return delivery(raw.RECEIPTS, own_id, at, data_recebimento=f"2024-03-0{day}", **columns)
+
+    first = receipt(1, "2024-01-01", 4), receipt(2, "2024-01-01", 5)
+    load(*masters(), delivery(raw.TRANSACTIONS), *first)
+    update_daily_flows(warehouse)
+    moved = receipt(1, "2024-02-01", 5, valor_recebido="7,00")
+    odd = receipt(None, "2024-02-01", 6), receipt(3, "2024-02-01", 6, id_transacao_raw=None)
+    load(moved, moved, *first, *odd)
+    with recorded_writes() as writes:
+        update_daily_flows(warehouse)
+    assert not any(scans_of(rows, warehouse.data_folder(trusted.RECEIPTS).uri) for rows in writes)
+    update_daily_flows(warehouse)
+    totals = values(warehouse.read(DAILY_FLOWS), "data", "n_movements", "entradas", "saidas")
+    assert totals == [(date(2024, 3, 5), 2, 107, 0)]
+
+
+def test_flows_stay_right_if_an_entry_changes_during_their_update(spark, warehouse, monkeypatch):
+    def load(*deliveries) -> None:
+        load_trusted(warehouse, feeds_of(spark, *deliveries), Run(), sides=[RECEIPTS])
+
+    def search_after_a_change(*arguments, **options):
+        monkeypatch.undo()
+        load(delivery(raw.TRANSACTIONS, at="2024-02-01", moeda=None))
+        return stored_rows(*arguments, **options)
+
+    load(*masters(), delivery(raw.TRANSACTIONS), delivery(raw.RECEIPTS))
+    update_daily_flows(warehouse)
+    load(delivery(raw.RECEIPTS, at="2024-02-01", data_recebimento="2024-03-05"))
+    monkeypatch.setattr("lastro.streaming.flows.stored_rows", search_after_a_change)
+    update_daily_flows(warehouse)
+    assert values(warehouse.read(DAILY_FLOWS), "data", "codigo_iso") == [(date(2024, 3, 5), "XXX")]
+
+
+def test_a_feed_of_a_batch_is_read_without_the_other_feeds(spark, warehouse, tmp_path):
+    blank = raw.RECEIPTS, dict.fromkeys(raw.RECEIPTS.columns)
+    sent = arrival(blank, blank, *(delivery(raw.PAYMENTS, id) for id in range(50)))
+    for feed, rows in sent.items():
+        (tmp_path / feed.name).mkdir()
+        pq.write_table(rows, tmp_path / feed.name / "1.parquet")
+    seen = {}
+
+    def load(batch: Feeds, run: Run) -> None:
+        for feed in raw.LEDGER_FEEDS:
+            with counting_reads(spark) as read:
+                rows = batch[feed].collect()
+            seen[feed] = len(rows), read()
+
+    watch = Watch(str(tmp_path))
+    start_on_feeds(warehouse, "counted", raw.LEDGER_FEEDS, watch, load).awaitTermination()
+    assert seen == {raw.TRANSACTIONS: (0, 0), raw.PAYMENTS: (50, 50), raw.RECEIPTS: (2, 2)}
+
+
 def test_receipts_wait_for_their_entry_and_follow_its_redeliveries(warehouse, stream):
     def receipt(own_id: int, entry: int | None):
         return delivery(raw.RECEIPTS, own_id, "2024-02-01", id_transacao_raw=entry)
