@@ -23,18 +23,28 @@ class Search:
 
     The keys are shuffled to a table that is read in its buckets, which itself stays where it lies.
     Keys that are not ``selective``, as those of a first load, are not worth pushing into the scan.
+    Keys that are all listed in the scan need no join. Several searches for the same keys can share
+    the ``conditions`` that ``key_conditions`` makes of them.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, keys: DataFrame, selective: bool = True):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        keys: DataFrame,
+        selective: bool = True,
+        conditions: Sequence[Column] = (),
+    ):
         self._warehouse, self._table, self._keys = warehouse, table, keys
-        self._conditions: list[Column] = [F.lit(True)]
-        self._partitions = None
+        self._conditions: Sequence[Column] = [F.lit(True)]
+        self._partitions, self._all_listed = None, False
         if not (selective and warehouse.version(table).parts):
             return
         if table.bucket_of in keys.columns:
             self._partitions = warehouse.layout_of(table).partitions_in(keys, table)
         if searched := [name for name in table.searched_by if name in keys.columns]:
-            self._conditions = key_conditions(keys.select(searched[0]))
+            self._conditions = conditions or key_conditions(keys.select(searched[0]))
+            self._all_listed = len(self._conditions) == len(keys.columns) == 1
 
     def rows(self) -> DataFrame:
         """The rows and their files. Each use of them tests the footers of all files again."""
@@ -59,18 +69,22 @@ class Search:
             return self.rows()
         files = files_of(self.rows()) if keys_first else [path for path, _ in parts]
         stored = self._warehouse.read_files(self._table, files)
-        if not self._warehouse.is_large(self._table, files):
+        if self._all_listed or not self._warehouse.is_large(self._table, files):
             return self._matching(stored)
         keys = self._keys.selectExpr(*(self._table[name].cast for name in self._keys.columns))
         return divide(stack(map(stored.where, self._conditions)), keys)[0]
 
     def _matching(self, stored: DataFrame) -> DataFrame:
+        if self._all_listed:
+            return stored.where(self._conditions[0])
         return stack(among(stored.where(condition), self._keys) for condition in self._conditions)
 
 
-def rows_with(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
+def rows_with(
+    warehouse: Warehouse, table: Table, keys: DataFrame, conditions: Sequence[Column] = ()
+) -> DataFrame:
     """The stored rows that have the given keys."""
-    return Search(warehouse, table, keys).rows().drop(FILE)
+    return Search(warehouse, table, keys, conditions=conditions).rows().drop(FILE)
 
 
 def rows_without(

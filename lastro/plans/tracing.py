@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.folders import materialize
@@ -16,6 +16,7 @@ from lastro.model.support import FACT_QUARANTINE, QUARANTINE
 from lastro.model.table import Table
 from lastro.operators.joins import mark_known
 from lastro.operators.shaping import stack
+from lastro.operators.skipping import key_conditions
 from lastro.plans.entities import TRANSACTION_ID
 from lastro.plans.increments import loaded_version
 from lastro.plans.searching import Search, rows_with
@@ -38,18 +39,24 @@ def trace_entries(warehouse: Warehouse, ids: Sequence[str | None]) -> DataFrame:
     """
     given = warehouse.spark.createDataFrame(pa.table({"id": pa.array([*ids, None], pa.string())}))
     asked = given.select(natural_id(F.col("id")).alias(TRANSACTION_ID))
-    traces = (partial(_trace, warehouse, asked, *route) for route in _ROUTES)
+    conditions = key_conditions(asked)
+    traces = (partial(_trace, warehouse, asked, conditions, *route) for route in _ROUTES)
     return stack(concurrently(warehouse.spark, *traces))
 
 
 def _trace(
-    warehouse: Warehouse, asked: DataFrame, feed: raw.Feed, table: Table, fact: Table
+    warehouse: Warehouse,
+    asked: DataFrame,
+    conditions: Sequence[Column],
+    feed: raw.Feed,
+    table: Table,
+    fact: Table,
 ) -> DataFrame:
     stored = raw.STORED[feed]
     versions = loaded_version(warehouse, feed), warehouse.version(stored).number
     writes = {path.partition("/")[0] for path in warehouse.appended_folders(stored, *versions)}
     deliveries = materialize(
-        Search(warehouse, stored, asked)
+        Search(warehouse, stored, asked, conditions=conditions)
         .rows()
         .select(
             TRANSACTION_ID,
@@ -65,13 +72,13 @@ def _trace(
         .transform(_one_row_per_delivery)
     )
 
-    def marked(rows: DataFrame, flag: str, by: str, holder: Table, keys: DataFrame) -> DataFrame:
-        return mark_known(rows, by, rows_with(warehouse, holder, keys).select(by), flag)
+    def held_in(holder: Table) -> DataFrame:
+        return rows_with(warehouse, holder, asked, conditions).select("ingestion_id")
 
-    own_ids = deliveries.select("natural_id")
-    rows = marked(deliveries, "rejected", "ingestion_id", QUARANTINE[feed], asked)
-    rows = marked(rows, "published", "ingestion_id", table, asked)
-    rows = marked(rows, "set_aside", "natural_id", FACT_QUARANTINE[fact], own_ids)
+    set_aside = rows_with(warehouse, FACT_QUARANTINE[fact], deliveries.select("natural_id"))
+    rows = mark_known(deliveries, "ingestion_id", held_in(QUARANTINE[feed]), "rejected")
+    rows = mark_known(rows, "ingestion_id", held_in(table), "published")
+    rows = mark_known(rows, "natural_id", set_aside.select("natural_id"), "set_aside")
     rows = rows.withColumn("trusted_only", F.col("published") & F.col("set_aside"))
     fates = ("withdrawn", "rejected", "trusted_only", "published", "pending")
     fate = F.coalesce(*(F.when(F.col(name), name) for name in fates), F.lit("superseded"))

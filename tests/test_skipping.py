@@ -22,7 +22,7 @@ from lastro.sources.layout import Layout
 from lastro.sources.warehouse import Warehouse
 from tests.support.comparing import values
 from tests.support.deliveries import frame
-from tests.support.plans import counting_reads, is_shuffled_before_its_join, scans_of
+from tests.support.plans import counting_reads, is_shuffled_before_its_join, operators, scans_of
 
 _FIELDS = (required("id"), required("day", "date"), Field("amount", "int"))
 DATED = Table("marts", "dated", "", _FIELDS, grain=("id",), period_of="day", order=("id",))
@@ -86,6 +86,21 @@ def test_a_dense_batch_with_a_few_strays_is_found_by_range_and_by_list(spark, tm
     assert read() < 40_000
 
 
+@pytest.mark.parametrize("ids", [[], [None], ["7", "7", None, "", "07", "it's", "19"]])
+def test_a_few_ids_are_found_without_a_join(spark, tmp_path, ids):
+    warehouse = Warehouse(spark, str(tmp_path), Layout(join_bytes=1))
+    numbers = spark.range(20).selectExpr("nullif(id, 0) AS id")
+    warehouse.write(SEARCHED, dated(numbers).union(dated(numbers, amount=1)))
+    keys = frame(spark, "id string", [(id,) for id in ids])
+    wanted = sorted({"7", "19"}.intersection(ids))
+    for search in (rows_with, stored_rows):
+        found = search(warehouse, SEARCHED, keys)
+        assert not any(node.nodeName().endswith("Join") for node in operators(found))
+        assert values(found, "id") == sorted(wanted * 2)
+        pairs = keys.withColumn("amount", F.lit(1))
+        assert values(search(warehouse, SEARCHED, pairs), "id") == wanted
+
+
 def test_ids_spread_evenly_over_a_table_cost_one_scan_of_it(spark, warehouse):
     warehouse.write(SEARCHED, dated(spark.range(100_000, 150_000)))
     wanted = [str(number) for number in range(100_000, 150_000, 10)]
